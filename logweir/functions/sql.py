@@ -1,0 +1,41 @@
+"""Writing Python values into SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | int | float | date | datetime) -> str:
+    """A value as a SQL literal. A ``datetime`` must carry its offset."""
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{float(value)!r}D" if isinstance(value, float) else str(value)
+
+
+def one_of(expression: str, values: Iterable[str | int | date]) -> str:
+    """Whether an expression equals one of some values, of which there may be none."""
+    listed = ", ".join(literal(value) for value in sorted(values))
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether a regular expression is found in some text."""
+    return f"({text} RLIKE {literal(pattern)})"
+
+
+def extract(text: str, pattern: str, group: int = 1) -> str:
+    """A group of the first match of a regular expression, or empty text if there is no match."""
+    return f"regexp_extract({text}, {literal(pattern)}, {group})"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Expressions as named columns, for ``agg``, ``groupBy`` and ``select``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
