@@ -40,3 +40,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def many_files_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a step that lists or writes many files, where the cost goes by the file and not by the byte.
+
+    By default Spark starts a task for every path that it lists, and leaves a small write to a single task however
+    many partitions it has. Both are better done with one task per core.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }

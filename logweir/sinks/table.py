@@ -12,12 +12,14 @@ from pyspark.sql.types import StructField, StructType
 from logweir.files import SharedPath
 from logweir.functions.sql import literal, named, one_of
 from logweir.scratch import materialize
-from logweir.session import temporary_settings
+from logweir.session import many_files_settings, temporary_settings
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
 
-MAX_ROWS_PER_FILE = 5_000_000
+# Files of bounded size. ORC allocates two compression buffers for each of a file's many streams, which at its
+# default size comes to tens of megabytes for every file, however small.
+FILE_OPTIONS = {"maxRecordsPerFile": "5000000", "orc.compress.size": "32768"}
 
 
 class SchemaMismatchError(ValueError):
@@ -66,7 +68,7 @@ class Table:
             + (f" COMMENT {literal(column.metadata['comment'])}" if "comment" in column.metadata else "")
             for column in self._fields
         )
-        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": str(MAX_ROWS_PER_FILE), **self.spec.options}
+        options = {"partitionOverwriteMode": "dynamic", **FILE_OPTIONS, **self.spec.options}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.spec.file_format}"
             f" OPTIONS ({', '.join(f'{literal(key)} {literal(value)}' for key, value in options.items())})"
@@ -98,17 +100,21 @@ class Table:
         """Shuffle rows so that each partition gets few, well-sized files. A hot partition is split among tasks."""
         return self._in_order(rows).hint("rebalance", *self.spec.partition_by)
 
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        # A table made by someone else lacks the table option, and Spark's default mode would empty all of it.
+        settings = {**many_files_settings(self.spark), "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with temporary_settings(rows.sparkSession, settings):
+            self._in_order(rows).write.insertInto(self.name, overwrite=overwrite)
+        # The rows of a stream come from a session of their own, whose write does not refresh this one.
+        self.spark.catalog.refreshTable(self.name)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all existing files as they are."""
-        self._in_order(rows).write.insertInto(self.name)
+        self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, and no others."""
-        # A table made by someone else lacks the table option, and Spark's default would then empty all of it.
-        with temporary_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            self._in_order(rows).write.insertInto(self.name, overwrite=True)
-        # The rows of a stream come from a session of their own, whose write does not refresh this one.
-        self.spark.catalog.refreshTable(self.name)
+        self._insert(rows, overwrite=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, in place of any stored ones with the same non-null ``keys``. Only their partitions change."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logweir.files import SharedPath
+from logweir.session import many_files_settings, temporary_settings
 from logweir.sources.base import FeedSource
 from logweir.sources.feeds import ALL_FEEDS, DAY_LEVELS, REQUEST_FEEDS, Feed, Folder, relative_path
 
@@ -68,15 +69,17 @@ class LandedFeeds(FeedSource):
         root = self.roots[feed.name]
         if self.missing_ok and not SharedPath(self.spark, root).exists():
             return self._no_rows(feed)
-        return self._declare(self.spark.read, feed).load(root)
+        return self._load(feed, [root])
 
     def _read_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
         root = self.roots[feed.name]
         wanted = _merge_full_days(folders)
         paths = [f"{root}/{relative_path(folder)}" for folder in sorted(wanted - self.missing_folders(feed, wanted))]
-        if not paths:
-            return self._no_rows(feed)
-        return self._declare(self.spark.read, feed).option("basePath", root).load(paths)
+        return self._load(feed, paths) if paths else self._no_rows(feed)
+
+    def _load(self, feed: Feed, paths: list[str]) -> DataFrame:
+        with temporary_settings(self.spark, many_files_settings(self.spark)):
+            return self._declare(self.spark.read, feed).option("basePath", self.roots[feed.name]).load(paths)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed as a stream of the files that land under its root, however late."""

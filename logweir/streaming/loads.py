@@ -38,10 +38,10 @@ def stream_access_logs(
 ) -> StreamingQuery:
     """Append requests to ``target``, partitioned by ``job_id``, as their files land.
 
-    The stream has no state, no watermark and no shuffle, so a file counts however late it comes.
+    The stream has no state and no watermark, so a file counts however late it comes.
     """
     rows = assign_hours(request_records(source.request_feeds, source.stream), window).selectExpr(*ACCESS_LOGS.names)
-    return run.start(source.spark, append_to(rows, target, "job_id"))
+    return run.start(source.spark, append_to(rows.hint("rebalance", "job_id"), target, "job_id"))
 
 
 def stream_site_inventory(

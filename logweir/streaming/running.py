@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from logweir.functions.times import millis, offset_millis
-from logweir.session import temporary_settings
+from logweir.session import many_files_settings, temporary_settings
+from logweir.sinks.table import FILE_OPTIONS
 
 # A day folder fills in any order, so an event can trail the newest one by a whole day. One hour is slack.
 DEFAULT_LATENESS = timedelta(hours=25)
@@ -31,10 +32,17 @@ class StreamRun:
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
-        """Start a stream where it last stopped. It keeps ``settings``; the session does not."""
-        trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        with temporary_settings(spark, settings or {}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        """Start a stream where it last stopped. One that only takes the files that have landed is also awaited.
+
+        The stream keeps ``settings``; the session does not.
+        """
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        with temporary_settings(spark, {**many_files_settings(spark), **(settings or {})}):
+            if self.every:
+                return writer.trigger(processingTime=interval(self.every)).start()
+            stream = writer.trigger(availableNow=True).start()
+            stream.awaitTermination()
+            return stream
 
 
 def interval(length: timedelta) -> str:
@@ -53,7 +61,7 @@ def append_to(rows: DataFrame, target: str, partition_by: str) -> DataStreamWrit
 
     The folder's own log says which files are committed, so it must belong to this stream alone.
     """
-    return rows.writeStream.format("orc").partitionBy(partition_by).option("path", target)
+    return rows.writeStream.format("orc").partitionBy(partition_by).options(path=target, **FILE_OPTIONS)
 
 
 def read_target(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
