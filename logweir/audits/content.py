@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType
 
 from logweir.functions.json import json_type
 from logweir.functions.numbers import has_fraction, is_number, whole_number
 from logweir.functions.sql import literal, named, one_of
+from logweir.functions.times import parse_iso_timestamp
 from logweir.operators.columns import derive, union_all
 from logweir.operators.decode import decode_events, raw_records, with_event_time
-from logweir.functions.times import parse_iso_timestamp
 from logweir.operators.groups import with_share
 from logweir.schemas import REQUEST, TIME
 from logweir.sources import FeedSource
@@ -50,29 +50,31 @@ def key_census(source: FeedSource) -> DataFrame:
     )
 
 
-def _cast_outcome(field: StructField) -> str:
-    text = f"{field.name}_text"
-    return f"""CASE WHEN {text} IS NULL THEN 'missing'
-        WHEN NOT {is_number(text)} AND {json_type(field.name)} != 'number' THEN 'junk'
-        WHEN {whole_number(text, field.dataType.simpleString())} IS NULL THEN 'overflow'
-        WHEN {has_fraction(text)} THEN 'cut' ELSE 'kept' END"""
+def _number_values(source: FeedSource, feed: MessageFeed) -> DataFrame:
+    """One row per event and number key, with the raw ``value`` and the ``data_type`` of its column."""
+    fields = [field for field in feed.record if isinstance(field.dataType, IntegralType)]
+    records = raw_records(source.read(feed), feed, [field.name for field in fields])
+    if feed is SITE_MESSAGES:
+        # A request without a time is still a request, but a site report without one is no report.
+        records = with_event_time(records, parse_iso_timestamp)
+    cells = ", ".join(f"{literal(feed.keys[f.name])}, '{f.dataType.simpleString()}', {f.name}" for f in fields)
+    return records.where("fault IS NULL").selectExpr(
+        "feed", f"stack({len(fields)}, {cells}) AS (json_key, data_type, value)"
+    )
 
 
 def number_casts(source: FeedSource) -> DataFrame:
     """Per message feed and number key: how many values the cast keeps, cuts, or loses and why."""
-
-    def outcomes(feed: MessageFeed) -> DataFrame:
-        fields = [field for field in feed.record if isinstance(field.dataType, IntegralType)]
-        records = raw_records(source.read(feed), feed, [field.name for field in fields])
-        if feed is SITE_MESSAGES:
-            # A request without a time is still a request, but a site report without one is no report.
-            records = with_event_time(records, parse_iso_timestamp)
-        texts = derive(records.where("fault IS NULL"), **{f"{f.name}_text": f"string({f.name})" for f in fields})
-        pairs = ", ".join(f"{literal(feed.keys[field.name])}, {_cast_outcome(field)}" for field in fields)
-        return texts.selectExpr(f"{literal(feed.name)} AS feed", f"stack({len(fields)}, {pairs}) AS (json_key, outcome)")
-
-    values = union_all(map(outcomes, MESSAGE_FEEDS))
-    return values.groupBy("feed", "json_key", "outcome").agg(*named(occurrences="count(*)"))
+    values = derive(union_all(_number_values(source, feed) for feed in MESSAGE_FEEDS), text="string(value)")
+    outcome = f"""CASE WHEN text IS NULL THEN 'missing'
+        WHEN whole IS NULL AND NOT {is_number("text")} AND {json_type("value")} != 'number' THEN 'junk'
+        WHEN whole IS NULL OR data_type = 'int' AND try_cast(whole AS int) IS NULL THEN 'overflow'
+        WHEN text != string(whole) AND {has_fraction("text")} THEN 'cut' ELSE 'kept' END"""
+    return (
+        derive(values, whole=whole_number("text", "bigint"))
+        .groupBy("feed", "json_key", *named(outcome=outcome))
+        .agg(*named(occurrences="count(*)"))
+    )
 
 
 def column_profile(requests: DataFrame) -> DataFrame:

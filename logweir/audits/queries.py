@@ -7,52 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.audits import content, filing
-from logweir.operators.requests import access_log_rows, request_records
-from logweir.sources import open_feeds
+from logweir.inputs import Data, feeds_in, requests_in
+from logweir.operators.requests import request_records
 from logweir.sources.feeds import REQUEST_FEEDS, REQUEST_MESSAGES, Feed
 
 
-def _records(spark: SparkSession, data_dir: str, *columns: str, feeds: Sequence[Feed] = REQUEST_FEEDS) -> DataFrame:
-    return request_records(feeds, open_feeds(spark, data_dir).read, columns)
+def _records(spark: SparkSession, data: Data, *columns: str, feeds: Sequence[Feed] = REQUEST_FEEDS) -> DataFrame:
+    return request_records(feeds, feeds_in(spark, data).read, columns)
 
 
-def misfiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def misfiled_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Requests that landed in the wrong folder, and how far off they are."""
-    return filing.misfiled(_records(spark, data_dir, "account_id"))
+    return filing.misfiled(_records(spark, data, "account_id"))
 
 
-def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Every input record of the request feeds, counted as loaded, misfiled or rejected."""
-    return filing.reconciliation(_records(spark, data_dir))
+    return filing.reconciliation(_records(spark, data))
 
 
-def hour_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_overlap_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Requests that the whole-minute window of the hourly load takes early or stores twice."""
-    return filing.hour_overlap(_records(spark, data_dir))
+    return filing.hour_overlap(_records(spark, data))
 
 
 def missing_feed_folders(
-    spark: SparkSession, data_dir: str, start: str = "2014-11-18 00:00 -0700", end: str = "2014-12-02 00:00 -0700"
+    spark: SparkSession, data: Data, start: str = "2014-11-18 00:00 -0700", end: str = "2014-12-02 00:00 -0700"
 ) -> DataFrame:
     """Hours that would fail to load for lack of an input folder."""
-    return filing.missing_folders(open_feeds(spark, data_dir), start, end)
+    return filing.missing_folders(feeds_in(spark, data), start, end)
 
 
-def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_delivery_lag(spark: SparkSession, data: Data) -> DataFrame:
     """How long events take to reach the queue, which tells how long a load should wait."""
-    return filing.delivery_lag(_records(spark, data_dir, feeds=REQUEST_MESSAGES))
+    return filing.delivery_lag(_records(spark, data, feeds=REQUEST_MESSAGES))
 
 
-def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_key_census(spark: SparkSession, data: Data) -> DataFrame:
     """The keys and value types that each message feed sends, to spot schema drift."""
-    return content.key_census(open_feeds(spark, data_dir))
+    return content.key_census(feeds_in(spark, data))
 
 
-def number_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_cast_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The JSON values that integer casts keep, cut or lose."""
-    return content.number_casts(open_feeds(spark, data_dir))
+    return content.number_casts(feeds_in(spark, data))
 
 
-def access_logs_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_logs_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Completeness and variety of each request column by product, to catch a broken mapping."""
-    return content.column_profile(access_log_rows(open_feeds(spark, data_dir)))
+    return content.column_profile(requests_in(spark, data))

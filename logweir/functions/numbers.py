@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from logweir.functions.sql import matches
 
-_INTEGER = r"\A[+-]?\d+\z"
+_PLAIN_NUMBER = r"\A[+-]?\d+(?:\.\d*)?\z"
 _NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 # Appending this many zeros overflows 64 bits, so a greater exponent need not be spelled out.
 _ZEROS_TO_OVERFLOW = 20
@@ -32,7 +32,7 @@ def whole_number(text: str, data_type: str) -> str:
     """The whole part of a number as ``int`` or ``bigint``; null for other text and for overflow."""
     digits, point = _digits_and_point(text)
     return f"""try_cast(CASE
-        WHEN {matches(text, _INTEGER)} THEN {text}
+        WHEN {matches(text, _PLAIN_NUMBER)} THEN substring_index({text}, '.', 1)
         WHEN {is_number(text)} THEN concat(if(startswith({text}, '-'), '-0', '0'), rpad({digits}, {point}, '0'))
         END AS {data_type})"""
 

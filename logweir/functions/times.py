@@ -19,6 +19,8 @@ _ISO_WITHOUT_OFFSET = _ISO_TIME + r"\z"
 _SERVER_TIME = _DATE + r" \d\d:\d\d:\d\d\z"
 _PROCESS_TIME = rf"\A{PROCESS_TIME_PATTERN}\z"
 
+_EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def millis(length: timedelta) -> int:
     """A length of time in whole milliseconds."""
@@ -43,7 +45,10 @@ def parse_iso_timestamp(text: str) -> str:
 
 def parse_local_timestamp(text: str) -> str:
     """Read local time written exactly as yyyy-MM-dd HH:mm:ss; unreadable gives null."""
-    return f"try_cast(CASE WHEN {matches(text, _SERVER_TIME)} THEN concat({text}, {_local_offset()}) END AS timestamp)"
+    # Subtracting the offset costs about half of what appending it to the text would.
+    wall_clock = f"try_cast(CASE WHEN {matches(text, _SERVER_TIME)} THEN {text} END AS timestamp_ntz)"
+    seconds = f"bigint(cast({wall_clock} - {_EPOCH_WALL_CLOCK} AS INTERVAL SECOND))"
+    return f"timestamp_millis({seconds} * 1000 - ({offset_millis()}))"
 
 
 def parse_process_timestamp(text: str) -> str:
@@ -114,7 +119,7 @@ def hour_label(hour: str) -> str:
 
 def format_local(instant: str) -> str:
     """An instant as local yyyy-MM-dd HH:mm:ss.SSS."""
-    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     # Spark omits trailing zeros of the fraction. One microsecond more keeps them, and is cut off again.
-    wall_clock = f"timestampadd(MICROSECOND, (unix_millis({instant}) + {offset_millis()}) * 1000 + 1, {epoch})"
+    micros = f"(unix_millis({instant}) + {offset_millis()}) * 1000 + 1"
+    wall_clock = f"timestampadd(MICROSECOND, {micros}, {_EPOCH_WALL_CLOCK})"
     return f"substr(string({wall_clock}), 1, {len('yyyy-MM-dd HH:mm:ss.SSS')})"

@@ -1,25 +1,53 @@
-"""The inputs of the reports and models, computed straight from a folder of feeds."""
+"""The inputs of the audits, reports and models: a folder of feeds, or requests that are stored already."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.requests import access_log_rows
 from logweir.operators.site_reports import current_installs, site_reports
-from logweir.sources import open_feeds
+from logweir.sources import FeedSource, open_feeds
 from logweir.sources.feeds import SITE_MESSAGES
 
 
-def requests_in(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The rows of a rebuilt ``access_logs``: ``event_time``, ``job_id`` and all or the named columns."""
-    return access_log_rows(open_feeds(spark, data_dir), *columns)
+@dataclass(frozen=True)
+class Inputs:
+    """Stands in for a folder of feeds.
+
+    With ``requests``, stored rows of ``access_logs``, a report skips decoding the request feeds, which is most of
+    its cost. It then needs ``feeds`` only for site reports and for raw fields.
+    """
+
+    feeds: FeedSource | None = None
+    requests: DataFrame | None = None
+
+
+Data = str | Inputs
+
+
+def feeds_in(spark: SparkSession, data: Data) -> FeedSource:
+    """The raw feeds."""
+    if not isinstance(data, Inputs):
+        return open_feeds(spark, data)
+    if data.feeds is None:
+        raise ValueError("this query reads the raw feeds, and none were given")
+    return data.feeds
+
+
+def requests_in(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    """The stored requests, or else those of a rebuilt ``access_logs``, with at least the named columns."""
+    if isinstance(data, Inputs) and data.requests is not None:
+        return data.requests
+    return access_log_rows(feeds_in(spark, data), *columns)
 
 
-def site_reports_in(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def site_reports_in(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     """Every readable site report: ``message_id``, ``event_time`` and all or the named columns."""
-    return site_reports(open_feeds(spark, data_dir).read(SITE_MESSAGES), *columns)
+    return site_reports(feeds_in(spark, data).read(SITE_MESSAGES), *columns)
 
 
-def installs_in(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def installs_in(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     """The latest report of each install: ``url``, ``event_time``, ``first_seen`` and the named columns."""
-    return current_installs(site_reports_in(spark, data_dir, "url", *columns))
+    return current_installs(site_reports_in(spark, data, "url", *columns))

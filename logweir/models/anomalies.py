@@ -57,7 +57,7 @@ def score_clients(requests: DataFrame, threshold: float = 6.0) -> DataFrame:
         for name, share in usual.items()
     }
     scales = fit_scales(clients, features)
-    excesses = {f"{name}_excess": f"greatest({scales[name].standardised(value)}, 0D)" for name, value in features.items()}
+    excesses = {f"{name}_excess": f"greatest({scales[name].standardised(features[name])}, 0D)" for name in features}
     strongest = ", ".join(f"struct({name}_excess AS excess, '{name}' AS reason)" for name in features)
     return derive(clients, **excesses).selectExpr(
         "client_ip",

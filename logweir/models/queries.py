@@ -1,49 +1,52 @@
-"""The models, ready to run on a folder of feeds. Their quality is logged, and the default times are examples."""
+"""The models, ready to run on a folder of feeds or on stored requests.
+
+Their quality is logged, and the default times are examples.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.inputs import installs_in, requests_in
+from logweir.inputs import Data, installs_in, requests_in
 from logweir.models import anomalies, forecast, recommendations, robots, segments, templates
-from logweir.scratch import scratch_folder, scratch_table_name
-from logweir.sinks.versioned import VersionedTable
+from logweir.scratch import scratch_folder
+from logweir.sinks.warehouse import Warehouse
 
 
 def robot_session_classifier(
-    spark: SparkSession, data_dir: str, learn_before: str = "2014-11-28 00:00 -0700"
+    spark: SparkSession, data: Data, learn_before: str = "2014-11-28 00:00 -0700"
 ) -> DataFrame:
     """How much each later session behaves like the robots among the earlier ones."""
-    requests = requests_in(spark, data_dir, *robots.INPUT_COLUMNS)
+    requests = requests_in(spark, data, *robots.INPUT_COLUMNS)
     return robots.classify_later_sessions(requests, learn_before, scratch_folder(spark, "robot-model")).sessions
 
 
 def hourly_traffic_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     learn_from: str = "2014-11-18 00:00 -0700",
     forecast_from: str = "2014-11-29 00:00 -0700",
 ) -> DataFrame:
     """Each product's predicted and actual requests for three days of hours."""
-    return forecast.forecast_requests(requests_in(spark, data_dir, "product"), learn_from, forecast_from).hours
+    return forecast.forecast_requests(requests_in(spark, data, "product"), learn_from, forecast_from).hours
 
 
-def account_load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_load_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's load, and which of five segments of similar accounts it falls in."""
-    centres = VersionedTable(spark, scratch_table_name(spark, "segment_centres"), segments.SEGMENT_CENTRES_TABLE)
-    return segments.segment_accounts(requests_in(spark, data_dir, *segments.INPUT_COLUMNS), centres)
+    centres = Warehouse.scratch(spark).versioned_table(segments.SEGMENT_CENTRES_TABLE)
+    return segments.segment_accounts(requests_in(spark, data, *segments.INPUT_COLUMNS), centres)
 
 
-def plugin_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Five plugins for each install, and whether one of them is the plugin that was hidden as a test."""
-    return recommendations.suggest_with_one_hidden(installs_in(spark, data_dir, "plugins")).suggestions
+    return recommendations.suggest_with_one_hidden(installs_in(spark, data, "plugins")).suggestions
 
 
-def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_template_mining(spark: SparkSession, data: Data) -> DataFrame:
     """Traffic by route, with ids and slugs folded into placeholders."""
-    return templates.traffic_by_template(requests_in(spark, data_dir, *templates.INPUT_COLUMNS))
+    return templates.traffic_by_template(requests_in(spark, data, *templates.INPUT_COLUMNS))
 
 
-def unusual_client_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_client_detection(spark: SparkSession, data: Data) -> DataFrame:
     """Every client, scored by how far it departs from usual traffic."""
-    return anomalies.score_clients(requests_in(spark, data_dir, *anomalies.INPUT_COLUMNS))
+    return anomalies.score_clients(requests_in(spark, data, *anomalies.INPUT_COLUMNS))

@@ -20,9 +20,9 @@ from logweir.sinks.versioned import VersionedTable
 INPUT_COLUMNS = ("account_id", "client_ip", "method", "response_size")
 
 SEGMENT_CENTRES_TABLE = TableSpec(
-    "segment int, measure string, centre double, mean double, deviation double",
-    (),
-    "Centres of the account segments, in units of (ln(1 + measure) - mean) / deviation",
+    name="segment_centres",
+    comment="Centres of the account segments, in units of (ln(1 + measure) - mean) / deviation",
+    schema="segment int, measure string, centre double, mean double, deviation double",
 )
 
 _MEASURES = {

@@ -22,7 +22,7 @@ _IDENTIFIER = r"\A(?=[a-f-]*\d)[0-9a-f-]{12,}\z"
 
 
 def _with_token(segments: DataFrame, min_sites: int, min_share: float) -> DataFrame:
-    """Add ``token``: the ``segment`` itself if enough of the sites that use its ``place`` have it, else a placeholder."""
+    """Add ``token``: the ``segment`` if enough of the sites that use its ``place`` have it, else a placeholder."""
     usage = materialize(segments.select("place", "segment", "site").distinct())
     sites_per_place = usage.groupBy("place").agg(*named(place_sites="count(DISTINCT site)"))
     fixed = (
@@ -55,9 +55,8 @@ def path_templates(requests: DataFrame, min_sites: int = 3, min_share: float = 0
         .groupBy(*named(site=SITE, path=PATH))
         .agg(*named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})", errors="count_if(response_code >= 400)"))
     )
-    paths = materialize(
-        derive(paths, path_id="monotonically_increasing_id()", segments="split(regexp_replace(lower(path), '^/', ''), '/')")
-    )
+    segments = "split(regexp_replace(lower(path), '^/', ''), '/')"
+    paths = materialize(derive(paths, path_id="monotonically_increasing_id()", segments=segments))
     heads = paths.selectExpr("path_id", "site", "segments", "'' AS place", "0 AS position", "segments[0] AS segment")
     heads = materialize(_with_token(heads, min_sites, min_share))
     later = heads.selectExpr("path_id", "site", "token AS head", "posexplode(segments) AS (position, segment)")

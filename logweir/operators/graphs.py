@@ -59,9 +59,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if nodes.where("lowest < node AND degree > 1").isEmpty():
             return nodes.selectExpr("node", "lowest AS component")
-        large_stars = materialize(
-            both_ways.where("neighbour > node").join(nodes, "node").selectExpr("neighbour AS node", "lowest AS neighbour")
-        )
+        upward = both_ways.where("neighbour > node").join(nodes, "node")
+        large_stars = materialize(upward.selectExpr("neighbour AS node", "lowest AS neighbour"))
         lowest = large_stars.groupBy("node").agg(*named(lowest="min(neighbour)"))
         small_stars = large_stars.join(lowest, "node").selectExpr(
             "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"

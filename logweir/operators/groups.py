@@ -1,4 +1,4 @@
-"""Shares and leaders of groups that may be too large for one task."""
+"""Sharing, ranking, repeating and sorting, for groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -47,3 +47,11 @@ def repeated(rows: DataFrame, copies: str) -> DataFrame:
     blocks = derive(rows, block_start=f"explode(sequence(0, {copies} - 1, {_COPIES_PER_BLOCK}))").hint("rebalance")
     block = f"explode(sequence(1, least({_COPIES_PER_BLOCK}, {copies} - block_start)))"
     return derive(blocks, copy_number=block).drop("block_start", "copy_number")
+
+
+def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows from files or a checkpoint, in a global order that lets a flood of equal rows span many tasks.
+
+    The input block of a row breaks ties. It stays the same when a lost task is run again.
+    """
+    return derive(rows, input_block="spark_partition_id()").orderBy(*order, "input_block").drop("input_block")

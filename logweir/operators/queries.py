@@ -201,7 +201,8 @@ def extract_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each site report, the JSON type of its ``plugins`` value, and the day that reads its folder."""
     shape = f"CASE WHEN plugins IS NOT NULL THEN {json_type('plugins')} END"
-    return _reports_by_folder_day(spark, data_dir).selectExpr(*SITE_REPORT_COLUMNS, f"{shape} AS plugins_type", "job_id")
+    reports = _reports_by_folder_day(spark, data_dir)
+    return reports.selectExpr(*SITE_REPORT_COLUMNS, f"{shape} AS plugins_type", "job_id")
 
 
 def normalize_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def request_uri(feed: ServerLogFeed, null_query_as_empty: bool = False) -> str:
     return f"concat({', '.join([literal(feed.uri_prefix), *pieces])})"
 
 
-def log_records(entries: DataFrame, feed: ServerLogFeed, columns: Collection[str], keep_json: bool = False) -> DataFrame:
+def log_records(
+    entries: DataFrame, feed: ServerLogFeed, columns: Collection[str], keep_json: bool = False
+) -> DataFrame:
     """One row per log entry, with its origin, ``raw_time`` and the given columns.
 
     Each entry is tagged with its feed's product, and request columns that no log has are null.

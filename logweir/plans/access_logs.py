@@ -20,7 +20,12 @@ from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
 
-ACCESS_LOGS_TABLE = TableSpec(ACCESS_LOGS, ("job_id",), "Requests to all hosting products, by hour of loading")
+ACCESS_LOGS_TABLE = TableSpec(
+    name="access_logs",
+    comment="Requests to all hosting products, by hour of loading",
+    schema=ACCESS_LOGS,
+    partition_by=("job_id",),
+)
 
 
 def _records_for(source: FeedSource, hours: Collection[datetime] | None) -> DataFrame:

@@ -15,7 +15,9 @@ from logweir.sources.feeds import DAY_LEVELS, HOUR_LEVELS, ServerLogFeed
 ENTRY_COLUMNS = ("feed", *LOG_ENTRY.names, *HOUR_LEVELS)
 
 ARCHIVE_TABLE = TableSpec(
-    StructType(
+    name="server_log_archive",
+    comment="Server log entries as they were shipped, by feed and folder date",
+    schema=StructType(
         [
             *LOG_ENTRY,
             StructField("hour", INT),
@@ -23,8 +25,7 @@ ARCHIVE_TABLE = TableSpec(
             *(StructField(level, INT) for level in DAY_LEVELS),
         ]
     ),
-    ("feed", *DAY_LEVELS),
-    "Server log entries as they were shipped, by feed and folder date",
+    partition_by=("feed", *DAY_LEVELS),
     file_format="parquet",
     options={"compression": "zstd"},
 )
@@ -47,10 +48,11 @@ def without_copies(entries: DataFrame) -> DataFrame:
     Only a line that the collector has marked with ``record_uniq`` can be known as a copy: two unmarked equal
     lines may well be two requests. Marks are reused, so all other fields must agree too.
     """
+    # The aggregation sorts by its keys. With the mark first, nearly every comparison ends there.
     marked = (
         entries.where("record_uniq IS NOT NULL")
-        .groupBy("feed", *LOG_ENTRY.names)
+        .groupBy("record_uniq", "feed", *(name for name in LOG_ENTRY.names if name != "record_uniq"))
         .agg(*named(folder=f"min(struct({', '.join(HOUR_LEVELS)}))", copies="count(*)"))
-        .selectExpr("* EXCEPT (folder, copies)", "folder.*", "copies")
+        .selectExpr("feed", *LOG_ENTRY.names, "folder.*", "copies")
     )
     return union_all([marked, derive(entries.where("record_uniq IS NULL"), copies="1L")])

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import literal
 from logweir.functions.times import format_local, parse_iso_timestamp
+from logweir.operators.groups import evenly_sorted
+from logweir.scratch import materialize
 from logweir.sinks.table import Table, TableSpec
 
 # The fields of a line, after its time.
@@ -26,9 +28,10 @@ LINE_FIELDS = (
 )
 
 EXPORT_TABLE = TableSpec(
-    "value string, shard string",
-    ("shard",),
-    "Log lines for download, each after its URL-encoded account",
+    name="account_export",
+    comment="Log lines for download, each after its URL-encoded account",
+    schema="value string, shard string",
+    partition_by=("shard",),
     file_format="text",
     options={"compression": "gzip"},
 )
@@ -49,7 +52,8 @@ def export_logs(requests: DataFrame, table: Table, shard_digits: int = 1) -> Non
         f"substr(md5(account_id), 1, {shard_digits}) AS shard",
     )
     # Account and time lead the stored text, so its order is the wanted one. Ranges split a very large account.
-    table.replace(stored.orderBy("shard", "value"))
+    # The sort reads its input twice, first to find those ranges.
+    table.replace(evenly_sorted(materialize(stored), "shard", "value"))
 
 
 def _unpacked(stored: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ from logweir.sinks.versioned import VersionedTable
 TRACKED = ("version", "theme", "database_host")
 
 CURRENT_INSTALLS_TABLE = TableSpec(
-    StructType(
+    name="current_installs",
+    comment="The latest report of each blog install",
+    schema=StructType(
         [
             StructField("message_id", LONG),
             *SITE_REPORT,
@@ -26,22 +28,21 @@ CURRENT_INSTALLS_TABLE = TableSpec(
             StructField("first_seen", TIME),
         ]
     ),
-    (),
-    "The latest report of each blog install",
 )
 
 SIGHTINGS_TABLE = TableSpec(
-    "url string, event_time timestamp, message_id bigint, version string, theme string, database_host string,"
+    name="version_sightings",
+    comment="The tracked values of every site report, from which the version history is corrected",
+    schema="url string, event_time timestamp, message_id bigint, version string, theme string, database_host string,"
     " report_day date",
-    ("report_day",),
-    "The tracked values of every site report, from which the version history is corrected",
+    partition_by=("report_day",),
 )
 
 VERSION_HISTORY_TABLE = TableSpec(
-    "url string, valid_from timestamp, valid_to timestamp, version string, theme string, database_host string,"
+    name="version_history",
+    comment="Periods in which a blog install kept its version, theme and database host",
+    schema="url string, valid_from timestamp, valid_to timestamp, version string, theme string, database_host string,"
     " reports bigint",
-    (),
-    "Periods in which a blog install kept its version, theme and database host",
 )
 
 
@@ -59,7 +60,9 @@ def version_periods(reports: DataFrame) -> DataFrame:
     sightings = reports.where("url IS NOT NULL").selectExpr("url", "event_time", "message_id", *TRACKED)
     distinct = latest_reports(sightings, ["url", "event_time"])
     runs = runs_of_equal(distinct, "url", "event_time", hour_number("event_time"), TRACKED)
-    return runs.selectExpr("url", "run_start AS valid_from", "next_start AS valid_to", *TRACKED, "run_length AS reports")
+    return runs.selectExpr(
+        "url", "run_start AS valid_from", "next_start AS valid_to", *TRACKED, "run_length AS reports"
+    )
 
 
 def update_version_history(history: VersionedTable, sightings: Table, reports: DataFrame) -> None:
@@ -70,6 +73,7 @@ def update_version_history(history: VersionedTable, sightings: Table, reports: D
     """
     batch = materialize(derive(reports.where("url IS NOT NULL"), report_day=local_date("event_time")))
     sightings.append(sightings.clustered(batch))
-    mentioned = batch.select("url").distinct()
+    # Stored first, because adaptive execution splits a hot key only where both sides are shuffled for the join.
+    mentioned = materialize(batch.select("url").distinct())
     corrected = version_periods(sightings.read().join(mentioned, "url", "left_semi"))
     history.replace(union_all([history.read().join(mentioned, "url", "left_anti"), corrected]))

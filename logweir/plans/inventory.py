@@ -18,7 +18,12 @@ from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
 from logweir.sources.feeds import SITE_MESSAGES, MessageFeed
 
-SITE_INVENTORY_TABLE = TableSpec(SITE_INVENTORY, ("job_id",), "Nightly reports on blog installs, by day of loading")
+SITE_INVENTORY_TABLE = TableSpec(
+    name="site_inventory",
+    comment="Nightly reports on blog installs, by day of loading",
+    schema=SITE_INVENTORY,
+    partition_by=("job_id",),
+)
 
 
 @dataclass(frozen=True)

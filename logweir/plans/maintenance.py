@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -11,14 +11,16 @@ from logweir.functions.http import mask_address
 from logweir.functions.sql import literal, one_of
 from logweir.functions.times import local_date
 from logweir.operators.columns import derive
-from logweir.periods import day_job_id, hour_job_id, parse_process_time
+from logweir.operators.groups import evenly_sorted
+from logweir.periods import DAY, HOUR, hour_job_id, parse_process_time
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 
 DAILY_ACCESS_LOGS_TABLE = TableSpec(
-    StructType([*ACCESS_LOGS, StructField("log_day", DateType())]),
-    ("log_day",),
-    "Requests by local day, ordered by account and time",
+    name="daily_access_logs",
+    comment="Requests by local day, ordered by account and time",
+    schema=StructType([*ACCESS_LOGS, StructField("log_day", DateType())]),
+    partition_by=("log_day",),
 )
 
 
@@ -26,16 +28,24 @@ class RowCountMismatchError(RuntimeError):
     """A compacted day does not hold as many rows as its hours do."""
 
 
+def _rows_of_days(hourly: Table, days: Collection[date] | None) -> DataFrame:
+    """The requests made on some days, or on all, with their ``log_day``."""
+    if days is None:
+        return derive(hourly.read_all(), log_day=local_date("event_time"))
+    # A truncated window stores a request from a day's last minute under the first hour of the next day.
+    hours = {datetime.combine(day, time()) + step * HOUR for day in days for step in range(DAY // HOUR + 1)}
+    stored = hourly.read().where(one_of("job_id", map(hour_job_id, hours)))
+    return derive(stored, log_day=local_date("event_time")).where(one_of("log_day", days))
+
+
 def compact(hourly: Table, daily: Table, days: Collection[date] | None = None) -> None:
     """Rewrite some days, or all, of the hourly table as daily partitions ordered by account and time.
 
     The sort is global, so files cover disjoint ranges of accounts and a lookup skips all but a few. A very
     large account is split by time. The hourly table is only read, so the job can be repeated after a stop.
     """
-    rows = derive(hourly.read(), log_day=local_date("event_time"))
-    if days is not None:
-        rows = rows.where(one_of("job_id", [f"{day_job_id(day)}{hour:02}" for day in days for hour in range(24)]))
-    daily.overwrite(rows.orderBy("log_day", "account_id", "event_time"))
+    rows = _rows_of_days(hourly, days)
+    daily.overwrite(evenly_sorted(rows, "log_day", "account_id", "event_time"))
 
     expected = dict(rows.groupBy("log_day").count().collect())
     found = dict(daily.read().where(one_of("log_day", expected)).groupBy("log_day").count().collect())

@@ -13,10 +13,11 @@ from logweir.sources import FeedSource
 from logweir.sources.feeds import HOUR_LEVELS, SITE_MESSAGES
 
 QUARANTINE_TABLE = TableSpec(
-    "message_id bigint, element_index int, record_uniq string, reason string, raw_time string, raw_content string,"
-    " year int, month int, day int, hour int, feed string",
-    ("feed",),
-    "Records that no load can read, with their raw content and folder",
+    name="quarantine",
+    comment="Records that no load can read, with their raw content and folder",
+    schema="message_id bigint, element_index int, record_uniq string, reason string, raw_time string,"
+    " raw_content string, year int, month int, day int, hour int, feed string",
+    partition_by=("feed",),
 )
 
 

@@ -20,9 +20,8 @@ from logweir.plans.late_requests import merge_late_requests
 from logweir.plans.quarantine import QUARANTINE_TABLE, quarantine
 from logweir.plans.repair import repaired_requests
 from logweir.plans.reprocess import plan_orders
-from logweir.scratch import scratch_table_name
 from logweir.sinks.table import Table
-from logweir.sinks.versioned import VersionedTable
+from logweir.sinks.warehouse import Warehouse
 from logweir.sources import open_feeds
 from logweir.sources.feeds import SITE_MESSAGES
 from logweir.sources.tables import read_reload_orders
@@ -30,12 +29,12 @@ from logweir.sources.tables import read_reload_orders
 
 def trial_access_logs(spark: SparkSession) -> Table:
     """A new, empty ``access_logs`` table in scratch space."""
-    return Table(spark, scratch_table_name(spark, "access_logs"), access_logs.ACCESS_LOGS_TABLE)
+    return Warehouse.scratch(spark).table(access_logs.ACCESS_LOGS_TABLE)
 
 
 def trial_site_inventory(spark: SparkSession) -> Table:
     """A new, empty site inventory table in scratch space."""
-    return Table(spark, scratch_table_name(spark, "site_inventory"), inventory.SITE_INVENTORY_TABLE)
+    return Warehouse.scratch(spark).table(inventory.SITE_INVENTORY_TABLE)
 
 
 def _rebuilt(spark: SparkSession, data_dir: str) -> Table:
@@ -46,7 +45,7 @@ def _rebuilt(spark: SparkSession, data_dir: str) -> Table:
 
 def _partition_summary(table: Table) -> DataFrame:
     summary = named(row_count="count(*)", first_event="min(event_time)", last_event="max(event_time)")
-    return table.read().groupBy("job_id").agg(*summary)
+    return table.read_all().groupBy("job_id").agg(*summary)
 
 
 def access_logs_hourly(
@@ -91,13 +90,13 @@ def incremental_catch_up(
 
 def access_logs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``access_logs`` table, built with exact hours."""
-    return _rebuilt(spark, data_dir).read()
+    return _rebuilt(spark, data_dir).read_all()
 
 
 def access_logs_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder to which the sink routes each hour of a rebuilt ``access_logs``, and the rows stored there."""
     folder = "element_at(split(_metadata.file_path, '/'), -2)"
-    stored = _rebuilt(spark, data_dir).read().selectExpr("job_id", f"{folder} AS folder")
+    stored = _rebuilt(spark, data_dir).read_all().selectExpr("job_id", f"{folder} AS folder")
     return stored.groupBy("job_id", "folder").agg(*named(row_count="count(*)"))
 
 
@@ -110,7 +109,7 @@ def access_logs_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         f" count({column.name}) AS filled)"
         for column in spark.catalog.listColumns(table.name)
     )
-    return table.read().selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
+    return table.read_all().selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
 
 
 def site_inventory_daily(
@@ -170,7 +169,7 @@ def recover_lost_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columnar archive of the four server logs, with all their fields."""
-    table = Table(spark, scratch_table_name(spark, "server_log_archive"), archive.ARCHIVE_TABLE)
+    table = Warehouse.scratch(spark).table(archive.ARCHIVE_TABLE)
     archive.archive_logs(open_feeds(spark, data_dir), table)
     return table.read().selectExpr(*archive.ENTRY_COLUMNS)
 
@@ -182,7 +181,7 @@ def dedup_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin of every record that no load can read, and the reason, from the quarantine table."""
-    table = Table(spark, scratch_table_name(spark, "quarantine"), QUARANTINE_TABLE)
+    table = Warehouse.scratch(spark).table(QUARANTINE_TABLE)
     quarantine(open_feeds(spark, data_dir), table)
     return table.read().selectExpr("feed", "message_id", "element_index", "record_uniq", "reason", "raw_time")
 
@@ -191,7 +190,7 @@ def merge_misfiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each hour of a rebuilt table before and after merging in the requests that landed late."""
     table = _rebuilt(spark, data_dir)
     added = merge_late_requests(open_feeds(spark, data_dir), table)
-    rows = union_all([table.read().selectExpr("job_id", "true AS stored"), added.selectExpr("job_id", "false AS stored")])
+    rows = union_all([derive(table.read_all(), stored="true"), derive(added, stored="false")])
     return rows.groupBy("job_id").agg(
         *named(
             rows_before="count_if(stored) - count_if(NOT stored)",
@@ -203,7 +202,7 @@ def merge_misfiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of a rebuilt table after compaction: their rows, hours, first and last event, and files."""
-    daily = Table(spark, scratch_table_name(spark, "daily_access_logs"), maintenance.DAILY_ACCESS_LOGS_TABLE)
+    daily = Warehouse.scratch(spark).table(maintenance.DAILY_ACCESS_LOGS_TABLE)
     maintenance.compact(_rebuilt(spark, data_dir), daily)
     return (
         derive(daily.read(), file="_metadata.file_path")
@@ -231,19 +230,19 @@ def expire_and_mask_access_logs(
     """A rebuilt table after the retention policy: the oldest hours gone, and client addresses masked in the next."""
     table = _rebuilt(spark, data_dir)
     maintenance.apply_retention(table, expire_before, mask_before)
-    return table.read()
+    return table.read_all()
 
 
 def export_account_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's log lines, read back from the compressed export."""
-    table = Table(spark, scratch_table_name(spark, "account_export"), export.EXPORT_TABLE)
+    table = Warehouse.scratch(spark).table(export.EXPORT_TABLE)
     export.export_logs(requests_in(spark, data_dir, "account_id", *export.LINE_FIELDS), table)
     return export.exported_lines(table)
 
 
 def hourly_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of traffic and errors per hour, product and host."""
-    table = Table(spark, scratch_table_name(spark, "hourly_traffic"), rollup.ROLLUP_TABLE)
+    table = Warehouse.scratch(spark).table(rollup.ROLLUP_TABLE)
     rollup.refresh_rollup(requests_in(spark, data_dir, *rollup.ROLLUP_INPUT), table)
     return table.read().drop("job_day")
 
@@ -252,16 +251,18 @@ def site_current_upsert(
     spark: SparkSession, data_dir: str, second_batch_from: tuple[int, int, int] = (2014, 11, 25)
 ) -> DataFrame:
     """The latest state of each blog install, after merging in the earlier and then the later day folders."""
-    table = VersionedTable(spark, scratch_table_name(spark, "current_installs"), installs.CURRENT_INSTALLS_TABLE)
+    table = Warehouse.scratch(spark).versioned_table(installs.CURRENT_INSTALLS_TABLE)
     messages = open_feeds(spark, data_dir).read(SITE_MESSAGES)
     for comparison in ("<", ">="):
-        installs.upsert_installs(table, site_reports(messages.where(f"(year, month, day) {comparison} {second_batch_from}")))
+        batch = messages.where(f"(year, month, day) {comparison} {second_batch_from}")
+        installs.upsert_installs(table, site_reports(batch))
     return table.read()
 
 
 def site_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods in which each install kept its version, theme and database host."""
-    history = VersionedTable(spark, scratch_table_name(spark, "version_history"), installs.VERSION_HISTORY_TABLE)
-    sightings = Table(spark, f"{history.name}_sightings", installs.SIGHTINGS_TABLE)
+    warehouse = Warehouse.scratch(spark)
+    history = warehouse.versioned_table(installs.VERSION_HISTORY_TABLE)
+    sightings = warehouse.table(installs.SIGHTINGS_TABLE)
     installs.update_version_history(history, sightings, site_reports_in(spark, data_dir, "url", *installs.TRACKED))
     return history.read()

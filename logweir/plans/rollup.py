@@ -15,10 +15,11 @@ ROLLUP_INPUT = ("product", "hostname", "client_ip", "response_code", "response_s
 
 # An hour has one row per host, too few for a partition of its own.
 ROLLUP_TABLE = TableSpec(
-    "job_id string, product string, hostname string, requests bigint, total_bytes bigint, distinct_clients bigint,"
-    " client_errors bigint, server_errors bigint, job_day string",
-    ("job_day",),
-    "Traffic and errors per hour, product and host",
+    name="hourly_traffic",
+    comment="Traffic and errors per hour, product and host",
+    schema="job_id string, product string, hostname string, requests bigint, total_bytes bigint,"
+    " distinct_clients bigint, client_errors bigint, server_errors bigint, job_day string",
+    partition_by=("job_day",),
 )
 
 _DAY_DIGITS = len("yyyyMMdd")

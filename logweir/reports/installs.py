@@ -26,7 +26,8 @@ def _release(version: str) -> str:
 def outdated(installs: DataFrame) -> DataFrame:
     """Installs whose version is unreadable or not the newest, with the number of newer releases in the fleet."""
     installs = materialize(installs.selectExpr("url", "hostname", "version", f"{_release('version')} AS release"))
-    releases = with_range_chunks(installs.where("release IS NOT NULL").selectExpr("release", "1L AS one").distinct(), "release")
+    distinct = installs.where("release IS NOT NULL").selectExpr("release", "1L AS one").distinct()
+    releases = with_range_chunks(distinct, "release")
     behind = (
         with_running_total(releases, [], "release", "range_chunk", "one")
         .withColumn("releases", releases.selectExpr("count(*)").scalar())

@@ -38,7 +38,8 @@ def top_pages(requests: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(*named(site=SITE, path=PATH))
         .agg(*named(views="count(*)", visitors="count(DISTINCT client_ip)"))
     )
-    return leaders(pages, ["site"], "path", "views", places).select("site", "path", "place", "views", "visitors", "share")
+    top = leaders(pages, ["site"], "path", "views", places)
+    return top.select("site", "path", "place", "views", "visitors", "share")
 
 
 def referrers(requests: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def daily_adoption(reports: DataFrame) -> DataFrame:
         .groupBy("report_day", "plugin")
         .agg(*named(installs="count(*)", reports="count_if(coalesce(position, 0) = 0)"))
     )
-    return with_share(counts, ["report_day"], "installs", total_of="reports").where("plugin IS NOT NULL").drop("reports")
+    shares = with_share(counts, ["report_day"], "installs", total_of="reports")
+    return shares.where("plugin IS NOT NULL").drop("reports")
 
 
 def changes(reports: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def changes(reports: DataFrame) -> DataFrame:
     return (
         with_previous(sets, ["url"], "event_time", hour_number("event_time"), ["event_time", "plugins"])
         .where("plugins != previous.plugins")
-        .selectExpr("url", "event_time", "previous", f"stack(2, {differences}) AS (change_kind, changed)")
-        .selectExpr("url", "event_time", "explode(changed) AS plugin", "change_kind", "previous.event_time AS previous_time")
+        .selectExpr("*", "previous.event_time AS previous_time", f"stack(2, {differences}) AS (change_kind, changed)")
+        .selectExpr("url", "event_time", "explode(changed) AS plugin", "change_kind", "previous_time")
     )
 
 

@@ -1,197 +1,192 @@
-"""The reports, ready to run on a folder of feeds. Each decodes only the columns that it needs.
-
-To report on stored tables instead, pass them to the functions of the neighbouring modules.
-"""
+"""The reports, ready to run on a folder of feeds or on stored requests. Each decodes only the columns it needs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.inputs import installs_in, requests_in, site_reports_in
+from logweir.inputs import Data, feeds_in, installs_in, requests_in, site_reports_in
 from logweir.operators.requests import request_records
 from logweir.plans.archive import log_entries
 from logweir.reports import accounts, installs, pages, plugins, security, servers, sketches, traffic, visitors
-from logweir.scratch import scratch_table_name
-from logweir.sinks.table import Table
-from logweir.sources import open_feeds
+from logweir.sinks.warehouse import Warehouse
 from logweir.sources.feeds import CACHE_MESSAGES
 
 # The columns that decide whether a request is a page view.
 _VIEW = ("uri_request", "method", "response_code")
 
 
-def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Dashboard totals for every combination of day, product and status class."""
-    return traffic.cube(requests_in(spark, data_dir, "product", "account_id", "response_code", "response_size"))
+    return traffic.cube(requests_in(spark, data, "product", "account_id", "response_code", "response_size"))
 
 
-def user_agent_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_agent_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's traffic by browser family, mobile use and robots."""
-    return traffic.agent_share(requests_in(spark, data_dir, "product", "user_agent", "response_size"))
+    return traffic.agent_share(requests_in(spark, data, "product", "user_agent", "response_size"))
 
 
-def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def cache_hit_ratio(spark: SparkSession, data: Data) -> DataFrame:
     """How well the cache tier serves each site per day, whichever folder its messages landed in."""
-    source = open_feeds(spark, data_dir)
+    source = feeds_in(spark, data)
     return traffic.cache_hits(
         request_records([CACHE_MESSAGES], source.read, ["uri_request", "response_size", "additional"])
     )
 
 
-def account_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_daily_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's transfer per day and month to date."""
-    return accounts.daily_usage(requests_in(spark, data_dir, "account_id", "product", "response_size"))
+    return accounts.daily_usage(requests_in(spark, data, "account_id", "product", "response_size"))
 
 
-def account_burst_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_burst_bandwidth(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's daily peak and 95th-percentile five-minute transfer, for burst billing."""
-    return accounts.burst_bandwidth(requests_in(spark, data_dir, "account_id", "response_size"))
+    return accounts.burst_bandwidth(requests_in(spark, data, "account_id", "response_size"))
 
 
-def account_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_traffic_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """Hours in which an account's traffic jumps far above that of the day before."""
-    return accounts.traffic_spikes(requests_in(spark, data_dir, "account_id", "client_ip"))
+    return accounts.traffic_spikes(requests_in(spark, data, "account_id", "client_ip"))
 
 
-def split_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_request_urls(spark: SparkSession, data: Data) -> DataFrame:
     """The dictionary of requested URLs, with their site, path and query."""
-    return pages.url_dictionary(requests_in(spark, data_dir, *_VIEW))
+    return pages.url_dictionary(requests_in(spark, data, *_VIEW))
 
 
-def site_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_top_pages(spark: SparkSession, data: Data) -> DataFrame:
     """Each site's ten most viewed pages."""
-    return pages.top_pages(requests_in(spark, data_dir, *_VIEW, "client_ip"))
+    return pages.top_pages(requests_in(spark, data, *_VIEW, "client_ip"))
 
 
-def site_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_referrers(spark: SparkSession, data: Data) -> DataFrame:
     """The outside sites that send visitors to each site or hotlink its files."""
-    return pages.referrers(requests_in(spark, data_dir, *_VIEW, "referrer", "response_size"))
+    return pages.referrers(requests_in(spark, data, *_VIEW, "referrer", "response_size"))
 
 
-def site_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_referral_rank(spark: SparkSession, data: Data) -> DataFrame:
     """Sites ranked by their weight in the graph of referrals."""
-    return pages.referral_rank(requests_in(spark, data_dir, *_VIEW, "referrer", "response_size"))
+    return pages.referral_rank(requests_in(spark, data, *_VIEW, "referrer", "response_size"))
 
 
-def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_links(spark: SparkSession, data: Data) -> DataFrame:
     """Linked addresses that answer 404, and whether they ever worked."""
-    return pages.broken_links(requests_in(spark, data_dir, "uri_request", "response_code", "referrer"))
+    return pages.broken_links(requests_in(spark, data, "uri_request", "response_code", "referrer"))
 
 
-def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_click_depth(spark: SparkSession, data: Data) -> DataFrame:
     """How many clicks each page lies from its site's home page."""
-    return pages.click_depth(requests_in(spark, data_dir, *_VIEW, "referrer"))
+    return pages.click_depth(requests_in(spark, data, *_VIEW, "referrer"))
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Requests grouped into visits."""
-    return visitors.sessions(requests_in(spark, data_dir, *_VIEW, "client_ip", "user_agent", "response_size"))
+    return visitors.sessions(requests_in(spark, data, *_VIEW, "client_ip", "user_agent", "response_size"))
 
 
-def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Where visitors go next from each page, and where they leave."""
-    return visitors.transitions(requests_in(spark, data_dir, *_VIEW, "client_ip", "user_agent"))
+    return visitors.transitions(requests_in(spark, data, *_VIEW, "client_ip", "user_agent"))
 
 
-def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_retention(spark: SparkSession, data: Data) -> DataFrame:
     """How many of each day's new visitors come back on later days."""
-    return visitors.retention(requests_in(spark, data_dir, *_VIEW, "client_ip"))
+    return visitors.retention(requests_in(spark, data, *_VIEW, "client_ip"))
 
 
-def server_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_latency_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Exact percentiles of the processing time per server and handler."""
-    return servers.latency_percentiles(log_entries(open_feeds(spark, data_dir)))
+    return servers.latency_percentiles(log_entries(feeds_in(spark, data)))
 
 
-def server_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_peak_concurrency(spark: SparkSession, data: Data) -> DataFrame:
     """Each server's most requests in progress at once and its busy time, for sizing worker pools."""
-    return servers.peak_concurrency(log_entries(open_feeds(spark, data_dir)))
+    return servers.peak_concurrency(log_entries(feeds_in(spark, data)))
 
 
-def noisy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def noisy_accounts(spark: SparkSession, data: Data) -> DataFrame:
     """The three accounts that use most of each shared server's processing time per day."""
-    return servers.noisy_accounts(log_entries(open_feeds(spark, data_dir)))
+    return servers.noisy_accounts(log_entries(feeds_in(spark, data)))
 
 
-def host_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_error_incidents(spark: SparkSession, data: Data) -> DataFrame:
     """Stretches of hours in which a host mostly answered with server errors."""
-    return servers.error_incidents(requests_in(spark, data_dir, "hostname", "account_id", "response_code"))
+    return servers.error_incidents(requests_in(spark, data, "hostname", "account_id", "response_code"))
 
 
-def silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_hosts(spark: SparkSession, data: Data) -> DataFrame:
     """Hosts that delivered no logs for three hours or more."""
-    return servers.silences(requests_in(spark, data_dir, "hostname"))
+    return servers.silences(requests_in(spark, data, "hostname"))
 
 
-def login_attack_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_attack_bursts(spark: SparkSession, data: Data) -> DataFrame:
     """Clients that post to a site's login page many times within minutes."""
-    return security.login_bursts(requests_in(spark, data_dir, *_VIEW, "client_ip"))
+    return security.login_bursts(requests_in(spark, data, *_VIEW, "client_ip"))
 
 
-def login_attack_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def login_attack_rings(spark: SparkSession, data: Data) -> DataFrame:
     """Password-guessing clients grouped into campaigns by the sites they attack in common."""
-    return security.attack_rings(login_attack_bursts(spark, data_dir))
+    return security.attack_rings(login_attack_bursts(spark, data))
 
 
-def scanning_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def scanning_clients(spark: SparkSession, data: Data) -> DataFrame:
     """Clients that probe many sites for files that do not exist."""
-    return security.scanners(requests_in(spark, data_dir, "uri_request", "response_code", "client_ip"))
+    return security.scanners(requests_in(spark, data, "uri_request", "response_code", "client_ip"))
 
 
-def plugin_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_adoption_daily(spark: SparkSession, data: Data) -> DataFrame:
     """How many installs run each plugin, day by day."""
-    return plugins.daily_adoption(site_reports_in(spark, data_dir, "url", "plugins"))
+    return plugins.daily_adoption(site_reports_in(spark, data, "url", "plugins"))
 
 
-def plugin_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plugin_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Plugin installs and removals, derived from successive site reports."""
-    return plugins.changes(site_reports_in(spark, data_dir, "url", "plugins"))
+    return plugins.changes(site_reports_in(spark, data, "url", "plugins"))
 
 
-def frequent_plugin_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_plugin_sets(spark: SparkSession, data: Data) -> DataFrame:
     """Plugin combinations that many installs share, and that are worth testing together."""
-    return plugins.frequent_sets(installs_in(spark, data_dir, "plugins"))
+    return plugins.frequent_sets(installs_in(spark, data, "plugins"))
 
 
-def outdated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_sites(spark: SparkSession, data: Data) -> DataFrame:
     """Installs that run an older version than the newest in the fleet."""
-    return installs.outdated(installs_in(spark, data_dir, "hostname", "version"))
+    return installs.outdated(installs_in(spark, data, "hostname", "version"))
 
 
-def dormant_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_sites(spark: SparkSession, data: Data) -> DataFrame:
     """Installs with no recent post, and whether anyone still reads them."""
-    return installs.dormant(installs_in(spark, data_dir, "last_post"), requests_in(spark, data_dir, *_VIEW))
+    return installs.dormant(installs_in(spark, data, "last_post"), requests_in(spark, data, *_VIEW))
 
 
-def database_host_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_host_load(spark: SparkSession, data: Data) -> DataFrame:
     """What depends on each database server, for capacity and migration planning."""
     columns = ("hostname", "database_host", "database_name", "database_version", "number_posts", "number_comments")
-    return installs.database_load(installs_in(spark, data_dir, *columns))
+    return installs.database_load(installs_in(spark, data, *columns))
 
 
-def comment_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_surges(spark: SparkSession, data: Data) -> DataFrame:
     """Jumps in an install's comment counter, which usually mean spam."""
-    return installs.comment_surges(site_reports_in(spark, data_dir, "url", "number_comments", "number_posts"))
+    return installs.comment_surges(site_reports_in(spark, data, "url", "number_comments", "number_posts"))
 
 
-def traffic_by_site_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_by_site_version(spark: SparkSession, data: Data) -> DataFrame:
     """Requests and server errors by the version and theme that each site ran at the time."""
-    reports = site_reports_in(spark, data_dir, "url", "version", "theme")
-    return installs.traffic_by_version(reports, requests_in(spark, data_dir, "uri_request", "response_code"))
+    reports = site_reports_in(spark, data, "url", "version", "theme")
+    return installs.traffic_by_version(reports, requests_in(spark, data, "uri_request", "response_code"))
 
 
-def approx_site_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_site_visitors(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct visitors per site, per day and overall, from stored sketches."""
-    table = Table(spark, scratch_table_name(spark, "visitor_sketches"), sketches.VISITOR_SKETCHES_TABLE)
-    sketches.store_visitor_sketches(requests_in(spark, data_dir, "uri_request", "client_ip"), table)
+    table = Warehouse.scratch(spark).table(sketches.VISITOR_SKETCHES_TABLE)
+    sketches.store_visitor_sketches(requests_in(spark, data, "uri_request", "client_ip"), table)
     return sketches.visitor_estimates(table.read())
 
 
-def approx_response_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_response_size_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated quantiles of the response size per product and day."""
-    return sketches.response_size_quantiles(requests_in(spark, data_dir, "product", "response_size"))
+    return sketches.response_size_quantiles(requests_in(spark, data, "product", "response_size"))
 
 
-def approx_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_clients(spark: SparkSession, data: Data) -> DataFrame:
     """Each day's heaviest clients, found without a count for every address."""
-    return sketches.heavy_clients(requests_in(spark, data_dir, "client_ip"))
+    return sketches.heavy_clients(requests_in(spark, data, "client_ip"))

@@ -56,19 +56,16 @@ def attack_rings(bursts: DataFrame) -> DataFrame:
     members = materialize(
         ends.groupBy("node").agg(*named(attempts="sum(attempts)")).join(connected_components(links), "node")
     )
-    rings = members.groupBy("component").agg(
-        *named(
-            ring_clients="count_if(startswith(node, 'c'))",
-            ring_sites="count_if(startswith(node, 's'))",
-            ring_attempts="sum(attempts)",
-        )
-    )
+    totals = {
+        "ring_clients": "count_if(startswith(node, 'c'))",
+        "ring_sites": "count_if(startswith(node, 's'))",
+        "ring_attempts": "sum(attempts)",
+    }
+    rings = members.groupBy("component").agg(*named(**totals))
     return (
         members.where("startswith(node, 'c')")
         .join(materialize(rings), "component")
-        .selectExpr(
-            "substr(node, 2) AS client_ip", "substr(component, 2) AS ring_id", "ring_clients", "ring_sites", "ring_attempts"
-        )
+        .selectExpr("substr(node, 2) AS client_ip", "substr(component, 2) AS ring_id", *totals)
     )
 
 

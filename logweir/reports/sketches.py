@@ -10,7 +10,10 @@ from logweir.functions.times import local_date
 from logweir.sinks.table import Table, TableSpec
 
 VISITOR_SKETCHES_TABLE = TableSpec(
-    "site string, sketch binary, log_day date", ("log_day",), "HyperLogLog sketches of client addresses per site and day"
+    name="visitor_sketches",
+    comment="HyperLogLog sketches of client addresses per site and day",
+    schema="site string, sketch binary, log_day date",
+    partition_by=("log_day",),
 )
 
 # 2 ** 14 registers: at most 16 KB, with a standard error of 0.8%.

@@ -7,8 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.sql import literal
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,13 +31,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/logweir-{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_table_name(spark: SparkSession, table: str) -> str:
-    """A name for ``table`` in a new, empty database under the shared folder."""
-    database = f"logweir_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(scratch_folder(spark, 'database'))}")
-    return f"{database}.{table}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several branches of a plan read."""
     shared_folder(rows.sparkSession)

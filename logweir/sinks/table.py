@@ -23,16 +23,17 @@ FILE_OPTIONS = {"maxRecordsPerFile": "5000000", "orc.compress.size": "32768"}
 
 
 class SchemaMismatchError(ValueError):
-    """The target table exists with other columns, partitions or storage than the job writes."""
+    """The target table exists with other columns or partitions than the job writes."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class TableSpec:
     """The declaration of a table. Its partition columns come last in ``schema``."""
 
-    schema: StructType | str
-    partition_by: tuple[str, ...]
+    name: str
     comment: str
+    schema: StructType | str
+    partition_by: tuple[str, ...] = ()
     file_format: str = "orc"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -88,9 +89,16 @@ class Table:
         return rows if rows.columns == self.columns else rows.selectExpr(*self.columns)
 
     def read(self) -> DataFrame:
-        """The committed rows."""
+        """The committed rows. Only the partitions that a query's filter leaves get listed."""
         return self.spark.table(self.name)
 
+    def read_all(self) -> DataFrame:
+        """The committed rows for a job that needs every partition. They are listed now, with one task per core."""
+        rows = self.read()
+        with temporary_settings(self.spark, many_files_settings(self.spark)):
+            rows.isEmpty()
+        return rows
+
     def partitions(self) -> set[Partition]:
         """The committed partitions, from the catalog alone."""
         paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -140,13 +148,14 @@ class Table:
         """Take partitions and their rows out of the table."""
         if not partitions:
             return
-        clauses = [
-            f"PARTITION ({', '.join(f'{name} = {literal(value)}' for name, value in zip(self.spec.partition_by, values))})"
-            for values in sorted(partitions)
-        ]
+        clauses = [self._partition_clause(partition) for partition in sorted(partitions)]
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             # An external table keeps the rows of a dropped partition, and they would be recovered later.
             nulls = ", ".join("NULL" for name in self.columns if name not in self.spec.partition_by)
             for clause in clauses:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} LIMIT 0")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
+
+    def _partition_clause(self, partition: Partition) -> str:
+        values = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self.spec.partition_by, partition))
+        return f"PARTITION ({values})"

@@ -22,21 +22,24 @@ from logweir.sources import LandedFeeds
 from logweir.streaming.running import DEFAULT_LATENESS, NO_CLEANUP_BATCHES, StreamRun, clock_window, interval
 
 HOST_WINDOWS_TABLE = TableSpec(
-    "hostname string, window_start timestamp, requests bigint, server_errors bigint, error_rate double, log_day date",
-    ("log_day",),
-    "Requests and server errors per host in sliding windows",
+    name="host_windows",
+    comment="Requests and server errors per host in sliding windows",
+    schema="hostname string, window_start timestamp, requests bigint, server_errors bigint, error_rate double,"
+    " log_day date",
+    partition_by=("log_day",),
 )
 
 HOSTILE_HOURS_TABLE = TableSpec(
-    "client_ip string, hour_start timestamp, attempts bigint, log_day date",
-    ("log_day",),
-    "Hours in which a client made many login attempts",
+    name="hostile_hours",
+    comment="Hours in which a client made many login attempts",
+    schema="client_ip string, hour_start timestamp, attempts bigint, log_day date",
+    partition_by=("log_day",),
 )
 
 BLOCKLIST_TABLE = TableSpec(
-    "client_ip string, first_hostile timestamp, hostile_hours bigint, attempts bigint, blocked_until timestamp",
-    (),
-    "Clients that guess passwords, and until when they are blocked",
+    name="login_blocklist",
+    comment="Clients that guess passwords, and until when they are blocked",
+    schema="client_ip string, first_hostile timestamp, hostile_hours bigint, attempts bigint, blocked_until timestamp",
 )
 
 
