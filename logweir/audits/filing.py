@@ -1,4 +1,4 @@
-"""Did each request arrive where and when the loads look for it?"""
+"""Did each record arrive where and when the loads look for it?"""
 
 from __future__ import annotations
 
@@ -6,13 +6,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from logweir.functions.folders import folder_path
+from logweir.functions.folders import FOLDER_START, folder_path
+from logweir.functions.plugins import plugin_elements
 from logweir.functions.sql import literal, named
-from logweir.functions.times import hour_label, hour_number, local_date
+from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_start, local_date
 from logweir.operators.columns import derive, union_all
 from logweir.operators.decode import IS_REJECTED
 from logweir.operators.ordered import exact_percentiles
-from logweir.operators.windows import WindowMode, assign_hours, hours_late, in_own_folder
+from logweir.operators.windows import WindowMode, assign_hours, hours_late, in_day_window, in_own_folder, with_served_day
 from logweir.periods import hours_from, parse_process_time
 from logweir.sources import FeedSource
 
@@ -42,6 +43,45 @@ def reconciliation(records: DataFrame) -> DataFrame:
     )
 
 
+def report_reconciliation(records: DataFrame, window: WindowMode = WindowMode.TRUNCATED) -> DataFrame:
+    """Per folder of site reports: what a daily load at midnight makes of its messages, and the rows it stores."""
+    in_window = in_day_window("event_time", hour_start("load_hour"), window)
+    return (
+        derive(with_served_day(records), elements=f"CASE WHEN {in_window} THEN size({plugin_elements('plugins')}) END")
+        .groupBy("year", "month", "day")
+        .agg(
+            *named(
+                messages="count(*)",
+                rejected=f"count_if({IS_REJECTED})",
+                outside_window="count(event_time) - count(elements)",
+                empty_plugin_list="count_if(elements = 0)",
+                loaded="count_if(elements > 0)",
+                stored_rows="coalesce(sum(elements), 0)",
+            )
+        )
+    )
+
+
+def folder_lag(records: DataFrame) -> DataFrame:
+    """Per feed and folder date: by how many days it trails most of its records, beside the lag that loads assume.
+
+    Where the two differ, the loads succeed and store next to nothing of the feed.
+    """
+    dated = derive(records.where("event_time IS NOT NULL"), folder_date=date_of_hour(FOLDER_START))
+    return (
+        dated.groupBy("feed", "folder_date", "lag_days", *named(event_date=local_date("event_time")))
+        .agg(*named(records="count(*)"))
+        .groupBy("feed", "folder_date", *named(assumed_lag_days="lag_days"))
+        .agg(
+            *named(
+                usual_lag_days="min_by(datediff(event_date, folder_date), struct(-records, event_date))",
+                records="sum(records)",
+                usual_share="max(records) / sum(records)",
+            )
+        )
+    )
+
+
 def hour_overlap(records: DataFrame) -> DataFrame:
     """Per feed and hour: what a truncated window takes on time, takes early, and shares with the hour before."""
     taken = derive(assign_hours(records, WindowMode.TRUNCATED), early=f"load_hour > {hour_number('event_time')}")

@@ -6,16 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.audits import content, filing
+from logweir.audits import content, filing, senders
 from logweir.inputs import Data, feeds_in, requests_in
+from logweir.operators.columns import union_all
 from logweir.operators.requests import request_records
-from logweir.sources.feeds import REQUEST_FEEDS, REQUEST_MESSAGES, Feed
+from logweir.operators.site_reports import site_records
+from logweir.sources.feeds import REQUEST_FEEDS, REQUEST_MESSAGES, SITE_MESSAGES, Feed
 
 
 def _records(spark: SparkSession, data: Data, *columns: str, feeds: Sequence[Feed] = REQUEST_FEEDS) -> DataFrame:
     return request_records(feeds, feeds_in(spark, data).read, columns)
 
 
+def _site_records(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
+    return site_records(feeds_in(spark, data).read(SITE_MESSAGES), columns)
+
+
 def misfiled_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Requests that landed in the wrong folder, and how far off they are."""
     return filing.misfiled(_records(spark, data, "account_id"))
@@ -26,6 +32,16 @@ def load_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     return filing.reconciliation(_records(spark, data))
 
 
+def site_report_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Every site message, counted as loaded or by the reason why the inventory lacks it."""
+    return filing.report_reconciliation(_site_records(spark, data, "plugins"))
+
+
+def feed_folder_lag(spark: SparkSession, data: Data) -> DataFrame:
+    """How far each feed's folder dates really trail its records, to check the lag that the loads assume."""
+    return filing.folder_lag(union_all([_records(spark, data), _site_records(spark, data)]))
+
+
 def hour_overlap_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Requests that the whole-minute window of the hourly load takes early or stores twice."""
     return filing.hour_overlap(_records(spark, data))
@@ -43,6 +59,16 @@ def message_delivery_lag(spark: SparkSession, data: Data) -> DataFrame:
     return filing.delivery_lag(_records(spark, data, feeds=REQUEST_MESSAGES))
 
 
+def host_clock_errors(spark: SparkSession, data: Data) -> DataFrame:
+    """Hosts whose clock runs ahead or was reset, and when."""
+    return senders.clock_errors(_records(spark, data, "hostname"))
+
+
+def repeated_message_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """How many messages the queue delivers again and how many the senders retry, day by day."""
+    return senders.repeated_messages(feeds_in(spark, data))
+
+
 def json_key_census(spark: SparkSession, data: Data) -> DataFrame:
     """The keys and value types that each message feed sends, to spot schema drift."""
     return content.key_census(feeds_in(spark, data))

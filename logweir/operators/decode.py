@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from logweir.functions.json import parse_batch, parse_document
 from logweir.functions.numbers import whole_number
@@ -102,7 +102,7 @@ def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str]
     )
 
 
-def cast_fields(records: DataFrame, schema: StructType) -> DataFrame:
+def cast_fields(records: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     """Give raw JSON values the types that ``schema`` declares. A bad value nulls only its own column."""
     fields = [field for field in schema if field.name in records.columns]
     numbers = {f.name: f.dataType.simpleString() for f in fields if isinstance(f.dataType, IntegralType)}
@@ -123,8 +123,8 @@ def with_event_time(records: DataFrame, parse: Callable[[str], str]) -> DataFram
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """Finish the rows of ``raw_records``: cast their columns and read their time."""
-    return with_event_time(cast_fields(records, schema), parse_iso_timestamp)
+    """Finish the rows of ``raw_records``. The time comes first, so that a filter on it spares the other casts."""
+    return cast_fields(with_event_time(records, parse_iso_timestamp), [f for f in schema if f.name != "event_time"])
 
 
 def fail_on_rejected(records: DataFrame) -> DataFrame:

@@ -28,10 +28,16 @@ ACCESS_LOGS_TABLE = TableSpec(
 )
 
 
-def _records_for(source: FeedSource, hours: Collection[datetime] | None) -> DataFrame:
+def records_for(source: FeedSource, hours: Collection[datetime] | None) -> DataFrame:
+    """The request records in the folders that the loads of some hours read, or in all folders."""
     return request_records(source.request_feeds, lambda feed: source.read(feed, hours))
 
 
+def in_hours(hours: Collection[datetime] | None) -> str:
+    """Whether a row's ``job_id`` is one of some hours. ``None`` stands for all hours."""
+    return "true" if hours is None else one_of("job_id", map(hour_job_id, hours))
+
+
 def load_hour(
     source: FeedSource,
     table: Table,
@@ -47,9 +53,11 @@ def load_hour(
     job_id = hour_job_id(start)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        return derive(records.where(in_hour_window("event_time", literal(start), window)), job_id=literal(job_id))
+        return derive(records.where("event_time IS NOT NULL"), job_id=literal(job_id))
 
-    return run_load(table, _records_for(source, [start]), rows_of, [job_id], strict)
+    # The other 23 hours of a day folder go at once. Records without a time stay until they are counted.
+    concerned = f"event_time IS NULL OR {in_hour_window('event_time', literal(start), window)}"
+    return run_load(table, records_for(source, [start]).where(concerned), rows_of, [job_id], strict)
 
 
 def load_hours(
@@ -65,14 +73,14 @@ def load_hours(
         return LoadReport(rows_stored=0, unreadable_records=0)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        return assign_hours(records, window).where(one_of("job_id", job_ids))
+        return assign_hours(records, window).where(in_hours(hours))
 
-    return run_load(table, _records_for(source, hours), rows_of, job_ids, strict)
+    return run_load(table, records_for(source, hours), rows_of, job_ids, strict)
 
 
 def rebuild(source: FeedSource, table: Table, strict: bool = False) -> LoadReport:
     """Replace the whole table from all folders, with exact hours, so that no request is stored twice."""
-    records = _records_for(source, None)
+    records = records_for(source, None)
     return run_load(table, records, lambda timed: assign_hours(timed, WindowMode.EXACT), None, strict)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -31,15 +34,15 @@ ARCHIVE_TABLE = TableSpec(
 )
 
 
-def log_entries(source: FeedSource) -> DataFrame:
-    """The entries of all server logs, unchanged, with their ``feed`` and folder values."""
+def log_entries(source: FeedSource, days: Collection[date] | None = None) -> DataFrame:
+    """The server log entries filed under some dates, or all, unchanged and with their ``feed`` and folder values."""
     feeds = [feed for feed in source.request_feeds if isinstance(feed, ServerLogFeed)]
-    return union_all(source.read(feed).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in feeds)
+    return union_all(source.read_days(feed, days).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in feeds)
 
 
-def archive_logs(source: FeedSource, table: Table) -> None:
-    """Copy the server logs into the archive. Days that have since left the source stay in the archive."""
-    table.overwrite(table.clustered(log_entries(source)))
+def archive_logs(source: FeedSource, table: Table, days: Collection[date] | None = None) -> None:
+    """Copy some days of the server logs, or all, into the archive. Days that have left the source stay archived."""
+    table.overwrite(table.clustered(log_entries(source, days)))
 
 
 def without_copies(entries: DataFrame) -> DataFrame:

@@ -1,54 +1,82 @@
-"""Rescuing requests that landed in a later folder than their own, where no load looks for them."""
+"""Rescuing requests that landed in a later folder than their own, where no load looks for them.
+
+Requests have no key, and a late one may equal a stored one. So the merge counts: what a partition holds beyond
+its punctual requests is what earlier merges have added. That makes it safe to repeat, also after a stop, with
+no record of its own and without rewriting a file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from logweir.functions.sql import named, one_of
+from logweir.functions.sql import named
 from logweir.operators.columns import derive, union_all
 from logweir.operators.groups import repeated
-from logweir.operators.requests import access_log_rows, request_records
+from logweir.operators.requests import request_records
 from logweir.operators.windows import WindowMode, hours_late, in_own_folder, with_candidate_hours
+from logweir.periods import HOUR
+from logweir.plans.access_logs import in_hours
+from logweir.plans.verify import CHECKSUM, FINGERPRINT, hours_of
 from logweir.schemas import ACCESS_LOGS, REQUEST_COLUMNS
 from logweir.scratch import materialize
 from logweir.sinks.table import Table
 from logweir.sources import FeedSource
 
-# Tells requests of the same millisecond apart. The client address is left out because retention masks it,
-# and null flags are put in because the hash skips nulls.
-_HASHED = [name for name in REQUEST_COLUMNS if name != "client_ip"]
-_FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _HASHED)})"
-
+MAX_HOURS_LATE = 48
 
-def late_requests(source: FeedSource, max_hours_late: int) -> DataFrame:
-    """The requests filed 1 to ``max_hours_late`` hours late, as rows of the partition of their own hour."""
-    records = request_records(source.request_feeds, source.read)
-    late = records.where(f"NOT {in_own_folder()} AND {hours_late()} BETWEEN 1 AND {max_hours_late}")
-    return with_candidate_hours(late, WindowMode.EXACT).selectExpr(*ACCESS_LOGS.names)
 
+def _requests_of(source: FeedSource, hours: Collection[datetime] | None, max_hours_late: int) -> DataFrame:
+    """The requests of some hours that are filed on time or up to ``max_hours_late`` late, with ``is_late``."""
+    reach = None if hours is None else {hour + step * HOUR for hour in hours for step in range(max_hours_late + 1)}
+    records = request_records(source.request_feeds, lambda feed: source.read_present(feed, reach))
+    return (
+        derive(with_candidate_hours(records, WindowMode.EXACT), is_late=f"NOT {in_own_folder()}")
+        .where(f"{in_hours(hours)} AND (NOT is_late OR {hours_late()} BETWEEN 1 AND {max_hours_late})")
+        .selectExpr(*ACCESS_LOGS.names, "is_late")
+    )
 
-def merge_late_requests(source: FeedSource, table: Table, max_hours_late: int = 48) -> DataFrame:
-    """Append the late requests that a table with exact hours lacks, and return those that were added.
 
-    Requests have no key, and a late one may equal a stored one. So the merge counts: what a partition holds
-    beyond its punctual requests is what earlier merges have added. That makes it safe to repeat, also after
-    a stop, and it never rewrites a file. Only fingerprints of the stored rows are shuffled.
-    """
-    late = late_requests(source, max_hours_late).groupBy(*ACCESS_LOGS.names).agg(*named(copies="count(*)"))
-    late = materialize(derive(late, fingerprint=_FINGERPRINT))
-    affected = one_of("job_id", [job_id for (job_id,) in late.select("job_id").distinct().collect()])
+def _less_merged(late: DataFrame, stored: DataFrame, punctual: DataFrame) -> DataFrame:
+    """Take off the ``copies`` of late requests that are stored already. Only fingerprints are shuffled for it."""
 
     def tally(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(affected).selectExpr("event_time", f"{_FINGERPRINT} AS fingerprint", f"{sign} AS sign")
+        return rows.selectExpr("event_time", f"{FINGERPRINT} AS fingerprint", f"{sign} AS sign")
 
-    merged_before = (
-        union_all([tally(table.read(), 1), tally(access_log_rows(source), -1)])
+    merged = (
+        union_all([tally(stored, 1), tally(punctual, -1)])
         .groupBy("event_time", "fingerprint")
         .agg(*named(merged="sum(sign)"))
         .where("merged > 0")
     )
+    matched = derive(late, fingerprint=FINGERPRINT).join(merged, ["event_time", "fingerprint"], "left")
     due = "sum(copies) OVER (PARTITION BY event_time, fingerprint ORDER BY client_ip) - coalesce(merged, 0)"
-    lacking = derive(late.join(merged_before, ["event_time", "fingerprint"], "left"), copies=f"least(copies, {due})")
-    added = materialize(repeated(lacking.where("copies > 0"), "copies").selectExpr(*ACCESS_LOGS.names))
+    return derive(matched, copies=f"least(copies, {due})").where("copies > 0")
+
+
+def merge_late_requests(
+    source: FeedSource, table: Table, hours: Collection[datetime] | None = None, max_hours_late: int = MAX_HOURS_LATE
+) -> DataFrame:
+    """Append the late requests of some hours, or of all, that a table with exact hours lacks. Return those added.
+
+    One pass over the feeds finds the late requests and a checksum of each hour's punctual ones. Rows are
+    compared one by one only in the hours whose stored checksum differs from it.
+    """
+    groups = materialize(
+        _requests_of(source, hours, max_hours_late)
+        .groupBy("job_id", *named(late=f"if(is_late, struct({', '.join(REQUEST_COLUMNS)}), NULL)"))
+        .agg(*named(copies="count(*)", checksum=CHECKSUM))
+    )
+    late = groups.where("late IS NOT NULL").selectExpr("late.*", "job_id", "copies")
+
+    stored = table.read_all() if hours is None else table.read().where(in_hours(hours))
+    stored_sums = stored.groupBy("job_id").agg(*named(copies="count(*)", checksum=CHECKSUM))
+    altered = hours_of(stored_sums.join(groups.where("late IS NULL"), stored_sums.columns, "left_anti"))
+    if altered:
+        late = _less_merged(late, stored.where(in_hours(altered)), _requests_of(source, altered, max_hours_late=0))
+
+    added = materialize(repeated(late, "copies").selectExpr(*ACCESS_LOGS.names))
     table.append(table.clustered(added))
     return added

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from logweir.operators.columns import union_all
@@ -10,21 +14,25 @@ from logweir.operators.requests import request_records
 from logweir.operators.site_reports import site_records
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
-from logweir.sources.feeds import HOUR_LEVELS, SITE_MESSAGES
+from logweir.sources.feeds import DAY_LEVELS, HOUR_LEVELS, SITE_MESSAGES
 
 QUARANTINE_TABLE = TableSpec(
     name="quarantine",
     comment="Records that no load can read, with their raw content and folder",
-    schema="message_id bigint, element_index int, record_uniq string, reason string, raw_time string,"
-    " raw_content string, year int, month int, day int, hour int, feed string",
-    partition_by=("feed",),
+    schema="feed string, message_id bigint, element_index int, record_uniq string, reason string, raw_time string,"
+    " raw_content string, hour int, year int, month int, day int",
+    partition_by=DAY_LEVELS,
 )
 
 
-def rejected_records(source: FeedSource, strict: bool = False) -> DataFrame:
-    """The unreadable records of all seven feeds. With ``strict``, the plan fails at the first instead."""
-    requests = request_records(source.request_feeds, source.read, ["record_uniq"], keep_json=True)
-    records = union_all([requests, site_records(source.read(SITE_MESSAGES), [], keep_json=True)])
+def rejected_records(source: FeedSource, days: Collection[date] | None = None, strict: bool = False) -> DataFrame:
+    """The unreadable records of the seven feeds that are filed under some dates, or under any.
+
+    With ``strict``, the plan fails at the first instead.
+    """
+    read = partial(source.read_days, days=days)
+    requests = request_records(source.request_feeds, read, ["record_uniq"], keep_json=True)
+    records = union_all([requests, site_records(read(SITE_MESSAGES), [], keep_json=True)])
     if strict:
         records = fail_on_rejected(records)
     return records.where(IS_REJECTED).selectExpr(
@@ -39,6 +47,7 @@ def rejected_records(source: FeedSource, strict: bool = False) -> DataFrame:
     )
 
 
-def quarantine(source: FeedSource, table: Table, strict: bool = False) -> None:
-    """Make the quarantine table hold the records that are unreadable now."""
-    table.replace(table.clustered(rejected_records(source, strict)))
+def quarantine(source: FeedSource, table: Table, days: Collection[date] | None = None, strict: bool = False) -> None:
+    """Make the quarantine table hold the records that are unreadable now, for some folder dates or for all."""
+    partitions = None if days is None else [(str(day.year), str(day.month), str(day.day)) for day in days]
+    table.replace(table.clustered(rejected_records(source, days, strict)), partitions)

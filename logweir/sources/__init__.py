@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from logweir.files import SharedPath
 from logweir.sources.base import FeedSource, MissingFolderError
-from logweir.sources.feeds import ALL_FEEDS
+from logweir.sources.feeds import ALL_FEEDS, REQUEST_FEEDS, Feed
 from logweir.sources.landed import LandedFeeds
 from logweir.sources.tables import FeedTables
 
 __all__ = ["FeedSource", "FeedTables", "LandedFeeds", "MissingFolderError", "open_feeds"]
 
 
-def open_feeds(spark: SparkSession, data_dir: str, missing_ok: bool = True) -> FeedSource:
+def open_feeds(
+    spark: SparkSession, data_dir: str, missing_ok: bool = True, request_feeds: Sequence[Feed] = REQUEST_FEEDS
+) -> FeedSource:
     """The feeds in a folder that holds either ``<feed>.parquet`` tables or landed ``<feed>`` folders."""
     folder = SharedPath(spark, str(data_dir))
+    if not folder.exists():
+        raise MissingFolderError(f"there are no feeds at {folder.path}")
     holds_tables = any(folder.exists(f"{feed.name}.parquet") for feed in ALL_FEEDS)
-    return (FeedTables if holds_tables else LandedFeeds)(spark, folder.path, missing_ok)
+    return (FeedTables if holds_tables else LandedFeeds)(spark, folder.path, missing_ok, request_feeds)

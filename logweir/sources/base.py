@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,16 +27,27 @@ class FeedSource(ABC):
         self.missing_ok = missing_ok
         self.request_feeds = tuple(request_feeds)
 
-    def read(self, feed: Feed, periods: Iterable[datetime] | None = None) -> DataFrame:
+    def read(self, feed: Feed, periods: Collection[datetime] | None = None) -> DataFrame:
         """The whole feed, or only the folders for the periods that start at the given local times."""
+        if periods is not None and not self.missing_ok:
+            missing = sorted(self.missing_folders(feed, {feed.folder_for(start) for start in periods}))
+            if missing:
+                others = f" and {len(missing) - 1} more" if len(missing) > 1 else ""
+                raise MissingFolderError(f"{feed.name} lacks {relative_path(missing[0])}{others}")
+        return self.read_present(feed, periods)
+
+    def read_present(self, feed: Feed, periods: Collection[datetime] | None = None) -> DataFrame:
+        """Like ``read``, for a job that looks ahead to folders which need not have arrived."""
         if periods is None:
             return self._read_all(feed)
-        folders = {feed.folder_for(start) for start in periods}
-        missing = [] if self.missing_ok else sorted(self.missing_folders(feed, folders))
-        if missing:
-            others = f" and {len(missing) - 1} more" if len(missing) > 1 else ""
-            raise MissingFolderError(f"{feed.name} lacks {relative_path(missing[0])}{others}")
-        return self._read_folders(feed, folders)
+        return self._read_folders(feed, {feed.folder_for(start) for start in periods})
+
+    def read_days(self, feed: Feed, days: Iterable[date] | None = None) -> DataFrame:
+        """The whole feed, or whatever is filed under the given dates."""
+        if days is None:
+            return self._read_all(feed)
+        hours = [(day.year, day.month, day.day, hour) for day in days for hour in range(24)]
+        return self._read_folders(feed, {hour[: len(feed.levels)] for hour in hours})
 
     @abstractmethod
     def missing_folders(self, feed: Feed, folders: Collection[Folder]) -> set[Folder]:

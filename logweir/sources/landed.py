@@ -5,9 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -17,21 +15,14 @@ from logweir.session import many_files_settings, temporary_settings
 from logweir.sources.base import FeedSource
 from logweir.sources.feeds import ALL_FEEDS, DAY_LEVELS, REQUEST_FEEDS, Feed, Folder, relative_path
 
+# Spark's own Avro source. Its short name "avro" resolves only where the connector jar is deployed as well.
+AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
+
 _AVRO_TYPES = {"string": "string", "int": "int", "bigint": "long"}
 # Spark ignores a file that is a week older than the newest it has seen, unless told otherwise.
 _ANY_FILE_AGE = "36500d"
 
 
-@cache
-def avro_format(spark: SparkSession) -> str:
-    """The name of Spark's Avro source. Its short name exists only where the connector jar is deployed."""
-    try:
-        spark.read.format("avro").schema("probe int").load([])
-    except AnalysisException:
-        return "org.apache.spark.sql.avro.AvroFileFormat"
-    return "avro"
-
-
 def avro_schema(schema: StructType, record_name: str = "LogEntry") -> str:
     """A flat schema as an Avro record. No field has a default, so a file that lacks one cannot be read."""
     fields = []
@@ -57,8 +48,13 @@ class LandedFeeds(FeedSource):
             roots = {feed.name: f"{roots.rstrip('/')}/{feed.name}" for feed in (*ALL_FEEDS, *request_feeds)}
         self.roots = dict(roots)
 
+    def _root(self, feed: Feed) -> str:
+        if feed.name not in self.roots:
+            raise ValueError(f"no root folder was given for {feed.name}")
+        return self.roots[feed.name]
+
     def missing_folders(self, feed: Feed, folders: Collection[Folder]) -> set[Folder]:
-        root = SharedPath(self.spark, self.roots[feed.name])
+        root = SharedPath(self.spark, self._root(feed))
         return {folder for folder in folders if not root.exists(relative_path(folder))}
 
     def present_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
@@ -66,29 +62,29 @@ class LandedFeeds(FeedSource):
         return self.spark.createDataFrame([(relative_path(folder),) for folder in present], "folder string")
 
     def _read_all(self, feed: Feed) -> DataFrame:
-        root = self.roots[feed.name]
+        root = self._root(feed)
         if self.missing_ok and not SharedPath(self.spark, root).exists():
             return self._no_rows(feed)
         return self._load(feed, [root])
 
     def _read_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
-        root = self.roots[feed.name]
+        root = self._root(feed)
         wanted = _merge_full_days(folders)
         paths = [f"{root}/{relative_path(folder)}" for folder in sorted(wanted - self.missing_folders(feed, wanted))]
         return self._load(feed, paths) if paths else self._no_rows(feed)
 
     def _load(self, feed: Feed, paths: list[str]) -> DataFrame:
         with temporary_settings(self.spark, many_files_settings(self.spark)):
-            return self._declare(self.spark.read, feed).option("basePath", self.roots[feed.name]).load(paths)
+            return self._declare(self.spark.read, feed).option("basePath", self._root(feed)).load(paths)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The feed as a stream of the files that land under its root, however late."""
         reader = self._declare(self.spark.readStream, feed)
-        return reader.option("maxFileAge", _ANY_FILE_AGE).load(self.roots[feed.name])
+        return reader.option("maxFileAge", _ANY_FILE_AGE).load(self._root(feed))
 
     def _declare(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrameReader | DataStreamReader:
         if feed.file_format == "avro":
-            reader = reader.format(avro_format(self.spark)).option("avroSchema", avro_schema(feed.file_schema))
+            reader = reader.format(AVRO_FORMAT).option("avroSchema", avro_schema(feed.file_schema))
         else:
             reader = reader.format(feed.file_format)
         return reader.schema(feed.schema).option("ignoreCorruptFiles", False)
