@@ -21,6 +21,10 @@ class SharedPath:
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(self._configuration)
 
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self, child: str | None = None) -> bool:
         """Whether this path, or the relative path ``child`` below it, exists."""
         return self._system.exists(self._path.suffix(f"/{child}") if child else self._path)

@@ -17,10 +17,10 @@ class Inputs:
     """Stands in for a folder of feeds.
 
     With ``requests``, stored rows of ``access_logs``, a report skips decoding the request feeds, which is most of
-    its cost. It then needs ``feeds`` only for site reports and for raw fields.
+    its cost. It then reads ``feeds`` only for site reports and for raw fields.
     """
 
-    feeds: FeedSource | None = None
+    feeds: FeedSource
     requests: DataFrame | None = None
 
 
@@ -29,11 +29,7 @@ Data = str | Inputs
 
 def feeds_in(spark: SparkSession, data: Data) -> FeedSource:
     """The raw feeds."""
-    if not isinstance(data, Inputs):
-        return open_feeds(spark, data)
-    if data.feeds is None:
-        raise ValueError("this query reads the raw feeds, and none were given")
-    return data.feeds
+    return data.feeds if isinstance(data, Inputs) else open_feeds(spark, data)
 
 
 def requests_in(spark: SparkSession, data: Data, *columns: str) -> DataFrame:

@@ -13,14 +13,14 @@ from logweir.functions import times
 from logweir.functions.folders import folder_values
 from logweir.functions.json import json_type
 from logweir.functions.sql import literal
-from logweir.inputs import site_reports_in
+from logweir.inputs import Data, feeds_in, site_reports_in
 from logweir.operators import decode, site_reports, windows
 from logweir.operators.columns import derive, union_all
 from logweir.operators.requests import log_records, normalized_requests, request_records, request_uri
 from logweir.operators.windows import WindowMode
 from logweir.periods import HOUR, MINUTE
 from logweir.schemas import REQUEST, REQUEST_COLUMNS, SITE_REPORT_COLUMNS, TEXT
-from logweir.sources import feeds, open_feeds
+from logweir.sources import feeds
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, HOUR_LEVELS, REQUEST_MESSAGES, SERVER_LOGS, Feed
 
 _TEXT_COLUMNS = [field.name for field in REQUEST if field.dataType == TEXT]
@@ -28,57 +28,57 @@ _NUMBER_COLUMNS = ("response_code", "response_size", "request_duration")
 _EVENT_ID = ("feed", "message_id", "element_index")
 
 
-def _events(spark: SparkSession, data_dir: str, chosen: Sequence[Feed], *columns: str) -> DataFrame:
-    return request_records(chosen, open_feeds(spark, data_dir).read, columns).where(decode.IS_EVENT)
+def _events(spark: SparkSession, data: Data, chosen: Sequence[Feed], *columns: str) -> DataFrame:
+    return request_records(chosen, feeds_in(spark, data).read, columns).where(decode.IS_EVENT)
 
 
-def _timed_events(spark: SparkSession, data_dir: str, chosen: Sequence[Feed] = feeds.REQUEST_FEEDS) -> DataFrame:
-    return _events(spark, data_dir, chosen).where("event_time IS NOT NULL")
+def _timed_events(spark: SparkSession, data: Data, chosen: Sequence[Feed] = feeds.REQUEST_FEEDS) -> DataFrame:
+    return _events(spark, data, chosen).where("event_time IS NOT NULL")
 
 
-def _reports_by_folder_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = site_reports.site_records(open_feeds(spark, data_dir).read(feeds.SITE_MESSAGES))
+def _reports_by_folder_day(spark: SparkSession, data: Data) -> DataFrame:
+    records = site_reports.site_records(feeds_in(spark, data).read(feeds.SITE_MESSAGES))
     return windows.with_served_day(records.where("event_time IS NOT NULL"))
 
 
-def _access_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = open_feeds(spark, data_dir).read(ACCESS_MESSAGES)
+def _access_batches(spark: SparkSession, data: Data) -> DataFrame:
+    messages = feeds_in(spark, data).read(ACCESS_MESSAGES)
     return decode.decode_batches(messages, decode.event_type(ACCESS_MESSAGES, ["uri_request"]))
 
 
-def decode_json_object(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_json_object(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each cache message is a well-formed object, and its text members under their own keys."""
-    messages = open_feeds(spark, data_dir).read(CACHE_MESSAGES)
+    messages = feeds_in(spark, data).read(CACHE_MESSAGES)
     decoded = decode.decode_objects(messages, decode.event_type(CACHE_MESSAGES, _TEXT_COLUMNS))
     return decoded.selectExpr("message_id", "event IS NOT NULL AS well_formed", "event.*")
 
 
-def decode_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_json_array(spark: SparkSession, data: Data) -> DataFrame:
     """How many elements each access message holds, and how many are objects; null for a broken payload."""
-    return _access_batches(spark, data_dir).selectExpr(
+    return _access_batches(spark, data).selectExpr(
         "message_id", "array_size(events) AS elements", "array_size(array_compact(events)) AS objects"
     )
 
 
-def flatten_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_json_batch(spark: SparkSession, data: Data) -> DataFrame:
     """One row per element of each access message, with its URL if it is an object."""
-    elements = decode.flatten_batches(_access_batches(spark, data_dir)).where("element_index IS NOT NULL")
+    elements = decode.flatten_batches(_access_batches(spark, data)).where("element_index IS NOT NULL")
     return elements.selectExpr("message_id", "element_index", "event IS NOT NULL AS is_object", "event.*")
 
 
-def lookup_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_json_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The text columns of each JSON request, looked up under the keys of its feed."""
-    return _events(spark, data_dir, REQUEST_MESSAGES, *_TEXT_COLUMNS).selectExpr(*_EVENT_ID, *_TEXT_COLUMNS)
+    return _events(spark, data, REQUEST_MESSAGES, *_TEXT_COLUMNS).selectExpr(*_EVENT_ID, *_TEXT_COLUMNS)
 
 
-def cast_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The number columns of each JSON request after the cast."""
-    return _events(spark, data_dir, REQUEST_MESSAGES, *_NUMBER_COLUMNS).selectExpr(*_EVENT_ID, *_NUMBER_COLUMNS)
+    return _events(spark, data, REQUEST_MESSAGES, *_NUMBER_COLUMNS).selectExpr(*_EVENT_ID, *_NUMBER_COLUMNS)
 
 
-def build_request_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_request_uri(spark: SparkSession, data: Data) -> DataFrame:
     """Each server log entry's URL as it is stored, and as it would be if a null query counted as empty."""
-    source = open_feeds(spark, data_dir)
+    source = feeds_in(spark, data)
     return union_all(
         source.read(feed).selectExpr(
             f"{literal(feed.name)} AS feed",
@@ -89,140 +89,140 @@ def build_request_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_and_pad(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_and_pad(spark: SparkSession, data: Data) -> DataFrame:
     """The product tag of each server log entry, and the typed nulls for the columns that no log has."""
-    source, columns = open_feeds(spark, data_dir), ("record_uniq", "product", "request_duration", "additional")
+    source, columns = feeds_in(spark, data), ("record_uniq", "product", "request_duration", "additional")
     return union_all(log_records(source.read(feed), feed, columns) for feed in SERVER_LOGS).selectExpr("feed", *columns)
 
 
-def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_iso_timestamp(spark: SparkSession, data: Data) -> DataFrame:
     """The time of each JSON request as it was sent and as it is read."""
-    return _events(spark, data_dir, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, "raw_time", "event_time")
+    return _events(spark, data, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, "raw_time", "event_time")
 
 
-def parse_local_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_local_timestamp(spark: SparkSession, data: Data) -> DataFrame:
     """The time of each server log entry as it was logged and as it is read."""
-    return _events(spark, data_dir, SERVER_LOGS).selectExpr("feed", "raw_time", "event_time")
+    return _events(spark, data, SERVER_LOGS).selectExpr("feed", "raw_time", "event_time")
 
 
-def format_job_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_job_id(spark: SparkSession, data: Data) -> DataFrame:
     """The labels of the hour and the day in which each request falls."""
-    return _timed_events(spark, data_dir).selectExpr(
+    return _timed_events(spark, data).selectExpr(
         "event_time",
         f"{times.hour_label(times.hour_number('event_time'))} AS hour_job_id",
         f"{times.day_label(times.local_date('event_time'))} AS day_job_id",
     )
 
 
-def minutes_between(spark: SparkSession, data_dir: str) -> DataFrame:
+def minutes_between(spark: SparkSession, data: Data) -> DataFrame:
     """Whole minutes, cut toward zero, from each JSON request to the arrival of its message."""
     waited = times.whole_units_between("received_at", "event_time", MINUTE)
-    return _timed_events(spark, data_dir, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, f"{waited} AS minutes_to_queue")
+    return _timed_events(spark, data, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, f"{waited} AS minutes_to_queue")
 
 
-def hours_between(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_between(spark: SparkSession, data: Data) -> DataFrame:
     """Whole hours, cut toward zero, from the last post of each site report to the report."""
     idle = times.whole_units_between("event_time", "last_post", HOUR)
-    return site_reports_in(spark, data_dir, "last_post").selectExpr("message_id", f"{idle} AS hours_since_post")
+    return site_reports_in(spark, data, "last_post").selectExpr("message_id", f"{idle} AS hours_since_post")
 
 
-def partition_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_coordinates(spark: SparkSession, data: Data) -> DataFrame:
     """The folder values that each request's time calls for, with its feed's lag."""
     values = folder_values(times.hour_number("event_time"), "lag_days")
     own = [f"{value} AS own_{level}" for level, value in values.items()]
-    return _timed_events(spark, data_dir).selectExpr("feed", "event_time", *own)
+    return _timed_events(spark, data).selectExpr("feed", "event_time", *own)
 
 
-def filter_hour_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_hour_window(spark: SparkSession, data: Data) -> DataFrame:
     """Each request under every hour whose truncated window holds it, and whether the exact window does too."""
-    candidates = windows.with_candidate_hours(_timed_events(spark, data_dir), WindowMode.TRUNCATED)
+    candidates = windows.with_candidate_hours(_timed_events(spark, data), WindowMode.TRUNCATED)
     exact = windows.in_hour_window("event_time", times.hour_start("load_hour"), WindowMode.EXACT)
     return candidates.selectExpr("feed", "event_time", "job_id", f"{exact} AS in_exact_window")
 
 
-def filter_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_day_window(spark: SparkSession, data: Data) -> DataFrame:
     """The site reports in the truncated window of their folder's day, and whether the exact window holds them too."""
     window = {mode: windows.in_day_window("event_time", times.hour_start("load_hour"), mode) for mode in WindowMode}
-    taken = _reports_by_folder_day(spark, data_dir).where(window[WindowMode.TRUNCATED])
+    taken = _reports_by_folder_day(spark, data).where(window[WindowMode.TRUNCATED])
     return taken.selectExpr("message_id", "event_time", "job_id", f"{window[WindowMode.EXACT]} AS in_exact_window")
 
 
-def filter_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_late_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that lie in the folder which is read for their own hour, with that folder."""
-    return _timed_events(spark, data_dir).where(windows.in_own_folder()).selectExpr("feed", "event_time", *HOUR_LEVELS)
+    return _timed_events(spark, data).where(windows.in_own_folder()).selectExpr("feed", "event_time", *HOUR_LEVELS)
 
 
-def normalize_access_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_access_json(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per event of the web hosts' batched messages."""
-    return normalized_requests(open_feeds(spark, data_dir), ACCESS_MESSAGES)
+    return normalized_requests(feeds_in(spark, data), ACCESS_MESSAGES)
 
 
-def normalize_cache_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_cache_json(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per message of the cache tier."""
-    return normalized_requests(open_feeds(spark, data_dir), CACHE_MESSAGES)
+    return normalized_requests(feeds_in(spark, data), CACHE_MESSAGES)
 
 
-def normalize_apache_2gh(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_apache_2gh(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per entry of the older Apache log, whose stem holds the site."""
-    return normalized_requests(open_feeds(spark, data_dir), feeds.APACHE_2GH_LOG)
+    return normalized_requests(feeds_in(spark, data), feeds.APACHE_2GH_LOG)
 
 
-def normalize_apache_4gh(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_apache_4gh(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per entry of the newer Apache log, whose stem holds the site."""
-    return normalized_requests(open_feeds(spark, data_dir), feeds.APACHE_4GH_LOG)
+    return normalized_requests(feeds_in(spark, data), feeds.APACHE_4GH_LOG)
 
 
-def normalize_iis6(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_iis6(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per entry of the IIS 6 log, whose stem gets neither scheme nor site."""
-    return normalized_requests(open_feeds(spark, data_dir), feeds.IIS6_LOG)
+    return normalized_requests(feeds_in(spark, data), feeds.IIS6_LOG)
 
 
-def normalize_iis7(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_iis7(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per entry of the IIS 7 log, whose URL takes its site from ``site_name``."""
-    return normalized_requests(open_feeds(spark, data_dir), feeds.IIS7_LOG)
+    return normalized_requests(feeds_in(spark, data), feeds.IIS7_LOG)
 
 
-def normalize_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_server_logs(spark: SparkSession, data: Data) -> DataFrame:
     """One request record per entry of the four server logs."""
-    return normalized_requests(open_feeds(spark, data_dir), *SERVER_LOGS)
+    return normalized_requests(feeds_in(spark, data), *SERVER_LOGS)
 
 
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """The request records of all six feeds in one frame, with null for an origin that a feed does not have."""
-    events = _events(spark, data_dir, feeds.REQUEST_FEEDS, *REQUEST_COLUMNS, "record_uniq")
+    events = _events(spark, data, feeds.REQUEST_FEEDS, *REQUEST_COLUMNS, "record_uniq")
     return events.selectExpr("feed", "message_id", "record_uniq", *REQUEST_COLUMNS)
 
 
-def extract_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_site_reports(spark: SparkSession, data: Data) -> DataFrame:
     """The typed site, database and counter fields of every readable site report."""
-    return site_reports_in(spark, data_dir, *SITE_REPORT_COLUMNS)
+    return site_reports_in(spark, data, *SITE_REPORT_COLUMNS)
 
 
-def label_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_site_reports(spark: SparkSession, data: Data) -> DataFrame:
     """The fields of each site report, the JSON type of its ``plugins`` value, and the day that reads its folder."""
     shape = f"CASE WHEN plugins IS NOT NULL THEN {json_type('plugins')} END"
-    reports = _reports_by_folder_day(spark, data_dir)
+    reports = _reports_by_folder_day(spark, data)
     return reports.selectExpr(*SITE_REPORT_COLUMNS, f"{shape} AS plugins_type", "job_id")
 
 
-def normalize_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_site_reports(spark: SparkSession, data: Data) -> DataFrame:
     """Every site report as inventory rows of the day that reads its folder, before any window is applied."""
-    return site_reports.with_sorted_plugin_entries(site_reports.inventory_rows(_reports_by_folder_day(spark, data_dir)))
+    return site_reports.with_sorted_plugin_entries(site_reports.inventory_rows(_reports_by_folder_day(spark, data)))
 
 
-def flatten_plugins(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_plugins(spark: SparkSession, data: Data) -> DataFrame:
     """One row per element of each report's plugin list, with its number of entries; null if it is no object."""
-    elements = site_reports.flatten_plugins(site_reports_in(spark, data_dir, "url", "plugins"))
+    elements = site_reports.flatten_plugins(site_reports_in(spark, data, "url", "plugins"))
     return derive(elements, entries="array_size(map_keys(plugins_map))").drop("plugins_map")
 
 
-def cast_plugins_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_plugins_map(spark: SparkSession, data: Data) -> DataFrame:
     """Each element of each report's plugin list as a typed map, shown as its sorted entries."""
-    elements = site_reports.flatten_plugins(site_reports_in(spark, data_dir, "plugins"))
+    elements = site_reports.flatten_plugins(site_reports_in(spark, data, "plugins"))
     return site_reports.with_sorted_plugin_entries(elements).drop("event_time")
 
 
-def flatten_site_plugins(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_site_plugins(spark: SparkSession, data: Data) -> DataFrame:
     """One row per plugin entry of each site report, whatever the shape of its ``plugins`` value."""
-    entries = site_reports.plugin_entries(site_reports_in(spark, data_dir, "url", "plugins"))
+    entries = site_reports.plugin_entries(site_reports_in(spark, data, "url", "plugins"))
     return entries.selectExpr("message_id", "url", "event_time", "element_index", "plugin_key", "pnum", "pname")

@@ -27,6 +27,13 @@ log = logging.getLogger(__name__)
 ATTEMPTS = 7
 PAUSE_SECONDS = 180
 
+# The most work that a stopped backfill has to do again.
+DAYS_PER_COMMIT = 7
+
+
+class HourFailedError(RuntimeError):
+    """Every attempt at an hour has failed."""
+
 
 @dataclass(frozen=True)
 class HourlyRun:
@@ -42,6 +49,12 @@ class HourlyRun:
         """Whether the hour was stored and the cursor moved on."""
         return self.error is None
 
+    def raise_if_failed(self) -> None:
+        """Turn a failed run into a ``HourFailedError``."""
+        if self.error is not None:
+            message = f"hour {hour_job_id(self.hour)} failed {self.attempts} times: {self.error}"
+            raise HourFailedError(message) from self.error
+
 
 def load_next_hour(
     source: FeedSource,
@@ -83,7 +96,7 @@ def backfill(
     end: str | datetime,
     start: str | datetime | None = None,
     window: WindowMode = WindowMode.TRUNCATED,
-    days_per_commit: int = 7,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> list[LoadReport]:
     """Load every whole hour from ``start``, floored, that begins before ``end``.
 
@@ -91,6 +104,8 @@ def backfill(
     is saved after each commit. Without ``start`` the load resumes there. A failure raises and leaves
     ``progress`` at the first hour that was not committed. Do not pass the cursor of the hourly runs.
     """
+    if days_per_commit < 1:
+        raise ValueError("a commit needs at least one day")
     end = parse_process_time(end)
     with progress.held():
         if start is not None:

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from logweir.files import SharedPath
 from logweir.functions.sql import literal
 from logweir.scratch import scratch_folder
 from logweir.sinks.table import Table, TableSpec
@@ -22,7 +23,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str = "default", location: str | None = None):
         self.spark = spark
         self.database = database
-        self.location = location
+        # Spark would take a relative location to be below the database's own folder.
+        self.location = location and SharedPath(spark, location).qualified()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     @classmethod
@@ -37,10 +39,19 @@ class Warehouse:
         name = name or spec.name
         return Table(self.spark, f"{self.database}.{name}", spec, self._folder(name))
 
+    def existing_table(self, spec: TableSpec, name: str | None = None) -> Table:
+        """Like ``table``, for an input. A mistyped name must not pass for an empty table and wipe a job's output."""
+        name = name or spec.name
+        folder = self._folder(name)
+        has_files = folder is not None and SharedPath(self.spark, folder).exists()
+        if not has_files and not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            raise ValueError(f"there is no table {self.database}.{name}")
+        return self.table(spec, name)
+
     def versioned_table(self, spec: TableSpec, name: str | None = None) -> VersionedTable:
         """The table of a declaration that is replaced as a whole, under its declared name or another."""
         name = name or spec.name
         return VersionedTable(self.spark, f"{self.database}.{name}", spec, self._folder(name))
 
     def _folder(self, name: str) -> str | None:
-        return f"{self.location.rstrip('/')}/{name}" if self.location else None
+        return f"{self.location}/{name}" if self.location else None
