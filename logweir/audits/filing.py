@@ -13,7 +13,14 @@ from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_
 from logweir.operators.columns import derive, union_all
 from logweir.operators.decode import IS_REJECTED
 from logweir.operators.ordered import exact_percentiles
-from logweir.operators.windows import WindowMode, assign_hours, hours_late, in_day_window, in_own_folder, with_served_day
+from logweir.operators.windows import (
+    WindowMode,
+    assign_hours,
+    hours_late,
+    in_day_window,
+    in_own_folder,
+    with_served_day,
+)
 from logweir.periods import hours_from, parse_process_time
 from logweir.sources import FeedSource
 

@@ -104,7 +104,7 @@ _TRUNCATED, _EXACT = window_option(WindowMode.TRUNCATED), window_option(WindowMo
 _CURSOR = option("--cursor", required=True, metavar="FILE", help="the file that names the next hour")
 _RETRIES = (
     option("--attempts", type=int, default=incremental.ATTEMPTS, help="tries at the hour (default: %(default)s)"),
-    option("--pause", type=float, default=incremental.PAUSE_SECONDS, help="seconds between them (default: %(default)s)"),
+    option("--pause", type=float, default=incremental.PAUSE_SECONDS, help="seconds to wait (default: %(default)s)"),
 )
 _RESUMABLE_RANGE = (
     option("--progress", required=True, metavar="FILE", help="the backfill's own cursor"),

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ class SharedPath:
         self._configuration = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(self._configuration)
+        self._is_mounted = self._system.getUri().getScheme() == "file"
+        if is_instance_of(spark.sparkContext._gateway, self._system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # A checksum file would make a small file unreadable once someone edits it by hand.
+            self._system = self._system.getRawFileSystem()
 
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
@@ -39,6 +44,10 @@ class SharedPath:
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
+        if self._is_mounted:
+            if not self._system.rename(draft, self._path):
+                raise OSError(f"cannot replace {self.path}")
+            return
         options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._configuration)
@@ -58,7 +67,7 @@ class SharedPath:
             self._system.delete(self._path, False)
 
     def _create_exclusively(self) -> bool:
-        if self._system.getUri().getScheme() == "file":
+        if self._is_mounted:
             # Hadoop's local file system checks and creates in two steps; Java's does both at once.
             self._system.mkdirs(self._path.getParent())
             return self._spark._jvm.java.io.File(self._system.makeQualified(self._path).toUri()).createNewFile()

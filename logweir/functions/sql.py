@@ -16,7 +16,8 @@ def literal(value: str | int | float | date | datetime) -> str:
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark expands ${name} even between quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     return f"{float(value)!r}D" if isinstance(value, float) else str(value)
 
 

@@ -54,7 +54,11 @@ def segment_accounts(requests: DataFrame, centres: VersionedTable, segments: int
     scales = fit_scales(accounts, features)
     placed = derive(accounts, **{f"scaled_{name}": scales[name].standardised(features[name]) for name in features})
     points = VectorAssembler(inputCols=[f"scaled_{name}" for name in features], outputCol="point").transform(placed)
-    best = _best_centres(points.select("point"), segments, restarts)
+    if any(scale.deviation for scale in scales.values()):
+        best = _best_centres(points.select("point"), segments, restarts)
+    else:
+        # Spark's k-means fails if all points are the same.
+        best = [[0.0] * len(features)]
 
     stored = [
         f"({', '.join(map(literal, (segment, name, position, scales[name].mean, scales[name].deviation)))})"

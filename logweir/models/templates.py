@@ -24,7 +24,7 @@ _IDENTIFIER = r"\A(?=[a-f-]*\d)[0-9a-f-]{12,}\z"
 def _with_token(segments: DataFrame, min_sites: int, min_share: float) -> DataFrame:
     """Add ``token``: the ``segment`` if enough of the sites that use its ``place`` have it, else a placeholder."""
     usage = materialize(segments.select("place", "segment", "site").distinct())
-    sites_per_place = usage.groupBy("place").agg(*named(place_sites="count(DISTINCT site)"))
+    sites_per_place = materialize(usage.groupBy("place").agg(*named(place_sites="count(DISTINCT site)")))
     fixed = (
         usage.groupBy("place", "segment")
         .agg(*named(sites="count(site)"))

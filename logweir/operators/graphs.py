@@ -1,6 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Every pass is saved to shared storage, so a lost executor costs one pass and plans do not grow.
+Every pass is saved to shared storage, so a lost executor costs one pass and plans do not grow. Both sides of
+a join are saved too, because only then can adaptive execution split the edges of a hub among tasks.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return nodes.selectExpr("node", "lowest AS component")
         upward = both_ways.where("neighbour > node").join(nodes, "node")
         large_stars = materialize(upward.selectExpr("neighbour AS node", "lowest AS neighbour"))
-        lowest = large_stars.groupBy("node").agg(*named(lowest="min(neighbour)"))
+        lowest = materialize(large_stars.groupBy("node").agg(*named(lowest="min(neighbour)")))
         small_stars = large_stars.join(lowest, "node").selectExpr(
             "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
         )

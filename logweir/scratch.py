@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.session import SPLIT_HOT_KEYS, temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +36,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that several branches of a plan read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with temporary_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+        return rows.checkpoint()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
@@ -44,5 +47,6 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     itself need that, because estimated sizes multiply with every pass.
     """
     folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    with temporary_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from logweir.files import SharedPath
 from logweir.functions.sql import literal, named, one_of
 from logweir.scratch import materialize
-from logweir.session import many_files_settings, temporary_settings
+from logweir.session import SPLIT_HOT_KEYS, many_files_settings, temporary_settings
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
@@ -110,7 +110,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         # A table made by someone else lacks the table option, and Spark's default mode would empty all of it.
-        settings = {**many_files_settings(self.spark), "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        only_written_partitions = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        settings = only_written_partitions | many_files_settings(self.spark) | SPLIT_HOT_KEYS
         with temporary_settings(rows.sparkSession, settings):
             self._in_order(rows).write.insertInto(self.name, overwrite=overwrite)
         # The rows of a stream come from a session of their own, whose write does not refresh this one.
