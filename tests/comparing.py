@@ -48,5 +48,7 @@ def assert_same_tables(found: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """A Spark result equals that of a DuckDB statement over the tables in ``data_dir``."""
-    assert_same_tables(result.toArrow(), duckdb_result(sql, data_dir))
+    """A Spark result equals that of a DuckDB statement over the tables in ``data_dir``, which is not empty."""
+    expected = duckdb_result(sql, data_dir)
+    assert expected.num_rows, "the data gives the query nothing to return"
+    assert_same_tables(result.toArrow(), expected)
