@@ -30,9 +30,14 @@ class SharedPath:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
-    def exists(self, child: str | None = None) -> bool:
+    def exists(self, child: str = "") -> bool:
         """Whether this path, or the relative path ``child`` below it, exists."""
-        return self._system.exists(self._path.suffix(f"/{child}") if child else self._path)
+        return self._system.exists(self._path.suffix(f"/{child}"))
+
+    def usage(self, child: str = "") -> tuple[int, int]:
+        """The bytes and the number of folders in this folder, or in its subfolder ``child``, counting itself."""
+        summary = self._system.getContentSummary(self._path.suffix(f"/{child}"))
+        return summary.getLength(), summary.getDirectoryCount()
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from logweir.functions.sql import matches
-from logweir.functions.urls import has_site, is_asset, url_path, url_site
+from logweir.functions.urls import has_site, is_page, url_path, url_site
 
 # Words by which robots name themselves in their user agent.
 ROBOT_WORDS = ("bot", "crawl", "spider")
@@ -24,7 +24,7 @@ IS_SERVER_ERROR = "(response_code BETWEEN 500 AND 599)"
 STATUS_CLASS = "CASE WHEN response_code BETWEEN 100 AND 599 THEN int(response_code div 100) END"
 
 # A successful GET of something other than an asset, on a known site.
-IS_PAGE_VIEW = f"(method = 'GET' AND response_code = 200 AND {HAS_SITE} AND NOT {is_asset(PATH)})"
+IS_PAGE_VIEW = f"(method = 'GET' AND response_code = 200 AND {is_page('uri_request')})"
 
 # A known client posting to the login page of a known site, with whatever result.
 IS_LOGIN_ATTEMPT = f"(method = 'POST' AND client_ip IS NOT NULL AND {HAS_SITE} AND {matches(PATH, _LOGIN_PATH)})"

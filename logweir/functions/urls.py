@@ -12,7 +12,9 @@ _NAMES_SITE = rf"\A{_SCHEME}[^/?#:]"
 _SITE = rf"\A{_SCHEME}([^/?#:]*)"
 _PATH = rf"\A(?:{_SCHEME}[^/?#]*)?([^?#]*)"
 _QUERY = r"\A[^?#]*+\?([^#]*)"
-_ASSET = rf"\.(?i:{'|'.join(ASSET_EXTENSIONS)})\z"
+_ASSET_ENDING = rf"\.(?i:{'|'.join(ASSET_EXTENSIONS)})"
+# A site, and then either no path or one that does not end like an asset.
+_NAMES_PAGE = rf"{_NAMES_SITE}[^/?#]*+(?:(?!/)|[^?#]*+(?<!{_ASSET_ENDING}))"
 
 
 def has_site(url: str) -> str:
@@ -27,8 +29,7 @@ def url_site(url: str) -> str:
 
 def url_path(url: str) -> str:
     """The path of a URL or of a bare request target; ``/`` if it is empty."""
-    path = extract(url, _PATH)
-    return f"if({path} = '', '/', {path})"
+    return f"coalesce(nullif({extract(url, _PATH)}, ''), '/')"
 
 
 def url_query(url: str) -> str:
@@ -38,4 +39,9 @@ def url_query(url: str) -> str:
 
 def is_asset(path: str) -> str:
     """Whether a path ends, in any case, in one of ``ASSET_EXTENSIONS``."""
-    return matches(path, _ASSET)
+    return matches(path, _ASSET_ENDING + r"\z")
+
+
+def is_page(url: str) -> str:
+    """Whether a URL names a site and its path is no asset, in one pass over the text."""
+    return matches(url, _NAMES_PAGE)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from datetime import date, datetime, timedelta, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
@@ -63,6 +64,12 @@ def hours_from(start: datetime, end: datetime) -> list[datetime]:
     return [first + step * HOUR for step in range(count)]
 
 
+def hours_of_days(days: Iterable[date]) -> list[datetime]:
+    """The 24 local hours of each of some dates."""
+    zone = fleet_zone()
+    return [datetime.combine(day, time(hour), zone) for day in days for hour in range(24)]
+
+
 def day_job_id(moment: date) -> str:
     """The partition label of a daily load: yyyyMMdd."""
     return f"{moment.year:04}{moment:%m%d}"

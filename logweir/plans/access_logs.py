@@ -25,6 +25,8 @@ ACCESS_LOGS_TABLE = TableSpec(
     comment="Requests to all hosting products, by hour of loading",
     schema=ACCESS_LOGS,
     partition_by=("job_id",),
+    # ORC would spend a third of its writing time on dictionaries for these columns, which hardly repeat.
+    options={"orc.column.encoding.direct": "client_ip,uri_request,referrer"},
 )
 
 
@@ -75,13 +77,14 @@ def load_hours(
     def rows_of(records: DataFrame) -> DataFrame:
         return assign_hours(records, window).where(in_hours(hours))
 
-    return run_load(table, records_for(source, hours), rows_of, job_ids, strict)
+    gather = len(job_ids) > 1 and not source.has_large_folders(source.request_feeds, hours)
+    return run_load(table, records_for(source, hours), rows_of, job_ids, strict, gather)
 
 
 def rebuild(source: FeedSource, table: Table, strict: bool = False) -> LoadReport:
     """Replace the whole table from all folders, with exact hours, so that no request is stored twice."""
-    records = records_for(source, None)
-    return run_load(table, records, lambda timed: assign_hours(timed, WindowMode.EXACT), None, strict)
+    records, gather = records_for(source, None), not source.has_large_folders(source.request_feeds)
+    return run_load(table, records, lambda timed: assign_hours(timed, WindowMode.EXACT), None, strict, gather)
 
 
 def ended_hours(start: str | datetime, now: str | datetime) -> list[datetime]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from logweir.functions.sql import literal, named
 from logweir.operators.columns import derive, union_all
+from logweir.periods import hours_of_days
 from logweir.schemas import INT, LOG_ENTRY, TEXT
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
@@ -34,15 +35,20 @@ ARCHIVE_TABLE = TableSpec(
 )
 
 
+def _server_logs(source: FeedSource) -> list[ServerLogFeed]:
+    return [feed for feed in source.request_feeds if isinstance(feed, ServerLogFeed)]
+
+
 def log_entries(source: FeedSource, days: Collection[date] | None = None) -> DataFrame:
     """The server log entries filed under some dates, or all, unchanged and with their ``feed`` and folder values."""
-    feeds = [feed for feed in source.request_feeds if isinstance(feed, ServerLogFeed)]
+    feeds = _server_logs(source)
     return union_all(source.read_days(feed, days).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in feeds)
 
 
 def archive_logs(source: FeedSource, table: Table, days: Collection[date] | None = None) -> None:
     """Copy some days of the server logs, or all, into the archive. Days that have left the source stay archived."""
-    table.overwrite(table.clustered(log_entries(source, days)))
+    entries, hours = log_entries(source, days), None if days is None else hours_of_days(days)
+    table.overwrite(entries if source.has_large_folders(_server_logs(source), hours) else table.clustered(entries))
 
 
 def without_copies(entries: DataFrame) -> DataFrame:

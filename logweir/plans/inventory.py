@@ -15,7 +15,7 @@ from logweir.periods import day_job_id, parse_process_time
 from logweir.plans.loading import LoadReport, run_load
 from logweir.schemas import SITE_INVENTORY
 from logweir.sinks.table import Table, TableSpec
-from logweir.sources import FeedSource
+from logweir.sources import FeedSource, LandedFeeds
 from logweir.sources.feeds import SITE_MESSAGES, MessageFeed
 
 SITE_INVENTORY_TABLE = TableSpec(
@@ -76,4 +76,6 @@ def load_every_day(
     folders = derive(messages.select(*rules.feed.levels).distinct(), hour="int(NULL)", lag_days=str(rules.lag_days))
     days = with_served_day(folders).where("job_id IS NOT NULL").select("job_id").collect()
     records = site_records(messages, feed=rules.feed)
-    return run_load(table, records, rules.rows_of_every_day, [job_id for (job_id,) in days], strict)
+    # Each landed folder is one day's partition already.
+    gather = not isinstance(source, LandedFeeds)
+    return run_load(table, records, rules.rows_of_every_day, [job_id for (job_id,) in days], strict, gather)

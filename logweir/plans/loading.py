@@ -29,16 +29,17 @@ def run_load(
     rows_of: Callable[[DataFrame], DataFrame],
     job_ids: Collection[str] | None,
     strict: bool = False,
+    gather: bool = False,
 ) -> LoadReport:
     """Store ``rows_of(records)`` as the partitions ``job_ids``, or as the whole table if that is ``None``.
 
     The counts are observed while the rows flow, at no extra pass. With ``strict`` an unreadable record
-    fails the job before it commits.
+    fails the job before it commits. With ``gather`` the rows are shuffled, to avoid a great many small files.
     """
     read, stored = Observation(), Observation()
     checked = fail_on_rejected(records) if strict else records
     rows = rows_of(checked.observe(read, *named(unreadable=f"count_if({IS_REJECTED})")))
-    if job_ids is None or len(job_ids) > 1:
+    if gather:
         rows = table.clustered(rows)
     partitions = None if job_ids is None else [(job_id,) for job_id in job_ids]
     table.replace(rows.observe(stored, *named(rows="count(*)")), partitions)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir.functions.http import mask_address
@@ -12,7 +13,8 @@ from logweir.functions.sql import literal, one_of
 from logweir.functions.times import local_date
 from logweir.operators.columns import derive
 from logweir.operators.groups import evenly_sorted
-from logweir.periods import DAY, HOUR, hour_job_id, parse_process_time
+from logweir.periods import HOUR, hour_job_id, hours_of_days, parse_process_time
+from logweir.plans.access_logs import in_hours
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 
@@ -33,8 +35,8 @@ def _rows_of_days(hourly: Table, days: Collection[date] | None) -> DataFrame:
     if days is None:
         return derive(hourly.read_all(), log_day=local_date("event_time"))
     # A truncated window stores a request from a day's last minute under the first hour of the next day.
-    hours = {datetime.combine(day, time()) + step * HOUR for day in days for step in range(DAY // HOUR + 1)}
-    stored = hourly.read().where(one_of("job_id", map(hour_job_id, hours)))
+    hours = {hour + step * HOUR for hour in hours_of_days(days) for step in (0, 1)}
+    stored = hourly.read().where(in_hours(hours))
     return derive(stored, log_day=local_date("event_time")).where(one_of("log_day", days))
 
 

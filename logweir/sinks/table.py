@@ -19,7 +19,7 @@ Partition = tuple[str, ...]
 
 # Files of bounded size. ORC allocates two compression buffers for each of a file's many streams, which at its
 # default size comes to tens of megabytes for every file, however small.
-FILE_OPTIONS = {"maxRecordsPerFile": "5000000", "orc.compress.size": "32768"}
+_FILE_OPTIONS = {"maxRecordsPerFile": "5000000", "orc.compress.size": "32768"}
 
 
 class SchemaMismatchError(ValueError):
@@ -41,6 +41,10 @@ class TableSpec:
         """The columns, whether ``schema`` is a struct type or DDL text."""
         return list(StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)
 
+    def file_options(self) -> dict[str, str]:
+        """The options with which the table's files are written."""
+        return {**_FILE_OPTIONS, **self.options}
+
 
 class Table:
     """A table in the session's catalog, created if absent and checked against its declaration otherwise.
@@ -69,7 +73,7 @@ class Table:
             + (f" COMMENT {literal(column.metadata['comment'])}" if "comment" in column.metadata else "")
             for column in self._fields
         )
-        options = {"partitionOverwriteMode": "dynamic", **FILE_OPTIONS, **self.spec.options}
+        options = {"partitionOverwriteMode": "dynamic", **self.spec.file_options()}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.spec.file_format}"
             f" OPTIONS ({', '.join(f'{literal(key)} {literal(value)}' for key, value in options.items())})"

@@ -49,6 +49,10 @@ class FeedSource(ABC):
         hours = [(day.year, day.month, day.day, hour) for day in days for hour in range(24)]
         return self._read_folders(feed, {hour[: len(feed.levels)] for hour in hours})
 
+    def has_large_folders(self, feeds: Iterable[Feed], periods: Collection[datetime] | None = None) -> bool:
+        """Whether rows come grouped by period, in such amounts that they make well-sized files without a shuffle."""
+        return False
+
     @abstractmethod
     def missing_folders(self, feed: Feed, folders: Collection[Folder]) -> set[Folder]:
         """Those of the given folders that the feed does not have."""

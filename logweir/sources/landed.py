@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from logweir.files import SharedPath
 from logweir.session import many_files_settings, temporary_settings
-from logweir.sources.base import FeedSource
+from logweir.sources.base import FeedSource, MissingFolderError
 from logweir.sources.feeds import ALL_FEEDS, DAY_LEVELS, REQUEST_FEEDS, Feed, Folder, relative_path
 
 # Spark's own Avro source. Its short name "avro" resolves only where the connector jar is deployed as well.
@@ -21,6 +22,8 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 _AVRO_TYPES = {"string": "string", "int": "int", "bigint": "long"}
 # Spark ignores a file that is a week older than the newest it has seen, unless told otherwise.
 _ANY_FILE_AGE = "36500d"
+# A folder of this size keeps several tasks busy on its own, so gathering its rows would not save any files.
+LARGE_FOLDER_BYTES = 2**29
 
 
 def avro_schema(schema: StructType, record_name: str = "LogEntry") -> str:
@@ -61,16 +64,29 @@ class LandedFeeds(FeedSource):
         present = set(folders) - self.missing_folders(feed, folders)
         return self.spark.createDataFrame([(relative_path(folder),) for folder in present], "folder string")
 
+    def has_large_folders(self, feeds: Iterable[Feed], periods: Collection[datetime] | None = None) -> bool:
+        total_bytes = folder_count = 0
+        for feed in feeds:
+            root = SharedPath(self.spark, self._root(feed))
+            wanted = {()} if periods is None else {feed.folder_for(start) for start in periods}
+            for size, folders in map(root.usage, self._present_paths(feed, wanted)):
+                total_bytes, folder_count = total_bytes + size, folder_count + folders
+        return total_bytes > folder_count * LARGE_FOLDER_BYTES
+
+    def _present_paths(self, feed: Feed, folders: Collection[Folder]) -> list[str]:
+        wanted = _merge_full_days(folders)
+        return [relative_path(folder) for folder in sorted(wanted - self.missing_folders(feed, wanted))]
+
     def _read_all(self, feed: Feed) -> DataFrame:
         root = self._root(feed)
-        if self.missing_ok and not SharedPath(self.spark, root).exists():
+        if SharedPath(self.spark, root).exists():
+            return self._load(feed, [root])
+        if self.missing_ok:
             return self._no_rows(feed)
-        return self._load(feed, [root])
+        raise MissingFolderError(f"{feed.name} lacks its root {root}")
 
     def _read_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
-        root = self._root(feed)
-        wanted = _merge_full_days(folders)
-        paths = [f"{root}/{relative_path(folder)}" for folder in sorted(wanted - self.missing_folders(feed, wanted))]
+        paths = [f"{self._root(feed)}/{path}" for path in self._present_paths(feed, folders)]
         return self._load(feed, paths) if paths else self._no_rows(feed)
 
     def _load(self, feed: Feed, paths: list[str]) -> DataFrame:

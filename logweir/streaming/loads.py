@@ -13,20 +13,28 @@ from logweir.operators.columns import derive
 from logweir.operators.requests import request_records
 from logweir.operators.site_reports import site_records
 from logweir.operators.windows import WindowMode, assign_hours
-from logweir.plans.inventory import InventoryRules
-from logweir.schemas import ACCESS_LOGS, INT, LONG, REQUEST, TEXT
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE
+from logweir.plans.inventory import SITE_INVENTORY_TABLE, InventoryRules
+from logweir.schemas import INT, LONG, REQUEST, TEXT
+from logweir.sinks.table import TableSpec
 from logweir.sources import LandedFeeds
 from logweir.sources.feeds import Feed, MessageFeed
 from logweir.streaming.running import DEFAULT_LATENESS, NO_CLEANUP_BATCHES, StreamRun, append_to, interval
 
-UNIQUE_REQUESTS = StructType(
-    [
-        StructField("feed", TEXT),
-        StructField("message_id", LONG),
-        StructField("element_index", INT),
-        *REQUEST,
-        StructField("received_day", DateType()),
-    ]
+UNIQUE_REQUESTS_TABLE = TableSpec(
+    name="unique_requests",
+    comment="The requests of each queue message, once however often it was delivered",
+    schema=StructType(
+        [
+            StructField("feed", TEXT),
+            StructField("message_id", LONG),
+            StructField("element_index", INT),
+            *REQUEST,
+            StructField("received_day", DateType()),
+        ]
+    ),
+    partition_by=("received_day",),
+    options=ACCESS_LOGS_TABLE.options,
 )
 
 # The number of tasks among which the deliveries of one message are first spread.
@@ -40,8 +48,10 @@ def stream_access_logs(
 
     The stream has no state and no watermark, so a file counts however late it comes.
     """
-    rows = assign_hours(request_records(source.request_feeds, source.stream), window).selectExpr(*ACCESS_LOGS.names)
-    return run.start(source.spark, append_to(rows.hint("rebalance", "job_id"), target, "job_id"))
+    rows = assign_hours(request_records(source.request_feeds, source.stream), window)
+    if not source.has_large_folders(source.request_feeds):
+        rows = rows.hint("rebalance", "job_id")
+    return run.start(source.spark, append_to(rows, target, ACCESS_LOGS_TABLE))
 
 
 def stream_site_inventory(
@@ -49,7 +59,7 @@ def stream_site_inventory(
 ) -> StreamingQuery:
     """Append inventory rows to ``target``, partitioned by ``job_id``, as report files land."""
     rows = rules.rows_of_every_day(site_records(source.stream(rules.feed), feed=rules.feed))
-    return run.start(source.spark, append_to(rows, target, "job_id"))
+    return run.start(source.spark, append_to(rows, target, SITE_INVENTORY_TABLE))
 
 
 def stream_unique_requests(
@@ -74,5 +84,4 @@ def stream_unique_requests(
     feeds = [feed for feed in source.request_feeds if isinstance(feed, MessageFeed)]
     events = request_records(feeds, first_deliveries).where("event_time IS NOT NULL")
     rows = derive(events, element_index="coalesce(element_index, 0)", received_day=local_date("received_at"))
-    writer = append_to(rows.selectExpr(*UNIQUE_REQUESTS.names), target, "received_day")
-    return run.start(source.spark, writer, NO_CLEANUP_BATCHES)
+    return run.start(source.spark, append_to(rows, target, UNIQUE_REQUESTS_TABLE), NO_CLEANUP_BATCHES)

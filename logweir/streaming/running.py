@@ -8,11 +8,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from logweir.functions.times import millis, offset_millis
 from logweir.session import many_files_settings, temporary_settings
-from logweir.sinks.table import FILE_OPTIONS
+from logweir.sinks.table import TableSpec
 
 # A day folder fills in any order, so an event can trail the newest one by a whole day. One hour is slack.
 DEFAULT_LATENESS = timedelta(hours=25)
@@ -56,14 +55,15 @@ def clock_window(length: timedelta, slide: timedelta) -> str:
     return f"window(event_time, '{interval(length)}', '{interval(slide)}', '{interval(alignment)}')"
 
 
-def append_to(rows: DataFrame, target: str, partition_by: str) -> DataStreamWriter:
-    """A writer that appends to a folder of ORC files exactly once.
+def append_to(rows: DataFrame, target: str, spec: TableSpec) -> DataStreamWriter:
+    """A writer that appends the declared columns to a folder exactly once.
 
     The folder's own log says which files are committed, so it must belong to this stream alone.
     """
-    return rows.writeStream.format("orc").partitionBy(partition_by).options(path=target, **FILE_OPTIONS)
+    writer = rows.selectExpr(*(column.name for column in spec.fields())).writeStream
+    return writer.format(spec.file_format).partitionBy(*spec.partition_by).options(path=target, **spec.file_options())
 
 
-def read_target(spark: SparkSession, target: str, schema: StructType | str) -> DataFrame:
+def read_target(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
     """The committed rows of a stream's folder. The schema keeps a label such as ``job_id`` from becoming a number."""
-    return spark.read.schema(schema).orc(target)
+    return spark.read.schema(spec.schema).format(spec.file_format).load(target)

@@ -15,13 +15,17 @@ from logweir.functions.sql import named
 from logweir.functions.times import local_date
 from logweir.operators.requests import filed_requests
 from logweir.operators.sessions import SESSION_GAP, VISITOR, visitor_requests
+from logweir.sinks.table import TableSpec
 from logweir.sources import LandedFeeds
 from logweir.sources.feeds import CACHE_MESSAGES, Feed
 from logweir.streaming.running import DEFAULT_LATENESS, StreamRun, append_to, interval, read_target
 
-FINISHED_SESSIONS = (
-    "site string, client_ip string, user_agent string, session_start timestamp, session_end timestamp,"
-    " requests bigint, total_bytes bigint, end_day date"
+FINISHED_SESSIONS_TABLE = TableSpec(
+    name="finished_sessions",
+    comment="Visits that no further request can extend, by the day on which they ended",
+    schema="site string, client_ip string, user_agent string, session_start timestamp, session_end timestamp,"
+    " requests bigint, total_bytes bigint, end_day date",
+    partition_by=("end_day",),
 )
 
 # Each measure's function and argument. In the state, Spark names a running aggregate after its function.
@@ -52,12 +56,12 @@ def stream_sessions(
         .agg(*named(**{name: f"{function}({argument})" for name, (function, argument) in _MEASURES.items()}))
         .selectExpr(*VISITOR, *_MEASURES, f"{local_date('session_end')} AS end_day")
     )
-    return run.start(source.spark, append_to(sessions, target, "end_day"), _MERGE_BEFORE_SHUFFLE)
+    return run.start(source.spark, append_to(sessions, target, FINISHED_SESSIONS_TABLE), _MERGE_BEFORE_SHUFFLE)
 
 
 def all_sessions(spark: SparkSession, target: str, run: StreamRun) -> DataFrame:
     """The sessions of a stream that has stopped cleanly: the finished ones, and those still open in its state."""
-    finished = read_target(spark, target, FINISHED_SESSIONS).drop("end_day")
+    finished = read_target(spark, target, FINISHED_SESSIONS_TABLE).drop("end_day")
     if not SharedPath(spark, run.checkpoint).exists("state"):
         return finished
     state = spark.read.format("statestore").load(run.checkpoint).select("value.*")

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from logweir.inputs import requests_in
 from logweir.operators.groups import evenly_sorted, leaders, with_share
 from logweir.operators.requests import filed_requests
-from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hour, rebuild
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hour, load_hours, rebuild
 from logweir.plans.inventory import SITE_INVENTORY_TABLE, load_day
 from logweir.session import temporary_settings
-from logweir.sources import FeedTables
+from logweir.sources import FeedTables, landed
 from logweir.sources.feeds import CACHE_MESSAGES, MESSAGE_FEEDS, SERVER_LOGS
-from tests.building import event, local, tally
+from tests.building import event, hours_between, local, tally
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -73,6 +73,18 @@ def test_a_rebuild_scans_each_feed_once_and_shuffles_once(spark, awkward_dir, wr
     assert (operators.count("Scan"), operators.count("Exchange")) == (6, 1)
 
 
+@pytest.mark.parametrize(("large_folder_bytes", "shuffles"), [(landed.LARGE_FOLDER_BYTES, 1), (10, 0)])
+def test_a_range_of_large_folders_is_not_shuffled(feeds, written_by, monkeypatch, large_folder_bytes, shuffles):
+    monkeypatch.setattr(landed, "LARGE_FOLDER_BYTES", large_folder_bytes)
+    feeds.log("2014-11-20 13:10")
+    feeds.cached("2014-11-20 14:10")
+    source, hours = feeds.land(), hours_between("2014-11-20 13:00", "2014-11-20 15:00")
+    for load, arguments in ((load_hours, [hours]), (rebuild, [])):
+        rows = written_by(load, source, ACCESS_LOGS_TABLE, *arguments)
+        assert operators_of(rows).count("Exchange") == shuffles
+        assert tally(rows, "job_id") == {"2014112013": 1, "2014112014": 1}
+
+
 def test_a_report_reads_and_decodes_only_its_columns(spark, sample_dir):
     plan = plan_of(requests_in(spark, sample_dir, "hostname"))
     assert "server_name" in plan and "fqdn" in plan

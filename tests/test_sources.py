@@ -48,6 +48,11 @@ def test_a_missing_folder_fails_unless_it_may_count_as_empty(feeds, lay_out):
     assert nothing.columns == CACHE_MESSAGES.schema.names
 
 
+def test_a_missing_root_fails_too(spark, tmp_path):
+    with pytest.raises(MissingFolderError, match="cache_messages lacks its root"):
+        LandedFeeds(spark, str(tmp_path)).read(CACHE_MESSAGES)
+
+
 def test_the_layout_is_recognised(spark, feeds):
     with pytest.raises(MissingFolderError):
         open_feeds(spark, feeds.root)

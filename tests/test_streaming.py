@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from logweir.schemas import ACCESS_LOGS, SITE_INVENTORY
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE
+from logweir.plans.inventory import SITE_INVENTORY_TABLE
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG
 from logweir.streaming import loads, monitors, sessions
 from logweir.streaming.running import StreamRun, read_target
@@ -33,7 +34,7 @@ def test_a_restart_adds_only_new_files_however_late(spark, feeds, target, run):
     feeds.log("2014-11-01 03:10", IIS6_LOG)
     for _ in range(2):
         loads.stream_access_logs(feeds.land(), target, run)
-    assert tally(read_target(spark, target, ACCESS_LOGS), "job_id") == {"2014113012": 2, "2014110103": 1}
+    assert tally(read_target(spark, target, ACCESS_LOGS_TABLE), "job_id") == {"2014113012": 2, "2014110103": 1}
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, feeds, target, run):
@@ -46,7 +47,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, feeds, target, run):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert tally(read_target(spark, target, SITE_INVENTORY), "job_id") == {"20141201": 2, "20141120": 2}
+    assert tally(read_target(spark, target, SITE_INVENTORY_TABLE), "job_id") == {"20141201": 2, "20141120": 2}
 
 
 def test_a_message_counts_once_but_equal_payloads_and_events_stay(spark, feeds, target, run):
@@ -56,7 +57,7 @@ def test_a_message_counts_once_but_equal_payloads_and_events_stay(spark, feeds,
         for message_id in message_ids:
             feeds.message(time, ACCESS_MESSAGES, [request, None, request], message_id=message_id)
         loads.stream_unique_requests(feeds.land(), target, run)
-    assert tally(read_target(spark, target, loads.UNIQUE_REQUESTS), "feed", "message_id", "element_index") == {
+    assert tally(read_target(spark, target, loads.UNIQUE_REQUESTS_TABLE), "feed", "message_id", "element_index") == {
         ("cache_messages", 1, 0): 1,
         **{("access_messages", message_id, index): 1 for message_id in (1, 2) for index in (0, 2)},
     }
@@ -76,7 +77,7 @@ def test_a_late_request_bridges_two_sessions(spark, feeds, target, run):
     }
     still_open = {(local(time), local(time), 1, 10): 1 for time in ("2014-11-20 23:59", "2014-11-21 12:00")}
     columns = ("session_start", "session_end", "requests", "total_bytes")
-    assert tally(read_target(spark, target, sessions.FINISHED_SESSIONS), *columns) == finished
+    assert tally(read_target(spark, target, sessions.FINISHED_SESSIONS_TABLE), *columns) == finished
     assert tally(sessions.all_sessions(spark, target, run), *columns) == finished | still_open
 
 
