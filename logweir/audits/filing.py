@@ -12,7 +12,7 @@ from logweir.functions.sql import literal, named
 from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_start, local_date
 from logweir.operators.columns import derive, union_all
 from logweir.operators.decode import IS_REJECTED
-from logweir.operators.ordered import exact_percentiles
+from logweir.operators.percentiles import exact_percentiles
 from logweir.operators.windows import (
     WindowMode,
     assign_hours,
@@ -22,6 +22,7 @@ from logweir.operators.windows import (
     with_served_day,
 )
 from logweir.periods import hours_from, parse_process_time
+from logweir.scratch import materialize_as_table
 from logweir.sources import FeedSource
 
 
@@ -129,7 +130,6 @@ def delivery_lag(records: DataFrame) -> DataFrame:
         "unix_millis(received_at) - unix_millis(event_time) AS lag_ms",
         f"{hour_number('received_at')} > {hour_number('event_time')} AS too_late",
     )
-    spread = exact_percentiles(
-        lags, ["feed", "received_day"], "lag_ms", {"p50_ms": 50, "p99_ms": 99}, after_hour_end="too_late"
-    )
+    keys, percents = ["feed", "received_day"], {"p50_ms": 50, "p99_ms": 99}
+    spread = exact_percentiles(materialize_as_table(lags), keys, "lag_ms", percents, after_hour_end="too_late")
     return spread.withColumnsRenamed({"row_count": "events", "greatest": "max_ms"})

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.windows import WindowMode
 from logweir.periods import hours_from, parse_process_time
@@ -87,6 +87,10 @@ DAYS = option(
     metavar="YYYY-MM-DD",
     help="work on this date only (repeatable; default: all)",
 )
+OUTPUT = (
+    option("--output", metavar="FOLDER", help="a new folder for the rows (default: show the first few)"),
+    option("--format", choices=("parquet", "orc", "json"), default="parquet", help="default: %(default)s"),
+)
 STRICT = option("--strict", action="store_true", help="fail on an unreadable record, before anything is stored")
 INVENTORY_RULES = (
     option("--lag-days", type=int, default=SITE_MESSAGES.lag_days, help="days by which a folder trails the loaded day"),
@@ -133,3 +137,10 @@ class Call:
     def inventory_rules(self) -> InventoryRules:
         """The rules that ``INVENTORY_RULES`` name."""
         return InventoryRules(self.options.lag_days, WindowMode(self.options.window), self.options.keep_empty)
+
+    def emit(self, rows: DataFrame) -> None:
+        """Write rows where ``OUTPUT`` says, or show the first few."""
+        if self.options.output:
+            rows.write.format(self.options.format).save(self.options.output)
+        else:
+            rows.show(truncate=60)

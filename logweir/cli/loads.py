@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from logweir.cli.arguments import (
     FEEDS,
     INVENTORY_RULES,
+    OUTPUT,
     STRICT,
     TARGET,
     WAREHOUSE,
@@ -22,9 +23,9 @@ from logweir.periods import format_process_time, hour_job_id
 from logweir.plans import access_logs, incremental, inventory
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE
 from logweir.plans.inventory import SITE_INVENTORY_TABLE
-from logweir.plans.reprocess import reprocess as carry_out_orders
-from logweir.schemas import RELOAD_ORDER
+from logweir.plans.reprocess import carry_out_orders, plan_orders
 from logweir.sinks.cursor import Cursor
+from logweir.sources.tables import read_reload_orders
 
 
 def create_tables(call: Call) -> Outcome:
@@ -73,9 +74,14 @@ def catch_up(call: Call) -> Outcome:
     return {"loaded": [hour_job_id(hour) for hour in hours]}
 
 
+def plan_reprocess(call: Call) -> None:
+    """Validate operators' orders and list the hours and folders that they cover, without loading anything."""
+    call.emit(plan_orders(read_reload_orders(call.spark, call.options.orders)))
+
+
 def reprocess(call: Call) -> Outcome:
     """Carry out operators' orders to load hours again."""
-    orders = call.spark.read.schema(RELOAD_ORDER).parquet(call.options.orders)
+    orders = read_reload_orders(call.spark, call.options.orders)
     reload = carry_out_orders(call.source(), call.target(ACCESS_LOGS_TABLE), orders, call.options.window)
     if call.options.invalid_orders:
         reload.invalid_orders.write.json(call.options.invalid_orders)
@@ -116,10 +122,8 @@ _ENDED_HOURS = (
     time_option("--start", "a time in the first hour that the table should hold"),
     time_option("--now", "only hours that have ended by this time count (default: the clock)", required=False),
 )
-_ORDERS = (
-    option("--orders", required=True, metavar="PATH", help="Parquet rows of request_id, start_time, end_time, notify"),
-    option("--invalid-orders", metavar="FOLDER", help="a new folder for the unreadable orders, as JSON"),
-)
+_ORDERS = option("--orders", required=True, metavar="PATH", help="Parquet rows of request_id, start_time and end_time")
+_INVALID_ORDERS = option("--invalid-orders", metavar="FOLDER", help="a new folder for the unreadable orders, as JSON")
 
 COMMANDS = (
     (create_tables, WAREHOUSE),
@@ -128,7 +132,8 @@ COMMANDS = (
     (load_next_hour, (_CURSOR, *_RETRIES, *_LOAD, _TRUNCATED)),
     (backfill, (*_RESUMABLE_RANGE, *_LOAD, _TRUNCATED)),
     (catch_up, (*_ENDED_HOURS, *_LOAD, _EXACT)),
-    (reprocess, (*_ORDERS, *_LOAD, _TRUNCATED)),
+    (plan_reprocess, (_ORDERS, *OUTPUT)),
+    (reprocess, (_ORDERS, _INVALID_ORDERS, *_LOAD, _TRUNCATED)),
     (rebuild, (*_LOAD, STRICT)),
     (load_inventory, (time_option("--time", "the start of the 24 hours"), *_LOAD, *INVENTORY_RULES, STRICT)),
     (backfill_inventory, (*_LOAD, *INVENTORY_RULES, STRICT)),

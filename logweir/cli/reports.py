@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 from logweir.audits import queries as audits
-from logweir.cli.arguments import FEEDS, WAREHOUSE, Call, hours_options, option, pairs_option
+from logweir.cli.arguments import FEEDS, OUTPUT, WAREHOUSE, Call, hours_options, option, pairs_option
 from logweir.inputs import Inputs
 from logweir.models import queries as models
 from logweir.operators import queries as steps
@@ -27,12 +27,12 @@ def _parameters(name: str) -> list[str]:
 
 def _inputs(call: Call) -> Inputs:
     hours, table_name = call.hours(), call.options.requests_table
-    if not table_name:
-        if hours is not None:
-            raise ValueError("--start and --end choose partitions of --requests-table, which was not given")
-        return Inputs(call.source())
-    stored = call.warehouse().existing_table(ACCESS_LOGS_TABLE, table_name)
-    return Inputs(call.source(), stored.read().where(in_hours(hours)))
+    requests = None
+    if table_name:
+        requests = call.warehouse().existing_table(ACCESS_LOGS_TABLE, table_name).read().where(in_hours(hours))
+    elif hours is not None:
+        raise ValueError("--start and --end choose partitions of --requests-table, which was not given")
+    return Inputs(call.source(), requests, call.warehouse() if call.options.keep else None)
 
 
 def list_reports(_call: Call) -> None:
@@ -42,24 +42,20 @@ def list_reports(_call: Call) -> None:
 
 
 def report(call: Call) -> None:
-    """Run a report, audit or model, and write its rows or show the first few."""
+    """Run a report, audit or model."""
     name, parameters = call.options.name, dict(call.options.parameter)
     unknown = sorted(parameters.keys() - _parameters(name))
     if unknown:
         raise ValueError(f"{name} has no parameter {unknown[0]}")
-    rows = QUERIES[name](call.spark, _inputs(call), **parameters)
-    if call.options.output:
-        rows.write.format(call.options.format).save(call.options.output)
-    else:
-        rows.show(truncate=60)
+    call.emit(QUERIES[name](call.spark, _inputs(call), **parameters))
 
 
 _REPORT = (
     option("name", choices=QUERIES, metavar="name", help="one of those that list-reports prints"),
     pairs_option("--parameter", "NAME=VALUE", "a parameter of the report"),
     option("--requests-table", metavar="TABLE", help="read the requests from this table instead of the feeds"),
-    option("--output", metavar="FOLDER", help="a new folder for the rows"),
-    option("--format", choices=("parquet", "orc", "json"), default="parquet", help="default: %(default)s"),
+    option("--keep", action="store_true", help="store sketches or cluster centres in the warehouse, not in scratch"),
+    *OUTPUT,
 )
 
 COMMANDS = ((list_reports, ()), (report, (*_REPORT, *hours_options(required=False), *FEEDS, *WAREHOUSE)))

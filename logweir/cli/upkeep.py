@@ -5,6 +5,7 @@ from __future__ import annotations
 from logweir.cli.arguments import (
     DAYS,
     FEEDS,
+    OUTPUT,
     STRICT,
     TARGET,
     WAREHOUSE,
@@ -20,6 +21,7 @@ from logweir.operators.windows import WindowMode
 from logweir.periods import hour_job_id
 from logweir.plans import archive, export, installs, late_requests, maintenance, quarantine, rollup
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, in_hours
+from logweir.plans.repair import repaired_requests
 from logweir.plans.verify import compare_with_feeds, reload_outdated
 from logweir.sinks.table import Table
 from logweir.sources.feeds import SITE_MESSAGES
@@ -59,6 +61,16 @@ def archive_logs(call: Call) -> None:
     archive.archive_logs(call.source(), call.target(archive.ARCHIVE_TABLE), call.options.days)
 
 
+def dedup_logs(call: Call) -> None:
+    """Give the server logs without the lines that a collector shipped more than once."""
+    call.emit(archive.without_copies(archive.log_entries(call.source(), call.options.days)))
+
+
+def recover_fields(call: Call) -> None:
+    """Give the requests with the URLs, user agents and processing times that the standard mapping loses."""
+    call.emit(repaired_requests(call.source(), call.hours()))
+
+
 def compact(call: Call) -> None:
     """Rewrite hourly partitions as daily ones, ordered for lookups by account."""
     maintenance.compact(_stored_requests(call), call.target(maintenance.DAILY_ACCESS_LOGS_TABLE), call.options.days)
@@ -79,7 +91,7 @@ def refresh_rollup(call: Call) -> None:
 def export_logs(call: Call) -> None:
     """Replace the export of customers' log lines."""
     requests = _stored_requests(call).read().where(in_hours(call.hours()))
-    export.export_logs(requests, call.target(export.EXPORT_TABLE), call.options.shard_digits)
+    export.export_logs(requests, call.target(export.EXPORT_TABLE))
 
 
 def fetch_account_log(call: Call) -> None:
@@ -104,7 +116,6 @@ _CUT_OFFS = (
     time_option("--expire-before", "the first hour that is kept"),
     time_option("--mask-before", "the first hour that keeps its client addresses"),
 )
-_SHARDS = option("--shard-digits", type=int, default=1, help="hex digits in the name of a shard (default: %(default)s)")
 _DOWNLOAD = (
     option("--account", required=True, help="the account's id"),
     option("--output", required=True, metavar="FOLDER", help="a new folder for the files"),
@@ -116,10 +127,12 @@ COMMANDS = (
     (merge_late, (*_ANY_HOURS, *FEEDS, *TARGET, _LATENESS)),
     (quarantine_records, (DAYS, *FEEDS, *TARGET, STRICT)),
     (archive_logs, (DAYS, *FEEDS, *TARGET)),
+    (dedup_logs, (DAYS, *FEEDS, *OUTPUT)),
+    (recover_fields, (*_ANY_HOURS, *FEEDS, *OUTPUT)),
     (compact, (DAYS, _REQUESTS, *TARGET)),
     (apply_retention, (*_CUT_OFFS, _REQUESTS, *WAREHOUSE)),
     (refresh_rollup, (*_ANY_HOURS, _REQUESTS, *TARGET)),
-    (export_logs, (*_ANY_HOURS, _REQUESTS, *TARGET, _SHARDS)),
+    (export_logs, (*_ANY_HOURS, _REQUESTS, *TARGET)),
     (fetch_account_log, (*_DOWNLOAD, *WAREHOUSE)),
     (update_installs, (DAYS, *FEEDS, *WAREHOUSE)),
 )

@@ -34,6 +34,10 @@ class SharedPath:
         """Whether this path, or the relative path ``child`` below it, exists."""
         return self._system.exists(self._path.suffix(f"/{child}"))
 
+    def make_folder(self) -> None:
+        """Make this folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
+
     def usage(self, child: str = "") -> tuple[int, int]:
         """The bytes and the number of folders in this folder, or in its subfolder ``child``, counting itself."""
         summary = self._system.getContentSummary(self._path.suffix(f"/{child}"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.requests import access_log_rows
 from logweir.operators.site_reports import current_installs, site_reports
+from logweir.sinks.warehouse import Warehouse
 from logweir.sources import FeedSource, open_feeds
 from logweir.sources.feeds import SITE_MESSAGES
 
@@ -17,11 +18,13 @@ class Inputs:
     """Stands in for a folder of feeds.
 
     With ``requests``, stored rows of ``access_logs``, a report skips decoding the request feeds, which is most of
-    its cost. It then reads ``feeds`` only for site reports and for raw fields.
+    its cost. It then reads ``feeds`` only for site reports and for raw fields. With a ``warehouse``, the tables
+    that a report or model stores go there instead of into scratch space.
     """
 
     feeds: FeedSource
     requests: DataFrame | None = None
+    warehouse: Warehouse | None = None
 
 
 Data = str | Inputs
@@ -32,6 +35,11 @@ def feeds_in(spark: SparkSession, data: Data) -> FeedSource:
     return data.feeds if isinstance(data, Inputs) else open_feeds(spark, data)
 
 
+def warehouse_for(spark: SparkSession, data: Data) -> Warehouse:
+    """Where a report or model stores its tables."""
+    return data.warehouse if isinstance(data, Inputs) and data.warehouse else Warehouse.scratch(spark)
+
+
 def requests_in(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     """The stored requests, or else those of a rebuilt ``access_logs``, with at least the named columns."""
     if isinstance(data, Inputs) and data.requests is not None:

@@ -7,18 +7,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.inputs import Data, installs_in, requests_in
+from logweir.inputs import Data, installs_in, requests_in, warehouse_for
 from logweir.models import anomalies, forecast, recommendations, robots, segments, templates
 from logweir.scratch import scratch_folder
-from logweir.sinks.warehouse import Warehouse
 
 
 def robot_session_classifier(
-    spark: SparkSession, data: Data, learn_before: str = "2014-11-28 00:00 -0700"
+    spark: SparkSession, data: Data, learn_before: str = "2014-11-28 00:00 -0700", model_path: str | None = None
 ) -> DataFrame:
     """How much each later session behaves like the robots among the earlier ones."""
     requests = requests_in(spark, data, *robots.INPUT_COLUMNS)
-    return robots.classify_later_sessions(requests, learn_before, scratch_folder(spark, "robot-model")).sessions
+    model_path = model_path or scratch_folder(spark, "robot-model")
+    return robots.classify_later_sessions(requests, learn_before, model_path).sessions
 
 
 def hourly_traffic_forecast(
@@ -33,7 +33,7 @@ def hourly_traffic_forecast(
 
 def account_load_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's load, and which of five segments of similar accounts it falls in."""
-    centres = Warehouse.scratch(spark).versioned_table(segments.SEGMENT_CENTRES_TABLE)
+    centres = warehouse_for(spark, data).versioned_table(segments.SEGMENT_CENTRES_TABLE)
     return segments.segment_accounts(requests_in(spark, data, *segments.INPUT_COLUMNS), centres)
 
 

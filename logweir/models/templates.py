@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.http import BYTES_SERVED, PATH, SITE
 from logweir.functions.sql import extract, matches, named
-from logweir.operators.columns import derive, union_all
-from logweir.scratch import materialize
+from logweir.operators.columns import derive
+from logweir.scratch import materialize, materialize_as_table
 
 INPUT_COLUMNS = ("uri_request", "response_code", "response_size")
 
@@ -21,56 +21,47 @@ _NUMBER = r"\A\d+\z"
 _IDENTIFIER = r"\A(?=[a-f-]*\d)[0-9a-f-]{12,}\z"
 
 
-def _with_token(segments: DataFrame, min_sites: int, min_share: float) -> DataFrame:
-    """Add ``token``: the ``segment`` if enough of the sites that use its ``place`` have it, else a placeholder."""
-    usage = materialize(segments.select("place", "segment", "site").distinct())
-    sites_per_place = materialize(usage.groupBy("place").agg(*named(place_sites="count(DISTINCT site)")))
-    fixed = (
-        usage.groupBy("place", "segment")
-        .agg(*named(sites="count(site)"))
-        .where(f"sites >= {min_sites}")
-        .join(sites_per_place, "place")
-        .where(f"sites >= {min_share} * place_sites")
-        .selectExpr("place", "segment", "true AS is_fixed")
-    )
+def _route_segments(segments: DataFrame, min_sites: float) -> DataFrame:
+    """Each ``segment`` that at least ``min_sites`` sites have in the same ``position``."""
+    shared = segments.groupBy("position", "segment").agg(*named(sites="count(DISTINCT site)"))
+    return shared.where(f"sites >= {min_sites}").selectExpr("position", "segment", "true AS is_route")
+
+
+def _with_token(segments: DataFrame) -> DataFrame:
+    """Add ``token``: the ``segment`` itself if it is part of a route, else a placeholder with its extension."""
     split = derive(
-        segments.join(materialize(fixed), ["place", "segment"], "left"),
-        extension=extract("segment", _EXTENSION),
-        stem="left(segment, length(segment) - length(extension))",
+        segments, extension=extract("segment", _EXTENSION), stem="left(segment, length(segment) - length(extension))"
     )
     token = f"""CASE WHEN {matches("stem", _NUMBER)} THEN '{{number}}' || extension
-        WHEN is_fixed OR segment = '' THEN segment
+        WHEN is_route OR segment = '' THEN segment
         WHEN {matches("stem", _IDENTIFIER)} THEN '{{id}}' || extension
         ELSE '{{slug}}' || extension END"""
-    return derive(split, token=token).selectExpr(*segments.columns, "token")
+    return derive(split, token=token)
 
 
-def path_templates(requests: DataFrame, min_sites: int = 3, min_share: float = 0.05) -> DataFrame:
+def path_templates(requests: DataFrame, min_sites: int = 3, min_share: float = 0.01) -> DataFrame:
     """Each distinct ``site`` and ``path`` with its traffic and its lower-case ``template``.
 
-    The first segment is decided first. The later ones are then judged among paths that begin alike.
+    A segment is part of a route if ``min_sites`` sites and ``min_share`` of all sites have it.
     """
-    paths = (
+    paths = materialize(
         requests.where("uri_request IS NOT NULL")
         .groupBy(*named(site=SITE, path=PATH))
         .agg(*named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})", errors="count_if(response_code >= 400)"))
     )
-    segments = "split(regexp_replace(lower(path), '^/', ''), '/')"
-    paths = materialize(derive(paths, path_id="monotonically_increasing_id()", segments=segments))
-    heads = paths.selectExpr("path_id", "site", "segments", "'' AS place", "0 AS position", "segments[0] AS segment")
-    heads = materialize(_with_token(heads, min_sites, min_share))
-    later = heads.selectExpr("path_id", "site", "token AS head", "posexplode(segments) AS (position, segment)")
-    tails = _with_token(derive(later.where("position > 0"), place="head || '/' || position"), min_sites, min_share)
-    templates = (
-        union_all(tokens.select("path_id", "position", "token") for tokens in (heads, tails))
-        .groupBy("path_id")
+    (site_count,) = paths.selectExpr("count(DISTINCT site)").first()
+    split = "split(regexp_replace(lower(path), '^/', ''), '/')"
+    segments = paths.selectExpr("*", f"posexplode_outer({split}) AS (position, segment)")
+    routes = materialize_as_table(_route_segments(segments, max(min_sites, min_share * site_count)))
+    return (
+        _with_token(segments.join(routes, ["position", "segment"], "left"))
+        .groupBy(*paths.columns)
         .agg(*named(template="'/' || array_join(sort_array(collect_list(struct(position, token))).token, '/')"))
     )
-    return paths.join(templates, "path_id").drop("path_id", "segments")
 
 
 def traffic_by_template(requests: DataFrame) -> DataFrame:
-    """Per learned template: its traffic, the pages and sites that it stands for, and an example."""
+    """Per learned template: its traffic, the pages and sites that it stands for, and its busiest path."""
     return (
         path_templates(requests)
         .groupBy("template")
@@ -81,7 +72,7 @@ def traffic_by_template(requests: DataFrame) -> DataFrame:
                 error_rate="sum(errors) / sum(requests)",
                 pages="count(*)",
                 sites="count(DISTINCT site)",
-                example_path="min(path)",
+                busiest_path="min(struct(-requests, path)).path",
             )
         )
     )

@@ -14,11 +14,17 @@ from logweir.scratch import materialize
 _COPIES_PER_BLOCK = 10_000
 
 
+def join_with_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which null is a key like any other, as it is in a grouping."""
+    renamed = {key: f"other_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(others.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
+
+
 def _with_share_of(rows: DataFrame, whole: DataFrame, keys: Sequence[str], amount: str, total_of: str) -> DataFrame:
     """A join, not a window: adaptive execution can split a hot key of a join, but not of a window."""
-    totals = whole.groupBy(*named(**{f"group_{key}": key for key in keys})).agg(*named(group_total=f"sum({total_of})"))
-    same_group = F.expr(" AND ".join(f"{key} <=> group_{key}" for key in keys))
-    return rows.join(totals, same_group).selectExpr(*rows.columns, f"{amount} / group_total AS share")
+    totals = whole.groupBy(*keys).agg(*named(group_total=f"sum({total_of})"))
+    return join_with_nulls(rows, totals, keys).selectExpr(*rows.columns, f"{amount} / group_total AS share")
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, total_of: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from logweir.functions.sql import literal
 from logweir.functions.times import format_local, parse_iso_timestamp
+from logweir.operators.columns import derive
 from logweir.operators.groups import evenly_sorted
-from logweir.scratch import materialize
 from logweir.sinks.table import Table, TableSpec
 
 # The fields of a line, after its time.
@@ -36,6 +36,9 @@ EXPORT_TABLE = TableSpec(
     options={"compression": "gzip"},
 )
 
+# The most lines, on average, that have to be read to fetch one account's.
+LINES_PER_SHARD = 100_000_000
+
 _TAB = r"'\t'"
 
 
@@ -44,16 +47,14 @@ def _field(name: str) -> str:
     return rf"replace(replace(replace(coalesce(nullif(string({name}), ''), '-'), '\t', ' '), '\r', ' '), '\n', ' ')"
 
 
-def export_logs(requests: DataFrame, table: Table, shard_digits: int = 1) -> None:
-    """Replace the export with the lines of ``requests``, in 16 to the power of ``shard_digits`` shards."""
-    line = f"concat_ws({_TAB}, {format_local('event_time')}, {', '.join(map(_field, LINE_FIELDS))})"
-    stored = requests.where("account_id IS NOT NULL").selectExpr(
-        f"concat(url_encode(account_id), {_TAB}, {line}) AS value",
-        f"substr(md5(account_id), 1, {shard_digits}) AS shard",
-    )
-    # Account and time lead the stored text, so its order is the wanted one. Ranges split a very large account.
-    # The sort reads its input twice, first to find those ranges.
-    table.replace(evenly_sorted(materialize(stored), "shard", "value"))
+def export_logs(requests: DataFrame, table: Table, lines_per_shard: int = LINES_PER_SHARD) -> None:
+    """Replace the export with the lines of stored ``requests``. The sort splits a very large account by time."""
+    owned = requests.where("account_id IS NOT NULL").select("account_id", "event_time", *LINE_FIELDS)
+    shard_digits = len(f"{owned.count() // lines_per_shard:x}")
+    sharded = derive(owned, shard=f"substr(md5(account_id), 1, {shard_digits})")
+    fields = ["url_encode(account_id)", format_local("event_time"), *map(_field, LINE_FIELDS)]
+    in_order = evenly_sorted(sharded, "shard", "account_id", "event_time")
+    table.replace(derive(in_order, value=f"concat_ws({_TAB}, {', '.join(fields)})"))
 
 
 def _unpacked(stored: DataFrame) -> DataFrame:

@@ -20,11 +20,12 @@ from logweir.plans.late_requests import merge_late_requests
 from logweir.plans.quarantine import QUARANTINE_TABLE, quarantine
 from logweir.plans.repair import repaired_requests
 from logweir.plans.reprocess import plan_orders
+from logweir.scratch import materialize
 from logweir.sinks.table import Table
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources import open_feeds
 from logweir.sources.feeds import SITE_MESSAGES
-from logweir.sources.tables import read_reload_orders
+from logweir.sources.tables import reload_orders_in
 
 
 def trial_access_logs(spark: SparkSession) -> Table:
@@ -146,12 +147,12 @@ def stored_plugin_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_folder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reload orders, validated and expanded into hours and the folders that each hour reads."""
-    return plan_orders(read_reload_orders(spark, data_dir))
+    return plan_orders(reload_orders_in(spark, data_dir))
 
 
 def reload_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and end of each reload order as they are read, and the number of requests in its hours."""
-    orders = read_reload_orders(spark, data_dir)
+    orders = reload_orders_in(spark, data_dir)
     hourly = requests_in(spark, data_dir, "event_time").groupBy("job_id").count()
     sizes = plan_orders(orders).join(hourly, "job_id").groupBy("request_id").agg(*named(requests="sum(count)"))
     return orders.join(sizes, "request_id", "left").selectExpr(
@@ -236,7 +237,7 @@ def expire_and_mask_access_logs(
 def export_account_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's log lines, read back from the compressed export."""
     table = Warehouse.scratch(spark).table(export.EXPORT_TABLE)
-    export.export_logs(requests_in(spark, data_dir, "account_id", *export.LINE_FIELDS), table)
+    export.export_logs(materialize(requests_in(spark, data_dir, "account_id", *export.LINE_FIELDS)), table)
     return export.exported_lines(table)
 
 

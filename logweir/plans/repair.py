@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from logweir.operators.columns import derive
 from logweir.operators.requests import request_records, request_uri
 from logweir.operators.windows import WindowMode, assign_hours
+from logweir.plans.access_logs import in_hours
 from logweir.schemas import ACCESS_LOGS, REQUEST_COLUMNS
 from logweir.sources import FeedSource
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, Feed, ServerLogFeed
 
 
-def repaired_requests(source: FeedSource) -> DataFrame:
-    """The rows of a rebuilt ``access_logs`` with three losses made good, and whether a row was ``repaired``.
+def repaired_requests(source: FeedSource, hours: Collection[datetime] | None = None) -> DataFrame:
+    """Some hours of a rebuilt ``access_logs``, or all, with three losses made good and a flag ``repaired``.
 
     A server log entry without a query string keeps its URL. A web host that has switched to the cache tier's
     key for the user agent keeps its agent. And ``proc_time_us`` carries a server's processing time.
@@ -28,12 +31,12 @@ def repaired_requests(source: FeedSource) -> DataFrame:
 
     def read(feed: Feed) -> DataFrame:
         if isinstance(feed, ServerLogFeed):
-            return derive(source.read(feed), spare_uri=request_uri(feed, null_query_as_empty=True))
-        return source.read(feed)
+            return derive(source.read(feed, hours), spare_uri=request_uri(feed, null_query_as_empty=True))
+        return source.read(feed, hours)
 
     records = request_records(feeds, read, [*REQUEST_COLUMNS, "spare_agent", "spare_uri", "proc_time_us"])
     return derive(
-        derive(assign_hours(records, WindowMode.EXACT), spare_agent="string(spare_agent)"),
+        derive(assign_hours(records, WindowMode.EXACT).where(in_hours(hours)), spare_agent="string(spare_agent)"),
         uri_request="coalesce(uri_request, spare_uri)",
         user_agent="coalesce(user_agent, spare_agent)",
         repaired="uri_request IS NULL AND spare_uri IS NOT NULL OR user_agent IS NULL AND spare_agent IS NOT NULL",

@@ -59,7 +59,9 @@ def plan_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def reprocess(source: FeedSource, table: Table, orders: DataFrame, window: WindowMode = WindowMode.TRUNCATED) -> Reload:
+def carry_out_orders(
+    source: FeedSource, table: Table, orders: DataFrame, window: WindowMode = WindowMode.TRUNCATED
+) -> Reload:
     """Reload every hour that any order covers, once and in one job. Other partitions are not touched."""
     # One row per distinct hour and two more, however many orders there are.
     wanted = plan_orders(orders).groupBy("status", "job_id").count().collect()

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.inputs import Data, feeds_in, installs_in, requests_in, site_reports_in
+from logweir.inputs import Data, feeds_in, installs_in, requests_in, site_reports_in, warehouse_for
 from logweir.operators.requests import request_records
 from logweir.plans.archive import log_entries
 from logweir.reports import accounts, installs, pages, plugins, security, servers, sketches, traffic, visitors
-from logweir.sinks.warehouse import Warehouse
 from logweir.sources.feeds import CACHE_MESSAGES
 
 # The columns that decide whether a request is a page view.
@@ -177,7 +176,7 @@ def traffic_by_site_version(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_site_visitors(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct visitors per site, per day and overall, from stored sketches."""
-    table = Warehouse.scratch(spark).table(sketches.VISITOR_SKETCHES_TABLE)
+    table = warehouse_for(spark, data).table(sketches.VISITOR_SKETCHES_TABLE)
     sketches.store_visitor_sketches(requests_in(spark, data, "uri_request", "client_ip"), table)
     return sketches.visitor_estimates(table.read())
 

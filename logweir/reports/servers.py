@@ -9,7 +9,8 @@ from logweir.functions.sql import named
 from logweir.functions.times import hour_number, hour_start, local_date, parse_local_timestamp, slot_number
 from logweir.operators.columns import derive, evaluated_once
 from logweir.operators.groups import leaders
-from logweir.operators.ordered import exact_percentiles, with_running_total
+from logweir.operators.ordered import with_running_total
+from logweir.operators.percentiles import exact_percentiles
 from logweir.periods import MINUTE
 from logweir.scratch import materialize
 

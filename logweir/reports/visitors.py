@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from logweir.functions.http import BYTES_SERVED, IS_PAGE_VIEW, PATH, SITE
 from logweir.functions.sql import named
 from logweir.functions.times import local_date
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import derive
 from logweir.operators.groups import with_share
 from logweir.operators.sessions import VISITOR, summarize_sessions, visitor_requests, with_session_number
 from logweir.scratch import materialize
@@ -33,41 +33,45 @@ def sessions(requests: DataFrame) -> DataFrame:
     )
 
 
-def transitions(requests: DataFrame) -> DataFrame:
-    """Per site and page: where visitors go next within their session, or null where they leave.
+def _steps_within_slots(requests: DataFrame) -> DataFrame:
+    """One row per distinct view of a visitor's slot, in order, led by one without a ``path`` for all other requests.
 
-    Views are put in order one slot at a time. Only each slot's first and last view go on to be linked across slots.
+    The row that ``closes_slot`` also has the slot's ``first_time``, ``last_time`` and ``first_path``.
     """
-    visitor = ", ".join(VISITOR)
-    steps = materialize(
+    in_slot = f"OVER (PARTITION BY {', '.join(VISITOR)}, slot ORDER BY viewed_at, path)"
+    return (
         _with_views(requests)
-        .groupBy(*VISITOR, "slot", "view")
-        .agg(*named(copies="count(*)", first_time="min(event_time)", last_time="max(event_time)"))
-    )
-    views = steps.where("view IS NOT NULL")
-    reloads = views.where("copies > 1").selectExpr(
-        "site", "view.path AS from_path", "view.path AS to_path", "copies - 1 AS moves"
-    )
-    within_slots = views.selectExpr(
-        "site",
-        "view.path AS from_path",
-        f"lead(view.path) OVER (PARTITION BY {visitor}, slot ORDER BY view.event_time, view.path) AS to_path",
-        "1L AS moves",
-    ).where("to_path IS NOT NULL")
-    slots = steps.groupBy(*VISITOR, "slot").agg(
-        *named(first_time="min(first_time)", last_time="max(last_time)", first_view="min(view)", last_view="max(view)")
-    )
-    out_of_slots = (
-        with_session_number(slots)
-        .where("first_view IS NOT NULL")
+        .groupBy(*VISITOR, "slot", *named(viewed_at="view.event_time", path="view.path"))
+        .agg(*named(copies="count(*)", earliest="min(event_time)", latest="max(event_time)"))
         .selectExpr(
-            "site",
-            "last_view.path AS from_path",
-            f"lead(first_view.path) OVER (PARTITION BY {visitor}, session_number ORDER BY slot) AS to_path",
-            "1L AS moves",
+            *VISITOR,
+            "slot",
+            "path",
+            "copies",
+            f"lead(path) {in_slot} AS next_path",
+            f"lead(path) {in_slot} IS NULL AS closes_slot",
+            f"min(earliest) {in_slot} AS first_time",
+            f"max(latest) {in_slot} AS last_time",
+            f"first(path) IGNORE NULLS {in_slot} AS first_path",
         )
     )
-    moves = union_all([reloads, within_slots, out_of_slots])
+
+
+def transitions(requests: DataFrame) -> DataFrame:
+    """Per site and page: where visitors go next within their session, or null where they leave.
+
+    Views are put in order one slot at a time. Only each slot's closing row goes on to be linked across slots.
+    """
+    steps = materialize(_steps_within_slots(requests))
+    reloads = steps.where("path IS NOT NULL AND copies > 1").selectExpr("site", "path", "path", "copies - 1")
+    within_slots = steps.where("path IS NOT NULL AND NOT closes_slot").selectExpr("site", "path", "next_path", "1")
+    next_in_session = f"lead(first_path) OVER (PARTITION BY {', '.join(VISITOR)}, session_number ORDER BY slot)"
+    out_of_slots = (
+        with_session_number(steps.where("closes_slot"))
+        .where("path IS NOT NULL")
+        .selectExpr("site", "path", next_in_session, "1")
+    )
+    moves = reloads.union(within_slots).union(out_of_slots).toDF("site", "from_path", "to_path", "moves")
     totals = moves.groupBy("site", "from_path", "to_path").agg(*named(moves="sum(moves)"))
     return with_share(totals, ["site", "from_path"], "moves")
 

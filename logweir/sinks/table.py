@@ -74,13 +74,15 @@ class Table:
             for column in self._fields
         )
         options = {"partitionOverwriteMode": "dynamic", **self.spec.file_options()}
+        if location:
+            SharedPath(self.spark, location).make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.spec.file_format}"
             f" OPTIONS ({', '.join(f'{literal(key)} {literal(value)}' for key, value in options.items())})"
             f" PARTITIONED BY ({', '.join(self.spec.partition_by)}) COMMENT {literal(self.spec.comment)}"
             + (f" LOCATION {literal(location)}" if location else "")
         )
-        if location and SharedPath(self.spark, location).exists():
+        if location:
             self.spark.catalog.recoverPartitions(self.name)
 
     def _verify(self) -> None:

@@ -93,10 +93,12 @@ class LandedFeeds(FeedSource):
         with temporary_settings(self.spark, many_files_settings(self.spark)):
             return self._declare(self.spark.read, feed).option("basePath", self._root(feed)).load(paths)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """The feed as a stream of the files that land under its root, however late."""
-        reader = self._declare(self.spark.readStream, feed)
-        return reader.option("maxFileAge", _ANY_FILE_AGE).load(self._root(feed))
+    def stream(self, feed: Feed, max_files: int | None = None) -> DataFrame:
+        """The feed as a stream of the files that land under its root, however late, ``max_files`` to a batch."""
+        reader = self._declare(self.spark.readStream, feed).option("maxFileAge", _ANY_FILE_AGE)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.load(self._root(feed))
 
     def _declare(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrameReader | DataStreamReader:
         if feed.file_format == "avro":

@@ -45,6 +45,11 @@ class FeedTables(FeedSource):
         return self._read_all(feed).where(" AND ".join([*ranges, listed]))
 
 
-def read_reload_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reload_orders(spark: SparkSession, path: str) -> DataFrame:
     """The operators' orders to load ranges of hours again."""
-    return spark.read.schema(RELOAD_ORDER).parquet(f"{data_dir}/reprocess_requests.parquet")
+    return spark.read.schema(RELOAD_ORDER).parquet(path)
+
+
+def reload_orders_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that lie beside the feed tables in a folder."""
+    return read_reload_orders(spark, f"{data_dir}/reprocess_requests.parquet")

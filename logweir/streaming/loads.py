@@ -37,28 +37,39 @@ UNIQUE_REQUESTS_TABLE = TableSpec(
     options=ACCESS_LOGS_TABLE.options,
 )
 
+# A stream without state commits a backlog this many files of a feed at a time, so that a stop loses little work.
+MAX_FILES_PER_BATCH = 20_000
+
 # The number of tasks among which the deliveries of one message are first spread.
 _LANES = 64
 
 
 def stream_access_logs(
-    source: LandedFeeds, target: str, run: StreamRun, window: WindowMode = WindowMode.EXACT
+    source: LandedFeeds,
+    target: str,
+    run: StreamRun,
+    window: WindowMode = WindowMode.EXACT,
+    max_files: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append requests to ``target``, partitioned by ``job_id``, as their files land.
 
     The stream has no state and no watermark, so a file counts however late it comes.
     """
-    rows = assign_hours(request_records(source.request_feeds, source.stream), window)
+    rows = assign_hours(request_records(source.request_feeds, lambda feed: source.stream(feed, max_files)), window)
     if not source.has_large_folders(source.request_feeds):
         rows = rows.hint("rebalance", "job_id")
     return run.start(source.spark, append_to(rows, target, ACCESS_LOGS_TABLE))
 
 
 def stream_site_inventory(
-    source: LandedFeeds, target: str, run: StreamRun, rules: InventoryRules = InventoryRules()
+    source: LandedFeeds,
+    target: str,
+    run: StreamRun,
+    rules: InventoryRules = InventoryRules(),
+    max_files: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append inventory rows to ``target``, partitioned by ``job_id``, as report files land."""
-    rows = rules.rows_of_every_day(site_records(source.stream(rules.feed), feed=rules.feed))
+    rows = rules.rows_of_every_day(site_records(source.stream(rules.feed, max_files), feed=rules.feed))
     return run.start(source.spark, append_to(rows, target, SITE_INVENTORY_TABLE))
 
 
@@ -67,7 +78,7 @@ def stream_unique_requests(
 ) -> StreamingQuery:
     """Append the events of each queue message to ``target`` once, however often it is delivered.
 
-    A message id is remembered until the queue has moved on by ``lateness``, and a message older than that is
+    A message id is remembered until both queues have moved on by ``lateness``, and a message older than that is
     dropped. Copies are first merged per block of the file they came in, so that a storm of redeliveries does
     not meet in one task.
     """

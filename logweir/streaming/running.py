@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,6 +14,8 @@ from logweir.functions.times import millis, offset_millis
 from logweir.session import many_files_settings, temporary_settings
 from logweir.sinks.table import TableSpec
 
+log = logging.getLogger(__name__)
+
 # A day folder fills in any order, so an event can trail the newest one by a whole day. One hour is slack.
 DEFAULT_LATENESS = timedelta(hours=25)
 
@@ -41,7 +44,14 @@ class StreamRun:
                 return writer.trigger(processingTime=interval(self.every)).start()
             stream = writer.trigger(availableNow=True).start()
             stream.awaitTermination()
-            return stream
+        if dropped := rows_dropped_as_late(stream):
+            log.warning("the stream at %s dropped at least %d rows for coming too late", self.checkpoint, dropped)
+        return stream
+
+
+def rows_dropped_as_late(stream: StreamingQuery) -> int:
+    """How many rows, or merged groups of rows, a stream's recent batches found behind its watermark."""
+    return sum(state.numRowsDroppedByWatermark for batch in stream.recentProgress for state in batch.stateOperators)
 
 
 def interval(length: timedelta) -> str:

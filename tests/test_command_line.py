@@ -78,6 +78,7 @@ def test_a_backfill_and_its_corrections(spark, feeds, tmp_path, run):
     orders = [(1, "2014-11-20 13:00", "2014-11-20 14:00"), (2, "soon", "")]
     frame(spark, orders, "request_id bigint, start_time string, end_time string").write.parquet(f"{tmp_path}/orders")
 
+    assert "year=2014/month=11/day=19/hour=13" in run("plan-reprocess --orders {tmp}/orders")
     outcome = run("reprocess {feeds} {warehouse} --orders {tmp}/orders --invalid-orders {tmp}/invalid")
     assert (outcome["hours"], outcome["invalid_orders"], outcome["rows_stored"]) == (1, 1, 2)
     assert run("verify {feeds} {warehouse}")["differences"] == [
@@ -91,6 +92,8 @@ def test_upkeep(spark, tmp_path, run):
     run("rebuild {feeds} {warehouse}")
     run("quarantine-records {feeds} {warehouse} --day 2014-11-20")
     run("archive-logs {feeds} {warehouse}")
+    assert "iis6_log" in run("dedup-logs {feeds} --day 2014-11-20")
+    assert "2014112014" not in run(f"recover-fields {{feeds}} --start {ONE_PM} --end '2014-11-20 14:00'")
     run("update-installs {feeds} {warehouse} --day 2014-11-19")
     run("compact {warehouse} --day 2014-11-20")
     run("refresh-rollup {warehouse}")
@@ -129,3 +132,5 @@ def test_reports_read_the_feeds_or_chosen_hours_of_the_table(spark, tmp_path, ru
     one_hour = f" --start '2014-11-20 14:00' --end {THREE_PM}"
     run("report account_daily_usage {warehouse} --requests-table access_logs --output {tmp}/usage" + one_hour)
     assert tally(spark.read.parquet(f"{tmp_path}/usage"), "account_id", "requests") == {("7", 1): 1}
+    run("report approx_site_visitors {warehouse} --requests-table access_logs --keep")
+    assert tally(spark.read.orc(f"{tmp_path}/warehouse/visitor_sketches"), "site") == {"a.example": 1}

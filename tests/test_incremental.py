@@ -8,7 +8,7 @@ import pytest
 
 from logweir.plans.access_logs import catch_up, load_hours
 from logweir.plans.incremental import HourFailedError, backfill, load_next_hour
-from logweir.plans.reprocess import reprocess
+from logweir.plans.reprocess import carry_out_orders
 from logweir.plans.verify import compare_with_feeds, reload_outdated
 from logweir.sinks.cursor import Cursor, CursorBusyError, CursorError
 from logweir.sources import LandedFeeds, MissingFolderError
@@ -137,7 +137,7 @@ def test_orders_reload_their_hours_once_and_invalid_ones_are_reported(spark, fee
     ranges = [(1, "2014-11-20 10:30", "2014-11-20 11:01"), (2, "2014-11-20 11:00", "2014-11-20 12:00"), (3, "", None)]
     orders = frame(spark, ranges, "request_id bigint, start_time string, end_time string")
 
-    reload = reprocess(feeds.land(), access_logs, orders)
+    reload = carry_out_orders(feeds.land(), access_logs, orders)
 
     assert tally(access_logs.read(), "job_id") == {"2014112010": 2, "2014112011": 2, "2014112012": 1}
     assert files_of(access_logs, "2014112012") == not_ordered

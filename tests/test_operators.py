@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from logweir.operators import graphs, groups, itemsets, ordered
+from logweir.operators import graphs, groups, itemsets, ordered, percentiles
 from tests.building import frame, tally
 
 chunk_sizes = pytest.mark.parametrize("chunk", ["time", "time div 7", "time div 1000"])
@@ -81,7 +81,7 @@ def test_percentiles_are_exact_over_the_whole_range_of_a_bigint(spark):
         None: [7],
     }
     rows = frame(spark, [(key, value) for key in values for value in values[key]], "key string, value bigint")
-    found = ordered.exact_percentiles(rows, ["key"], "value", {"p50": 50, "p99": 99})
+    found = percentiles.exact_percentiles(rows, ["key"], "value", {"p50": 50, "p99": 99})
     assert set(tally(found)) == {
         (key, len(group), *(sorted(group)[math.ceil(len(group) * percent / 100) - 1] for percent in (50, 99, 100)))
         for key, group in values.items()

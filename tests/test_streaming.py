@@ -12,7 +12,7 @@ from logweir.plans.access_logs import ACCESS_LOGS_TABLE
 from logweir.plans.inventory import SITE_INVENTORY_TABLE
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG
 from logweir.streaming import loads, monitors, sessions
-from logweir.streaming.running import StreamRun, read_target
+from logweir.streaming.running import StreamRun, read_target, rows_dropped_as_late
 from tests.building import event, local, tally
 
 
@@ -37,6 +37,14 @@ def test_a_restart_adds_only_new_files_however_late(spark, feeds, target, run):
     assert tally(read_target(spark, target, ACCESS_LOGS_TABLE), "job_id") == {"2014113012": 2, "2014110103": 1}
 
 
+def test_a_backlog_is_committed_a_few_files_at_a_time(spark, feeds, target, run):
+    for day in (20, 21, 22):
+        feeds.report(f"2014-11-{day} 01:00")
+    stream = loads.stream_site_inventory(feeds.land(), target, run, max_files=2)
+    assert [batch.numInputRows for batch in stream.recentProgress] == [2, 1]
+    assert read_target(spark, target, SITE_INVENTORY_TABLE).count() == 3
+
+
 def test_a_running_stream_takes_files_as_they_land(spark, feeds, target, run):
     stream = loads.stream_site_inventory(feeds.land(), target, StreamRun(run.checkpoint, timedelta(seconds=1)))
     try:
@@ -63,6 +71,15 @@ def test_a_message_counts_once_but_equal_payloads_and_events_stay(spark, feeds,
     }
 
 
+def test_messages_from_days_ago_are_reported_as_dropped(feeds, target, run):
+    dropped = []
+    for day in (20, 21, 10):
+        for feed in (ACCESS_MESSAGES, CACHE_MESSAGES):
+            feeds.message(f"2014-11-{day} 12:00", feed, event(f"2014-11-{day} 12:00"))
+        dropped.append(rows_dropped_as_late(loads.stream_unique_requests(feeds.land(), target, run)))
+    assert dropped == [0, 0, 2]
+
+
 def test_a_late_request_bridges_two_sessions(spark, feeds, target, run):
     def deliver(*times: str) -> None:
         for time in times:

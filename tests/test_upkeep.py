@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gzip
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
@@ -21,7 +21,7 @@ from logweir.plans import archive, export, installs, maintenance, queries, rollu
 from logweir.plans.access_logs import load_hours, rebuild
 from logweir.plans.late_requests import merge_late_requests
 from logweir.plans.quarantine import QUARANTINE_TABLE, quarantine
-from logweir.sources.feeds import ACCESS_MESSAGES, APACHE_4GH_LOG, SITE_MESSAGES
+from logweir.sources.feeds import ACCESS_MESSAGES, APACHE_4GH_LOG, CACHE_MESSAGES, SITE_MESSAGES
 from logweir.sources.landed import AVRO_FORMAT
 from tests.building import event, files_of, hours_between, local, tally
 from tests.comparing import assert_matches_sql
@@ -93,9 +93,9 @@ def test_compaction_keeps_every_row_in_ordered_files_of_bounded_size(spark, awkw
         maintenance.compact(access_logs, daily)
     assert tally(daily.read().drop("log_day")) == tally(access_logs.read())
 
-    keys_by_file = {}
+    keys_by_file = defaultdict(list)
     for path, account, time in daily.read().selectExpr("_metadata.file_path", "account_id", "event_time").collect():
-        keys_by_file.setdefault(path, []).append((account is not None, account or "", time))
+        keys_by_file[path].append((account is not None, account or "", time))
     assert all(keys == sorted(keys) and len(keys) <= 300 for keys in keys_by_file.values())
 
 
@@ -150,17 +150,31 @@ def test_an_account_gets_its_own_lines_in_time_order(feeds, warehouse):
     feeds.cached("2014-11-20 13:00:00.120", xid=account, ua="a\tb\r\nc", dr="", dl="/é", res_size=5)
     feeds.cached("2014-11-20 09:00", xid=account)
     feeds.cached("2014-11-20 10:00", xid=account + "0")
+    feeds.repeat_last(CACHE_MESSAGES, 20)
     feeds.cached("2014-11-20 10:00")
-    for shard_digits in (1, 2):
-        export.export_logs(access_log_rows(feeds.tables()), table, shard_digits)
+    for lines_per_shard, digits in ((100, 1), (1, 2)):
+        export.export_logs(access_log_rows(feeds.tables()), table, lines_per_shard)
+        assert {len(shard) for (shard,) in table.partitions()} == {digits}
 
     lines = [row["line"] for row in export.account_lines(table, account).collect()]
     assert lines == ["2014-11-20 09:00:00.000" + "\t-" * 8, "2014-11-20 13:00:00.120\t-\t-\t/é\t-\t-\t5\t-\ta b  c"]
     stored = "".join(gzip.decompress(path.read_bytes()).decode() for path in on_disk(files_of(table)))
-    assert stored.count("\n") == 3
+    assert stored.count("\n") == 23
     assert stored.index(lines[0]) < stored.index(lines[1])
 
 
+def test_the_files_of_a_shard_hold_each_account_in_time_order(spark, awkward_dir, warehouse):
+    table = warehouse.table(replace(export.EXPORT_TABLE, options={"compression": "gzip", "maxRecordsPerFile": "100"}))
+    export.export_logs(requests_in(spark, awkward_dir), table)
+    times = defaultdict(list)
+    for path in on_disk(files_of(table)):
+        for line in gzip.decompress(path.read_bytes()).splitlines():
+            account, time, *_ = line.split(b"\t")
+            times[account].append(time)
+    assert max(map(len, times.values())) > 1000
+    assert all(stored == sorted(stored) for stored in times.values())
+
+
 def test_refreshing_an_hour_replaces_only_its_summary(feeds, warehouse):
     table = warehouse.table(rollup.ROLLUP_TABLE)
     for job_ids in (None, ["2014112010"]):
