@@ -29,7 +29,7 @@ def url_site(url: str) -> str:
 
 def url_path(url: str) -> str:
     """The path of a URL or of a bare request target; ``/`` if it is empty."""
-    return f"coalesce(nullif({extract(url, _PATH)}, ''), '/')"
+    return f"coalesce(nullif({extract(url, _PATH)}, ''), if({url} IS NULL, NULL, '/'))"
 
 
 def url_query(url: str) -> str:
