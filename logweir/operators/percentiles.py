@@ -16,11 +16,26 @@ from logweir.operators.columns import derive
 from logweir.operators.groups import join_with_nulls
 from logweir.scratch import materialize_as_table
 
+# The wanted bins go to every task only if they take no more than this as text.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def _reaches(position: str, percent: int) -> str:
     return f"({position}) * 100 >= row_count * {percent}"
 
 
+def _values_in(wanted: DataFrame, binned: DataFrame, bin_keys: Sequence[str], value: str) -> DataFrame:
+    """The distinct values of the wanted bins, with their ``copies`` and the columns of their bin.
+
+    If those bins are few, each task drops the rows of all others itself. Otherwise equal values are merged first.
+    """
+    (size,) = wanted.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    copies = named(copies="count(*)")
+    if size <= BROADCAST_BYTES:
+        return join_with_nulls(binned, wanted.hint("broadcast"), bin_keys).groupBy(*wanted.columns, value).agg(*copies)
+    return join_with_nulls(binned.groupBy(*bin_keys, value).agg(*copies), wanted, bin_keys)
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], **counted: str
 ) -> DataFrame:
@@ -45,8 +60,8 @@ def exact_percentiles(
     holds_rank = [f"{_reaches('below + size', p)} AND NOT {_reaches('below', p)}" for p in percents.values()]
     wanted = materialize_as_table(placed.where(" OR ".join(holds_rank)))
 
-    values = join_with_nulls(binned, wanted, [*keys, "bin"]).groupBy(*wanted.columns, value).count()
-    ranked = derive(values, position=f"below + sum(count) OVER ({by_key}, bin ORDER BY {value})")
+    values = _values_in(wanted, binned, [*keys, "bin"], value)
+    ranked = derive(values, position=f"below + sum(copies) OVER ({by_key}, bin ORDER BY {value})")
     return ranked.groupBy(*keys, "row_count").agg(
         *named(**{name: f"min({value}) FILTER (WHERE {_reaches('position', p)})" for name, p in percents.items()}),
         *named(**{name: f"max({name})" for name in ("greatest", *counted)}),

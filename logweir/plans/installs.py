@@ -55,11 +55,15 @@ def upsert_installs(table: VersionedTable, reports: DataFrame) -> None:
     table.replace(latest_reports(candidates, ["url"], first_seen="min(first_seen)"))
 
 
+def _distinct_sightings(reports: DataFrame) -> DataFrame:
+    """The tracked values per install and time, from the last message where several tie."""
+    sightings = reports.where("url IS NOT NULL").selectExpr("url", "event_time", "message_id", *TRACKED)
+    return latest_reports(sightings, ["url", "event_time"])
+
+
 def version_periods(reports: DataFrame) -> DataFrame:
     """One row per install and longest run of reports that agree in the ``TRACKED`` values."""
-    sightings = reports.where("url IS NOT NULL").selectExpr("url", "event_time", "message_id", *TRACKED)
-    distinct = latest_reports(sightings, ["url", "event_time"])
-    runs = runs_of_equal(distinct, "url", "event_time", hour_number("event_time"), TRACKED)
+    runs = runs_of_equal(_distinct_sightings(reports), "url", "event_time", hour_number("event_time"), TRACKED)
     return runs.selectExpr(
         "url", "run_start AS valid_from", "next_start AS valid_to", *TRACKED, "run_length AS reports"
     )
@@ -71,7 +75,7 @@ def update_version_history(history: VersionedTable, sightings: Table, reports: D
     A late report can split a period, which cannot be done from the periods alone; hence ``sightings``.
     Repeated sightings change nothing, so a batch that was interrupted can be run again.
     """
-    batch = materialize(derive(reports.where("url IS NOT NULL"), report_day=local_date("event_time")))
+    batch = materialize(derive(_distinct_sightings(reports), report_day=local_date("event_time")))
     sightings.append(sightings.clustered(batch))
     # Stored first, because adaptive execution splits a hot key only where both sides are shuffled for the join.
     mentioned = materialize(batch.select("url").distinct())

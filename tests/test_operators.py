@@ -73,7 +73,9 @@ def test_facts_count_for_the_state_in_force(spark, rows, series, chunk):
     assert tally(found, "key", "state IS NOT NULL", "state.s", "n") == {(*cell, n): 1 for cell, n in expected.items()}
 
 
-def test_percentiles_are_exact_over_the_whole_range_of_a_bigint(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, percentiles.BROADCAST_BYTES])
+def test_percentiles_are_exact_over_the_whole_range_of_a_bigint(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(percentiles, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(5)
     values = {
         "wide": [random.randint(-(2**63), 2**63 - 1) >> random.randrange(64) for _ in range(400)],
