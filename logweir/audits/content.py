@@ -3,44 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from logweir.functions.json import json_type
 from logweir.functions.numbers import has_fraction, is_number, whole_number
-from logweir.functions.sql import literal, named, one_of
 from logweir.functions.times import parse_iso_timestamp
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.decode import decode_events, raw_records, with_event_time
 from logweir.operators.groups import with_share
-from logweir.schemas import REQUEST, TIME
+from logweir.schemas import INT, REQUEST, TIME
 from logweir.sources import FeedSource
 from logweir.sources.feeds import MESSAGE_FEEDS, SITE_MESSAGES, MessageFeed
 
 
-def key_census(source: FeedSource) -> DataFrame:
-    """Per message feed, top-level key and JSON type: how often and since when it is sent, and whether it is read."""
+def _members(source: FeedSource, feed: MessageFeed) -> DataFrame:
+    """One row per top-level key of each event, or one without a key for an empty event."""
+    events = decode_events(source.read(feed), feed, "map<string, variant>").where("event IS NOT NULL")
+    return events.select("received_at", F.posexplode_outer("event").alias("position", "json_key", "value")).select(
+        F.lit(feed.name).alias("feed"),
+        "json_key",
+        json_type("value").alias("value_type"),
+        F.col("json_key").isin(*feed.keys.values()).alias("mapped"),
+        "received_at",
+        (F.zeroifnull("position") == 0).alias("opens_event"),
+    )
 
-    def members(feed: MessageFeed) -> DataFrame:
-        events = decode_events(source.read(feed), feed, "map<string, variant>").where("event IS NOT NULL")
-        return events.selectExpr("received_at", "posexplode_outer(event) AS (position, json_key, value)").selectExpr(
-            f"{literal(feed.name)} AS feed",
-            "json_key",
-            f"{json_type('value')} AS value_type",
-            f"{one_of('json_key', feed.keys.values())} AS mapped",
-            "received_at",
-            "coalesce(position, 0) = 0 AS opens_event",
-        )
 
+def key_census(source: FeedSource) -> DataFrame:
+    """Per message feed, top-level key and JSON type: how often and since when it is sent, and whether it is read."""
     counts = (
-        union_all(map(members, MESSAGE_FEEDS))
+        union_all(_members(source, feed) for feed in MESSAGE_FEEDS)
         .groupBy("feed", "json_key", "value_type", "mapped")
         .agg(
-            *named(
-                occurrences="count(*)",
-                events="count_if(opens_event)",
-                first_received="min(received_at)",
-                last_received="max(received_at)",
-            )
+            F.count("*").alias("occurrences"),
+            F.count_if("opens_event").alias("events"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
         )
     )
     return (
@@ -51,50 +50,59 @@ def key_census(source: FeedSource) -> DataFrame:
 
 
 def _number_values(source: FeedSource, feed: MessageFeed) -> DataFrame:
-    """One row per event and number key, with the raw ``value`` and the ``data_type`` of its column."""
+    """One row per event and number key, with the raw ``value`` and whether its column ``has_32_bits``."""
     fields = [field for field in feed.record if isinstance(field.dataType, IntegralType)]
     records = raw_records(source.read(feed), feed, [field.name for field in fields])
     if feed is SITE_MESSAGES:
         # A request without a time is still a request, but a site report without one is no report.
         records = with_event_time(records, parse_iso_timestamp)
-    cells = ", ".join(f"{literal(feed.keys[f.name])}, '{f.dataType.simpleString()}', {f.name}" for f in fields)
-    return records.where("fault IS NULL").selectExpr(
-        "feed", f"stack({len(fields)}, {cells}) AS (json_key, data_type, value)"
-    )
+    cells = [
+        F.struct(
+            F.lit(feed.keys[field.name]).alias("json_key"),
+            F.lit(field.dataType == INT).alias("has_32_bits"),
+            F.col(field.name).alias("value"),
+        )
+        for field in fields
+    ]
+    return records.where("fault IS NULL").select("feed", F.inline(F.array(*cells)))
 
 
 def number_casts(source: FeedSource) -> DataFrame:
     """Per message feed and number key: how many values the cast keeps, cuts, or loses and why."""
-    values = derive(union_all(_number_values(source, feed) for feed in MESSAGE_FEEDS), text="string(value)")
-    outcome = f"""CASE WHEN text IS NULL THEN 'missing'
-        WHEN whole IS NULL AND NOT {is_number("text")} AND {json_type("value")} != 'number' THEN 'junk'
-        WHEN whole IS NULL OR data_type = 'int' AND try_cast(whole AS int) IS NULL THEN 'overflow'
-        WHEN text != string(whole) AND {has_fraction("text")} THEN 'cut' ELSE 'kept' END"""
+    text, whole = F.col("text"), F.col("whole")
+    outcome = (
+        F.when(text.isNull(), "missing")
+        .when(whole.isNull() & ~is_number(text) & (json_type("value") != "number"), "junk")
+        .when(whole.isNull() | (F.col("has_32_bits") & whole.try_cast("int").isNull()), "overflow")
+        .when((text != whole.cast("string")) & has_fraction(text), "cut")
+        .otherwise("kept")
+    )
     return (
-        derive(values, whole=whole_number("text", "bigint"))
-        .groupBy("feed", "json_key", *named(outcome=outcome))
-        .agg(*named(occurrences="count(*)"))
+        union_all(_number_values(source, feed) for feed in MESSAGE_FEEDS)
+        .withColumn("text", F.col("value").cast("string"))
+        .withColumn("whole", whole_number(text, "bigint"))
+        .groupBy("feed", "json_key", outcome.alias("outcome"))
+        .agg(F.count("*").alias("occurrences"))
     )
 
 
 def column_profile(requests: DataFrame) -> DataFrame:
     """Per product and column: the rows, nulls, blanks and exact number of distinct values."""
-    fields = [field for field in REQUEST if field.name != "product"]
-    pairs = ", ".join(
-        f"'{field.name}', string({f'unix_millis({field.name})' if field.dataType == TIME else field.name})"
-        for field in fields
-    )
-    cells = requests.selectExpr("product", f"stack({len(fields)}, {pairs}) AS (column_name, value)")
+    as_text = [
+        (F.unix_millis(field.name) if field.dataType == TIME else F.col(field.name)).cast("string").alias(field.name)
+        for field in REQUEST
+    ]
+    copies = F.col("count")
     return (
-        cells.groupBy("product", "column_name", "value")
-        .agg(*named(copies="count(*)"))
+        requests.select(*as_text)
+        .unpivot("product", None, "column_name", "value")
+        .groupBy("product", "column_name", "value")
+        .count()
         .groupBy("product", "column_name")
         .agg(
-            *named(
-                row_count="sum(copies)",
-                null_count="sum(if(value IS NULL, copies, 0))",
-                blank_count="sum(if(trim(value) IN ('', '-'), copies, 0))",
-                distinct_count="count(value)",
-            )
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), copies).otherwise(0)).alias("null_count"),
+            F.sum(F.when(F.trim("value").isin("", "-"), copies).otherwise(0)).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
         )
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.folders import FOLDER_START, folder_path
+from logweir.functions.folders import folder_path, folder_start
 from logweir.functions.plugins import plugin_elements
-from logweir.functions.sql import literal, named
-from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_start, local_date
-from logweir.operators.columns import derive, union_all
-from logweir.operators.decode import IS_REJECTED
+from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_start, local_date, millis_between
+from logweir.operators.columns import union_all
+from logweir.operators.decode import is_rejected
 from logweir.operators.percentiles import exact_percentiles
 from logweir.operators.windows import (
     WindowMode,
@@ -28,25 +28,24 @@ from logweir.sources import FeedSource
 
 def misfiled(records: DataFrame) -> DataFrame:
     """Requests that loads lose for lying outside their own folder, by feed, hour and distance."""
-    lost = records.where(f"event_time IS NOT NULL AND NOT {in_own_folder()}")
-    return lost.groupBy("feed", *named(job_id=hour_label(hour_number("event_time")), hours_late=hours_late())).agg(
-        *named(requests="count(*)", accounts="count(DISTINCT account_id)")
+    return (
+        records.where(F.isnotnull("event_time") & ~in_own_folder())
+        .groupBy("feed", hour_label(hour_number("event_time")).alias("job_id"), hours_late().alias("hours_late"))
+        .agg(F.count("*").alias("requests"), F.count_distinct("account_id").alias("accounts"))
     )
 
 
 def reconciliation(records: DataFrame) -> DataFrame:
     """Per feed and folder date: the rows and records that came in, each record rejected, misfiled or loaded."""
     return (
-        derive(records, filed_right=f"CASE WHEN event_time IS NOT NULL THEN {in_own_folder()} END")
+        records.withColumn("filed_right", F.when(F.isnotnull("event_time"), in_own_folder()))
         .groupBy("feed", "year", "month", "day")
         .agg(
-            *named(
-                input_rows="count_if(coalesce(element_index, 0) = 0)",
-                records="count_if(fault IS DISTINCT FROM 'empty_batch')",
-                rejected=f"count_if({IS_REJECTED})",
-                misfiled="count_if(NOT filed_right)",
-                loaded="count_if(filed_right)",
-            )
+            F.count_if(F.zeroifnull("element_index") == 0).alias("input_rows"),
+            F.count_if(~F.col("fault").eqNullSafe("empty_batch")).alias("records"),
+            F.count_if(is_rejected()).alias("rejected"),
+            F.count_if(~F.col("filed_right")).alias("misfiled"),
+            F.count_if("filed_right").alias("loaded"),
         )
     )
 
@@ -55,17 +54,16 @@ def report_reconciliation(records: DataFrame, window: WindowMode = WindowMode.TR
     """Per folder of site reports: what a daily load at midnight makes of its messages, and the rows it stores."""
     in_window = in_day_window("event_time", hour_start("load_hour"), window)
     return (
-        derive(with_served_day(records), elements=f"CASE WHEN {in_window} THEN size({plugin_elements('plugins')}) END")
+        with_served_day(records)
+        .withColumn("elements", F.when(in_window, F.size(plugin_elements("plugins"))))
         .groupBy("year", "month", "day")
         .agg(
-            *named(
-                messages="count(*)",
-                rejected=f"count_if({IS_REJECTED})",
-                outside_window="count(event_time) - count(elements)",
-                empty_plugin_list="count_if(elements = 0)",
-                loaded="count_if(elements > 0)",
-                stored_rows="coalesce(sum(elements), 0)",
-            )
+            F.count("*").alias("messages"),
+            F.count_if(is_rejected()).alias("rejected"),
+            (F.count("event_time") - F.count("elements")).alias("outside_window"),
+            F.count_if(F.col("elements") == 0).alias("empty_plugin_list"),
+            F.count_if(F.col("elements") > 0).alias("loaded"),
+            F.sum(F.zeroifnull("elements")).alias("stored_rows"),
         )
     )
 
@@ -75,29 +73,31 @@ def folder_lag(records: DataFrame) -> DataFrame:
 
     Where the two differ, the loads succeed and store next to nothing of the feed.
     """
-    dated = derive(records.where("event_time IS NOT NULL"), folder_date=date_of_hour(FOLDER_START))
+    seen_lag = F.datediff("event_date", "folder_date")
     return (
-        dated.groupBy("feed", "folder_date", "lag_days", *named(event_date=local_date("event_time")))
-        .agg(*named(records="count(*)"))
-        .groupBy("feed", "folder_date", *named(assumed_lag_days="lag_days"))
+        records.where("event_time IS NOT NULL")
+        .withColumns({"folder_date": date_of_hour(folder_start()), "event_date": local_date("event_time")})
+        .groupBy("feed", "folder_date", "lag_days", "event_date")
+        .count()
+        .groupBy("feed", "folder_date", F.col("lag_days").alias("assumed_lag_days"))
         .agg(
-            *named(
-                usual_lag_days="min_by(datediff(event_date, folder_date), struct(-records, event_date))",
-                records="sum(records)",
-                usual_share="max(records) / sum(records)",
-            )
+            F.min_by(seen_lag, F.struct(-F.col("count"), "event_date")).alias("usual_lag_days"),
+            F.sum("count").alias("records"),
+            (F.max("count") / F.sum("count")).alias("usual_share"),
         )
     )
 
 
 def hour_overlap(records: DataFrame) -> DataFrame:
     """Per feed and hour: what a truncated window takes on time, takes early, and shares with the hour before."""
-    taken = derive(assign_hours(records, WindowMode.TRUNCATED), early=f"load_hour > {hour_number('event_time')}")
-    return taken.groupBy("feed", "job_id").agg(
-        *named(
-            own_rows="count_if(NOT early)",
-            early_rows="count_if(early)",
-            doubled_rows=f"count_if(early AND {in_own_folder()})",
+    early = F.col("load_hour") > hour_number("event_time")
+    return (
+        assign_hours(records, WindowMode.TRUNCATED)
+        .groupBy("feed", "job_id")
+        .agg(
+            F.count_if(~early).alias("own_rows"),
+            F.count_if(early).alias("early_rows"),
+            F.count_if(early & in_own_folder()).alias("doubled_rows"),
         )
     )
 
@@ -106,17 +106,17 @@ def missing_folders(source: FeedSource, start: str | datetime, end: str | dateti
     """One row per request feed and whole hour before ``end`` whose load would not find its folder."""
     start = parse_process_time(start)
     hours = hours_from(start, parse_process_time(end))
-    folders = ", ".join(
-        f"struct({literal(feed.name)} AS feed, {folder_path('load_hour', feed.levels, feed.lag_days)} AS folder)"
+    folders = [
+        F.struct(F.lit(feed.name).alias("feed"), folder_path("load_hour", feed.levels, feed.lag_days).alias("folder"))
         for feed in source.request_feeds
-    )
+    ]
     needed = (
         source.spark.range(len(hours))
-        .selectExpr(f"{hour_number(literal(start))} + id AS load_hour")
-        .selectExpr(f"{hour_label('load_hour')} AS job_id", f"inline(array({folders}))")
+        .select((hour_number(F.lit(start)) + F.col("id")).alias("load_hour"))
+        .select(hour_label("load_hour").alias("job_id"), F.inline(F.array(*folders)))
     )
     present = union_all(
-        derive(source.present_folders(feed, {feed.folder_for(hour) for hour in hours}), feed=literal(feed.name))
+        source.present_folders(feed, {feed.folder_for(hour) for hour in hours}).withColumn("feed", F.lit(feed.name))
         for feed in source.request_feeds
     )
     return needed.join(present, ["feed", "folder"], "left_anti").select("feed", "job_id", "folder")
@@ -124,12 +124,12 @@ def missing_folders(source: FeedSource, start: str | datetime, end: str | dateti
 
 def delivery_lag(records: DataFrame) -> DataFrame:
     """Per message feed and day: how long events took to reach the queue, and how many missed their hour."""
-    lags = records.where("event_time IS NOT NULL").selectExpr(
+    lags = records.where("event_time IS NOT NULL").select(
         "feed",
-        f"{local_date('received_at')} AS received_day",
-        "unix_millis(received_at) - unix_millis(event_time) AS lag_ms",
-        f"{hour_number('received_at')} > {hour_number('event_time')} AS too_late",
+        local_date("received_at").alias("received_day"),
+        millis_between("received_at", "event_time").alias("lag_ms"),
+        (hour_number("received_at") > hour_number("event_time")).alias("after_hour_end"),
     )
     keys, percents = ["feed", "received_day"], {"p50_ms": 50, "p99_ms": 99}
-    spread = exact_percentiles(materialize_as_table(lags), keys, "lag_ms", percents, after_hour_end="too_late")
+    spread = exact_percentiles(materialize_as_table(lags), keys, "lag_ms", percents, flags=["after_hour_end"])
     return spread.withColumnsRenamed({"row_count": "events", "greatest": "max_ms"})

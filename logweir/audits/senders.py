@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal, named
 from logweir.functions.times import hour_number, hour_start, local_date
-from logweir.operators.columns import derive, union_all
-from logweir.operators.windows import hours_late, in_own_folder
+from logweir.operators.columns import union_all
+from logweir.operators.windows import first_hour_served
 from logweir.scratch import materialize
 from logweir.sources import FeedSource
 from logweir.sources.feeds import MESSAGE_FEEDS, MessageFeed
@@ -19,24 +19,20 @@ def clock_errors(records: DataFrame, min_hours_ahead: int = 2, min_days_behind:
     A message arrives when the queue gets it, and a log entry in the hour of its folder. No delay explains a
     request from the future or from a year ago. The loads drop such requests or store them in the wrong hour.
     """
-    own_hour = hour_number("event_time")
-    arrived = derive(
-        records.where("event_time IS NOT NULL"),
-        arrival=f"coalesce({hour_number('received_at')}, {own_hour} + if({in_own_folder()}, 0, {hours_late()}))",
-    )
-    ahead, behind = f"(lead_hours >= {min_hours_ahead})", f"(lead_hours <= {-24 * min_days_behind})"
+    arrival, lead_hours = F.col("arrival"), F.col("lead_hours")
+    ahead, behind = lead_hours >= min_hours_ahead, lead_hours <= -24 * min_days_behind
     return (
-        derive(arrived, lead_hours=f"{own_hour} - arrival")
+        records.where("event_time IS NOT NULL")
+        .withColumn("arrival", F.coalesce(hour_number("received_at"), first_hour_served()))
+        .withColumn("lead_hours", hour_number("event_time") - arrival)
         .groupBy("feed", "hostname")
         .agg(
-            *named(
-                requests="count(*)",
-                ahead=f"count_if({ahead})",
-                behind=f"count_if({behind})",
-                most_hours_ahead=f"max(lead_hours) FILTER (WHERE {ahead})",
-                first_wrong=hour_start(f"min(arrival) FILTER (WHERE {ahead} OR {behind})"),
-                last_wrong=hour_start(f"max(arrival) FILTER (WHERE {ahead} OR {behind})"),
-            )
+            F.count("*").alias("requests"),
+            F.count_if(ahead).alias("ahead"),
+            F.count_if(behind).alias("behind"),
+            F.max(F.when(ahead, lead_hours)).alias("most_hours_ahead"),
+            hour_start(F.min(F.when(ahead | behind, arrival))).alias("first_wrong"),
+            hour_start(F.max(F.when(ahead | behind, arrival))).alias("last_wrong"),
         )
         .where("ahead + behind > 0")
     )
@@ -44,11 +40,12 @@ def clock_errors(records: DataFrame, min_hours_ahead: int = 2, min_days_behind:
 
 def _deliveries(source: FeedSource, feed: MessageFeed) -> DataFrame:
     """Each delivery with a ``digest`` of its payload, or null if the payload names no time and so may recur anyway."""
-    return source.read(feed).selectExpr(
-        f"{literal(feed.name)} AS feed",
+    names_time = F.col("json").contains(feed.keys["event_time"])
+    return source.read(feed).select(
+        F.lit(feed.name).alias("feed"),
         "message_id",
-        f"{local_date('received_at')} AS received_day",
-        f"CASE WHEN contains(json, {literal(feed.keys['event_time'])}) THEN unhex(sha2(json, 256)) END AS digest",
+        local_date("received_at").alias("received_day"),
+        F.when(names_time, F.unhex(F.sha2("json", 256))).alias("digest"),
     )
 
 
@@ -58,20 +55,18 @@ def repeated_messages(source: FeedSource) -> DataFrame:
     The queue's redeliveries keep their ``message_id``. A sender's retries repeat the payload under a new one.
     """
     deliveries = union_all(_deliveries(source, feed) for feed in MESSAGE_FEEDS)
-    messages = materialize(deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)")))
+    messages = materialize(deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries")))
     originals = (
         messages.where("digest IS NOT NULL")
-        .groupBy("feed", *named(original="digest"))
-        .agg(*named(received_day="min_by(received_day, message_id)"))
+        .groupBy("feed", F.col("digest").alias("original"))
+        .agg(F.min_by("received_day", "message_id").alias("received_day"))
     )
     return (
         union_all([messages, originals])
         .groupBy("feed", "received_day")
         .agg(
-            *named(
-                deliveries="sum(deliveries)",
-                redeliveries="sum(deliveries - 1)",
-                retries="count(digest) - count(original)",
-            )
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+            (F.count("digest") - F.count("original")).alias("retries"),
         )
     )

@@ -1,6 +1,17 @@
-"""Builders of Spark SQL expressions.
+"""Column expressions for times, numbers, JSON, URLs and plugin lists.
 
-Each takes column names or other expressions as text and returns text, for use in ``selectExpr``, ``where``,
-``F.expr`` or ``spark.sql``. Text reaches the JVM in one call, where the same expression made of ``Column``
-operators takes hundreds. No expression depends on the session's time zone, and none raises on bad data.
+Like Spark's own functions they take columns or column names. None depends on the session's time zone, and none
+raises on bad data.
 """
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """A column, given as such or by name."""
+    return F.col(value) if isinstance(value, str) else value

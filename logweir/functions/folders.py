@@ -3,30 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logweir.functions import ColumnOrName
 from logweir.functions.times import date_of_hour, hour_of_day
 
-# The numbered hour at which a row's folder starts, or null if the folder names no real date and hour.
-# ``hour`` is null in the rows of a day folder.
-FOLDER_START = """CASE
-    WHEN year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND day BETWEEN 1 AND 31
-        AND coalesce(hour, 0) BETWEEN 0 AND 23
-    THEN unix_date(try_cast(concat_ws('-', lpad(year, 4, '0'), month, day) AS date)) * 24L + coalesce(hour, 0)
-    END"""
+
+def folder_start() -> Column:
+    """The numbered hour at which a row's folder starts, or null if the folder names no real date and hour.
+
+    ``hour`` is null in the rows of a day folder.
+    """
+    hour = F.coalesce("hour", F.lit(0))
+    date = F.concat_ws("-", F.lpad("year", 4, "0"), "month", "day").try_cast("date")
+    return F.when(F.col("year").between(1, 9999) & hour.between(0, 23), F.unix_date(date).cast("bigint") * 24 + hour)
 
 
-def folder_values(hour: str, lag_days: str | int = 0) -> dict[str, str]:
+def folder_values(hour: ColumnOrName, lag_days: ColumnOrName | int = 0) -> dict[str, Column]:
     """Year, month, day and hour of the folder for an hour, in a feed that files it ``lag_days`` back."""
-    date = f"date_sub({date_of_hour(hour)}, {lag_days})"
-    return {"year": f"year({date})", "month": f"month({date})", "day": f"day({date})", "hour": hour_of_day(hour)}
+    date = F.date_sub(date_of_hour(hour), lag_days)
+    return {"year": F.year(date), "month": F.month(date), "day": F.day(date), "hour": hour_of_day(hour)}
 
 
-def path_of(values: Mapping[str, str]) -> str:
+def path_of(values: Mapping[str, ColumnOrName]) -> Column:
     """The unpadded path that some folder values spell."""
-    return "(" + " || '/' || ".join(f"'{level}=' || {value}" for level, value in values.items()) + ")"
+    levels = [F.concat(F.lit(f"{level}="), value) for level, value in values.items()]
+    return reduce(lambda above, below: F.concat(above, F.lit("/"), below), levels)
 
 
-def folder_path(hour: str, levels: Sequence[str], lag_days: int = 0) -> str:
+def folder_path(hour: ColumnOrName, levels: Sequence[str], lag_days: ColumnOrName | int = 0) -> Column:
     """The path of the folder for an hour, down to the given levels."""
     values = folder_values(hour, lag_days)
     return path_of({level: values[level] for level in levels})

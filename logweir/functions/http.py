@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from logweir.functions.sql import matches
-from logweir.functions.urls import has_site, is_page, url_path, url_site
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logweir.functions import ColumnOrName, as_column, urls
 
 # Words by which robots name themselves in their user agent.
 ROBOT_WORDS = ("bot", "crawl", "spider")
@@ -12,29 +14,73 @@ ROBOT_WORDS = ("bot", "crawl", "spider")
 _LOGIN_PATH = r"(?i)/wp-login\.php\z"
 _IPV4 = r"\A\d{1,3}(?:\.\d{1,3}){3}\z"
 
-SITE = url_site("uri_request")
-HAS_SITE = has_site("uri_request")
-PATH = url_path("uri_request")
 
-# Servers log an unknown size as negative or null. Both count as 0.
-BYTES_SERVED = "greatest(response_size, 0)"
+def site() -> Column:
+    """The requested site, named ``site``."""
+    return urls.url_site("uri_request").alias("site")
+
+
+def path() -> Column:
+    """The requested path, named ``path``."""
+    return urls.url_path("uri_request").alias("path")
+
+
+def has_site() -> Column:
+    """Whether the requested site is known."""
+    return urls.has_site("uri_request")
+
+
+def has_client_and_site() -> Column:
+    """Whether it is known who asked for which site."""
+    return F.col("client_ip").isNotNull() & has_site()
+
+
+def bytes_served() -> Column:
+    """The size of the response. Servers log an unknown size as negative or null, and both count as 0."""
+    return F.greatest("response_size", F.lit(0))
+
+
+def has_status(code: int) -> Column:
+    """Whether the response has a given code."""
+    return F.col("response_code") == code
+
+
+def is_client_error() -> Column:
+    """Whether the response has a code from 400 to 499."""
+    return F.col("response_code").between(400, 499)
+
+
+def is_server_error() -> Column:
+    """Whether the response has a code from 500 to 599."""
+    return F.col("response_code").between(500, 599)
+
+
+def status_class() -> Column:
+    """The first digit of a response code from 100 to 599; null for any other."""
+    code = F.col("response_code")
+    return F.when(code.between(100, 599), (code / 100).cast("int"))
+
+
+def is_successful_get() -> Column:
+    """Whether a GET was answered with 200."""
+    return (F.col("method") == "GET") & has_status(200)
+
 
-IS_CLIENT_ERROR = "(response_code BETWEEN 400 AND 499)"
-IS_SERVER_ERROR = "(response_code BETWEEN 500 AND 599)"
-STATUS_CLASS = "CASE WHEN response_code BETWEEN 100 AND 599 THEN int(response_code div 100) END"
+def is_page_view() -> Column:
+    """Whether a request is a successful GET of something other than an asset, on a known site."""
+    return is_successful_get() & urls.is_page("uri_request")
 
-# A successful GET of something other than an asset, on a known site.
-IS_PAGE_VIEW = f"(method = 'GET' AND response_code = 200 AND {is_page('uri_request')})"
 
-# A known client posting to the login page of a known site, with whatever result.
-IS_LOGIN_ATTEMPT = f"(method = 'POST' AND client_ip IS NOT NULL AND {HAS_SITE} AND {matches(PATH, _LOGIN_PATH)})"
+def is_login_attempt() -> Column:
+    """Whether a known client posts to the login page of a known site, with whatever result."""
+    return (F.col("method") == "POST") & has_client_and_site() & path().rlike(_LOGIN_PATH)
 
 
-def names_a_robot(user_agent: str) -> str:
+def names_a_robot(user_agent: ColumnOrName) -> Column:
     """Whether a user agent holds one of ``ROBOT_WORDS`` in any case; false for null."""
-    return f"coalesce({matches(f'lower({user_agent})', '|'.join(ROBOT_WORDS))}, false)"
+    return F.coalesce(F.lower(user_agent).rlike("|".join(ROBOT_WORDS)), F.lit(False))
 
 
-def mask_address(address: str) -> str:
+def mask_address(address: ColumnOrName) -> Column:
     """An IPv4 address with its last group set to 0. Any other text might identify a client and becomes null."""
-    return f"CASE WHEN {matches(address, _IPV4)} THEN concat(substring_index({address}, '.', 3), '.0') END"
+    return F.when(as_column(address).rlike(_IPV4), F.concat(F.substring_index(address, ".", 3), F.lit(".0")))

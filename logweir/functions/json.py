@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
-from logweir.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from logweir.functions import ColumnOrName
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark's names for the types of a variant. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
-def parse_document(text: str, data_type: str) -> str:
+
+def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     On its own ``from_json`` ignores whatever follows the first value, and cannot tell ``{}`` from a
     broken object. Read as the first item of a two-item list, the value has to end where the text ends.
     """
-    items = f"from_json(concat('[', {text}, ',null]'), {literal(f'array<{data_type}>')}, {_STANDARD_JSON})"
-    return f"get(get(filter(array({items}), items -> size(items) = 2), 0), 0)"
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
+    # A filter tests the list and passes it on with a single parse, where ``when`` would parse twice.
+    checked = F.get(F.filter(F.array(items), lambda parsed: F.size(parsed) == 2), 0)
+    return F.get(checked, 0)
 
 
-def parse_batch(text: str, object_type: str) -> str:
+def parse_batch(text: ColumnOrName, object_type: str) -> Column:
     """Parse a JSON array of objects. A bare object is a batch of one, and any other payload gives null.
 
     An element that is no object becomes null and spares its neighbours. That needs a second, untyped
     parse, which only the few payloads that fail the typed one pay for.
     """
     bare = parse_document(text, object_type)
-    return f"""coalesce(
-        {parse_document(text, f"array<{object_type}>")},
-        try_cast({parse_document(text, "array<variant>")} AS array<{object_type}>),
-        CASE WHEN {bare} IS NOT NULL THEN array({bare}) END)"""
+    return F.coalesce(
+        parse_document(text, f"array<{object_type}>"),
+        parse_document(text, "array<variant>").try_cast(f"array<{object_type}>"),
+        F.when(bare.isNotNull(), F.array(bare)),
+    )
 
 
-def json_type(value: str) -> str:
+def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, spark_type), F.when(F.isnotnull(value), "number"))

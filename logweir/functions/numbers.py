@@ -6,38 +6,43 @@ digits of a large count, and going through a decimal would turn 0.999... into 1.
 
 from __future__ import annotations
 
-from logweir.functions.sql import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logweir.functions import ColumnOrName, as_column
 
 _PLAIN_NUMBER = r"\A[+-]?\d+(?:\.\d*)?\z"
-_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# Its groups are the sign, the digits before and after the point, and the exponent.
+_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
 # Appending this many zeros overflows 64 bits, so a greater exponent need not be spelled out.
 _ZEROS_TO_OVERFLOW = 20
 
 
-def is_number(text: str) -> str:
+def is_number(text: ColumnOrName) -> Column:
     """Whether text is a decimal number, with optional sign, fraction and exponent."""
-    return matches(text, _NUMBER)
+    return as_column(text).rlike(_NUMBER)
 
 
-def _digits_and_point(text: str) -> tuple[str, str]:
-    """A number's digits, and how many places lie before the point once the exponent is applied."""
-    unified = f"replace({text}, 'E', 'e')"
-    mantissa = f"trim(LEADING '+-' FROM substring_index({unified}, 'e', 1))"
-    exponent = f"if(contains({unified}, 'e'), try_cast(substring_index({unified}, 'e', -1) AS double), 0)"
-    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
-    return f"replace({mantissa}, '.')", f"int(greatest(0, least({point}, length({text}) + {_ZEROS_TO_OVERFLOW})))"
+def _sign_digits_and_point(text: Column) -> tuple[Column, Column, Column]:
+    """A number's sign, its digits, and how many places lie before the point once the exponent is applied."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    bounded = F.greatest(F.lit(0), F.least(point, F.length(text) + _ZEROS_TO_OVERFLOW))
+    return sign, F.concat(whole, fraction), bounded.cast("int")
 
 
-def whole_number(text: str, data_type: str) -> str:
+def whole_number(text: ColumnOrName, data_type: str) -> Column:
     """The whole part of a number as ``int`` or ``bigint``; null for other text and for overflow."""
-    digits, point = _digits_and_point(text)
-    return f"""try_cast(CASE
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN substring_index({text}, '.', 1)
-        WHEN {is_number(text)} THEN concat(if(startswith({text}, '-'), '-0', '0'), rpad({digits}, {point}, '0'))
-        END AS {data_type})"""
+    text = as_column(text)
+    sign, digits, point = _sign_digits_and_point(text)
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1))
+        .when(is_number(text), F.concat(sign, F.lit("0"), F.rpad(digits, point, "0")))
+        .try_cast(data_type)
+    )
 
 
-def has_fraction(text: str) -> str:
+def has_fraction(text: ColumnOrName) -> Column:
     """Whether a number has a non-zero fraction, which ``whole_number`` drops."""
-    digits, point = _digits_and_point(text)
-    return matches(f"substr({digits}, {point} + 1)", "[1-9]")
+    _, digits, point = _sign_digits_and_point(as_column(text))
+    return F.substr(digits, point + 1).rlike("[1-9]")

@@ -6,49 +6,57 @@ plugin's slot (``pnum``) and name (``pname``), or just the name, in which case t
 
 from __future__ import annotations
 
-from logweir.functions.sql import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from logweir.functions import ColumnOrName, as_column
+
+_OBJECT = "map<string, variant>"
 # How Spark names the type of a JSON string or integer.
 _STRING_OR_INTEGER = r"\A(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))\z"
 
 
-def _member(value: str, name: str) -> str:
-    return f"try_variant_get({value}, '$.{name}', 'string')"
+def _member(value: Column, name: str, if_bare_name: Column) -> Column:
+    is_bare_name = F.schema_of_variant(value).rlike(_STRING_OR_INTEGER)
+    return F.coalesce(F.try_variant_get(value, f"$.{name}", "string"), F.when(is_bare_name, if_bare_name))
 
 
-def _is_bare_name(value: str) -> str:
-    return matches(f"schema_of_variant({value})", _STRING_OR_INTEGER)
+def _name(value: Column) -> Column:
+    return _member(value, "pname", if_bare_name=value.cast("string"))
 
 
-def _name(value: str) -> str:
-    return f"coalesce({_member(value, 'pname')}, CASE WHEN {_is_bare_name(value)} THEN string({value}) END)"
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(_member(value, "pnum", if_bare_name=key).alias("pnum"), _name(value).alias("pname"))
 
 
-def lists_plugins(plugins: str) -> str:
+def lists_plugins(plugins: ColumnOrName) -> Column:
     """Whether a report says anything about plugins: its value is an array or an object, even an empty one."""
-    return f"""(try_cast({plugins} AS array<variant>) IS NOT NULL
-        OR try_cast({plugins} AS map<string, variant>) IS NOT NULL)"""
+    plugins = as_column(plugins)
+    return plugins.try_cast("array<variant>").isNotNull() | plugins.try_cast(_OBJECT).isNotNull()
 
 
-def plugin_elements(plugins: str) -> str:
+def plugin_elements(plugins: ColumnOrName) -> Column:
     """The elements of an array, or else the value itself, each as a map, or null if it is no object."""
-    return f"""coalesce(
-        try_cast({plugins} AS array<map<string, variant>>), array(try_cast({plugins} AS map<string, variant>)))"""
+    plugins = as_column(plugins)
+    return F.coalesce(plugins.try_cast(f"array<{_OBJECT}>"), F.array(plugins.try_cast(_OBJECT)))
 
 
-def plugin_map(element: str) -> str:
+def plugin_map(element: ColumnOrName) -> Column:
     """One of ``plugin_elements`` as a map from key to ``pnum`` and ``pname``."""
-    slot = f"coalesce({_member('value', 'pnum')}, CASE WHEN {_is_bare_name('value')} THEN key END)"
-    return f"transform_values({element}, (key, value) -> named_struct('pnum', {slot}, 'pname', {_name('value')}))"
+    return F.transform_values(element, _entry)
 
 
-def plugin_set(plugins: str) -> str:
+def plugin_set(plugins: ColumnOrName) -> Column:
     """The distinct plugin names of a report, sorted."""
-    values = f"flatten(transform(array_compact({plugin_elements(plugins)}), element -> map_values(element)))"
-    return f"sort_array(array_distinct(array_compact(transform({values}, value -> {_name('value')}))))"
+    values = F.flatten(F.transform(F.array_compact(plugin_elements(plugins)), F.map_values))
+    return F.sort_array(F.array_distinct(F.array_compact(F.transform(values, _name))))
 
 
-def sorted_entries(plugins_map: str) -> str:
+def sorted_entries(plugins_map: ColumnOrName) -> Column:
     """A ``plugin_map`` as its entries sorted by key. Unlike maps, these can be compared and grouped."""
-    entry = "named_struct('plugin_key', entry.key, 'pnum', entry.value.pnum, 'pname', entry.value.pname)"
-    return f"sort_array(transform(map_entries({plugins_map}), entry -> {entry}))"
+
+    def flat(entry: Column) -> Column:
+        members = [entry["value"][name].alias(name) for name in ("pnum", "pname")]
+        return F.struct(entry["key"].alias("plugin_key"), *members)
+
+    return F.sort_array(F.transform(F.map_entries(plugins_map), flat))

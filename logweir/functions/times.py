@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from datetime import time, timedelta
 
-from logweir.functions.sql import extract, literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logweir.functions import ColumnOrName, as_column
 from logweir.periods import DAY, HOUR, PROCESS_TIME_PATTERN, fleet_zone
 
 # Spark's cast is lenient (it reads "13:05:00" as today), so each parser checks the shape first.
@@ -19,8 +22,6 @@ _ISO_WITHOUT_OFFSET = _ISO_TIME + r"\z"
 _SERVER_TIME = _DATE + r" \d\d:\d\d:\d\d\z"
 _PROCESS_TIME = rf"\A{PROCESS_TIME_PATTERN}\z"
 
-_EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def millis(length: timedelta) -> int:
     """A length of time in whole milliseconds."""
@@ -32,94 +33,104 @@ def offset_millis() -> int:
     return millis(fleet_zone().utcoffset(None))
 
 
-def _local_offset() -> str:
-    return literal(time(tzinfo=fleet_zone()).strftime("%z"))
+def _local_offset() -> Column:
+    return F.lit(time(tzinfo=fleet_zone()).strftime("%z"))
+
 
+def _epoch_wall_clock() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
-def parse_iso_timestamp(text: str) -> str:
+
+def parse_iso_timestamp(text: ColumnOrName) -> Column:
     """Read ISO 8601 date and time, cut to milliseconds. No offset means local; unreadable gives null."""
-    zoned = f"""CASE WHEN {matches(text, _ISO_WITH_OFFSET)} THEN {text}
-        WHEN {matches(text, _ISO_WITHOUT_OFFSET)} THEN concat({text}, {_local_offset()}) END"""
-    return f"timestamp_millis(unix_millis(try_cast({zoned} AS timestamp)))"
+    text = as_column(text)
+    as_local = F.concat(text, _local_offset())
+    zoned = F.when(text.rlike(_ISO_WITH_OFFSET), text).when(text.rlike(_ISO_WITHOUT_OFFSET), as_local)
+    return F.timestamp_millis(F.unix_millis(zoned.try_cast("timestamp")))
 
 
-def parse_local_timestamp(text: str) -> str:
+def parse_local_timestamp(text: ColumnOrName) -> Column:
     """Read local time written exactly as yyyy-MM-dd HH:mm:ss; unreadable gives null."""
+    text = as_column(text)
     # Subtracting the offset costs about half of what appending it to the text would.
-    wall_clock = f"try_cast(CASE WHEN {matches(text, _SERVER_TIME)} THEN {text} END AS timestamp_ntz)"
-    seconds = f"bigint(cast({wall_clock} - {_EPOCH_WALL_CLOCK} AS INTERVAL SECOND))"
-    return f"timestamp_millis({seconds} * 1000 - ({offset_millis()}))"
+    wall_clock = F.when(text.rlike(_SERVER_TIME), text).try_cast("timestamp_ntz")
+    seconds = (wall_clock - _epoch_wall_clock()).cast("interval second").cast("bigint")
+    return F.timestamp_millis(seconds * 1000 - offset_millis())
 
 
-def parse_process_timestamp(text: str) -> str:
+def parse_process_timestamp(text: ColumnOrName) -> Column:
     """Read yyyy-MM-dd HH:mm with an optional offset such as " -0700"; unreadable gives null."""
-    offset = f"coalesce(nullif({extract(text, _PROCESS_TIME, 2)}, ''), {_local_offset()})"
-    zoned = f"concat({extract(text, _PROCESS_TIME, 1)}, ':00', {offset})"
-    return f"try_cast(CASE WHEN {matches(text, _PROCESS_TIME)} THEN {zoned} END AS timestamp)"
+    clock, offset = (F.nullif(F.regexp_extract(text, _PROCESS_TIME, group), F.lit("")) for group in (1, 2))
+    return F.concat(clock, F.lit(":00"), F.coalesce(offset, _local_offset())).try_cast("timestamp")
+
+
+def millis_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Elapsed time in milliseconds."""
+    return F.unix_millis(later) - F.unix_millis(earlier)
 
 
-def whole_units_between(later: str, earlier: str, unit: timedelta) -> str:
+def whole_units_between(later: ColumnOrName, earlier: ColumnOrName, unit: timedelta) -> Column:
     """Elapsed time in whole units, cut toward zero: 59 seconds early is 0 minutes, not -1."""
-    return f"((unix_millis({later}) - unix_millis({earlier})) div {millis(unit)})"
+    return (millis_between(later, earlier) / millis(unit)).cast("bigint")
 
 
-def shifted(instant: str, length: timedelta) -> str:
+def shifted(instant: ColumnOrName, length: timedelta) -> Column:
     """An instant moved by elapsed time. Adding an interval would follow the session's wall clock instead."""
-    return f"timestamp_millis(unix_millis({instant}) + {millis(length)})"
+    return F.timestamp_millis(F.unix_millis(instant) + millis(length))
 
 
-def slot_number(instant: str, length: timedelta) -> str:
+def slot_number(instant: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that holds an instant, when the local clock is cut into equal slots."""
-    return f"floor((unix_millis({instant}) + {offset_millis()}) / {millis(length)})"
+    return F.floor((F.unix_millis(instant) + offset_millis()) / millis(length))
 
 
-def slot_start(number: str, length: timedelta) -> str:
+def slot_start(number: ColumnOrName, length: timedelta) -> Column:
     """The instant at which a numbered slot starts."""
-    return f"timestamp_millis(({number}) * {millis(length)}L - ({offset_millis()}))"
+    return F.timestamp_millis(as_column(number).cast("bigint") * millis(length) - offset_millis())
 
 
-def hour_number(instant: str) -> str:
+def hour_number(instant: ColumnOrName) -> Column:
     """The number of the local hour that holds an instant."""
     return slot_number(instant, HOUR)
 
 
-def hour_start(hour: str) -> str:
+def hour_start(hour: ColumnOrName) -> Column:
     """The instant at which a numbered hour starts."""
     return slot_start(hour, HOUR)
 
 
-def local_date(instant: str) -> str:
+def local_date(instant: ColumnOrName) -> Column:
     """The local calendar date of an instant."""
-    return f"date_from_unix_date({slot_number(instant, DAY)})"
+    return F.date_from_unix_date(slot_number(instant, DAY))
 
 
-def date_of_hour(hour: str) -> str:
+def date_of_hour(hour: ColumnOrName) -> Column:
     """The local calendar date of a numbered hour."""
-    return f"date_from_unix_date(floor(({hour}) / 24))"
+    return F.date_from_unix_date(F.floor(as_column(hour) / 24))
 
 
-def hour_of_day(hour: str) -> str:
+def hour_of_day(hour: ColumnOrName) -> Column:
     """The clock hour, 0 to 23, of a numbered hour."""
-    return f"int(pmod({hour}, 24))"
+    return F.pmod(hour, 24).cast("int")
 
 
-def _date_digits(date: str) -> str:
-    return f"(year({date}) * 10000L + month({date}) * 100 + day({date}))"
+def _date_digits(date: ColumnOrName) -> Column:
+    return F.year(date).cast("bigint") * 10000 + F.month(date) * 100 + F.day(date)
 
 
-def day_label(date: str) -> str:
+def day_label(date: ColumnOrName) -> Column:
     """A date as yyyyMMdd."""
-    return f"lpad(string({_date_digits(date)}), 8, '0')"
+    return F.lpad(_date_digits(date), len("yyyyMMdd"), "0")
 
 
-def hour_label(hour: str) -> str:
+def hour_label(hour: ColumnOrName) -> Column:
     """A numbered hour as yyyyMMddHH."""
-    return f"lpad(string({_date_digits(date_of_hour(hour))} * 100 + {hour_of_day(hour)}), 10, '0')"
+    return F.lpad(_date_digits(date_of_hour(hour)) * 100 + hour_of_day(hour), len("yyyyMMddHH"), "0")
 
 
-def format_local(instant: str) -> str:
+def format_local(instant: ColumnOrName) -> Column:
     """An instant as local yyyy-MM-dd HH:mm:ss.SSS."""
     # Spark omits trailing zeros of the fraction. One microsecond more keeps them, and is cut off again.
-    micros = f"(unix_millis({instant}) + {offset_millis()}) * 1000 + 1"
-    wall_clock = f"timestampadd(MICROSECOND, {micros}, {_EPOCH_WALL_CLOCK})"
-    return f"substr(string({wall_clock}), 1, {len('yyyy-MM-dd HH:mm:ss.SSS')})"
+    micros = (F.unix_millis(instant) + offset_millis()) * 1000 + 1
+    wall_clock = F.timestamp_add("MICROSECOND", micros, _epoch_wall_clock())
+    return wall_clock.cast("string").substr(1, len("yyyy-MM-dd HH:mm:ss.SSS"))

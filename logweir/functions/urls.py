@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from logweir.functions.sql import extract, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logweir.functions import ColumnOrName, as_column
 
 # Files that a page pulls in, as opposed to pages.
 ASSET_EXTENSIONS = ("css", "js", "png", "jpg", "gif", "ico", "woff")
@@ -17,31 +20,31 @@ _ASSET_ENDING = rf"\.(?i:{'|'.join(ASSET_EXTENSIONS)})"
 _NAMES_PAGE = rf"{_NAMES_SITE}[^/?#]*+(?:(?!/)|[^?#]*+(?<!{_ASSET_ENDING}))"
 
 
-def has_site(url: str) -> str:
+def has_site(url: ColumnOrName) -> Column:
     """Whether a URL names a site. Cheaper in a filter than testing ``url_site`` for null."""
-    return matches(url, _NAMES_SITE)
+    return as_column(url).rlike(_NAMES_SITE)
 
 
-def url_site(url: str) -> str:
+def url_site(url: ColumnOrName) -> Column:
     """The lower-cased host of an http or https URL, without its port; null if there is none."""
-    return f"nullif(lower({extract(url, _SITE)}), '')"
+    return F.nullif(F.lower(F.regexp_extract(url, _SITE, 1)), F.lit(""))
 
 
-def url_path(url: str) -> str:
+def url_path(url: ColumnOrName) -> Column:
     """The path of a URL or of a bare request target; ``/`` if it is empty."""
-    return f"coalesce(nullif({extract(url, _PATH)}, ''), if({url} IS NULL, NULL, '/'))"
+    return F.coalesce(F.nullif(F.regexp_extract(url, _PATH, 1), F.lit("")), F.when(F.isnotnull(url), "/"))
 
 
-def url_query(url: str) -> str:
+def url_query(url: ColumnOrName) -> Column:
     """What follows the first ``?``, up to any fragment; null without a ``?``."""
-    return f"CASE WHEN {matches(url, _QUERY)} THEN {extract(url, _QUERY)} END"
+    return F.when(as_column(url).rlike(_QUERY), F.regexp_extract(url, _QUERY, 1))
 
 
-def is_asset(path: str) -> str:
+def is_asset(path: ColumnOrName) -> Column:
     """Whether a path ends, in any case, in one of ``ASSET_EXTENSIONS``."""
-    return matches(path, _ASSET_ENDING + r"\z")
+    return as_column(path).rlike(_ASSET_ENDING + r"\z")
 
 
-def is_page(url: str) -> str:
+def is_page(url: ColumnOrName) -> Column:
     """Whether a URL names a site and its path is no asset, in one pass over the text."""
-    return matches(url, _NAMES_PAGE)
+    return as_column(url).rlike(_NAMES_PAGE)

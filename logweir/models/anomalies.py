@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from logweir.functions.http import BYTES_SERVED, IS_CLIENT_ERROR, IS_SERVER_ERROR, SITE
-from logweir.functions.sql import literal, named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logweir.functions import http
 from logweir.functions.times import hour_number
 from logweir.functions.urls import has_site
 from logweir.models.scaling import fit_scales
-from logweir.operators.columns import derive
 from logweir.scratch import materialize
 
 INPUT_COLUMNS = ("client_ip", "uri_request", "method", "response_code", "response_size", "referrer")
 
-# Kinds of request of which a high share is suspicious.
-_SUSPECT_REQUESTS = {
-    "client_errors": IS_CLIENT_ERROR,
-    "server_errors": IS_SERVER_ERROR,
-    "posts": "method = 'POST'",
-    "other_methods": "method NOT IN ('GET', 'POST')",
-    "no_referrer": f"NOT coalesce({has_site('referrer')}, false)",
-}
 _VOLUMES = ("requests", "total_bytes", "sites", "active_hours", "busiest_site_hour")
 
 # Shares start from this many imagined usual requests, so that one failed request out of one is no alarm.
 _PRIOR_REQUESTS = 5
 
 
-def _client_behaviour(requests: DataFrame) -> DataFrame:
+def _suspect_requests() -> dict[str, Column]:
+    """Kinds of request of which a high share is suspicious."""
+    return {
+        "client_errors": http.is_client_error(),
+        "server_errors": http.is_server_error(),
+        "posts": F.col("method") == "POST",
+        "other_methods": ~F.col("method").isin("GET", "POST"),
+        "no_referrer": F.isnull("referrer") | ~has_site("referrer"),
+    }
+
+
+def _client_behaviour(requests: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
     site_hours = (
         requests.where("client_ip IS NOT NULL")
-        .groupBy("client_ip", *named(site=SITE, hour=hour_number("event_time")))
+        .groupBy("client_ip", http.site(), hour_number("event_time").alias("hour"))
         .agg(
-            *named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})"),
-            *named(**{name: f"count_if({condition})" for name, condition in _SUSPECT_REQUESTS.items()}),
+            F.count("*").alias("requests"),
+            F.sum(http.bytes_served()).alias("total_bytes"),
+            *(F.count_if(condition).alias(kind) for kind, condition in kinds.items()),
         )
     )
     return site_hours.groupBy("client_ip").agg(
-        *named(**{name: f"sum({name})" for name in ("requests", "total_bytes", *_SUSPECT_REQUESTS)}),
-        *named(sites="count(DISTINCT site)", active_hours="count(DISTINCT hour)", busiest_site_hour="max(requests)"),
+        *(F.sum(name).alias(name) for name in ("requests", "total_bytes", *kinds)),
+        F.count_distinct("site").alias("sites"),
+        F.count_distinct("hour").alias("active_hours"),
+        F.max("requests").alias("busiest_site_hour"),
     )
 
 
@@ -50,21 +57,21 @@ def score_clients(requests: DataFrame, threshold: float = 6.0) -> DataFrame:
     clients. Being below the mean counts as 0, since quiet clients are no threat. The score is the length of
     that vector, so several moderate excesses add up where no single rule would fire.
     """
-    clients = materialize(_client_behaviour(requests))
-    usual = fit_scales(clients, {name: f"{name} / requests" for name in _SUSPECT_REQUESTS})
-    features = {name: f"log1p({name})" for name in _VOLUMES} | {
-        name: f"({name} + {literal(_PRIOR_REQUESTS * share.mean)}) / (requests + {_PRIOR_REQUESTS})"
-        for name, share in usual.items()
+    kinds = _suspect_requests()
+    clients = materialize(_client_behaviour(requests, kinds))
+    usual = fit_scales(clients, {kind: F.col(kind) / F.col("requests") for kind in kinds})
+    features = {name: F.log1p(name) for name in _VOLUMES} | {
+        kind: (F.col(kind) + _PRIOR_REQUESTS * share.mean) / (F.col("requests") + _PRIOR_REQUESTS)
+        for kind, share in usual.items()
     }
     scales = fit_scales(clients, features)
-    excesses = {f"{name}_excess": f"greatest({scales[name].standardised(features[name])}, 0D)" for name in features}
-    strongest = ", ".join(f"struct({name}_excess AS excess, '{name}' AS reason)" for name in features)
-    return derive(clients, **excesses).selectExpr(
-        "client_ip",
-        "requests",
-        "sites",
-        "active_hours",
-        f"sqrt({' + '.join(f'{excess} * {excess}' for excess in excesses)}) AS score",
-        f"CASE WHEN score > 0 THEN greatest({strongest}).reason END AS main_reason",
-        f"score >= {threshold} AS is_unusual",
+    excesses = F.array(*(F.greatest(scales[name].standardised(value), F.lit(0.0)) for name, value in features.items()))
+    score = F.sqrt(F.aggregate("excesses", F.lit(0.0), lambda total, excess: total + excess * excess))
+    strongest = F.get(F.lit(list(features)), F.array_position("excesses", F.array_max("excesses")) - 1)
+    return (
+        clients.withColumn("excesses", excesses)
+        .withColumn("score", score)
+        .withColumn("main_reason", F.when(F.col("score") > 0, strongest))
+        .withColumn("is_unusual", F.col("score") >= threshold)
+        .select("client_ip", "requests", "sites", "active_hours", "score", "main_reason", "is_unusual")
     )

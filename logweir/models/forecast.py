@@ -11,11 +11,10 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal, named
 from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_of_day
-from logweir.operators.columns import derive
 from logweir.periods import parse_process_time
 from logweir.scratch import materialize
 
@@ -23,7 +22,6 @@ log = logging.getLogger(__name__)
 
 # Hours this far apart on the clock count as comparable.
 _NEARBY_HOURS = 2
-_IS_WEEKEND = f"weekday({date_of_hour('hour')}) >= 5"
 
 
 @dataclass(frozen=True)
@@ -37,51 +35,60 @@ class Forecast:
 
 def _typical(history: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The median ``requests`` of the past hours that are comparable to each ``clock_hour``."""
-    nearby = derive(history, nearby_hour=f"explode(sequence(hour - {_NEARBY_HOURS}, hour + {_NEARBY_HOURS}))")
-    return nearby.groupBy(*keys, "is_weekend", *named(clock_hour=hour_of_day("nearby_hour"))).agg(
-        *named(**{name: "median(requests)"})
+    hour = F.col("hour")
+    return (
+        history.withColumn("nearby_hour", F.explode(F.sequence(hour - _NEARBY_HOURS, hour + _NEARBY_HOURS)))
+        .groupBy(*keys, "is_weekend", hour_of_day("nearby_hour").alias("clock_hour"))
+        .agg(F.median("requests").alias(name))
     )
 
 
-def forecast_requests(
-    requests: DataFrame, learn_from: str | datetime, forecast_from: str | datetime, hours_ahead: int = 72
-) -> Forecast:
-    """Learn from the hours between two times and predict those that follow, beside their actual counts."""
-    first, split = (hour_number(literal(parse_process_time(time))) for time in (learn_from, forecast_from))
-    last = f"{split} + {hours_ahead - 1}"
+def _hourly_grid(requests: DataFrame, first: Column, split: Column, last: Column) -> DataFrame:
+    """The ``requests`` of every ``hour`` in a range, zeros included, for each product seen before ``split``."""
     counts = materialize(
-        derive(requests, hour=hour_number("event_time"))
-        .where(f"product IS NOT NULL AND hour BETWEEN {first} AND {last}")
+        requests.withColumn("hour", hour_number("event_time"))
+        .where(F.isnotnull("product") & F.col("hour").between(first, last))
         .groupBy("product", "hour")
-        .agg(*named(requests="count(*)"))
+        .agg(F.count("*").alias("requests"))
+    )
+    products = counts.where(F.col("hour") < split).select("product").distinct()
+    return materialize(
+        products.withColumn("hour", F.explode(F.sequence(first, last)))
+        .join(counts, ["product", "hour"], "left")
+        .fillna({"requests": 0})
+        .withColumns({"is_weekend": F.weekday(date_of_hour("hour")) >= 5, "is_past": F.col("hour") < split})
     )
-    products = counts.where(f"hour < {split}").select("product").distinct()
-    grid = derive(products, hour=f"explode(sequence({first}, {last}))").join(counts, ["product", "hour"], "left")
-    grid = materialize(derive(grid, requests="coalesce(requests, 0)", is_weekend=_IS_WEEKEND))
 
-    history = grid.where(f"hour < {split}")
-    fleet = _typical(history.groupBy("hour", "is_weekend").agg(*named(requests="sum(requests)")), [], "fleet_typical")
+
+def forecast_requests(
+    requests: DataFrame, learn_from: str | datetime, forecast_from: str | datetime, hours_ahead: int = 72
+) -> Forecast:
+    """Learn from the hours between two times and predict those that follow, beside their actual counts."""
+    first, split = (hour_number(F.lit(parse_process_time(time))) for time in (learn_from, forecast_from))
+    grid = _hourly_grid(requests, first, split, split + hours_ahead - 1)
+    history = grid.where("is_past")
+    fleet = history.groupBy("hour", "is_weekend").agg(F.sum("requests").alias("requests"))
     compared = (
-        derive(grid, clock_hour=hour_of_day("hour"), past=f"if(hour < {split}, requests, NULL)")
-        .join(fleet, ["is_weekend", "clock_hour"], "left")
+        grid.withColumn("clock_hour", hour_of_day("hour"))
+        .join(_typical(fleet, [], "fleet_typical"), ["is_weekend", "clock_hour"], "left")
         .join(_typical(history, ["product"], "own_typical"), ["product", "is_weekend", "clock_hour"], "left")
     )
-    levelled = derive(
-        compared,
-        baseline="avg(past) OVER (PARTITION BY product)",
-        usual_share="median(try_divide(past, fleet_typical)) OVER (PARTITION BY product)",
-    )
-    prediction = "coalesce((own_typical + usual_share * fleet_typical) / 2, own_typical, baseline)"
+
+    past, product = F.when(F.col("is_past"), F.col("requests")), Window.partitionBy("product")
+    blend = (F.col("own_typical") + F.col("usual_share") * F.col("fleet_typical")) / 2
     ahead = materialize(
-        levelled.where(f"hour >= {split}").selectExpr(
+        compared.withColumn("baseline", F.avg(past).over(product))
+        .withColumn("usual_share", F.median(F.try_divide(past, "fleet_typical")).over(product))
+        .where("NOT is_past")
+        .select(
             "product",
-            f"{hour_label('hour')} AS job_id",
-            "requests AS actual_requests",
-            f"{prediction} AS predicted_requests",
+            hour_label("hour").alias("job_id"),
+            F.col("requests").alias("actual_requests"),
+            F.coalesce(blend, "own_typical", "baseline").alias("predicted_requests"),
             "baseline",
         )
     )
-    errors = ahead.selectExpr(*(f"avg(abs({guess} - actual_requests))" for guess in ("predicted_requests", "baseline")))
-    forecast = Forecast(ahead.drop("baseline"), *errors.first())
+    errors = [F.avg(F.abs(F.col(guess) - F.col("actual_requests"))) for guess in ("predicted_requests", "baseline")]
+    forecast = Forecast(ahead.drop("baseline"), *ahead.select(*errors).first())
     log.info("mean absolute error: forecast %s, baseline %s", forecast.error, forecast.baseline_error)
     return forecast

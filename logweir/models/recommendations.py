@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -38,9 +38,9 @@ def _with_cluster(installs: DataFrame) -> DataFrame:
     """Add ``cluster``. More installs support more clusters, and a handful stay together."""
     clusters = min(math.isqrt(installs.count()) // 2, _MAX_CLUSTERS)
     if clusters < 2:
-        return derive(installs, cluster="0")
+        return installs.withColumn("cluster", F.lit(0))
     # The cosine distance needs every vector to have a length, also one whose plugins all weigh nothing.
-    padded = derive(installs, padding="0.001D")
+    padded = installs.withColumn("padding", F.lit(0.001))
     stages = [
         HashingTF(inputCol="plugins", outputCol="owned", numFeatures=_HASHED_PLUGINS, binary=True),
         IDF(inputCol="owned", outputCol="weighted", minDocFreq=3),
@@ -50,31 +50,39 @@ def _with_cluster(installs: DataFrame) -> DataFrame:
     return materialize(Pipeline(stages=stages).fit(padded).transform(padded).select(*installs.columns, "cluster"))
 
 
+def _cluster_rankings(owned: DataFrame, last_cluster: int, depth: int) -> DataFrame:
+    """Each cluster's first ``depth`` plugins with their ``rank``, by use in the cluster and then in the fleet."""
+    use = (
+        owned.groupBy("cluster", "plugin")
+        .agg(F.count("*").alias("in_cluster"))
+        .withColumn("in_fleet", F.sum("in_cluster").over(Window.partitionBy("plugin")))
+    )
+    popular = use.select("plugin", "in_fleet").distinct().orderBy(F.desc("in_fleet"), "plugin").limit(depth)
+    fallback = popular.withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(last_cluster))))
+    best_first = Window.partitionBy("cluster").orderBy(F.desc_nulls_last("in_cluster"), F.desc("in_fleet"), "plugin")
+    return (
+        union_all([use, fallback])
+        .groupBy("cluster", "plugin", "in_fleet")
+        .agg(F.max("in_cluster").alias("in_cluster"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= depth)
+    )
+
+
 def _cluster_favourites(installs: DataFrame, places: int) -> DataFrame:
     """Each install's best ``places`` plugins that it lacks, by use in its ``cluster`` and then in the fleet.
 
     An install that owns n plugins finds them among the first n + ``places`` of that order, so no more are looked at.
     """
-    most_owned, last_cluster = installs.selectExpr("max(size(plugins))", "max(cluster)").first()
-    depth = (most_owned or 0) + places
-    owned = installs.selectExpr("url", "cluster", "explode(plugins) AS plugin")
-    use = derive(
-        owned.groupBy("cluster", "plugin").agg(*named(in_cluster="count(*)")),
-        in_fleet="sum(in_cluster) OVER (PARTITION BY plugin)",
-    )
-    popular = use.select("plugin", "in_fleet").distinct().orderBy("in_fleet", "plugin", ascending=[False, True])
-    fallback = derive(popular.limit(depth), cluster=f"explode(sequence(0, {last_cluster or 0}))")
-    order = "PARTITION BY cluster ORDER BY in_cluster DESC NULLS LAST, in_fleet DESC, plugin"
-    ranking = derive(
-        union_all([use, fallback]).groupBy("cluster", "plugin", "in_fleet").agg(*named(in_cluster="max(in_cluster)")),
-        rank=f"row_number() OVER ({order})",
-    ).where(f"rank <= {depth}")
+    most_owned, last_cluster = installs.select(F.max(F.size("plugins")), F.max("cluster")).first()
+    owned = installs.select("url", "cluster", F.explode("plugins").alias("plugin"))
+    rankings = _cluster_rankings(owned, last_cluster or 0, (most_owned or 0) + places)
     return (
-        installs.selectExpr("url", "cluster", f"explode(sequence(1, size(plugins) + {places})) AS rank")
-        .join(ranking, ["cluster", "rank"])
+        installs.select("url", "cluster", F.explode(F.sequence(F.lit(1), F.size("plugins") + places)).alias("rank"))
+        .join(rankings, ["cluster", "rank"])
         .join(owned.drop("cluster"), ["url", "plugin"], "left_anti")
-        .selectExpr("url", "row_number() OVER (PARTITION BY url ORDER BY rank) AS place", "plugin")
-        .where(f"place <= {places}")
+        .select("url", F.row_number().over(Window.partitionBy("url").orderBy("rank")).alias("place"), "plugin")
+        .where(F.col("place") <= places)
     )
 
 
@@ -86,17 +94,19 @@ def suggest_plugins(installs: DataFrame, places: int = 5) -> DataFrame:
 
 def suggest_with_one_hidden(installs: DataFrame, places: int = 5) -> HeldOutSuggestions:
     """Hide one plugin of each install that has three or more, suggest from the rest, and mark ``is_hidden``."""
-    hidden = "CASE WHEN size(plugins) >= 3 THEN plugins[pmod(char_length(url), size(plugins))] END"
-    trial = derive(installs.select("url", "plugins"), hidden=hidden)
-    trial = materialize(derive(trial, plugins="array_except(plugins, array(hidden))").where("size(plugins) > 0"))
+    owned = F.size("plugins")
+    trial = materialize(
+        installs.where(owned > 0)
+        .select("url", "plugins", F.when(owned >= 3, F.get("plugins", F.char_length("url") % owned)).alias("hidden"))
+        .withColumn("plugins", F.array_except("plugins", F.array("hidden")))
+    )
 
     def marked(suggestions: DataFrame) -> DataFrame:
-        return suggestions.join(trial.select("url", "hidden"), "url").selectExpr(
-            "url", "place", "plugin", "plugin <=> hidden AS is_hidden"
-        )
+        judged = suggestions.join(trial.select("url", "hidden"), "url")
+        return judged.select("url", "place", "plugin", F.equal_null("plugin", "hidden").alias("is_hidden"))
 
     suggestions = materialize(marked(suggest_plugins(trial, places)))
-    by_popularity = marked(_cluster_favourites(derive(trial, cluster="0"), places))
+    by_popularity = marked(_cluster_favourites(trial.withColumn("cluster", F.lit(0)), places))
     hiding = trial.where("hidden IS NOT NULL").count()
     rates = [rows.where("is_hidden").count() / hiding if hiding else None for rows in (suggestions, by_popularity)]
     log.info("share of hidden plugins found: model %s, popularity %s", *rates)

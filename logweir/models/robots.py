@@ -10,17 +10,15 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import IS_LOGIN_ATTEMPT, PATH, names_a_robot
-from logweir.functions.sql import literal
+from logweir.functions import http
+from logweir.functions.times import millis_between
 from logweir.functions.urls import has_site, is_asset, url_site
-from logweir.operators.columns import derive
 from logweir.operators.sessions import VISITOR, summarize_sessions, visitor_requests
 from logweir.periods import parse_process_time
 from logweir.scratch import materialize
@@ -29,30 +27,6 @@ log = logging.getLogger(__name__)
 
 INPUT_COLUMNS = ("client_ip", "user_agent", "uri_request", "method", "http_version", "response_code", "referrer")
 
-# Traits of a request. A session is described by the share of its requests that have each, and whether any has.
-_TRAITS = {
-    "asset": is_asset("path"),
-    "home_page": "path = '/'",
-    "robots_file": "lower(path) = '/robots.txt'",
-    "query": "contains(uri_request, '?')",
-    "login": IS_LOGIN_ATTEMPT,
-    "head": "method = 'HEAD'",
-    "post": "method = 'POST'",
-    "old_protocol": "http_version = 'HTTP/1.0'",
-    "referred": has_site("referrer"),
-    "followed_link": f"{url_site('referrer')} = site",
-    "not_modified": "response_code = 304",
-    "not_found": "response_code = 404",
-}
-_SECONDS = "((unix_millis(session_end) - unix_millis(session_start)) / 1000)"
-_FEATURES = {
-    "log_requests": "ln(requests)",
-    "log_seconds": f"log1p({_SECONDS})",
-    "log_pause": f"log1p({_SECONDS} / greatest(requests - 1, 1))",
-    **{f"{trait}_share": f"{trait} / requests" for trait in _TRAITS},
-    **{f"any_{trait}": f"double({trait} > 0)" for trait in _TRAITS},
-}
-
 
 @dataclass(frozen=True)
 class RobotScores:
@@ -62,49 +36,79 @@ class RobotScores:
     area_under_roc: float | None
 
 
+def _traits() -> dict[str, Column]:
+    """What a request can show about its sender."""
+    return {
+        "asset": is_asset("path"),
+        "home_page": F.col("path") == "/",
+        "robots_file": F.lower("path") == "/robots.txt",
+        "query": F.col("uri_request").contains("?"),
+        "login": http.is_login_attempt(),
+        "head": F.col("method") == "HEAD",
+        "post": F.col("method") == "POST",
+        "old_protocol": F.col("http_version") == "HTTP/1.0",
+        "referred": has_site("referrer"),
+        "followed_link": url_site("referrer") == F.col("site"),
+        "not_modified": http.has_status(304),
+        "not_found": http.has_status(404),
+    }
+
+
 def session_features(requests: DataFrame) -> DataFrame:
-    """One row per session: its visitor, ``session_start``, the label ``is_robot`` and the features."""
+    """One row per session: its visitor, ``session_start``, the label ``is_robot`` and an array of ``features``.
+
+    These are its volume and pace, the share of its requests that have each trait, and whether any has.
+    """
+    traits = _traits()
     sessions = summarize_sessions(
-        derive(visitor_requests(requests), path=PATH),
-        requests=("sum", "1"),
-        **{trait: ("sum", f"if({condition}, 1, 0)") for trait, condition in _TRAITS.items()},
+        visitor_requests(requests).withColumn("path", http.path()),
+        requests=(F.sum, F.lit(1)),
+        **{trait: (F.sum, F.when(condition, 1).otherwise(0)) for trait, condition in traits.items()},
     )
-    labelled = derive(sessions, is_robot=names_a_robot("user_agent"), **_FEATURES)
-    return labelled.selectExpr(*VISITOR, "session_start", "is_robot", *_FEATURES)
+    count, seconds = F.col("requests"), millis_between("session_end", "session_start") / 1000
+    features = F.array(
+        F.ln(count),
+        F.log1p(seconds),
+        F.log1p(seconds / F.greatest(count - 1, F.lit(1))),
+        *(F.col(trait) / count for trait in traits),
+        *(F.signum(trait) for trait in traits),
+    )
+    return sessions.select(
+        *VISITOR, "session_start", http.names_a_robot("user_agent").alias("is_robot"), features.alias("features")
+    )
+
+
+def _for_the_model(features: DataFrame) -> DataFrame:
+    return features.withColumns({"features": array_to_vector("features"), "label": F.col("is_robot").cast("double")})
 
 
 def train(features: DataFrame, model_path: str) -> None:
     """Fit a classifier on sessions of both classes and save it in a folder that must not exist yet."""
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(derive(features, label="double(is_robot)")).save(model_path)
+    LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(_for_the_model(features)).save(model_path)
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Add ``robot_score``, from 0 to 1, by the saved classifier."""
-    predictions = PipelineModel.load(model_path).transform(features)
+    predictions = LogisticRegressionModel.load(model_path).transform(_for_the_model(features))
     return predictions.withColumn("robot_score", vector_to_array("probability")[1])
 
 
 def classify_later_sessions(requests: DataFrame, learn_before: str | datetime, model_path: str) -> RobotScores:
     """Learn from the sessions that start before a time, and score the others. Without both classes, all get 0.5."""
     features = materialize(session_features(requests))
-    is_earlier = f"session_start < {literal(parse_process_time(learn_before))}"
-    present = {tuple(row) for row in features.selectExpr(is_earlier, "is_robot").distinct().collect()}
-    later = features.where(f"NOT {is_earlier}")
+    is_earlier = F.col("session_start") < parse_process_time(learn_before)
+    present = {tuple(row) for row in features.select(is_earlier, "is_robot").distinct().collect()}
+    later = features.where(~is_earlier)
     if {(True, True), (True, False)} <= present:
         train(features.where(is_earlier), model_path)
         scored = score(later, model_path)
     else:
-        scored = derive(later, robot_score="0.5D")
-    scored = scored.selectExpr(*VISITOR, "session_start", "is_robot", "robot_score")
+        scored = later.withColumn("robot_score", F.lit(0.5))
+    scored = scored.select(*VISITOR, "session_start", "is_robot", "robot_score")
 
     area = None
     if {(False, True), (False, False)} <= present:
-        area = BinaryClassificationEvaluator(rawPredictionCol="robot_score").evaluate(
-            derive(scored, label="double(is_robot)")
-        )
+        labelled = scored.withColumn("label", F.col("is_robot").cast("double"))
+        area = BinaryClassificationEvaluator(rawPredictionCol="robot_score").evaluate(labelled)
     log.info("area under the ROC curve of the later sessions: %s", area)
     return RobotScores(scored, area)

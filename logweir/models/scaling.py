@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from logweir.functions.sql import literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -17,17 +16,14 @@ class Scale:
     mean: float
     deviation: float
 
-    def standardised(self, expression: str) -> str:
+    def standardised(self, feature: Column) -> Column:
         """The feature in deviations from its mean, or 0 if it is constant."""
-        return f"(({expression} - ({literal(self.mean)})) / {literal(self.deviation)})" if self.deviation else "0D"
+        return (feature - self.mean) / self.deviation if self.deviation else F.lit(0.0)
 
 
-def fit_scales(rows: DataFrame, features: Mapping[str, str]) -> dict[str, Scale]:
-    """The scale of each named expression, in one pass."""
-    moments = rows.selectExpr(
-        *(
-            f"array(coalesce(avg({value}), 0D), if(min({value}) < max({value}), stddev_pop({value}), 0D))"
-            for value in features.values()
-        )
+def fit_scales(rows: DataFrame, features: Mapping[str, Column]) -> dict[str, Scale]:
+    """The scale of each named feature, in one pass."""
+    moments = rows.select(
+        *(F.array(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in features.values())
     ).first()
-    return {name: Scale(*pair) for name, pair in zip(features, moments)}
+    return {name: Scale(mean or 0.0, deviation or 0.0) for name, (mean, deviation) in zip(features, moments)}

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED
-from logweir.functions.sql import literal, named
+from logweir.functions import http
 from logweir.models.scaling import fit_scales
-from logweir.operators.columns import derive
 from logweir.scratch import materialize
 from logweir.sinks.table import TableSpec
 from logweir.sinks.versioned import VersionedTable
@@ -25,12 +26,19 @@ SEGMENT_CENTRES_TABLE = TableSpec(
     schema="segment int, measure string, centre double, mean double, deviation double",
 )
 
-_MEASURES = {
-    "requests": "count(*)",
-    "total_bytes": f"sum({BYTES_SERVED})",
-    "distinct_clients": "count(DISTINCT client_ip)",
-    "posts": "count_if(method = 'POST')",
-}
+
+def account_loads(requests: DataFrame) -> DataFrame:
+    """Each account's measures of load."""
+    return (
+        requests.where("account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum(http.bytes_served()).alias("total_bytes"),
+            F.count_distinct("client_ip").alias("distinct_clients"),
+            F.count_if(F.col("method") == "POST").alias("posts"),
+        )
+    )
 
 
 def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[list[float]]:
@@ -47,30 +55,23 @@ def _best_centres(points: DataFrame, segments: int, restarts: int) -> list[list[
 
 def segment_accounts(requests: DataFrame, centres: VersionedTable, segments: int = 5, restarts: int = 6) -> DataFrame:
     """Each account's load and its ``segment``. The centres and the scaling are stored in ``centres``."""
-    accounts = materialize(requests.where("account_id IS NOT NULL").groupBy("account_id").agg(*named(**_MEASURES)))
-    if accounts.isEmpty():
-        return derive(accounts, segment="0")
-    features = {name: f"log1p({name})" for name in _MEASURES}
+    accounts = materialize(account_loads(requests))
+    features = {name: F.log1p(name) for name in accounts.drop("account_id").columns}
     scales = fit_scales(accounts, features)
-    placed = derive(accounts, **{f"scaled_{name}": scales[name].standardised(features[name]) for name in features})
-    points = VectorAssembler(inputCols=[f"scaled_{name}" for name in features], outputCol="point").transform(placed)
+    point = [scales[name].standardised(feature) for name, feature in features.items()]
     if any(scale.deviation for scale in scales.values()):
-        best = _best_centres(points.select("point"), segments, restarts)
+        best = _best_centres(accounts.select(array_to_vector(F.array(*point)).alias("point")), segments, restarts)
     else:
-        # Spark's k-means fails if all points are the same.
-        best = [[0.0] * len(features)]
+        # Spark's k-means fails unless there are two different points.
+        best = [[0.0] * len(point)]
 
     stored = [
-        f"({', '.join(map(literal, (segment, name, position, scales[name].mean, scales[name].deviation)))})"
+        {"segment": segment, "measure": name, "centre": position, **asdict(scales[name])}
         for segment, centre in enumerate(best)
         for name, position in zip(features, centre)
     ]
-    centres.replace(requests.sparkSession.sql(f"VALUES {', '.join(stored)}").toDF(*centres.columns).coalesce(1))
+    centres.replace(requests.sparkSession.createDataFrame(pa.Table.from_pylist(stored)).coalesce(1))
 
-    distances = ", ".join(
-        " + ".join(f"pow(scaled_{name} - ({literal(position)}), 2)" for name, position in zip(features, centre))
-        for centre in best
-    )
-    return derive(placed, distances=f"array({distances})").selectExpr(
-        *accounts.columns, "int(array_position(distances, array_min(distances))) - 1 AS segment"
-    )
+    distances = F.array(*(sum((value - position) ** 2 for value, position in zip(point, centre)) for centre in best))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return accounts.withColumn("distances", distances).select(*accounts.columns, nearest.cast("int").alias("segment"))

@@ -8,35 +8,38 @@ instead of requests keeps one popular article from passing for a route.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED, PATH, SITE
-from logweir.functions.sql import extract, matches, named
-from logweir.operators.columns import derive
+from logweir.functions import http
 from logweir.scratch import materialize, materialize_as_table
 
 INPUT_COLUMNS = ("uri_request", "response_code", "response_size")
 
-_EXTENSION = r"(?<=[^.])(\.[a-z][a-z0-9]{0,4})\z"
+_EXTENSION = r"\.(?<=[^.]\.)[a-z][a-z0-9]{0,4}\z"
 _NUMBER = r"\A\d+\z"
 _IDENTIFIER = r"\A(?=[a-f-]*\d)[0-9a-f-]{12,}\z"
 
 
 def _route_segments(segments: DataFrame, min_sites: float) -> DataFrame:
     """Each ``segment`` that at least ``min_sites`` sites have in the same ``position``."""
-    shared = segments.groupBy("position", "segment").agg(*named(sites="count(DISTINCT site)"))
-    return shared.where(f"sites >= {min_sites}").selectExpr("position", "segment", "true AS is_route")
+    shared = segments.groupBy("position", "segment").agg(F.count_distinct("site").alias("sites"))
+    return shared.where(F.col("sites") >= min_sites).select("position", "segment", F.lit(True).alias("is_route"))
 
 
 def _with_token(segments: DataFrame) -> DataFrame:
     """Add ``token``: the ``segment`` itself if it is part of a route, else a placeholder with its extension."""
-    split = derive(
-        segments, extension=extract("segment", _EXTENSION), stem="left(segment, length(segment) - length(extension))"
+    segment, stem = F.col("segment"), F.col("stem")
+    token = (
+        F.when(stem.rlike(_NUMBER), F.concat(F.lit("{number}"), "extension"))
+        .when(F.col("is_route") | (segment == ""), segment)
+        .when(stem.rlike(_IDENTIFIER), F.concat(F.lit("{id}"), "extension"))
+        .otherwise(F.concat(F.lit("{slug}"), "extension"))
+    )
+    return (
+        segments.withColumn("extension", F.regexp_extract(segment, _EXTENSION, 0))
+        .withColumn("stem", F.left(segment, F.length(segment) - F.length("extension")))
+        .withColumn("token", token)
     )
-    token = f"""CASE WHEN {matches("stem", _NUMBER)} THEN '{{number}}' || extension
-        WHEN is_route OR segment = '' THEN segment
-        WHEN {matches("stem", _IDENTIFIER)} THEN '{{id}}' || extension
-        ELSE '{{slug}}' || extension END"""
-    return derive(split, token=token)
 
 
 def path_templates(requests: DataFrame, min_sites: int = 3, min_share: float = 0.01) -> DataFrame:
@@ -46,17 +49,22 @@ def path_templates(requests: DataFrame, min_sites: int = 3, min_share: float = 0
     """
     paths = materialize(
         requests.where("uri_request IS NOT NULL")
-        .groupBy(*named(site=SITE, path=PATH))
-        .agg(*named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})", errors="count_if(response_code >= 400)"))
+        .groupBy(http.site(), http.path())
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum(http.bytes_served()).alias("total_bytes"),
+            F.count_if(F.col("response_code") >= 400).alias("errors"),
+        )
     )
-    (site_count,) = paths.selectExpr("count(DISTINCT site)").first()
-    split = "split(regexp_replace(lower(path), '^/', ''), '/')"
-    segments = paths.selectExpr("*", f"posexplode_outer({split}) AS (position, segment)")
+    (site_count,) = paths.select(F.count_distinct("site")).first()
+    split = F.split(F.regexp_replace(F.lower("path"), "^/", ""), "/")
+    segments = paths.select("*", F.posexplode_outer(split).alias("position", "segment"))
     routes = materialize_as_table(_route_segments(segments, max(min_sites, min_share * site_count)))
+    tokens_in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     return (
         _with_token(segments.join(routes, ["position", "segment"], "left"))
         .groupBy(*paths.columns)
-        .agg(*named(template="'/' || array_join(sort_array(collect_list(struct(position, token))).token, '/')"))
+        .agg(F.concat(F.lit("/"), F.array_join(tokens_in_order, "/")).alias("template"))
     )
 
 
@@ -66,13 +74,11 @@ def traffic_by_template(requests: DataFrame) -> DataFrame:
         path_templates(requests)
         .groupBy("template")
         .agg(
-            *named(
-                requests="sum(requests)",
-                total_bytes="sum(total_bytes)",
-                error_rate="sum(errors) / sum(requests)",
-                pages="count(*)",
-                sites="count(DISTINCT site)",
-                busiest_path="min(struct(-requests, path)).path",
-            )
+            F.sum("requests").alias("requests"),
+            F.sum("total_bytes").alias("total_bytes"),
+            (F.sum("errors") / F.sum("requests")).alias("error_rate"),
+            F.count("*").alias("pages"),
+            F.count_distinct("site").alias("sites"),
+            F.min(F.struct(-F.col("requests"), "path"))["path"].alias("busiest_path"),
         )
     )

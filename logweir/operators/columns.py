@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 
@@ -14,24 +15,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add columns, or replace them in place, from SQL expressions over the existing ones."""
-    merged = {name: f"`{name}`" for name in rows.columns}
-    merged |= {name: f"{expression} AS `{name}`" for name, expression in expressions.items()}
-    if len(merged) == len(rows.columns) + len(expressions):
-        return rows.selectExpr("*", *(merged[name] for name in expressions))
-    return rows.selectExpr(*merged.values())
+def conform(sources: Mapping[str, str], fields: Iterable[StructField]) -> list[Column]:
+    """One column per field: the one that ``sources`` names for it, or else a null of the field's type."""
+    return [
+        (F.col(sources[field.name]) if field.name in sources else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in fields
+    ]
 
 
-def conform(values: Mapping[str, str], fields: Iterable[StructField]) -> list[str]:
-    """One named expression per field: its value where one is given, else a null of the field's type."""
-    return [f"cast({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-
-
-def evaluated_once(expression: str) -> str:
-    """Wrap a costly expression so that selecting it computes it once per row.
+def evaluated_once(column: Column) -> Column:
+    """Wrap a costly column so that selecting it computes it once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for every
     mention. It does not push a filter below the generator whose output the filter tests.
     """
-    return f"explode(array({expression}))"
+    return F.explode(F.array(column))

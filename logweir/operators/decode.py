@@ -13,21 +13,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from logweir.functions.json import parse_batch, parse_document
 from logweir.functions.numbers import whole_number
-from logweir.functions.sql import literal
 from logweir.functions.times import parse_iso_timestamp
-from logweir.operators.columns import derive, evaluated_once
-from logweir.schemas import TEXT, TIME
+from logweir.operators.columns import evaluated_once
+from logweir.schemas import INT, TEXT, TIME
 from logweir.sources.feeds import DAY_LEVELS, MessageFeed
 
-# A record that no load can read.
-IS_REJECTED = "(fault IS NOT NULL AND fault != 'empty_batch')"
-# A decoded event, with or without a readable time.
-IS_EVENT = "(fault IS NULL OR fault IN ('missing_time', 'bad_time'))"
+
+def is_rejected() -> Column:
+    """Whether no load can read a record."""
+    return F.col("fault").isNotNull() & (F.col("fault") != "empty_batch")
+
+
+def is_event() -> Column:
+    """Whether a record is a decoded event, with or without a readable time."""
+    return F.col("fault").isNull() | F.col("fault").isin("missing_time", "bad_time")
 
 
 def event_type(feed: MessageFeed, columns: Iterable[str]) -> str:
@@ -36,18 +41,28 @@ def event_type(feed: MessageFeed, columns: Iterable[str]) -> str:
     Numbers and nested values are read as variants, which keep every digit and the value's JSON type.
     """
     textual = {field.name for field in feed.record if field.dataType in (TEXT, TIME)}
-    types = {feed.keys[column]: "string" if column in textual else "variant" for column in columns}
-    return f"struct<{', '.join(f'`{key}`: {data_type}' for key, data_type in types.items())}>"
+    members = [f"`{feed.keys[column]}`: {'string' if column in textual else 'variant'}" for column in columns]
+    return f"struct<{', '.join(members)}>"
 
 
 def decode_objects(messages: DataFrame, object_type: str) -> DataFrame:
     """Add ``event``: the payload parsed as one JSON object, or null if it is anything else."""
-    return derive(messages, event=evaluated_once(parse_document("json", object_type)))
+    return messages.withColumn("event", evaluated_once(parse_document("json", object_type)))
 
 
 def decode_batches(messages: DataFrame, object_type: str) -> DataFrame:
     """Add ``events``: the payload parsed as an array of JSON objects, or null if it cannot be."""
-    return derive(messages, events=parse_batch("json", object_type))
+    return messages.withColumn("events", parse_batch("json", object_type))
+
+
+def _elements_with_text(batches: DataFrame) -> DataFrame:
+    texts = F.coalesce(F.from_json("json", "array<string>"), F.array("json"))
+    return (
+        batches.withColumns({"texts": texts, "json": F.when(F.col("unparsed"), F.col("json"))})
+        .select("*", F.posexplode_outer(F.arrays_zip("events", "texts")).alias("element_index", "pair"))
+        .withColumns({"event": F.col("pair.events"), "json": F.coalesce("pair.texts", "json")})
+        .drop("pair", "texts")
+    )
 
 
 def flatten_batches(batches: DataFrame, keep_json: bool = False) -> DataFrame:
@@ -56,43 +71,43 @@ def flatten_batches(batches: DataFrame, keep_json: bool = False) -> DataFrame:
     With ``keep_json`` the ``json`` column narrows to the element's own text, so that a batch of hundreds
     is not repeated hundreds of times. Otherwise it is dropped.
     """
-    batches = derive(batches, unparsed="events IS NULL", unparsed_json="if(events IS NULL, json, NULL)")
+    batches = batches.withColumn("unparsed", F.isnull("events"))
     if keep_json:
-        pairs = "arrays_zip(events, coalesce(from_json(json, 'array<string>'), array(json)))"
-        elements = batches.selectExpr(
-            "* EXCEPT (events, json)", f"posexplode_outer({pairs}) AS (element_index, pair)"
-        ).selectExpr("* EXCEPT (pair)", "pair.events AS event", "coalesce(pair.`1`, unparsed_json) AS json")
+        elements = _elements_with_text(batches)
     else:
-        elements = batches.selectExpr("* EXCEPT (events, json)", "posexplode_outer(events) AS (element_index, event)")
-    return elements.selectExpr(
-        "* EXCEPT (unparsed, unparsed_json)",
-        """CASE WHEN event IS NOT NULL THEN NULL WHEN unparsed THEN 'bad_payload'
-            WHEN element_index IS NULL THEN 'empty_batch' ELSE 'bad_element' END AS fault""",
+        elements = batches.drop("json").select("*", F.posexplode_outer("events").alias("element_index", "event"))
+    fault = (
+        F.when(F.col("unparsed"), "bad_payload")
+        .when(F.isnull("element_index"), "empty_batch")
+        .when(F.isnull("event"), "bad_element")
     )
+    return elements.withColumn("fault", fault).drop("events", "unparsed")
 
 
 def decode_events(messages: DataFrame, feed: MessageFeed, object_type: str, keep_json: bool = False) -> DataFrame:
     """One row per record of a message feed, with ``element_index``, ``event`` and ``fault``."""
     if feed.batched:
         return flatten_batches(decode_batches(messages, object_type), keep_json)
-    events = decode_objects(messages, object_type)
-    return derive(events, element_index="int(NULL)", fault="CASE WHEN event IS NULL THEN 'bad_payload' END")
+    return decode_objects(messages, object_type).withColumns(
+        {"element_index": F.lit(None).cast(INT), "fault": F.when(F.isnull("event"), "bad_payload")}
+    )
 
 
-def lookup_fields(keys: Mapping[str, str]) -> list[str]:
+def lookup_fields(keys: Mapping[str, str]) -> list[Column]:
     """Members of ``event`` under their column names. Keys are case-sensitive, and an absent one gives null."""
-    return [f"event.`{key}` AS {column}" for column, key in keys.items()]
+    event = F.col("event")
+    return [event.getField(key).alias(column) for column, key in keys.items()]
 
 
 def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str], keep_json: bool = False) -> DataFrame:
     """One row per record, with its origin, ``fault``, ``raw_time`` and the given columns still uncast."""
     keys = {column: key for column, key in feed.keys.items() if column in columns and column != "event_time"}
     events = decode_events(messages, feed, event_type(feed, ["event_time", *keys]), keep_json)
-    return events.selectExpr(
-        f"{literal(feed.name)} AS feed",
-        f"{feed.lag_days} AS lag_days",
+    return events.select(
+        F.lit(feed.name).alias("feed"),
+        F.lit(feed.lag_days).alias("lag_days"),
         *DAY_LEVELS,
-        "int(NULL) AS hour",
+        F.lit(None).cast(INT).alias("hour"),
         "message_id",
         "received_at",
         "element_index",
@@ -105,29 +120,27 @@ def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str]
 def cast_fields(records: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     """Give raw JSON values the types that ``schema`` declares. A bad value nulls only its own column."""
     fields = [field for field in schema if field.name in records.columns]
-    numbers = {f.name: f.dataType.simpleString() for f in fields if isinstance(f.dataType, IntegralType)}
-    casts = {name: whole_number(name, data_type) for name, data_type in numbers.items()}
+    numbers = [field for field in fields if isinstance(field.dataType, IntegralType)]
+    casts = {field.name: whole_number(field.name, field.dataType.simpleString()) for field in numbers}
     casts |= {field.name: parse_iso_timestamp(field.name) for field in fields if field.dataType == TIME}
-    if not casts:
-        return records
-    return derive(derive(records, **{name: f"string({name})" for name in casts}), **casts)
+    return records.withColumns({field.name: F.col(field.name).cast(TEXT) for field in numbers}).withColumns(casts)
 
 
-def with_event_time(records: DataFrame, parse: Callable[[str], str]) -> DataFrame:
+def with_event_time(records: DataFrame, parse: Callable[[str], Column]) -> DataFrame:
     """Parse ``raw_time`` into ``event_time``, and record in ``fault`` where that fails."""
-    return derive(records, event_time=evaluated_once(parse("raw_time"))).selectExpr(
-        "* EXCEPT (fault)",
-        """CASE WHEN event_time IS NULL
-            THEN coalesce(fault, if(raw_time IS NULL, 'missing_time', 'bad_time')) END AS fault""",
-    )
+    time_fault = F.when(F.isnull("raw_time"), "missing_time").otherwise("bad_time")
+    timed = records.withColumn("event_time", evaluated_once(parse("raw_time")))
+    return timed.withColumn("fault", F.when(F.isnull("event_time"), F.coalesce("fault", time_fault)))
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Finish the rows of ``raw_records``. The time comes first, so that a filter on it spares the other casts."""
-    return cast_fields(with_event_time(records, parse_iso_timestamp), [f for f in schema if f.name != "event_time"])
+    others = [field for field in schema if field.name != "event_time"]
+    return cast_fields(with_event_time(records, parse_iso_timestamp), others)
 
 
 def fail_on_rejected(records: DataFrame) -> DataFrame:
     """The same rows, in a plan that fails at the first rejected record and names its feed and fault."""
-    complaint = "raise_error('unreadable record in ' || feed || ': ' || fault)"
-    return derive(records, event_time=evaluated_once(f"if({IS_REJECTED}, {complaint}, event_time)"))
+    complaint = F.raise_error(F.format_string("unreadable record in %s: %s", "feed", "fault"))
+    checked = F.when(is_rejected(), complaint).otherwise(F.col("event_time"))
+    return records.withColumn("event_time", evaluated_once(checked))

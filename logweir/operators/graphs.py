@@ -7,16 +7,18 @@ a join are saved too, because only then can adaptive execution split the edges o
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal, named
-from logweir.operators.columns import derive, union_all
 from logweir.scratch import materialize, materialize_as_table
 
 # A graph with at most this many links is searched inside one task.
 LINKS_PER_TASK = 200_000
+_ROWS_PER_BATCH = 10_000
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -24,25 +26,28 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Whatever does not flow along an edge is spread evenly over all nodes, so the scores sum to 1.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0, target, 0L, 1) AS (node, weight, incoming)")
-    nodes = materialize(ends.groupBy("node").agg(*named(out_weight="sum(weight)", in_degree="sum(incoming)")))
+    edges = materialize(edges.withColumnRenamed("source", "node"))
+    ends = edges.select("node", "weight", F.lit(0).alias("incoming")).union(edges.select("target", F.lit(0), F.lit(1)))
+    nodes = materialize(
+        ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.sum("incoming").alias("in_degree"))
+    )
     node_count = max(nodes.count(), 1)
-    flows = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    part = damping * F.col("weight") / F.col("out_weight")
+    flows = edges.join(nodes, "node").select("node", "target", part.alias("part"))
     # An empty link from each node to itself keeps nodes that receive nothing in the result of a pass.
-    links = materialize_as_table(
-        flows.selectExpr("node", "target", f"{literal(damping)} * weight / out_weight AS part").union(
-            nodes.selectExpr("node", "node", "0D")
-        )
-    )
+    links = materialize_as_table(flows.union(nodes.select("node", "node", F.lit(0.0))))
 
-    scores = nodes.selectExpr("node", f"{literal(1 / node_count)} AS score")
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
         flowed = Observation()
-        received = links.join(scores, "node").groupBy("target").agg(*named(received="sum(part * score)"))
-        received = materialize(received.observe(flowed, *named(total="coalesce(sum(received), 0)")))
-        even_part = (1 - flowed.get["total"]) / node_count
-        scores = received.selectExpr("target AS node", f"received + {literal(even_part)} AS score")
+        received = (
+            links.join(scores, "node")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("part") * F.col("score")).alias("score"))
+        )
+        received = materialize(received.observe(flowed, F.sum("score").alias("total")))
+        even_part = (1 - (flowed.get["total"] or 0)) / node_count
+        scores = received.withColumn("score", F.col("score") + even_part)
     return scores.join(nodes, "node").select("node", "score", "in_degree")
 
 
@@ -52,20 +57,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The edges never grow in number, and a long chain halves with every pass.
     """
-    links = materialize_as_table(edges.selectExpr("greatest(one, other) AS node", "least(one, other) AS neighbour"))
+    downward = edges.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("neighbour"))
+    links = materialize_as_table(downward)
     while True:
         both_ways = links.union(links.select("neighbour", "node"))
         nodes = materialize(
-            both_ways.groupBy("node").agg(*named(lowest="least(node, min(neighbour))", degree="count(*)"))
+            both_ways.groupBy("node").agg(
+                F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree")
+            )
         )
         if nodes.where("lowest < node AND degree > 1").isEmpty():
-            return nodes.selectExpr("node", "lowest AS component")
+            return nodes.select("node", F.col("lowest").alias("component"))
         upward = both_ways.where("neighbour > node").join(nodes, "node")
-        large_stars = materialize(upward.selectExpr("neighbour AS node", "lowest AS neighbour"))
-        lowest = materialize(large_stars.groupBy("node").agg(*named(lowest="min(neighbour)")))
-        small_stars = large_stars.join(lowest, "node").selectExpr(
-            "if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour"
-        )
+        large_stars = materialize(upward.select("neighbour", "lowest").toDF("node", "neighbour"))
+        lowest = materialize(large_stars.groupBy("node").agg(F.min("neighbour").alias("lowest")))
+        moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+        small_stars = large_stars.join(lowest, "node").select(moved, "lowest").toDF("node", "neighbour")
         links = materialize_as_table(small_stars.distinct())
 
 
@@ -76,48 +83,47 @@ def link_depths(links: DataFrame, start: str, links_per_task: int = LINKS_PER_TA
     ``depth``. Graphs are measured first. Small ones are searched whole, one shuffle for all of them however deep
     they are, and the others level by level across the cluster.
     """
-    links = materialize(links.where(f"target != {literal(start)} AND target != source"))
-    large = materialize_as_table(links.groupBy("graph").count().where(f"count > {links_per_task}"))
+    leads_on = (F.col("target") != start) & (F.col("target") != F.col("source"))
+    links = materialize(links.where(leads_on).select("graph", "source", "target"))
+    large = materialize_as_table(links.groupBy("graph").count().where(F.col("count") > links_per_task))
     if large.isEmpty():
         return _depths_within_tasks(links, start)
-    return union_all(
-        [
-            _depths_within_tasks(links.join(large, "graph", "left_anti"), start),
-            _depths_level_by_level(links.join(large, "graph", "left_semi"), start),
-        ]
-    )
+    in_small_graphs = _depths_within_tasks(links.join(large, "graph", "left_anti"), start)
+    return in_small_graphs.unionByName(_depths_level_by_level(links.join(large, "graph", "left_semi"), start))
 
 
 def _depths_within_tasks(links: DataFrame, start: str) -> DataFrame:
-    def search(graph: pa.Table) -> pa.Table:
+    def search(graph: str, own_links: Iterable[tuple[str, str, str]]) -> Iterator[tuple[str, str, int]]:
         targets = defaultdict(list)
-        for source, target in zip(graph["source"].to_pylist(), graph["target"].to_pylist()):
+        for _, source, target in own_links:
             targets[source].append(target)
-        depths, queue = {}, deque([(start, 0)])
+        seen, queue = {start}, deque([(start, 0)])
         while queue:
             node, depth = queue.popleft()
             for target in targets[node]:
-                if target not in depths:
-                    depths[target] = depth + 1
+                if target not in seen:
+                    seen.add(target)
                     queue.append((target, depth + 1))
-        return pa.table(
-            {
-                "graph": pa.repeat(graph["graph"][0], len(depths)),
-                "node": pa.array(list(depths), graph["target"].type),
-                "depth": pa.array(list(depths.values()), pa.int32()),
-            }
-        )
+                    yield graph, target, depth + 1
+
+    def search_each_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        found = (row for graph, own_links in groupby(rows, lambda row: row[0]) for row in search(graph, own_links))
+        schema = pa.schema({"graph": pa.string(), "node": pa.string(), "depth": pa.int32()})
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema)
 
-    return links.groupBy("graph").applyInArrow(search, "graph string, node string, depth int")
+    graph_by_graph = links.repartition("graph").sortWithinPartitions("graph")
+    return graph_by_graph.mapInArrow(search_each_graph, "graph string, node string, depth int")
 
 
 def _depths_level_by_level(links: DataFrame, start: str) -> DataFrame:
     links = materialize_as_table(links.withColumnRenamed("source", "node"))
-    reached = frontier = derive(links.where(f"node = {literal(start)}").select("graph", "node").distinct(), depth="0")
     depth = 0
-    while not frontier.isEmpty():
+    reached = links.where(F.col("node") == start).select("graph", "node", F.lit(depth).alias("depth")).distinct()
+    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
         depth += 1
-        targets = links.join(frontier, ["graph", "node"]).selectExpr("graph", "target", f"{depth} AS depth")
-        reached = materialize_as_table(reached.union(targets).groupBy("graph", "node").agg(*named(depth="min(depth)")))
-        frontier = reached.where(f"depth = {depth}")
+        targets = links.join(frontier, ["graph", "node"]).select("graph", "target", F.lit(depth))
+        nearest = reached.union(targets).groupBy("graph", "node").agg(F.min("depth").alias("depth"))
+        reached = materialize_as_table(nearest)
     return reached.where("depth > 0")

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive
 from logweir.scratch import materialize
 
 _COPIES_PER_BLOCK = 10_000
@@ -17,14 +15,15 @@ _COPIES_PER_BLOCK = 10_000
 def join_with_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which null is a key like any other, as it is in a grouping."""
     renamed = {key: f"other_{key}" for key in keys}
-    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_keys = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(others.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
 def _with_share_of(rows: DataFrame, whole: DataFrame, keys: Sequence[str], amount: str, total_of: str) -> DataFrame:
     """A join, not a window: adaptive execution can split a hot key of a join, but not of a window."""
-    totals = whole.groupBy(*keys).agg(*named(group_total=f"sum({total_of})"))
-    return join_with_nulls(rows, totals, keys).selectExpr(*rows.columns, f"{amount} / group_total AS share")
+    totals = whole.groupBy(*keys).agg(F.sum(total_of).alias("group_total"))
+    share = F.col(amount) / F.col("group_total")
+    return join_with_nulls(rows, totals, keys).select(*rows.columns, share.alias("share"))
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, total_of: str | None = None) -> DataFrame:
@@ -43,16 +42,21 @@ def leaders(rows: DataFrame, keys: Sequence[str], member: str, amount: str, plac
     limit on places in every task before the shuffle, so a huge group sends only its local leaders.
     """
     rows = materialize(rows)
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {amount} DESC, {member})"
-    placed = derive(rows.where(f"{member} IS NOT NULL"), place=place).where(f"place <= {places}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(amount), member))
+    placed = rows.where(F.isnotnull(member)).withColumn("place", place).where(F.col("place") <= places)
     return _with_share_of(placed, rows, keys, amount, amount)
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its positive count ``copies`` says. A huge count is spread over many tasks."""
-    blocks = derive(rows, block_start=f"explode(sequence(0, {copies} - 1, {_COPIES_PER_BLOCK}))").hint("rebalance")
-    block = f"explode(sequence(1, least({_COPIES_PER_BLOCK}, {copies} - block_start)))"
-    return derive(blocks, copy_number=block).drop("block_start", "copy_number")
+    block_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_BLOCK))
+    block_size = F.least(F.lit(_COPIES_PER_BLOCK), F.col(copies) - F.col("block_start"))
+    return (
+        rows.withColumn("block_start", F.explode(block_starts))
+        .hint("rebalance")
+        .withColumn("copy_number", F.explode(F.sequence(F.lit(1), block_size)))
+        .drop("block_start", "copy_number")
+    )
 
 
 def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
@@ -60,4 +64,4 @@ def evenly_sorted(rows: DataFrame, *order: str) -> DataFrame:
 
     The input block of a row breaks ties. It stays the same when a lost task is run again.
     """
-    return derive(rows, input_block="spark_partition_id()").orderBy(*order, "input_block").drop("input_block")
+    return rows.withColumn("input_block", F.spark_partition_id()).orderBy(*order, "input_block").drop("input_block")

@@ -3,12 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.scratch import materialize, materialize_as_table
 
 
+def _frequent(rows: DataFrame, key: str, min_baskets: int) -> DataFrame:
+    counted = rows.groupBy(key).agg(F.sum("weight").alias("baskets"))
+    return materialize_as_table(counted.where(F.col("baskets") >= min_baskets))
+
+
+def _without_rare_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
+    """The distinct baskets that remain, as ``later``, each with the ``weight`` of all that have become equal to it."""
+    distinct = baskets.groupBy("items").agg(F.count("*").alias("weight"))
+    numbered = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()))
+    contents = numbered.select("basket", "weight", F.explode("items").alias("item"))
+    return materialize(
+        contents.join(_frequent(contents, "item", min_baskets), "item")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))).alias("later"))
+        .groupBy("later")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _extended(partial_sets: DataFrame) -> DataFrame:
+    """Each set of ``members`` with one more of the ``later`` items of its basket."""
+    return partial_sets.select("*", F.posexplode("later").alias("position", "member")).select(
+        F.array_append("members", F.col("member")).alias("members"),
+        F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
+        "weight",
+    )
+
+
 def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Sets of 2 to ``max_size`` items that at least ``min_baskets`` of the sorted sets in ``items`` contain.
 
@@ -18,27 +46,10 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
     popular basket of 40 items would give it a trillion sets. Rare items are removed and equal baskets merged
     first, and after that only frequent sets are extended, so the work follows the size of the answer.
     """
-    distinct = baskets.groupBy("items").agg(*named(weight="count(*)"))
-    numbered = materialize(derive(distinct, basket="monotonically_increasing_id()"))
-    contents = numbered.selectExpr("basket", "weight", "explode(items) AS item")
-    common = contents.groupBy("item").agg(*named(baskets="sum(weight)")).where(f"baskets >= {min_baskets}")
-    reduced = materialize(
-        contents.join(materialize_as_table(common), "item")
-        .groupBy("basket", "weight")
-        .agg(*named(later="sort_array(collect_list(struct(item, baskets)))"))
-        .groupBy("later")
-        .agg(*named(weight="sum(weight)"))
-    )
-
-    def extended(partial: DataFrame) -> DataFrame:
-        return partial.selectExpr("*", "posexplode(later) AS (position, member)").selectExpr(
-            "array_append(members, member) AS members", "slice(later, position + 2, size(later)) AS later", "weight"
-        )
-
-    growing, found = extended(derive(reduced, members="slice(later, 1, 0)")), []
+    empty_sets = _without_rare_items(baskets, min_baskets).withColumn("members", F.slice("later", 1, 0))
+    growing, found = _extended(empty_sets), []
     for _ in range(2, max_size + 1):
-        candidates = extended(growing)
-        counted = candidates.groupBy("members").agg(*named(baskets="sum(weight)"))
-        found.append(materialize_as_table(counted.where(f"baskets >= {min_baskets}")))
+        candidates = _extended(growing)
+        found.append(_frequent(candidates, "members", min_baskets))
         growing = candidates.join(found[-1], "members", "left_semi")
     return union_all(found)

@@ -4,93 +4,113 @@ A window over a key sends all rows of that key to one task. These operators cut
 *chunks*, consecutive stretches of the order such as hours. They do the bulk of the work within a chunk, and
 pass only one or two rows per chunk through a window over the whole key.
 
-``chunk`` is always a SQL expression that never falls as the order rises.
+``chunk`` is always a column that never falls as the order rises.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.scratch import materialize
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: str, chunk: str, columns: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, or null for its first.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key and never null.
     """
-    key_list, value = ", ".join(keys), f"struct({', '.join(columns)})"
-    in_chunk = f"OVER (PARTITION BY {key_list}, chunk ORDER BY {order})"
+    in_chunk, in_key = Window.partitionBy(*keys, "chunk").orderBy(order), Window.partitionBy(*keys).orderBy(order)
+    previous = F.lag(F.struct(*columns))
     marked = materialize(
-        derive(
-            derive(rows, chunk=chunk),
-            previous=f"lag({value}) {in_chunk}",
-            closes_chunk=f"lead(true) {in_chunk} IS NULL",
+        rows.withColumn("chunk", chunk).withColumns(
+            {
+                "previous": previous.over(in_chunk),
+                "opens_chunk": F.lag(order).over(in_chunk).isNull(),
+                "closes_chunk": F.lead(order).over(in_chunk).isNull(),
+            }
         )
     )
-    edges = derive(marked.where("previous IS NULL OR closes_chunk"), opens_chunk="previous IS NULL")
-    bridged = derive(edges, previous=f"lag({value}) OVER (PARTITION BY {key_list} ORDER BY {order})")
-    resolved = union_all([marked.where("previous IS NOT NULL"), bridged.where("opens_chunk")])
-    return resolved.selectExpr(*rows.columns, "previous")
+    bridged = marked.where("opens_chunk OR closes_chunk").withColumn("previous", previous.over(in_key))
+    resolved = marked.where("NOT opens_chunk").unionByName(bridged.where("opens_chunk"))
+    return resolved.select(*rows.columns, "previous")
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, chunk: str, amount: str) -> DataFrame:
+def interval_steps(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each row twice, as a ``step`` of 1 at the ``instant`` ``start`` and of -1 at ``end``.
+
+    The running total of the steps is the number of intervals that are open.
+    """
+    return rows.select("*", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "step"))
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, amount: str) -> DataFrame:
     """Add ``running_total``: the sum of ``amount`` over the key's rows up to and including this one.
 
     ``order`` must be unique within a key and never null. Each chunk gets one extra, leading row that carries
     in the total of the chunks before it.
     """
-    chunked = materialize(derive(rows, chunk=chunk))
-    by_key = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    totals = chunked.groupBy(*keys, "chunk").agg(*named(total=f"sum({amount})"))
-    carried = totals.selectExpr(*keys, "chunk", f"sum(total) OVER ({by_key} ORDER BY chunk) - total AS {amount}")
-    in_chunk = f"PARTITION BY {', '.join([*keys, 'chunk'])} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
-    summed = derive(union_all([chunked, carried]), running_total=f"sum({amount}) OVER ({in_chunk})")
-    return summed.where(f"{order} IS NOT NULL").drop("chunk")
+    chunked = materialize(rows.withColumn("chunk", chunk))
+    totals = chunked.groupBy(*keys, "chunk").agg(F.sum(amount).alias("total"))
+    before = F.sum("total").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("total")
+    carried = totals.select(*keys, "chunk", before.alias(amount))
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy(F.asc_nulls_first(order))
+    return (
+        union_all([chunked, carried])
+        .withColumn("running_total", F.sum(amount).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.isnotnull(order))
+        .drop("chunk")
+    )
+
+
+def _merged_runs(pieces: DataFrame, *scope: str) -> DataFrame:
+    """Merge neighbouring pieces with an equal ``run``, unless the first is known to end at a ``next_start``."""
+    in_order = Window.partitionBy(*scope).orderBy("run_start")
+    continues = F.equal_null("run", F.lag("run").over(in_order)) & F.lag("next_start").over(in_order).isNull()
+    return (
+        pieces.withColumn("breaks", ~continues)
+        .withColumn("run_number", F.count_if("breaks").over(in_order))
+        .groupBy(*scope, "run_number", "run")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.sum("run_length").alias("run_length"),
+            F.max("next_start").alias("next_start"),
+        )
+        .withColumn("next_start", F.coalesce("next_start", F.lead("run_start").over(in_order)))
+    )
 
 
-def runs_of_equal(rows: DataFrame, key: str, order: str, chunk: str, columns: Sequence[str]) -> DataFrame:
+def runs_of_equal(rows: DataFrame, key: str, order: str, chunk: Column, columns: Sequence[str]) -> DataFrame:
     """One row per longest run of a key's consecutive rows that are equal in ``columns``, nulls included.
 
     A run has its ``run_start`` in the order, its ``run_length`` in rows, and the ``next_start`` of the run after
     it. ``order`` must be unique within a key. Only the runs that touch the edge of a chunk can merge with
     another, so only they pass through the window over the whole key.
     """
-
-    def merged(pieces: DataFrame, *scope: str) -> DataFrame:
-        window = f"OVER (PARTITION BY {', '.join(scope)} ORDER BY run_start)"
-        breaks = derive(pieces, breaks=f"NOT (run <=> lag(run) {window}) OR lag(next_start) {window} IS NOT NULL")
-        numbered = derive(breaks, run_number=f"count_if(breaks) {window}")
-        runs = numbered.groupBy(*scope, "run_number", "run").agg(
-            *named(run_start="min(run_start)", run_length="sum(run_length)", next_start="max(next_start)")
-        )
-        return derive(runs, next_start=f"coalesce(next_start, lead(run_start) {window})")
-
-    singles = rows.selectExpr(
+    singles = rows.select(
         key,
-        f"{chunk} AS chunk",
-        f"struct({', '.join(columns)}) AS run",
-        f"{order} AS run_start",
-        "1L AS run_length",
-        f"if(false, {order}, NULL) AS next_start",
+        chunk.alias("chunk"),
+        F.struct(*columns).alias("run"),
+        F.col(order).alias("run_start"),
+        F.lit(1).alias("run_length"),
+        F.lit(None).cast(rows.schema[order].dataType).alias("next_start"),
     )
-    in_chunks = materialize(merged(singles, key, "chunk"))
-    at_edge = "run_number = 1 OR next_start IS NULL"
-    runs = union_all([in_chunks.where(f"NOT ({at_edge})"), merged(in_chunks.where(at_edge), key)])
-    return runs.selectExpr(key, "run_start", "next_start", "run.*", "run_length")
+    in_chunks = materialize(_merged_runs(singles, key, "chunk"))
+    at_edge = (F.col("run_number") == 1) | F.isnull("next_start")
+    runs = union_all([in_chunks.where(~at_edge), _merged_runs(in_chunks.where(at_edge), key)])
+    return runs.select(key, "run_start", "next_start", "run.*", "run_length")
 
 
 def with_range_chunks(rows: DataFrame, order: str) -> DataFrame:
     """Add ``range_chunk``: evenly filled chunks, for an order that has no natural stretches."""
-    return materialize(derive(rows.repartitionByRange(order), range_chunk="spark_partition_id()"))
+    return materialize(rows.repartitionByRange(order).withColumn("range_chunk", F.spark_partition_id()))
 
 
 def sum_by_state(
-    facts: DataFrame, changes: DataFrame, key: str, time: str, chunk: str, amounts: Sequence[str]
+    facts: DataFrame, changes: DataFrame, key: str, time: str, chunk: Column, amounts: Sequence[str]
 ) -> DataFrame:
     """An as-of join fused with a sum: total the ``amounts`` of facts by key and the ``state`` then in force.
 
@@ -98,13 +118,15 @@ def sum_by_state(
     a key's first change get a null state. Facts and changes are merged by sorting, never paired, so a key
     with many of both costs no more than their sum.
     """
-    totals = {name: f"sum({name})" for name in amounts}
-    stamps = changes.selectExpr(key, time, f"struct({time}, state) AS stamp")
-    timeline = derive(union_all([derive(facts, is_fact="true"), stamps]), chunk=chunk)
-    timeline = derive(timeline, stamp=f"max(stamp) OVER (PARTITION BY {key}, chunk ORDER BY {time})")
-    stretches = timeline.groupBy(key, "chunk", "stamp.state").agg(
-        *named(since=f"max(stamp.{time})", has_facts="any(is_fact)", **totals)
+    totals = [F.sum(name).alias(name) for name in amounts]
+    stamps = changes.select(key, time, F.struct(F.col(time).alias("since"), "state").alias("stamp"))
+    stretches = (
+        union_all([facts.withColumn("is_fact", F.lit(True)), stamps])
+        .withColumn("chunk", chunk)
+        .withColumn("stamp", F.max("stamp").over(Window.partitionBy(key, "chunk").orderBy(time)))
+        .groupBy(key, "chunk", "stamp.state")
+        .agg(F.max("stamp.since").alias("since"), F.bool_or("is_fact").alias("has_facts"), *totals)
     )
-    earlier_chunks = f"PARTITION BY {key} ORDER BY chunk RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    resolved = derive(stretches, state=f"coalesce(state, max_by(state, since) OVER ({earlier_chunks}))")
-    return resolved.where("has_facts").groupBy(key, "state").agg(*named(**totals))
+    earlier_chunks = Window.partitionBy(key).orderBy("chunk").rangeBetween(Window.unboundedPreceding, -1)
+    resolved = stretches.withColumn("state", F.coalesce("state", F.max_by("state", "since").over(earlier_chunks)))
+    return resolved.where("has_facts").groupBy(key, "state").agg(*totals)

@@ -8,11 +8,12 @@ neither the number of bins nor the values in one exceed about the square root of
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive
 from logweir.operators.groups import join_with_nulls
 from logweir.scratch import materialize_as_table
 
@@ -20,49 +21,54 @@ from logweir.scratch import materialize_as_table
 BROADCAST_BYTES = 32 * 2**20
 
 
-def _reaches(position: str, percent: int) -> str:
-    return f"({position}) * 100 >= row_count * {percent}"
+def _reaches(position: Column, percent: int) -> Column:
+    return position * 100 >= F.col("row_count") * percent
 
 
 def _values_in(wanted: DataFrame, binned: DataFrame, bin_keys: Sequence[str], value: str) -> DataFrame:
-    """The distinct values of the wanted bins, with their ``copies`` and the columns of their bin.
+    """The distinct values of the wanted bins, with their ``count`` and the columns of their bin.
 
     If those bins are few, each task drops the rows of all others itself. Otherwise equal values are merged first.
     """
-    (size,) = wanted.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    copies = named(copies="count(*)")
-    if size <= BROADCAST_BYTES:
-        return join_with_nulls(binned, wanted.hint("broadcast"), bin_keys).groupBy(*wanted.columns, value).agg(*copies)
-    return join_with_nulls(binned.groupBy(*bin_keys, value).agg(*copies), wanted, bin_keys)
+    values = binned.select(*bin_keys, value)
+    (size,) = wanted.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return join_with_nulls(values, F.broadcast(wanted), bin_keys).groupBy(*wanted.columns, value).count()
+    return join_with_nulls(values.groupBy(*bin_keys, value).count(), wanted, bin_keys)
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], **counted: str
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], flags: Sequence[str] = ()
 ) -> DataFrame:
-    """Per key: ``row_count``, nearest-rank percentiles of an integer column, ``greatest`` and conditional counts.
+    """Per key: ``row_count``, nearest-rank percentiles of an integer column, ``greatest`` and the counts of ``flags``.
 
-    ``percents`` maps output names to whole percents, and ``counted`` maps output names to conditions. The
-    column must not be null. ``rows`` is read twice, so materialize it if it is costly.
+    ``percents`` maps output names to whole percents, and ``flags`` are boolean columns. The integer column must
+    not be null. ``rows`` is read twice, so materialize it if it is costly.
     """
-    binned = derive(rows, bin=f"floor(signum({value}) * sqrt(abs(double({value}))))")
+    binned = rows.withColumn("bin", F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double")))))
     bins = binned.groupBy(*keys, "bin").agg(
-        *named(size="count(*)", greatest=f"max({value})"),
-        *named(**{name: f"count_if({condition})" for name, condition in counted.items()}),
+        F.count("*").alias("size"), F.max(value).alias("greatest"), *(F.count_if(flag).alias(flag) for flag in flags)
     )
-    by_key = f"PARTITION BY {', '.join(keys)}"
-    placed = derive(
-        bins,
-        below=f"sum(size) OVER ({by_key} ORDER BY bin) - size",
-        row_count=f"sum(size) OVER ({by_key})",
-        greatest=f"max(greatest) OVER ({by_key})",
-        **{name: f"sum({name}) OVER ({by_key})" for name in counted},
+    group = Window.partitionBy(*keys)
+    placed = bins.withColumns(
+        {
+            "below": F.sum("size").over(group.orderBy("bin")) - F.col("size"),
+            "row_count": F.sum("size").over(group),
+            "greatest": F.max("greatest").over(group),
+            **{flag: F.sum(flag).over(group) for flag in flags},
+        }
     )
-    holds_rank = [f"{_reaches('below + size', p)} AND NOT {_reaches('below', p)}" for p in percents.values()]
-    wanted = materialize_as_table(placed.where(" OR ".join(holds_rank)))
+    below = F.col("below")
+    holds_rank = [_reaches(below + F.col("size"), percent) & ~_reaches(below, percent) for percent in percents.values()]
+    wanted = materialize_as_table(placed.where(reduce(or_, holds_rank)))
 
-    values = _values_in(wanted, binned, [*keys, "bin"], value)
-    ranked = derive(values, position=f"below + sum(copies) OVER ({by_key}, bin ORDER BY {value})")
-    return ranked.groupBy(*keys, "row_count").agg(
-        *named(**{name: f"min({value}) FILTER (WHERE {_reaches('position', p)})" for name, p in percents.items()}),
-        *named(**{name: f"max({name})" for name in ("greatest", *counted)}),
+    points = [
+        F.min(F.when(_reaches(F.col("position"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
+    return (
+        _values_in(wanted, binned, [*keys, "bin"], value)
+        .withColumn("position", below + F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(value)))
+        .groupBy(*keys, "row_count")
+        .agg(*points, *(F.max(name).alias(name) for name in ("greatest", *flags)))
     )

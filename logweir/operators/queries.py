@@ -8,14 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.functions import times
 from logweir.functions.folders import folder_values
 from logweir.functions.json import json_type
-from logweir.functions.sql import literal
 from logweir.inputs import Data, feeds_in, site_reports_in
 from logweir.operators import decode, site_reports, windows
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.requests import log_records, normalized_requests, request_records, request_uri
 from logweir.operators.windows import WindowMode
 from logweir.periods import HOUR, MINUTE
@@ -29,7 +29,7 @@ _EVENT_ID = ("feed", "message_id", "element_index")
 
 
 def _events(spark: SparkSession, data: Data, chosen: Sequence[Feed], *columns: str) -> DataFrame:
-    return request_records(chosen, feeds_in(spark, data).read, columns).where(decode.IS_EVENT)
+    return request_records(chosen, feeds_in(spark, data).read, columns).where(decode.is_event())
 
 
 def _timed_events(spark: SparkSession, data: Data, chosen: Sequence[Feed] = feeds.REQUEST_FEEDS) -> DataFrame:
@@ -50,40 +50,40 @@ def decode_json_object(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each cache message is a well-formed object, and its text members under their own keys."""
     messages = feeds_in(spark, data).read(CACHE_MESSAGES)
     decoded = decode.decode_objects(messages, decode.event_type(CACHE_MESSAGES, _TEXT_COLUMNS))
-    return decoded.selectExpr("message_id", "event IS NOT NULL AS well_formed", "event.*")
+    return decoded.select("message_id", F.isnotnull("event").alias("well_formed"), "event.*")
 
 
 def decode_json_array(spark: SparkSession, data: Data) -> DataFrame:
     """How many elements each access message holds, and how many are objects; null for a broken payload."""
-    return _access_batches(spark, data).selectExpr(
-        "message_id", "array_size(events) AS elements", "array_size(array_compact(events)) AS objects"
+    return _access_batches(spark, data).select(
+        "message_id", F.array_size("events").alias("elements"), F.array_size(F.array_compact("events")).alias("objects")
     )
 
 
 def flatten_json_batch(spark: SparkSession, data: Data) -> DataFrame:
     """One row per element of each access message, with its URL if it is an object."""
     elements = decode.flatten_batches(_access_batches(spark, data)).where("element_index IS NOT NULL")
-    return elements.selectExpr("message_id", "element_index", "event IS NOT NULL AS is_object", "event.*")
+    return elements.select("message_id", "element_index", F.isnotnull("event").alias("is_object"), "event.*")
 
 
 def lookup_json_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The text columns of each JSON request, looked up under the keys of its feed."""
-    return _events(spark, data, REQUEST_MESSAGES, *_TEXT_COLUMNS).selectExpr(*_EVENT_ID, *_TEXT_COLUMNS)
+    return _events(spark, data, REQUEST_MESSAGES, *_TEXT_COLUMNS).select(*_EVENT_ID, *_TEXT_COLUMNS)
 
 
 def cast_fields(spark: SparkSession, data: Data) -> DataFrame:
     """The number columns of each JSON request after the cast."""
-    return _events(spark, data, REQUEST_MESSAGES, *_NUMBER_COLUMNS).selectExpr(*_EVENT_ID, *_NUMBER_COLUMNS)
+    return _events(spark, data, REQUEST_MESSAGES, *_NUMBER_COLUMNS).select(*_EVENT_ID, *_NUMBER_COLUMNS)
 
 
 def build_request_uri(spark: SparkSession, data: Data) -> DataFrame:
     """Each server log entry's URL as it is stored, and as it would be if a null query counted as empty."""
     source = feeds_in(spark, data)
     return union_all(
-        source.read(feed).selectExpr(
-            f"{literal(feed.name)} AS feed",
-            f"{request_uri(feed)} AS uri_request",
-            f"{request_uri(feed, null_query_as_empty=True)} AS lenient_uri",
+        source.read(feed).select(
+            F.lit(feed.name).alias("feed"),
+            request_uri(feed).alias("uri_request"),
+            request_uri(feed, null_query_as_empty=True).alias("lenient_uri"),
         )
         for feed in SERVER_LOGS
     )
@@ -92,64 +92,64 @@ def build_request_uri(spark: SparkSession, data: Data) -> DataFrame:
 def tag_and_pad(spark: SparkSession, data: Data) -> DataFrame:
     """The product tag of each server log entry, and the typed nulls for the columns that no log has."""
     source, columns = feeds_in(spark, data), ("record_uniq", "product", "request_duration", "additional")
-    return union_all(log_records(source.read(feed), feed, columns) for feed in SERVER_LOGS).selectExpr("feed", *columns)
+    return log_records(SERVER_LOGS, source.read, columns).select("feed", *columns)
 
 
 def parse_iso_timestamp(spark: SparkSession, data: Data) -> DataFrame:
     """The time of each JSON request as it was sent and as it is read."""
-    return _events(spark, data, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, "raw_time", "event_time")
+    return _events(spark, data, REQUEST_MESSAGES).select(*_EVENT_ID, "raw_time", "event_time")
 
 
 def parse_local_timestamp(spark: SparkSession, data: Data) -> DataFrame:
     """The time of each server log entry as it was logged and as it is read."""
-    return _events(spark, data, SERVER_LOGS).selectExpr("feed", "raw_time", "event_time")
+    return _events(spark, data, SERVER_LOGS).select("feed", "raw_time", "event_time")
 
 
 def format_job_id(spark: SparkSession, data: Data) -> DataFrame:
     """The labels of the hour and the day in which each request falls."""
-    return _timed_events(spark, data).selectExpr(
+    return _timed_events(spark, data).select(
         "event_time",
-        f"{times.hour_label(times.hour_number('event_time'))} AS hour_job_id",
-        f"{times.day_label(times.local_date('event_time'))} AS day_job_id",
+        times.hour_label(times.hour_number("event_time")).alias("hour_job_id"),
+        times.day_label(times.local_date("event_time")).alias("day_job_id"),
     )
 
 
 def minutes_between(spark: SparkSession, data: Data) -> DataFrame:
     """Whole minutes, cut toward zero, from each JSON request to the arrival of its message."""
     waited = times.whole_units_between("received_at", "event_time", MINUTE)
-    return _timed_events(spark, data, REQUEST_MESSAGES).selectExpr(*_EVENT_ID, f"{waited} AS minutes_to_queue")
+    return _timed_events(spark, data, REQUEST_MESSAGES).select(*_EVENT_ID, waited.alias("minutes_to_queue"))
 
 
 def hours_between(spark: SparkSession, data: Data) -> DataFrame:
     """Whole hours, cut toward zero, from the last post of each site report to the report."""
     idle = times.whole_units_between("event_time", "last_post", HOUR)
-    return site_reports_in(spark, data, "last_post").selectExpr("message_id", f"{idle} AS hours_since_post")
+    return site_reports_in(spark, data, "last_post").select("message_id", idle.alias("hours_since_post"))
 
 
 def partition_coordinates(spark: SparkSession, data: Data) -> DataFrame:
     """The folder values that each request's time calls for, with its feed's lag."""
     values = folder_values(times.hour_number("event_time"), "lag_days")
-    own = [f"{value} AS own_{level}" for level, value in values.items()]
-    return _timed_events(spark, data).selectExpr("feed", "event_time", *own)
+    own = [value.alias(f"own_{level}") for level, value in values.items()]
+    return _timed_events(spark, data).select("feed", "event_time", *own)
 
 
 def filter_hour_window(spark: SparkSession, data: Data) -> DataFrame:
     """Each request under every hour whose truncated window holds it, and whether the exact window does too."""
     candidates = windows.with_candidate_hours(_timed_events(spark, data), WindowMode.TRUNCATED)
     exact = windows.in_hour_window("event_time", times.hour_start("load_hour"), WindowMode.EXACT)
-    return candidates.selectExpr("feed", "event_time", "job_id", f"{exact} AS in_exact_window")
+    return candidates.select("feed", "event_time", "job_id", exact.alias("in_exact_window"))
 
 
 def filter_day_window(spark: SparkSession, data: Data) -> DataFrame:
     """The site reports in the truncated window of their folder's day, and whether the exact window holds them too."""
     window = {mode: windows.in_day_window("event_time", times.hour_start("load_hour"), mode) for mode in WindowMode}
     taken = _reports_by_folder_day(spark, data).where(window[WindowMode.TRUNCATED])
-    return taken.selectExpr("message_id", "event_time", "job_id", f"{window[WindowMode.EXACT]} AS in_exact_window")
+    return taken.select("message_id", "event_time", "job_id", window[WindowMode.EXACT].alias("in_exact_window"))
 
 
 def filter_late_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that lie in the folder which is read for their own hour, with that folder."""
-    return _timed_events(spark, data).where(windows.in_own_folder()).selectExpr("feed", "event_time", *HOUR_LEVELS)
+    return _timed_events(spark, data).where(windows.in_own_folder()).select("feed", "event_time", *HOUR_LEVELS)
 
 
 def normalize_access_json(spark: SparkSession, data: Data) -> DataFrame:
@@ -190,7 +190,7 @@ def normalize_server_logs(spark: SparkSession, data: Data) -> DataFrame:
 def union_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """The request records of all six feeds in one frame, with null for an origin that a feed does not have."""
     events = _events(spark, data, feeds.REQUEST_FEEDS, *REQUEST_COLUMNS, "record_uniq")
-    return events.selectExpr("feed", "message_id", "record_uniq", *REQUEST_COLUMNS)
+    return events.select("feed", "message_id", "record_uniq", *REQUEST_COLUMNS)
 
 
 def extract_site_reports(spark: SparkSession, data: Data) -> DataFrame:
@@ -200,9 +200,8 @@ def extract_site_reports(spark: SparkSession, data: Data) -> DataFrame:
 
 def label_site_reports(spark: SparkSession, data: Data) -> DataFrame:
     """The fields of each site report, the JSON type of its ``plugins`` value, and the day that reads its folder."""
-    shape = f"CASE WHEN plugins IS NOT NULL THEN {json_type('plugins')} END"
     reports = _reports_by_folder_day(spark, data)
-    return reports.selectExpr(*SITE_REPORT_COLUMNS, f"{shape} AS plugins_type", "job_id")
+    return reports.select(*SITE_REPORT_COLUMNS, json_type("plugins").alias("plugins_type"), "job_id")
 
 
 def normalize_site_reports(spark: SparkSession, data: Data) -> DataFrame:
@@ -213,7 +212,7 @@ def normalize_site_reports(spark: SparkSession, data: Data) -> DataFrame:
 def flatten_plugins(spark: SparkSession, data: Data) -> DataFrame:
     """One row per element of each report's plugin list, with its number of entries; null if it is no object."""
     elements = site_reports.flatten_plugins(site_reports_in(spark, data, "url", "plugins"))
-    return derive(elements, entries="array_size(map_keys(plugins_map))").drop("plugins_map")
+    return elements.withColumn("entries", F.array_size(F.map_keys("plugins_map"))).drop("plugins_map")
 
 
 def cast_plugins_map(spark: SparkSession, data: Data) -> DataFrame:
@@ -225,4 +224,4 @@ def cast_plugins_map(spark: SparkSession, data: Data) -> DataFrame:
 def flatten_site_plugins(spark: SparkSession, data: Data) -> DataFrame:
     """One row per plugin entry of each site report, whatever the shape of its ``plugins`` value."""
     entries = site_reports.plugin_entries(site_reports_in(spark, data, "url", "plugins"))
-    return entries.selectExpr("message_id", "url", "event_time", "element_index", "plugin_key", "pnum", "pname")
+    return entries.select("message_id", "url", "event_time", "element_index", "plugin_key", "pnum", "pname")

@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal
 from logweir.functions.times import parse_local_timestamp
 from logweir.operators.columns import conform, union_all
-from logweir.operators.decode import IS_EVENT, raw_records, typed_records, with_event_time
+from logweir.operators.decode import is_event, raw_records, typed_records, with_event_time
 from logweir.operators.windows import WindowMode, assign_hours
-from logweir.schemas import LOG_ENTRY, REQUEST, REQUEST_COLUMNS
+from logweir.schemas import LOG_ENTRY, REQUEST, REQUEST_COLUMNS, TEXT
 from logweir.sources import FeedSource
 from logweir.sources.feeds import HOUR_LEVELS, Feed, MessageFeed, ServerLogFeed
 
-# Request columns that a server log supplies unchanged, and the field behind each.
+# Gives a feed's raw rows, as a batch or as a stream.
+FeedReader = Callable[[Feed], DataFrame]
+
+# The request columns that a tagged server log entry supplies, and the field behind each.
 _LOG_FIELDS = {
+    "product": "product",
     "account_id": "customer_id",
     "hostname": "server_name",
     "client_ip": "client_ip",
     "method": "method",
+    "uri_request": "uri_request",
     "http_version": "http_version",
     "response_code": "status",
     "response_size": "bytes_sent",
@@ -29,68 +34,74 @@ _LOG_FIELDS = {
 }
 
 
-def request_uri(feed: ServerLogFeed, null_query_as_empty: bool = False) -> str:
+def request_uri(feed: ServerLogFeed, null_query_as_empty: bool = False) -> Column:
     """A log entry's URL in its feed's layout; null if any piece is null."""
-    query = "coalesce(uri_query, '')" if null_query_as_empty else "uri_query"
-    pieces = [query if field == "uri_query" else field for field in feed.uri_fields]
-    return f"concat({', '.join([literal(feed.uri_prefix), *pieces])})"
+    query = F.coalesce("uri_query", F.lit("")) if null_query_as_empty else "uri_query"
+    return F.concat(F.lit(feed.uri_prefix), *(query if field == "uri_query" else field for field in feed.uri_fields))
+
+
+def _tags(feed: ServerLogFeed) -> dict[str, Column]:
+    """All in which the mappings of the server logs differ."""
+    return {
+        "feed": F.lit(feed.name),
+        "lag_days": F.lit(feed.lag_days),
+        "product": F.lit(feed.product),
+        "uri_request": request_uri(feed),
+    }
 
 
 def log_records(
-    entries: DataFrame, feed: ServerLogFeed, columns: Collection[str], keep_json: bool = False
+    feeds: Sequence[ServerLogFeed], read: FeedReader, columns: Collection[str], keep_json: bool = False
 ) -> DataFrame:
     """One row per log entry, with its origin, ``raw_time`` and the given columns.
 
     Each entry is tagged with its feed's product, and request columns that no log has are null.
     """
-    values = {**_LOG_FIELDS, "product": literal(feed.product), "uri_request": request_uri(feed)}
-    return entries.selectExpr(
-        f"{literal(feed.name)} AS feed",
-        f"{feed.lag_days} AS lag_days",
+    entries = union_all(read(feed).withColumns(_tags(feed)) for feed in feeds)
+    return entries.select(
+        "feed",
+        "lag_days",
         *HOUR_LEVELS,
-        "string(NULL) AS fault",
-        "request_time AS raw_time",
-        *conform(values, [field for field in REQUEST if field.name in columns and field.name != "event_time"]),
+        F.lit(None).cast(TEXT).alias("fault"),
+        F.col("request_time").alias("raw_time"),
+        *conform(_LOG_FIELDS, [field for field in REQUEST if field.name in columns and field.name != "event_time"]),
         *(name for name in entries.columns if name in columns and name not in REQUEST_COLUMNS),
-        *([f"to_json(struct({', '.join(LOG_ENTRY.names)})) AS json"] if keep_json else []),
+        *([F.to_json(F.struct(*LOG_ENTRY.names)).alias("json")] if keep_json else []),
     )
 
 
 def request_records(
-    feeds: Sequence[Feed],
-    read: Callable[[Feed], DataFrame],
-    columns: Collection[str] = REQUEST_COLUMNS,
-    keep_json: bool = False,
+    feeds: Sequence[Feed], read: FeedReader, columns: Collection[str] = REQUEST_COLUMNS, keep_json: bool = False
 ) -> DataFrame:
     """Every record of some request feeds, readable or not, in one frame and without a shuffle.
 
-    ``read`` gives a feed's raw rows, as a batch or as a stream. Each record has ``event_time``,
-    ``raw_time``, ``fault`` and its origin: ``feed``, ``lag_days``, the folder values and, for messages,
-    ``message_id``, ``received_at`` and ``element_index``. Of the rest, only ``columns`` are decoded; they
-    may also name raw fields of the server logs. With ``keep_json``, ``json`` holds the record's raw content.
+    Each record has ``event_time``, ``raw_time``, ``fault`` and its origin: ``feed``, ``lag_days``, the folder
+    values and, for messages, ``message_id``, ``received_at`` and ``element_index``. Of the rest, only ``columns``
+    are decoded; they may also name raw fields of the server logs. With ``keep_json``, ``json`` holds the record's
+    raw content.
     """
     messages = [raw_records(read(feed), feed, columns, keep_json) for feed in feeds if isinstance(feed, MessageFeed)]
-    logs = [log_records(read(feed), feed, columns, keep_json) for feed in feeds if isinstance(feed, ServerLogFeed)]
+    logs = [feed for feed in feeds if isinstance(feed, ServerLogFeed)]
     kinds = []
     if messages:
         kinds.append(typed_records(union_all(messages), REQUEST))
     if logs:
-        kinds.append(with_event_time(union_all(logs), parse_local_timestamp))
+        kinds.append(with_event_time(log_records(logs, read, columns, keep_json), parse_local_timestamp))
     return union_all(kinds)
 
 
 def normalized_requests(source: FeedSource, *feeds: Feed) -> DataFrame:
     """The requests of some feeds from any folder, those with an unreadable time included."""
-    return request_records(feeds, source.read).where(IS_EVENT).selectExpr(*REQUEST_COLUMNS)
+    return request_records(feeds, source.read).where(is_event()).select(*REQUEST_COLUMNS)
 
 
-def filed_requests(feeds: Sequence[Feed], read: Callable[[Feed], DataFrame], *columns: str) -> DataFrame:
+def filed_requests(feeds: Sequence[Feed], read: FeedReader, *columns: str) -> DataFrame:
     """The requests that lie in their own folder, each once, with their own hour as ``job_id``.
 
     Naming the columns that are needed, besides ``event_time`` and ``job_id``, spares decoding the rest.
     """
     wanted = [name for name in REQUEST_COLUMNS if not columns or name in (*columns, "event_time")]
-    return assign_hours(request_records(feeds, read, wanted), WindowMode.EXACT).selectExpr(*wanted, "job_id")
+    return assign_hours(request_records(feeds, read, wanted), WindowMode.EXACT).select(*wanted, "job_id")
 
 
 def access_log_rows(source: FeedSource, *columns: str) -> DataFrame:

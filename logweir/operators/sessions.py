@@ -7,48 +7,50 @@ share a session. They are summed up before the shuffle, and the window that link
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.http import HAS_SITE, SITE
-from logweir.functions.sql import named
-from logweir.functions.times import millis, slot_number
-from logweir.operators.columns import derive
+from logweir.functions import ColumnOrName, http
+from logweir.functions.times import millis, millis_between, slot_number
 
 VISITOR = ("site", "client_ip", "user_agent")
 # A longer pause starts a new session.
 SESSION_GAP = timedelta(minutes=30)
 
+# An aggregate function that can be applied to its own results, such as sum, min or max, and its argument.
+Measure = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
+
 
 def visitor_requests(requests: DataFrame) -> DataFrame:
     """The requests of a known client to a known site, with ``site`` and ``slot``."""
-    known = requests.where(f"client_ip IS NOT NULL AND {HAS_SITE}")
-    return derive(known, site=SITE, slot=slot_number("event_time", SESSION_GAP))
+    known = requests.where(http.has_client_and_site())
+    return known.withColumns({"site": http.site(), "slot": slot_number("event_time", SESSION_GAP)})
 
 
 def with_session_number(slots: DataFrame) -> DataFrame:
     """Number the sessions of each visitor, given one row per visitor and slot with ``first_time`` and ``last_time``."""
-    in_order = f"OVER (PARTITION BY {', '.join(VISITOR)} ORDER BY slot)"
-    pause = f"unix_millis(first_time) - unix_millis(lag(last_time) {in_order})"
-    return derive(derive(slots, pause=pause), session_number=f"count_if(pause > {millis(SESSION_GAP)}) {in_order}")
-
+    in_order = Window.partitionBy(*VISITOR).orderBy("slot")
+    paused = slots.withColumn("pause", millis_between("first_time", F.lag("last_time").over(in_order)))
+    return paused.withColumn("session_number", F.count_if(F.col("pause") > millis(SESSION_GAP)).over(in_order))
 
-def summarize_sessions(visits: DataFrame, **measures: tuple[str, str]) -> DataFrame:
-    """One row per session of ``visitor_requests``, with ``session_start``, ``session_end`` and ``measures``.
 
-    A measure is a function that can be applied to its own results (sum, min or max), and its argument.
-    """
+def summarize_sessions(visits: DataFrame, **measures: Measure) -> DataFrame:
+    """One row per session of ``visitor_requests``, with ``session_start``, ``session_end`` and ``measures``."""
     slots = visits.groupBy(*VISITOR, "slot").agg(
-        *named(first_time="min(event_time)", last_time="max(event_time)"),
-        *named(**{name: f"{function}({argument})" for name, (function, argument) in measures.items()}),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        *(aggregate(argument).alias(name) for name, (aggregate, argument) in measures.items()),
     )
     return (
         with_session_number(slots)
         .groupBy(*VISITOR, "session_number")
         .agg(
-            *named(session_start="min(first_time)", session_end="max(last_time)"),
-            *named(**{name: f"{function}({name})" for name, (function, _) in measures.items()}),
+            F.min("first_time").alias("session_start"),
+            F.max("last_time").alias("session_end"),
+            *(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()),
         )
         .drop("session_number")
     )

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.plugins import plugin_elements, plugin_map, plugin_set, sorted_entries
-from logweir.functions.sql import named
-from logweir.operators.columns import derive
 from logweir.operators.decode import raw_records, typed_records
 from logweir.schemas import SITE_INVENTORY, SITE_REPORT_COLUMNS
 from logweir.sources.feeds import SITE_MESSAGES, MessageFeed
@@ -32,7 +31,7 @@ def site_records(
 def site_reports(messages: DataFrame, *columns: str) -> DataFrame:
     """The well-formed reports with a readable time: ``message_id``, ``event_time`` and all or the named columns."""
     wanted = [name for name in ALL_REPORT_COLUMNS if not columns or name in (*columns, "event_time")]
-    return site_records(messages, wanted).where("event_time IS NOT NULL").selectExpr("message_id", *wanted)
+    return site_records(messages, wanted).where("event_time IS NOT NULL").select("message_id", *wanted)
 
 
 def flatten_plugins(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -41,42 +40,46 @@ def flatten_plugins(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
     Any other value counts as one element. A report with an empty array vanishes, unless ``keep_empty``
     keeps it with a null map.
     """
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    return reports.selectExpr(
-        "* EXCEPT (plugins)", f"{explode}({plugin_elements('plugins')}) AS (element_index, element)"
-    ).selectExpr("* EXCEPT (element)", f"{plugin_map('element')} AS plugins_map")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return (
+        reports.select("*", explode(plugin_elements("plugins")).alias("element_index", "element"))
+        .withColumn("plugins_map", plugin_map("element"))
+        .drop("plugins", "element")
+    )
 
 
 def plugin_entries(reports: DataFrame) -> DataFrame:
     """One row per plugin entry: the report's columns, ``element_index``, ``plugin_key``, ``pnum`` and ``pname``."""
     # An outer explode, because for an inner one Spark would build the map again to test it for emptiness.
-    entries = flatten_plugins(reports).selectExpr(
-        "* EXCEPT (plugins_map)", "explode_outer(plugins_map) AS (plugin_key, entry)"
-    )
-    return entries.where("plugin_key IS NOT NULL").selectExpr("* EXCEPT (entry)", "entry.*")
+    entries = flatten_plugins(reports).select("*", F.explode_outer("plugins_map").alias("plugin_key", "entry"))
+    return entries.where("plugin_key IS NOT NULL").select("*", "entry.*").drop("plugins_map", "entry")
 
 
 def inventory_rows(reports: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Reports that have a ``job_id``, as rows of the site inventory table."""
-    return flatten_plugins(reports, keep_empty).selectExpr(*SITE_INVENTORY.names)
+    return flatten_plugins(reports, keep_empty).select(*SITE_INVENTORY.names)
 
 
 def with_sorted_plugin_entries(rows: DataFrame) -> DataFrame:
     """Show ``plugins_map`` as its entries sorted by key."""
-    return derive(rows, plugins_map=sorted_entries("plugins_map"))
+    return rows.withColumn("plugins_map", sorted_entries("plugins_map"))
 
 
-def latest_reports(reports: DataFrame, keys: Sequence[str], **also: str) -> DataFrame:
+def latest_reports(reports: DataFrame, keys: Sequence[str], **also: Column) -> DataFrame:
     """Per key, the report with the greatest ``event_time`` and then ``message_id``, plus the aggregates ``also``.
 
     This is an aggregation, not a ranking, so each task reduces a flood of reports to one before the shuffle.
     """
     others = [name for name in reports.columns if name not in keys and name not in also]
-    latest = f"max_by(struct({', '.join(others)}), struct(event_time, message_id))"
-    return reports.groupBy(*keys).agg(*named(latest=latest, **also)).selectExpr(*keys, "latest.*", *also)
+    latest = F.max_by(F.struct(*others), F.struct("event_time", "message_id"))
+    return (
+        reports.groupBy(*keys)
+        .agg(latest.alias("latest"), *(aggregate.alias(name) for name, aggregate in also.items()))
+        .select(*keys, "latest.*", *also)
+    )
 
 
 def current_installs(reports: DataFrame) -> DataFrame:
     """One row per ``url``: its latest report, with ``plugins`` as a sorted set, and ``first_seen``."""
-    installs = latest_reports(reports.where("url IS NOT NULL"), ["url"], first_seen="min(event_time)")
-    return derive(installs, plugins=plugin_set("plugins")) if "plugins" in reports.columns else installs
+    installs = latest_reports(reports.where("url IS NOT NULL"), ["url"], first_seen=F.min("event_time"))
+    return installs.withColumn("plugins", plugin_set("plugins")) if "plugins" in reports.columns else installs

@@ -5,16 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions import times
-from logweir.functions.folders import FOLDER_START, folder_values
-from logweir.operators.columns import derive
+from logweir.functions import ColumnOrName, as_column, times
+from logweir.functions.folders import folder_start, folder_values
 from logweir.periods import HOUR, MINUTE
 
-# The first numbered hour whose load reads a record's folder.
-_FIRST_HOUR_SERVED = f"({FOLDER_START} + lag_days * 24)"
-
 
 class WindowMode(str, Enum):
     """Where a period begins."""
@@ -25,36 +22,42 @@ class WindowMode(str, Enum):
     TRUNCATED = "truncated"
 
 
-def _in_window(instant: str, start: str, unit: timedelta, units: int, mode: WindowMode) -> str:
-    inside = f"({times.whole_units_between(instant, start, unit)} BETWEEN 0 AND {units - 1})"
-    return f"({inside} AND {instant} >= {start})" if WindowMode(mode) is WindowMode.EXACT else inside
+def _in_window(instant: ColumnOrName, start: Column, unit: timedelta, units: int, mode: WindowMode) -> Column:
+    inside = times.whole_units_between(instant, start, unit).between(0, units - 1)
+    return inside & (as_column(instant) >= start) if WindowMode(mode) is WindowMode.EXACT else inside
 
 
-def in_hour_window(instant: str, start: str, mode: WindowMode) -> str:
+def in_hour_window(instant: ColumnOrName, start: Column, mode: WindowMode) -> Column:
     """Whether an instant is 0 to 59 whole minutes from ``start``."""
     return _in_window(instant, start, MINUTE, 60, mode)
 
 
-def in_day_window(instant: str, start: str, mode: WindowMode) -> str:
+def in_day_window(instant: ColumnOrName, start: Column, mode: WindowMode) -> Column:
     """Whether an instant is 0 to 23 whole hours from ``start``, which need not be midnight."""
     return _in_window(instant, start, HOUR, 24, mode)
 
 
-def in_folder_for(hour: str) -> str:
+def in_folder_for(hour: ColumnOrName) -> Column:
     """Whether a record lies in the folder that its feed reads for a numbered hour."""
-    same_folder = "((hour IS NULL OR hour = {hour}) AND day = {day} AND month = {month} AND year = {year})"
-    return same_folder.format(**folder_values(hour, "lag_days"))
+    same = {level: F.col(level) == value for level, value in folder_values(hour, "lag_days").items()}
+    return (F.isnull("hour") | same["hour"]) & same["day"] & same["month"] & same["year"]
 
 
-def in_own_folder() -> str:
+def in_own_folder() -> Column:
     """Whether a record lies in the folder that its feed reads for the record's own hour."""
     return in_folder_for(times.hour_number("event_time"))
 
 
-def hours_late() -> str:
+def first_hour_served() -> Column:
+    """The first numbered hour whose load reads a record's folder."""
+    return folder_start() + F.col("lag_days") * 24
+
+
+def hours_late() -> Column:
     """Hours from the start of the folder in which a record belongs to the start of the one it lies in."""
     own_hour = times.hour_number("event_time")
-    return f"({_FIRST_HOUR_SERVED} - {own_hour} + if(hour IS NULL, {times.hour_of_day(own_hour)}, 0))"
+    own_folder_start = F.when(F.isnull("hour"), own_hour - times.hour_of_day(own_hour)).otherwise(own_hour)
+    return first_hour_served() - own_folder_start
 
 
 def with_candidate_hours(records: DataFrame, mode: WindowMode) -> DataFrame:
@@ -62,9 +65,9 @@ def with_candidate_hours(records: DataFrame, mode: WindowMode) -> DataFrame:
     load_hour = times.hour_number("event_time")
     if WindowMode(mode) is WindowMode.TRUNCATED:
         latest_start = times.shifted("event_time", MINUTE - timedelta(milliseconds=1))
-        load_hour = f"explode(sequence({load_hour}, {times.hour_number(latest_start)}))"
-    candidates = derive(records.where("event_time IS NOT NULL"), load_hour=load_hour)
-    return derive(candidates, job_id=times.hour_label("load_hour"))
+        load_hour = F.explode(F.sequence(load_hour, times.hour_number(latest_start)))
+    candidates = records.where("event_time IS NOT NULL").withColumn("load_hour", load_hour)
+    return candidates.withColumn("job_id", times.hour_label("load_hour"))
 
 
 def assign_hours(records: DataFrame, mode: WindowMode) -> DataFrame:
@@ -77,7 +80,8 @@ def assign_hours(records: DataFrame, mode: WindowMode) -> DataFrame:
 
 def with_served_day(records: DataFrame) -> DataFrame:
     """Add the day whose load reads a record's day folder: its midnight as ``load_hour``, and ``job_id``."""
-    return derive(records, load_hour=_FIRST_HOUR_SERVED, job_id=times.day_label(times.date_of_hour("load_hour")))
+    served = records.withColumn("load_hour", first_hour_served())
+    return served.withColumn("job_id", times.day_label(times.date_of_hour("load_hour")))
 
 
 def assign_days(records: DataFrame, mode: WindowMode) -> DataFrame:

@@ -8,13 +8,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal, one_of
-from logweir.operators.columns import derive
 from logweir.operators.requests import request_records
 from logweir.operators.windows import WindowMode, assign_hours, in_hour_window
-from logweir.periods import floor_to_hour, hour_job_id, hours_from, parse_process_time
+from logweir.periods import floor_to_hour, hour_job_id, hours_from, parse_hour_job_id, parse_process_time
 from logweir.plans.loading import LoadReport, run_load
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
@@ -35,9 +34,14 @@ def records_for(source: FeedSource, hours: Collection[datetime] | None) -> DataF
     return request_records(source.request_feeds, lambda feed: source.read(feed, hours))
 
 
-def in_hours(hours: Collection[datetime] | None) -> str:
+def in_hours(hours: Collection[datetime] | None) -> Column:
     """Whether a row's ``job_id`` is one of some hours. ``None`` stands for all hours."""
-    return "true" if hours is None else one_of("job_id", map(hour_job_id, hours))
+    return F.lit(True) if hours is None else F.col("job_id").isin([hour_job_id(hour) for hour in hours])
+
+
+def hours_of(rows: DataFrame) -> list[datetime]:
+    """The hours that occur as ``job_id`` in some rows. The calendar bounds their number, not the data."""
+    return sorted(parse_hour_job_id(job_id) for (job_id,) in rows.select("job_id").distinct().collect())
 
 
 def load_hour(
@@ -55,10 +59,10 @@ def load_hour(
     job_id = hour_job_id(start)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        return derive(records.where("event_time IS NOT NULL"), job_id=literal(job_id))
+        return records.where("event_time IS NOT NULL").withColumn("job_id", F.lit(job_id))
 
     # The other 23 hours of a day folder go at once. Records without a time stay until they are counted.
-    concerned = f"event_time IS NULL OR {in_hour_window('event_time', literal(start), window)}"
+    concerned = F.isnull("event_time") | in_hour_window("event_time", F.lit(start), window)
     return run_load(table, records_for(source, [start]).where(concerned), rows_of, [job_id], strict)
 
 

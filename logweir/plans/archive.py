@@ -6,10 +6,10 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from logweir.functions.sql import literal, named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.periods import hours_of_days
 from logweir.schemas import INT, LOG_ENTRY, TEXT
 from logweir.sinks.table import Table, TableSpec
@@ -42,7 +42,7 @@ def _server_logs(source: FeedSource) -> list[ServerLogFeed]:
 def log_entries(source: FeedSource, days: Collection[date] | None = None) -> DataFrame:
     """The server log entries filed under some dates, or all, unchanged and with their ``feed`` and folder values."""
     feeds = _server_logs(source)
-    return union_all(source.read_days(feed, days).selectExpr(f"{literal(feed.name)} AS feed", "*") for feed in feeds)
+    return union_all(source.read_days(feed, days).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
 
 
 def archive_logs(source: FeedSource, table: Table, days: Collection[date] | None = None) -> None:
@@ -61,7 +61,7 @@ def without_copies(entries: DataFrame) -> DataFrame:
     marked = (
         entries.where("record_uniq IS NOT NULL")
         .groupBy("record_uniq", "feed", *(name for name in LOG_ENTRY.names if name != "record_uniq"))
-        .agg(*named(folder=f"min(struct({', '.join(HOUR_LEVELS)}))", copies="count(*)"))
-        .selectExpr("feed", *LOG_ENTRY.names, "folder.*", "copies")
+        .agg(F.min(F.struct(*HOUR_LEVELS)).alias("folder"), F.count("*").alias("copies"))
+        .select("feed", *LOG_ENTRY.names, "folder.*", "copies")
     )
-    return union_all([marked, derive(entries.where("record_uniq IS NULL"), copies="1L")])
+    return marked.unionByName(entries.where("record_uniq IS NULL").withColumn("copies", F.lit(1)))

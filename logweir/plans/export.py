@@ -7,11 +7,10 @@ order of their names, list the accounts one after another with each account's li
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal
 from logweir.functions.times import format_local, parse_iso_timestamp
-from logweir.operators.columns import derive
 from logweir.operators.groups import evenly_sorted
 from logweir.sinks.table import Table, TableSpec
 
@@ -39,31 +38,31 @@ EXPORT_TABLE = TableSpec(
 # The most lines, on average, that have to be read to fetch one account's.
 LINES_PER_SHARD = 100_000_000
 
-_TAB = r"'\t'"
 
-
-def _field(name: str) -> str:
+def _field(name: str) -> Column:
     """A field as text that cannot break its line: ``-`` if it is blank, and spaces for tabs and line breaks."""
-    return rf"replace(replace(replace(coalesce(nullif(string({name}), ''), '-'), '\t', ' '), '\r', ' '), '\n', ' ')"
+    text = F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit("-"))
+    for separator in "\t\r\n":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def export_logs(requests: DataFrame, table: Table, lines_per_shard: int = LINES_PER_SHARD) -> None:
     """Replace the export with the lines of stored ``requests``. The sort splits a very large account by time."""
     owned = requests.where("account_id IS NOT NULL").select("account_id", "event_time", *LINE_FIELDS)
     shard_digits = len(f"{owned.count() // lines_per_shard:x}")
-    sharded = derive(owned, shard=f"substr(md5(account_id), 1, {shard_digits})")
-    fields = ["url_encode(account_id)", format_local("event_time"), *map(_field, LINE_FIELDS)]
-    in_order = evenly_sorted(sharded, "shard", "account_id", "event_time")
-    table.replace(derive(in_order, value=f"concat_ws({_TAB}, {', '.join(fields)})"))
+    sharded = owned.withColumn("shard", F.md5("account_id").substr(1, shard_digits))
+    value = F.concat_ws("\t", F.url_encode("account_id"), format_local("event_time"), *map(_field, LINE_FIELDS))
+    table.replace(evenly_sorted(sharded, "shard", "account_id", "event_time").withColumn("value", value))
 
 
 def _unpacked(stored: DataFrame) -> DataFrame:
-    lines = stored.selectExpr(
-        f"url_decode(substring_index(value, {_TAB}, 1)) AS account_id",
-        f"substr(value, instr(value, {_TAB}) + 1) AS line",
-        f"replace(substring_index(line, {_TAB}, 1), ' ', 'T') AS local_time",
+    lines = stored.select(
+        F.url_decode(F.substring_index("value", "\t", 1)).alias("account_id"),
+        F.substring_index("value", "\t", -1 - len(LINE_FIELDS)).alias("line"),
     )
-    return lines.selectExpr("account_id", f"{parse_iso_timestamp('local_time')} AS event_time", "line")
+    timed = lines.withColumn("time", F.replace(F.substring_index("line", "\t", 1), F.lit(" "), F.lit("T")))
+    return timed.select("account_id", parse_iso_timestamp("time").alias("event_time"), "line")
 
 
 def exported_lines(table: Table) -> DataFrame:
@@ -73,6 +72,6 @@ def exported_lines(table: Table) -> DataFrame:
 
 def account_lines(table: Table, account_id: str) -> DataFrame:
     """One account's lines in time order, read from its shard alone."""
-    account = literal(account_id)
-    own = f"startswith(md5({account}), shard) AND startswith(value, concat(url_encode({account}), {_TAB}))"
-    return _unpacked(table.read().where(own)).orderBy("line")
+    in_shard = F.md5(F.lit(account_id)).startswith(F.col("shard"))
+    is_own = F.col("value").startswith(F.concat(F.url_encode(F.lit(account_id)), F.lit("\t")))
+    return _unpacked(table.read().where(in_shard & is_own)).orderBy("line")

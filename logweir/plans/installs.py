@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from logweir.functions.times import hour_number, local_date
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.ordered import runs_of_equal
 from logweir.operators.site_reports import current_installs, latest_reports
 from logweir.schemas import LONG, SITE_REPORT, TEXT, TIME
@@ -52,21 +53,20 @@ def upsert_installs(table: VersionedTable, reports: DataFrame) -> None:
     The merge keeps the latest report and the earliest time, so batches may come in any order or twice.
     """
     candidates = union_all([table.read(), current_installs(reports)])
-    table.replace(latest_reports(candidates, ["url"], first_seen="min(first_seen)"))
+    table.replace(latest_reports(candidates, ["url"], first_seen=F.min("first_seen")))
 
 
 def _distinct_sightings(reports: DataFrame) -> DataFrame:
     """The tracked values per install and time, from the last message where several tie."""
-    sightings = reports.where("url IS NOT NULL").selectExpr("url", "event_time", "message_id", *TRACKED)
+    sightings = reports.where("url IS NOT NULL").select("url", "event_time", "message_id", *TRACKED)
     return latest_reports(sightings, ["url", "event_time"])
 
 
 def version_periods(reports: DataFrame) -> DataFrame:
     """One row per install and longest run of reports that agree in the ``TRACKED`` values."""
     runs = runs_of_equal(_distinct_sightings(reports), "url", "event_time", hour_number("event_time"), TRACKED)
-    return runs.selectExpr(
-        "url", "run_start AS valid_from", "next_start AS valid_to", *TRACKED, "run_length AS reports"
-    )
+    periods = runs.withColumnsRenamed({"run_start": "valid_from", "next_start": "valid_to", "run_length": "reports"})
+    return periods.select("url", "valid_from", "valid_to", *TRACKED, "reports")
 
 
 def update_version_history(history: VersionedTable, sightings: Table, reports: DataFrame) -> None:
@@ -75,7 +75,7 @@ def update_version_history(history: VersionedTable, sightings: Table, reports: D
     A late report can split a period, which cannot be done from the periods alone; hence ``sightings``.
     Repeated sightings change nothing, so a batch that was interrupted can be run again.
     """
-    batch = materialize(derive(_distinct_sightings(reports), report_day=local_date("event_time")))
+    batch = materialize(_distinct_sightings(reports).withColumn("report_day", local_date("event_time")))
     sightings.append(sightings.clustered(batch))
     # Stored first, because adaptive execution splits a hot key only where both sides are shuffled for the join.
     mentioned = materialize(batch.select("url").distinct())

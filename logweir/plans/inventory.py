@@ -6,9 +6,8 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal
-from logweir.operators.columns import derive
 from logweir.operators.site_reports import inventory_rows, site_records
 from logweir.operators.windows import WindowMode, assign_days, in_day_window, with_served_day
 from logweir.periods import day_job_id, parse_process_time
@@ -58,13 +57,20 @@ def load_day(
     job_id = day_job_id(start)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        taken = records.where(in_day_window("event_time", literal(start), rules.window))
-        return inventory_rows(derive(taken, job_id=literal(job_id)), rules.keep_empty)
+        taken = records.where(in_day_window("event_time", F.lit(start), rules.window))
+        return inventory_rows(taken.withColumn("job_id", F.lit(job_id)), rules.keep_empty)
 
     records = site_records(source.read(rules.feed, [start]), feed=rules.feed)
     return run_load(table, records, rows_of, [job_id], strict)
 
 
+def _days_served(messages: DataFrame, feed: MessageFeed) -> list[str]:
+    """The ``job_id`` of each day whose folder holds any of the messages."""
+    folders = messages.select(*feed.levels).distinct()
+    served = with_served_day(folders.withColumns({"hour": F.lit(None), "lag_days": F.lit(feed.lag_days)}))
+    return [job_id for (job_id,) in served.select("job_id").dropna().collect()]
+
+
 def load_every_day(
     source: FeedSource, table: Table, rules: InventoryRules = InventoryRules(), strict: bool = False
 ) -> LoadReport:
@@ -73,9 +79,7 @@ def load_every_day(
     Days whose folder is no longer there keep their partitions.
     """
     messages = source.read(rules.feed)
-    folders = derive(messages.select(*rules.feed.levels).distinct(), hour="int(NULL)", lag_days=str(rules.lag_days))
-    days = with_served_day(folders).where("job_id IS NOT NULL").select("job_id").collect()
     records = site_records(messages, feed=rules.feed)
     # Each landed folder is one day's partition already.
     gather = not isinstance(source, LandedFeeds)
-    return run_load(table, records, rules.rows_of_every_day, [job_id for (job_id,) in days], strict, gather)
+    return run_load(table, records, rules.rows_of_every_day, _days_served(messages, rules.feed), strict, gather)

@@ -10,16 +10,16 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.groups import repeated
 from logweir.operators.requests import request_records
 from logweir.operators.windows import WindowMode, hours_late, in_own_folder, with_candidate_hours
 from logweir.periods import HOUR
 from logweir.plans.access_logs import in_hours
-from logweir.plans.verify import CHECKSUM, FINGERPRINT, hours_of
+from logweir.plans.verify import checksum, fingerprint, hours_of
 from logweir.schemas import ACCESS_LOGS, REQUEST_COLUMNS
 from logweir.scratch import materialize
 from logweir.sinks.table import Table
@@ -33,27 +33,28 @@ def _requests_of(source: FeedSource, hours: Collection[datetime] | None, max_hou
     reach = None if hours is None else {hour + step * HOUR for hour in hours for step in range(max_hours_late + 1)}
     records = request_records(source.request_feeds, lambda feed: source.read_present(feed, reach))
     return (
-        derive(with_candidate_hours(records, WindowMode.EXACT), is_late=f"NOT {in_own_folder()}")
-        .where(f"{in_hours(hours)} AND (NOT is_late OR {hours_late()} BETWEEN 1 AND {max_hours_late})")
-        .selectExpr(*ACCESS_LOGS.names, "is_late")
+        with_candidate_hours(records, WindowMode.EXACT)
+        .withColumn("is_late", ~in_own_folder())
+        .where(in_hours(hours) & (~F.col("is_late") | hours_late().between(1, max_hours_late)))
+        .select(*ACCESS_LOGS.names, "is_late")
     )
 
 
 def _less_merged(late: DataFrame, stored: DataFrame, punctual: DataFrame) -> DataFrame:
     """Take off the ``copies`` of late requests that are stored already. Only fingerprints are shuffled for it."""
-
-    def tally(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.selectExpr("event_time", f"{FINGERPRINT} AS fingerprint", f"{sign} AS sign")
-
     merged = (
-        union_all([tally(stored, 1), tally(punctual, -1)])
-        .groupBy("event_time", "fingerprint")
-        .agg(*named(merged="sum(sign)"))
+        union_all([stored.withColumn("sign", F.lit(1)), punctual.withColumn("sign", F.lit(-1))])
+        .groupBy("event_time", fingerprint().alias("fingerprint"))
+        .agg(F.sum("sign").alias("merged"))
         .where("merged > 0")
     )
-    matched = derive(late, fingerprint=FINGERPRINT).join(merged, ["event_time", "fingerprint"], "left")
-    due = "sum(copies) OVER (PARTITION BY event_time, fingerprint ORDER BY client_ip) - coalesce(merged, 0)"
-    return derive(matched, copies=f"least(copies, {due})").where("copies > 0")
+    alike = Window.partitionBy("event_time", "fingerprint").orderBy("client_ip")
+    return (
+        late.withColumn("fingerprint", fingerprint())
+        .join(merged, ["event_time", "fingerprint"], "left")
+        .withColumn("copies", F.least("copies", F.sum("copies").over(alike) - F.zeroifnull("merged")))
+        .where("copies > 0")
+    )
 
 
 def merge_late_requests(
@@ -64,19 +65,20 @@ def merge_late_requests(
     One pass over the feeds finds the late requests and a checksum of each hour's punctual ones. Rows are
     compared one by one only in the hours whose stored checksum differs from it.
     """
+    totals = (F.count("*").alias("copies"), checksum().alias("checksum"))
     groups = materialize(
         _requests_of(source, hours, max_hours_late)
-        .groupBy("job_id", *named(late=f"if(is_late, struct({', '.join(REQUEST_COLUMNS)}), NULL)"))
-        .agg(*named(copies="count(*)", checksum=CHECKSUM))
+        .groupBy("job_id", F.when(F.col("is_late"), F.struct(*REQUEST_COLUMNS)).alias("late"))
+        .agg(*totals)
     )
-    late = groups.where("late IS NOT NULL").selectExpr("late.*", "job_id", "copies")
+    late = groups.where("late IS NOT NULL").select("late.*", "job_id", "copies")
 
     stored = table.read_all() if hours is None else table.read().where(in_hours(hours))
-    stored_sums = stored.groupBy("job_id").agg(*named(copies="count(*)", checksum=CHECKSUM))
-    altered = hours_of(stored_sums.join(groups.where("late IS NULL"), stored_sums.columns, "left_anti"))
+    stored_totals = stored.groupBy("job_id").agg(*totals)
+    altered = hours_of(stored_totals.join(groups.where("late IS NULL"), stored_totals.columns, "left_anti"))
     if altered:
         late = _less_merged(late, stored.where(in_hours(altered)), _requests_of(source, altered, max_hours_late=0))
 
-    added = materialize(repeated(late, "copies").selectExpr(*ACCESS_LOGS.names))
+    added = materialize(repeated(late, "copies").select(*ACCESS_LOGS.names))
     table.append(table.clustered(added))
     return added

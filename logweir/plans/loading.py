@@ -7,9 +7,9 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.decode import IS_REJECTED, fail_on_rejected
+from logweir.operators.decode import fail_on_rejected, is_rejected
 from logweir.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -38,11 +38,11 @@ def run_load(
     """
     read, stored = Observation(), Observation()
     checked = fail_on_rejected(records) if strict else records
-    rows = rows_of(checked.observe(read, *named(unreadable=f"count_if({IS_REJECTED})")))
+    rows = rows_of(checked.observe(read, F.count_if(is_rejected()).alias("unreadable")))
     if gather:
         rows = table.clustered(rows)
     partitions = None if job_ids is None else [(job_id,) for job_id in job_ids]
-    table.replace(rows.observe(stored, *named(rows="count(*)")), partitions)
+    table.replace(rows.observe(stored, F.count("*").alias("rows")), partitions)
     report = LoadReport(stored.get["rows"], read.get["unreadable"])
     log.info("%s: stored %d rows, skipped %d unreadable", table.name, report.rows_stored, report.unreadable_records)
     return report

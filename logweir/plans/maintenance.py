@@ -6,15 +6,14 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir.functions.http import mask_address
-from logweir.functions.sql import literal, one_of
 from logweir.functions.times import local_date
-from logweir.operators.columns import derive
 from logweir.operators.groups import evenly_sorted
 from logweir.periods import HOUR, hour_job_id, hours_of_days, parse_process_time
-from logweir.plans.access_logs import in_hours
+from logweir.plans.access_logs import hours_of, in_hours
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 
@@ -33,11 +32,11 @@ class RowCountMismatchError(RuntimeError):
 def _rows_of_days(hourly: Table, days: Collection[date] | None) -> DataFrame:
     """The requests made on some days, or on all, with their ``log_day``."""
     if days is None:
-        return derive(hourly.read_all(), log_day=local_date("event_time"))
+        return hourly.read_all().withColumn("log_day", local_date("event_time"))
     # A truncated window stores a request from a day's last minute under the first hour of the next day.
     hours = {hour + step * HOUR for hour in hours_of_days(days) for step in (0, 1)}
     stored = hourly.read().where(in_hours(hours))
-    return derive(stored, log_day=local_date("event_time")).where(one_of("log_day", days))
+    return stored.withColumn("log_day", local_date("event_time")).where(F.col("log_day").isin(list(days)))
 
 
 def compact(hourly: Table, daily: Table, days: Collection[date] | None = None) -> None:
@@ -50,7 +49,7 @@ def compact(hourly: Table, daily: Table, days: Collection[date] | None = None) -
     daily.overwrite(evenly_sorted(rows, "log_day", "account_id", "event_time"))
 
     expected = dict(rows.groupBy("log_day").count().collect())
-    found = dict(daily.read().where(one_of("log_day", expected)).groupBy("log_day").count().collect())
+    found = dict(daily.read().where(F.col("log_day").isin(list(expected))).groupBy("log_day").count().collect())
     wrong = sorted(str(day) for day, count in expected.items() if found.get(day) != count)
     if wrong:
         raise RowCountMismatchError(f"{daily.name} differs from {hourly.name} on {', '.join(wrong)}")
@@ -67,7 +66,7 @@ def apply_retention(table: Table, expire_before: str | datetime, mask_before: st
     table.drop_partitions({(job_id,) for (job_id,) in table.partitions() if job_id < first_kept})
 
     masked = mask_address("client_ip")
-    exposed = table.read().where(f"job_id < {literal(first_unmasked)} AND NOT (client_ip <=> {masked})")
-    job_ids = [job_id for (job_id,) in exposed.select("job_id").distinct().collect()]
-    if job_ids:
-        table.overwrite(derive(table.read().where(one_of("job_id", job_ids)), client_ip=masked))
+    ageing = table.read().where(F.col("job_id") < first_unmasked)
+    exposed = hours_of(ageing.where(~F.equal_null("client_ip", masked)))
+    if exposed:
+        table.overwrite(ageing.where(in_hours(exposed)).withColumn("client_ip", masked))

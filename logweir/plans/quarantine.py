@@ -7,9 +7,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.operators.columns import union_all
-from logweir.operators.decode import IS_REJECTED, fail_on_rejected
+from logweir.operators.decode import fail_on_rejected, is_rejected
 from logweir.operators.requests import request_records
 from logweir.operators.site_reports import site_records
 from logweir.sinks.table import Table, TableSpec
@@ -35,14 +36,14 @@ def rejected_records(source: FeedSource, days: Collection[date] | None = None, s
     records = union_all([requests, site_records(read(SITE_MESSAGES), [], keep_json=True)])
     if strict:
         records = fail_on_rejected(records)
-    return records.where(IS_REJECTED).selectExpr(
+    return records.where(is_rejected()).select(
         "feed",
         "message_id",
         "element_index",
         "record_uniq",
-        "fault AS reason",
+        F.col("fault").alias("reason"),
         "raw_time",
-        "json AS raw_content",
+        F.col("json").alias("raw_content"),
         *HOUR_LEVELS,
     )
 

@@ -7,11 +7,10 @@ shows what a job would do to the warehouse without touching it. The default time
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import literal, named
 from logweir.functions.times import parse_process_timestamp
 from logweir.inputs import requests_in, site_reports_in
-from logweir.operators.columns import derive, union_all
 from logweir.operators.site_reports import site_reports, with_sorted_plugin_entries
 from logweir.operators.windows import WindowMode
 from logweir.periods import hours_from, parse_process_time
@@ -24,7 +23,7 @@ from logweir.scratch import materialize
 from logweir.sinks.table import Table
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources import open_feeds
-from logweir.sources.feeds import SITE_MESSAGES
+from logweir.sources.feeds import DAY_LEVELS, SITE_MESSAGES
 from logweir.sources.tables import reload_orders_in
 
 
@@ -44,9 +43,12 @@ def _rebuilt(spark: SparkSession, data_dir: str) -> Table:
     return table
 
 
-def _partition_summary(table: Table) -> DataFrame:
-    summary = named(row_count="count(*)", first_event="min(event_time)", last_event="max(event_time)")
-    return table.read_all().groupBy("job_id").agg(*summary)
+def _summary(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
 
 
 def access_logs_hourly(
@@ -72,7 +74,7 @@ def backfill_hours(
     table = trial_access_logs(spark)
     hours = hours_from(parse_process_time(start), parse_process_time(end))
     access_logs.load_hours(open_feeds(spark, data_dir), table, hours, window)
-    return _partition_summary(table)
+    return _summary(table.read_all(), "job_id")
 
 
 def incremental_catch_up(
@@ -86,7 +88,7 @@ def incremental_catch_up(
     table = trial_access_logs(spark)
     for now in run_times:
         access_logs.catch_up(open_feeds(spark, data_dir), table, start, now, window)
-    return _partition_summary(table)
+    return _summary(table.read_all(), "job_id")
 
 
 def access_logs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +98,25 @@ def access_logs_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_logs_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder to which the sink routes each hour of a rebuilt ``access_logs``, and the rows stored there."""
-    folder = "element_at(split(_metadata.file_path, '/'), -2)"
-    stored = _rebuilt(spark, data_dir).read_all().selectExpr("job_id", f"{folder} AS folder")
-    return stored.groupBy("job_id", "folder").agg(*named(row_count="count(*)"))
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    stored = _rebuilt(spark, data_dir).read_all().select("job_id", folder.alias("folder"))
+    return stored.groupBy("job_id", "folder").agg(F.count("*").alias("row_count"))
 
 
 def access_logs_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a rebuilt ``access_logs`` as the catalog describes them, with their numbers of values."""
     table = _rebuilt(spark, data_dir)
-    described = ", ".join(
-        f"struct({literal(column.name)} AS column_name, {literal(column.dataType)} AS data_type,"
-        f" {column.isPartition} AS is_partition, {bool(column.description)} AS has_comment,"
-        f" count({column.name}) AS filled)"
+    described = [
+        F.struct(
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.dataType).alias("data_type"),
+            F.lit(column.isPartition).alias("is_partition"),
+            F.lit(bool(column.description)).alias("has_comment"),
+            F.count(column.name).alias("filled"),
+        )
         for column in spark.catalog.listColumns(table.name)
-    )
-    return table.read_all().selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
+    ]
+    return table.read_all().agg(F.array(*described).alias("described")).select(F.inline("described"))
 
 
 def site_inventory_daily(
@@ -142,7 +148,7 @@ def site_inventory_every_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_plugin_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the nested plugin maps, read back from the stored site inventory."""
-    return site_inventory_every_day(spark, data_dir).selectExpr("job_id", "url", "event_time", "inline(plugins_map)")
+    return site_inventory_every_day(spark, data_dir).select("job_id", "url", "event_time", F.inline("plugins_map"))
 
 
 def reprocess_folder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +160,12 @@ def reload_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start and end of each reload order as they are read, and the number of requests in its hours."""
     orders = reload_orders_in(spark, data_dir)
     hourly = requests_in(spark, data_dir, "event_time").groupBy("job_id").count()
-    sizes = plan_orders(orders).join(hourly, "job_id").groupBy("request_id").agg(*named(requests="sum(count)"))
-    return orders.join(sizes, "request_id", "left").selectExpr(
+    sizes = plan_orders(orders).join(hourly, "job_id").groupBy("request_id").agg(F.sum("count").alias("requests"))
+    return orders.join(sizes, "request_id", "left").select(
         "request_id",
-        f"{parse_process_timestamp('start_time')} AS starts_at",
-        f"{parse_process_timestamp('end_time')} AS ends_at",
-        "coalesce(requests, 0) AS requests",
+        parse_process_timestamp("start_time").alias("starts_at"),
+        parse_process_timestamp("end_time").alias("ends_at"),
+        F.zeroifnull("requests").alias("requests"),
     )
 
 
@@ -172,7 +178,7 @@ def server_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columnar archive of the four server logs, with all their fields."""
     table = Warehouse.scratch(spark).table(archive.ARCHIVE_TABLE)
     archive.archive_logs(open_feeds(spark, data_dir), table)
-    return table.read().selectExpr(*archive.ENTRY_COLUMNS)
+    return table.read().select(*archive.ENTRY_COLUMNS)
 
 
 def dedup_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,41 +190,30 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin of every record that no load can read, and the reason, from the quarantine table."""
     table = Warehouse.scratch(spark).table(QUARANTINE_TABLE)
     quarantine(open_feeds(spark, data_dir), table)
-    return table.read().selectExpr("feed", "message_id", "element_index", "record_uniq", "reason", "raw_time")
+    return table.read().select("feed", "message_id", "element_index", "record_uniq", "reason", "raw_time")
 
 
 def merge_misfiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each hour of a rebuilt table before and after merging in the requests that landed late."""
     table = _rebuilt(spark, data_dir)
     added = merge_late_requests(open_feeds(spark, data_dir), table)
-    rows = union_all([derive(table.read_all(), stored="true"), derive(added, stored="false")])
-    return rows.groupBy("job_id").agg(
-        *named(
-            rows_before="count_if(stored) - count_if(NOT stored)",
-            rows_added="count_if(NOT stored)",
-            rows_after="count_if(stored)",
-        )
-    )
+    after = table.read_all().groupBy("job_id").agg(F.count("*").alias("rows_after"))
+    counts = after.join(added.groupBy("job_id").agg(F.count("*").alias("rows_added")), "job_id", "left").fillna(0)
+    before = F.col("rows_after") - F.col("rows_added")
+    return counts.select("job_id", before.alias("rows_before"), "rows_added", "rows_after")
 
 
 def compact_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of a rebuilt table after compaction: their rows, hours, first and last event, and files."""
     daily = Warehouse.scratch(spark).table(maintenance.DAILY_ACCESS_LOGS_TABLE)
     maintenance.compact(_rebuilt(spark, data_dir), daily)
-    return (
-        derive(daily.read(), file="_metadata.file_path")
-        .groupBy("log_day", "job_id", "file")
-        .agg(*named(row_count="count(*)", first_event="min(event_time)", last_event="max(event_time)"))
-        .groupBy("log_day")
-        .agg(
-            *named(
-                row_count="sum(row_count)",
-                hour_count="count(DISTINCT job_id)",
-                first_event="min(first_event)",
-                last_event="max(last_event)",
-                file_count="count(DISTINCT file)",
-            )
-        )
+    pieces = _summary(daily.read().withColumn("file", F.col("_metadata.file_path")), "log_day", "job_id", "file")
+    return pieces.groupBy("log_day").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct("job_id").alias("hour_count"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+        F.count_distinct("file").alias("file_count"),
     )
 
 
@@ -254,8 +249,8 @@ def site_current_upsert(
     """The latest state of each blog install, after merging in the earlier and then the later day folders."""
     table = Warehouse.scratch(spark).versioned_table(installs.CURRENT_INSTALLS_TABLE)
     messages = open_feeds(spark, data_dir).read(SITE_MESSAGES)
-    for comparison in ("<", ">="):
-        batch = messages.where(f"(year, month, day) {comparison} {second_batch_from}")
+    is_earlier = F.array(*DAY_LEVELS) < F.lit(list(second_batch_from))
+    for batch in (messages.where(is_earlier), messages.where(~is_earlier)):
         installs.upsert_installs(table, site_reports(batch))
     return table.read()
 

@@ -7,8 +7,8 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.operators.columns import derive
 from logweir.operators.requests import request_records, request_uri
 from logweir.operators.windows import WindowMode, assign_hours
 from logweir.plans.access_logs import in_hours
@@ -31,13 +31,15 @@ def repaired_requests(source: FeedSource, hours: Collection[datetime] | None = N
 
     def read(feed: Feed) -> DataFrame:
         if isinstance(feed, ServerLogFeed):
-            return derive(source.read(feed, hours), spare_uri=request_uri(feed, null_query_as_empty=True))
+            return source.read(feed, hours).withColumn("spare_uri", request_uri(feed, null_query_as_empty=True))
         return source.read(feed, hours)
 
     records = request_records(feeds, read, [*REQUEST_COLUMNS, "spare_agent", "spare_uri", "proc_time_us"])
-    return derive(
-        derive(assign_hours(records, WindowMode.EXACT).where(in_hours(hours)), spare_agent="string(spare_agent)"),
-        uri_request="coalesce(uri_request, spare_uri)",
-        user_agent="coalesce(user_agent, spare_agent)",
-        repaired="uri_request IS NULL AND spare_uri IS NOT NULL OR user_agent IS NULL AND spare_agent IS NOT NULL",
-    ).selectExpr(*ACCESS_LOGS.names, "proc_time_us", "repaired")
+    uri, agent = F.coalesce("uri_request", "spare_uri"), F.coalesce("user_agent", F.col("spare_agent").cast("string"))
+    repaired = (F.isnull("uri_request") & uri.isNotNull()) | (F.isnull("user_agent") & agent.isNotNull())
+    return (
+        assign_hours(records, WindowMode.EXACT)
+        .where(in_hours(hours))
+        .withColumns({"uri_request": uri, "user_agent": agent, "repaired": repaired})
+        .select(*ACCESS_LOGS.names, "proc_time_us", "repaired")
+    )

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.folders import folder_path
 from logweir.functions.times import hour_label, hour_number, parse_process_timestamp, shifted
-from logweir.operators.columns import derive
 from logweir.operators.windows import WindowMode
 from logweir.periods import parse_hour_job_id
 from logweir.plans.access_logs import load_hours
@@ -37,25 +37,24 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     The start is floored to the hour and the end is not, so an hour that begins before the end counts.
     """
     just_before_end = shifted(parse_process_timestamp("end_time"), timedelta(milliseconds=-1))
-    bounded = derive(
-        orders, first_hour=hour_number(parse_process_timestamp("start_time")), last_hour=hour_number(just_before_end)
-    )
-    return derive(
-        bounded,
-        status="CASE first_hour <= last_hour WHEN true THEN 'planned' WHEN false THEN 'empty' ELSE 'invalid' END",
+    bounded = orders.withColumns(
+        {"first_hour": hour_number(parse_process_timestamp("start_time")), "last_hour": hour_number(just_before_end)}
     )
+    has_hours = F.col("first_hour") <= F.col("last_hour")
+    return bounded.withColumn("status", F.when(has_hours, "planned").when(~has_hours, "empty").otherwise("invalid"))
 
 
 def plan_orders(orders: DataFrame) -> DataFrame:
     """One row per order and hour, with the folders that the hour reads. An order without hours keeps one row."""
-    hours = "explode_outer(CASE WHEN status = 'planned' THEN sequence(first_hour, last_hour) END)"
-    return derive(validate_orders(orders), load_hour=hours).selectExpr(
+    hours = F.when(F.col("status") == "planned", F.sequence("first_hour", "last_hour"))
+    by_hour = validate_orders(orders).withColumn("load_hour", F.explode_outer(hours))
+    return by_hour.select(
         "request_id",
-        f"{hour_label('load_hour')} AS job_id",
+        hour_label("load_hour").alias("job_id"),
         "status",
-        f"{folder_path('load_hour', DAY_LEVELS)} AS day_folder",
-        f"{folder_path('load_hour', HOUR_LEVELS)} AS hour_folder",
-        f"{folder_path('load_hour', HOUR_LEVELS, IIS6_LOG.lag_days)} AS lagged_folder",
+        folder_path("load_hour", DAY_LEVELS).alias("day_folder"),
+        folder_path("load_hour", HOUR_LEVELS).alias("hour_folder"),
+        folder_path("load_hour", HOUR_LEVELS, IIS6_LOG.lag_days).alias("lagged_folder"),
     )
 
 
@@ -69,5 +68,5 @@ def carry_out_orders(
     invalid = sum(row["count"] for row in wanted if row["status"] == "invalid")
     if invalid:
         log.warning("%d orders have a missing or unreadable time and load nothing", invalid)
-    invalid_orders = validate_orders(orders).where("status = 'invalid'").selectExpr(*orders.columns)
+    invalid_orders = validate_orders(orders).where("status = 'invalid'").select(*orders.columns)
     return Reload(hours, load_hours(source, table, hours, window), invalid_orders)

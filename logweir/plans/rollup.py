@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED, IS_CLIENT_ERROR, IS_SERVER_ERROR
-from logweir.functions.sql import named, one_of
-from logweir.operators.columns import derive, union_all
+from logweir.functions import http
 from logweir.sinks.table import Table, TableSpec
 
 ROLLUP_INPUT = ("product", "hostname", "client_ip", "response_code", "response_size")
@@ -28,13 +27,11 @@ _DAY_DIGITS = len("yyyyMMdd")
 def hourly_traffic(requests: DataFrame) -> DataFrame:
     """Requests, bytes, clients and errors per ``job_id``, product and host."""
     return requests.groupBy("job_id", "product", "hostname").agg(
-        *named(
-            requests="count(*)",
-            total_bytes=f"sum({BYTES_SERVED})",
-            distinct_clients="count(DISTINCT client_ip)",
-            client_errors=f"count_if({IS_CLIENT_ERROR})",
-            server_errors=f"count_if({IS_SERVER_ERROR})",
-        )
+        F.count("*").alias("requests"),
+        F.sum(http.bytes_served()).alias("total_bytes"),
+        F.count_distinct("client_ip").alias("distinct_clients"),
+        F.count_if(http.is_client_error()).alias("client_errors"),
+        F.count_if(http.is_server_error()).alias("server_errors"),
     )
 
 
@@ -42,11 +39,11 @@ def refresh_rollup(requests: DataFrame, table: Table, job_ids: Collection[str] |
     """Replace the summary rows of some hours, or of all, with those of ``requests``. Other hours keep theirs."""
 
     def summary(rows: DataFrame) -> DataFrame:
-        return derive(hourly_traffic(rows), job_day=f"substr(job_id, 1, {_DAY_DIGITS})")
+        return hourly_traffic(rows).withColumn("job_day", F.col("job_id").substr(1, _DAY_DIGITS))
 
     if job_ids is None:
         table.replace(table.clustered(summary(requests)))
         return
-    refreshed, days = one_of("job_id", job_ids), {job_id[:_DAY_DIGITS] for job_id in job_ids}
-    kept = table.read().where(f"{one_of('job_day', days)} AND NOT {refreshed}")
-    table.replace(table.clustered(union_all([kept, summary(requests.where(refreshed))])), [(day,) for day in days])
+    refreshed, days = F.col("job_id").isin(list(job_ids)), {job_id[:_DAY_DIGITS] for job_id in job_ids}
+    kept = table.read().where(F.col("job_day").isin(days) & ~refreshed)
+    table.replace(table.clustered(kept.unionByName(summary(requests.where(refreshed)))), [(day,) for day in days])

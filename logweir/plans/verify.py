@@ -5,26 +5,29 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.sql import named
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.windows import WindowMode, assign_hours
-from logweir.periods import parse_hour_job_id
-from logweir.plans.access_logs import in_hours, load_hours, records_for
+from logweir.plans.access_logs import hours_of, in_hours, load_hours, records_for
 from logweir.schemas import REQUEST_COLUMNS
 from logweir.sinks.table import Table
 from logweir.sources import FeedSource
 
-# The client address is left out because retention masks it, and null flags are put in because the hash skips nulls.
-FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in REQUEST_COLUMNS if name != 'client_ip')})"
-# Equal for two groups of requests if they hold the same rows equally often, in whatever order.
-CHECKSUM = f"sum(cast({FINGERPRINT} AS decimal(28, 0)))"
 
+def fingerprint() -> Column:
+    """A hash of a request, without the client address because retention masks that.
+
+    Spark's hash skips nulls, so it also gets a flag for each.
+    """
+    hashed = [name for name in REQUEST_COLUMNS if name != "client_ip"]
+    return F.xxhash64(*hashed, *map(F.isnull, hashed))
 
-def hours_of(rows: DataFrame) -> list[datetime]:
-    """The hours that occur as ``job_id`` in some rows. The calendar bounds their number, not the data."""
-    return sorted(parse_hour_job_id(job_id) for (job_id,) in rows.select("job_id").distinct().collect())
+
+def checksum() -> Column:
+    """An aggregate that is equal for two groups if they hold the same requests equally often, in whatever order."""
+    return F.sum(fingerprint().cast("decimal(28, 0)"))
 
 
 def compare_with_feeds(
@@ -40,20 +43,23 @@ def compare_with_feeds(
     """
     stored = table.read_all() if hours is None else table.read()
     expected = assign_hours(records_for(source, hours), window)
+    is_stored, rows = F.col("is_stored"), F.col("row_count")
     sides = (
-        union_all([derive(stored, stored="true"), derive(expected, stored="false")])
+        union_all([stored.withColumn("is_stored", F.lit(True)), expected.withColumn("is_stored", F.lit(False))])
         .where(in_hours(hours))
-        .groupBy("job_id", "stored")
-        .agg(*named(row_count="count(*)", checksum=CHECKSUM))
+        .groupBy("job_id", "is_stored")
+        .agg(F.count("*").alias("row_count"), checksum().alias("checksum"))
+    )
+    state = (
+        F.when(F.bool_and(is_stored), "orphaned")
+        .when(F.bool_and(~is_stored), "missing")
+        .when((F.min(rows) == F.max(rows)) & (F.min("checksum") == F.max("checksum")), "current")
+        .otherwise("stale")
     )
     return sides.groupBy("job_id").agg(
-        *named(
-            stored_rows="sum(if(stored, row_count, 0))",
-            feed_rows="sum(if(stored, 0, row_count))",
-            state="""CASE WHEN every(stored) THEN 'orphaned' WHEN NOT any(stored) THEN 'missing'
-                WHEN min(row_count) = max(row_count) AND min(checksum) = max(checksum) THEN 'current'
-                ELSE 'stale' END""",
-        )
+        F.sum(F.when(is_stored, rows).otherwise(0)).alias("stored_rows"),
+        F.sum(F.when(~is_stored, rows).otherwise(0)).alias("feed_rows"),
+        state.alias("state"),
     )
 
 

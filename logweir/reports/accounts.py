@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import hour_label, hour_number, local_date, slot_number, slot_start
-from logweir.operators.columns import derive
 from logweir.periods import DAY
 from logweir.scratch import materialize
 
@@ -24,32 +23,36 @@ _BILLED_PLACE = DAY // BILLING_SLOT * 5 // 100 + 1
 
 def daily_usage(requests: DataFrame) -> DataFrame:
     """Per account and day: requests, bytes, products used, and bytes so far in the month."""
-    days = (
+    in_month = Window.partitionBy("account_id", F.trunc("log_day", "month")).orderBy("log_day")
+    return (
         requests.where("account_id IS NOT NULL")
-        .groupBy("account_id", *named(log_day=local_date("event_time")))
-        .agg(*named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})", products="count(DISTINCT product)"))
+        .groupBy("account_id", local_date("event_time").alias("log_day"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum(http.bytes_served()).alias("total_bytes"),
+            F.count_distinct("product").alias("products"),
+        )
+        .withColumn("month_to_date_bytes", F.sum("total_bytes").over(in_month))
     )
-    in_month = "PARTITION BY account_id, trunc(log_day, 'MONTH') ORDER BY log_day"
-    return derive(days, month_to_date_bytes=f"sum(total_bytes) OVER ({in_month})")
 
 
 def burst_bandwidth(requests: DataFrame) -> DataFrame:
     """Per account and day: the greatest and the 95th-percentile transfer of its five-minute slots."""
     slots = (
         requests.where("account_id IS NOT NULL AND response_size > 0")
-        .groupBy("account_id", *named(log_day=local_date("event_time"), slot=slot_number("event_time", BILLING_SLOT)))
-        .agg(*named(volume="sum(response_size)"))
+        .withColumns({"log_day": local_date("event_time"), "slot": slot_number("event_time", BILLING_SLOT)})
+        .groupBy("account_id", "log_day", "slot")
+        .agg(F.sum("response_size").alias("volume"))
     )
+    busiest_first = Window.partitionBy("account_id", "log_day").orderBy(F.desc("volume"), "slot")
     return (
-        derive(slots, place="row_number() OVER (PARTITION BY account_id, log_day ORDER BY volume DESC, slot)")
+        slots.withColumn("place", F.row_number().over(busiest_first))
         .groupBy("account_id", "log_day")
         .agg(
-            *named(
-                active_slots="max(place)",
-                peak_bytes="max(volume)",
-                peak_start=slot_start("max(if(place = 1, slot, NULL))", BILLING_SLOT),
-                p95_bytes=f"max(if(place = {_BILLED_PLACE}, volume, 0))",
-            )
+            F.max("place").alias("active_slots"),
+            F.max("volume").alias("peak_bytes"),
+            slot_start(F.min_by("slot", "place"), BILLING_SLOT).alias("peak_start"),
+            F.max(F.when(F.col("place") == _BILLED_PLACE, F.col("volume")).otherwise(0)).alias("p95_bytes"),
         )
     )
 
@@ -60,15 +63,16 @@ def traffic_spikes(requests: DataFrame, min_requests: int = 20, factor: int = 10
     The first ``prior_hours`` of the data have no full history and are not judged.
     """
     hours = materialize(
-        requests.groupBy("account_id", *named(hour=hour_number("event_time"))).agg(
-            *named(requests="count(*)", distinct_clients="count(DISTINCT client_ip)")
+        requests.groupBy("account_id", hour_number("event_time").alias("hour")).agg(
+            F.count("*").alias("requests"), F.count_distinct("client_ip").alias("distinct_clients")
         )
     )
-    prior = f"PARTITION BY account_id ORDER BY hour RANGE BETWEEN {prior_hours} PRECEDING AND 1 PRECEDING"
+    prior = Window.partitionBy("account_id").orderBy("hour").rangeBetween(-prior_hours, -1)
     return (
-        derive(hours.where("account_id IS NOT NULL"), prior_requests=f"coalesce(sum(requests) OVER ({prior}), 0)")
-        .withColumn("earliest_hour", hours.selectExpr("min(hour)").scalar())
-        .where(f"hour >= earliest_hour + {prior_hours} AND requests >= {min_requests}")
-        .where(f"requests * {prior_hours} > prior_requests * {factor}")
-        .selectExpr("account_id", f"{hour_label('hour')} AS job_id", "requests", "prior_requests", "distinct_clients")
+        hours.where("account_id IS NOT NULL")
+        .withColumn("prior_requests", F.coalesce(F.sum("requests").over(prior), F.lit(0)))
+        .where(F.col("hour") >= hours.select(F.min("hour")).scalar() + prior_hours)
+        .where(F.col("requests") >= min_requests)
+        .where(F.col("requests") * prior_hours > F.col("prior_requests") * factor)
+        .select("account_id", hour_label("hour").alias("job_id"), "requests", "prior_requests", "distinct_clients")
     )

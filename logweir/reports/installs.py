@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import IS_PAGE_VIEW, IS_SERVER_ERROR, SITE
-from logweir.functions.sql import matches, named
-from logweir.functions.times import hour_number, millis, whole_units_between
+from logweir.functions import http
+from logweir.functions.times import hour_number, millis, millis_between, whole_units_between
 from logweir.functions.urls import has_site, url_site
-from logweir.operators.columns import derive, union_all
+from logweir.operators.columns import union_all
 from logweir.operators.ordered import sum_by_state, with_previous, with_range_chunks, with_running_total
 from logweir.operators.site_reports import latest_reports
 from logweir.periods import DAY
@@ -17,53 +17,53 @@ from logweir.scratch import materialize
 _VERSION = r"\A *\d{1,9}(?:\.\d{1,9}){0,2} *\z"
 
 
-def _release(version: str) -> str:
+def _release(version: str) -> Column:
     """A version of up to three numbers as fixed-width text that sorts as they do; null if it is unreadable."""
-    parts = ", ".join(f"lpad(split_part(trim({version}), '.', {part}), 9, '0')" for part in (1, 2, 3))
-    return f"CASE WHEN {matches(version, _VERSION)} THEN concat({parts}) END"
+    numbers = [F.lpad(F.split_part(F.trim(version), F.lit("."), F.lit(place)), 9, "0") for place in (1, 2, 3)]
+    return F.when(F.col(version).rlike(_VERSION), F.concat(*numbers))
 
 
 def outdated(installs: DataFrame) -> DataFrame:
     """Installs whose version is unreadable or not the newest, with the number of newer releases in the fleet."""
-    installs = materialize(installs.selectExpr("url", "hostname", "version", f"{_release('version')} AS release"))
-    distinct = installs.where("release IS NOT NULL").selectExpr("release", "1L AS one").distinct()
-    releases = with_range_chunks(distinct, "release")
+    installs = materialize(installs.select("url", "hostname", "version", _release("version").alias("release")))
+    releases = with_range_chunks(installs.select("release").dropna().distinct(), "release")
     behind = (
-        with_running_total(releases, [], "release", "range_chunk", "one")
-        .withColumn("releases", releases.selectExpr("count(*)").scalar())
-        .selectExpr("release", "releases - running_total AS releases_behind")
+        with_running_total(releases.withColumn("one", F.lit(1)), [], "release", F.col("range_chunk"), "one")
+        .select("release", (releases.count() - F.col("running_total")).alias("releases_behind"))
+        .where("releases_behind > 0")
     )
-    older = installs.join(materialize(behind.where("releases_behind > 0")), "release")
+    older = installs.join(materialize(behind), "release")
     return union_all([older, installs.where("release IS NULL")]).drop("release")
 
 
 def dormant(installs: DataFrame, requests: DataFrame, min_idle_days: int = 180) -> DataFrame:
     """Installs without a recent post, with the page views that their site still gets."""
-    idle = installs.selectExpr(
-        "url", f"{url_site('url')} AS site", f"{whole_units_between('event_time', 'last_post', DAY)} AS idle_days"
-    ).where(f"coalesce(idle_days >= {min_idle_days}, true)")
+    idle = installs.select(
+        "url", url_site("url").alias("site"), whole_units_between("event_time", "last_post", DAY).alias("idle_days")
+    ).where(F.isnull("idle_days") | (F.col("idle_days") >= min_idle_days))
     views = (
-        requests.where(IS_PAGE_VIEW)
-        .groupBy(*named(site=SITE))
-        .agg(*named(page_views="count(*)", last_view="max(event_time)"))
+        requests.where(http.is_page_view())
+        .groupBy(http.site())
+        .agg(F.count("*").alias("page_views"), F.max("event_time").alias("last_view"))
     )
-    return idle.join(materialize(views), "site", "left").selectExpr(
-        "url", "site", "idle_days", "coalesce(page_views, 0) AS page_views", "last_view"
+    return (
+        idle.join(materialize(views), "site", "left")
+        .fillna({"page_views": 0})
+        .select("url", "site", "idle_days", "page_views", "last_view")
     )
 
 
 def database_load(installs: DataFrame) -> DataFrame:
     """What depends on each database server. A database on ``localhost`` counts for the install's own machine."""
-    server = "lower(if(lower(database_host) = 'localhost', hostname, database_host))"
-    return installs.groupBy(*named(database_server=server)).agg(
-        *named(
-            installs="count(*)",
-            database_count="count(DISTINCT database_name)",
-            web_hosts="count(DISTINCT hostname)",
-            total_posts="sum(greatest(number_posts, 0))",
-            total_comments="sum(greatest(number_comments, 0))",
-            versions="sort_array(collect_set(database_version))",
-        )
+    named_server = F.lower("database_host")
+    server = F.when(named_server == "localhost", F.lower("hostname")).otherwise(named_server)
+    return installs.groupBy(server.alias("database_server")).agg(
+        F.count("*").alias("installs"),
+        F.count_distinct("database_name").alias("database_count"),
+        F.count_distinct("hostname").alias("web_hosts"),
+        F.sum(F.greatest("number_posts", F.lit(0))).alias("total_posts"),
+        F.sum(F.greatest("number_comments", F.lit(0))).alias("total_comments"),
+        F.sort_array(F.collect_set("database_version")).alias("versions"),
     )
 
 
@@ -71,32 +71,39 @@ def comment_surges(reports: DataFrame, min_rise: int = 100) -> DataFrame:
     """Reports whose comment counter has jumped since the install's report before, which usually means spam."""
     counted = reports.where("url IS NOT NULL AND number_comments >= 0")
     counters = ["event_time", "number_comments", "number_posts"]
-    distinct = latest_reports(counted.selectExpr("url", "message_id", *counters), ["url", "event_time"])
-    elapsed_days = f"(unix_millis(event_time) - unix_millis(previous.event_time)) / {millis(DAY)}"
+    distinct = latest_reports(counted.select("url", "message_id", *counters), ["url", "event_time"])
+    rise = F.col("number_comments").cast("bigint") - F.col("previous.number_comments")
+    elapsed_days = millis_between("event_time", "previous.event_time") / millis(DAY)
     return (
         with_previous(distinct, ["url"], "event_time", hour_number("event_time"), counters)
-        .selectExpr(
+        .where(rise >= min_rise)
+        .select(
             "url",
             "event_time",
-            "previous.event_time AS previous_time",
-            "bigint(number_comments) - previous.number_comments AS new_comments",
-            "bigint(number_posts) - previous.number_posts AS new_posts",
-            f"new_comments / ({elapsed_days}) AS comments_per_day",
+            F.col("previous.event_time").alias("previous_time"),
+            rise.alias("new_comments"),
+            (F.col("number_posts").cast("bigint") - F.col("previous.number_posts")).alias("new_posts"),
+            (rise / elapsed_days).alias("comments_per_day"),
         )
-        .where(f"new_comments >= {min_rise}")
     )
 
 
 def traffic_by_version(reports: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests and server errors by the version and theme in their site's latest report at the time."""
-    located = derive(reports.where(has_site("url")), site=url_site("url"), state="struct(version, theme)")
-    changes = latest_reports(located.select("site", "event_time", "message_id", "state"), ["site", "event_time"])
-    instants = requests.groupBy("event_time", *named(site=SITE)).agg(
-        *named(requests="count(*)", server_errors=f"count_if({IS_SERVER_ERROR})")
+    located = reports.where(has_site("url")).select(
+        url_site("url").alias("site"), "event_time", "message_id", F.struct("version", "theme").alias("state")
     )
-    by_site = sum_by_state(
-        instants, changes, "site", "event_time", hour_number("event_time"), ["requests", "server_errors"]
+    changes = latest_reports(located, ["site", "event_time"])
+    instants = requests.groupBy(http.site(), "event_time").agg(
+        F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("server_errors")
     )
-    return by_site.groupBy(*named(matched="state IS NOT NULL", version="state.version", theme="state.theme")).agg(
-        *named(requests="sum(requests)", sites="count(site)", server_errors="sum(server_errors)")
+    amounts = ["requests", "server_errors"]
+    return (
+        sum_by_state(instants, changes, "site", "event_time", hour_number("event_time"), amounts)
+        .groupBy(F.isnotnull("state").alias("matched"), "state.version", "state.theme")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.count("site").alias("sites"),
+            F.sum("server_errors").alias("server_errors"),
+        )
     )

@@ -3,40 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED, HAS_SITE, IS_PAGE_VIEW, PATH, SITE
-from logweir.functions.sql import named
-from logweir.functions.urls import has_site, is_asset, url_path, url_query, url_site
-from logweir.operators.columns import derive
+from logweir.functions import http
+from logweir.functions.urls import has_site, is_asset, is_page, url_path, url_query, url_site
 from logweir.operators.graphs import link_depths, page_rank
 from logweir.operators.groups import leaders
 from logweir.scratch import materialize
 
+HOME_PAGE = "/"
+
 
 def url_dictionary(requests: DataFrame) -> DataFrame:
     """Each distinct URL with its parts, its requests and its page views. A URL is split once, after counting."""
     urls = (
         requests.where("uri_request IS NOT NULL")
         .groupBy("uri_request")
-        .agg(*named(requests="count(*)", served="count_if(method = 'GET' AND response_code = 200)"))
+        .agg(F.count("*").alias("requests"), F.count_if(http.is_successful_get()).alias("served"))
     )
-    return urls.selectExpr(
+    return urls.select(
         "uri_request",
-        f"{SITE} AS site",
-        f"{PATH} AS path",
-        f"{url_query('uri_request')} AS query_string",
-        f"{is_asset('path')} AS is_asset",
+        http.site(),
+        http.path(),
+        url_query("uri_request").alias("query_string"),
+        is_asset(http.path()).alias("is_asset"),
         "requests",
-        "if(site IS NULL OR is_asset, 0, served) AS page_views",
+        F.when(is_page("uri_request"), F.col("served")).otherwise(0).alias("page_views"),
     )
 
 
 def top_pages(requests: DataFrame, places: int = 10) -> DataFrame:
     """Each site's most viewed pages, with their visitors and their share of all its views."""
     pages = (
-        requests.where(IS_PAGE_VIEW)
-        .groupBy(*named(site=SITE, path=PATH))
-        .agg(*named(views="count(*)", visitors="count(DISTINCT client_ip)"))
+        requests.where(http.is_page_view())
+        .groupBy(http.site(), http.path())
+        .agg(F.count("*").alias("views"), F.count_distinct("client_ip").alias("visitors"))
     )
     top = leaders(pages, ["site"], "path", "views", places)
     return top.select("site", "path", "place", "views", "visitors", "share")
@@ -44,53 +45,45 @@ def top_pages(requests: DataFrame, places: int = 10) -> DataFrame:
 
 def referrers(requests: DataFrame) -> DataFrame:
     """Per site and other site that refers to it: the page views it sends and the files it hotlinks."""
-    referred = derive(
-        requests.where(has_site("referrer")),
-        site=SITE,
-        referrer_site=url_site("referrer"),
-        hotlink=f"response_code = 200 AND {is_asset(PATH)}",
-    )
+    is_hotlink = http.has_status(200) & is_asset(http.path())
     return (
-        referred.where("site != referrer_site")
+        requests.where(has_site("referrer"))
+        .withColumns({"site": http.site(), "referrer_site": url_site("referrer"), "is_hotlink": is_hotlink})
+        .where("site != referrer_site")
         .groupBy("site", "referrer_site")
         .agg(
-            *named(
-                requests="count(*)",
-                page_views=f"count_if({IS_PAGE_VIEW})",
-                hotlinks="count_if(hotlink)",
-                hotlinked_bytes=f"sum(if(hotlink, {BYTES_SERVED}, 0))",
-            )
+            F.count("*").alias("requests"),
+            F.count_if(http.is_page_view()).alias("page_views"),
+            F.count_if("is_hotlink").alias("hotlinks"),
+            F.sum(F.when(F.col("is_hotlink"), http.bytes_served()).otherwise(0)).alias("hotlinked_bytes"),
         )
     )
 
 
 def referral_rank(requests: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of sites in the graph of referrals, weighted by the page views that each sends."""
-    edges = (
-        referrers(requests)
-        .where("page_views > 0")
-        .selectExpr("referrer_site AS source", "site AS target", "page_views AS weight")
-    )
-    return page_rank(edges, iterations, damping).selectExpr("node AS site", "score", "in_degree AS referring_sites")
+    referrals = referrers(requests).where("page_views > 0")
+    edges = referrals.select("referrer_site", "site", "page_views").toDF("source", "target", "weight")
+    return page_rank(edges, iterations, damping).withColumnsRenamed({"node": "site", "in_degree": "referring_sites"})
 
 
 def broken_links(requests: DataFrame) -> DataFrame:
     """Linked addresses that answer 404, with the pages that link to them and when they last worked."""
-    hits = derive(
-        requests.where(f"(response_code = 200 OR response_code = 404 AND {has_site('referrer')}) AND {HAS_SITE}"),
-        link=f"if(response_code = 404, struct({url_site('referrer')} AS site, {url_path('referrer')} AS path), NULL)",
+    linking_page = F.struct(url_site("referrer").alias("site"), url_path("referrer").alias("path"))
+    by_link = (
+        requests.where((http.has_status(200) | (http.has_status(404) & has_site("referrer"))) & http.has_site())
+        .groupBy(http.site(), http.path(), F.when(http.has_status(404), linking_page).alias("link"))
+        .agg(F.count("*").alias("requests"), F.max("event_time").alias("latest"))
     )
-    by_link = hits.groupBy("link", *named(site=SITE, path=PATH)).agg(*named(hits="count(*)", latest="max(event_time)"))
+    is_broken, is_internal = F.isnotnull("link"), F.col("link.site") == F.col("site")
     return (
         by_link.groupBy("site", "path")
         .agg(
-            *named(
-                hits="sum(if(link IS NULL, 0, hits))",
-                internal_hits="sum(if(link.site = site, hits, 0))",
-                linking_pages="count(link)",
-                last_hit="max(if(link IS NULL, NULL, latest))",
-                last_served="max(if(link IS NULL, latest, NULL))",
-            )
+            F.sum(F.when(is_broken, F.col("requests"))).alias("hits"),
+            F.sum(F.when(is_internal, F.col("requests")).otherwise(0)).alias("internal_hits"),
+            F.count("link").alias("linking_pages"),
+            F.max(F.when(is_broken, F.col("latest"))).alias("last_hit"),
+            F.max(F.when(~is_broken, F.col("latest"))).alias("last_served"),
         )
         .where("hits > 0")
     )
@@ -98,14 +91,15 @@ def broken_links(requests: DataFrame) -> DataFrame:
 
 def click_depth(requests: DataFrame) -> DataFrame:
     """Each viewed page's least number of clicks from its site's home page, by links that were really followed."""
-    views = derive(requests.where(IS_PAGE_VIEW), site=SITE, path=PATH)
-    came_from = f"CASE WHEN {url_site('referrer')} = site THEN {url_path('referrer')} END"
-    clicks = materialize(views.groupBy("site", "path", *named(source=came_from)).agg(*named(views="count(*)")))
-    links = clicks.where("source IS NOT NULL").selectExpr("site AS graph", "source", "path AS target")
-    depths = link_depths(links, start="/").selectExpr("graph AS site", "node AS path", "depth")
+    came_from = F.when(url_site("referrer") == F.col("site"), url_path("referrer"))
+    views = requests.where(http.is_page_view()).select(http.site(), http.path(), "referrer")
+    clicks = materialize(views.groupBy("site", "path", came_from.alias("source")).count())
+    links = clicks.where("source IS NOT NULL").withColumnsRenamed({"site": "graph", "path": "target"})
+    depths = link_depths(links, start=HOME_PAGE).withColumnsRenamed({"graph": "site", "node": "path"})
     return (
         clicks.groupBy("site", "path")
-        .agg(*named(views="sum(views)"))
+        .agg(F.sum("count").alias("views"))
         .join(depths, ["site", "path"], "left")
-        .selectExpr("site", "path", "if(path = '/', 0, depth) AS depth", "views")
+        .withColumn("depth", F.when(F.col("path") == HOME_PAGE, 0).otherwise(F.col("depth")))
+        .select("site", "path", "depth", "views")
     )

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.functions.plugins import lists_plugins, plugin_set
-from logweir.functions.sql import named
 from logweir.functions.times import hour_number, local_date
-from logweir.operators.columns import derive
 from logweir.operators.groups import with_share
 from logweir.operators.itemsets import frequent_itemsets
 from logweir.operators.ordered import with_previous
 from logweir.operators.site_reports import latest_reports
 from logweir.scratch import materialize
 
+_NEEDED = ("url", "event_time", "message_id", "plugins")
+
 
 def daily_adoption(reports: DataFrame) -> DataFrame:
     """Per day and plugin: the installs whose last report of that day has it, and their share of all that reported."""
-    dated = derive(reports.where("url IS NOT NULL"), report_day=local_date("event_time"))
+    dated = reports.where("url IS NOT NULL").select(*_NEEDED, local_date("event_time").alias("report_day"))
     counts = (
-        latest_reports(dated.select("url", "report_day", "event_time", "message_id", "plugins"), ["url", "report_day"])
-        .selectExpr("report_day", f"posexplode_outer({plugin_set('plugins')}) AS (position, plugin)")
+        latest_reports(dated, ["url", "report_day"])
+        .select("report_day", F.posexplode_outer(plugin_set("plugins")).alias("position", "plugin"))
         .groupBy("report_day", "plugin")
-        .agg(*named(installs="count(*)", reports="count_if(coalesce(position, 0) = 0)"))
+        .agg(F.count("*").alias("installs"), F.count_if(F.zeroifnull("position") == 0).alias("reports"))
     )
     shares = with_share(counts, ["report_day"], "installs", total_of="reports")
     return shares.where("plugin IS NOT NULL").drop("reports")
@@ -30,26 +33,33 @@ def daily_adoption(reports: DataFrame) -> DataFrame:
 
 def changes(reports: DataFrame) -> DataFrame:
     """Plugins added and removed between an install's successive reports that list plugins at all."""
-    listing = reports.where(f"url IS NOT NULL AND {lists_plugins('plugins')}")
-    distinct = latest_reports(listing.select("url", "event_time", "message_id", "plugins"), ["url", "event_time"])
-    sets = derive(distinct, plugins=plugin_set("plugins"))
-    differences = "'added', array_except(plugins, previous.plugins), 'removed', array_except(previous.plugins, plugins)"
+    listing = reports.where(F.isnotnull("url") & lists_plugins("plugins")).select(*_NEEDED)
+    sets = latest_reports(listing, ["url", "event_time"]).withColumn("plugins", plugin_set("plugins"))
     return (
         with_previous(sets, ["url"], "event_time", hour_number("event_time"), ["event_time", "plugins"])
         .where("plugins != previous.plugins")
-        .selectExpr("*", "previous.event_time AS previous_time", f"stack(2, {differences}) AS (change_kind, changed)")
-        .selectExpr("url", "event_time", "explode(changed) AS plugin", "change_kind", "previous_time")
+        .select(
+            "url",
+            "event_time",
+            F.col("previous.event_time").alias("previous_time"),
+            F.array_except("plugins", "previous.plugins").alias("added"),
+            F.array_except("previous.plugins", "plugins").alias("removed"),
+        )
+        .unpivot(["url", "event_time", "previous_time"], ["added", "removed"], "change_kind", "plugins")
+        .select("url", "event_time", F.explode("plugins").alias("plugin"), "change_kind", "previous_time")
     )
 
 
 def frequent_sets(installs: DataFrame, min_installs: int = 3, min_percent: int = 1, max_size: int = 4) -> DataFrame:
     """Combinations of plugins that many installs share, with their support and lift."""
-    baskets = materialize(installs.selectExpr("plugins AS items"))
+    baskets = materialize(installs.select(F.col("plugins").alias("items")))
     total = baskets.count()
-    needed = max(min_installs, -(-total * min_percent // 100))
-    return frequent_itemsets(baskets, needed, max_size).selectExpr(
-        "members.item AS plugins",
-        "baskets AS installs",
-        f"baskets / {total} AS support",
-        f"support / aggregate(members, 1D, (chance, member) -> chance * (member.baskets / {total})) AS lift",
+    needed = max(min_installs, math.ceil(total * min_percent / 100))
+    support = F.col("baskets") / total
+    support_by_chance = F.aggregate("members.baskets", F.lit(1.0), lambda chance, own: chance * (own / total))
+    return frequent_itemsets(baskets, needed, max_size).select(
+        F.col("members.item").alias("plugins"),
+        F.col("baskets").alias("installs"),
+        support.alias("support"),
+        (support / support_by_chance).alias("lift"),
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import HAS_SITE, IS_LOGIN_ATTEMPT, PATH, SITE
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import hour_number, local_date, shifted
 from logweir.operators.graphs import connected_components
-from logweir.operators.ordered import with_running_total
+from logweir.operators.ordered import interval_steps, with_running_total
 from logweir.scratch import materialize
 
 
@@ -20,29 +20,25 @@ def login_bursts(requests: DataFrame, min_burst: int = 5, within: timedelta = ti
     An attempt raises a count and lowers it again once it is too old. That is linear in the attempts, where a
     sliding window frame would add up its whole content for each.
     """
-    expiry = shifted("event_time", within)
+    attempts = requests.where(http.is_login_attempt()).select("client_ip", http.site(), "event_time", "response_code")
+    rises = F.col("step") > 0
     changes = (
-        requests.where(IS_LOGIN_ATTEMPT)
-        .selectExpr(
-            "client_ip", f"{SITE} AS site", "response_code", f"stack(2, event_time, 1, {expiry}, -1) AS (instant, step)"
-        )
+        interval_steps(attempts, F.col("event_time"), shifted("event_time", within))
         .groupBy("client_ip", "site", "instant")
         .agg(
-            *named(
-                step="sum(step)", attempts="count_if(step > 0)", redirects="count_if(step > 0 AND response_code = 302)"
-            )
+            F.sum("step").alias("step"),
+            F.count_if(rises).alias("attempts"),
+            F.count_if(rises & http.has_status(302)).alias("redirects"),
         )
     )
     return (
         with_running_total(changes, ["client_ip", "site"], "instant", hour_number("instant"), "step")
         .groupBy("client_ip", "site")
         .agg(
-            *named(
-                attempts="sum(attempts)",
-                peak_burst="max(running_total)",
-                first_alert=f"min(if(running_total >= {min_burst}, instant, NULL))",
-                redirects="sum(redirects)",
-            )
+            F.sum("attempts").alias("attempts"),
+            F.max("running_total").alias("peak_burst"),
+            F.min(F.when(F.col("running_total") >= min_burst, F.col("instant"))).alias("first_alert"),
+            F.sum("redirects").alias("redirects"),
         )
         .where("first_alert IS NOT NULL")
     )
@@ -51,42 +47,43 @@ def login_bursts(requests: DataFrame, min_burst: int = 5, within: timedelta = ti
 def attack_rings(bursts: DataFrame) -> DataFrame:
     """Each client of ``login_bursts`` with its ring: all clients linked to it through sites attacked in common."""
     # The marks keep a client and a site with equal text apart, and sort clients first, so a client names the ring.
-    links = materialize(bursts.selectExpr("'c' || client_ip AS one", "'s' || site AS other", "attempts"))
-    ends = links.selectExpr("stack(2, one, attempts, other, 0L) AS (node, attempts)")
-    members = materialize(
-        ends.groupBy("node").agg(*named(attempts="sum(attempts)")).join(connected_components(links), "node")
+    client, site = F.concat(F.lit("c"), "client_ip"), F.concat(F.lit("s"), "site")
+    links = materialize(bursts.select(client.alias("one"), site.alias("other"), "attempts"))
+    attempts = links.groupBy(F.col("one").alias("node")).agg(F.sum("attempts").alias("attempts"))
+    members = materialize(connected_components(links).join(attempts, "node", "left"))
+    is_client = F.col("node").startswith("c")
+    rings = members.groupBy("component").agg(
+        F.count_if(is_client).alias("ring_clients"),
+        F.count_if(~is_client).alias("ring_sites"),
+        F.sum("attempts").alias("ring_attempts"),
     )
-    totals = {
-        "ring_clients": "count_if(startswith(node, 'c'))",
-        "ring_sites": "count_if(startswith(node, 's'))",
-        "ring_attempts": "sum(attempts)",
-    }
-    rings = members.groupBy("component").agg(*named(**totals))
     return (
-        members.where("startswith(node, 'c')")
+        members.where(is_client)
         .join(materialize(rings), "component")
-        .selectExpr("substr(node, 2) AS client_ip", "substr(component, 2) AS ring_id", *totals)
+        .withColumns({"client_ip": F.substr("node", F.lit(2)), "ring_id": F.substr("component", F.lit(2))})
+        .select("client_ip", "ring_id", "ring_clients", "ring_sites", "ring_attempts")
     )
 
 
 def scanners(requests: DataFrame, min_sites: int = 3) -> DataFrame:
     """Clients and days with at least half of the requests ending in 404, on at least ``min_sites`` sites."""
-    probes = requests.where(f"client_ip IS NOT NULL AND {HAS_SITE}").selectExpr(
-        "client_ip",
-        f"{local_date('event_time')} AS log_day",
-        f"explode(if(response_code = 404, map('site', {SITE}, 'path', {PATH}), map('found', ''))) AS (kind, target)",
+    # A miss counts once for its site and once for its path, so that a single shuffle tells both apart.
+    probed = F.create_map(F.lit("site"), http.site(), F.lit("path"), http.path())
+    targets = (
+        requests.where(http.has_client_and_site())
+        .select("*", F.explode_outer(F.when(http.has_status(404), probed)).alias("kind", "target"))
+        .groupBy("client_ip", local_date("event_time").alias("log_day"), "kind", "target")
+        .agg(F.count("*").alias("hits"))
     )
-    targets = probes.groupBy("client_ip", "log_day", "kind", "target").agg(*named(hits="count(*)"))
+    hits, is_site, is_path = F.col("hits"), F.col("kind") == "site", F.col("kind") == "path"
     return (
         targets.groupBy("client_ip", "log_day")
         .agg(
-            *named(
-                requests="sum(if(kind = 'site', 0, hits))",
-                misses="sum(if(kind = 'path', hits, 0))",
-                sites_probed="count_if(kind = 'site')",
-                paths_probed="count_if(kind = 'path')",
-                top_path="min(if(kind = 'path', struct(-hits, target), NULL)).target",
-            )
+            F.sum(F.when(is_site, 0).otherwise(hits)).alias("requests"),
+            F.sum(F.when(is_path, hits)).alias("misses"),
+            F.count_if(is_site).alias("sites_probed"),
+            F.count_if(is_path).alias("paths_probed"),
+            F.min(F.when(is_path, F.struct(-hits, "target")))["target"].alias("top_path"),
         )
-        .where(f"2 * misses >= requests AND sites_probed >= {min_sites}")
+        .where((2 * F.col("misses") >= F.col("requests")) & (F.col("sites_probed") >= min_sites))
     )

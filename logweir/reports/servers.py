@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.http import IS_SERVER_ERROR
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import hour_number, hour_start, local_date, parse_local_timestamp, slot_number
-from logweir.operators.columns import derive, evaluated_once
+from logweir.operators.columns import evaluated_once
 from logweir.operators.groups import leaders
-from logweir.operators.ordered import with_running_total
+from logweir.operators.ordered import interval_steps, with_running_total
 from logweir.operators.percentiles import exact_percentiles
 from logweir.periods import MINUTE
 from logweir.scratch import materialize
@@ -20,7 +20,7 @@ _SWEEP_CHUNK = 10 * MINUTE
 def _timed_work(entries: DataFrame) -> DataFrame:
     """The log entries that occupied a known server at a known ``event_time``."""
     work = entries.where("server_name IS NOT NULL AND proc_time_us > 0")
-    timed = derive(work, event_time=evaluated_once(parse_local_timestamp("request_time")))
+    timed = work.withColumn("event_time", evaluated_once(parse_local_timestamp("request_time")))
     return timed.where("event_time IS NOT NULL")
 
 
@@ -41,29 +41,25 @@ def peak_concurrency(entries: DataFrame) -> DataFrame:
     A request adds one at its start and takes one away at its end. The busy time is the sum of the instants at
     which the count returns to zero, less the sum of those at which it leaves zero.
     """
-    end = "timestamp_micros(unix_micros(event_time) + proc_time_us)"
+    end = F.timestamp_micros(F.unix_micros("event_time") + F.col("proc_time_us"))
     changes = (
-        _timed_work(entries)
-        .selectExpr("server_name", f"stack(2, event_time, 1, {end}, -1) AS (instant, step)")
+        interval_steps(_timed_work(entries), F.col("event_time"), end)
         .groupBy("server_name", "instant")
-        .agg(*named(step="sum(step)", started="count_if(step > 0)"))
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("started"))
     )
     levels = with_running_total(changes, ["server_name"], "instant", slot_number("instant", _SWEEP_CHUNK), "step")
-    edge = "int(running_total = 0) - int(running_total = step)"
+    returns_to_zero, leaves_zero = F.col("running_total") == 0, F.col("running_total") == F.col("step")
+    signed_instant = (returns_to_zero.cast("int") - leaves_zero.cast("int")) * F.unix_micros("instant")
     by_level = levels.groupBy("server_name", "running_total").agg(
-        *named(
-            started="sum(started)",
-            first_reached="min(instant)",
-            busy_us=f"sum(cast(({edge}) * unix_micros(instant) AS decimal(28, 0)))",
-        )
+        F.sum("started").alias("started"),
+        F.min("instant").alias("first_reached"),
+        F.sum(signed_instant.cast("decimal(28, 0)")).alias("busy_us"),
     )
     return by_level.groupBy("server_name").agg(
-        *named(
-            requests="sum(started)",
-            peak_requests="max(running_total)",
-            peak_time="max_by(first_reached, running_total)",
-            busy_us="bigint(sum(busy_us))",
-        )
+        F.sum("started").alias("requests"),
+        F.max("running_total").alias("peak_requests"),
+        F.max_by("first_reached", "running_total").alias("peak_time"),
+        F.sum("busy_us").cast("bigint").alias("busy_us"),
     )
 
 
@@ -71,8 +67,8 @@ def noisy_accounts(entries: DataFrame, places: int = 3) -> DataFrame:
     """Per server and day: the accounts that use most of its processing time."""
     usage = (
         _timed_work(entries)
-        .groupBy("server_name", *named(log_day=local_date("event_time")), "customer_id")
-        .agg(*named(requests="count(*)", used_us="sum(proc_time_us)"))
+        .groupBy("server_name", local_date("event_time").alias("log_day"), "customer_id")
+        .agg(F.count("*").alias("requests"), F.sum("proc_time_us").alias("used_us"))
     )
     return leaders(usage, ["server_name", "log_day"], "customer_id", "used_us", places).select(
         "server_name", "log_day", "customer_id", "place", "requests", "used_us", "share"
@@ -81,28 +77,29 @@ def noisy_accounts(entries: DataFrame, places: int = 3) -> DataFrame:
 
 def error_incidents(requests: DataFrame, min_errors: int = 3) -> DataFrame:
     """Runs of consecutive hours in which at least half of a host's answers were server errors."""
+    account_hit = F.when(http.is_server_error(), F.col("account_id"))
     by_account = materialize(
         requests.where("hostname IS NOT NULL")
-        .groupBy("hostname", *named(hour=hour_number("event_time"), hit=f"if({IS_SERVER_ERROR}, account_id, NULL)"))
-        .agg(*named(requests="count(*)", errors=f"count_if({IS_SERVER_ERROR})"))
+        .groupBy("hostname", hour_number("event_time").alias("hour"), account_hit.alias("account_hit"))
+        .agg(F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("errors"))
     )
+    totals = (F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    # Consecutive hours are equally far ahead of their position in the host's list.
+    incident = F.col("hour") - F.row_number().over(Window.partitionBy("hostname").orderBy("hour"))
     bad_hours = (
         by_account.groupBy("hostname", "hour")
-        .agg(*named(bad=f"sum(errors) >= {min_errors} AND 2 * sum(errors) >= sum(requests)"))
-        .where("bad")
-        .selectExpr("hostname", "hour", "hour - row_number() OVER (PARTITION BY hostname ORDER BY hour) AS incident")
+        .agg(*totals)
+        .where((F.col("errors") >= min_errors) & (2 * F.col("errors") >= F.col("requests")))
+        .select("hostname", "hour", incident.alias("incident"))
     )
     return (
         by_account.join(bad_hours, ["hostname", "hour"])
         .groupBy("hostname", "incident")
         .agg(
-            *named(
-                incident_start=hour_start("min(hour)"),
-                incident_end=hour_start("max(hour) + 1"),
-                requests="sum(requests)",
-                errors="sum(errors)",
-                accounts_hit="count(DISTINCT hit)",
-            )
+            hour_start(F.min("hour")).alias("incident_start"),
+            hour_start(F.max("hour") + 1).alias("incident_end"),
+            *totals,
+            F.count_distinct("account_hit").alias("accounts_hit"),
         )
         .drop("incident")
     )
@@ -110,18 +107,18 @@ def error_incidents(requests: DataFrame, min_errors: int = 3) -> DataFrame:
 
 def silences(requests: DataFrame, min_hours: int = 3) -> DataFrame:
     """Runs of whole hours without a request from a host, from its first request to the end of the data."""
-    hours = materialize(
-        requests.groupBy("hostname", *named(hour=hour_number("event_time"))).agg(*named(last_request="max(event_time)"))
-    )
+    by_hour = requests.groupBy("hostname", hour_number("event_time").alias("hour"))
+    hours = materialize(by_hour.agg(F.max("event_time").alias("last_request")))
+    last_silent_hour = F.coalesce(F.col("next_hour") - 1, hours.select(F.max("hour")).scalar())
     return (
-        derive(hours.where("hostname IS NOT NULL"), next_hour="lead(hour) OVER (PARTITION BY hostname ORDER BY hour)")
-        .withColumn("latest_hour", hours.selectExpr("max(hour)").scalar())
-        .selectExpr(
+        hours.where("hostname IS NOT NULL")
+        .withColumn("next_hour", F.lead("hour").over(Window.partitionBy("hostname").orderBy("hour")))
+        .select(
             "hostname",
-            f"{hour_start('hour + 1')} AS silent_from",
-            "coalesce(next_hour - 1, latest_hour) - hour AS silent_hours",
+            hour_start(F.col("hour") + 1).alias("silent_from"),
+            (last_silent_hour - F.col("hour")).alias("silent_hours"),
             "last_request",
-            "next_hour IS NOT NULL AS recovered",
+            F.isnotnull("next_hour").alias("recovered"),
         )
-        .where(f"silent_hours >= {min_hours}")
+        .where(F.col("silent_hours") >= min_hours)
     )

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import HAS_SITE, SITE
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import local_date
 from logweir.sinks.table import Table, TableSpec
 
@@ -28,38 +28,44 @@ def store_visitor_sketches(requests: DataFrame, table: Table) -> None:
     """Store a sketch of the clients of each site and day, replacing those of the days in ``requests``."""
     # The sketch skips empty text, which here is an address like any other, so it is fed hashes.
     sketches = (
-        requests.where(f"client_ip IS NOT NULL AND {HAS_SITE}")
-        .groupBy(*named(site=SITE, log_day=local_date("event_time")))
-        .agg(*named(sketch=f"hll_sketch_agg(xxhash64(client_ip), {_HLL_PRECISION})"))
+        requests.where(http.has_client_and_site())
+        .groupBy(http.site(), local_date("event_time").alias("log_day"))
+        .agg(F.hll_sketch_agg(F.xxhash64("client_ip"), _HLL_PRECISION).alias("sketch"))
     )
     table.overwrite(table.clustered(sketches))
 
 
 def visitor_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct clients per site and day from stored sketches. A null site or day stands for all of them."""
-    return sketches.cube("site", "log_day").agg(*named(visitors="hll_sketch_estimate(hll_union_agg(sketch))"))
+    return sketches.cube("site", "log_day").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"))
 
 
 def response_size_quantiles(requests: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of the response size per product and day. Each is a size that really occurs."""
-    sketches = (
+    points = [
+        F.struct(
+            F.lit(percent).alias("percent_point"),
+            F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias("size_bytes"),
+        )
+        for percent in percents
+    ]
+    return (
         requests.where("response_size >= 0")
-        .groupBy("product", *named(log_day=local_date("event_time")))
-        .agg(*named(requests="count(*)", sketch=f"kll_sketch_agg_bigint(response_size, {_KLL_SIZE})"))
-    )
-    points = ", ".join(f"{percent}, kll_sketch_get_quantile_bigint(sketch, {percent / 100}D)" for percent in percents)
-    return sketches.selectExpr("*", f"stack({len(percents)}, {points}) AS (percent_point, size_bytes)").select(
-        "product", "log_day", "percent_point", "requests", "size_bytes"
+        .groupBy("product", local_date("event_time").alias("log_day"))
+        .agg(F.count("*").alias("requests"), F.kll_sketch_agg_bigint("response_size", _KLL_SIZE).alias("sketch"))
+        .select("*", F.inline(F.array(*points)))
+        .select("product", "log_day", "percent_point", "requests", "size_bytes")
     )
 
 
 def heavy_clients(requests: DataFrame, min_percent: float = 0.75) -> DataFrame:
     """Per day: the clients with an estimated ``min_percent`` or more of its requests."""
     most_that_qualify = int(100 / min_percent) + 1
+    top = F.call_function("approx_top_k", "client_ip", F.lit(most_that_qualify), F.lit(_CLIENTS_TRACKED))
     return (
         requests.where("client_ip IS NOT NULL")
-        .groupBy(*named(log_day=local_date("event_time")))
-        .agg(*named(day_requests="count(*)", top=f"approx_top_k(client_ip, {most_that_qualify}, {_CLIENTS_TRACKED})"))
-        .selectExpr("log_day", "inline(top) AS (client_ip, requests)", "day_requests")
-        .where(f"requests * 100 >= day_requests * {min_percent}")
+        .groupBy(local_date("event_time").alias("log_day"))
+        .agg(F.count("*").alias("day_requests"), top.alias("top"))
+        .select("log_day", F.inline("top").alias("client_ip", "requests"), "day_requests")
+        .where(F.col("requests") * 100 >= F.col("day_requests") * min_percent)
     )

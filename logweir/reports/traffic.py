@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED, HAS_SITE, SITE, STATUS_CLASS, names_a_robot
-from logweir.functions.sql import extract, named
+from logweir.functions import http
 from logweir.functions.times import local_date
-from logweir.operators.columns import derive
 from logweir.operators.groups import with_share
 
 _CACHE_TOKEN = r"(?:\A| )(?i:cache)=([^ ]*)"
@@ -20,50 +19,53 @@ def cube(requests: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension that is left out, which tells totals from real null groups. The cube
     multiplies its input by eight, so the requests are first reduced to one row per account and cell.
     """
-    cells = requests.groupBy(
-        "product", "account_id", *named(log_day=local_date("event_time"), status_class=STATUS_CLASS)
-    ).agg(*named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})"))
-    return (
-        cells.cube("log_day", "product", "status_class")
-        .agg(
-            *named(
-                rolled_up="int(grouping_id())",
-                requests="sum(requests)",
-                total_bytes="sum(total_bytes)",
-                accounts="count(DISTINCT account_id)",
-            )
-        )
-        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    dimensions = ("log_day", "product", "status_class")
+    cells = (
+        requests.withColumns({"log_day": local_date("event_time"), "status_class": http.status_class()})
+        .groupBy(*dimensions, "account_id")
+        .agg(F.count("*").alias("requests"), F.sum(http.bytes_served()).alias("total_bytes"))
+    )
+    totals = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("requests").alias("requests"),
+        F.sum("total_bytes").alias("total_bytes"),
+        F.count_distinct("account_id").alias("accounts"),
     )
+    return totals.select("rolled_up", *dimensions, "requests", "total_bytes", "accounts")
 
 
 def agent_share(requests: DataFrame) -> DataFrame:
     """Each product's traffic by kind and family of user agent. Each distinct agent is classified once."""
-    agents = requests.groupBy("product", "user_agent").agg(
-        *named(requests="count(*)", total_bytes=f"sum({BYTES_SERVED})")
+    trimmed, agent = F.trim("user_agent"), F.col("agent")
+    kind = (
+        F.when(agent.isNull(), "unknown")
+        .when(http.names_a_robot(agent), "robot")
+        .when(agent.contains("mobile"), "mobile")
+        .otherwise("other")
     )
-    agents = derive(agents, agent="CASE WHEN trim(user_agent) NOT IN ('', '-') THEN lower(trim(user_agent)) END")
-    kind = f"""CASE WHEN agent IS NULL THEN 'unknown' WHEN {names_a_robot("agent")} THEN 'robot'
-        WHEN contains(agent, 'mobile') THEN 'mobile' ELSE 'other' END"""
-    families = agents.groupBy("product", *named(agent_kind=kind, agent_family=extract("agent", _AGENT_FAMILY))).agg(
-        *named(requests="sum(requests)", total_bytes="sum(total_bytes)")
+    families = (
+        requests.groupBy("product", "user_agent")
+        .agg(F.count("*").alias("requests"), F.sum(http.bytes_served()).alias("total_bytes"))
+        .withColumn("agent", F.when(~trimmed.isin("", "-"), F.lower(trimmed)))
+        .groupBy("product", kind.alias("agent_kind"), F.regexp_extract(agent, _AGENT_FAMILY, 1).alias("agent_family"))
+        .agg(F.sum("requests").alias("requests"), F.sum("total_bytes").alias("total_bytes"))
     )
     return with_share(families, ["product"], "requests")
 
 
 def cache_hits(requests: DataFrame) -> DataFrame:
     """Per site and day: how many of the cache tier's requests were hits and misses."""
-    known = requests.where(f"event_time IS NOT NULL AND {HAS_SITE}")
+    is_hit = F.col("state") == "hit"
+    hits, misses = F.count_if(is_hit), F.count_if(F.col("state") == "miss")
     return (
-        derive(known, state=f"lower({extract('additional', _CACHE_TOKEN)})")
-        .groupBy(*named(site=SITE, log_day=local_date("event_time")))
+        requests.where(F.isnotnull("event_time") & http.has_site())
+        .withColumn("state", F.lower(F.regexp_extract("additional", _CACHE_TOKEN, 1)))
+        .groupBy(http.site(), local_date("event_time").alias("log_day"))
         .agg(
-            *named(
-                requests="count(*)",
-                hits="count_if(state = 'hit')",
-                misses="count_if(state = 'miss')",
-                hit_bytes=f"sum(if(state = 'hit', {BYTES_SERVED}, 0))",
-            )
+            F.count("*").alias("requests"),
+            hits.alias("hits"),
+            misses.alias("misses"),
+            F.try_divide(hits, hits + misses).alias("hit_ratio"),
+            F.sum(F.when(is_hit, http.bytes_served()).otherwise(0)).alias("hit_bytes"),
         )
-        .selectExpr("* EXCEPT (hit_bytes)", "try_divide(hits, hits + misses) AS hit_ratio", "hit_bytes")
     )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from logweir.functions.http import BYTES_SERVED, IS_PAGE_VIEW, PATH, SITE
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import local_date
-from logweir.operators.columns import derive
 from logweir.operators.groups import with_share
 from logweir.operators.sessions import VISITOR, summarize_sessions, visitor_requests, with_session_number
 from logweir.scratch import materialize
@@ -15,22 +14,22 @@ from logweir.scratch import materialize
 
 def _with_views(requests: DataFrame) -> DataFrame:
     """Visitors' requests with ``view``: a struct that sorts page views by time and path, null for other requests."""
-    return derive(visitor_requests(requests), view=f"if({IS_PAGE_VIEW}, struct(event_time, {PATH} AS path), NULL)")
+    view = F.when(http.is_page_view(), F.struct("event_time", http.path()))
+    return visitor_requests(requests).withColumn("view", view)
 
 
 def sessions(requests: DataFrame) -> DataFrame:
     """One row per visit, with its length, its volume, and the pages at which it entered and left."""
     visits = summarize_sessions(
         _with_views(requests),
-        requests=("sum", "1"),
-        page_views=("sum", "int(view IS NOT NULL)"),
-        total_bytes=("sum", BYTES_SERVED),
-        first_view=("min", "view"),
-        last_view=("max", "view"),
-    )
-    return visits.selectExpr(
-        "* EXCEPT (first_view, last_view)", "first_view.path AS entry_path", "last_view.path AS exit_path"
+        requests=(F.sum, F.lit(1)),
+        page_views=(F.sum, F.isnotnull("view").cast("int")),
+        total_bytes=(F.sum, http.bytes_served()),
+        first_view=(F.min, "view"),
+        last_view=(F.max, "view"),
     )
+    paths = {"entry_path": F.col("first_view.path"), "exit_path": F.col("last_view.path")}
+    return visits.withColumns(paths).drop("first_view", "last_view")
 
 
 def _steps_within_slots(requests: DataFrame) -> DataFrame:
@@ -38,22 +37,22 @@ def _steps_within_slots(requests: DataFrame) -> DataFrame:
 
     The row that ``closes_slot`` also has the slot's ``first_time``, ``last_time`` and ``first_path``.
     """
-    in_slot = f"OVER (PARTITION BY {', '.join(VISITOR)}, slot ORDER BY viewed_at, path)"
+    in_slot = Window.partitionBy(*VISITOR, "slot").orderBy("viewed_at", "path")
     return (
         _with_views(requests)
-        .groupBy(*VISITOR, "slot", *named(viewed_at="view.event_time", path="view.path"))
-        .agg(*named(copies="count(*)", earliest="min(event_time)", latest="max(event_time)"))
-        .selectExpr(
+        .groupBy(*VISITOR, "slot", F.col("view.event_time").alias("viewed_at"), "view.path")
+        .agg(F.count("*").alias("copies"), F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
+        .select(
             *VISITOR,
             "slot",
             "path",
             "copies",
-            f"lead(path) {in_slot} AS next_path",
-            f"lead(path) {in_slot} IS NULL AS closes_slot",
-            f"min(earliest) {in_slot} AS first_time",
-            f"max(latest) {in_slot} AS last_time",
-            f"first(path) IGNORE NULLS {in_slot} AS first_path",
+            F.lead("path").over(in_slot).alias("next_path"),
+            F.min("earliest").over(in_slot).alias("first_time"),
+            F.max("latest").over(in_slot).alias("last_time"),
+            F.first("path", ignorenulls=True).over(in_slot).alias("first_path"),
         )
+        .withColumn("closes_slot", F.isnull("next_path"))
     )
 
 
@@ -63,29 +62,28 @@ def transitions(requests: DataFrame) -> DataFrame:
     Views are put in order one slot at a time. Only each slot's closing row goes on to be linked across slots.
     """
     steps = materialize(_steps_within_slots(requests))
-    reloads = steps.where("path IS NOT NULL AND copies > 1").selectExpr("site", "path", "path", "copies - 1")
-    within_slots = steps.where("path IS NOT NULL AND NOT closes_slot").selectExpr("site", "path", "next_path", "1")
-    next_in_session = f"lead(first_path) OVER (PARTITION BY {', '.join(VISITOR)}, session_number ORDER BY slot)"
+    views, once = steps.where("path IS NOT NULL"), F.lit(1)
+    reloads = views.where("copies > 1").select("site", "path", "path", F.col("copies") - 1)
+    within_slots = views.where("NOT closes_slot").select("site", "path", "next_path", once)
+    in_session = Window.partitionBy(*VISITOR, "session_number").orderBy("slot")
     out_of_slots = (
         with_session_number(steps.where("closes_slot"))
         .where("path IS NOT NULL")
-        .selectExpr("site", "path", next_in_session, "1")
+        .select("site", "path", F.lead("first_path").over(in_session), once)
     )
     moves = reloads.union(within_slots).union(out_of_slots).toDF("site", "from_path", "to_path", "moves")
-    totals = moves.groupBy("site", "from_path", "to_path").agg(*named(moves="sum(moves)"))
+    totals = moves.groupBy("site", "from_path", "to_path").agg(F.sum("moves").alias("moves"))
     return with_share(totals, ["site", "from_path"], "moves")
 
 
 def retention(requests: DataFrame) -> DataFrame:
     """Per day of first visit: how many of those visitors view the same site again some days later."""
-    active_days = (
-        requests.where(f"client_ip IS NOT NULL AND {IS_PAGE_VIEW}")
-        .selectExpr(f"{SITE} AS site", "client_ip", f"{local_date('event_time')} AS log_day")
+    return (
+        requests.where(F.isnotnull("client_ip") & http.is_page_view())
+        .select(http.site(), "client_ip", local_date("event_time").alias("log_day"))
         .distinct()
+        .withColumn("cohort_day", F.min("log_day").over(Window.partitionBy("site", "client_ip")))
+        .groupBy("cohort_day", F.datediff("log_day", "cohort_day").alias("days_later"))
+        .agg(F.count("*").alias("visitors"))
+        .withColumn("share", F.col("visitors") / F.max("visitors").over(Window.partitionBy("cohort_day")))
     )
-    cohorts = (
-        derive(active_days, cohort_day="min(log_day) OVER (PARTITION BY site, client_ip)")
-        .groupBy("cohort_day", *named(days_later="datediff(log_day, cohort_day)"))
-        .agg(*named(visitors="count(*)"))
-    )
-    return derive(cohorts, share="visitors / max(visitors) OVER (PARTITION BY cohort_day)")

@@ -7,12 +7,13 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logweir.files import SharedPath
-from logweir.functions.sql import literal, named, one_of
 from logweir.scratch import materialize
 from logweir.session import SPLIT_HOT_KEYS, many_files_settings, temporary_settings
+from logweir.sinks.ddl import quoted
 
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
@@ -70,7 +71,7 @@ class Table:
     def _create(self, location: str | None) -> None:
         columns = ", ".join(
             f"`{column.name}` {column.dataType.simpleString()}"
-            + (f" COMMENT {literal(column.metadata['comment'])}" if "comment" in column.metadata else "")
+            + (f" COMMENT {quoted(column.metadata['comment'])}" if "comment" in column.metadata else "")
             for column in self._fields
         )
         options = {"partitionOverwriteMode": "dynamic", **self.spec.file_options()}
@@ -78,9 +79,9 @@ class Table:
             SharedPath(self.spark, location).make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.spec.file_format}"
-            f" OPTIONS ({', '.join(f'{literal(key)} {literal(value)}' for key, value in options.items())})"
-            f" PARTITIONED BY ({', '.join(self.spec.partition_by)}) COMMENT {literal(self.spec.comment)}"
-            + (f" LOCATION {literal(location)}" if location else "")
+            f" OPTIONS ({', '.join(f'{quoted(key)} {quoted(value)}' for key, value in options.items())})"
+            f" PARTITIONED BY ({', '.join(self.spec.partition_by)}) COMMENT {quoted(self.spec.comment)}"
+            + (f" LOCATION {quoted(location)}" if location else "")
         )
         if location:
             self.spark.catalog.recoverPartitions(self.name)
@@ -92,7 +93,7 @@ class Table:
             raise SchemaMismatchError(f"{self.name} has (column, type, partitioned) {found}, expected {declared}")
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows if rows.columns == self.columns else rows.selectExpr(*self.columns)
+        return rows if rows.columns == self.columns else rows.select(*self.columns)
 
     def read(self) -> DataFrame:
         """The committed rows. Only the partitions that a query's filter leaves get listed."""
@@ -136,8 +137,10 @@ class Table:
         rows = materialize(rows)
         touched = rows.select(*self.spec.partition_by).distinct().collect()
         if touched:
-            scope = " AND ".join(one_of(name, set(seen)) for name, seen in zip(self.spec.partition_by, zip(*touched)))
-            kept = self.read().where(scope).join(rows, list(keys), "left_anti")
+            stored = self.read()
+            for name, values in zip(self.spec.partition_by, zip(*touched)):
+                stored = stored.where(F.col(name).isin(*set(values)))
+            kept = stored.join(rows, list(keys), "left_anti")
             self.overwrite(self.clustered(rows.unionByName(kept)))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
@@ -147,9 +150,9 @@ class Table:
             self.overwrite(rows)
             return
         written = Observation()
-        values = ", ".join(f"string({name})" for name in self.spec.partition_by)
-        self.overwrite(rows.observe(written, *named(partitions=f"collect_set(struct({values}))")))
-        self.drop_partitions(stale - {tuple(partition) for partition in written.get["partitions"]})
+        partition = F.struct(*(F.col(name).cast("string") for name in self.spec.partition_by))
+        self.overwrite(rows.observe(written, F.collect_set(partition).alias("partitions")))
+        self.drop_partitions(stale - {tuple(values) for values in written.get["partitions"]})
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Take partitions and their rows out of the table."""
@@ -164,5 +167,5 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
 
     def _partition_clause(self, partition: Partition) -> str:
-        values = ", ".join(f"{name} = {literal(value)}" for name, value in zip(self.spec.partition_by, partition))
+        values = ", ".join(f"{name} = {quoted(value)}" for name, value in zip(self.spec.partition_by, partition))
         return f"PARTITION ({values})"

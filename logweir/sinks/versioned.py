@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logweir.schemas import LONG
@@ -45,7 +46,7 @@ class VersionedTable:
         """Make ``rows`` the content. The version before stays until the next call, for readers still on it."""
         stored = self._stored_versions()
         previous = max(stored, default=0)
-        self._versions.overwrite(rows.selectExpr(*self.columns, f"{previous + 1}L AS table_version"))
+        self._versions.overwrite(rows.withColumn("table_version", F.lit(previous + 1)))
         self._publish(previous + 1)
         # Empty content leaves no partition, and the previous one must not pass for the newest later.
         kept = {previous} if previous + 1 in self._stored_versions() else set()

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 from logweir.files import SharedPath
-from logweir.functions.sql import literal
 from logweir.scratch import scratch_folder
+from logweir.sinks.ddl import quoted
 from logweir.sinks.table import Table, TableSpec
 from logweir.sinks.versioned import VersionedTable
 
@@ -31,7 +31,7 @@ class Warehouse:
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse under ``spark.checkpoint.dir``, for a trial run."""
         database = f"logweir_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION {literal(scratch_folder(spark, 'database'))}")
+        spark.sql(f"CREATE DATABASE {database} LOCATION {quoted(scratch_folder(spark, 'database'))}")
         return cls(spark, database)
 
     def table(self, spec: TableSpec, name: str | None = None) -> Table:

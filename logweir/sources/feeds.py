@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import ClassVar
@@ -23,6 +24,13 @@ def relative_path(folder: Folder) -> str:
     return "/".join(f"{level}={value}" for level, value in zip(HOUR_LEVELS, folder))
 
 
+def merge_full_days(folders: Collection[Folder]) -> set[Folder]:
+    """Name a day's folder in place of all 24 of its hour folders."""
+    depth = len(DAY_LEVELS)
+    hours_wanted = Counter(folder[:depth] for folder in folders)
+    return {folder[:depth] if hours_wanted[folder[:depth]] == 24 else folder for folder in folders}
+
+
 @dataclass(frozen=True, kw_only=True)
 class Feed:
     """A stream of records that lands in dated folders."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime
 
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 from logweir.files import SharedPath
 from logweir.session import many_files_settings, temporary_settings
 from logweir.sources.base import FeedSource, MissingFolderError
-from logweir.sources.feeds import ALL_FEEDS, DAY_LEVELS, REQUEST_FEEDS, Feed, Folder, relative_path
+from logweir.sources.feeds import ALL_FEEDS, REQUEST_FEEDS, Feed, Folder, merge_full_days, relative_path
 
 # Spark's own Avro source. Its short name "avro" resolves only where the connector jar is deployed as well.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -74,7 +73,7 @@ class LandedFeeds(FeedSource):
         return total_bytes > folder_count * LARGE_FOLDER_BYTES
 
     def _present_paths(self, feed: Feed, folders: Collection[Folder]) -> list[str]:
-        wanted = _merge_full_days(folders)
+        wanted = merge_full_days(folders)
         return [relative_path(folder) for folder in sorted(wanted - self.missing_folders(feed, wanted))]
 
     def _read_all(self, feed: Feed) -> DataFrame:
@@ -106,10 +105,3 @@ class LandedFeeds(FeedSource):
         else:
             reader = reader.format(feed.file_format)
         return reader.schema(feed.schema).option("ignoreCorruptFiles", False)
-
-
-def _merge_full_days(folders: Collection[Folder]) -> set[Folder]:
-    """Name a day's folder in place of all 24 of its hour folders."""
-    depth = len(DAY_LEVELS)
-    hours_wanted = Counter(folder[:depth] for folder in folders)
-    return {folder[:depth] if hours_wanted[folder[:depth]] == 24 else folder for folder in folders}

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.functions.folders import path_of
 from logweir.schemas import RELOAD_ORDER
 from logweir.sources.base import FeedSource
-from logweir.sources.feeds import REQUEST_FEEDS, Feed, Folder, relative_path
+from logweir.sources.feeds import DAY_LEVELS, REQUEST_FEEDS, Feed, Folder, merge_full_days, relative_path
 
 
 class FeedTables(FeedSource):
@@ -30,8 +31,8 @@ class FeedTables(FeedSource):
         return {folder for folder in folders if relative_path(folder) not in present}
 
     def present_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
-        present = self._read_folders(feed, folders).selectExpr(*feed.levels).distinct()
-        return present.selectExpr(f"{path_of({level: level for level in feed.levels})} AS folder")
+        present = self._read_folders(feed, folders).select(*feed.levels).distinct()
+        return present.select(path_of({level: level for level in feed.levels}).alias("folder"))
 
     def _read_all(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.schema).parquet(f"{self.data_dir}/{feed.name}.parquet")
@@ -40,9 +41,11 @@ class FeedTables(FeedSource):
         if not folders:
             return self._no_rows(feed)
         # The ranges reach the Parquet reader, which skips row groups by them. The list then makes it exact.
-        ranges = [f"{level} BETWEEN {min(seen)} AND {max(seen)}" for level, seen in zip(feed.levels, zip(*folders))]
-        listed = f"({', '.join(feed.levels)}) IN ({', '.join(map(str, sorted(folders)))})"
-        return self._read_all(feed).where(" AND ".join([*ranges, listed]))
+        rows = self._read_all(feed)
+        for level, values in zip(feed.levels, zip(*folders)):
+            rows = rows.where(F.col(level).between(min(values), max(values)))
+        listed = ["/".join(map(str, folder)) for folder in sorted(merge_full_days(folders))]
+        return rows.where(F.concat_ws("/", *DAY_LEVELS).isin(listed) | F.concat_ws("/", *feed.levels).isin(listed))
 
 
 def read_reload_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir.functions.times import local_date
-from logweir.operators.columns import derive
 from logweir.operators.requests import request_records
 from logweir.operators.site_reports import site_records
 from logweir.operators.windows import WindowMode, assign_hours
@@ -84,9 +84,10 @@ def stream_unique_requests(
     """
 
     def first_deliveries(feed: Feed) -> DataFrame:
-        lane = f"pmod(xxhash64(_metadata.file_path, _metadata.file_block_start), {_LANES})"
+        lane = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), _LANES)
         return (
-            derive(source.stream(feed), lane=lane)
+            source.stream(feed)
+            .withColumn("lane", lane)
             .withWatermark("received_at", interval(lateness))
             .dropDuplicates(["message_id", "received_at", "lane"])
             .dropDuplicates(["message_id", "received_at"])
@@ -94,5 +95,5 @@ def stream_unique_requests(
 
     feeds = [feed for feed in source.request_feeds if isinstance(feed, MessageFeed)]
     events = request_records(feeds, first_deliveries).where("event_time IS NOT NULL")
-    rows = derive(events, element_index="coalesce(element_index, 0)", received_day=local_date("received_at"))
+    rows = events.fillna({"element_index": 0}).withColumn("received_day", local_date("received_at"))
     return run.start(source.spark, append_to(rows, target, UNIQUE_REQUESTS_TABLE), NO_CLEANUP_BATCHES)

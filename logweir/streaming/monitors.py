@@ -9,10 +9,10 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.http import IS_LOGIN_ATTEMPT, IS_SERVER_ERROR
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import local_date, shifted
 from logweir.operators.requests import filed_requests
 from logweir.periods import DAY, HOUR, MINUTE
@@ -60,15 +60,15 @@ def stream_host_windows(
     windows = (
         _requests(source, lateness, "hostname", "response_code")
         .where("hostname IS NOT NULL")
-        .groupBy("hostname", *named(span=clock_window(length, slide)))
-        .agg(*named(requests="count(*)", server_errors=f"count_if({IS_SERVER_ERROR})"))
-        .selectExpr(
+        .groupBy("hostname", clock_window(length, slide))
+        .agg(F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("server_errors"))
+        .select(
             "hostname",
-            "span.start AS window_start",
+            F.col("window.start").alias("window_start"),
             "requests",
             "server_errors",
-            "server_errors / requests AS error_rate",
-            f"{local_date('span.start')} AS log_day",
+            (F.col("server_errors") / F.col("requests")).alias("error_rate"),
+            local_date("window.start").alias("log_day"),
         )
     )
 
@@ -81,12 +81,10 @@ def stream_host_windows(
 def blocklist_entries(hostile_hours: DataFrame, block_for: timedelta = DAY) -> DataFrame:
     """One entry per client with a hostile hour. The block runs from the end of the latest one."""
     return hostile_hours.groupBy("client_ip").agg(
-        *named(
-            first_hostile="min(hour_start)",
-            hostile_hours="count(*)",
-            attempts="sum(attempts)",
-            blocked_until=shifted("max(hour_start)", HOUR + block_for),
-        )
+        F.min("hour_start").alias("first_hostile"),
+        F.count("*").alias("hostile_hours"),
+        F.sum("attempts").alias("attempts"),
+        shifted(F.max("hour_start"), HOUR + block_for).alias("blocked_until"),
     )
 
 
@@ -101,11 +99,12 @@ def stream_blocklist(
     """Keep ``blocklist`` current with the clients that try ``min_attempts`` logins in an hour, on any sites."""
     hours = (
         _requests(source, lateness, "client_ip", "method", "uri_request")
-        .where(IS_LOGIN_ATTEMPT)
-        .groupBy("client_ip", *named(span=clock_window(HOUR, HOUR)))
-        .agg(*named(attempts="count(*)"))
-        .where(f"attempts >= {min_attempts}")
-        .selectExpr("client_ip", "span.start AS hour_start", "attempts", f"{local_date('span.start')} AS log_day")
+        .where(http.is_login_attempt())
+        .groupBy("client_ip", clock_window(HOUR, HOUR))
+        .agg(F.count("*").alias("attempts"))
+        .where(F.col("attempts") >= min_attempts)
+        .select("client_ip", F.col("window.start").alias("hour_start"), "attempts")
+        .withColumn("log_day", local_date("hour_start"))
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.functions.times import millis, offset_millis
@@ -59,10 +60,10 @@ def interval(length: timedelta) -> str:
     return f"{millis(length)} milliseconds"
 
 
-def clock_window(length: timedelta, slide: timedelta) -> str:
+def clock_window(length: timedelta, slide: timedelta) -> Column:
     """Windows of ``event_time`` that start at multiples of ``slide`` on the local clock."""
     alignment = timedelta(milliseconds=-offset_millis() % millis(slide))
-    return f"window(event_time, '{interval(length)}', '{interval(slide)}', '{interval(alignment)}')"
+    return F.window("event_time", interval(length), interval(slide), interval(alignment))
 
 
 def append_to(rows: DataFrame, target: str, spec: TableSpec) -> DataStreamWriter:
@@ -70,7 +71,7 @@ def append_to(rows: DataFrame, target: str, spec: TableSpec) -> DataStreamWriter
 
     The folder's own log says which files are committed, so it must belong to this stream alone.
     """
-    writer = rows.selectExpr(*(column.name for column in spec.fields())).writeStream
+    writer = rows.select(*(column.name for column in spec.fields())).writeStream
     return writer.format(spec.file_format).partitionBy(*spec.partition_by).options(path=target, **spec.file_options())
 
 

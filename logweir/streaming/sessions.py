@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.files import SharedPath
-from logweir.functions.http import BYTES_SERVED
-from logweir.functions.sql import named
+from logweir.functions import http
 from logweir.functions.times import local_date
 from logweir.operators.requests import filed_requests
 from logweir.operators.sessions import SESSION_GAP, VISITOR, visitor_requests
@@ -28,13 +27,8 @@ FINISHED_SESSIONS_TABLE = TableSpec(
     partition_by=("end_day",),
 )
 
-# Each measure's function and argument. In the state, Spark names a running aggregate after its function.
-_MEASURES = {
-    "session_start": ("min", "event_time"),
-    "session_end": ("max", "event_time"),
-    "requests": ("count", "*"),
-    "total_bytes": ("sum", BYTES_SERVED),
-}
+# In the stream's state, Spark names a running aggregate after its function.
+_STATE_COLUMNS = {"min": "session_start", "max": "session_end", "count": "requests", "sum": "total_bytes"}
 
 # Each task merges its own requests into sessions first, so a very busy visitor sends few rows to the shuffle.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -53,8 +47,13 @@ def stream_sessions(
         visitor_requests(requests)
         .withWatermark("event_time", interval(lateness))
         .groupBy(*VISITOR, F.session_window("event_time", interval(SESSION_GAP)))
-        .agg(*named(**{name: f"{function}({argument})" for name, (function, argument) in _MEASURES.items()}))
-        .selectExpr(*VISITOR, *_MEASURES, f"{local_date('session_end')} AS end_day")
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            F.count("*").alias("requests"),
+            F.sum(http.bytes_served()).alias("total_bytes"),
+        )
+        .withColumn("end_day", local_date("session_end"))
     )
     return run.start(source.spark, append_to(sessions, target, FINISHED_SESSIONS_TABLE), _MERGE_BEFORE_SHUFFLE)
 
@@ -65,5 +64,4 @@ def all_sessions(spark: SparkSession, target: str, run: StreamRun) -> DataFrame:
     if not SharedPath(spark, run.checkpoint).exists("state"):
         return finished
     state = spark.read.format("statestore").load(run.checkpoint).select("value.*")
-    still_open = state.selectExpr(*VISITOR, *(f"{function} AS {name}" for name, (function, _) in _MEASURES.items()))
-    return finished.unionByName(still_open)
+    return finished.unionByName(state.select(*VISITOR, *_STATE_COLUMNS).withColumnsRenamed(_STATE_COLUMNS))

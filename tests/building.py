@@ -11,7 +11,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from logweir.periods import hours_from
@@ -103,15 +104,16 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
-def evaluate(spark: SparkSession, expression: str, texts: Sequence[str | None]) -> list:
+def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over the column ``text``, for each of some texts."""
-    rows = frame(spark, enumerate(texts), "position int, text string").selectExpr("position", f"{expression} AS value")
+    rows = frame(spark, enumerate(texts), "position int, text string").select("position", expression.alias("value"))
     return rows.toArrow().sort_by("position")["value"].to_pylist()
 
 
-def tally(rows: DataFrame, *expressions: str) -> Counter:
+def tally(rows: DataFrame, *expressions: Column | str) -> Counter:
     """How often each value of one expression occurs, or each tuple of several or of all columns."""
-    columns = [column.to_pylist() for column in rows.selectExpr(*expressions or ["*"]).toArrow().columns]
+    chosen = [F.expr(expression) if isinstance(expression, str) else expression for expression in expressions]
+    columns = [column.to_pylist() for column in rows.select(*chosen or ["*"]).toArrow().columns]
     return Counter(columns[0] if len(columns) == 1 else zip(*columns))
 
 

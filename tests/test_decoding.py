@@ -6,6 +6,8 @@ import json
 from collections import Counter
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from logweir.functions.plugins import plugin_set
 from logweir.operators.columns import union_all
 from logweir.operators.requests import normalized_requests, request_records
@@ -133,4 +135,4 @@ def test_every_shape_of_the_plugin_list(feeds):
         ("slots", 0, "2", "2", "7"),
         ("slots", 0, "3", None, None),
     }
-    assert tally(reports, f"array_join({plugin_set('plugins')}, ',')") == {"seo": 2, "7,zip": 1, "": 5}
+    assert tally(reports, F.array_join(plugin_set("plugins"), ",")) == {"seo": 2, "7,zip": 1, "": 5}

@@ -6,12 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.duckdb_sql import statement
-from logweir.functions.sql import literal
 from logweir.inputs import installs_in, requests_in
 from logweir.models import anomalies, forecast, queries, recommendations, robots, segments, templates
-from logweir.operators.columns import derive
 from logweir.scratch import materialize_as_table
 from tests.building import frame, local, tally
 from tests.comparing import assert_matches_sql
@@ -45,8 +44,9 @@ def test_later_labels_do_not_reach_the_robot_scores(awkward_requests, tmp_path):
         sessions = robots.classify_later_sessions(rows, ROBOT_SPLIT, str(tmp_path / name)).sessions
         return sorted(tally(sessions, "robot_score").elements())
 
-    relabelled = f"if(event_time < {literal(ROBOT_SPLIT)}, user_agent, concat('bot', to_json(array(user_agent))))"
-    assert scores(derive(awkward_requests, user_agent=relabelled), "b") == pytest.approx(scores(awkward_requests, "a"))
+    as_robot = F.concat(F.lit("bot"), F.to_json(F.array("user_agent")))
+    agent = F.when(F.col("event_time") < ROBOT_SPLIT, F.col("user_agent")).otherwise(as_robot)
+    assert scores(awkward_requests.withColumn("user_agent", agent), "b") == pytest.approx(scores(awkward_requests, "a"))
 
 
 def test_every_later_session_gets_a_robot_score(spark, awkward_dir):
@@ -58,7 +58,7 @@ def test_every_later_session_gets_a_robot_score(spark, awkward_dir):
 
 
 def test_without_robots_to_learn_from_every_score_is_a_half(awkward_requests, tmp_path):
-    browsers = derive(awkward_requests, user_agent="'browser'")
+    browsers = awkward_requests.withColumn("user_agent", F.lit("browser"))
     result = robots.classify_later_sessions(browsers, ROBOT_SPLIT, str(tmp_path / "model"))
     assert set(tally(result.sessions, "robot_score")) == {0.5}
     assert result.area_under_roc is None
@@ -79,7 +79,7 @@ def test_the_forecast_beats_the_mean(requests):
 
 
 def test_the_future_does_not_reach_the_forecast(spark, awkward_dir, awkward_requests):
-    past = awkward_requests.where(f"event_time < {literal(FORECAST_SPLIT)}")
+    past = awkward_requests.where(F.col("event_time") < FORECAST_SPLIT)
     blind = forecast.forecast_requests(past, FIRST_HOUR, FORECAST_SPLIT).hours
     seeing = queries.hourly_traffic_forecast(spark, awkward_dir)
     assert tally(blind.drop("actual_requests")) == tally(seeing.drop("actual_requests"))

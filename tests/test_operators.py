@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.operators import graphs, groups, itemsets, ordered, percentiles
 from tests.building import frame, tally
@@ -33,7 +34,7 @@ def rows(spark, series):
 
 @chunk_sizes
 def test_the_previous_row_is_found_across_chunks(rows, series, chunk):
-    found = ordered.with_previous(rows, ["key"], "time", chunk, ["time", "value"])
+    found = ordered.with_previous(rows, ["key"], "time", F.expr(chunk), ["time", "value"])
     assert tally(found, "key", "time", "previous.time", "previous.value") == Counter(
         (key, row[0], *before) for key in series for row, before in zip(series[key], [(None, None), *series[key]])
     )
@@ -41,7 +42,7 @@ def test_the_previous_row_is_found_across_chunks(rows, series, chunk):
 
 @chunk_sizes
 def test_a_running_total_carries_across_chunks(rows, series, chunk):
-    found = ordered.with_running_total(rows.fillna(0), ["key"], "time", chunk, "value")
+    found = ordered.with_running_total(rows.fillna(0), ["key"], "time", F.expr(chunk), "value")
     assert tally(found, "key", "time", "running_total") == Counter(
         (key, time, total)
         for key in series
@@ -56,14 +57,15 @@ def test_runs_merge_across_chunks(rows, series, chunk):
         runs = [list(run) for _, run in groupby(series[key], lambda row: row[1])]
         next_starts = [run[0][0] for run in runs[1:]] + [None]
         expected.update((key, run[0][0], end, run[0][1], len(run)) for run, end in zip(runs, next_starts))
-    assert tally(ordered.runs_of_equal(rows, "key", "time", chunk, ["value"])) == expected
+    assert tally(ordered.runs_of_equal(rows, "key", "time", F.expr(chunk), ["value"])) == expected
 
 
 @chunk_sizes
 def test_facts_count_for_the_state_in_force(spark, rows, series, chunk):
     changes = [(time, state) for (time, _), state in zip(series["hot"][10::29], ("a", None, "b", "a", "c"))]
     states = frame(spark, changes, "time int, s string").selectExpr("'hot' AS key", "time", "struct(s) AS state")
-    found = ordered.sum_by_state(rows.selectExpr("key", "time", "1 AS n"), states, "key", "time", chunk, ["n"])
+    facts = rows.selectExpr("key", "time", "1 AS n")
+    found = ordered.sum_by_state(facts, states, "key", "time", F.expr(chunk), ["n"])
 
     def in_force(key, time):
         earlier = [(True, state) for start, state in changes if key == "hot" and start <= time]

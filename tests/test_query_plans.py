@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -19,16 +17,7 @@ from logweir.session import temporary_settings
 from logweir.sources import FeedTables, landed
 from logweir.sources.feeds import CACHE_MESSAGES, MESSAGE_FEEDS, SERVER_LOGS
 from tests.building import event, hours_between, local, tally
-
-
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def operators_of(rows: DataFrame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+from tests.explaining import operators_of, plan_of
 
 
 @pytest.fixture

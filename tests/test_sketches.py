@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from logweir.functions.http import HAS_SITE, SITE
+from logweir.functions import http
 from logweir.functions.times import local_date
 from logweir.inputs import Inputs, requests_in
 from logweir.reports import queries
@@ -15,8 +15,6 @@ from logweir.scratch import materialize_as_table
 from logweir.sources import open_feeds
 from tests.building import tally
 
-DAY = local_date("event_time")
-
 
 @pytest.fixture(scope="module")
 def traffic(spark, awkward_dir) -> Inputs:
@@ -29,12 +27,13 @@ def traffic(spark, awkward_dir) -> Inputs:
         "bigint(pow(pmod(hash(id), 100000), 2)) AS response_size",
     )
     requests = busy_days.unionByName(requests_in(spark, awkward_dir), allowMissingColumns=True)
-    return Inputs(open_feeds(spark, awkward_dir), materialize_as_table(requests))
+    dated = requests.withColumn("local_day", local_date("event_time"))
+    return Inputs(open_feeds(spark, awkward_dir), materialize_as_table(dated))
 
 
 def test_visitor_estimates_are_within_five_percent(spark, traffic):
-    known, clients = traffic.requests.where(f"client_ip IS NOT NULL AND {HAS_SITE}"), defaultdict(set)
-    for site, day, client in tally(known, SITE, DAY, "client_ip"):
+    known, clients = traffic.requests.where(http.has_client_and_site()), defaultdict(set)
+    for site, day, client in tally(known, http.site(), "local_day", "client_ip"):
         for group in ((site, day), (site, None), (None, day), (None, None)):
             clients[group].add(client)
     estimates = tally(queries.approx_site_visitors(spark, traffic))
@@ -45,7 +44,7 @@ def test_visitor_estimates_are_within_five_percent(spark, traffic):
 
 def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, traffic):
     known, sizes = traffic.requests.where("response_size >= 0"), defaultdict(list)
-    for product, day, size in tally(known, "product", DAY, "response_size").elements():
+    for product, day, size in tally(known, "product", "local_day", "response_size").elements():
         sizes[product, day].append(size)
     estimates = tally(queries.approx_response_size_quantiles(spark, traffic))
     assert estimates.total() == 3 * len(sizes)
@@ -58,7 +57,7 @@ def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, traffic):
 
 def test_every_heavy_client_is_found_and_no_light_one(spark, traffic):
     known = traffic.requests.where("client_ip IS NOT NULL")
-    counts, totals = tally(known, DAY, "client_ip"), tally(known, DAY)
+    counts, totals = tally(known, "local_day", "client_ip"), tally(known, "local_day")
     reported = tally(queries.approx_heavy_clients(spark, traffic))
     assert {row[:2] for row in reported} >= {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]}
     for day, client, requests, day_requests in reported:

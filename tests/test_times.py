@@ -7,20 +7,23 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from logweir import periods
 from logweir.functions import times
 from logweir.functions.folders import folder_path
-from logweir.functions.sql import literal
 from logweir.operators.windows import WindowMode, in_day_window, in_hour_window
 from logweir.session import temporary_settings
 from logweir.sources.feeds import HOUR_LEVELS, IIS6_LOG, relative_path
 from tests.building import LOCAL, evaluate, local
 
-INSTANT = times.parse_iso_timestamp("text")
 
+def instant() -> Column:
+    return times.parse_iso_timestamp("text")
 
-def check(spark, expression: str, expected: dict) -> None:
+
+def check(spark, expression: Column, expected: dict) -> None:
     assert dict(zip(expected, evaluate(spark, expression, list(expected)))) == expected
 
 
@@ -33,13 +36,13 @@ def test_iso_times_take_any_offset_and_are_cut_to_milliseconds(spark):
         "2014-11-21T01:35:00.001+05:30": local("2014-11-20 13:05:00.001"),
         "1969-12-31T23:59:59.9999Z": local("1969-12-31 16:59:59.999"),
     }
-    check(spark, INSTANT, readable)
+    check(spark, instant(), readable)
 
 
 def test_other_text_is_no_iso_time(spark):
     shapes = ["13:05:00", "2014-11-20", "2014-11-20 13:05:00", "2014-11-20T13:05", "2014-11-20T13:05:00\n", "", None]
     impossible = ["2014-02-30T13:05:00", "0000-00-00T00:00:00", "2014-11-20T24:00:00", "2014-11-20T13:05:60Z"]
-    check(spark, INSTANT, dict.fromkeys([*shapes, *impossible, "2014-11-20T13:05:00 UTC", "1416513900"]))
+    check(spark, instant(), dict.fromkeys([*shapes, *impossible, "2014-11-20T13:05:00 UTC", "1416513900"]))
 
 
 def test_server_times_have_one_exact_form(spark):
@@ -80,9 +83,9 @@ def test_a_range_floors_its_start_but_not_its_end():
 @given(st.lists(st.datetimes(datetime(1900, 1, 2), datetime(2100, 1, 1)), min_size=30))
 def test_labels_and_folders_follow_the_calendar(spark, moments):
     moments = [moment.replace(tzinfo=LOCAL) for moment in (*moments, datetime(2015, 1, 1, 3), datetime(2016, 3, 1))]
-    hour = times.hour_number(INSTANT)
-    computed = (times.hour_label(hour), folder_path(hour, HOUR_LEVELS, lag_days=1), times.format_local(INSTANT))
-    assert evaluate(spark, f"array({', '.join(computed)})", [moment.isoformat() for moment in moments]) == [
+    hour = times.hour_number(instant())
+    computed = (times.hour_label(hour), folder_path(hour, HOUR_LEVELS, lag_days=1), times.format_local(instant()))
+    assert evaluate(spark, F.array(*computed), [moment.isoformat() for moment in moments]) == [
         [f"{moment:%Y%m%d%H}", relative_path(IIS6_LOG.folder_for(moment)), f"{moment:%Y-%m-%d %H:%M:%S.%f}"[:-3]]
         for moment in moments
     ]
@@ -96,7 +99,7 @@ def test_a_truncated_window_opens_just_under_one_unit_early(spark, in_window, un
     start, tick = local("2014-11-20 13:00"), timedelta(milliseconds=1)
     offsets = [-unit, tick - unit, -tick, timedelta(), length - tick, length]
     texts = [(start + offset).isoformat() for offset in offsets]
-    inside = {mode: evaluate(spark, in_window(INSTANT, literal(start), mode), texts) for mode in WindowMode}
+    inside = {mode: evaluate(spark, in_window(instant(), F.lit(start), mode), texts) for mode in WindowMode}
     assert inside[WindowMode.TRUNCATED] == [False, True, True, True, True, False]
     assert inside[WindowMode.EXACT] == [False, False, False, True, True, False]
 
@@ -106,6 +109,6 @@ def test_the_fleet_may_have_another_fixed_offset(spark):
         in_utc = datetime(2014, 11, 20, 7, 30, tzinfo=timezone.utc)
         check(spark, times.parse_local_timestamp("text"), {"2014-11-20 13:00:00": in_utc})
         labels = {"2014-11-20T07:29:59Z": "2014112012", "2014-11-20T07:30:00Z": "2014112013"}
-        check(spark, times.hour_label(times.hour_number(INSTANT)), labels)
+        check(spark, times.hour_label(times.hour_number(instant())), labels)
     with temporary_settings(spark, {periods.ZONE_SETTING: "America/Denver"}), pytest.raises(ValueError):
         periods.fleet_zone()

@@ -6,11 +6,12 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from logweir.functions import urls
 from logweir.functions.http import mask_address
 from logweir.functions.numbers import has_fraction, whole_number
-from logweir.functions.sql import literal
+from logweir.sinks.ddl import quoted
 from tests.building import evaluate
 
 NUMBER_TEXT = st.from_regex(r"[+-]?([0-9]{1,21}(\.[0-9]{0,25})?|\.[0-9]{1,5})([eE][+-]?[0-9]{1,2})?", fullmatch=True)
@@ -45,7 +46,7 @@ def test_urls_split_without_being_cleaned(spark):
         "": [None, "/", None],
         None: [None, None, None],
     }
-    parts = f"array({urls.url_site('text')}, {urls.url_path('text')}, {urls.url_query('text')})"
+    parts = F.array(urls.url_site("text"), urls.url_path("text"), urls.url_query("text"))
     assert evaluate(spark, parts, list(expected)) == list(expected.values())
 
 
@@ -56,4 +57,4 @@ def test_only_a_plain_ipv4_address_survives_masking(spark):
 
 def test_any_text_survives_as_a_literal(spark):
     texts = ["", "it's", "back\\slash\\", "\\u0041", "') OR true --", "line\nbreak", "${spark.app.name}", "😀"]
-    assert list(spark.sql(f"SELECT {', '.join(map(literal, texts))}").first()) == texts
+    assert list(spark.sql(f"SELECT {', '.join(map(quoted, texts))}").first()) == texts
