@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.folders import folder_path, folder_start
 from logweir.functions.plugins import plugin_elements
-from logweir.functions.times import date_of_hour, hour_label, hour_number, hour_start, local_date, millis_between
+from logweir.functions.times import (
+    date_of_hour,
+    hour_label,
+    hour_number,
+    hour_of_day,
+    hour_start,
+    local_date,
+    millis_between,
+)
 from logweir.operators.columns import union_all
 from logweir.operators.decode import is_rejected
 from logweir.operators.percentiles import exact_percentiles
+from logweir.operators.requests import request_records
 from logweir.operators.windows import (
     WindowMode,
     assign_hours,
@@ -102,19 +112,21 @@ def hour_overlap(records: DataFrame) -> DataFrame:
     )
 
 
+def _hour_rows(spark: SparkSession, hours: Sequence[datetime]) -> DataFrame:
+    """Consecutive hours as rows of ``load_hour`` and ``job_id``."""
+    first = hour_number(F.lit(hours[0])) if hours else F.lit(0)
+    numbered = spark.range(len(hours)).select((first + F.col("id")).alias("load_hour"))
+    return numbered.withColumn("job_id", hour_label("load_hour"))
+
+
 def missing_folders(source: FeedSource, start: str | datetime, end: str | datetime) -> DataFrame:
     """One row per request feed and whole hour before ``end`` whose load would not find its folder."""
-    start = parse_process_time(start)
-    hours = hours_from(start, parse_process_time(end))
+    hours = hours_from(parse_process_time(start), parse_process_time(end))
     folders = [
         F.struct(F.lit(feed.name).alias("feed"), folder_path("load_hour", feed.levels, feed.lag_days).alias("folder"))
         for feed in source.request_feeds
     ]
-    needed = (
-        source.spark.range(len(hours))
-        .select((hour_number(F.lit(start)) + F.col("id")).alias("load_hour"))
-        .select(hour_label("load_hour").alias("job_id"), F.inline(F.array(*folders)))
-    )
+    needed = _hour_rows(source.spark, hours).select("job_id", F.inline(F.array(*folders)))
     present = union_all(
         source.present_folders(feed, {feed.folder_for(hour) for hour in hours}).withColumn("feed", F.lit(feed.name))
         for feed in source.request_feeds
@@ -122,6 +134,29 @@ def missing_folders(source: FeedSource, start: str | datetime, end: str | dateti
     return needed.join(present, ["feed", "folder"], "left_anti").select("feed", "job_id", "folder")
 
 
+def volume_drops(
+    source: FeedSource, start: str | datetime, end: str | datetime, min_share: float = 0.25, min_usual: int = 10
+) -> DataFrame:
+    """Per request feed and hour: its requests, the median of that clock hour over the range, and ``is_drop``.
+
+    A folder that has arrived only in part fails no load, and shows only here. Hours that usually have fewer
+    than ``min_usual`` requests are too quiet to judge.
+    """
+    hours = hours_from(parse_process_time(start), parse_process_time(end))
+    records = request_records(source.request_feeds, lambda feed: source.read_present(feed, hours), columns=())
+    counts = assign_hours(records, WindowMode.EXACT).groupBy("feed", "load_hour").agg(F.count("*").alias("requests"))
+    same_clock_hour, usual = Window.partitionBy("feed", hour_of_day("load_hour")), F.col("usual_requests")
+    return (
+        _hour_rows(source.spark, hours)
+        .withColumn("feed", F.explode(F.lit([feed.name for feed in source.request_feeds])))
+        .join(counts, ["feed", "load_hour"], "left")
+        .fillna({"requests": 0})
+        .withColumn("usual_requests", F.median("requests").over(same_clock_hour))
+        .withColumn("is_drop", (usual >= min_usual) & (F.col("requests") < usual * min_share))
+        .drop("load_hour")
+    )
+
+
 def delivery_lag(records: DataFrame) -> DataFrame:
     """Per message feed and day: how long events took to reach the queue, and how many missed their hour."""
     lags = records.where("event_time IS NOT NULL").select(

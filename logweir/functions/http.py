@@ -71,9 +71,14 @@ def is_page_view() -> Column:
     return is_successful_get() & urls.is_page("uri_request")
 
 
+def is_login_page() -> Column:
+    """Whether the requested path is that of a blog's login page."""
+    return path().rlike(_LOGIN_PATH)
+
+
 def is_login_attempt() -> Column:
     """Whether a known client posts to the login page of a known site, with whatever result."""
-    return (F.col("method") == "POST") & has_client_and_site() & path().rlike(_LOGIN_PATH)
+    return (F.col("method") == "POST") & has_client_and_site() & is_login_page()
 
 
 def names_a_robot(user_agent: ColumnOrName) -> Column:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from logweir.functions import ColumnOrName, as_column
 
 _PLAIN_NUMBER = r"\A[+-]?\d+(?:\.\d*)?\z"
-# Its groups are the sign, the digits before and after the point, and the exponent.
-_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 # Appending this many zeros overflows 64 bits, so a greater exponent need not be spelled out.
 _ZEROS_TO_OVERFLOW = 20
 
@@ -23,26 +22,32 @@ def is_number(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_NUMBER)
 
 
-def _sign_digits_and_point(text: Column) -> tuple[Column, Column, Column]:
-    """A number's sign, its digits, and how many places lie before the point once the exponent is applied."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3, 4))
-    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+def _digits_and_point(text: Column) -> tuple[Column, Column]:
+    """A number's digits, and how many places lie before the point once the exponent is applied.
+
+    Regular expressions would be shorter, but their generated code makes a row's casts too long for the JIT compiler.
+    """
+    signed_mantissa = F.substring_index(F.lower(text), "e", 1)
+    mantissa = F.ltrim(signed_mantissa, F.lit("+-"))
+    exponent = F.substr(text, F.length(signed_mantissa) + 2).try_cast("double")
+    point = F.length(F.substring_index(mantissa, ".", 1)) + F.coalesce(exponent, F.lit(0))
     bounded = F.greatest(F.lit(0), F.least(point, F.length(text) + _ZEROS_TO_OVERFLOW))
-    return sign, F.concat(whole, fraction), bounded.cast("int")
+    return F.replace(mantissa, F.lit(".")), bounded.cast("int")
 
 
 def whole_number(text: ColumnOrName, data_type: str) -> Column:
     """The whole part of a number as ``int`` or ``bigint``; null for other text and for overflow."""
     text = as_column(text)
-    sign, digits, point = _sign_digits_and_point(text)
+    digits, point = _digits_and_point(text)
+    signed_zero = F.when(text.startswith("-"), "-0").otherwise("0")
     return (
         F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1))
-        .when(is_number(text), F.concat(sign, F.lit("0"), F.rpad(digits, point, "0")))
+        .when(is_number(text), F.concat(signed_zero, F.rpad(digits, point, "0")))
         .try_cast(data_type)
     )
 
 
 def has_fraction(text: ColumnOrName) -> Column:
     """Whether a number has a non-zero fraction, which ``whole_number`` drops."""
-    _, digits, point = _sign_digits_and_point(as_column(text))
+    digits, point = _digits_and_point(as_column(text))
     return F.substr(digits, point + 1).rlike("[1-9]")

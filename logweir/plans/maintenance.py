@@ -13,7 +13,7 @@ from logweir.functions.http import mask_address
 from logweir.functions.times import local_date
 from logweir.operators.groups import evenly_sorted
 from logweir.periods import HOUR, hour_job_id, hours_of_days, parse_process_time
-from logweir.plans.access_logs import hours_of, in_hours
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE, hours_of, in_hours
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 
@@ -22,6 +22,7 @@ DAILY_ACCESS_LOGS_TABLE = TableSpec(
     comment="Requests by local day, ordered by account and time",
     schema=StructType([*ACCESS_LOGS, StructField("log_day", DateType())]),
     partition_by=("log_day",),
+    options=ACCESS_LOGS_TABLE.options,
 )
 
 

@@ -76,3 +76,25 @@ def traffic_spikes(requests: DataFrame, min_requests: int = 20, factor: int = 10
         .where(F.col("requests") * prior_hours > F.col("prior_requests") * factor)
         .select("account_id", hour_label("hour").alias("job_id"), "requests", "prior_requests", "distinct_clients")
     )
+
+
+def unbilled(requests: DataFrame) -> DataFrame:
+    """Per site: the traffic that was logged without an account, and the account that most of its other requests name.
+
+    Requests without a site form one row, which has no likely account.
+    """
+    by_account = requests.groupBy(http.site(), "account_id").agg(
+        F.count("*").alias("requests"), F.sum(http.bytes_served()).alias("total_bytes")
+    )
+    count, is_unbilled = F.col("requests"), F.isnull("account_id")
+    evidence = F.when(~is_unbilled & F.isnotnull("site"), count)
+    return (
+        by_account.groupBy("site")
+        .agg(
+            F.sum(F.when(is_unbilled, count)).alias("unbilled_requests"),
+            F.sum(F.when(is_unbilled, F.col("total_bytes"))).alias("unbilled_bytes"),
+            F.min(F.when(evidence.isNotNull(), F.struct(-count, "account_id")))["account_id"].alias("likely_account"),
+            (F.max(evidence) / F.sum(evidence)).alias("likely_share"),
+        )
+        .where("unbilled_requests > 0")
+    )

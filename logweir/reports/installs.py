@@ -53,6 +53,22 @@ def dormant(installs: DataFrame, requests: DataFrame, min_idle_days: int = 180)
     )
 
 
+def unreported(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Sites whose login page answers, so that they run a blog, but on which no report has ever come."""
+    logins = (
+        requests.where(F.col("response_code").isin(200, 302) & http.has_site() & http.is_login_page())
+        .groupBy(http.site())
+        .agg(
+            F.count("*").alias("answered_logins"),
+            F.max(F.struct("event_time", "hostname", "account_id")).alias("latest"),
+        )
+    )
+    reported = reports.select(url_site("url").alias("site")).distinct()
+    return logins.join(reported, "site", "left_anti").select(
+        "site", "answered_logins", F.col("latest.event_time").alias("last_seen"), "latest.hostname", "latest.account_id"
+    )
+
+
 def database_load(installs: DataFrame) -> DataFrame:
     """What depends on each database server. A database on ``localhost`` counts for the install's own machine."""
     named_server = F.lower("database_host")

@@ -47,6 +47,11 @@ def account_traffic_spikes(spark: SparkSession, data: Data) -> DataFrame:
     return accounts.traffic_spikes(requests_in(spark, data, "account_id", "client_ip"))
 
 
+def unbilled_traffic(spark: SparkSession, data: Data) -> DataFrame:
+    """Traffic that no account is billed for, with the account to which each site most likely belongs."""
+    return accounts.unbilled(requests_in(spark, data, "uri_request", "account_id", "response_size"))
+
+
 def split_request_urls(spark: SparkSession, data: Data) -> DataFrame:
     """The dictionary of requested URLs, with their site, path and query."""
     return pages.url_dictionary(requests_in(spark, data, *_VIEW))
@@ -157,6 +162,12 @@ def dormant_sites(spark: SparkSession, data: Data) -> DataFrame:
     return installs.dormant(installs_in(spark, data, "last_post"), requests_in(spark, data, *_VIEW))
 
 
+def unreported_blogs(spark: SparkSession, data: Data) -> DataFrame:
+    """Sites that run a blog but are missed by the nightly scan, and so by every check of their software."""
+    requests = requests_in(spark, data, "uri_request", "response_code", "hostname", "account_id")
+    return installs.unreported(site_reports_in(spark, data, "url"), requests)
+
+
 def database_host_load(spark: SparkSession, data: Data) -> DataFrame:
     """What depends on each database server, for capacity and migration planning."""
     columns = ("hostname", "database_host", "database_name", "database_version", "number_posts", "number_comments")

@@ -59,7 +59,7 @@ class FeedSource(ABC):
 
     @abstractmethod
     def present_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
-        """The relative path, as ``folder``, of each of the given folders that the feed has."""
+        """The relative path, as ``folder``, of folders that the feed has: at least of all among the given ones."""
 
     @abstractmethod
     def _read_all(self, feed: Feed) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +33,24 @@ class FeedTables(FeedSource):
         return {folder for folder in folders if relative_path(folder) not in present}
 
     def present_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
-        present = self._read_folders(feed, folders).select(*feed.levels).distinct()
+        present = self._read_around(feed, folders).select(*feed.levels).distinct()
         return present.select(path_of({level: level for level in feed.levels}).alias("folder"))
 
     def _read_all(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.schema).parquet(f"{self.data_dir}/{feed.name}.parquet")
 
-    def _read_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
+    def _read_around(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
+        """The rows within the range of each folder value. The Parquet reader skips row groups by such ranges."""
         if not folders:
             return self._no_rows(feed)
-        # The ranges reach the Parquet reader, which skips row groups by them. The list then makes it exact.
-        rows = self._read_all(feed)
-        for level, values in zip(feed.levels, zip(*folders)):
-            rows = rows.where(F.col(level).between(min(values), max(values)))
-        listed = ["/".join(map(str, folder)) for folder in sorted(merge_full_days(folders))]
+        in_range = (F.col(level).between(min(seen), max(seen)) for level, seen in zip(feed.levels, zip(*folders)))
+        return self._read_all(feed).where(reduce(and_, in_range))
+
+    def _read_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
+        rows = self._read_around(feed, folders)
+        if len(folders) < 2:
+            return rows
+        listed = [F.lit("/".join(map(str, folder))) for folder in sorted(merge_full_days(folders))]
         return rows.where(F.concat_ws("/", *DAY_LEVELS).isin(listed) | F.concat_ws("/", *feed.levels).isin(listed))
 
 

@@ -194,6 +194,8 @@ def awkward_fleet(folder: Path, seed: int = 1) -> str:
         for payload in BAD_PAYLOADS:
             feeds.message("2014-11-20 13:00", feed, payload)
 
+    feeds.cached("2014-11-20 12:00", dl="http://never-reported.example/wp-login.php", res_code=302)
+
     hot = {"method": "GET", "status": 200, "client_ip": CLIENTS[0], "customer_id": "a", "server_name": "a"}
     feeds.log("2014-11-20 13:59:30", uri_stem="a.example/", uri_query="", record_uniq="a", proc_time_us=5, **hot)
     feeds.cached("2014-11-20 13:59:30", dl="http://a.example/", http_method="GET", res_code=200, uip=CLIENTS[0])

@@ -9,9 +9,9 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from logweir.inputs import requests_in
 from logweir.operators.groups import evenly_sorted, leaders, with_share
-from logweir.operators.requests import filed_requests
+from logweir.operators.requests import access_log_rows, filed_requests
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hour, load_hours, rebuild
 from logweir.plans.inventory import SITE_INVENTORY_TABLE, load_day
+from logweir.plans.repair import repaired_requests
 from logweir.session import temporary_settings
 from logweir.sources import FeedTables, landed
 from logweir.sources.feeds import CACHE_MESSAGES, MESSAGE_FEEDS, SERVER_LOGS
@@ -85,6 +86,12 @@ def test_a_filter_on_decoded_columns_does_not_parse_the_payload_again(spark, sam
     assert plan_of(requests.where("response_code = 200 AND hostname IS NOT NULL")).count("from_json") == 1
 
 
+@pytest.mark.parametrize("decode", [access_log_rows, repaired_requests])
+def test_the_generated_methods_are_short_enough_for_the_jit_compiler(spark, sample_dir, decode):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(decode(FeedTables(spark, sample_dir)), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_folder_ranges_reach_the_parquet_reader(spark, sample_dir):
     plan = plan_of(FeedTables(spark, sample_dir).read(CACHE_MESSAGES, [local("2014-11-20 13:00")]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(day,20\)", plan)
