@@ -21,34 +21,44 @@ LINKS_PER_TASK = 200_000
 _ROWS_PER_BATCH = 10_000
 
 
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``out_weight``, its ``in_degree`` and an ``id``, which is cheaper to shuffle."""
+    ends = edges.select("source", "weight", F.lit(0)).union(edges.select("target", F.lit(0), F.lit(1)))
+    return materialize(
+        ends.toDF("node", "weight", "incoming")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.sum("incoming").alias("in_degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of distinct edges ``source``, ``target``, ``weight``: ``node``, ``score``, ``in_degree``.
 
-    Whatever does not flow along an edge is spread evenly over all nodes, so the scores sum to 1.
+    A score is what the node has ``received`` along edges, plus an even part of all that flowed along none. So the
+    scores sum to 1, and a pass needs no row for a node that nothing links to.
     """
-    edges = materialize(edges.withColumnRenamed("source", "node"))
-    ends = edges.select("node", "weight", F.lit(0).alias("incoming")).union(edges.select("target", F.lit(0), F.lit(1)))
-    nodes = materialize(
-        ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.sum("incoming").alias("in_degree"))
-    )
+    edges = materialize(edges)
+    nodes = _numbered_nodes(edges)
     node_count = max(nodes.count(), 1)
-    part = damping * F.col("weight") / F.col("out_weight")
-    flows = edges.join(nodes, "node").select("node", "target", part.alias("part"))
-    # An empty link from each node to itself keeps nodes that receive nothing in the result of a pass.
-    links = materialize_as_table(flows.union(nodes.select("node", "node", F.lit(0.0))))
+    links = materialize_as_table(
+        edges.join(nodes.select(F.col("node").alias("source"), "id", "out_weight"), "source")
+        .join(nodes.select("node", "id").toDF("target", "target_id"), "target")
+        .select("id", "target_id", (damping * F.col("weight") / F.col("out_weight")).alias("part"))
+    )
 
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    received, even_part = nodes.select("id", F.lit(0.0).alias("received")), 1 / node_count
     for _ in range(iterations):
         flowed = Observation()
-        received = (
-            links.join(scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("part") * F.col("score")).alias("score"))
+        received = materialize(
+            links.join(received.hint("shuffle_hash"), "id", "left")
+            .groupBy(F.col("target_id").alias("id"))
+            .agg(F.sum(F.col("part") * (F.zeroifnull("received") + even_part)).alias("received"))
+            .observe(flowed, F.sum("received").alias("total"))
         )
-        received = materialize(received.observe(flowed, F.sum("score").alias("total")))
         even_part = (1 - (flowed.get["total"] or 0)) / node_count
-        scores = received.withColumn("score", F.col("score") + even_part)
-    return scores.join(nodes, "node").select("node", "score", "in_degree")
+    score = F.zeroifnull("received") + even_part
+    return nodes.join(received, "id", "left").select("node", score.alias("score"), "in_degree")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

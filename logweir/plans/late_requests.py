@@ -73,6 +73,7 @@ def merge_late_requests(
     )
     late = groups.where("late IS NOT NULL").select("late.*", "job_id", "copies")
 
+    table.recover_partitions()
     stored = table.read_all() if hours is None else table.read().where(in_hours(hours))
     stored_totals = stored.groupBy("job_id").agg(*totals)
     altered = hours_of(stored_totals.join(groups.where("late IS NULL"), stored_totals.columns, "left_anti"))

@@ -55,5 +55,5 @@ class Cursor:
             try:
                 stack.enter_context(self._lock.claimed())
             except FileExistsError:
-                raise CursorBusyError(f"another run holds {self._lock.path}") from None
+                raise CursorBusyError(f"another run holds {self._lock.path}; remove it if that run is gone") from None
             yield

@@ -84,7 +84,7 @@ class Table:
             + (f" LOCATION {quoted(location)}" if location else "")
         )
         if location:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.recover_partitions()
 
     def _verify(self) -> None:
         found = [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(self.name)]
@@ -111,6 +111,10 @@ class Table:
         paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {tuple(unquote(level.partition("=")[2]) for level in path.split("/")) for (path,) in paths}
 
+    def recover_partitions(self) -> None:
+        """Enter partitions in the catalog whose files are in place, as after a stop at the very end of a write."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition gets few, well-sized files. A hot partition is split among tasks."""
         return self._in_order(rows).hint("rebalance", *self.spec.partition_by)

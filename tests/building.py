@@ -99,7 +99,7 @@ class FeedBuilder:
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small frame from tuples, without a round trip through Python workers."""
+    """A small frame from tuples, made without Python workers."""
     fields = to_arrow_schema(spark.createDataFrame([], schema).schema)
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 

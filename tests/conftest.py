@@ -20,7 +20,7 @@ from tests.building import FeedBuilder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend. A failed task gets a second try."""
-    folder = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.getbasetemp() / "spark"
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.duckdb_sql import statement
+from logweir.functions import http
+from logweir.functions.urls import url_site
 from logweir.inputs import installs_in, requests_in
 from logweir.models import anomalies, forecast, queries, recommendations, robots, segments, templates
 from logweir.scratch import materialize_as_table
@@ -50,11 +54,8 @@ def test_later_labels_do_not_reach_the_robot_scores(awkward_requests, tmp_path):
 
 
 def test_every_later_session_gets_a_robot_score(spark, awkward_dir):
-    later = f"""SELECT site, client_ip, user_agent, session_start,
-        coalesce(regexp_matches(lower(user_agent), 'bot|crawl|spider'), false) AS is_robot
-        FROM ({statement("visitor_sessions")}) WHERE session_start >= TIMESTAMP '2014-11-28 07:00:00'"""
     scored = queries.robot_session_classifier(spark, awkward_dir).where("robot_score BETWEEN 0 AND 1")
-    assert_matches_sql(scored.drop("robot_score"), later, awkward_dir)
+    assert_matches_sql(scored.drop("robot_score"), statement("later_sessions"), awkward_dir)
 
 
 def test_without_robots_to_learn_from_every_score_is_a_half(awkward_requests, tmp_path):
@@ -109,6 +110,11 @@ def test_segments_are_as_tight_as_those_of_plain_k_means(requests, warehouse):
     assert dict(stored_means.collect()) == pytest.approx(loads.mean().to_dict())
 
 
+def test_every_account_gets_a_segment_beside_its_exact_load(spark, awkward_dir):
+    accounts = queries.account_load_segments(spark, awkward_dir).where("segment BETWEEN 0 AND 4")
+    assert_matches_sql(accounts.drop("segment"), statement("account_loads"), awkward_dir)
+
+
 def test_equal_accounts_share_a_segment(spark, feeds):
     for account in ("a", "b", None):
         feeds.log("2014-11-20 13:00", customer_id=account, method="POST", bytes_sent=-1)
@@ -165,9 +171,24 @@ def test_templates_keep_shared_routes_and_fold_content(spark):
     }
 
 
-def test_every_request_falls_under_one_template(spark, awkward_dir, awkward_requests):
-    routes = queries.url_template_mining(spark, awkward_dir).where("template IS NOT NULL")
-    assert sum(tally(routes, "requests").elements()) == awkward_requests.where("uri_request IS NOT NULL").count()
+def plain_token(segment: str, is_route: bool) -> str:
+    stem, extension = re.fullmatch(r"(.*?)((?<=[^.])\.[a-z][a-z0-9]{0,4}|)", segment, re.DOTALL).groups()
+    if re.fullmatch("[0-9]+", stem):
+        return "{number}" + extension
+    if is_route or not segment:
+        return segment
+    return ("{id}" if re.fullmatch("[0-9a-f-]{12,}", stem) and re.search("[0-9]", stem) else "{slug}") + extension
+
+
+def test_templates_equal_those_of_a_plain_computation(spark, awkward_dir, awkward_requests):
+    paths = tally(awkward_requests.where("uri_request IS NOT NULL"), http.site(), http.path())
+    segments = {key: list(enumerate(key[1].lower().removeprefix("/").split("/"))) for key in paths}
+    uses = {(site, place) for (site, _), places in segments.items() if site for place in places}
+    sites = Counter(place for _, place in uses)
+    expected = Counter()
+    for key, count in paths.items():
+        expected["/" + "/".join(plain_token(place[1], sites[place] >= 3) for place in segments[key])] += count
+    assert tally(queries.url_template_mining(spark, awkward_dir), "template", "requests") == Counter(expected.items())
 
 
 def test_a_planted_abuser_is_among_the_few_unusual_clients(spark, requests):
@@ -184,7 +205,24 @@ def test_a_planted_abuser_is_among_the_few_unusual_clients(spark, requests):
     assert unusual.total() < 0.1 * scores.count()
 
 
-def test_every_client_gets_one_finite_score(spark, awkward_dir, awkward_requests):
-    scores = queries.unusual_client_detection(spark, awkward_dir).where("score BETWEEN 0 AND 1e9")
-    counts = tally(awkward_requests.where("client_ip IS NOT NULL"), "client_ip")
-    assert tally(scores, "client_ip", "requests") == Counter(counts.items())
+def test_client_scores_equal_those_of_a_plain_computation(spark, awkward_dir, awkward_requests):
+    rows = awkward_requests.select("*", http.site(), url_site("referrer").alias("referring")).toArrow().to_pandas()
+    suspect = pd.DataFrame(
+        {
+            "client_errors": rows["response_code"].between(400, 499),
+            "server_errors": rows["response_code"].between(500, 599),
+            "posts": rows["method"] == "POST",
+            "other_methods": rows["method"].notna() & ~rows["method"].isin(["GET", "POST"]),
+            "no_referrer": rows["referring"].isna(),
+        }
+    ).groupby(rows["client_ip"])
+    clients = rows.assign(served=rows["response_size"].clip(lower=0)).groupby("client_ip")
+    site_hours = rows.groupby(["client_ip", "site", "job_id"], dropna=False).size().groupby("client_ip")
+    volumes = [clients.size(), clients["served"].sum(), clients[["site", "job_id"]].nunique(), site_hours.max()]
+    shares = (suspect.sum() + 5 * suspect.mean().mean()).div(clients.size() + 5, axis=0)
+    features = pd.concat([*map(np.log1p, volumes), shares], axis=1)
+    excesses = ((features - features.mean()) / features.std(ddof=0)).fillna(0).clip(lower=0)
+
+    found = queries.unusual_client_detection(spark, awkward_dir).select("client_ip", "score").collect()
+    assert len(found) == len(features)
+    assert dict(found) == pytest.approx(np.sqrt((excesses**2).sum(axis=1)).to_dict())

@@ -18,9 +18,10 @@ from logweir.inputs import requests_in
 from logweir.operators.requests import access_log_rows
 from logweir.operators.site_reports import site_reports
 from logweir.plans import archive, export, installs, maintenance, queries, rollup
-from logweir.plans.access_logs import load_hours, rebuild
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hours, rebuild
 from logweir.plans.late_requests import merge_late_requests
 from logweir.plans.quarantine import QUARANTINE_TABLE, quarantine
+from logweir.sinks.warehouse import Warehouse
 from logweir.sources.feeds import ACCESS_MESSAGES, APACHE_4GH_LOG, CACHE_MESSAGES, SITE_MESSAGES
 from logweir.sources.landed import AVRO_FORMAT
 from tests.building import event, files_of, hours_between, local, tally
@@ -56,6 +57,15 @@ def test_a_merge_goes_on_where_an_earlier_one_ended_even_after_masking(feeds, ac
     assert tally(access_logs.read(), "job_id") == {"2014112013": 2, "2014112014": 1}
 
 
+def test_a_merge_that_stopped_before_the_catalog_knew_of_its_files_doubles_nothing(spark, feeds, warehouse, tmp_path):
+    table = Warehouse(spark, warehouse.database, str(tmp_path / "tables")).table(ACCESS_LOGS_TABLE)
+    feeds.log("2014-11-20 13:30", folder=(2014, 11, 20, 14))
+    merge_late_requests(feeds.tables(), table)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (job_id = '2014112013')")
+    merge_late_requests(feeds.tables(), table)
+    assert tally(table.read(), "job_id") == {"2014112013": 1}
+
+
 def test_the_quarantine_keeps_raw_content_and_folder(feeds, warehouse):
     table = warehouse.table(QUARANTINE_TABLE)
     feeds.message("2014-11-20 13:00", ACCESS_MESSAGES, [event("2014-11-20 13:00"), 17, {"dl": "x"}])
