@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 # Spark's names for the types of a variant. All others are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
@@ -15,13 +15,18 @@ _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY"
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
-    On its own ``from_json`` ignores whatever follows the first value, and cannot tell ``{}`` from a
-    broken object. Read as the first item of a two-item list, the value has to end where the text ends.
+    On its own ``from_json`` ignores whatever follows the first value, and salvages what it can of a broken one.
+    So the text is read inside a wrapper, which has to come out undamaged and hold just the value and a closing null.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", _STANDARD_JSON)
-    # A filter tests the list and passes it on with a single parse, where ``when`` would parse twice.
-    checked = F.get(F.filter(F.array(items), lambda parsed: F.size(parsed) == 2), 0)
-    return F.get(checked, 0)
+
+    def is_intact(wrapper: Column) -> Column:
+        items = wrapper["items"]
+        return F.isnull(wrapper["damage"]) & (F.size(items) == 2) & F.isnull(F.get(items, 1))
+
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{data_type}>, damage string", _OPTIONS)
+    # A filter tests the wrapper and passes it on with a single parse, where ``when`` would parse twice.
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 0)
 
 
 def parse_batch(text: ColumnOrName, object_type: str) -> Column:

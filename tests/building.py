@@ -104,6 +104,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
+def mistyped(text: str, characters: str) -> list[str]:
+    """Every text that results from dropping one character, or from changing it to one of some others."""
+    return [text[:place] + other + text[place + 1 :] for place in range(len(text) + 1) for other in ("", *characters)]
+
+
 def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over the column ``text``, for each of some texts."""
     rows = frame(spark, enumerate(texts), "position int, text string").select("position", expression.alias("value"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions.plugins import plugin_set
@@ -13,7 +15,7 @@ from logweir.operators.columns import union_all
 from logweir.operators.requests import normalized_requests, request_records
 from logweir.operators.site_reports import flatten_plugins, plugin_entries, site_reports
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, SERVER_LOGS, SITE_MESSAGES
-from tests.building import event, frame, local, tally
+from tests.building import event, frame, local, mistyped, tally
 
 NOON = "2014-11-20 12:00"
 
@@ -41,7 +43,7 @@ def test_a_bad_value_nulls_only_its_own_column(feeds):
 
 def test_a_payload_must_be_one_well_formed_object(feeds):
     whole = json.dumps(event(NOON))
-    cut_or_padded = [whole[:-1], whole + " x", whole + whole, f"{whole},{whole}", whole + ",1]", whole + "]"]
+    cut_or_padded = [whole[:-1], *(whole + rest for rest in (" x", whole, f",{whole}", ",1]", ",null]", "]"))]
     others = [None, "", "null", "17", "oops", "{'dl': 'x'}", '{"res_size": NaN}', f"[{whole}]"]
     for payload in [*cut_or_padded, *others, f" \n{whole}\t", "{}"]:
         feeds.message(NOON, CACHE_MESSAGES, payload)
@@ -69,6 +71,40 @@ def test_a_stray_element_spares_its_neighbours_but_a_cut_batch_is_lost(feeds):
     )
 
 
+def damaged_payloads() -> list[str]:
+    """Every stretch of a batch, and the batch and one of its events with a character changed."""
+    batch = '[{"dl":"a","x":[1,{}]},"",{"res_size":-1.5e1},[{}],{"dl":"b"},{"dl":"c"}]'
+    stretches = [batch[start:end] for start, end in combinations(range(len(batch) + 1), 2)]
+    one_event, punctuation = '{"res_size":[10],"dl":"a"} ', '{}[]",:0\\\n'
+    return [*stretches, *mistyped(batch, punctuation), *mistyped(one_event, punctuation)]
+
+
+def elements_by_python(payload: str, batched: bool) -> list[bool] | None:
+    """Whether each element of a payload is an object, or ``None`` if the payload is no good as a whole."""
+    try:
+        value = json.loads(payload)
+    except json.JSONDecodeError:
+        return None
+    if batched and isinstance(value, list):
+        return [isinstance(element, dict) for element in value]
+    return [True] if isinstance(value, dict) else None
+
+
+@pytest.mark.parametrize("feed", [ACCESS_MESSAGES, CACHE_MESSAGES], ids=lambda feed: feed.name)
+def test_damaged_payloads_are_judged_as_a_strict_parser_does(feeds, feed):
+    payloads = damaged_payloads()
+    for payload in payloads:
+        feeds.message(NOON, feed, payload)
+    records = request_records([feed], feeds.tables().read)
+    found = {}
+    for message_id, _, fault in sorted(tally(records, "message_id", "element_index", "fault")):
+        elements = found.setdefault(message_id, None if fault == "bad_payload" else [])
+        if fault in ("missing_time", "bad_element"):
+            elements.append(fault == "missing_time")
+    judged = zip(payloads, found.values(), strict=True)
+    assert [payload for payload, elements in judged if elements != elements_by_python(payload, feed.batched)] == []
+
+
 def test_a_feed_can_be_given_another_mapping(feeds):
     feeds.message(NOON, ACCESS_MESSAGES, [event(NOON, ua="switched")])
     remapped = replace(ACCESS_MESSAGES, keys={**ACCESS_MESSAGES.keys, "user_agent": "ua"})
@@ -102,7 +138,7 @@ def test_a_union_matches_names_and_keeps_repeats(spark):
 def test_every_shape_of_the_plugin_list(feeds):
     entry = {"k": {"pnum": 1, "pname": "seo"}}
     shapes = {
-        "array": [entry, None, {"j": {"pnum": "2"}}, {"i": {"pname": "seo"}}],
+        "array": [entry, None, {"j": {"pnum": "2", "PNAME": "upper"}}, {"i": {"pname": "seo"}}],
         "object": entry,
         "slots": {"0": "zip", "2": 7, "3": False},
         "names": ["seo", "zip"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -16,7 +17,7 @@ from logweir.functions.folders import folder_path
 from logweir.operators.windows import WindowMode, in_day_window, in_hour_window
 from logweir.session import temporary_settings
 from logweir.sources.feeds import HOUR_LEVELS, IIS6_LOG, relative_path
-from tests.building import LOCAL, evaluate, local
+from tests.building import LOCAL, evaluate, local, mistyped
 
 
 def instant() -> Column:
@@ -52,6 +53,31 @@ def test_server_times_have_one_exact_form(spark):
     check(spark, times.parse_local_timestamp("text"), {t: local(t) for t in readable} | dict.fromkeys(unreadable))
 
 
+def read_by_python(text: str, shape: str) -> datetime | None:
+    try:
+        moment = datetime.fromisoformat(text) if re.fullmatch(shape, text, re.ASCII) else None
+    except ValueError:
+        return None
+    return moment and moment.replace(tzinfo=moment.tzinfo or LOCAL, microsecond=moment.microsecond // 1000 * 1000)
+
+
+@pytest.mark.parametrize(
+    ("parse", "shape", "examples"),
+    [
+        (times.parse_local_timestamp, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", ["2016-02-29 23:50:50"]),
+        (
+            times.parse_iso_timestamp,
+            r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-](0\d|1[0-7]):?[0-5]\d)?",
+            ["2016-02-29T23:50:50.1234+05:30", "2000-12-31T00:00:00-0700", "2014-11-20T13:05:00Z"],
+        ),
+    ],
+    ids=["local", "iso"],
+)
+def test_mistyped_times_are_read_as_python_reads_them(spark, parse, shape, examples):
+    texts = [text for example in examples for text in mistyped(example, "01469 T:.+-Zz\n٣")]
+    check(spark, parse("text"), {text: read_by_python(text, shape) for text in texts})
+
+
 PROCESS_TIMES = {
     "2014-11-20 13:00 -0700": local("2014-11-20 13:00"),
     " 2014-11-20 13:20\n": local("2014-11-20 13:20"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from logweir.functions import urls
 from logweir.functions.http import mask_address
 from logweir.functions.numbers import has_fraction, whole_number
 from logweir.sinks.ddl import quoted
-from tests.building import evaluate
+from tests.building import evaluate, mistyped
 
 NUMBER_TEXT = st.from_regex(r"[+-]?([0-9]{1,21}(\.[0-9]{0,25})?|\.[0-9]{1,5})([eE][+-]?[0-9]{1,2})?", fullmatch=True)
 EDGES = ["0.99999999999999999999999", "9007199254740993.5", "-0.5", "2147483647.9", "2147483648", "-2147483648.9"]
@@ -50,6 +51,23 @@ def test_urls_split_without_being_cleaned(spark):
     assert evaluate(spark, parts, list(expected)) == list(expected.values())
 
 
+def split_by_python(url: str) -> list:
+    scheme, separator, remainder = url.partition("://")
+    has_scheme = bool(separator) and scheme.lower() in ("http", "https")
+    authority = re.split("[/?#]", remainder)[0] if has_scheme else ""
+    path, mark, query = (remainder[len(authority) :] if has_scheme else url).partition("#")[0].partition("?")
+    site = authority.partition(":")[0].lower()
+    is_asset = path.lower().endswith(tuple(f".{extension}" for extension in urls.ASSET_EXTENSIONS))
+    return [site or None, path or "/", query if mark else None, bool(site), bool(site) and not is_asset]
+
+
+def test_mistyped_urls_split_as_plain_string_functions_split_them(spark):
+    examples = ("https://a.js:80/b.Css?c.png#d.gif", "http://a.js", "http://a/b?c.js", "/b.woff")
+    texts = [text for example in examples for text in mistyped(example, "/?#:.S\n😀")]
+    parts = [part("text") for part in (urls.url_site, urls.url_path, urls.url_query, urls.has_site, urls.is_page)]
+    assert [list(row.values()) for row in evaluate(spark, F.struct(*parts), texts)] == list(map(split_by_python, texts))
+
+
 def test_only_a_plain_ipv4_address_survives_masking(spark):
     addresses = ["192.0.2.17", "192.0.2.0", "192.0.2.17\n", "192.0.2.1, 192.0.2.2", "2001:db8::1", "-", None]
     assert evaluate(spark, mask_address("text"), addresses) == ["192.0.2.0", "192.0.2.0", *[None] * 5]
