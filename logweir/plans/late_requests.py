@@ -63,7 +63,8 @@ def merge_late_requests(
     """Append the late requests of some hours, or of all, that a table with exact hours lacks. Return those added.
 
     One pass over the feeds finds the late requests and a checksum of each hour's punctual ones. Rows are
-    compared one by one only in the hours whose stored checksum differs from it.
+    compared one by one only in the hours whose stored checksum differs from it. Apply retention afterwards,
+    because the added rows are unmasked and may belong to expired hours.
     """
     totals = (F.count("*").alias("copies"), checksum().alias("checksum"))
     groups = materialize(

@@ -7,9 +7,11 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from logweir.operators.windows import WindowMode
+from logweir.periods import ZONE_SETTING
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hour, load_hours, rebuild
 from logweir.plans.inventory import SITE_INVENTORY_TABLE, InventoryRules, load_day, load_every_day
 from logweir.plans.loading import LoadReport
+from logweir.session import temporary_settings
 from logweir.sources import FeedTables, MissingFolderError
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG, SERVER_LOGS, SITE_MESSAGES
 from tests.building import event, files_of, hours_between, tally
@@ -47,6 +49,18 @@ def test_rows_are_labelled_with_the_hour_that_was_loaded(feeds, access_logs, win
     assert tally(access_logs.read(), "uri_request", "job_id") == {(time, "2014112013"): 1 for time in taken}
 
 
+def test_a_fleet_at_another_offset_loads_by_its_own_clock(spark, feeds, warehouse, access_logs):
+    feeds.log("2014-11-21 00:10")
+    for time in ("18:28:00Z", "18:30:00Z", "19:29:00Z", "19:30:00Z"):
+        feeds.cached("2014-11-21 00:10", event_time_iso8601=f"2014-11-20T{time}")
+    rebuilt = warehouse.table(ACCESS_LOGS_TABLE, "rebuilt")
+    with temporary_settings(spark, {ZONE_SETTING: "+05:30"}):
+        load_hour(feeds.tables(), access_logs, "2014-11-20 18:30 +0000")
+        rebuild(feeds.tables(), rebuilt)
+    assert tally(access_logs.read(), "job_id") == {"2014112100": 3}
+    assert tally(rebuilt.read(), "job_id") == {"2014112100": 3, "2014112101": 1}
+
+
 def test_a_load_replaces_its_own_hour_even_with_nothing(feeds, access_logs):
     feeds.cached("2014-11-20 12:59:30")
     source = feeds.tables()

@@ -8,12 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logweir.periods import HOUR, ZONE_SETTING
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE
 from logweir.plans.inventory import SITE_INVENTORY_TABLE
+from logweir.session import temporary_settings
 from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG
 from logweir.streaming import loads, monitors, sessions
-from logweir.streaming.running import StreamRun, read_target, rows_dropped_as_late
-from tests.building import event, local, tally
+from logweir.streaming.running import StreamRun, clock_window, read_target, rows_dropped_as_late
+from tests.building import event, frame, local, tally
 
 
 @pytest.fixture
@@ -122,6 +124,12 @@ def test_a_batch_that_is_replayed_counts_nothing_twice(feeds, warehouse, run, mo
     }
 
 
+def test_hour_windows_follow_the_local_clock_at_a_half_hour_offset(spark):
+    rows = frame(spark, [(local("2014-11-20 13:10"),)], "event_time timestamp")
+    with temporary_settings(spark, {ZONE_SETTING: "+05:30"}):
+        assert tally(rows.select(clock_window(HOUR, HOUR)), "window.start") == {local("2014-11-20 12:30"): 1}
+
+
 def test_login_attempts_add_up_across_batches_sites_and_feeds(feeds, warehouse, run):
     blocklist = warehouse.versioned_table(monitors.BLOCKLIST_TABLE)
     logged = {"uri_stem": "b.example/wp-login.php", "uri_query": "", "method": "POST", "client_ip": "192.0.2.7"}
