@@ -75,6 +75,16 @@ class SharedPath:
         finally:
             self._system.delete(self._path, False)
 
+    @contextmanager
+    def new_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a folder of a new name below this one for the length of a ``with`` block."""
+        name = f"/{prefix}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path.suffix(name))
+        try:
+            yield self.path + name
+        finally:
+            self._system.delete(self._path.suffix(name), True)
+
     def _create_exclusively(self) -> bool:
         if self._is_mounted:
             # Hadoop's local file system checks and creates in two steps; Java's does both at once.

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.files import SharedPath
 from logweir.session import SPLIT_HOT_KEYS, temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is on shared storage, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -46,7 +54,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, files tell the optimizer their true size. Loops that join a result with
     itself need that, because estimated sizes multiply with every pass.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    with temporary_settings(rows.sparkSession, SPLIT_HOT_KEYS):
+    return _stored_at(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like :func:`materialize_as_table` whose tables last only for the ``with`` block."""
+    with SharedPath(spark, shared_folder(spark)).new_subfolder("logweir-work") as folder:
+        yield lambda rows: _stored_at(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _stored_at(rows: DataFrame, folder: str) -> DataFrame:
+    with temporary_settings(rows.sparkSession, {**SPLIT_HOT_KEYS, **_RELEASE_SHUFFLES}):
         rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
