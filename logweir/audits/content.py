@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from logweir.functions.json import json_type
+from logweir.functions.json import json_type, members_of, tagged
 from logweir.functions.numbers import has_fraction, is_number, whole_number
 from logweir.functions.times import parse_iso_timestamp
 from logweir.operators.columns import union_all
@@ -19,8 +19,9 @@ from logweir.sources.feeds import MESSAGE_FEEDS, SITE_MESSAGES, MessageFeed
 
 def _members(source: FeedSource, feed: MessageFeed) -> DataFrame:
     """One row per top-level key of each event, or one without a key for an empty event."""
-    events = decode_events(source.read(feed), feed, "map<string, variant>").where("event IS NOT NULL")
-    return events.select("received_at", F.posexplode_outer("event").alias("position", "json_key", "value")).select(
+    events = decode_events(source.read(feed), feed, "map<string, string>", tagged("json")).where("event IS NOT NULL")
+    members = F.posexplode_outer(members_of("event")).alias("position", "json_key", "value")
+    return events.select("received_at", members).select(
         F.lit(feed.name).alias("feed"),
         "json_key",
         json_type("value").alias("value_type"),
@@ -69,17 +70,16 @@ def _number_values(source: FeedSource, feed: MessageFeed) -> DataFrame:
 
 def number_casts(source: FeedSource) -> DataFrame:
     """Per message feed and number key: how many values the cast keeps, cuts, or loses and why."""
-    text, whole = F.col("text"), F.col("whole")
+    text, whole = F.col("value"), F.col("whole")
     outcome = (
         F.when(text.isNull(), "missing")
-        .when(whole.isNull() & ~is_number(text) & (json_type("value") != "number"), "junk")
+        .when(whole.isNull() & ~is_number(text), "junk")
         .when(whole.isNull() | (F.col("has_32_bits") & whole.try_cast("int").isNull()), "overflow")
         .when((text != whole.cast("string")) & has_fraction(text), "cut")
         .otherwise("kept")
     )
     return (
         union_all(_number_values(source, feed) for feed in MESSAGE_FEEDS)
-        .withColumn("text", F.col("value").cast("string"))
         .withColumn("whole", whole_number(text, "bigint"))
         .groupBy("feed", "json_key", outcome.alias("outcome"))
         .agg(F.count("*").alias("occurrences"))

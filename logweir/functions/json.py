@@ -1,50 +1,129 @@
-"""Strict JSON parsing: a payload is well formed as a whole, or it gives null."""
+"""Strict JSON parsing: a payload is well formed as a whole, or it gives null.
+
+Values are read as text, so no session setting and no repeated key can make a payload unreadable. Of repeated keys the
+last counts. As text, the string "[1]" and the array [1] look alike. Where the difference matters, the payload is first
+*tagged*: every string gets a leading mark, so that the first character of any value tells its type.
+"""
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions import ColumnOrName
+from logweir.functions import ColumnOrName, as_column
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-# Spark's names for the types of a variant. All others are numbers.
-_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+# No sender can know this key, so no payload can imitate the end of the wrapper that it is parsed in.
+_WRAPPER_KEY = f"w{secrets.token_hex(8)}"
+
+_STRING_MARK = "'"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NOT_AN_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+# The first character of a tagged value. All others begin a number.
+_JSON_TYPES = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     On its own ``from_json`` ignores whatever follows the first value, and salvages what it can of a broken one.
-    So the text is read inside a wrapper, which has to come out undamaged and hold just the value and a closing null.
+    So the text is read inside a wrapper, which has to come out undamaged and hold just the value and a closing key.
     """
 
     def is_intact(wrapper: Column) -> Column:
-        items = wrapper["items"]
-        return F.isnull(wrapper["damage"]) & (F.size(items) == 2) & F.isnull(F.get(items, 1))
+        return F.isnull(wrapper["damage"]) & (F.map_keys(wrapper[_WRAPPER_KEY]) == F.lit(["value", _WRAPPER_KEY]))
 
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, damage string", _OPTIONS)
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER_KEY}":{{"value":'), text, F.lit(f',"{_WRAPPER_KEY}":null}}}}'))
+    parsed = F.from_json(wrapped, f"{_WRAPPER_KEY} map<string, {data_type}>, damage string", _OPTIONS)
     # A filter tests the wrapper and passes it on with a single parse, where ``when`` would parse twice.
-    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 0)
+    return F.get(F.filter(F.array(parsed), is_intact), 0)[_WRAPPER_KEY]["value"]
 
 
 def parse_batch(text: ColumnOrName, object_type: str) -> Column:
     """Parse a JSON array of objects. A bare object is a batch of one, and any other payload gives null.
 
-    An element that is no object becomes null and spares its neighbours. That needs a second, untyped
-    parse, which only the few payloads that fail the typed one pay for.
+    An element that is no object becomes null and spares its neighbours. For that the batch is split, and each object
+    parsed by itself, which only the few payloads that fail as a whole pay for.
     """
+
+    def parse_element(element: Column, tagged_element: Column) -> Column:
+        return F.when(tagged_element.startswith("{"), F.from_json(element, object_type))
+
     bare = parse_document(text, object_type)
     return F.coalesce(
         parse_document(text, f"array<{object_type}>"),
-        parse_document(text, "array<variant>").try_cast(f"array<{object_type}>"),
+        F.zip_with(parse_document(text, "array<string>"), F.from_json(tagged(text), "array<string>"), parse_element),
         F.when(bare.isNotNull(), F.array(bare)),
     )
 
 
+def with_exact_numbers(text: ColumnOrName, keys: Collection[str]) -> Column:
+    """JSON with quotes around the fractions and exponents under ``keys``, which the parser would round to doubles."""
+    member = rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)({_NOT_AN_INTEGER})'
+    return F.regexp_replace(text, member, '$1"$2"') if keys else as_column(text)
+
+
+def tagged(text: ColumnOrName) -> Column:
+    """JSON with a mark at the start of every string, keys included."""
+    return F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+
+
+def untagged(value: ColumnOrName) -> Column:
+    """A tagged value as plain text: the content of a string, or the JSON of anything else."""
+    value = as_column(value)
+    unmarked_json = F.regexp_replace(value, _STRING.replace('"(', f'"{_STRING_MARK}(', 1), '"$1"')
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(unmarked_json)
+
+
 def json_type(value: ColumnOrName) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    """The JSON type of a tagged value: string, number, boolean, null, array or object."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.when(F.isnotnull(value), "number"))
+    return F.coalesce(F.try_element_at(names, F.left(value, F.lit(1))), F.when(F.isnotnull(value), "number"))
+
+
+def elements_of(value: Column) -> Column:
+    """The tagged elements of a tagged array, or null for any other value."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+
+
+def object_of(value: Column) -> Column:
+    """A tagged object as a map, which may still repeat keys; null for any other value."""
+    return F.when(F.ltrim(value, F.lit(" \t\r\n")).startswith("{"), F.from_json(value, "map<string, string>"))
+
+
+def members_of(parsed: ColumnOrName) -> Column:
+    """A parsed tagged object as a map from each plain key to its last tagged value."""
+
+    def last_of_each(entries: Column, keys_backwards: Column) -> Column:
+        def is_last(entry: Column, place: Column) -> Column:
+            return place + F.array_position(keys_backwards, entry["key"]) == F.size(entries)
+
+        return F.map_from_entries(F.transform(F.filter(entries, is_last), _plain_entry))
+
+    def members(own: Column) -> Column:
+        return F.zip_with(F.array(F.map_entries(own)), F.array(F.reverse(F.map_keys(own))), last_of_each)[0]
+
+    # Passing a value through a function of an array computes it once, however often the function uses it.
+    return F.transform(F.array(parsed), members)[0]
+
+
+def member_of(parsed: ColumnOrName, key: str) -> Column:
+    """The tagged value under a key of a parsed tagged object; null if the key is absent."""
+    matches = F.filter(F.map_entries(parsed), lambda entry: entry["key"] == _STRING_MARK + key)
+    return F.try_element_at(F.transform(matches, _plain_entry), F.lit(-1))["value"]
+
+
+def fields_of(value: Column, *keys: str) -> Column:
+    """A struct of the tagged values under some keys of a tagged object, with null for JSON's null as well."""
+    marked, plain = (", ".join(f"`{mark}{key}` string" for key in keys) for mark in (_STRING_MARK, ""))
+    return F.from_json(value, marked).cast(f"struct<{plain}>")
+
+
+def _plain_entry(entry: Column) -> Column:
+    key, value = F.substr(entry["key"], F.lit(2)), F.coalesce(entry["value"], F.lit("null"))
+    return F.struct(key.alias("key"), value.alias("value"))

@@ -1,4 +1,4 @@
-"""Reading a site report's ``plugins`` value, a variant that comes in many shapes.
+"""Reading a site report's ``plugins`` value, tagged JSON that comes in many shapes.
 
 It may be an array of objects or a single object. In an object, a key's value is either an object with the
 plugin's slot (``pnum``) and name (``pname``), or just the name, in which case the key is the slot.
@@ -10,46 +10,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweir.functions import ColumnOrName, as_column
+from logweir.functions.json import elements_of, fields_of, json_type, members_of, object_of, untagged
 
-_OBJECT = "map<string, variant>"
-# How Spark names the type of a JSON string or integer.
-_STRING_OR_INTEGER = r"\A(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))\z"
+_INTEGER = r"\A-?\d+\z"
 
 
-def _member(value: Column, name: str, if_bare_name: Column) -> Column:
-    is_bare_name = F.schema_of_variant(value).rlike(_STRING_OR_INTEGER)
-    return F.coalesce(F.try_variant_get(value, f"$.{name}", "string"), F.when(is_bare_name, if_bare_name))
-
-
-def _name(value: Column) -> Column:
-    return _member(value, "pname", if_bare_name=value.cast("string"))
+def _entry(key: Column, value: Column) -> Column:
+    def entry(slot: Column, name: Column) -> Column:
+        return F.struct(slot.alias("pnum"), name.alias("pname"))
 
+    def plain(fields: Column) -> Column:
+        return entry(untagged(fields["pnum"]), untagged(fields["pname"]))
 
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(_member(value, "pnum", if_bare_name=key).alias("pnum"), _name(value).alias("pname"))
+    nothing = F.lit(None).cast("string")
+    return (
+        F.when(value.startswith("{"), F.transform(F.array(fields_of(value, "pnum", "pname")), plain)[0])
+        .when((json_type(value) == "string") | value.rlike(_INTEGER), entry(key, untagged(value)))
+        .otherwise(entry(nothing, nothing))
+    )
 
 
 def lists_plugins(plugins: ColumnOrName) -> Column:
     """Whether a report says anything about plugins: its value is an array or an object, even an empty one."""
-    plugins = as_column(plugins)
-    return plugins.try_cast("array<variant>").isNotNull() | plugins.try_cast(_OBJECT).isNotNull()
+    return F.coalesce(json_type(plugins).isin("array", "object"), F.lit(False))
 
 
 def plugin_elements(plugins: ColumnOrName) -> Column:
-    """The elements of an array, or else the value itself, each as a map, or null if it is no object."""
-    plugins = as_column(plugins)
-    return F.coalesce(plugins.try_cast(f"array<{_OBJECT}>"), F.array(plugins.try_cast(_OBJECT)))
+    """The elements of an array, or else the value itself."""
+    return F.coalesce(elements_of(as_column(plugins)), F.array(plugins))
 
 
 def plugin_map(element: ColumnOrName) -> Column:
-    """One of ``plugin_elements`` as a map from key to ``pnum`` and ``pname``."""
-    return F.transform_values(element, _entry)
+    """One of ``plugin_elements`` as a map from key to ``pnum`` and ``pname``, or null if it is no object."""
+    return F.transform_values(members_of(object_of(as_column(element))), _entry)
 
 
 def plugin_set(plugins: ColumnOrName) -> Column:
     """The distinct plugin names of a report, sorted."""
-    values = F.flatten(F.transform(F.array_compact(plugin_elements(plugins)), F.map_values))
-    return F.sort_array(F.array_distinct(F.array_compact(F.transform(values, _name))))
+    entries = F.transform(plugin_elements(plugins), lambda element: F.map_values(plugin_map(element)))
+    return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.array_compact(entries))["pname"])))
 
 
 def sorted_entries(plugins_map: ColumnOrName) -> Column:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from logweir.functions.json import parse_batch, parse_document
+from logweir.functions import ColumnOrName
+from logweir.functions.json import member_of, object_of, parse_batch, parse_document, tagged, with_exact_numbers
 from logweir.functions.numbers import whole_number
 from logweir.functions.times import parse_iso_timestamp
 from logweir.operators.columns import evaluated_once
-from logweir.schemas import INT, TEXT, TIME
+from logweir.schemas import INT, TIME
 from logweir.sources.feeds import DAY_LEVELS, MessageFeed
 
 
@@ -36,23 +37,18 @@ def is_event() -> Column:
 
 
 def event_type(feed: MessageFeed, columns: Iterable[str]) -> str:
-    """A struct of the JSON keys behind some columns. The parser skips all other keys.
-
-    Numbers and nested values are read as variants, which keep every digit and the value's JSON type.
-    """
-    textual = {field.name for field in feed.record if field.dataType in (TEXT, TIME)}
-    members = [f"`{feed.keys[column]}`: {'string' if column in textual else 'variant'}" for column in columns]
-    return f"struct<{', '.join(members)}>"
+    """A struct of the JSON keys behind some columns, all as text. The parser skips all other keys."""
+    return f"struct<{', '.join(f'`{feed.keys[column]}`: string' for column in columns)}>"
 
 
-def decode_objects(messages: DataFrame, object_type: str) -> DataFrame:
+def decode_objects(messages: DataFrame, object_type: str, payload: ColumnOrName = "json") -> DataFrame:
     """Add ``event``: the payload parsed as one JSON object, or null if it is anything else."""
-    return messages.withColumn("event", evaluated_once(parse_document("json", object_type)))
+    return messages.withColumn("event", evaluated_once(parse_document(payload, object_type)))
 
 
-def decode_batches(messages: DataFrame, object_type: str) -> DataFrame:
+def decode_batches(messages: DataFrame, object_type: str, payload: ColumnOrName = "json") -> DataFrame:
     """Add ``events``: the payload parsed as an array of JSON objects, or null if it cannot be."""
-    return messages.withColumn("events", parse_batch("json", object_type))
+    return messages.withColumn("events", parse_batch(payload, object_type))
 
 
 def _elements_with_text(batches: DataFrame) -> DataFrame:
@@ -84,11 +80,13 @@ def flatten_batches(batches: DataFrame, keep_json: bool = False) -> DataFrame:
     return elements.withColumn("fault", fault).drop("events", "unparsed")
 
 
-def decode_events(messages: DataFrame, feed: MessageFeed, object_type: str, keep_json: bool = False) -> DataFrame:
+def decode_events(
+    messages: DataFrame, feed: MessageFeed, object_type: str, payload: ColumnOrName = "json", keep_json: bool = False
+) -> DataFrame:
     """One row per record of a message feed, with ``element_index``, ``event`` and ``fault``."""
     if feed.batched:
-        return flatten_batches(decode_batches(messages, object_type), keep_json)
-    return decode_objects(messages, object_type).withColumns(
+        return flatten_batches(decode_batches(messages, object_type, payload), keep_json)
+    return decode_objects(messages, object_type, payload).withColumns(
         {"element_index": F.lit(None).cast(INT), "fault": F.when(F.isnull("event"), "bad_payload")}
     )
 
@@ -102,7 +100,12 @@ def lookup_fields(keys: Mapping[str, str]) -> list[Column]:
 def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str], keep_json: bool = False) -> DataFrame:
     """One row per record, with its origin, ``fault``, ``raw_time`` and the given columns still uncast."""
     keys = {column: key for column, key in feed.keys.items() if column in columns and column != "event_time"}
-    events = decode_events(messages, feed, event_type(feed, ["event_time", *keys]), keep_json)
+    nested = {column: keys.pop(column) for column in feed.nested if column in keys}
+    numbers = [keys[f.name] for f in feed.record if f.name in keys and isinstance(f.dataType, IntegralType)]
+    object_type = event_type(feed, ["event_time", *keys])
+    events = decode_events(messages, feed, object_type, with_exact_numbers("json", numbers), keep_json)
+    for column, key in nested.items():
+        events = events.withColumn(column, evaluated_once(member_of(object_of(tagged("json")), key)))
     return events.select(
         F.lit(feed.name).alias("feed"),
         F.lit(feed.lag_days).alias("lag_days"),
@@ -113,6 +116,7 @@ def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str]
         "element_index",
         "fault",
         *lookup_fields({"raw_time": feed.keys["event_time"], **keys}),
+        *nested,
         *(["json"] if keep_json else []),
     )
 
@@ -123,7 +127,7 @@ def cast_fields(records: DataFrame, schema: Iterable[StructField]) -> DataFrame:
     numbers = [field for field in fields if isinstance(field.dataType, IntegralType)]
     casts = {field.name: whole_number(field.name, field.dataType.simpleString()) for field in numbers}
     casts |= {field.name: parse_iso_timestamp(field.name) for field in fields if field.dataType == TIME}
-    return records.withColumns({field.name: F.col(field.name).cast(TEXT) for field in numbers}).withColumns(casts)
+    return records.withColumns(casts)
 
 
 def with_event_time(records: DataFrame, parse: Callable[[str], Column]) -> DataFrame:

@@ -23,7 +23,7 @@ def site_records(
 ) -> DataFrame:
     """One row per message, readable or not, with its origin, ``fault``, ``event_time`` and ``columns``.
 
-    ``plugins`` stays a variant, for ``logweir.functions.plugins`` to read.
+    ``plugins`` stays tagged JSON, for ``logweir.functions.plugins`` to read.
     """
     return typed_records(raw_records(messages, feed, columns, keep_json), feed.record)
 

@@ -35,7 +35,7 @@ def repaired_requests(source: FeedSource, hours: Collection[datetime] | None = N
         return source.read(feed, hours)
 
     records = request_records(feeds, read, [*REQUEST_COLUMNS, "spare_agent", "spare_uri", "proc_time_us"])
-    uri, agent = F.coalesce("uri_request", "spare_uri"), F.coalesce("user_agent", F.col("spare_agent").cast("string"))
+    uri, agent = F.coalesce("uri_request", "spare_uri"), F.coalesce("user_agent", "spare_agent")
     repaired = (F.isnull("uri_request") & uri.isNotNull()) | (F.isnull("user_agent") & agent.isNotNull())
     return (
         assign_hours(records, WindowMode.EXACT)

@@ -62,12 +62,14 @@ class MessageFeed(Feed):
     file_schema = MESSAGE
     levels = DAY_LEVELS
 
-    # The typed record that an event becomes. A column of ``keys`` that it lacks stays raw JSON.
+    # The typed record that an event becomes. A column of ``keys`` that it lacks stays text.
     record: StructType
     # Column name to JSON key.
     keys: Mapping[str, str]
     # Whether a payload is an array of events rather than one event.
     batched: bool = False
+    # The columns of an unbatched feed that hold nested values. They stay tagged JSON.
+    nested: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -129,7 +131,7 @@ _SITE_KEYS = {
 ACCESS_MESSAGES = MessageFeed(name="access_messages", record=REQUEST, keys=_ACCESS_KEYS, batched=True)
 CACHE_MESSAGES = MessageFeed(name="cache_messages", record=REQUEST, keys=_CACHE_KEYS)
 # The nightly scan is filed under the evening on which it starts.
-SITE_MESSAGES = MessageFeed(name="site_messages", record=SITE_REPORT, keys=_SITE_KEYS, lag_days=1)
+SITE_MESSAGES = MessageFeed(name="site_messages", record=SITE_REPORT, keys=_SITE_KEYS, nested=("plugins",), lag_days=1)
 
 APACHE_2GH_LOG = ServerLogFeed(name="apache_2gh_log", product="2gh-linux")
 APACHE_4GH_LOG = ServerLogFeed(name="apache_4gh_log", product="4gh-linux")

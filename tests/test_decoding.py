@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
+from decimal import Decimal
 from itertools import combinations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.audits.queries import json_key_census, number_cast_audit
 from logweir.functions.plugins import plugin_set
+from logweir.operators import queries
 from logweir.operators.columns import union_all
 from logweir.operators.requests import normalized_requests, request_records
 from logweir.operators.site_reports import flatten_plugins, plugin_entries, site_reports
@@ -44,6 +48,7 @@ def test_a_bad_value_nulls_only_its_own_column(feeds):
 def test_a_payload_must_be_one_well_formed_object(feeds):
     whole = json.dumps(event(NOON))
     cut_or_padded = [whole[:-1], *(whole + rest for rest in (" x", whole, f",{whole}", ",1]", ",null]", "]"))]
+    cut_or_padded += [whole + rest for rest in (",null]} junk", ',"x":null}} junk', ',"value":{}', '},"x":{"y":1')]
     others = [None, "", "null", "17", "oops", "{'dl': 'x'}", '{"res_size": NaN}', f"[{whole}]"]
     for payload in [*cut_or_padded, *others, f" \n{whole}\t", "{}"]:
         feeds.message(NOON, CACHE_MESSAGES, payload)
@@ -71,6 +76,60 @@ def test_a_stray_element_spares_its_neighbours_but_a_cut_batch_is_lost(feeds):
     )
 
 
+def random_numbers(count: int) -> list[str]:
+    """JSON numbers with many digits, fractions and exponents, after some that a double would get wrong."""
+    random = Random(5)
+
+    def number() -> str:
+        fraction = random.choice(["", f".{random.randrange(10**20)}", "." + "9" * 40])
+        exponent = random.choice(["", f"e{random.randint(-3, 3)}", "E+1"])
+        return f"{random.choice(['', '-'])}{random.randrange(10 ** random.randint(1, 19))}{fraction}{exponent}"
+
+    return ["9007199254740993e0", "9.223372036854775807e18", "1e999", *(number() for _ in range(count))]
+
+
+def test_quoting_a_number_changes_nothing(spark, feeds):
+    numbers = random_numbers(300)
+    for number in numbers:
+        feeds.message(NOON, CACHE_MESSAGES, f'{{"dl":"{number}","res_size" : {number},"duration":"{number}"}}')
+    whole = {number: int(Decimal(number)) for number in numbers}
+    expected = {(number, *[value if -(2**63) <= value < 2**63 else None] * 2) for number, value in whole.items()}
+    requests = queries.normalize_cache_json(spark, feeds.write_tables())
+    assert set(tally(requests, "uri_request", "response_size", "request_duration")) == expected
+
+    outcomes = tally(number_cast_audit(spark, feeds.write_tables()), "json_key", "outcome", "occurrences")
+    assert {row[1:] for row in outcomes if row[0] == "res_size"} == {row[1:] for row in outcomes if row[0] == "duration"}
+
+
+def test_a_stray_element_changes_no_value_of_its_neighbours(spark, feeds):
+    values = [*random_numbers(30)[3:], "1.0", "1" * 40, "true", '{"a":1,"a":2}', "[1, 2]", r'"\u00e9\"res_size\":1.5"']
+    events = [f'{{"http_ver":{value},"cid":{value},"res_size":{value},"x":1,"x":2}}' for value in values]
+    strays = ["7", "null", '""', "[{}]", json.dumps(events[0]), r'"\u007b}"']
+    for elements in (events, *([*events[:9], stray, *events[9:]] for stray in strays)):
+        feeds.message(NOON, ACCESS_MESSAGES, f" [{','.join(elements)}]")
+    for alone in events:
+        feeds.message(NOON, ACCESS_MESSAGES, alone)
+    copies = tally(queries.normalize_access_json(spark, feeds.write_tables()))
+    assert list(copies.values()) == [len(strays) + 2] * len(events)
+
+
+def test_a_repeated_key_loses_no_event_and_its_last_value_counts(spark, feeds):
+    time = json.dumps(event(NOON))[1:-1]
+    feeds.message(NOON, CACHE_MESSAGES, '{"dl":"first","res_code":{"a":1,"a":2},"dl":7}')
+    feeds.message(NOON, SITE_MESSAGES, f'{{{time},"plugins":{{"0":"a","1":{{"pname":"c","pname":"d"}},"0":"b"}}}}')
+    folder = feeds.write_tables()
+    assert tally(queries.normalize_cache_json(spark, folder), "uri_request", "response_code") == {("7", None): 1}
+    assert tally(queries.flatten_site_plugins(spark, folder), "plugin_key", "pname") == {("0", "b"): 1, ("1", "d"): 1}
+    assert tally(json_key_census(spark, folder).where("json_key = 'dl'"), "value_type") == {"number": 1}
+
+
+def test_a_string_that_looks_like_a_plugin_list_is_none(feeds):
+    feeds.report(NOON, plugins=json.dumps({"0": "seo"}))
+    feeds.report(NOON, plugins=[json.dumps({"0": "seo"}), {"1": '{"pname":"x"}', "2": "1.5", "3": 1.5, "4": "true"}])
+    entries = plugin_entries(site_reports(feeds.tables().read(SITE_MESSAGES)))
+    assert set(tally(entries, "plugin_key", "pname")) == {("1", '{"pname":"x"}'), ("2", "1.5"), ("3", None), ("4", "true")}
+
+
 def damaged_payloads() -> list[str]:
     """Every stretch of a batch, and the batch and one of its events with a character changed."""
     batch = '[{"dl":"a","x":[1,{}]},"",{"res_size":-1.5e1},[{}],{"dl":"b"},{"dl":"c"}]'
