@@ -6,11 +6,13 @@
    copies together with about one comparison per member.
 4. All signatures are then matched, but only between sets that are not yet in one group. So no link that could join two
    groups is missed, and the pairs within a group are never listed.
+5. A signature with many holders is not paired up. Most sets can spare such signatures. Those that cannot, such as the
+   variants of one text that just miss the threshold, are matched by their rarest shingles instead, which is exact too.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from logweir.operators.graphs import connected_components
 from logweir.scratch import Store, materialize_as_table, working_tables
 
 _LEADER_PARTS = 4
+_MAX_HOLDERS_PAIRED = 6
 _TEXT_BYTES_PER_SORT = 2 << 20
 
 # Shingles are counted by a shortened hash, with this many bits more than their number needs. One in 256 then seems
@@ -51,7 +54,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         identity = {"digest": digest, "set_id": F.monotonically_increasing_id()}
         texts = store(sized.where("size > 0").withColumns(identity))
         sets = store(_possible_duplicates(texts, shingle_words, percent, store))
-        members = store(_with_components(texts.drop("text"), _components(sets, PartEnum(percent), store)))
+        members = store(reduce(_merged, _merges(sets, PartEnum(percent), store), _as_singles(texts.drop("text"))))
         totals = F.min("first_id").alias("component_id"), F.sum("rows").alias("component_size")
         grouped = members.join(store(members.groupBy("component").agg(*totals)), "component")
         facts = grouped.select("digest", F.col("size").alias("n_shingles"), "component_id", "component_size")
@@ -120,17 +123,22 @@ def _is_repeated(sorted_keys: np.ndarray) -> np.ndarray:
     return ~(is_first & np.roll(is_first, -1))
 
 
-def _components(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
-    """The ``component`` of each set, as a ``node``, that has a link."""
-    groups = store(connected_components(_links(_leader_pairs(sets, scheme, store), sets, scheme.percent)))
-    pairs = _pairs_across_groups(store(_with_components(sets, groups)), scheme, store)
-    bridges = store(_links(pairs, sets, scheme.percent))
-    return groups if bridges.isEmpty() else connected_components(bridges.union(groups.where("node != component")))
+def _merges(sets: DataFrame, scheme: PartEnum, store: Store) -> list[DataFrame]:
+    """Which ``component`` each ``node`` joins: first for sets, by their leaders, and then for the groups so made."""
+    singles = _as_singles(sets)
+    by_leaders = connected_components(_links(_leader_pairs(sets, scheme, store), singles, scheme.percent))
+    grouped = store(_merged(singles, by_leaders))
+    bridges = _links(_pairs_across_groups(grouped, scheme, store), grouped, scheme.percent)
+    return [by_leaders, connected_components(bridges.distinct())]
 
 
-def _with_components(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    return joined.withColumn("component", F.coalesce("component", "set_id"))
+def _as_singles(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("component", F.col("set_id"))
+
+
+def _merged(sets: DataFrame, merges: DataFrame) -> DataFrame:
+    joined = sets.join(merges.toDF("component", "merged"), "component", "left")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _leader_pairs(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
@@ -143,40 +151,60 @@ def _leader_pairs(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
 
 
 def _pairs_across_groups(sets: DataFrame, scheme: PartEnum, store: Store) -> DataFrame:
-    """Sets of different components that share a signature.
-
-    Each set gives up as many of its commonest signatures as it can spare. All do so in the same order, so two similar
-    sets both keep the rarest one that they share.
-    """
+    """Pairs of sets of different components, among which are all similar ones."""
     carried = ["set_id", "component"]
     signed = map_slices(sets.select("shingles", *carried), scheme.sign, f"{SIGNATURES}, set_id long, component long")
     spread = F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("contested")
     contested = store(signed.groupBy("signature").agg(*spread).where("contested").drop("contested"))
-    commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "signature")
-    ranked = signed.join(contested, "signature").withColumn("rank", F.row_number().over(commonest_first))
-    kept = ranked.where("rank > spare").join(sets.select("set_id", "size", "shared"), "set_id")
-    postings = store(kept.select("signature", "component", "set_id", "size", "shared"))
-
-    others = postings.toDF("signature", "other_component", "other", "other_size", "other_shared")
-    present = store(others.select("signature", "other_component").distinct())
-    facing = postings.withColumnRenamed("set_id", "one").join(present, "signature").where("component < other_component")
-    most_in_common = F.least("shared", "other_shared")
-    return facing.join(others, ["signature", "other_component"]).where(
-        _similar(most_in_common, F.col("size") + F.col("other_size"), scheme.percent)
+    postings, is_crowded = store(signed.join(contested, "signature")), F.col("holders") > _MAX_HOLDERS_PAIRED
+
+    holders = F.sort_array(F.collect_list(F.struct(*carried))).alias("holders")
+    circles = postings.where(~is_crowded).groupBy("signature").agg(holders).select("holders").distinct()
+    paired = circles.withColumn("one", F.explode("holders")).withColumn("other", F.explode("holders"))
+    by_signature = paired.where("one.component < other.component").select("one.set_id", "other.set_id")
+
+    in_crowds = postings.where(is_crowded).groupBy("set_id", "band", "spare").count().where("count > spare")
+    return _pairs_by_rarest_shingle(sets.join(in_crowds, "set_id", "semi"), scheme.percent, store).union(by_signature)
+
+
+def _pairs_by_rarest_shingle(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Pairs of sets of different components, by the positional filter of Xiao et al. (2008).
+
+    Two sets have no more in common than either has from their rarest common shingle on, its ``rest``. That is tested
+    between kinds of holders of a shingle, then between components, and only what passes is unfolded into sets.
+    """
+    entries = sets.select("set_id", "component", "size", F.explode("shingles").alias("shingle"))
+    frequencies = store(entries.groupBy("shingle").count().where("count > 1"))
+    rest = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")).cast("long")
+    ranked = entries.join(frequencies, "shingle").select("shingle", "size", rest.alias("rest"), "component", "set_id")
+    prefixes = store(ranked.where(100 * F.col("rest") >= percent * F.col("size")))
+
+    kind = ["shingle", "other_size", "other_rest"]
+    others = prefixes.toDF(*kind, "other_component", "other")
+    kinds = others.groupBy(kind).agg(F.max("other_component").alias("last_component"))
+    could_link = _similar(F.least("rest", "other_rest"), F.col("size") + F.col("other_size"), percent)
+    return (
+        prefixes.join(kinds, "shingle")
+        .where(could_link & (F.col("component") < F.col("last_component")))
+        .join(others.drop("other").distinct(), kind)
+        .where("component < other_component")
+        .join(others, [*kind, "other_component"])
+        .select(F.col("set_id").alias("one"), "other")
     )
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs of sets ``one`` and ``other`` that are similar."""
-    contents = sets.select("set_id", "size", "shingles")
+    """The components of those pairs of sets ``one`` and ``other`` that are similar, under the same two names."""
+    contents = sets.select("set_id", "component", "size", "shingles")
     both = (
         pairs.select("one", "other")
         .distinct()
-        .join(contents.toDF("one", "size", "shingles"), "one")
-        .join(contents.toDF("other", "other_size", "other_shingles"), "other")
+        .join(contents.withColumnRenamed("set_id", "one"), "one")
+        .join(contents.toDF("other", "other_component", "other_size", "other_shingles"), "other")
     )
     in_common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    return both.where(_similar(in_common, F.col("size") + F.col("other_size"), percent)).select("one", "other")
+    similar = both.where(_similar(in_common, F.col("size") + F.col("other_size"), percent))
+    return similar.select("component", "other_component").toDF("one", "other")
 
 
 def _similar(in_common: Column, summed_sizes: Column, percent: int) -> Column:
