@@ -6,24 +6,23 @@ by the text's length, so abuse counts in full however much harmless text surroun
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import HashIndex, arrow_lists, distinct_within, flat_lists, owners_of
 from logweir.llm.frames import Columns, add_columns, text
 from logweir.llm.ordinal import SparseColumns, fit_ordinal, sigmoid
 from logweir.llm.words import LOWER_AT_PUNCTUATION, Words
-from logweir.scratch import working_tables
+from logweir.scratch import Store, working_tables
 
-# A word is a candidate if it is in this many examples, and their mean grade is this many standard errors off.
 _MIN_EXAMPLES_PER_WORD = 3
-_SCREENING_Z = 3.0
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def gather_examples(
 
     Grade 0 is harmless. At most ``max_examples`` documents are used, chosen by a hash of their id. Copies of one text
     count once, at their rounded mean grade, and of several labels for one id the highest holds. Spark screens all their
-    words for a trend with the grade, and only the counts of the ``max_words`` strongest reach the fit.
+    words for a link with the grade, and only the counts of the ``max_words`` strongest reach the fit.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     present = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -68,7 +67,7 @@ def gather_examples(
     with working_tables(docs.sparkSession) as store:
         texts = docs.select("doc_id", text().alias("text")).join(F.broadcast(store(sample)), "doc_id")
         examples = store(texts.groupBy("text").agg(F.round(F.avg("grade")).cast("int").alias("grade")))
-        vocabulary = _telling_words(examples, max_words)
+        vocabulary = _telling_words(examples, max_words, store)
         count = partial(_count_lists, vocabulary)
         counted = add_columns(examples, count, "words array<int>, counts array<int>", "text")
         table = counted.select(F.xxhash64("text").alias("order"), "grade", "words", "counts").toArrow().sort_by("order")
@@ -120,19 +119,27 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, reject_above: float =
     return add_columns(docs, score, "expected_severity double, grade int, p_toxic double, toxic boolean", text())
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> HashIndex:
-    """The words with the strongest Cochran-Armitage trend, ties by hash."""
-    total, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    if not variance:
+def _telling_words(examples: DataFrame, max_words: int, store: Store) -> HashIndex:
+    """The words whose examples differ most, by likelihood ratio, in how often they are above the lowest grade.
+
+    By Chernoff's bound, chance gives about one of ``n`` words a ratio above ``n``. So that is what a word must reach,
+    which keeps out the rare words that only happen to be in a few wrongly labelled texts. Ties go by hash.
+    """
+    by_grade = dict(examples.groupBy("grade").count().collect())
+    if len(by_grade) < 2:
         return HashIndex(np.zeros(0, np.uint64))
+    lowest_share = by_grade[min(by_grade)] / sum(by_grade.values())
     listed = add_columns(examples, _distinct_words, "words array<long>", "text")
-    excess, holders = F.sum("grade") - F.count("*") * mean, F.count("*")
-    trend = F.abs(F.try_divide(excess, F.sqrt(holders * (1 - holders / total) * variance)))
-    words = listed.select(F.explode("words").alias("word"), "grade").groupBy("word")
-    telling = words.agg(F.round(trend, 6).alias("z"), holders.alias("holders")).where(
-        (F.col("holders") >= _MIN_EXAMPLES_PER_WORD) & (F.col("z") >= _SCREENING_Z)
-    )
-    strongest = telling.orderBy(F.desc("z"), "word").limit(max_words).toArrow()
+    counts = F.count("*").alias("holders"), F.count_if(F.col("grade") == min(by_grade)).alias("lowest")
+    words = listed.select(F.explode("words").alias("word"), "grade").groupBy("word").agg(*counts)
+    tested = store(words.where(F.col("holders") >= _MIN_EXAMPLES_PER_WORD))
+
+    def evidence(seen: Column, usual_share: float) -> Column:
+        return seen * F.log(F.greatest(seen, F.lit(1)) / (F.col("holders") * usual_share))
+
+    log_ratio = evidence(F.col("lowest"), lowest_share) + evidence(F.col("holders") - F.col("lowest"), 1 - lowest_share)
+    telling = tested.where(log_ratio > math.log1p(tested.count()))
+    strongest = telling.orderBy(F.desc(log_ratio), "word").limit(max_words).toArrow()
     return HashIndex(np.sort(strongest["word"].to_numpy().view(np.uint64)))
 
 
