@@ -29,7 +29,12 @@ _DECIMALS = 2
 
 
 def judge_quality(
-    docs: DataFrame, model: KneserNeyModel, min_words: int = 50, max_repeat_percent: int = 50, band_width: float = 4.0
+    docs: DataFrame,
+    model: KneserNeyModel,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    reach_below: float = 4.0,
+    reach_above: float = 2.0,
 ) -> DataFrame:
     """``docs`` with their measures, their ``perplexity``, its band, ``base_failed`` and ``kept``.
 
@@ -38,10 +43,11 @@ def judge_quality(
     ``n_repeat_words``, the words in runs of three that occur twice or more. A document has ``base_failed`` with under
     ``min_words`` words, or if over ``max_repeat_percent`` of them are repeats.
 
-    The other documents of each ``lang`` set its band: ``min_perplexity`` and ``max_perplexity`` lie ``band_width``
-    interquartile ranges outside their quartiles, on a log scale. Unlike fixed percentiles, that rejects nothing of a
-    clean corpus. A document is ``kept`` if it has not failed and lies in the band or on its edge. A null ``lang`` is a
-    language of its own. A null or blank text has measures of 0 and no perplexity, and is not kept.
+    The other documents of each ``lang`` set its band: ``min_perplexity`` and ``max_perplexity`` lie ``reach_below``
+    and ``reach_above`` interquartile ranges outside their quartiles, on a log scale. Unlike fixed percentiles, that
+    spares a clean corpus. The band reaches further down, because a few copies already lower a good text's perplexity.
+    A document is ``kept`` if it has not failed and lies in the band or on its edge. A null ``lang`` is a language of
+    its own. A null or blank text has measures of 0 and no perplexity, and is not kept.
     """
     lang = F.col("lang").cast("string")
     measure = partial(_measure, docs.sparkSession.sparkContext.broadcast(model))
@@ -52,19 +58,22 @@ def judge_quality(
     scores = materialize_as_table(unique.withColumn("base_failed", failed))
 
     # A model has at most 4,096 languages.
-    banded = scores.join(F.broadcast(_bands(scores.where(~F.col("base_failed")), band_width)), "language", "left")
+    bands = F.broadcast(_bands(scores.where(~F.col("base_failed")), reach_below, reach_above))
+    banded = scores.join(bands, "language", "left")
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     verdicts = banded.drop("language").withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(False)))
     return join_back(docs, verdicts, {**document_key(), "lang_hash": F.xxhash64(lang)})
 
 
-def _bands(scores: DataFrame, width: float) -> DataFrame:
+def _bands(scores: DataFrame, below: float, above: float) -> DataFrame:
     histogram = scores.groupBy("language", F.round(F.log("perplexity"), _DECIMALS).alias("level")).count()
     quartiles = histogram.groupBy("language").agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("at"))
     lower, upper = F.col("at")[0], F.col("at")[1]
-    reach = width * (upper - lower) + 10.0**-_DECIMALS
+    spread, rounding = upper - lower, 10.0**-_DECIMALS
     return quartiles.select(
-        "language", F.exp(lower - reach).alias("min_perplexity"), F.exp(upper + reach).alias("max_perplexity")
+        "language",
+        F.exp(lower - below * spread - rounding).alias("min_perplexity"),
+        F.exp(upper + above * spread + rounding).alias("max_perplexity"),
     )
 
 
