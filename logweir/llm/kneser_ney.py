@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from logweir.llm.blocks import BLOCKS, TEXT_BYTES_PER_SET, KeySpace, map_blocks,
 from logweir.llm.frames import Columns, map_slices, text
 from logweir.llm.vocabulary import Vocabulary, count_vocabulary, language_numbers
 from logweir.llm.words import AT_WHITESPACE, Words
+from logweir.operators.columns import union_all
 from logweir.scratch import working_tables
 
 # With this many words and the special tokens, three tokens still fit into one 64-bit number.
@@ -89,16 +91,22 @@ class KneserNeyModel:
         return np.where(words.counts > 0, totals / (words.counts + 1), np.nan)
 
 
-def train_kneser_ney(docs: DataFrame, capacity: int = MAX_CAPACITY, min_count: int = 5) -> KneserNeyModel:
-    """Estimate a model for each ``lang`` from all rows of ``docs``. Each text that has words is one sequence."""
+def train_kneser_ney(
+    docs: DataFrame, capacity: int = MAX_CAPACITY, min_count: int = 5, passes: int = 2
+) -> KneserNeyModel:
+    """Estimate a model for each ``lang`` from all rows of ``docs``. Each text that has words is one sequence.
+
+    Each of ``passes`` over the corpus counts its own part of the trigrams. More need less disk, for the same model.
+    """
     if capacity > MAX_CAPACITY:
         raise ValueError(f"capacity must not exceed {MAX_CAPACITY}")
     vocabulary = count_vocabulary(docs, F.col("lang"), capacity, min_count)
     counter = _Counter(docs.sparkSession.sparkContext.broadcast(vocabulary))
     texts = docs.select(text(), F.col("lang").cast("string"))
     with working_tables(docs.sparkSession) as store:
-        seen = map_slices(texts, counter.trigram_blocks, BLOCKS, TEXT_BYTES_PER_SET)
-        trigrams = store(reduce_shards(seen, counter.merged_trigrams, BLOCKS))
+        readers = (partial(counter.trigram_blocks, part, passes) for part in range(passes))
+        seen = (map_slices(texts, reader, BLOCKS, TEXT_BYTES_PER_SET) for reader in readers)
+        trigrams = union_all(store(reduce_shards(blocks, counter.merged_trigrams, BLOCKS)) for blocks in seen)
         bigrams = map_blocks(trigrams, counter.bigram_blocks, BLOCKS)
         parts = map_blocks(trigrams, counter.trigram_statistics, _STATISTICS).union(
             reduce_shards(bigrams, counter.bigram_statistics, _STATISTICS)
@@ -136,12 +144,13 @@ class _Counter:
         self._trigrams = KeySpace((self._size**3).bit_length(), tokens)
         self._bigrams = KeySpace((self._size**2).bit_length(), tokens // 4)
 
-    def trigram_blocks(self, texts: pa.Array, names: pa.Array) -> Columns:
+    def trigram_blocks(self, part: int, parts: int, texts: pa.Array, names: pa.Array) -> Columns:
         vocabulary = self._vocabulary.value
         languages = language_numbers(names, vocabulary.languages)
         first, second, token, _ = _trigrams(vocabulary, Words(texts, AT_WHITESPACE), languages)
         keys = self._trigrams.spread((first * self._size + second) * self._size + token)
-        return self._trigrams.blocks(*np.unique(keys, return_counts=True))
+        in_part = keys // (2**self._trigrams.bits // parts + 1) == part
+        return self._trigrams.blocks(*np.unique(keys[in_part], return_counts=True))
 
     def merged_trigrams(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
         return self._trigrams.blocks(*sum_by_key(keys, counts))
