@@ -1,6 +1,6 @@
 """The models, ready to run on a folder of feeds or on stored requests.
 
-Their quality is logged, and the default times are examples.
+Their quality is logged, and the default times are examples: the command line asks for them.
 """
 
 from __future__ import annotations
@@ -37,9 +37,10 @@ def account_load_segments(spark: SparkSession, data: Data) -> DataFrame:
     return segments.segment_accounts(requests_in(spark, data, *segments.INPUT_COLUMNS), centres)
 
 
-def plugin_recommendations(spark: SparkSession, data: Data) -> DataFrame:
+def plugin_recommendations(spark: SparkSession, data: Data, clusters: int = recommendations.CLUSTERS) -> DataFrame:
     """Five plugins for each install, and whether one of them is the plugin that was hidden as a test."""
-    return recommendations.suggest_with_one_hidden(installs_in(spark, data, "plugins")).suggestions
+    installs = installs_in(spark, data, "plugins")
+    return recommendations.suggest_with_one_hidden(installs, clusters=int(clusters)).suggestions
 
 
 def url_template_mining(spark: SparkSession, data: Data) -> DataFrame:

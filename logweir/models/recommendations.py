@@ -7,12 +7,11 @@ cluster that it lacks. Neither installs nor plugins are ever compared in pairs,
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +20,7 @@ from logweir.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_HASHED_PLUGINS = 4096
-_MAX_CLUSTERS = 64
+CLUSTERS = 16
 
 
 @dataclass(frozen=True)
@@ -34,15 +32,15 @@ class HeldOutSuggestions:
     baseline_hit_rate: float | None
 
 
-def _with_cluster(installs: DataFrame) -> DataFrame:
-    """Add ``cluster``. More installs support more clusters, and a handful stay together."""
-    clusters = min(math.isqrt(installs.count()) // 2, _MAX_CLUSTERS)
-    if clusters < 2:
+def _with_cluster(installs: DataFrame, clusters: int) -> DataFrame:
+    """Add ``cluster``. Every plugin has a feature of its own."""
+    plugin_count = installs.select(F.explode("plugins")).distinct().count()
+    if not plugin_count:
         return installs.withColumn("cluster", F.lit(0))
     # The cosine distance needs every vector to have a length, also one whose plugins all weigh nothing.
     padded = installs.withColumn("padding", F.lit(0.001))
     stages = [
-        HashingTF(inputCol="plugins", outputCol="owned", numFeatures=_HASHED_PLUGINS, binary=True),
+        CountVectorizer(inputCol="plugins", outputCol="owned", vocabSize=plugin_count, binary=True),
         IDF(inputCol="owned", outputCol="weighted", minDocFreq=3),
         VectorAssembler(inputCols=["weighted", "padding"], outputCol="features"),
         KMeans(k=clusters, seed=1, maxIter=12, initMode="random", distanceMeasure="cosine", predictionCol="cluster"),
@@ -86,13 +84,13 @@ def _cluster_favourites(installs: DataFrame, places: int) -> DataFrame:
     )
 
 
-def suggest_plugins(installs: DataFrame, places: int = 5) -> DataFrame:
+def suggest_plugins(installs: DataFrame, places: int = 5, clusters: int = CLUSTERS) -> DataFrame:
     """For each ``url`` that has ``plugins``: ``places`` others, best first, or as many as there are."""
     owners = materialize(installs.where("size(plugins) > 0").select("url", "plugins"))
-    return _cluster_favourites(_with_cluster(owners), places)
+    return _cluster_favourites(_with_cluster(owners, clusters), places)
 
 
-def suggest_with_one_hidden(installs: DataFrame, places: int = 5) -> HeldOutSuggestions:
+def suggest_with_one_hidden(installs: DataFrame, places: int = 5, clusters: int = CLUSTERS) -> HeldOutSuggestions:
     """Hide one plugin of each install that has three or more, suggest from the rest, and mark ``is_hidden``."""
     owned = F.size("plugins")
     trial = materialize(
@@ -105,7 +103,7 @@ def suggest_with_one_hidden(installs: DataFrame, places: int = 5) -> HeldOutSugg
         judged = suggestions.join(trial.select("url", "hidden"), "url")
         return judged.select("url", "place", "plugin", F.equal_null("plugin", "hidden").alias("is_hidden"))
 
-    suggestions = materialize(marked(suggest_plugins(trial, places)))
+    suggestions = materialize(marked(suggest_plugins(trial, places, clusters)))
     by_popularity = marked(_cluster_favourites(trial.withColumn("cluster", F.lit(0)), places))
     hiding = trial.where("hidden IS NOT NULL").count()
     rates = [rows.where("is_hidden").count() / hiding if hiding else None for rows in (suggestions, by_popularity)]

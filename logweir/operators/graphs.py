@@ -6,19 +6,11 @@ a join are saved too, because only then can adaptive execution split the edges o
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logweir.scratch import materialize, materialize_as_table
-
-# A graph with at most this many links is searched inside one task.
-LINKS_PER_TASK = 200_000
-_ROWS_PER_BATCH = 10_000
+from logweir.operators.columns import union_all
+from logweir.scratch import materialize, materialize_as_table, working_tables
 
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
@@ -86,54 +78,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize_as_table(small_stars.distinct())
 
 
-def link_depths(links: DataFrame, start: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def link_depths(links: DataFrame, start: str) -> DataFrame:
     """Least number of links from ``start`` to each other node that it reaches, in many separate graphs.
 
     ``links`` has distinct rows of ``graph``, ``source`` and ``target``; the result has ``graph``, ``node`` and
-    ``depth``. Graphs are measured first. Small ones are searched whole, one shuffle for all of them however deep
-    they are, and the others level by level across the cluster.
+    ``depth``. All graphs are searched together, level by level. A level stores only its new nodes, and drops the links
+    that lead to them and those of graphs that are finished, so each pass has less to do than the one before.
     """
     leads_on = (F.col("target") != start) & (F.col("target") != F.col("source"))
-    links = materialize(links.where(leads_on).select("graph", "source", "target"))
-    large = materialize_as_table(links.groupBy("graph").count().where(F.col("count") > links_per_task))
-    if large.isEmpty():
-        return _depths_within_tasks(links, start)
-    in_small_graphs = _depths_within_tasks(links.join(large, "graph", "left_anti"), start)
-    return in_small_graphs.unionByName(_depths_level_by_level(links.join(large, "graph", "left_semi"), start))
-
-
-def _depths_within_tasks(links: DataFrame, start: str) -> DataFrame:
-    def search(graph: str, own_links: Iterable[tuple[str, str, str]]) -> Iterator[tuple[str, str, int]]:
-        targets = defaultdict(list)
-        for _, source, target in own_links:
-            targets[source].append(target)
-        seen, queue = {start}, deque([(start, 0)])
-        while queue:
-            node, depth = queue.popleft()
-            for target in targets[node]:
-                if target not in seen:
-                    seen.add(target)
-                    queue.append((target, depth + 1))
-                    yield graph, target, depth + 1
-
-    def search_each_graph(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        found = (row for graph, own_links in groupby(rows, lambda row: row[0]) for row in search(graph, own_links))
-        schema = pa.schema({"graph": pa.string(), "node": pa.string(), "depth": pa.int32()})
-        while some := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema)
-
-    graph_by_graph = links.repartition("graph").sortWithinPartitions("graph")
-    return graph_by_graph.mapInArrow(search_each_graph, "graph string, node string, depth int")
-
-
-def _depths_level_by_level(links: DataFrame, start: str) -> DataFrame:
-    links = materialize_as_table(links.withColumnRenamed("source", "node"))
-    depth = 0
-    reached = links.where(F.col("node") == start).select("graph", "node", F.lit(depth).alias("depth")).distinct()
-    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
-        depth += 1
-        targets = links.join(frontier, ["graph", "node"]).select("graph", "target", F.lit(depth))
-        nearest = reached.union(targets).groupBy("graph", "node").agg(F.min("depth").alias("depth"))
-        reached = materialize_as_table(nearest)
-    return reached.where("depth > 0")
+    with working_tables(links.sparkSession) as store:
+        untried = store(links.where(leads_on).select("graph", "source", "target"))
+        levels, followed = [], untried.where(F.col("source") == start)
+        while True:
+            frontier = materialize_as_table(followed.select("graph", "target").distinct())
+            levels.append(frontier.toDF("graph", "node").withColumn("depth", F.lit(len(levels) + 1)))
+            if frontier.isEmpty():
+                return union_all(levels)
+            unfinished = untried.join(frontier.select("graph").distinct(), "graph", "left_semi")
+            untried = store(unfinished.join(frontier, ["graph", "target"], "left_anti"))
+            followed = untried.join(frontier.toDF("graph", "source"), ["graph", "source"], "left_semi")

@@ -11,29 +11,28 @@ from logweir.scratch import materialize, materialize_as_table
 
 def _frequent(rows: DataFrame, key: str, min_baskets: int) -> DataFrame:
     counted = rows.groupBy(key).agg(F.sum("weight").alias("baskets"))
-    return materialize_as_table(counted.where(F.col("baskets") >= min_baskets))
+    return counted.where(F.col("baskets") >= min_baskets)
 
 
-def _without_rare_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """The distinct baskets that remain, as ``later``, each with the ``weight`` of all that have become equal to it."""
-    distinct = baskets.groupBy("items").agg(F.count("*").alias("weight"))
-    numbered = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()))
-    contents = numbered.select("basket", "weight", F.explode("items").alias("item"))
-    return materialize(
-        contents.join(_frequent(contents, "item", min_baskets), "item")
-        .groupBy("basket", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))).alias("later"))
-        .groupBy("later")
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _extensions(partial_sets: DataFrame) -> DataFrame:
+    """One row per ``item`` that can follow a ``prefix``, with the ``origin`` row and the ``ids`` that they make."""
+    extended = partial_sets.select("origin", "prefix", "weight", F.explode("later").alias("item"))
+    return extended.withColumn("ids", F.array_append("prefix", F.col("item")))
+
 
+def _grown(extensions: DataFrame) -> DataFrame:
+    """Frequent extensions as longer prefixes, equal ones merged.
 
-def _extended(partial_sets: DataFrame) -> DataFrame:
-    """Each set of ``members`` with one more of the ``later`` items of its basket."""
-    return partial_sets.select("*", F.posexplode("later").alias("position", "member")).select(
-        F.array_append("members", F.col("member")).alias("members"),
-        F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
-        "weight",
+    Only an item that extended the shorter prefix frequently can be among the ``later`` ones of a longer prefix.
+    """
+    siblings = extensions.groupBy("origin", "prefix", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    prefix, later = F.array_append("prefix", F.col("item")), F.slice("items", F.col("position") + 2, F.size("items"))
+    return materialize(
+        siblings.select("*", F.posexplode("items").alias("position", "item"))
+        .where(F.col("position") + 1 < F.size("items"))
+        .groupBy(prefix.alias("prefix"), later.alias("later"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("origin", F.monotonically_increasing_id())
     )
 
 
@@ -44,12 +43,20 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int, max_size: int) -> Da
 
     The search goes size by size (Agrawal and Srikant, 1994), because Spark's FP-growth cannot stop at a size: a
     popular basket of 40 items would give it a trillion sets. Rare items are removed and equal baskets merged
-    first, and after that only frequent sets are extended, so the work follows the size of the answer.
+    first. After that items are numbers, each size is stored once, and only frequent sets are extended.
     """
-    empty_sets = _without_rare_items(baskets, min_baskets).withColumn("members", F.slice("later", 1, 0))
-    growing, found = _extended(empty_sets), []
+    distinct = baskets.groupBy("items").agg(F.count("*").alias("weight"))
+    numbered = materialize(distinct.withColumn("origin", F.monotonically_increasing_id()))
+    contents = numbered.select("origin", "weight", F.explode("items").alias("name"))
+    common = _frequent(contents, "name", min_baskets)
+    names = materialize_as_table(common.withColumn("item", F.monotonically_increasing_id()))
+
+    frequent_extensions, found = contents.join(names, "name").withColumn("prefix", F.array().cast("array<long>")), []
     for _ in range(2, max_size + 1):
-        candidates = _extended(growing)
-        found.append(_frequent(candidates, "members", min_baskets))
-        growing = candidates.join(found[-1], "members", "left_semi")
-    return union_all(found)
+        candidates = _extensions(_grown(frequent_extensions))
+        found.append(materialize_as_table(_frequent(candidates, "ids", min_baskets)))
+        frequent_extensions = candidates.join(found[-1], "ids", "left_semi")
+
+    members = names.select("item", F.struct(F.col("name").alias("item"), "baskets").alias("member"))
+    named = union_all(found).withColumn("item", F.explode("ids")).join(members, "item").groupBy("ids", "baskets")
+    return named.agg(F.sort_array(F.collect_list("member")).alias("members")).select("members", "baskets")

@@ -79,6 +79,22 @@ def test_the_forecast_beats_the_mean(requests):
     assert error <= baseline_error
 
 
+def test_the_forecast_clearly_beats_the_mean_for_a_large_fleet(requests):
+    # A fleet that is made up for the test: eight copies of the sample, in each of which every account has its traffic
+    # moved within the working days or within the weekends. The days before and after the split are never mixed.
+    alike = [(18, 19, 20, 21, 24, 25, 26, 27, 28), (22, 23), (29, 30), (31,)]
+    day = F.floor((F.unix_seconds("event_time") - int(FIRST_HOUR.timestamp())) / 86_400) + FIRST_HOUR.day
+    choices = F.coalesce(*(F.when(day.isin(*days), F.lit(list(days))) for days in alike))
+    place = F.pmod(F.hash("copy", "account_id") + F.array_position(choices, day), F.size(choices)).cast("int")
+    moved = F.timestamp_seconds(F.unix_seconds("event_time") + 86_400 * (F.get(choices, place) - day))
+    copies = requests.withColumn("copy", F.explode(F.lit(list(range(8)))))
+    fleet = copies.select("product", moved.alias("event_time"))
+
+    assert fleet.where(F.col("event_time") < FORECAST_SPLIT).count() >= 500_000
+    result = forecast.forecast_requests(fleet, FIRST_HOUR, FORECAST_SPLIT)
+    assert result.error <= 0.8 * result.baseline_error
+
+
 def test_the_future_does_not_reach_the_forecast(spark, awkward_dir, awkward_requests):
     past = awkward_requests.where(F.col("event_time") < FORECAST_SPLIT)
     blind = forecast.forecast_requests(past, FIRST_HOUR, FORECAST_SPLIT).hours

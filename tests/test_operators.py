@@ -123,10 +123,9 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
     assert dict(graphs.connected_components(frame(spark, edges, "one int, other int")).collect()) == expected
 
 
-@pytest.mark.parametrize("links_per_task", [2, graphs.LINKS_PER_TASK])
-def test_depths_are_the_same_within_a_task_and_across_the_cluster(spark, links_per_task):
+def test_a_depth_is_the_shortest_way_within_its_own_graph(spark):
     links = [("large", *link) for link in ("/a", "ab", "bc", "ac", "cd", "d/", "dd", "xy")] + [("small", "/", "d")]
-    found = graphs.link_depths(frame(spark, links, "graph string, source string, target string"), "/", links_per_task)
+    found = graphs.link_depths(frame(spark, links, "graph string, source string, target string"), "/")
     assert tally(found) == Counter([*zip(["large"] * 4, "abcd", (1, 2, 2, 3)), ("small", "d", 1)])
 
 
