@@ -39,6 +39,26 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: str, chunk: Colum
     return resolved.select(*rows.columns, "previous")
 
 
+def with_latest_before(rows: DataFrame, marks: DataFrame, key: str, order: str, chunk: Column, value: str) -> DataFrame:
+    """An as-of join: add the ``value`` of the key's last row in ``marks`` that comes strictly earlier, or null.
+
+    In ``marks``, ``order`` must be unique within a key and ``value`` never null. Each chunk gets one extra, leading row
+    that carries in the last value of the chunks before it.
+    """
+    both = union_all([rows.withColumn("asks", F.lit(True)), marks.select(key, order, value)])
+    chunked = materialize(both.withColumn("chunk", chunk))
+    lasts = chunked.groupBy(key, "chunk").agg(F.max_by(value, F.when(F.isnull("asks"), F.col(order))).alias(value))
+    latest = F.last(value, ignorenulls=True)
+    earlier_chunks = Window.partitionBy(key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(key, "chunk").orderBy(F.asc_nulls_first(order), F.asc_nulls_last("asks"))
+    return (
+        union_all([chunked, lasts.withColumn(value, latest.over(earlier_chunks))])
+        .withColumn(value, latest.over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("asks")
+        .select(*rows.columns, value)
+    )
+
+
 def interval_steps(rows: DataFrame, start: Column, end: Column) -> DataFrame:
     """Each row twice, as a ``step`` of 1 at the ``instant`` ``start`` and of -1 at ``end``.
 
@@ -83,19 +103,21 @@ def _merged_runs(pieces: DataFrame, *scope: str) -> DataFrame:
     )
 
 
-def runs_of_equal(rows: DataFrame, key: str, order: str, chunk: Column, columns: Sequence[str]) -> DataFrame:
+def runs_of_equal(
+    rows: DataFrame, key: str, order: str, chunk: Column, columns: Sequence[str], length: Column | None = None
+) -> DataFrame:
     """One row per longest run of a key's consecutive rows that are equal in ``columns``, nulls included.
 
     A run has its ``run_start`` in the order, its ``run_length`` in rows, and the ``next_start`` of the run after
     it. ``order`` must be unique within a key. Only the runs that touch the edge of a chunk can merge with
-    another, so only they pass through the window over the whole key.
+    another, so only they pass through the window over the whole key. A row may stand for ``length`` rows.
     """
     singles = rows.select(
         key,
         chunk.alias("chunk"),
         F.struct(*columns).alias("run"),
         F.col(order).alias("run_start"),
-        F.lit(1).alias("run_length"),
+        (F.lit(1) if length is None else length).alias("run_length"),
         F.lit(None).cast(rows.schema[order].dataType).alias("next_start"),
     )
     in_chunks = materialize(_merged_runs(singles, key, "chunk"))

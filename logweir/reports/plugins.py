@@ -31,12 +31,16 @@ def daily_adoption(reports: DataFrame) -> DataFrame:
     return shares.where("plugin IS NOT NULL").drop("reports")
 
 
+def listed_sets(reports: DataFrame, *columns: str) -> DataFrame:
+    """Per install and time, the last report that lists plugins at all: its set of ``plugins``, and ``columns``."""
+    listing = reports.where(F.isnotnull("url") & lists_plugins("plugins")).select(*_NEEDED, *columns)
+    return latest_reports(listing, ["url", "event_time"]).withColumn("plugins", plugin_set("plugins"))
+
+
 def changes(reports: DataFrame) -> DataFrame:
     """Plugins added and removed between an install's successive reports that list plugins at all."""
-    listing = reports.where(F.isnotnull("url") & lists_plugins("plugins")).select(*_NEEDED)
-    sets = latest_reports(listing, ["url", "event_time"]).withColumn("plugins", plugin_set("plugins"))
     return (
-        with_previous(sets, ["url"], "event_time", hour_number("event_time"), ["event_time", "plugins"])
+        with_previous(listed_sets(reports), ["url"], "event_time", hour_number("event_time"), ["event_time", "plugins"])
         .where("plugins != previous.plugins")
         .select(
             "url",

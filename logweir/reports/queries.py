@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.inputs import Data, feeds_in, installs_in, requests_in, site_reports_in, warehouse_for
 from logweir.operators.requests import request_records
 from logweir.plans.archive import log_entries
-from logweir.reports import accounts, installs, pages, plugins, security, servers, sketches, traffic, visitors
+from logweir.reports import (
+    accounts,
+    incidents,
+    installs,
+    pages,
+    plugins,
+    security,
+    servers,
+    sketches,
+    traffic,
+    visitors,
+)
 from logweir.sources.feeds import CACHE_MESSAGES
 
 # The columns that decide whether a request is a page view.
@@ -124,7 +135,13 @@ def silent_hosts(spark: SparkSession, data: Data) -> DataFrame:
 
 def login_attack_bursts(spark: SparkSession, data: Data) -> DataFrame:
     """Clients that post to a site's login page many times within minutes."""
-    return security.login_bursts(requests_in(spark, data, *_VIEW, "client_ip"))
+    return security.login_bursts(requests_in(spark, data, *_VIEW, "client_ip")).drop("first_attempt", "last_attempt")
+
+
+def site_takeover_triage(spark: SparkSession, data: Data) -> DataFrame:
+    """Installs hit by password guessing, with the signs of a takeover: a redirected login, new users, new plugins."""
+    bursts = security.login_bursts(requests_in(spark, data, *_VIEW, "client_ip"))
+    return incidents.takeover_signs(bursts, site_reports_in(spark, data, "url", "plugins", "number_users"))
 
 
 def login_attack_rings(spark: SparkSession, data: Data) -> DataFrame:
@@ -147,6 +164,12 @@ def plugin_changes(spark: SparkSession, data: Data) -> DataFrame:
     return plugins.changes(site_reports_in(spark, data, "url", "plugins"))
 
 
+def plugin_change_impact(spark: SparkSession, data: Data) -> DataFrame:
+    """Plugins that break sites: server errors in the day before and the day after each install or removal."""
+    requests = requests_in(spark, data, "uri_request", "response_code")
+    return incidents.change_impact(plugin_changes(spark, data), requests)
+
+
 def frequent_plugin_sets(spark: SparkSession, data: Data) -> DataFrame:
     """Plugin combinations that many installs share, and that are worth testing together."""
     return plugins.frequent_sets(installs_in(spark, data, "plugins"))

@@ -39,6 +39,8 @@ def login_bursts(requests: DataFrame, min_burst: int = 5, within: timedelta = ti
             F.max("running_total").alias("peak_burst"),
             F.min(F.when(F.col("running_total") >= min_burst, F.col("instant"))).alias("first_alert"),
             F.sum("redirects").alias("redirects"),
+            F.min("instant").alias("first_attempt"),
+            shifted(F.max("instant"), -within).alias("last_attempt"),
         )
         .where("first_alert IS NOT NULL")
     )
