@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from logweir.operators.windows import (
     in_own_folder,
     with_served_day,
 )
-from logweir.periods import hours_from, parse_process_time
+from logweir.periods import hours_from, hours_of_days, number_of_hour, parse_process_time
 from logweir.scratch import materialize_as_table
 from logweir.sources import FeedSource
 
@@ -113,9 +114,8 @@ def hour_overlap(records: DataFrame) -> DataFrame:
 
 
 def _hour_rows(spark: SparkSession, hours: Sequence[datetime]) -> DataFrame:
-    """Consecutive hours as rows of ``load_hour`` and ``job_id``."""
-    first = hour_number(F.lit(hours[0])) if hours else F.lit(0)
-    numbered = spark.range(len(hours)).select((first + F.col("id")).alias("load_hour"))
+    """Hours as rows of ``load_hour`` and ``job_id``."""
+    numbered = spark.createDataFrame(pa.table({"load_hour": pa.array(map(number_of_hour, hours), pa.int64())}))
     return numbered.withColumn("job_id", hour_label("load_hour"))
 
 
@@ -135,14 +135,21 @@ def missing_folders(source: FeedSource, start: str | datetime, end: str | dateti
 
 
 def volume_drops(
-    source: FeedSource, start: str | datetime, end: str | datetime, min_share: float = 0.25, min_usual: int = 10
+    source: FeedSource,
+    start: str | datetime | None = None,
+    end: str | datetime | None = None,
+    min_share: float = 0.25,
+    min_usual: int = 10,
 ) -> DataFrame:
     """Per request feed and hour: its requests, the median of that clock hour over the range, and ``is_drop``.
 
     A folder that has arrived only in part fails no load, and shows only here. Hours that usually have fewer
-    than ``min_usual`` requests are too quiet to judge.
+    than ``min_usual`` requests are too quiet to judge. Without a range, every day counts that any folder serves.
     """
-    hours = hours_from(parse_process_time(start), parse_process_time(end))
+    if start is None and end is None:
+        hours = hours_of_days({hour.date() for feed in source.request_feeds for hour in source.hours_served(feed)})
+    else:
+        hours = hours_from(parse_process_time(start), parse_process_time(end))
     records = request_records(source.request_feeds, lambda feed: source.read_present(feed, hours), columns=())
     counts = assign_hours(records, WindowMode.EXACT).groupBy("feed", "load_hour").agg(F.count("*").alias("requests"))
     same_clock_hour, usual = Window.partitionBy("feed", hour_of_day("load_hour")), F.col("usual_requests")

@@ -54,9 +54,7 @@ def missing_feed_folders(
     return filing.missing_folders(feeds_in(spark, data), start, end)
 
 
-def feed_volume_drops(
-    spark: SparkSession, data: Data, start: str = "2014-11-18 00:00 -0700", end: str = "2014-12-02 00:00 -0700"
-) -> DataFrame:
+def feed_volume_drops(spark: SparkSession, data: Data, start: str | None = None, end: str | None = None) -> DataFrame:
     """Each feed's hourly requests beside its usual ones, to spot folders that arrived only in part."""
     return filing.volume_drops(feeds_in(spark, data), start, end)
 

@@ -1,8 +1,13 @@
--- uses: request_events
-WITH grid AS (
-    SELECT range AS own_hour,
+-- uses: request_events, log_entries
+WITH days AS (
+    SELECT try(make_date(year, month, day)) + if(feed = 'iis6_log', 1, 0) AS served FROM log_entries
+    WHERE hour BETWEEN 0 AND 23
+    UNION SELECT try(make_date(year, month, day)) FROM access_messages
+    UNION SELECT try(make_date(year, month, day)) FROM cache_messages
+), grid AS (
+    SELECT served + to_hours(range) AS own_hour,
         unnest(['access_messages', 'cache_messages', 'apache_2gh_log', 'apache_4gh_log', 'iis6_log', 'iis7_log']) AS feed
-    FROM range(TIMESTAMP '2014-11-18 00:00:00', TIMESTAMP '2014-12-02 00:00:00', INTERVAL 1 HOUR)
+    FROM days, range(24) WHERE year(served) BETWEEN 1 AND 9999
 ), counts AS (
     SELECT feed, own_hour, count(*) FILTER (in_own_folder) AS requests
     FROM grid LEFT JOIN request_events USING (feed, own_hour) GROUP BY feed, own_hour

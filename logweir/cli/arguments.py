@@ -21,6 +21,8 @@ Option = Callable[[argparse.ArgumentParser], argparse.Action]
 # What a command has to say about its work, in values that JSON can hold.
 Outcome = dict[str, object]
 
+_WINDOWS = [mode.value for mode in WindowMode]
+
 
 def option(*flags: str, **settings) -> Option:
     """An ``add_argument`` call that any number of commands can use."""
@@ -53,10 +55,10 @@ def pairs_option(flag: str, shape: str, meaning: str) -> Option:
     return option(flag, type=_pair, action="append", default=[], metavar=shape, help=f"{meaning} (repeatable)")
 
 
-def window_option(default: WindowMode) -> Option:
-    """The choice between exact and truncated windows."""
-    modes = [mode.value for mode in WindowMode]
-    return option("--window", choices=modes, default=default.value, help="where a period begins (default: %(default)s)")
+def window_option(for_new_table: WindowMode) -> Option:
+    """The choice between exact and truncated hours, which only a table's first load has."""
+    meaning = f"where an hour begins (default: the table's own rule, or {for_new_table.value} if it has none)"
+    return option("--window", choices=_WINDOWS, help=meaning)
 
 
 def hours_options(required: bool) -> tuple[Option, Option]:
@@ -92,9 +94,10 @@ OUTPUT = (
     option("--format", choices=("parquet", "orc", "json"), default="parquet", help="default: %(default)s"),
 )
 STRICT = option("--strict", action="store_true", help="fail on an unreadable record, before anything is stored")
+GATHER = option("--no-gather", dest="gather", action="store_false", help="skip the shuffle that merges small files")
 INVENTORY_RULES = (
     option("--lag-days", type=int, default=SITE_MESSAGES.lag_days, help="days by which a folder trails the loaded day"),
-    window_option(WindowMode.TRUNCATED),
+    option("--window", choices=_WINDOWS, default="truncated", help="where a day begins (default: %(default)s)"),
     option("--keep-empty", action="store_true", help="keep a row for a report with an empty plugin list"),
 )
 

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 from logweir.cli.arguments import (
     FEEDS,
+    GATHER,
     INVENTORY_RULES,
     OUTPUT,
     STRICT,
@@ -21,9 +22,9 @@ from logweir.cli.arguments import (
 from logweir.operators.windows import WindowMode
 from logweir.periods import format_process_time, hour_job_id
 from logweir.plans import access_logs, incremental, inventory
+from logweir.plans import reprocess as reloading
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE
 from logweir.plans.inventory import SITE_INVENTORY_TABLE
-from logweir.plans.reprocess import carry_out_orders, plan_orders
 from logweir.sinks.cursor import Cursor
 from logweir.sources.tables import read_reload_orders
 
@@ -59,9 +60,9 @@ def load_next_hour(call: Call) -> Outcome:
 def backfill(call: Call) -> Outcome:
     """Load a range of hours, or resume a range that was stopped."""
     options, table = call.options, call.target(ACCESS_LOGS_TABLE)
-    progress = Cursor(call.spark, options.progress)
+    source, progress = call.source(), Cursor(call.spark, options.progress)
     commits = incremental.backfill(
-        call.source(), table, progress, options.end, options.start, options.window, options.days_per_commit
+        source, table, progress, options.end, options.start, options.window, options.days_per_commit, options.gather
     )
     return {"commits": [asdict(report) for report in commits], "next_hour": format_process_time(progress.next_hour())}
 
@@ -76,21 +77,33 @@ def catch_up(call: Call) -> Outcome:
 
 def plan_reprocess(call: Call) -> None:
     """Validate operators' orders and list the hours and folders that they cover, without loading anything."""
-    call.emit(plan_orders(read_reload_orders(call.spark, call.options.orders)))
+    call.emit(reloading.plan_orders(read_reload_orders(call.spark, call.options.orders)))
 
 
 def reprocess(call: Call) -> Outcome:
     """Carry out operators' orders to load hours again."""
     orders = read_reload_orders(call.spark, call.options.orders)
-    reload = carry_out_orders(call.source(), call.target(ACCESS_LOGS_TABLE), orders, call.options.window)
+    reload = reloading.carry_out_orders(call.source(), call.target(ACCESS_LOGS_TABLE), orders, call.options.window)
     if call.options.invalid_orders:
         reload.invalid_orders.write.json(call.options.invalid_orders)
     return {"hours": len(reload.hours), "invalid_orders": reload.invalid_orders.count(), **asdict(reload.report)}
 
 
+def run_orders(call: Call) -> Outcome:
+    """Take each order up to its first failing hour, or on from there, and store how it ended for its requester."""
+    orders, table = read_reload_orders(call.spark, call.options.orders), call.target(ACCESS_LOGS_TABLE)
+    progress, outcomes = (
+        call.warehouse().versioned_table(spec, call.options.table and f"{call.options.table}_{spec.name}")
+        for spec in (reloading.ORDER_PROGRESS_TABLE, reloading.ORDER_OUTCOMES_TABLE)
+    )
+    reloading.run_orders(call.source(), table, orders, progress, outcomes, call.options.window)
+    return dict(outcomes.read().join(orders, "request_id", "left_semi").groupBy("status").count().collect())
+
+
 def rebuild(call: Call) -> Outcome:
     """Replace the whole request table from all folders, with exact hours."""
-    return asdict(access_logs.rebuild(call.source(), call.target(ACCESS_LOGS_TABLE), call.options.strict))
+    options, table = call.options, call.target(ACCESS_LOGS_TABLE)
+    return asdict(access_logs.rebuild(call.source(), table, options.strict, options.gather, options.new_rules))
 
 
 def load_inventory(call: Call) -> Outcome:
@@ -124,17 +137,19 @@ _ENDED_HOURS = (
 )
 _ORDERS = option("--orders", required=True, metavar="PATH", help="Parquet rows of request_id, start_time and end_time")
 _INVALID_ORDERS = option("--invalid-orders", metavar="FOLDER", help="a new folder for the unreadable orders, as JSON")
+_NEW_RULES = option("--new-rules", action="store_true", help="accept another window or feed lag than the table has")
 
 COMMANDS = (
     (create_tables, WAREHOUSE),
     (load_hour, (time_option("--time", "the start of the hour"), *_LOAD, _TRUNCATED, STRICT)),
     (set_cursor, (_CURSOR, time_option("--time", "the next hour to load"))),
     (load_next_hour, (_CURSOR, *_RETRIES, *_LOAD, _TRUNCATED)),
-    (backfill, (*_RESUMABLE_RANGE, *_LOAD, _TRUNCATED)),
+    (backfill, (*_RESUMABLE_RANGE, *_LOAD, _TRUNCATED, GATHER)),
     (catch_up, (*_ENDED_HOURS, *_LOAD, _EXACT)),
     (plan_reprocess, (_ORDERS, *OUTPUT)),
     (reprocess, (_ORDERS, _INVALID_ORDERS, *_LOAD, _TRUNCATED)),
-    (rebuild, (*_LOAD, STRICT)),
+    (run_orders, (_ORDERS, *_LOAD, _TRUNCATED)),
+    (rebuild, (*_LOAD, STRICT, GATHER, _NEW_RULES)),
     (load_inventory, (time_option("--time", "the start of the 24 hours"), *_LOAD, *INVENTORY_RULES, STRICT)),
     (backfill_inventory, (*_LOAD, *INVENTORY_RULES, STRICT)),
 )

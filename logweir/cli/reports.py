@@ -21,8 +21,10 @@ QUERIES = {
 }
 
 
-def _parameters(name: str) -> list[str]:
-    return list(inspect.signature(QUERIES[name]).parameters)[2:]
+def _parameters(name: str) -> dict[str, bool]:
+    """Whether each parameter of a report must be given. A default that is text is a time, and only an example."""
+    own = list(inspect.signature(QUERIES[name]).parameters.values())[2:]
+    return {parameter.name: isinstance(parameter.default, str) for parameter in own}
 
 
 def _inputs(call: Call) -> Inputs:
@@ -38,15 +40,19 @@ def _inputs(call: Call) -> Inputs:
 def list_reports(_call: Call) -> None:
     """Print the name, parameters and purpose of every report."""
     for name, function in QUERIES.items():
-        print(name, *(f"[{parameter}]" for parameter in _parameters(name)), "\n   ", function.__doc__)
+        shown = (parameter if required else f"[{parameter}]" for parameter, required in _parameters(name).items())
+        print(name, *shown, "\n   ", function.__doc__)
 
 
 def report(call: Call) -> None:
     """Run a report, audit or model."""
     name, parameters = call.options.name, dict(call.options.parameter)
-    unknown = sorted(parameters.keys() - _parameters(name))
+    unknown = sorted(parameters.keys() - _parameters(name).keys())
     if unknown:
         raise ValueError(f"{name} has no parameter {unknown[0]}")
+    lacking = [own for own, required in _parameters(name).items() if required and own not in parameters]
+    if lacking:
+        raise ValueError(f"{name} needs --parameter {lacking[0]}=TIME")
     call.emit(QUERIES[name](call.spark, _inputs(call), **parameters))
 
 

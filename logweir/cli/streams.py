@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from logweir.cli.arguments import FEEDS, INVENTORY_RULES, TARGET, WAREHOUSE, Call, option, window_option
+from logweir.cli.arguments import FEEDS, GATHER, INVENTORY_RULES, OUTPUT, TARGET, WAREHOUSE, Call, option, window_option
 from logweir.operators.windows import WindowMode
+from logweir.plans.access_logs import ACCESS_LOGS_TABLE
+from logweir.plans.inventory import SITE_INVENTORY_TABLE
 from logweir.sources import LandedFeeds
 from logweir.streaming import loads, monitors, sessions
 from logweir.streaming.running import StreamRun
@@ -15,7 +17,8 @@ def _landed(call: Call) -> LandedFeeds:
     source = call.source()
     if not isinstance(source, LandedFeeds):
         raise ValueError(f"a stream reads landed folders, and {call.options.feeds} holds tables")
-    return source
+    files_stay = timedelta(days=call.options.files_stay) if call.options.files_stay else None
+    return LandedFeeds(call.spark, source.roots, source.missing_ok, source.request_feeds, files_stay)
 
 
 def _run(call: Call) -> StreamRun:
@@ -23,24 +26,30 @@ def _run(call: Call) -> StreamRun:
 
 
 def stream_access_logs(call: Call) -> None:
-    """Append requests to a folder as their files land."""
-    loads.stream_access_logs(_landed(call), call.options.output, _run(call), call.options.window).awaitTermination()
+    """Append requests to the request table as their files land."""
+    options, table = call.options, call.target(ACCESS_LOGS_TABLE)
+    loads.stream_access_logs(_landed(call), table, _run(call), options.window, gather=options.gather).awaitTermination()
 
 
 def stream_inventory(call: Call) -> None:
-    """Append site inventory rows to a folder as report files land."""
-    rules = call.inventory_rules()
-    loads.stream_site_inventory(_landed(call), call.options.output, _run(call), rules).awaitTermination()
+    """Append rows to the site inventory as report files land."""
+    table = call.target(SITE_INVENTORY_TABLE)
+    loads.stream_site_inventory(_landed(call), table, _run(call), call.inventory_rules()).awaitTermination()
 
 
 def stream_unique_requests(call: Call) -> None:
-    """Append the events of each queue message to a folder once, however often it is delivered."""
-    loads.stream_unique_requests(_landed(call), call.options.output, _run(call)).awaitTermination()
+    """Store the events of each queue message once, however often it is delivered."""
+    loads.stream_unique_requests(_landed(call), call.target(loads.UNIQUE_REQUESTS_TABLE), _run(call)).awaitTermination()
 
 
 def stream_sessions(call: Call) -> None:
-    """Append each finished visit on the cache tier to a folder."""
-    sessions.stream_sessions(_landed(call), call.options.output, _run(call)).awaitTermination()
+    """Keep a row for each visit on the cache tier, finished or open."""
+    sessions.stream_sessions(_landed(call), call.target(sessions.SESSIONS_TABLE), _run(call)).awaitTermination()
+
+
+def open_sessions(call: Call) -> None:
+    """Give the streamed visits that are still going on."""
+    call.emit(sessions.open_sessions(call.warehouse().existing_table(sessions.SESSIONS_TABLE, call.options.table)))
 
 
 def stream_host_windows(call: Call) -> None:
@@ -51,23 +60,23 @@ def stream_host_windows(call: Call) -> None:
 
 def stream_blocklist(call: Call) -> None:
     """Keep the blocklist of password guessers current."""
-    hostile_hours = call.warehouse().table(monitors.HOSTILE_HOURS_TABLE)
-    blocklist = call.warehouse().versioned_table(monitors.BLOCKLIST_TABLE)
-    monitors.stream_blocklist(_landed(call), hostile_hours, blocklist, _run(call)).awaitTermination()
+    login_hours, blocklist = map(call.warehouse().table, (monitors.LOGIN_HOURS_TABLE, monitors.BLOCKLIST_TABLE))
+    monitors.stream_blocklist(_landed(call), login_hours, blocklist, _run(call)).awaitTermination()
 
 
 _STREAM = (
     option("--checkpoint", required=True, metavar="FOLDER", help="the stream's progress and state, on shared storage"),
     option("--every", type=float, metavar="SECONDS", help="keep running, with this pause between batches"),
+    option("--files-stay", type=int, metavar="DAYS", help="the feeds are an inbox whose files expire after so long"),
     *FEEDS,
 )
-_OUTPUT = option("--output", required=True, metavar="FOLDER", help="a folder that no other job writes to")
 
 COMMANDS = (
-    (stream_access_logs, (_OUTPUT, *_STREAM, window_option(WindowMode.EXACT))),
-    (stream_inventory, (_OUTPUT, *_STREAM, *INVENTORY_RULES)),
-    (stream_unique_requests, (_OUTPUT, *_STREAM)),
-    (stream_sessions, (_OUTPUT, *_STREAM)),
+    (stream_access_logs, (*_STREAM, *TARGET, window_option(WindowMode.EXACT), GATHER)),
+    (stream_inventory, (*_STREAM, *TARGET, *INVENTORY_RULES)),
+    (stream_unique_requests, (*_STREAM, *TARGET)),
+    (stream_sessions, (*_STREAM, *TARGET)),
+    (open_sessions, (*TARGET, *OUTPUT)),
     (stream_host_windows, (*_STREAM, *TARGET)),
     (stream_blocklist, (*_STREAM, *WAREHOUSE)),
 )

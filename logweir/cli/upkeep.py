@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from logweir.cli.arguments import (
     DAYS,
     FEEDS,
+    GATHER,
     OUTPUT,
     STRICT,
     TARGET,
@@ -19,9 +22,10 @@ from logweir.cli.arguments import (
 from logweir.operators.site_reports import site_reports
 from logweir.operators.windows import WindowMode
 from logweir.periods import hour_job_id
-from logweir.plans import archive, export, installs, late_requests, maintenance, quarantine, rollup
+from logweir.plans import archive, erasure, export, installs, late_requests, maintenance, migration, quarantine, rollup
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, in_hours
 from logweir.plans.repair import repaired_requests
+from logweir.plans.rules import TableRules
 from logweir.plans.verify import compare_with_feeds, reload_outdated
 from logweir.sinks.table import Table
 from logweir.sources.feeds import SITE_MESSAGES
@@ -38,7 +42,7 @@ def verify(call: Call) -> Outcome:
 
 
 def refresh(call: Call) -> Outcome:
-    """Load again the hours of a range that are stale or missing."""
+    """Load again the hours that are stale or missing."""
     hours = reload_outdated(call.source(), call.target(ACCESS_LOGS_TABLE), call.hours(), call.options.window)
     return {"loaded": [hour_job_id(hour) for hour in hours]}
 
@@ -58,7 +62,7 @@ def quarantine_records(call: Call) -> None:
 
 def archive_logs(call: Call) -> None:
     """Copy the Avro server logs, with all their fields, into a columnar archive."""
-    archive.archive_logs(call.source(), call.target(archive.ARCHIVE_TABLE), call.options.days)
+    archive.archive_logs(call.source(), call.target(archive.ARCHIVE_TABLE), call.options.days, call.options.gather)
 
 
 def dedup_logs(call: Call) -> None:
@@ -81,6 +85,28 @@ def apply_retention(call: Call) -> None:
     maintenance.apply_retention(_stored_requests(call), call.options.expire_before, call.options.mask_before)
 
 
+def show_rules(call: Call) -> Outcome:
+    """Print the window, offset, feed lags, merge horizon and retention cut-offs that the request table keeps."""
+    return asdict(TableRules.of(_stored_requests(call)))
+
+
+def convert_to_exact_hours(call: Call) -> None:
+    """Convert a request table that was filled with truncated windows, without reading the feeds."""
+    migration.convert_to_exact_hours(_stored_requests(call))
+
+
+def erase_accounts(call: Call) -> Outcome:
+    """Erase accounts for good from the request table, and from the daily table and the archive where these exist."""
+    accounts, warehouse = call.spark.read.parquet(call.options.accounts), call.warehouse()
+    others = (maintenance.DAILY_ACCESS_LOGS_TABLE, "account_id"), (archive.ARCHIVE_TABLE, archive.ACCOUNT_FIELD)
+    present = [(warehouse.table(spec), column) for spec, column in others if warehouse.has_table(spec.name)]
+    receipt = {}
+    for table, column in [(_stored_requests(call), "account_id"), *present]:
+        before, changed = table.read_all().count(), erasure.erase_accounts(table, accounts, column)
+        receipt[table.spec.name] = {"partitions": changed, "rows_before": before, "rows_after": table.read().count()}
+    return receipt
+
+
 def refresh_rollup(call: Call) -> None:
     """Summarise traffic and errors per hour, product and host."""
     hours = call.hours()
@@ -104,7 +130,7 @@ def update_installs(call: Call) -> None:
     """Merge site reports into the current state and the version history of each install."""
     reports, warehouse = site_reports(call.source().read_days(SITE_MESSAGES, call.options.days)), call.warehouse()
     installs.upsert_installs(warehouse.versioned_table(installs.CURRENT_INSTALLS_TABLE), reports)
-    history = warehouse.versioned_table(installs.VERSION_HISTORY_TABLE)
+    history = warehouse.table(installs.VERSION_HISTORY_TABLE)
     installs.update_version_history(history, warehouse.table(installs.SIGHTINGS_TABLE), reports)
 
 
@@ -116,6 +142,7 @@ _CUT_OFFS = (
     time_option("--expire-before", "the first hour that is kept"),
     time_option("--mask-before", "the first hour that keeps its client addresses"),
 )
+_ACCOUNTS = option("--accounts", required=True, metavar="PATH", help="Parquet rows with an account_id")
 _DOWNLOAD = (
     option("--account", required=True, help="the account's id"),
     option("--output", required=True, metavar="FOLDER", help="a new folder for the files"),
@@ -123,14 +150,17 @@ _DOWNLOAD = (
 
 COMMANDS = (
     (verify, (*_ANY_HOURS, *FEEDS, *WAREHOUSE, _REQUESTS, _WINDOW)),
-    (refresh, (*hours_options(required=True), *FEEDS, *TARGET, _WINDOW)),
+    (refresh, (*_ANY_HOURS, *FEEDS, *TARGET, _WINDOW)),
     (merge_late, (*_ANY_HOURS, *FEEDS, *TARGET, _LATENESS)),
     (quarantine_records, (DAYS, *FEEDS, *TARGET, STRICT)),
-    (archive_logs, (DAYS, *FEEDS, *TARGET)),
+    (archive_logs, (DAYS, *FEEDS, *TARGET, GATHER)),
     (dedup_logs, (DAYS, *FEEDS, *OUTPUT)),
     (recover_fields, (*_ANY_HOURS, *FEEDS, *OUTPUT)),
     (compact, (DAYS, _REQUESTS, *TARGET)),
     (apply_retention, (*_CUT_OFFS, _REQUESTS, *WAREHOUSE)),
+    (show_rules, (_REQUESTS, *WAREHOUSE)),
+    (convert_to_exact_hours, (_REQUESTS, *WAREHOUSE)),
+    (erase_accounts, (_ACCOUNTS, _REQUESTS, *WAREHOUSE)),
     (refresh_rollup, (*_ANY_HOURS, _REQUESTS, *TARGET)),
     (export_logs, (*_ANY_HOURS, _REQUESTS, *TARGET)),
     (fetch_account_log, (*_DOWNLOAD, *WAREHOUSE)),

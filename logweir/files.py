@@ -38,10 +38,16 @@ class SharedPath:
         """Make this folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
-    def usage(self, child: str = "") -> tuple[int, int]:
-        """The bytes and the number of folders in this folder, or in its subfolder ``child``, counting itself."""
-        summary = self._system.getContentSummary(self._path.suffix(f"/{child}"))
-        return summary.getLength(), summary.getDirectoryCount()
+    def names_in(self, child: str = "") -> list[str]:
+        """The names of what lies in this folder or in its subfolder ``child``; none if there is no such folder."""
+        if not self.exists(child):
+            return []
+        return [status.getPath().getName() for status in self._system.listStatus(self._path.suffix(f"/{child}"))]
+
+    def move_child(self, child: str, folder: SharedPath) -> None:
+        """Move the relative path ``child`` to the same place below another folder of this file system."""
+        if not self._system.rename(self._path.suffix(f"/{child}"), folder._path.suffix(f"/{child}")):
+            raise OSError(f"cannot move {child} from {self.path} to {folder.path}")
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -76,14 +82,16 @@ class SharedPath:
             self._system.delete(self._path, False)
 
     @contextmanager
-    def new_subfolder(self, prefix: str) -> Iterator[str]:
+    def new_subfolder(self, prefix: str, keep_on_error: bool = False) -> Iterator[str]:
         """Make a folder of a new name below this one for the length of a ``with`` block."""
-        name = f"/{prefix}-{uuid.uuid4().hex}"
+        name, keep = f"/{prefix}-{uuid.uuid4().hex}", keep_on_error
         self._system.mkdirs(self._path.suffix(name))
         try:
             yield self.path + name
+            keep = False
         finally:
-            self._system.delete(self._path.suffix(name), True)
+            if not keep:
+                self._system.delete(self._path.suffix(name), True)
 
     def _create_exclusively(self) -> bool:
         if self._is_mounted:

@@ -12,11 +12,11 @@ from logweir.scratch import materialize
 _COPIES_PER_BLOCK = 10_000
 
 
-def join_with_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which null is a key like any other, as it is in a grouping."""
+def join_with_nulls(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null is a key like any other, as it is in a grouping."""
     renamed = {key: f"other_{key}" for key in keys}
     same_keys = [F.equal_null(key, other) for key, other in renamed.items()]
-    return rows.join(others.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
+    return rows.join(others.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def _with_share_of(rows: DataFrame, whole: DataFrame, keys: Sequence[str], amount: str, total_of: str) -> DataFrame:

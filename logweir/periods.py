@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
+from itertools import groupby
 
 from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
@@ -70,6 +71,24 @@ def hours_of_days(days: Iterable[date]) -> list[datetime]:
     return [datetime.combine(day, time(hour), zone) for day in days for hour in range(24)]
 
 
+def runs_of(hours: Iterable[datetime]) -> list[list[datetime]]:
+    """Some whole hours in order, cut wherever one is left out."""
+    numbered = enumerate(sorted(set(hours)))
+    return [[hour for _, hour in run] for _, run in groupby(numbered, lambda pair: number_of_hour(pair[1]) - pair[0])]
+
+
+def stretches_of(hours: Sequence[datetime], days: int) -> list[list[datetime]]:
+    """Ascending hours, cut every so many calendar days from the first, so that no two stretches share a day."""
+    if days < 1:
+        raise ValueError("a stretch needs at least one day")
+    return [list(own) for _, own in groupby(hours, lambda hour: (hour.date() - hours[0].date()).days // days)]
+
+
+def number_of_hour(hour: datetime) -> int:
+    """Whole hours from the midnight of 1970-01-01 to a local time."""
+    return (hour.replace(tzinfo=None) - datetime(1970, 1, 1)) // HOUR
+
+
 def day_job_id(moment: date) -> str:
     """The partition label of a daily load: yyyyMMdd."""
     return f"{moment.year:04}{moment:%m%d}"

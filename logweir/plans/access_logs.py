@@ -1,20 +1,24 @@
 """Loading ``access_logs``: one hour, any set of hours, the hours that are missing, or everything.
 
-Every load replaces the partitions of its hours and touches no others, so it is safe to repeat.
+Every load replaces the partitions of its hours and touches no others, so it is safe to repeat. It obeys the
+table's ``TableRules``, so only the first load into a table needs to be given a ``window``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.requests import request_records
-from logweir.operators.windows import WindowMode, assign_hours, in_hour_window
-from logweir.periods import floor_to_hour, hour_job_id, hours_from, parse_hour_job_id, parse_process_time
+from logweir.operators.windows import WindowMode, in_hour_window
+from logweir.periods import HOUR, floor_to_hour, hour_job_id, hours_from, parse_hour_job_id, parse_process_time, runs_of
 from logweir.plans.loading import LoadReport, run_load
+from logweir.plans.rules import TableRules
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
@@ -29,14 +33,28 @@ ACCESS_LOGS_TABLE = TableSpec(
 )
 
 
-def records_for(source: FeedSource, hours: Collection[datetime] | None) -> DataFrame:
-    """The request records in the folders that the loads of some hours read, or in all folders."""
-    return request_records(source.request_feeds, lambda feed: source.read(feed, hours))
+def records_for(source: FeedSource, hours: Collection[datetime] | None, max_hours_late: int = 0) -> DataFrame:
+    """The request records in all folders, or in those of some hours and in any up to ``max_hours_late`` later."""
+    if hours is None or not max_hours_late:
+        return request_records(source.request_feeds, lambda feed: source.read(feed, hours))
+    for feed in source.request_feeds:
+        source.require_folders(feed, hours)
+    return records_within_reach(source, hours, max_hours_late)
+
+
+def records_within_reach(source: FeedSource, hours: Collection[datetime] | None, max_hours_late: int) -> DataFrame:
+    """Like ``records_for``, from whichever of the folders have arrived."""
+    reach = None if hours is None else {hour + step * HOUR for hour in hours for step in range(max_hours_late + 1)}
+    return request_records(source.request_feeds, lambda feed: source.read_present(feed, reach))
 
 
 def in_hours(hours: Collection[datetime] | None) -> Column:
-    """Whether a row's ``job_id`` is one of some hours. ``None`` stands for all hours."""
-    return F.lit(True) if hours is None else F.col("job_id").isin([hour_job_id(hour) for hour in hours])
+    """Whether a row's ``job_id`` is one of some hours. ``None`` stands for all hours. Long runs become ranges."""
+    if hours is None:
+        return F.lit(True)
+    job_id, runs = F.col("job_id"), runs_of(hours)
+    ranges = (job_id.between(hour_job_id(run[0]), hour_job_id(run[-1])) for run in runs if len(run) >= 24)
+    return reduce(or_, ranges, job_id.isin([hour_job_id(hour) for run in runs if len(run) < 24 for hour in run]))
 
 
 def hours_of(rows: DataFrame) -> list[datetime]:
@@ -48,47 +66,64 @@ def load_hour(
     source: FeedSource,
     table: Table,
     process_time: str | datetime,
-    window: WindowMode = WindowMode.TRUNCATED,
+    window: WindowMode | None = None,
     strict: bool = False,
 ) -> LoadReport:
     """Load the hour from ``process_time``, reading one folder per feed. The plan has no shuffle.
 
     The rows are labelled with the hour that was loaded, which in a truncated window is not always their own.
     """
-    start = parse_process_time(process_time)
+    start, rules = parse_process_time(process_time), TableRules.of(table).settled(source, window)
+    if rules.max_hours_late:
+        return load_hours(source, table, [floor_to_hour(start)], window, strict)
     job_id = hour_job_id(start)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        return records.where("event_time IS NOT NULL").withColumn("job_id", F.lit(job_id))
+        return rules.permitted(table, records.where("event_time IS NOT NULL").withColumn("job_id", F.lit(job_id)))
 
     # The other 23 hours of a day folder go at once. Records without a time stay until they are counted.
-    concerned = F.isnull("event_time") | in_hour_window("event_time", F.lit(start), window)
-    return run_load(table, records_for(source, [start]).where(concerned), rows_of, [job_id], strict)
+    concerned = F.isnull("event_time") | in_hour_window("event_time", F.lit(start), rules.window)
+    records = records_for(source, [start]).where(concerned)
+    rules.save(table)
+    return run_load(table, records, rows_of, [job_id], strict)
 
 
 def load_hours(
     source: FeedSource,
     table: Table,
     hours: Collection[datetime],
-    window: WindowMode = WindowMode.TRUNCATED,
+    window: WindowMode | None = None,
     strict: bool = False,
+    gather: bool = True,
 ) -> LoadReport:
-    """Load whole local hours in one job, with the result of loading each alone. Each folder is read once."""
-    job_ids = {hour_job_id(hour) for hour in hours}
+    """Load whole local hours in one job, with the result of loading each alone. Each folder is read once.
+
+    With ``gather`` the rows of several hours are shuffled into few files. Folders of gigabytes do well without.
+    """
+    job_ids, rules = {hour_job_id(hour) for hour in hours}, TableRules.of(table).settled(source, window)
     if not job_ids:
         return LoadReport(rows_stored=0, unreadable_records=0)
 
     def rows_of(records: DataFrame) -> DataFrame:
-        return assign_hours(records, window).where(in_hours(hours))
+        return rules.rows_for(table, records).where(in_hours(hours))
 
-    gather = len(job_ids) > 1 and not source.has_large_folders(source.request_feeds, hours)
-    return run_load(table, records_for(source, hours), rows_of, job_ids, strict, gather)
+    records = records_for(source, hours, rules.max_hours_late)
+    rules.save(table)
+    return run_load(table, records, rows_of, job_ids, strict, gather and len(job_ids) > 1)
 
 
-def rebuild(source: FeedSource, table: Table, strict: bool = False) -> LoadReport:
-    """Replace the whole table from all folders, with exact hours, so that no request is stored twice."""
-    records, gather = records_for(source, None), not source.has_large_folders(source.request_feeds)
-    return run_load(table, records, lambda timed: assign_hours(timed, WindowMode.EXACT), None, strict, gather)
+def rebuild(
+    source: FeedSource, table: Table, strict: bool = False, gather: bool = True, new_rules: bool = False
+) -> LoadReport:
+    """Replace the whole table from all folders, with exact hours, so that no request is stored twice.
+
+    Only with ``new_rules`` may that change the table's window or the lag of a feed.
+    """
+    kept = TableRules.of(table)
+    rules = (kept.unsettled() if new_rules else kept).settled(source, WindowMode.EXACT)
+    report = run_load(table, records_for(source, None), partial(rules.rows_for, table), None, strict, gather)
+    rules.save(table)
+    return report
 
 
 def ended_hours(start: str | datetime, now: str | datetime) -> list[datetime]:
@@ -101,7 +136,7 @@ def catch_up(
     table: Table,
     start: str | datetime,
     now: str | datetime,
-    window: WindowMode = WindowMode.EXACT,
+    window: WindowMode | None = None,
 ) -> list[datetime]:
     """Load the ended hours that have no committed partition, and return them.
 
@@ -109,5 +144,5 @@ def catch_up(
     """
     committed = table.partitions()
     missing = [hour for hour in ended_hours(start, now) if (hour_job_id(hour),) not in committed]
-    load_hours(source, table, missing, window)
+    load_hours(source, table, missing, TableRules.of(table).settled(source, window, WindowMode.EXACT).window)
     return missing

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logweir.operators.columns import union_all
-from logweir.periods import hours_of_days
+from logweir.plans.erasure import without_erased
 from logweir.schemas import INT, LOG_ENTRY, TEXT
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource
 from logweir.sources.feeds import DAY_LEVELS, HOUR_LEVELS, ServerLogFeed
 
 ENTRY_COLUMNS = ("feed", *LOG_ENTRY.names, *HOUR_LEVELS)
+ACCOUNT_FIELD = "customer_id"
 
 ARCHIVE_TABLE = TableSpec(
     name="server_log_archive",
@@ -45,10 +46,13 @@ def log_entries(source: FeedSource, days: Collection[date] | None = None) -> Dat
     return union_all(source.read_days(feed, days).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
 
 
-def archive_logs(source: FeedSource, table: Table, days: Collection[date] | None = None) -> None:
-    """Copy some days of the server logs, or all, into the archive. Days that have left the source stay archived."""
-    entries, hours = log_entries(source, days), None if days is None else hours_of_days(days)
-    table.overwrite(entries if source.has_large_folders(_server_logs(source), hours) else table.clustered(entries))
+def archive_logs(source: FeedSource, table: Table, days: Collection[date] | None = None, gather: bool = True) -> None:
+    """Copy some days of the server logs, or all, into the archive. Days that have left the source stay archived.
+
+    Erased accounts stay out. With ``gather`` the entries are shuffled into few files.
+    """
+    entries = without_erased(table, log_entries(source, days), ACCOUNT_FIELD)
+    table.overwrite(table.clustered(entries) if gather else entries)
 
 
 def without_copies(entries: DataFrame) -> DataFrame:
@@ -57,11 +61,15 @@ def without_copies(entries: DataFrame) -> DataFrame:
     Only a line that the collector has marked with ``record_uniq`` can be known as a copy: two unmarked equal
     lines may well be two requests. Marks are reused, so all other fields must agree too.
     """
-    # The aggregation sorts by its keys. With the mark first, nearly every comparison ends there.
-    marked = (
-        entries.where("record_uniq IS NOT NULL")
-        .groupBy("record_uniq", "feed", *(name for name in LOG_ENTRY.names if name != "record_uniq"))
-        .agg(F.min(F.struct(*HOUR_LEVELS)).alias("folder"), F.count("*").alias("copies"))
-        .select("feed", *LOG_ENTRY.names, "folder.*", "copies")
+    # Unmarked lines go through the same aggregation, so that the logs are read once. Equal ones are counted per folder
+    # and input block, and unfolded again. Plain numbers as aggregates let Spark hash the groups instead of sorting.
+    is_marked, year, month, day, hour = F.isnotnull("record_uniq"), *map(F.col, HOUR_LEVELS)
+    unmarked_origin = F.when(~is_marked, F.struct(*HOUR_LEVELS, F.spark_partition_id()))
+    folder_order = ((year.cast("bigint") * 1000 + month) * 1000 + day) * 1000 + hour
+    return (
+        entries.withColumn("unmarked_origin", unmarked_origin)
+        .groupBy("feed", *LOG_ENTRY.names, "unmarked_origin")
+        .agg(*(F.min_by(level, folder_order).alias(level) for level in HOUR_LEVELS), F.count("*").alias("lines"))
+        .withColumn("line", F.explode(F.sequence(F.lit(1), F.when(is_marked, 1).otherwise(F.col("lines")))))
+        .select(*ENTRY_COLUMNS, F.when(is_marked, F.col("lines")).otherwise(1).alias("copies"))
     )
-    return marked.unionByName(entries.where("record_uniq IS NULL").withColumn("copies", F.lit(1)))

@@ -11,10 +11,9 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import groupby
 
 from logweir.operators.windows import WindowMode
-from logweir.periods import HOUR, hour_job_id, hours_from, parse_process_time
+from logweir.periods import HOUR, hour_job_id, hours_from, parse_process_time, stretches_of
 from logweir.plans.access_logs import load_hour, load_hours
 from logweir.plans.loading import LoadReport
 from logweir.sinks.cursor import Cursor
@@ -60,7 +59,7 @@ def load_next_hour(
     source: FeedSource,
     table: Table,
     cursor: Cursor,
-    window: WindowMode = WindowMode.TRUNCATED,
+    window: WindowMode | None = None,
     attempts: int = ATTEMPTS,
     pause_seconds: float = PAUSE_SECONDS,
     on_failure: Callable[[HourlyRun], None] | None = None,
@@ -95,8 +94,9 @@ def backfill(
     progress: Cursor,
     end: str | datetime,
     start: str | datetime | None = None,
-    window: WindowMode = WindowMode.TRUNCATED,
+    window: WindowMode | None = None,
     days_per_commit: int = DAYS_PER_COMMIT,
+    gather: bool = True,
 ) -> list[LoadReport]:
     """Load every whole hour from ``start``, floored, that begins before ``end``.
 
@@ -110,10 +110,8 @@ def backfill(
     with progress.held():
         if start is not None:
             progress.save(start)
-        first = progress.next_hour()
         reports = []
-        for _, stretch in groupby(hours_from(first, end), lambda h: (h.date() - first.date()).days // days_per_commit):
-            hours = list(stretch)
-            reports.append(load_hours(source, table, hours, window))
+        for hours in stretches_of(hours_from(progress.next_hour(), end), days_per_commit):
+            reports.append(load_hours(source, table, hours, window, gather=gather))
             progress.save(hours[-1] + HOUR)
         return reports

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from logweir.functions.times import hour_number, local_date
+from logweir.functions.times import day_label, hour_number, local_date
 from logweir.operators.columns import union_all
 from logweir.operators.ordered import runs_of_equal
 from logweir.operators.site_reports import current_installs, latest_reports
 from logweir.schemas import LONG, SITE_REPORT, TEXT, TIME
 from logweir.scratch import materialize
-from logweir.sinks.table import Table, TableSpec
+from logweir.sinks.table import WITHDRAWN, Table, TableSpec
 from logweir.sinks.versioned import VersionedTable
 
 # What the version history follows.
@@ -41,11 +41,15 @@ SIGHTINGS_TABLE = TableSpec(
 
 VERSION_HISTORY_TABLE = TableSpec(
     name="version_history",
-    comment="Periods in which a blog install kept its version, theme and database host",
+    comment="Periods in which a blog install kept its version, theme and database host, by their end",
     schema="url string, valid_from timestamp, valid_to timestamp, version string, theme string, database_host string,"
-    " reports bigint",
+    " reports bigint, last_report timestamp, end_day string",
+    partition_by=("end_day",),
 )
 
+# The ``end_day`` of a period that still lasts. Only such a period has a ``last_report``.
+_OPEN = "open"
+
 
 def upsert_installs(table: VersionedTable, reports: DataFrame) -> None:
     """Merge site reports into the table of current installs.
@@ -62,22 +66,57 @@ def _distinct_sightings(reports: DataFrame) -> DataFrame:
     return latest_reports(sightings, ["url", "event_time"])
 
 
-def version_periods(reports: DataFrame) -> DataFrame:
-    """One row per install and longest run of reports that agree in the ``TRACKED`` values."""
-    runs = runs_of_equal(_distinct_sightings(reports), "url", "event_time", hour_number("event_time"), TRACKED)
+def _periods(stretches: DataFrame, installs: DataFrame) -> DataFrame:
+    """History rows from stretches of so many ``reports`` that begin at an ``event_time``, and each ``last_report``."""
+    runs = runs_of_equal(stretches, "url", "event_time", hour_number("event_time"), TRACKED, F.col("reports"))
     periods = runs.withColumnsRenamed({"run_start": "valid_from", "next_start": "valid_to", "run_length": "reports"})
-    return periods.select("url", "valid_from", "valid_to", *TRACKED, "reports")
+    return periods.join(installs.select("url", "last_report"), "url").withColumns(
+        {
+            "last_report": F.when(F.isnull("valid_to"), F.col("last_report")),
+            "end_day": F.coalesce(day_label(local_date("valid_to")), F.lit(_OPEN)),
+        }
+    )
+
+
+def _unseen(sightings: Table, reports: DataFrame) -> DataFrame:
+    """The sightings of some reports that are not stored, or only from an earlier message."""
+    batch = materialize(_distinct_sightings(reports).withColumn("report_day", local_date("event_time")))
+    stored = sightings.read_partitions(sightings.partitions_of(batch))
+    seen = stored.select("url", "event_time", F.col("message_id").alias("seen_in"))
+    return batch.join(seen, ["url", "event_time"], "left").where("coalesce(message_id > seen_in, true)").drop("seen_in")
 
 
-def update_version_history(history: VersionedTable, sightings: Table, reports: DataFrame) -> None:
-    """Take in site reports, and work out the periods of the installs they mention anew.
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one side has, with the old ones ``WITHDRAWN``."""
+    signed = union_all([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
+    balances = signed.groupBy(*old.columns).agg(F.sum("sign").alias("sign"))
+    return balances.where("sign != 0").withColumn(WITHDRAWN, F.col("sign") < 0)
 
-    A late report can split a period, which cannot be done from the periods alone; hence ``sightings``.
-    Repeated sightings change nothing, so a batch that was interrupted can be run again.
+
+def update_version_history(history: Table, sightings: Table, reports: DataFrame) -> None:
+    """Take in site reports. A period is an install's longest run of reports that agree in the ``TRACKED`` values.
+
+    Reports that follow an install's last one only continue its open period. A late one can split a period, which cannot
+    be done from the periods alone, so that install is worked out anew from ``sightings``. These are stored last: after
+    a stop the batch counts as late, and once it is through, running it again writes nothing.
     """
-    batch = materialize(_distinct_sightings(reports).withColumn("report_day", local_date("event_time")))
-    sightings.append(sightings.clustered(batch))
-    # Stored first, because adaptive execution splits a hot key only where both sides are shuffled for the join.
-    mentioned = materialize(batch.select("url").distinct())
-    corrected = version_periods(sightings.read().join(mentioned, "url", "left_semi"))
-    history.replace(union_all([history.read().join(mentioned, "url", "left_anti"), corrected]))
+    fresh = materialize(_unseen(sightings, reports))
+    if fresh.isEmpty():
+        return
+    lasting = history.read_partitions([(_OPEN,)])
+    installs = materialize(
+        fresh.groupBy("url")
+        .agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest"))
+        .join(lasting.select("url", "last_report"), "url", "left")
+        .withColumn("is_late", F.coalesce(F.col("earliest") <= F.col("last_report"), F.lit(False)))
+        .withColumn("last_report", F.greatest("latest", "last_report"))
+    )
+    continued = lasting.join(installs.where("NOT is_late"), "url", "left_semi")
+    old, singles, late = continued, fresh, installs.where("is_late")
+    if not late.isEmpty():
+        old = continued.union(history.read().join(late, "url", "left_semi"))
+        singles = _distinct_sightings(union_all([fresh, sightings.read().join(late, "url", "left_semi")]))
+
+    stretches = [singles.withColumn("reports", F.lit(1)), continued.withColumnRenamed("valid_from", "event_time")]
+    history.apply(materialize(_differences(old, _periods(union_all(stretches), installs))), ["url", "valid_from"])
+    sightings.upsert(fresh, ["url", "event_time"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.site_reports import inventory_rows, site_records
 from logweir.operators.windows import WindowMode, assign_days, in_day_window, with_served_day
-from logweir.periods import day_job_id, parse_process_time
+from logweir.periods import DAY, day_job_id, parse_process_time
 from logweir.plans.loading import LoadReport, run_load
 from logweir.schemas import SITE_INVENTORY
 from logweir.sinks.table import Table, TableSpec
@@ -27,7 +27,11 @@ SITE_INVENTORY_TABLE = TableSpec(
 
 @dataclass(frozen=True)
 class InventoryRules:
-    """Which reports a day takes. Use the same rules for every load into one table."""
+    """Which reports a day takes. Use the same rules for every load into one table.
+
+    The scan for a day starts in the last hour of the day before. A truncated window takes that hour along, so one
+    folder is enough. An exact window leaves it to its own day, which therefore reads every folder up to its own date.
+    """
 
     # How many days before the loaded day its folder is dated.
     lag_days: int = SITE_MESSAGES.lag_days
@@ -40,9 +44,16 @@ class InventoryRules:
         """The report feed, with this folder lag."""
         return replace(SITE_MESSAGES, lag_days=self.lag_days)
 
+    @property
+    def lags(self) -> list[int]:
+        """How many days before the loaded day each of the folders that it reads is dated."""
+        later = range(self.lag_days) if WindowMode(self.window) is WindowMode.EXACT else ()
+        return [self.lag_days, *later]
+
     def rows_of_every_day(self, records: DataFrame) -> DataFrame:
         """The rows that daily loads at midnight take from site records, whichever days these cover."""
-        return inventory_rows(assign_days(records, self.window), self.keep_empty)
+        by_reading_day = records.withColumn("lag_days", F.explode(F.lit(self.lags)))
+        return inventory_rows(assign_days(by_reading_day, self.window), self.keep_empty)
 
 
 def load_day(
@@ -52,7 +63,7 @@ def load_day(
     rules: InventoryRules = InventoryRules(),
     strict: bool = False,
 ) -> LoadReport:
-    """Load the 24 hours from ``process_time`` under that time's date. It reads one folder and has no shuffle."""
+    """Load the 24 hours from ``process_time`` under that time's date. The plan has no shuffle."""
     start = parse_process_time(process_time)
     job_id = day_job_id(start)
 
@@ -60,7 +71,8 @@ def load_day(
         taken = records.where(in_day_window("event_time", F.lit(start), rules.window))
         return inventory_rows(taken.withColumn("job_id", F.lit(job_id)), rules.keep_empty)
 
-    records = site_records(source.read(rules.feed, [start]), feed=rules.feed)
+    folders = [start + (rules.lag_days - lag) * DAY for lag in rules.lags]
+    records = site_records(source.read(rules.feed, folders), feed=rules.feed)
     return run_load(table, records, rows_of, [job_id], strict)
 
 
@@ -82,4 +94,6 @@ def load_every_day(
     records = site_records(messages, feed=rules.feed)
     # Each landed folder is one day's partition already.
     gather = not isinstance(source, LandedFeeds)
-    return run_load(table, records, rules.rows_of_every_day, _days_served(messages, rules.feed), strict, gather)
+    days = _days_served(messages, rules.feed)
+    is_spared = F.col("job_id").isin({job_id for (job_id,) in table.partitions()}.difference(days))
+    return run_load(table, records, lambda read: rules.rows_of_every_day(read).where(~is_spared), days, strict, gather)

@@ -8,6 +8,7 @@ no record of its own and without rewriting a file.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -15,11 +16,10 @@ from pyspark.sql import functions as F
 
 from logweir.operators.columns import union_all
 from logweir.operators.groups import repeated
-from logweir.operators.requests import request_records
-from logweir.operators.windows import WindowMode, hours_late, in_own_folder, with_candidate_hours
-from logweir.periods import HOUR
-from logweir.plans.access_logs import in_hours
-from logweir.plans.verify import checksum, fingerprint, hours_of
+from logweir.operators.windows import WindowMode, in_own_folder
+from logweir.plans.access_logs import hours_of, in_hours, records_within_reach
+from logweir.plans.rules import TableRules
+from logweir.plans.verify import checksum, fingerprint
 from logweir.schemas import ACCESS_LOGS, REQUEST_COLUMNS
 from logweir.scratch import materialize
 from logweir.sinks.table import Table
@@ -27,30 +27,27 @@ from logweir.sources import FeedSource
 
 MAX_HOURS_LATE = 48
 
+# A retention run that was stopped may have masked only some of the stored addresses.
+_COMPARED = [name for name in REQUEST_COLUMNS if name != "client_ip"]
 
-def _requests_of(source: FeedSource, hours: Collection[datetime] | None, max_hours_late: int) -> DataFrame:
-    """The requests of some hours that are filed on time or up to ``max_hours_late`` late, with ``is_late``."""
-    reach = None if hours is None else {hour + step * HOUR for hour in hours for step in range(max_hours_late + 1)}
-    records = request_records(source.request_feeds, lambda feed: source.read_present(feed, reach))
-    return (
-        with_candidate_hours(records, WindowMode.EXACT)
-        .withColumn("is_late", ~in_own_folder())
-        .where(in_hours(hours) & (~F.col("is_late") | hours_late().between(1, max_hours_late)))
-        .select(*ACCESS_LOGS.names, "is_late")
-    )
+
+def _requests_of(source: FeedSource, table: Table, rules: TableRules, hours: Collection[datetime] | None) -> DataFrame:
+    """The requests that some hours of a table hold under ``rules``, with ``is_late``."""
+    rows = rules.rows_for(table, records_within_reach(source, hours, rules.max_hours_late)).where(in_hours(hours))
+    return rows.select(*ACCESS_LOGS.names, (~in_own_folder()).alias("is_late"))
 
 
 def _less_merged(late: DataFrame, stored: DataFrame, punctual: DataFrame) -> DataFrame:
     """Take off the ``copies`` of late requests that are stored already. Only fingerprints are shuffled for it."""
     merged = (
         union_all([stored.withColumn("sign", F.lit(1)), punctual.withColumn("sign", F.lit(-1))])
-        .groupBy("event_time", fingerprint().alias("fingerprint"))
+        .groupBy("event_time", fingerprint(_COMPARED).alias("fingerprint"))
         .agg(F.sum("sign").alias("merged"))
         .where("merged > 0")
     )
     alike = Window.partitionBy("event_time", "fingerprint").orderBy("client_ip")
     return (
-        late.withColumn("fingerprint", fingerprint())
+        late.withColumn("fingerprint", fingerprint(_COMPARED))
         .join(merged, ["event_time", "fingerprint"], "left")
         .withColumn("copies", F.least("copies", F.sum("copies").over(alike) - F.zeroifnull("merged")))
         .where("copies > 0")
@@ -63,12 +60,15 @@ def merge_late_requests(
     """Append the late requests of some hours, or of all, that a table with exact hours lacks. Return those added.
 
     One pass over the feeds finds the late requests and a checksum of each hour's punctual ones. Rows are
-    compared one by one only in the hours whose stored checksum differs from it. Apply retention afterwards,
-    because the added rows are unmasked and may belong to expired hours.
+    compared one by one only in the hours whose stored checksum differs from it. The greatest ``max_hours_late`` so
+    far becomes a rule of the table, so later loads keep such requests. Added rows obey retention and erasure.
     """
-    totals = (F.count("*").alias("copies"), checksum().alias("checksum"))
+    rules = TableRules.of(table).settled(source, WindowMode.EXACT)
+    rules = replace(rules, max_hours_late=max(rules.max_hours_late, max_hours_late))
+    rules.save(table)
+    totals = (F.count("*").alias("copies"), checksum(_COMPARED).alias("checksum"))
     groups = materialize(
-        _requests_of(source, hours, max_hours_late)
+        _requests_of(source, table, rules, hours)
         .groupBy("job_id", F.when(F.col("is_late"), F.struct(*REQUEST_COLUMNS)).alias("late"))
         .agg(*totals)
     )
@@ -79,7 +79,8 @@ def merge_late_requests(
     stored_totals = stored.groupBy("job_id").agg(*totals)
     altered = hours_of(stored_totals.join(groups.where("late IS NULL"), stored_totals.columns, "left_anti"))
     if altered:
-        late = _less_merged(late, stored.where(in_hours(altered)), _requests_of(source, altered, max_hours_late=0))
+        punctual = _requests_of(source, table, replace(rules, max_hours_late=0), altered)
+        late = _less_merged(late, stored.where(in_hours(altered)), punctual)
 
     added = materialize(repeated(late, "copies").select(*ACCESS_LOGS.names))
     table.append(table.clustered(added))

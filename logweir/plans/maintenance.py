@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from logweir.functions.times import local_date
 from logweir.operators.groups import evenly_sorted
 from logweir.periods import HOUR, hour_job_id, hours_of_days, parse_process_time
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, hours_of, in_hours
+from logweir.plans.rules import TableRules
 from logweir.schemas import ACCESS_LOGS
 from logweir.sinks.table import Table, TableSpec
 
@@ -45,13 +47,16 @@ def compact(hourly: Table, daily: Table, days: Collection[date] | None = None) -
 
     The sort is global, so files cover disjoint ranges of accounts and a lookup skips all but a few. A very
     large account is split by time. The hourly table is only read, so the job can be repeated after a stop.
+    A day that has left the hourly table leaves the daily one too.
     """
     rows = _rows_of_days(hourly, days)
     daily.overwrite(evenly_sorted(rows, "log_day", "account_id", "event_time"))
-
     expected = dict(rows.groupBy("log_day").count().collect())
-    found = dict(daily.read().where(F.col("log_day").isin(list(expected))).groupBy("log_day").count().collect())
-    wrong = sorted(str(day) for day, count in expected.items() if found.get(day) != count)
+    concerned = daily.partitions() if days is None else daily.partitions() & {(str(day),) for day in days}
+    daily.drop_partitions(concerned - {(str(day),) for day in expected})
+
+    found = dict(daily.read_partitions(concerned).groupBy("log_day").count().collect())
+    wrong = sorted({str(day) for day, _ in expected.items() ^ found.items()})
     if wrong:
         raise RowCountMismatchError(f"{daily.name} differs from {hourly.name} on {', '.join(wrong)}")
 
@@ -60,14 +65,23 @@ def apply_retention(table: Table, expire_before: str | datetime, mask_before: st
     """Drop the hours before ``expire_before``, and mask client addresses in the others before ``mask_before``.
 
     A look at the address column alone finds the partitions that still need masking, so a daily run rewrites
-    one day and not all of the ageing history.
+    one day and not all of the ageing history. The cut-offs become rules of the table, which never move back, so they
+    also bind whatever is loaded, merged or streamed later.
     """
-    first_kept = hour_job_id(parse_process_time(expire_before))
-    first_unmasked = hour_job_id(parse_process_time(mask_before))
-    table.drop_partitions({(job_id,) for (job_id,) in table.partitions() if job_id < first_kept})
+    rules = TableRules.of(table)
+    first_kept = max(rules.first_kept, hour_job_id(parse_process_time(expire_before)))
+    first_unmasked = max(rules.first_unmasked, hour_job_id(parse_process_time(mask_before)))
+    replace(rules, first_kept=first_kept, first_unmasked=first_unmasked).save(table)
+    enforce_retention(table)
+
+
+def enforce_retention(table: Table) -> None:
+    """Bring the stored rows into line with the cut-offs that the table has."""
+    rules = TableRules.of(table)
+    table.drop_partitions({(job_id,) for (job_id,) in table.partitions() if job_id < rules.first_kept})
 
     masked = mask_address("client_ip")
-    ageing = table.read().where(F.col("job_id") < first_unmasked)
+    ageing = table.read().where(F.col("job_id") < rules.first_unmasked)
     exposed = hours_of(ageing.where(~F.equal_null("client_ip", masked)))
     if exposed:
         table.overwrite(ageing.where(in_hours(exposed)).withColumn("client_ip", masked))

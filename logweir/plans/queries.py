@@ -51,6 +51,10 @@ def _summary(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _rows_per_hour(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("job_id").agg(F.count("*").alias(name))
+
+
 def access_logs_hourly(
     spark: SparkSession,
     data_dir: str,
@@ -196,11 +200,10 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_misfiled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each hour of a rebuilt table before and after merging in the requests that landed late."""
     table = _rebuilt(spark, data_dir)
-    added = merge_late_requests(open_feeds(spark, data_dir), table)
-    after = table.read_all().groupBy("job_id").agg(F.count("*").alias("rows_after"))
-    counts = after.join(added.groupBy("job_id").agg(F.count("*").alias("rows_added")), "job_id", "left").fillna(0)
-    before = F.col("rows_after") - F.col("rows_added")
-    return counts.select("job_id", before.alias("rows_before"), "rows_added", "rows_after")
+    before = materialize(_rows_per_hour(table.read_all(), "rows_before"))
+    added = _rows_per_hour(merge_late_requests(open_feeds(spark, data_dir), table), "rows_added")
+    after = _rows_per_hour(table.read_all(), "rows_after")
+    return before.join(added, "job_id", "full").join(after, "job_id", "right").fillna(0)
 
 
 def compact_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +261,7 @@ def site_current_upsert(
 def site_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods in which each install kept its version, theme and database host."""
     warehouse = Warehouse.scratch(spark)
-    history = warehouse.versioned_table(installs.VERSION_HISTORY_TABLE)
+    history = warehouse.table(installs.VERSION_HISTORY_TABLE)
     sightings = warehouse.table(installs.SIGHTINGS_TABLE)
     installs.update_version_history(history, sightings, site_reports_in(spark, data_dir, "url", *installs.TRACKED))
-    return history.read()
+    return history.read().drop("last_report", "end_day")

@@ -3,24 +3,48 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions import ColumnOrName
 from logweir.functions.folders import folder_path
-from logweir.functions.times import hour_label, hour_number, parse_process_timestamp, shifted
+from logweir.functions.times import format_local, hour_label, hour_number, hour_start, parse_process_timestamp, shifted
 from logweir.operators.windows import WindowMode
-from logweir.periods import parse_hour_job_id
+from logweir.periods import fleet_zone, number_of_hour, parse_hour_job_id, runs_of, stretches_of
 from logweir.plans.access_logs import load_hours
+from logweir.plans.incremental import DAYS_PER_COMMIT
 from logweir.plans.loading import LoadReport
-from logweir.sinks.table import Table
-from logweir.sources import FeedSource
+from logweir.scratch import materialize
+from logweir.sinks.table import Table, TableSpec
+from logweir.sinks.versioned import VersionedTable
+from logweir.sources import FeedSource, MissingFolderError
 from logweir.sources.feeds import DAY_LEVELS, HOUR_LEVELS, IIS6_LOG
 
 log = logging.getLogger(__name__)
 
+ORDER_PROGRESS_TABLE = TableSpec(
+    name="order_progress",
+    comment="The first numbered hour of each reload order, and the first that it has not committed",
+    schema="request_id bigint, first_hour bigint, next_hour bigint",
+)
+
+ORDER_OUTCOMES_TABLE = TableSpec(
+    name="order_outcomes",
+    comment="How each reload order ended, for its requester",
+    schema="request_id bigint, notify string, status string, hours_ordered bigint, hours_loaded bigint,"
+    " rows_loaded bigint, failed_job_id string, next_process_time string",
+)
+
+# A long order is unfolded in two steps, so that no array holds all of its hours.
+_HOURS_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Reload:
@@ -44,11 +68,16 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     return bounded.withColumn("status", F.when(has_hours, "planned").when(~has_hours, "empty").otherwise("invalid"))
 
 
+def _by_hour(orders: DataFrame, last: Column) -> DataFrame:
+    """Each order once per ``load_hour`` from its first to ``last``, or once with null if there is none."""
+    blocks = F.when(F.col("first_hour") <= last, F.sequence("first_hour", last, F.lit(_HOURS_PER_BLOCK)))
+    hours = F.sequence("block", F.least(F.col("block") + (_HOURS_PER_BLOCK - 1), last))
+    return orders.withColumn("block", F.explode_outer(blocks)).withColumn("load_hour", F.explode_outer(hours))
+
+
 def plan_orders(orders: DataFrame) -> DataFrame:
     """One row per order and hour, with the folders that the hour reads. An order without hours keeps one row."""
-    hours = F.when(F.col("status") == "planned", F.sequence("first_hour", "last_hour"))
-    by_hour = validate_orders(orders).withColumn("load_hour", F.explode_outer(hours))
-    return by_hour.select(
+    return _by_hour(validate_orders(orders), F.col("last_hour")).select(
         "request_id",
         hour_label("load_hour").alias("job_id"),
         "status",
@@ -58,15 +87,126 @@ def plan_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+class _Coverage:
+    """The hours that some ranges cover. It holds one range per distinct start, whatever their lengths."""
+
+    def __init__(self, ranges: DataFrame, first: str, last: ColumnOrName):
+        longest = ranges.groupBy(first).agg(F.max(last).alias("reach")).where(F.col(first) <= F.col("reach"))
+        bounds = sorted(longest.collect())
+        self._firsts = [first for first, _ in bounds]
+        self._reaches = list(accumulate((last for _, last in bounds), max))
+
+    def __call__(self, hour: datetime) -> bool:
+        begun = bisect_right(self._firsts, number_of_hour(hour))
+        return begun > 0 and number_of_hour(hour) <= self._reaches[begun - 1]
+
+    def __len__(self) -> int:
+        next_firsts = [*self._firsts[1:], float("inf")]
+        return sum(min(reach + 1, cut) - first for first, reach, cut in zip(self._firsts, self._reaches, next_firsts))
+
+
+def _hours_by_feed(source: FeedSource, wanted: Callable[[datetime], bool]) -> list[set[datetime]]:
+    return [source.hours_served(feed, wanted) for feed in source.request_feeds]
+
+
+def _worth_loading(table: Table, served: Iterable[set[datetime]], wanted: Callable[[datetime], bool]) -> list[datetime]:
+    """The wanted hours that have a folder to read or a partition to replace."""
+    stored = {parse_hour_job_id(job_id) for (job_id,) in table.partitions()}
+    return sorted(filter(wanted, stored.union(*served)))
+
+
 def carry_out_orders(
-    source: FeedSource, table: Table, orders: DataFrame, window: WindowMode = WindowMode.TRUNCATED
+    source: FeedSource,
+    table: Table,
+    orders: DataFrame,
+    window: WindowMode | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
 ) -> Reload:
-    """Reload every hour that any order covers, once and in one job. Other partitions are not touched."""
-    # One row per distinct hour and two more, however many orders there are.
-    wanted = plan_orders(orders).groupBy("status", "job_id").count().collect()
-    hours = sorted(parse_hour_job_id(row["job_id"]) for row in wanted if row["status"] == "planned")
-    invalid = sum(row["count"] for row in wanted if row["status"] == "invalid")
-    if invalid:
+    """Reload once every hour that any order covers, some days at a time. Other partitions are not touched.
+
+    Hours with neither a folder nor a partition cost nothing, so an order may reach years beyond the data.
+    """
+    validated = validate_orders(orders)
+    ordered = _Coverage(validated, "first_hour", "last_hour")
+    served = _hours_by_feed(source, ordered)
+    if not source.missing_ok and (lacking := len(ordered) - len(set.intersection(*served))):
+        raise MissingFolderError(f"{lacking} of the ordered hours lack a folder")
+    invalid_orders = validated.where("status = 'invalid'").select(*orders.columns)
+    if invalid := invalid_orders.count():
         log.warning("%d orders have a missing or unreadable time and load nothing", invalid)
-    invalid_orders = validate_orders(orders).where("status = 'invalid'").select(*orders.columns)
-    return Reload(hours, load_hours(source, table, hours, window), invalid_orders)
+    hours = _worth_loading(table, served, ordered)
+    loads = [load_hours(source, table, stretch, window) for stretch in stretches_of(hours, days_per_commit)]
+    report = LoadReport(sum(load.rows_stored for load in loads), sum(load.unreadable_records for load in loads))
+    return Reload(hours, report, invalid_orders)
+
+
+def _with_goals(orders: DataFrame, complete: set[datetime]) -> DataFrame:
+    """Add ``goal``: the first hour from ``next_hour`` on that is past the order's end or not ``complete``."""
+    gaps = [(number_of_hour(hour), number_of_hour(run[-1]) + 1) for run in runs_of(complete) for hour in run]
+    columns = [pa.array([pair[place] for pair in gaps], pa.int64()) for place in (0, 1)]
+    next_gaps = orders.sparkSession.createDataFrame(pa.table(columns, ["next_hour", "next_gap"]))
+    goal = F.least("end_hour", F.coalesce("next_gap", "next_hour"))
+    return orders.join(next_gaps, "next_hour", "left").withColumn("goal", goal)
+
+
+def _outcomes(orders: DataFrame, table: Table) -> DataFrame:
+    loaded = _by_hour(orders, F.col("goal") - 1).select("request_id", hour_label("load_hour").alias("job_id")).dropna()
+    stored = table.read_partitions(table.partitions_of(loaded)).groupBy("job_id").count()
+    rows = loaded.join(stored, "job_id").groupBy("request_id").agg(F.sum("count").alias("rows_loaded"))
+    failed, status = F.col("goal") < F.col("end_hour"), F.col("status")
+    clock = format_local(hour_start("goal")).substr(1, len("yyyy-MM-dd HH:mm"))
+    return orders.join(rows, "request_id", "left").select(
+        "request_id",
+        "notify",
+        F.when(failed, "failed").when(status == "planned", "done").otherwise(status).alias("status"),
+        F.zeroifnull(F.col("end_hour") - F.col("first_hour")).alias("hours_ordered"),
+        F.zeroifnull(F.col("goal") - F.col("first_hour")).alias("hours_loaded"),
+        F.zeroifnull("rows_loaded").alias("rows_loaded"),
+        F.when(failed, hour_label("goal")).alias("failed_job_id"),
+        F.concat(clock, F.lit(time(tzinfo=fleet_zone()).strftime(" %z"))).alias("next_process_time"),
+    )
+
+
+def _save_by_order(saved: VersionedTable, rows: DataFrame) -> None:
+    saved.replace(saved.read().join(rows, "request_id", "left_anti").union(rows))
+
+
+def run_orders(
+    source: FeedSource,
+    table: Table,
+    orders: DataFrame,
+    progress: VersionedTable,
+    outcomes: VersionedTable,
+    window: WindowMode | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
+) -> None:
+    """Take each order up to its first hour that lacks a folder, and write a row on how it ended to ``outcomes``.
+
+    An order is ``invalid`` without readable times or anyone to ``notify``, and else ``empty``, ``failed`` or ``done``.
+    Hours that orders share are loaded once. Each order's place is saved in ``progress`` after every commit, so the next
+    run takes up a stopped or failed order there, and leaves a finished one alone.
+    """
+    is_valid = (F.col("status") != "invalid") & (F.coalesce("notify", F.lit("")) != "")
+    bounds = {
+        "status": F.when(is_valid, F.col("status")).otherwise("invalid"),
+        "first_hour": F.when(is_valid, F.col("first_hour")),
+        "end_hour": F.when(is_valid, F.greatest("first_hour", F.col("last_hour") + 1)),
+    }
+    resumed = materialize(
+        validate_orders(orders)
+        .withColumns(bounds)
+        .join(progress.read(), ["request_id", "first_hour"], "left")
+        .withColumn("next_hour", F.least(F.coalesce("next_hour", "first_hour"), "end_hour"))
+    )
+    served = _hours_by_feed(source, _Coverage(resumed, "next_hour", F.col("end_hour") - 1))
+    if source.missing_ok:
+        planned = resumed.withColumn("goal", F.col("end_hour"))
+    else:
+        planned = materialize(_with_goals(resumed, set.intersection(*served)))
+
+    due = _Coverage(planned, "next_hour", F.col("goal") - 1)
+    for stretch in stretches_of(_worth_loading(table, served, due), days_per_commit):
+        load_hours(source, table, stretch, window)
+        reached = F.greatest("next_hour", F.least("goal", F.lit(number_of_hour(stretch[-1]) + 1)))
+        _save_by_order(progress, planned.where("status = 'planned'").select("request_id", "first_hour", reached))
+    _save_by_order(outcomes, materialize(_outcomes(planned, table)))

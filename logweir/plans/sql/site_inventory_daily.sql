@@ -1,2 +1,5 @@
--- uses: site_inventory_every_day
-SELECT * FROM site_inventory_every_day WHERE job_id = '20141120' AND event_time >= TIMESTAMP '2014-11-20 07:00:00'
+-- uses: plugin_elements
+SELECT * EXCLUDE (message_id, folder_date, element_index), '20141120' AS job_id
+FROM plugin_elements
+WHERE folder_date IN (DATE '2014-11-19', DATE '2014-11-20') AND element_index IS NOT NULL
+    AND (event_time - INTERVAL 7 HOUR)::DATE = DATE '2014-11-20'

@@ -2,39 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.columns import union_all
-from logweir.operators.windows import WindowMode, assign_hours
+from logweir.operators.windows import WindowMode
 from logweir.plans.access_logs import hours_of, in_hours, load_hours, records_for
+from logweir.plans.rules import TableRules
 from logweir.schemas import REQUEST_COLUMNS
 from logweir.sinks.table import Table
 from logweir.sources import FeedSource
 
 
-def fingerprint() -> Column:
-    """A hash of a request, without the client address because retention masks that.
-
-    Spark's hash skips nulls, so it also gets a flag for each.
-    """
-    hashed = [name for name in REQUEST_COLUMNS if name != "client_ip"]
-    return F.xxhash64(*hashed, *map(F.isnull, hashed))
+def fingerprint(columns: Sequence[str] = REQUEST_COLUMNS) -> Column:
+    """A hash of a request. Spark's hash skips nulls, so it also gets a flag for each."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
-def checksum() -> Column:
+def checksum(columns: Sequence[str] = REQUEST_COLUMNS) -> Column:
     """An aggregate that is equal for two groups if they hold the same requests equally often, in whatever order."""
-    return F.sum(fingerprint().cast("decimal(28, 0)"))
+    return F.sum(fingerprint(columns).cast("decimal(28, 0)"))
 
 
 def compare_with_feeds(
     source: FeedSource,
     table: Table,
     hours: Collection[datetime] | None = None,
-    window: WindowMode = WindowMode.TRUNCATED,
+    window: WindowMode | None = None,
 ) -> DataFrame:
     """Per hour with rows on either side: ``stored_rows``, the ``feed_rows`` that a load would store now, and ``state``.
 
@@ -42,7 +39,8 @@ def compare_with_feeds(
     if the feeds hold nothing for the hour any more. Only one count and checksum per hour and task are shuffled.
     """
     stored = table.read_all() if hours is None else table.read()
-    expected = assign_hours(records_for(source, hours), window)
+    rules = TableRules.of(table).settled(source, window, filled_by=None)
+    expected = rules.rows_for(table, records_for(source, hours, rules.max_hours_late))
     is_stored, rows = F.col("is_stored"), F.col("row_count")
     sides = (
         union_all([stored.withColumn("is_stored", F.lit(True)), expected.withColumn("is_stored", F.lit(False))])
@@ -64,11 +62,11 @@ def compare_with_feeds(
 
 
 def reload_outdated(
-    source: FeedSource, table: Table, hours: Collection[datetime], window: WindowMode = WindowMode.TRUNCATED
+    source: FeedSource, table: Table, hours: Collection[datetime] | None = None, window: WindowMode | None = None
 ) -> list[datetime]:
-    """Load again those of some hours that are stale or missing, and return them. Orphaned hours are kept.
+    """Load again those hours, of some or all, that are stale or missing, and return them. Orphaned hours are kept.
 
-    A reloaded hour holds just what a load gives, so merge late requests and apply retention afterwards.
+    Both the comparison and the load follow the table's rules, so merged requests stay and addresses stay masked.
     """
     outdated = hours_of(compare_with_feeds(source, table, hours, window).where("state IN ('stale', 'missing')"))
     load_hours(source, table, outdated, window)

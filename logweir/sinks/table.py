@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from logweir.files import SharedPath
+from logweir.operators.groups import join_with_nulls
 from logweir.scratch import materialize
 from logweir.session import SPLIT_HOT_KEYS, many_files_settings, temporary_settings
 from logweir.sinks.ddl import quoted
@@ -18,6 +21,9 @@ from logweir.sinks.ddl import quoted
 # A partition's values as text, in the order of the partition columns.
 Partition = tuple[str, ...]
 
+# The column that marks, among changes to a table, those that only remove a row.
+WITHDRAWN = "withdrawn"
+
 # Files of bounded size. ORC allocates two compression buffers for each of a file's many streams, which at its
 # default size comes to tens of megabytes for every file, however small.
 _FILE_OPTIONS = {"maxRecordsPerFile": "5000000", "orc.compress.size": "32768"}
@@ -62,6 +68,7 @@ class Table:
         self.name = name
         self.spec = spec
         self._fields = spec.fields()
+        self._external_location = location
         self.columns = [column.name for column in self._fields]
         if spark.catalog.tableExists(name):
             self._verify()
@@ -95,6 +102,30 @@ class Table:
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.columns else rows.select(*self.columns)
 
+    @cached_property
+    def location(self) -> str:
+        """The folder of the table's files."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return next(value for name, value, _ in reversed(details) if name == "Location")
+
+    def read_note(self, topic: str) -> dict:
+        """What ``save_note`` last saved under a topic, or nothing."""
+        note = self._note(topic)
+        return json.loads(note.read_text()) if note.exists() else {}
+
+    def save_note(self, topic: str, content: Mapping) -> None:
+        """Keep a little JSON in the table's folder. Unlike a table property, it needs no metastore to last."""
+        self._note(topic).write_text(json.dumps(content, indent=2) + "\n")
+
+    def _note(self, topic: str) -> SharedPath:
+        # Readers of the table skip names that begin with an underscore.
+        return SharedPath(self.spark, f"{self.location}/_{topic}.json")
+
+    def companion(self, spec: TableSpec) -> Table:
+        """A table that serves this one, and lies beside it under both their names."""
+        location = self._external_location and f"{self._external_location}_{spec.name}"
+        return Table(self.spark, f"{self.name}_{spec.name}", spec, location)
+
     def read(self) -> DataFrame:
         """The committed rows. Only the partitions that a query's filter leaves get listed."""
         return self.spark.table(self.name)
@@ -109,7 +140,19 @@ class Table:
     def partitions(self) -> set[Partition]:
         """The committed partitions, from the catalog alone."""
         paths = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(unquote(level.partition("=")[2]) for level in path.split("/")) for (path,) in paths}
+        return {_partition_at(path) for (path,) in paths}
+
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The committed rows of some partitions. No others get listed."""
+        listed = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return self.read().where(F.array_contains(listed, self._partition_values()))
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which some rows fall."""
+        return {tuple(values) for (values,) in rows.select(self._partition_values()).distinct().collect()}
+
+    def _partition_values(self) -> Column:
+        return F.array(*(F.col(name).cast("string") for name in self.spec.partition_by))
 
     def recover_partitions(self) -> None:
         """Enter partitions in the catalog whose files are in place, as after a stop at the very end of a write."""
@@ -136,16 +179,36 @@ class Table:
         """Replace the partitions in which ``rows`` fall, and no others."""
         self._insert(rows, overwrite=True)
 
+    def write_files(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to another folder of the table's file system, in the table's layout, for ``adopt_files``."""
+        writer = self._in_order(rows).write.partitionBy(*self.spec.partition_by).options(**self.spec.file_options())
+        writer.save(folder, self.spec.file_format, "append")
+
+    def adopt_files(self, folder: str) -> None:
+        """Move into the table whatever is still there of the files that ``write_files`` put in a folder."""
+        staged, paths = SharedPath(self.spark, folder), [""]
+        for level in self.spec.partition_by:
+            paths = [f"{path}{name}/" for path in paths for name in staged.names_in(path) if name.startswith(level)]
+        if paths:
+            clauses = " ".join(self._partition_clause(_partition_at(path)) for path in paths)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            own = SharedPath(self.spark, self.location)
+            for file in [path + name for path in paths for name in staged.names_in(path)]:
+                staged.move_child(file, own)
+            self.spark.catalog.refreshTable(self.name)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, in place of any stored ones with the same non-null ``keys``. Only their partitions change."""
-        rows = materialize(rows)
-        touched = rows.select(*self.spec.partition_by).distinct().collect()
-        if touched:
-            stored = self.read()
-            for name, values in zip(self.spec.partition_by, zip(*touched)):
-                stored = stored.where(F.col(name).isin(*set(values)))
-            kept = stored.join(rows, list(keys), "left_anti")
-            self.overwrite(self.clustered(rows.unionByName(kept)))
+        """Insert rows, in place of any stored ones with the same ``keys``. Only their partitions change."""
+        self.apply(materialize(rows).withColumn(WITHDRAWN, F.lit(False)), keys)
+
+    def apply(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows with the ``keys`` of some stored changes, and insert those that are not ``WITHDRAWN``.
+
+        Only the partitions of the changes are looked at. Applying them twice is the same as once.
+        """
+        if touched := self.partitions_of(changes):
+            kept = join_with_nulls(self.read_partitions(touched), changes, keys, "left_anti")
+            self.replace(self.clustered(kept.union(self._in_order(changes.where(~F.col(WITHDRAWN))))), touched)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
         """Make ``rows`` the content of some partitions, or of the whole table. Those that get no rows go."""
@@ -173,3 +236,7 @@ class Table:
     def _partition_clause(self, partition: Partition) -> str:
         values = ", ".join(f"{name} = {quoted(value)}" for name, value in zip(self.spec.partition_by, partition))
         return f"PARTITION ({values})"
+
+
+def _partition_at(path: str) -> Partition:
+    return tuple(unquote(level.partition("=")[2]) for level in path.strip("/").split("/"))

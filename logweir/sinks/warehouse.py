@@ -42,12 +42,16 @@ class Warehouse:
     def existing_table(self, spec: TableSpec, name: str | None = None) -> Table:
         """Like ``table``, for an input. A mistyped name must not pass for an empty table and wipe a job's output."""
         name = name or spec.name
-        folder = self._folder(name)
-        has_files = folder is not None and SharedPath(self.spark, folder).exists()
-        if not has_files and not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if not self.has_table(name):
             raise ValueError(f"there is no table {self.database}.{name}")
         return self.table(spec, name)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a table is in the catalog, or has a folder in the warehouse."""
+        folder = self._folder(name)
+        has_files = folder is not None and SharedPath(self.spark, folder).exists()
+        return has_files or self.spark.catalog.tableExists(f"{self.database}.{name}")
+
     def versioned_table(self, spec: TableSpec, name: str | None = None) -> VersionedTable:
         """The table of a declaration that is replaced as a whole, under its declared name or another."""
         name = name or spec.name

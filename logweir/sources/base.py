@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.periods import fleet_zone
 from logweir.sources.feeds import REQUEST_FEEDS, Feed, Folder, relative_path
 
 
@@ -29,12 +30,17 @@ class FeedSource(ABC):
 
     def read(self, feed: Feed, periods: Collection[datetime] | None = None) -> DataFrame:
         """The whole feed, or only the folders for the periods that start at the given local times."""
-        if periods is not None and not self.missing_ok:
+        if periods is not None:
+            self.require_folders(feed, periods)
+        return self.read_present(feed, periods)
+
+    def require_folders(self, feed: Feed, periods: Collection[datetime]) -> None:
+        """Unless ``missing_ok``, raise ``MissingFolderError`` if the folder for one of some periods has not arrived."""
+        if not self.missing_ok:
             missing = sorted(self.missing_folders(feed, {feed.folder_for(start) for start in periods}))
             if missing:
                 others = f" and {len(missing) - 1} more" if len(missing) > 1 else ""
                 raise MissingFolderError(f"{feed.name} lacks {relative_path(missing[0])}{others}")
-        return self.read_present(feed, periods)
 
     def read_present(self, feed: Feed, periods: Collection[datetime] | None = None) -> DataFrame:
         """Like ``read``, for a job that looks ahead to folders which need not have arrived."""
@@ -46,12 +52,21 @@ class FeedSource(ABC):
         """The whole feed, or whatever is filed under the given dates."""
         if days is None:
             return self._read_all(feed)
-        hours = [(day.year, day.month, day.day, hour) for day in days for hour in range(24)]
-        return self._read_folders(feed, {hour[: len(feed.levels)] for hour in hours})
+        return self._read_folders(feed, {(day.year, day.month, day.day) for day in days})
+
+    def hours_served(self, feed: Feed, wanted: Callable[[datetime], bool] = lambda hour: True) -> set[datetime]:
+        """The wanted local hours for which the feed has a folder. The cost goes by the folders, not by the hours."""
+        zone = fleet_zone()
 
-    def has_large_folders(self, feeds: Iterable[Feed], periods: Collection[datetime] | None = None) -> bool:
-        """Whether rows come grouped by period, in such amounts that they make well-sized files without a shuffle."""
-        return False
+        def wanted_hours(folder: Folder) -> list[datetime]:
+            return [hour for hour in feed.hours_served_by(folder, zone) if wanted(hour)]
+
+        folders = self._folders(feed, lambda day: bool(wanted_hours(day)))
+        return {hour for folder in folders for hour in wanted_hours(folder)}
+
+    @abstractmethod
+    def _folders(self, feed: Feed, wanted_day: Callable[[Folder], bool]) -> list[Folder]:
+        """The folders that the feed has: at least all of the wanted days."""
 
     @abstractmethod
     def missing_folders(self, feed: Feed, folders: Collection[Folder]) -> set[Folder]:

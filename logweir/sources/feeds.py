@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from typing import ClassVar
 
 from pyspark.sql.types import StructField, StructType
@@ -53,6 +53,14 @@ class Feed:
         filed = period_start - timedelta(days=self.lag_days)
         return tuple(getattr(filed, level) for level in self.levels)
 
+    def hours_served_by(self, folder: Folder, zone: timezone) -> list[datetime]:
+        """The local hours whose loads read a folder or one below it; none if it names no real date and hour."""
+        try:
+            start = datetime(*folder, tzinfo=zone) + timedelta(days=self.lag_days)
+        except (ValueError, OverflowError):
+            return []
+        return [start] if len(folder) == len(HOUR_LEVELS) else [start.replace(hour=hour) for hour in range(24)]
+
 
 @dataclass(frozen=True, kw_only=True)
 class MessageFeed(Feed):

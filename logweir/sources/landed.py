@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from datetime import datetime
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -13,16 +14,14 @@ from pyspark.sql.types import StructType
 from logweir.files import SharedPath
 from logweir.session import many_files_settings, temporary_settings
 from logweir.sources.base import FeedSource, MissingFolderError
-from logweir.sources.feeds import ALL_FEEDS, REQUEST_FEEDS, Feed, Folder, merge_full_days, relative_path
+from logweir.sources.feeds import ALL_FEEDS, HOUR_LEVELS, REQUEST_FEEDS, Feed, Folder, merge_full_days, relative_path
 
 # Spark's own Avro source. Its short name "avro" resolves only where the connector jar is deployed as well.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _AVRO_TYPES = {"string": "string", "int": "int", "bigint": "long"}
 # Spark ignores a file that is a week older than the newest it has seen, unless told otherwise.
-_ANY_FILE_AGE = "36500d"
-# A folder of this size keeps several tasks busy on its own, so gathering its rows would not save any files.
-LARGE_FOLDER_BYTES = 2**29
+_ANY_FILE_AGE = timedelta(days=36500)
 
 
 def avro_schema(schema: StructType, record_name: str = "LogEntry") -> str:
@@ -34,6 +33,12 @@ def avro_schema(schema: StructType, record_name: str = "LogEntry") -> str:
     return json.dumps({"type": "record", "name": record_name, "fields": fields})
 
 
+def _subfolders(root: SharedPath, parent: Folder) -> list[Folder]:
+    pattern = f"{HOUR_LEVELS[len(parent)]}=(0|[1-9][0-9]*)"
+    matches = (re.fullmatch(pattern, name) for name in root.names_in(relative_path(parent)))
+    return [(*parent, int(match[1])) for match in matches if match]
+
+
 class LandedFeeds(FeedSource):
     """Reads feed folders by name, so that a load never lists the rest of a feed's history."""
 
@@ -43,9 +48,15 @@ class LandedFeeds(FeedSource):
         roots: str | Mapping[str, str],
         missing_ok: bool = False,
         request_feeds: Sequence[Feed] = REQUEST_FEEDS,
+        files_stay: timedelta | None = None,
     ):
-        """``roots`` maps feed names to folders, or is one folder with a subfolder named after each feed."""
+        """``roots`` maps feed names to folders, or is one folder with a subfolder named after each feed.
+
+        A stream lists its whole root at each batch, and remembers every file. To bound both, give it an inbox whose
+        files expire, and say in ``files_stay`` how long after their landing. The date of their folder does not matter.
+        """
         super().__init__(spark, missing_ok, request_feeds)
+        self.files_stay = files_stay or _ANY_FILE_AGE
         if isinstance(roots, str):
             roots = {feed.name: f"{roots.rstrip('/')}/{feed.name}" for feed in (*ALL_FEEDS, *request_feeds)}
         self.roots = dict(roots)
@@ -57,20 +68,19 @@ class LandedFeeds(FeedSource):
 
     def missing_folders(self, feed: Feed, folders: Collection[Folder]) -> set[Folder]:
         root = SharedPath(self.spark, self._root(feed))
-        return {folder for folder in folders if not root.exists(relative_path(folder))}
+        parents = {folder[:-1] for folder in folders}
+        return set(folders).difference(*(_subfolders(root, parent) for parent in parents))
 
     def present_folders(self, feed: Feed, folders: Collection[Folder]) -> DataFrame:
         present = set(folders) - self.missing_folders(feed, folders)
         return self.spark.createDataFrame([(relative_path(folder),) for folder in present], "folder string")
 
-    def has_large_folders(self, feeds: Iterable[Feed], periods: Collection[datetime] | None = None) -> bool:
-        total_bytes = folder_count = 0
-        for feed in feeds:
-            root = SharedPath(self.spark, self._root(feed))
-            wanted = {()} if periods is None else {feed.folder_for(start) for start in periods}
-            for size, folders in map(root.usage, self._present_paths(feed, wanted)):
-                total_bytes, folder_count = total_bytes + size, folder_count + folders
-        return total_bytes > folder_count * LARGE_FOLDER_BYTES
+    def _folders(self, feed: Feed, wanted_day: Callable[[Folder], bool]) -> list[Folder]:
+        root, folders = SharedPath(self.spark, self._root(feed)), [()]
+        for level in feed.levels:
+            parents = filter(wanted_day, folders) if level == "hour" else folders
+            folders = [folder for parent in parents for folder in _subfolders(root, parent)]
+        return folders
 
     def _present_paths(self, feed: Feed, folders: Collection[Folder]) -> list[str]:
         wanted = merge_full_days(folders)
@@ -94,7 +104,7 @@ class LandedFeeds(FeedSource):
 
     def stream(self, feed: Feed, max_files: int | None = None) -> DataFrame:
         """The feed as a stream of the files that land under its root, however late, ``max_files`` to a batch."""
-        reader = self._declare(self.spark.readStream, feed).option("maxFileAge", _ANY_FILE_AGE)
+        reader = self._declare(self.spark.readStream, feed).option("maxFileAge", f"{self.files_stay.days + 1}d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.load(self._root(feed))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_
 
@@ -36,6 +36,9 @@ class FeedTables(FeedSource):
         present = self._read_around(feed, folders).select(*feed.levels).distinct()
         return present.select(path_of({level: level for level in feed.levels}).alias("folder"))
 
+    def _folders(self, feed: Feed, wanted_day: Callable[[Folder], bool]) -> list[Folder]:
+        return [tuple(folder) for folder in self._read_all(feed).select(*feed.levels).dropna().distinct().collect()]
+
     def _read_all(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.schema).parquet(f"{self.data_dir}/{feed.name}.parquet")
 

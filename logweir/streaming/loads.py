@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logweir.functions.times import local_date
+from logweir.operators.columns import union_all
 from logweir.operators.requests import request_records
 from logweir.operators.site_reports import site_records
-from logweir.operators.windows import WindowMode, assign_hours
+from logweir.operators.windows import WindowMode
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE
-from logweir.plans.inventory import SITE_INVENTORY_TABLE, InventoryRules
+from logweir.plans.erasure import enforce_erasure
+from logweir.plans.inventory import InventoryRules
+from logweir.plans.maintenance import enforce_retention
+from logweir.plans.rules import TableRules
 from logweir.schemas import INT, LONG, REQUEST, TEXT
-from logweir.sinks.table import TableSpec
+from logweir.scratch import materialize
+from logweir.sinks.table import Table, TableSpec
 from logweir.sources import LandedFeeds
-from logweir.sources.feeds import Feed, MessageFeed
-from logweir.streaming.running import DEFAULT_LATENESS, NO_CLEANUP_BATCHES, StreamRun, append_to, interval
+from logweir.sources.feeds import MessageFeed
+from logweir.streaming.running import StreamRun, append_once
 
 UNIQUE_REQUESTS_TABLE = TableSpec(
     name="unique_requests",
@@ -37,63 +42,70 @@ UNIQUE_REQUESTS_TABLE = TableSpec(
     options=ACCESS_LOGS_TABLE.options,
 )
 
-# A stream without state commits a backlog this many files of a feed at a time, so that a stop loses little work.
+# A backlog is committed this many files of a feed at a time, so that a stop loses little work.
 MAX_FILES_PER_BATCH = 20_000
 
-# The number of tasks among which the deliveries of one message are first spread.
-_LANES = 64
+_EVENT_KEY = ["feed", "message_id", "element_index"]
 
 
 def stream_access_logs(
     source: LandedFeeds,
-    target: str,
+    table: Table,
     run: StreamRun,
-    window: WindowMode = WindowMode.EXACT,
+    window: WindowMode | None = None,
     max_files: int = MAX_FILES_PER_BATCH,
+    gather: bool = True,
 ) -> StreamingQuery:
-    """Append requests to ``target``, partitioned by ``job_id``, as their files land.
+    """Append requests to ``table`` as their files land, however late. A new table gets exact hours by default.
 
-    The stream has no state and no watermark, so a file counts however late it comes.
+    Each batch obeys the table's rules as they are then, so retention and erasure bind later arrivals too. With
+    ``gather`` a batch is shuffled into few files.
     """
-    rows = assign_hours(request_records(source.request_feeds, lambda feed: source.stream(feed, max_files)), window)
-    if not source.has_large_folders(source.request_feeds):
-        rows = rows.hint("rebalance", "job_id")
-    return run.start(source.spark, append_to(rows, target, ACCESS_LOGS_TABLE))
+
+    def current_rules() -> TableRules:
+        return TableRules.of(table).settled(source, window, WindowMode.EXACT, filled_by="a stream")
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        rows = current_rules().rows_for(table, records)
+        if append_once(table, table.clustered(rows) if gather else rows, batch_id):
+            # Files that were staged before a stop may have missed a change of the rules.
+            enforce_retention(table)
+            enforce_erasure(table)
+
+    current_rules().save(table)
+    return run.start(request_records(source.request_feeds, lambda feed: source.stream(feed, max_files)), store, table)
 
 
 def stream_site_inventory(
     source: LandedFeeds,
-    target: str,
+    table: Table,
     run: StreamRun,
     rules: InventoryRules = InventoryRules(),
     max_files: int = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append inventory rows to ``target``, partitioned by ``job_id``, as report files land."""
+    """Append inventory rows to ``table`` as report files land."""
     rows = rules.rows_of_every_day(site_records(source.stream(rules.feed, max_files), feed=rules.feed))
-    return run.start(source.spark, append_to(rows, target, SITE_INVENTORY_TABLE))
+    return run.start(rows, partial(append_once, table), table)
 
 
 def stream_unique_requests(
-    source: LandedFeeds, target: str, run: StreamRun, lateness: timedelta = DEFAULT_LATENESS
+    source: LandedFeeds, table: Table, run: StreamRun, max_files: int = MAX_FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Append the events of each queue message to ``target`` once, however often it is delivered.
+    """Append the events of each queue message to ``table`` once, however often and however late it is delivered.
 
-    A message id is remembered until both queues have moved on by ``lateness``, and a message older than that is
-    dropped. Copies are first merged per block of the file they came in, so that a storm of redeliveries does
-    not meet in one task.
+    All deliveries of a message have the same time of receipt. So a batch is checked only against the stored ids of its
+    own days and its own stretch of each queue, and a batch that is replayed finds itself there.
     """
 
-    def first_deliveries(feed: Feed) -> DataFrame:
-        lane = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.file_block_start"), _LANES)
-        return (
-            source.stream(feed)
-            .withColumn("lane", lane)
-            .withWatermark("received_at", interval(lateness))
-            .dropDuplicates(["message_id", "received_at", "lane"])
-            .dropDuplicates(["message_id", "received_at"])
-        )
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        events = materialize(batch.dropDuplicates(_EVENT_KEY))
+        if days := table.partitions_of(events):
+            stretches = events.groupBy("feed").agg(F.min("message_id"), F.max("message_id")).collect()
+            near = ((F.col("feed") == feed) & F.col("message_id").between(*ids) for feed, *ids in stretches)
+            stored = union_all(table.read_partitions(days).where(in_stretch) for in_stretch in near)
+            table.append(table.clustered(events.join(stored, _EVENT_KEY, "left_anti")))
 
     feeds = [feed for feed in source.request_feeds if isinstance(feed, MessageFeed)]
-    events = request_records(feeds, first_deliveries).where("event_time IS NOT NULL")
+    events = request_records(feeds, lambda feed: source.stream(feed, max_files)).where("event_time IS NOT NULL")
     rows = events.fillna({"element_index": 0}).withColumn("received_day", local_date("received_at"))
-    return run.start(source.spark, append_to(rows, target, UNIQUE_REQUESTS_TABLE), NO_CLEANUP_BATCHES)
+    return run.start(rows.select(*table.columns), store, table)

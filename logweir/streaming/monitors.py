@@ -1,114 +1,120 @@
 """Live views of the fleet: error rates per host, and a blocklist of password guessers.
 
-Both keep counts in the stream's state and store the new totals of each batch by key. A batch that is replayed
-after a stop stores the same totals again, so nothing is counted twice.
+Each batch is summed up by itself, and added to the stored totals of the keys that it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions import http
-from logweir.functions.times import local_date, shifted
+from logweir.functions.times import hour_label, hour_number, hour_start, shifted
 from logweir.operators.requests import filed_requests
 from logweir.periods import DAY, HOUR, MINUTE
-from logweir.sinks.table import Table, TableSpec
-from logweir.sinks.versioned import VersionedTable
+from logweir.scratch import materialize
+from logweir.sinks.table import WITHDRAWN, Table, TableSpec
 from logweir.sources import LandedFeeds
-from logweir.streaming.running import DEFAULT_LATENESS, NO_CLEANUP_BATCHES, StreamRun, clock_window, interval
+from logweir.streaming.running import StreamRun, change_once, clock_window
 
 HOST_WINDOWS_TABLE = TableSpec(
     name="host_windows",
-    comment="Requests and server errors per host in sliding windows",
+    comment="Requests and server errors per host in sliding windows, by the hour in which they start",
     schema="hostname string, window_start timestamp, requests bigint, server_errors bigint, error_rate double,"
-    " log_day date",
-    partition_by=("log_day",),
+    " log_hour string",
+    partition_by=("log_hour",),
 )
 
-HOSTILE_HOURS_TABLE = TableSpec(
-    name="hostile_hours",
-    comment="Hours in which a client made many login attempts",
-    schema="client_ip string, hour_start timestamp, attempts bigint, log_day date",
-    partition_by=("log_day",),
+LOGIN_HOURS_TABLE = TableSpec(
+    name="login_hours",
+    comment="Login attempts per client and hour",
+    schema="client_ip string, hour_start timestamp, attempts bigint, log_hour string",
+    partition_by=("log_hour",),
 )
 
 BLOCKLIST_TABLE = TableSpec(
     name="login_blocklist",
     comment="Clients that guess passwords, and until when they are blocked",
-    schema="client_ip string, first_hostile timestamp, hostile_hours bigint, attempts bigint, blocked_until timestamp",
+    schema="client_ip string, first_hostile timestamp, hostile_hours bigint, attempts bigint, blocked_until timestamp,"
+    " shard int",
+    partition_by=("shard",),
 )
 
+_BLOCKLIST_SHARDS = 64
 
-def _requests(source: LandedFeeds, lateness: timedelta, *columns: str) -> DataFrame:
-    """Only requests in their own folder reach the watermark, so a wrong clock cannot push it ahead."""
-    return filed_requests(source.request_feeds, source.stream, *columns).withWatermark("event_time", interval(lateness))
+
+def _new_totals(table: Table, gains: DataFrame, keys: Sequence[str], **merges: Callable[[str], Column]) -> DataFrame:
+    """The rows of ``gains``, each merged with the stored row of the same ``keys``."""
+    stored = table.read_partitions(table.partitions_of(gains)).join(gains, list(keys), "left_semi")
+    both = stored.select(*gains.columns).union(gains).groupBy(*keys, *table.spec.partition_by)
+    return both.agg(*(merge(name).alias(name) for name, merge in merges.items())).withColumn(WITHDRAWN, F.lit(False))
 
 
 def stream_host_windows(
-    source: LandedFeeds,
-    table: Table,
-    run: StreamRun,
-    length: timedelta = 10 * MINUTE,
-    slide: timedelta = 5 * MINUTE,
-    lateness: timedelta = DEFAULT_LATENESS,
+    source: LandedFeeds, table: Table, run: StreamRun, length: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE
 ) -> StreamingQuery:
     """Keep each host's requests and error rate per sliding window current in ``table``, open windows included."""
-    windows = (
-        _requests(source, lateness, "hostname", "response_code")
-        .where("hostname IS NOT NULL")
-        .groupBy("hostname", clock_window(length, slide))
-        .agg(F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("server_errors"))
-        .select(
-            "hostname",
-            F.col("window.start").alias("window_start"),
-            "requests",
-            "server_errors",
-            (F.col("server_errors") / F.col("requests")).alias("error_rate"),
-            local_date("window.start").alias("log_day"),
+    keys, error_rate = ["hostname", "window_start"], F.col("server_errors") / F.col("requests")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        gains = materialize(
+            batch.groupBy("hostname", clock_window(length, slide)["start"].alias("window_start"))
+            .agg(F.count("*").alias("requests"), F.count_if(http.is_server_error()).alias("server_errors"))
+            .withColumn("log_hour", hour_label(hour_number("window_start")))
         )
-    )
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, ["hostname", "window_start"])
+        def totals() -> DataFrame:
+            summed = _new_totals(table, gains, keys, requests=F.sum, server_errors=F.sum)
+            return summed.withColumn("error_rate", error_rate)
 
-    return run.start(source.spark, windows.writeStream.outputMode("update").foreachBatch(store), NO_CLEANUP_BATCHES)
+        if not gains.isEmpty():
+            change_once(table, keys, batch_id, totals)
 
+    requests = filed_requests(source.request_feeds, source.stream, "hostname", "response_code")
+    return run.start(requests.where("hostname IS NOT NULL"), store, table)
 
-def blocklist_entries(hostile_hours: DataFrame, block_for: timedelta = DAY) -> DataFrame:
-    """One entry per client with a hostile hour. The block runs from the end of the latest one."""
-    return hostile_hours.groupBy("client_ip").agg(
-        F.min("hour_start").alias("first_hostile"),
-        F.count("*").alias("hostile_hours"),
-        F.sum("attempts").alias("attempts"),
-        shifted(F.max("hour_start"), HOUR + block_for).alias("blocked_until"),
+
+def _blocklist_gains(hours: DataFrame, min_attempts: int, block_for: timedelta) -> DataFrame:
+    """What hours that have ``gained`` attempts add to their clients' entries. A block runs from an hour's end."""
+    was_hostile = F.col("attempts") - F.col("gained") >= min_attempts
+    return (
+        hours.where(F.col("attempts") >= min_attempts)
+        .groupBy("client_ip", (F.crc32("client_ip") % _BLOCKLIST_SHARDS).cast("int").alias("shard"))
+        .agg(
+            F.min("hour_start").alias("first_hostile"),
+            F.count_if(~was_hostile).alias("hostile_hours"),
+            F.sum(F.when(was_hostile, F.col("gained")).otherwise(F.col("attempts"))).alias("attempts"),
+            shifted(F.max("hour_start"), HOUR + block_for).alias("blocked_until"),
+        )
     )
 
 
 def stream_blocklist(
     source: LandedFeeds,
-    hostile_hours: Table,
-    blocklist: VersionedTable,
+    login_hours: Table,
+    blocklist: Table,
     run: StreamRun,
     min_attempts: int = 10,
-    lateness: timedelta = DEFAULT_LATENESS,
+    block_for: timedelta = DAY,
 ) -> StreamingQuery:
     """Keep ``blocklist`` current with the clients that try ``min_attempts`` logins in an hour, on any sites."""
-    hours = (
-        _requests(source, lateness, "client_ip", "method", "uri_request")
-        .where(http.is_login_attempt())
-        .groupBy("client_ip", clock_window(HOUR, HOUR))
-        .agg(F.count("*").alias("attempts"))
-        .where(F.col("attempts") >= min_attempts)
-        .select("client_ip", F.col("window.start").alias("hour_start"), "attempts")
-        .withColumn("log_day", local_date("hour_start"))
-    )
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        hostile_hours.upsert(changed, ["client_ip", "hour_start"])
-        blocklist.replace(blocklist_entries(hostile_hours.read()))
-
-    return run.start(source.spark, hours.writeStream.outputMode("update").foreachBatch(store), NO_CLEANUP_BATCHES)
+    keys, hour = ["client_ip", "hour_start"], hour_number("event_time")
+    merges = {"first_hostile": F.min, "hostile_hours": F.sum, "attempts": F.sum, "blocked_until": F.max}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        by_hour = batch.groupBy("client_ip", hour_start(hour).alias("hour_start"), hour_label(hour).alias("log_hour"))
+        gains = materialize(by_hour.agg(F.count("*").alias("attempts")))
+        if gains.isEmpty():
+            return
+        totals = change_once(login_hours, keys, batch_id, lambda: _new_totals(login_hours, gains, keys, attempts=F.sum))
+        hours = totals.join(gains.select(*keys, F.col("attempts").alias("gained")), keys)
+        news = materialize(_blocklist_gains(hours, min_attempts, block_for))
+        if not news.isEmpty():
+            change_once(blocklist, keys[:1], batch_id, lambda: _new_totals(blocklist, news, keys[:1], **merges))
+
+    requests = filed_requests(source.request_feeds, source.stream, "client_ip", "method", "uri_request")
+    return run.start(requests.where(http.is_login_attempt()), store, login_hours, blocklist)

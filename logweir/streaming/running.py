@@ -1,58 +1,95 @@
-"""Starting a stream from its checkpoint, and reading what a stream has stored."""
+"""Running a stream into catalog tables, so that each batch takes effect exactly once.
+
+The streams keep no state of Spark's, and so need no watermark: their state is the tables themselves. A row counts
+however late it comes, and a batch reads and writes only the partitions in which its rows fall.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from logweir.files import SharedPath
 from logweir.functions.times import millis, offset_millis
+from logweir.schemas import LONG
 from logweir.session import many_files_settings, temporary_settings
-from logweir.sinks.table import TableSpec
-
-log = logging.getLogger(__name__)
-
-# A day folder fills in any order, so an event can trail the newest one by a whole day. One hour is slack.
-DEFAULT_LATENESS = timedelta(hours=25)
-
-# Where expired state gives no output, it can wait for the next batch instead of costing one of its own.
-NO_CLEANUP_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from logweir.sinks.table import WITHDRAWN, Table, TableSpec
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """How a stream runs. Its ``checkpoint`` folder, on shared storage, holds its progress and state."""
+    """How a stream runs. Its ``checkpoint`` folder, on shared storage, holds its progress."""
 
     checkpoint: str
     # The pause between batches. Without one, the stream takes the files that have landed and stops.
     every: timedelta | None = None
 
-    def start(
-        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
-        """Start a stream where it last stopped. One that only takes the files that have landed is also awaited.
+    def start(self, rows: DataFrame, store: Callable[[DataFrame, int], object], *tables: Table) -> StreamingQuery:
+        """Hand each new batch of ``rows``, with its number, to ``store``, which writes ``tables``.
 
-        The stream keeps ``settings``; the session does not.
+        A stream that only takes the files that have landed is also awaited.
         """
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        with temporary_settings(spark, {**many_files_settings(spark), **(settings or {})}):
+        for table in tables:
+            self._claim(table)
+        writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", self.checkpoint)
+        with temporary_settings(rows.sparkSession, many_files_settings(rows.sparkSession)):
             if self.every:
                 return writer.trigger(processingTime=interval(self.every)).start()
             stream = writer.trigger(availableNow=True).start()
             stream.awaitTermination()
-        if dropped := rows_dropped_as_late(stream):
-            log.warning("the stream at %s dropped at least %d rows for coming too late", self.checkpoint, dropped)
         return stream
 
+    def _claim(self, table: Table) -> None:
+        """A stream with a new checkpoint would take every file again, so a table accepts only its first one."""
+        checkpoint, owner = SharedPath(table.spark, self.checkpoint), table.read_note("stream").get("checkpoint")
+        if owner is None:
+            if table.partitions():
+                raise ValueError(f"{table.name} holds rows already, which a new stream would store again")
+            checkpoint.make_folder()
+            table.save_note("stream", {"checkpoint": checkpoint.qualified()})
+        elif owner == checkpoint.qualified() and checkpoint.exists():
+            table.recover_partitions()
+        else:
+            raise ValueError(f"{table.name} can only be continued from the checkpoint that was at {owner}")
 
-def rows_dropped_as_late(stream: StreamingQuery) -> int:
-    """How many rows, or merged groups of rows, a stream's recent batches found behind its watermark."""
-    return sum(state.numRowsDroppedByWatermark for batch in stream.recentProgress for state in batch.stateOperators)
+
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> bool:
+    """Append a batch's rows, and tell whether this only finished an attempt that had been stopped.
+
+    The files are written aside, noted as complete, and moved in. A replay moves those that are left.
+    """
+    staged = table.read_note("staged")
+    if staged.get("batch_id") == batch_id:
+        table.adopt_files(staged["folder"])
+        return True
+    with SharedPath(table.spark, table.location).new_subfolder("_batch", keep_on_error=True) as folder:
+        table.write_files(rows, folder)
+        table.save_note("staged", {"batch_id": batch_id, "folder": folder})
+        table.adopt_files(folder)
+    return False
+
+
+def change_once(table: Table, keys: Sequence[str], batch_id: int, changes: Callable[[], DataFrame]) -> DataFrame:
+    """Apply a batch's ``changes``, as ``Table.apply`` takes them, and return them.
+
+    They may be computed from the table, such as new totals from old ones. So they are first saved in a journal, from
+    which a replay applies the same ones again.
+    """
+    fields = [*table.spec.fields(), StructField(WITHDRAWN, BooleanType()), StructField("batch_id", LONG)]
+    comment = "The changes of a stream's last batch"
+    spec = TableSpec(name="journal", comment=comment, schema=StructType(fields), partition_by=("batch_id",))
+    journal, entry = table.companion(spec), (str(batch_id),)
+    if entry not in journal.partitions():
+        journal.replace(changes().withColumn("batch_id", F.lit(batch_id)))
+    saved = journal.read_partitions([entry]).drop("batch_id")
+    table.apply(saved, keys)
+    return saved
 
 
 def interval(length: timedelta) -> str:
@@ -64,17 +101,3 @@ def clock_window(length: timedelta, slide: timedelta) -> Column:
     """Windows of ``event_time`` that start at multiples of ``slide`` on the local clock."""
     alignment = timedelta(milliseconds=-offset_millis() % millis(slide))
     return F.window("event_time", interval(length), interval(slide), interval(alignment))
-
-
-def append_to(rows: DataFrame, target: str, spec: TableSpec) -> DataStreamWriter:
-    """A writer that appends the declared columns to a folder exactly once.
-
-    The folder's own log says which files are committed, so it must belong to this stream alone.
-    """
-    writer = rows.select(*(column.name for column in spec.fields())).writeStream
-    return writer.format(spec.file_format).partitionBy(*spec.partition_by).options(path=target, **spec.file_options())
-
-
-def read_target(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
-    """The committed rows of a stream's folder. The schema keeps a label such as ``job_id`` from becoming a number."""
-    return spark.read.schema(spec.schema).format(spec.file_format).load(target)

@@ -3,65 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.files import SharedPath
 from logweir.functions import http
-from logweir.functions.times import local_date
+from logweir.functions.times import hour_label, hour_number, millis, millis_between, shifted
+from logweir.operators.columns import union_all
+from logweir.operators.groups import join_with_nulls
 from logweir.operators.requests import filed_requests
-from logweir.operators.sessions import SESSION_GAP, VISITOR, visitor_requests
-from logweir.sinks.table import TableSpec
+from logweir.operators.sessions import SESSION_GAP, VISITOR, summarize_sessions, visitor_requests
+from logweir.scratch import materialize
+from logweir.sinks.table import WITHDRAWN, Table, TableSpec
 from logweir.sources import LandedFeeds
 from logweir.sources.feeds import CACHE_MESSAGES, Feed
-from logweir.streaming.running import DEFAULT_LATENESS, StreamRun, append_to, interval, read_target
+from logweir.streaming.running import StreamRun, change_once
 
-FINISHED_SESSIONS_TABLE = TableSpec(
-    name="finished_sessions",
-    comment="Visits that no further request can extend, by the day on which they ended",
+SESSIONS_TABLE = TableSpec(
+    name="sessions",
+    comment="Visits, finished or open, by the hour of their last request so far",
     schema="site string, client_ip string, user_agent string, session_start timestamp, session_end timestamp,"
-    " requests bigint, total_bytes bigint, end_day date",
-    partition_by=("end_day",),
+    " requests bigint, total_bytes bigint, end_hour string",
+    partition_by=("end_hour",),
 )
 
-# In the stream's state, Spark names a running aggregate after its function.
-_STATE_COLUMNS = {"min": "session_start", "max": "session_end", "count": "requests", "sum": "total_bytes"}
 
-# Each task merges its own requests into sessions first, so a very busy visitor sends few rows to the shuffle.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+def _session_changes(table: Table, fresh: DataFrame) -> DataFrame:
+    """The sessions that a batch's own make with the stored ones near them, and the withdrawal of those."""
+    first_hour = fresh.select(hour_label(hour_number(shifted(F.min("session_start"), -SESSION_GAP)))).first()[0]
+    stored = join_with_nulls(table.read().where(F.col("end_hour") >= first_hour), fresh, VISITOR, "left_semi")
+    place = F.struct("session_start", "end_hour", F.lit(True).alias(WITHDRAWN))
+    in_order = Window.partitionBy(*VISITOR).orderBy("session_start", "end_hour")
+    latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        union_all([stored, fresh])
+        .withColumn("pause", millis_between("session_start", latest_end))
+        .withColumn("session_number", F.count_if(F.col("pause") > millis(SESSION_GAP)).over(in_order))
+        .groupBy(*VISITOR, "session_number")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("requests").alias("requests"),
+            F.sum("total_bytes").alias("total_bytes"),
+            F.collect_list(F.when(F.isnotnull("end_hour"), place)).alias("absorbed"),
+            F.bool_or(F.isnull("end_hour")).alias("has_grown"),
+        )
+        .where("has_grown")
+        .withColumn("end_hour", hour_label(hour_number("session_end")))
+    )
+    places = F.array_append("absorbed", place.withField(WITHDRAWN, F.lit(False)))
+    return merged.select(*VISITOR, "session_end", "requests", "total_bytes", F.inline(places))
 
 
 def stream_sessions(
-    source: LandedFeeds,
-    target: str,
-    run: StreamRun,
-    feeds: Sequence[Feed] = (CACHE_MESSAGES,),
-    lateness: timedelta = DEFAULT_LATENESS,
+    source: LandedFeeds, table: Table, run: StreamRun, feeds: Sequence[Feed] = (CACHE_MESSAGES,)
 ) -> StreamingQuery:
-    """Append each session to ``target`` once, when no request within ``lateness`` can extend it any more."""
+    """Keep one row per session in ``table``. A request extends or bridges stored sessions however late it comes."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        measures = {"requests": (F.sum, F.lit(1)), "total_bytes": (F.sum, http.bytes_served())}
+        fresh = materialize(summarize_sessions(batch, **measures))
+        if not fresh.isEmpty():
+            change_once(table, [*VISITOR, "session_start"], batch_id, lambda: _session_changes(table, fresh))
+
     requests = filed_requests(feeds, source.stream, "uri_request", "client_ip", "user_agent", "response_size")
-    sessions = (
-        visitor_requests(requests)
-        .withWatermark("event_time", interval(lateness))
-        .groupBy(*VISITOR, F.session_window("event_time", interval(SESSION_GAP)))
-        .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("requests"),
-            F.sum(http.bytes_served()).alias("total_bytes"),
-        )
-        .withColumn("end_day", local_date("session_end"))
-    )
-    return run.start(source.spark, append_to(sessions, target, FINISHED_SESSIONS_TABLE), _MERGE_BEFORE_SHUFFLE)
+    return run.start(visitor_requests(requests), store, table)
 
 
-def all_sessions(spark: SparkSession, target: str, run: StreamRun) -> DataFrame:
-    """The sessions of a stream that has stopped cleanly: the finished ones, and those still open in its state."""
-    finished = read_target(spark, target, FINISHED_SESSIONS_TABLE).drop("end_day")
-    if not SharedPath(spark, run.checkpoint).exists("state"):
-        return finished
-    state = spark.read.format("statestore").load(run.checkpoint).select("value.*")
-    return finished.unionByName(state.select(*VISITOR, *_STATE_COLUMNS).withColumnsRenamed(_STATE_COLUMNS))
+def open_sessions(table: Table) -> DataFrame:
+    """The sessions that a request at the time of the newest stored one would still extend."""
+    last_hours = table.read_partitions(sorted(table.partitions())[-2:])
+    newest = last_hours.select(F.max(F.unix_millis("session_end"))).first()[0] or 0
+    return last_hours.where(F.unix_millis("session_end") >= newest - millis(SESSION_GAP)).drop("end_hour")

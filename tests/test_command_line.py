@@ -46,8 +46,9 @@ def run(spark, feeds, tmp_path, capsys):
 def test_loading_an_hour_and_a_day(run):
     assert len(run("create-tables {warehouse}")["tables"]) == 2
     assert run("load-hour {feeds} {warehouse} --time " + ONE_PM) == {"rows_stored": 1, "unreadable_records": 1}
-    assert run("load-hour {feeds} {warehouse} --feed-lag iis6_log=0 --time " + ONE_PM)["rows_stored"] == 2
-    assert run("rebuild {feeds} {warehouse} --feed-root cache_messages={tmp}/elsewhere")["rows_stored"] == 0
+    run("load-hour {feeds} {warehouse} --feed-lag iis6_log=0 --time " + ONE_PM, status=1)
+    assert run("load-hour {feeds} {warehouse} --table other --feed-lag iis6_log=0 --time " + ONE_PM)["rows_stored"] == 2
+    assert run("rebuild {feeds} {warehouse} --new-rules --feed-root cache_messages={tmp}/elsewhere")["rows_stored"] == 0
     assert run("load-inventory {feeds} {warehouse} --time '2014-11-20 00:00'")["rows_stored"] == 1
     assert run("backfill-inventory {feeds} {warehouse} --lag-days 0")["rows_stored"] == 0
 
@@ -60,6 +61,7 @@ def test_failures_end_with_a_status_other_than_zero(run):
     run("load-next-hour {feeds} {warehouse} --cursor {tmp}/none", status=1)
     run("export-logs {warehouse} --requests-table mistyped", status=1)
     run("report traffic_cube {feeds} --parameter colour=red", status=1)
+    run("report hourly_traffic_forecast {feeds}", status=1)
 
 
 def test_scheduled_runs_and_a_catch_up(run):
@@ -85,7 +87,10 @@ def test_a_backfill_and_its_corrections(spark, feeds, tmp_path, run):
         {"job_id": "2014112014", "stored_rows": 1, "feed_rows": 2, "state": "stale"}
     ]
     assert run("refresh {feeds} {warehouse}" + hours) == {"loaded": ["2014112014"]}
+    run("convert-to-exact-hours {warehouse}")
     assert run("merge-late {feeds} {warehouse}" + hours) == {"rows_added": 1}
+    assert run("show-rules {warehouse}").items() >= {"window": "exact", "max_hours_late": 48}.items()
+    assert run("run-orders {feeds} {warehouse} --orders {tmp}/orders") == {"invalid": 2}
 
 
 def test_upkeep(spark, tmp_path, run):
@@ -107,26 +112,31 @@ def test_upkeep(spark, tmp_path, run):
     assert tally(spark.read.text(f"{tmp_path}/download")) == {
         "2014-11-20 14:10:00.000\t192.0.2.0\t-\thttp://a.example/\t-\t-\t-\t-\t-": 1
     }
+    frame(spark, [("7",)], "account_id string").write.parquet(f"{tmp_path}/closed")
+    receipt = run("erase-accounts {warehouse} --accounts {tmp}/closed")
+    assert [(counts["rows_before"], counts["rows_after"]) for counts in receipt.values()] == [(1, 0), (2, 0), (1, 1)]
 
 
 @pytest.mark.parametrize(
     ("command", "folder", "rows"),
     [
-        ("stream-access-logs --output {tmp}/out", "out", 2),
-        ("stream-inventory --output {tmp}/out", "out", 1),
-        ("stream-unique-requests --output {tmp}/out", "out", 2),
-        ("stream-sessions --output {tmp}/out", "out", 0),
-        ("stream-host-windows {warehouse}", "warehouse/host_windows", 4),
-        ("stream-blocklist {warehouse}", "warehouse/login_blocklist", 0),
+        ("stream-access-logs", "access_logs", 2),
+        ("stream-inventory --files-stay 3", "site_inventory", 1),
+        ("stream-unique-requests", "unique_requests", 2),
+        ("stream-sessions", "sessions", 2),
+        ("stream-host-windows", "host_windows", 4),
+        ("stream-blocklist", "login_blocklist", 0),
     ],
 )
 def test_streams(spark, tmp_path, run, command, folder, rows):
-    run(command + " {feeds} --checkpoint {tmp}/checkpoint")
-    assert spark.read.schema("hostname string").orc(f"{tmp_path}/{folder}").count() == rows
+    run(command + " {feeds} {warehouse} --checkpoint {tmp}/checkpoint")
+    assert spark.read.schema("hostname string").orc(f"{tmp_path}/warehouse/{folder}").count() == rows
+    if folder == "sessions":
+        assert run("open-sessions {warehouse}").count("a.example") == 1
 
 
 def test_reports_read_the_feeds_or_chosen_hours_of_the_table(spark, tmp_path, run):
-    assert "missing_feed_folders [start] [end]" in run("list-reports")
+    assert "missing_feed_folders start end" in run("list-reports")
     assert "a.example" in run("report cache_hit_ratio {feeds}")
     run("rebuild {feeds} {warehouse}")
     one_hour = f" --start '2014-11-20 14:00' --end {THREE_PM}"

@@ -8,7 +8,7 @@ import pytest
 
 from logweir.plans.access_logs import catch_up, load_hours
 from logweir.plans.incremental import HourFailedError, backfill, load_next_hour
-from logweir.plans.reprocess import carry_out_orders
+from logweir.plans.reprocess import ORDER_OUTCOMES_TABLE, ORDER_PROGRESS_TABLE, carry_out_orders, run_orders
 from logweir.plans.verify import compare_with_feeds, reload_outdated
 from logweir.sinks.cursor import Cursor, CursorBusyError, CursorError
 from logweir.sources import LandedFeeds, MissingFolderError
@@ -144,6 +144,34 @@ def test_orders_reload_their_hours_once_and_invalid_ones_are_reported(spark, fee
     assert tally(reload.invalid_orders, "request_id") == {3: 1}
 
 
+def test_an_order_for_millennia_loads_only_the_hours_with_a_folder(spark, feeds, access_logs):
+    feeds.log("2014-11-20 13:10")
+    ranges = [(1, "1000-01-01 00:00", "9000-01-01 00:00")]
+    orders = frame(spark, ranges, "request_id bigint, start_time string, end_time string")
+    with pytest.raises(MissingFolderError):
+        carry_out_orders(feeds.land(missing_ok=False), access_logs, orders)
+    reload = carry_out_orders(feeds.land(), access_logs, orders)
+    assert (reload.hours, reload.report.rows_stored) == ([local("2014-11-20 13:00")], 1)
+
+
+def test_a_failed_order_goes_on_from_its_failing_hour(spark, feeds, cache_only, warehouse, access_logs):
+    saved = [warehouse.versioned_table(spec) for spec in (ORDER_PROGRESS_TABLE, ORDER_OUTCOMES_TABLE)]
+    ranges = [(1, "2014-11-20 22:30", "2024-01-01 00:00", "ops"), (2, "2014-11-22 00:00", "2014-11-22 02:00", "")]
+    orders = frame(spark, ranges, "request_id bigint, start_time string, end_time string, notify string")
+
+    def outcomes_after(*times: str) -> set:
+        for time in times:
+            feeds.cached(f"2014-11-{time}")
+        feeds.land()
+        run_orders(cache_only, access_logs, orders, *saved)
+        return set(tally(saved[1].read(), "status", "hours_loaded", "rows_loaded", "failed_job_id"))
+
+    assert outcomes_after("20 22:10", "22 01:10") == {("failed", 2, 1, "2014112100"), ("invalid", 0, 0, None)}
+    committed = files_of(access_logs)
+    assert outcomes_after("21 05:10") == {("failed", 50, 3, "2014112300"), ("invalid", 0, 0, None)}
+    assert files_of(access_logs, "2014112022") == committed
+
+
 def test_the_comparison_with_the_feeds_finds_each_kind_of_difference(feeds, access_logs):
     hours = hours_between("2014-11-20 09:00", "2014-11-20 14:00")
     for hour in (10, 11, 12):

@@ -70,7 +70,7 @@ def test_a_load_replaces_its_own_hour_even_with_nothing(feeds, access_logs):
         load_hour(source, access_logs, ONE_PM)
     assert tally(access_logs.read(), "job_id") == {"2014112012": 1, "2014112013": 1}
 
-    load_hour(source, access_logs, ONE_PM, WindowMode.EXACT)
+    load_hour(FeedTables(source.spark, source.data_dir, True, SERVER_LOGS), access_logs, ONE_PM)
     assert files_of(access_logs) == noon_files
     assert access_logs.partitions() == {("2014112012",)}
 
@@ -109,7 +109,7 @@ def test_one_pass_over_a_range_equals_loading_each_hour(spark, awkward_dir, ware
 def test_a_rebuild_replaces_everything(feeds, access_logs):
     feeds.cached("2014-11-20 12:59:30")
     load_hour(feeds.tables(), access_logs, ONE_PM)
-    rebuild(feeds.tables(), access_logs)
+    rebuild(feeds.tables(), access_logs, new_rules=True)
     assert tally(access_logs.read(), "job_id") == {"2014112012": 1}
 
 
@@ -151,6 +151,19 @@ def test_a_day_of_reports_comes_from_the_folder_of_the_day_before(feeds, invento
         load_day(source, inventory, "2014-12-05 00:00")
 
 
+def test_exact_days_store_every_report_of_a_scan_under_its_own_date(feeds, warehouse, inventory):
+    scans = {19: ("20 00:00", "20 22:59"), 20: ("20 23:00", "20 23:30", "21 00:00"), 21: ("21 23:59:59.999",)}
+    for day, times in scans.items():
+        for time in times:
+            feeds.report(f"2014-11-{time}", (2014, 11, day), url=time)
+    rules, together = InventoryRules(window=WindowMode.EXACT), warehouse.table(SITE_INVENTORY_TABLE, "together")
+    for day in (19, 20, 21, 22):
+        load_day(feeds.tables(), inventory, f"2014-11-{day} 00:00", rules)
+    load_every_day(feeds.tables(), together, rules)
+    expected = {(time, f"201411{time[:2]}"): 1 for times in scans.values() for time in times}
+    assert tally(inventory.read(), "url", "job_id") == tally(together.read(), "url", "job_id") == expected
+
+
 def test_a_day_that_is_now_empty_is_cleared(feeds, inventory):
     feeds.report("2014-11-30 01:00", plugins=[])
     feeds.report("2014-12-01 01:00", plugins=[])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from logweir.operators.groups import evenly_sorted, leaders, with_share
 from logweir.operators.requests import access_log_rows, filed_requests
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, load_hour, load_hours, rebuild
 from logweir.plans.inventory import SITE_INVENTORY_TABLE, load_day
+from logweir.plans.queries import dedup_server_logs
 from logweir.plans.repair import repaired_requests
 from logweir.session import temporary_settings
-from logweir.sources import FeedTables, landed
+from logweir.sources import FeedTables
 from logweir.sources.feeds import CACHE_MESSAGES, MESSAGE_FEEDS, SERVER_LOGS
 from tests.building import event, hours_between, local, tally
 from tests.explaining import operators_of, plan_of
@@ -63,14 +65,18 @@ def test_a_rebuild_scans_each_feed_once_and_shuffles_once(spark, awkward_dir, wr
     assert (operators.count("Scan"), operators.count("Exchange")) == (6, 1)
 
 
-@pytest.mark.parametrize(("large_folder_bytes", "shuffles"), [(landed.LARGE_FOLDER_BYTES, 1), (10, 0)])
-def test_a_range_of_large_folders_is_not_shuffled(feeds, written_by, monkeypatch, large_folder_bytes, shuffles):
-    monkeypatch.setattr(landed, "LARGE_FOLDER_BYTES", large_folder_bytes)
+def test_copies_of_log_lines_are_merged_in_one_scan_of_each_log_and_without_a_sort(spark, sample_dir):
+    operators = operators_of(dedup_server_logs(spark, sample_dir))
+    assert (operators.count("Scan"), operators.count("Exchange"), operators.count("Sort")) == (4, 1, 0)
+
+
+@pytest.mark.parametrize(("gather", "shuffles"), [(True, 1), (False, 0)])
+def test_a_range_is_shuffled_only_to_gather_its_files(feeds, written_by, gather, shuffles):
     feeds.log("2014-11-20 13:10")
     feeds.cached("2014-11-20 14:10")
     source, hours = feeds.land(), hours_between("2014-11-20 13:00", "2014-11-20 15:00")
     for load, arguments in ((load_hours, [hours]), (rebuild, [])):
-        rows = written_by(load, source, ACCESS_LOGS_TABLE, *arguments)
+        rows = written_by(partial(load, gather=gather), source, ACCESS_LOGS_TABLE, *arguments)
         assert operators_of(rows).count("Exchange") == shuffles
         assert tally(rows, "job_id") == {"2014112013": 1, "2014112014": 1}
 

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from logweir.audits.queries import feed_volume_drops
 from logweir.audits.filing import missing_folders
 from logweir.sources import FeedTables, LandedFeeds, MissingFolderError, open_feeds
 from logweir.sources.feeds import APACHE_4GH_LOG, CACHE_MESSAGES, IIS6_LOG, SITE_MESSAGES
@@ -60,3 +61,10 @@ def test_the_layout_is_recognised(spark, feeds):
     assert isinstance(open_feeds(spark, feeds.root), LandedFeeds)
     feeds.tables()
     assert isinstance(open_feeds(spark, feeds.root), FeedTables)
+
+
+def test_the_volume_audit_takes_its_days_from_the_folders(spark, feeds):
+    feeds.cached("2031-03-04 05:10")
+    volumes = feed_volume_drops(spark, feeds.write_tables())
+    assert tally(volumes.where("requests > 0"), "feed", "job_id") == {("cache_messages", "2031030405"): 1}
+    assert volumes.count() == 6 * 24

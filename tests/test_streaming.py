@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logweir.files import SharedPath
 from logweir.periods import HOUR, ZONE_SETTING
-from logweir.plans.access_logs import ACCESS_LOGS_TABLE
+from logweir.plans.access_logs import load_hour
 from logweir.plans.inventory import SITE_INVENTORY_TABLE
+from logweir.plans.maintenance import DAILY_ACCESS_LOGS_TABLE, apply_retention, compact
+from logweir.plans.rules import RuleMismatchError
 from logweir.session import temporary_settings
-from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG
+from logweir.sources.feeds import ACCESS_MESSAGES, CACHE_MESSAGES, IIS6_LOG, IIS7_LOG
 from logweir.streaming import loads, monitors, sessions
-from logweir.streaming.running import StreamRun, clock_window, read_target, rows_dropped_as_late
-from tests.building import event, frame, local, tally
+from logweir.streaming.running import StreamRun, clock_window
+from tests.building import event, files_of, frame, local, tally
 
 
 @pytest.fixture
@@ -24,31 +28,67 @@ def run(tmp_path: Path) -> StreamRun:
 
 
 @pytest.fixture
-def target(tmp_path: Path) -> str:
-    return str(tmp_path / "target")
+def stopping_after(monkeypatch):
+    """Within the block, a stream fails right after the first call of a method, and so before its batch is committed."""
 
+    @contextmanager
+    def block(owner, name: str):
+        method = getattr(owner, name)
 
-def test_a_restart_adds_only_new_files_however_late(spark, feeds, target, run):
+        def call_and_stop(*arguments):
+            method(*arguments)
+            raise InterruptedError("stopped before the commit")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the commit"):
+            patch.setattr(owner, name, call_and_stop)
+            yield
+
+    return block
+
+
+def test_a_restart_adds_only_new_files_however_late(spark, feeds, access_logs, run):
     feeds.cached("2014-11-30 12:59:30")
     feeds.cached("2014-11-30 12:59:30", folder=(2014, 12, 1))
-    loads.stream_access_logs(feeds.land(), target, run)
+    loads.stream_access_logs(feeds.land(), access_logs, run)
     feeds.cached("2014-11-30 12:59:30")
     feeds.log("2014-11-01 03:10", IIS6_LOG)
     for _ in range(2):
-        loads.stream_access_logs(feeds.land(), target, run)
-    assert tally(read_target(spark, target, ACCESS_LOGS_TABLE), "job_id") == {"2014113012": 2, "2014110103": 1}
+        loads.stream_access_logs(feeds.land(), access_logs, run)
+    assert tally(spark.table(access_logs.name), "job_id") == {"2014113012": 2, "2014110103": 1}
+
+    with pytest.raises(ValueError, match="only be continued"):
+        loads.stream_access_logs(feeds.land(), access_logs, StreamRun(f"{run.checkpoint}-new"))
+    with pytest.raises(RuleMismatchError):
+        load_hour(feeds.land(), access_logs, "2014-11-30 12:00")
+
+
+def test_retention_binds_a_half_stored_batch_and_later_arrivals(feeds, warehouse, access_logs, run, stopping_after):
+    def deliver():
+        for day in (19, 20, 21):
+            feeds.cached(f"2014-11-{day} 13:10", uip="192.0.2.7")
+        loads.stream_access_logs(feeds.land(), access_logs, run)
 
+    with stopping_after(SharedPath, "move_child"):
+        deliver()
+    apply_retention(access_logs, "2014-11-20 00:00", "2014-11-21 00:00")
+    deliver()
+    daily = warehouse.table(DAILY_ACCESS_LOGS_TABLE)
+    compact(access_logs, daily)
+    assert tally(daily.read(), "day(log_day)", "client_ip") == {(20, "192.0.2.0"): 2, (21, "192.0.2.7"): 2}
 
-def test_a_backlog_is_committed_a_few_files_at_a_time(spark, feeds, target, run):
+
+def test_a_backlog_is_committed_a_few_files_at_a_time(feeds, warehouse, run):
+    table = warehouse.table(SITE_INVENTORY_TABLE)
     for day in (20, 21, 22):
         feeds.report(f"2014-11-{day} 01:00")
-    stream = loads.stream_site_inventory(feeds.land(), target, run, max_files=2)
+    stream = loads.stream_site_inventory(feeds.land(), table, run, max_files=2)
     assert [batch.numInputRows for batch in stream.recentProgress] == [2, 1]
-    assert read_target(spark, target, SITE_INVENTORY_TABLE).count() == 3
+    assert table.read().count() == 3
 
 
-def test_a_running_stream_takes_files_as_they_land(spark, feeds, target, run):
-    stream = loads.stream_site_inventory(feeds.land(), target, StreamRun(run.checkpoint, timedelta(seconds=1)))
+def test_a_running_stream_takes_files_as_they_land(feeds, warehouse, run):
+    table = warehouse.table(SITE_INVENTORY_TABLE)
+    stream = loads.stream_site_inventory(feeds.land(), table, StreamRun(run.checkpoint, timedelta(seconds=1)))
     try:
         for day in ("12-01", "11-20"):
             stream.processAllAvailable()
@@ -57,67 +97,74 @@ def test_a_running_stream_takes_files_as_they_land(spark, feeds, target, run):
         stream.processAllAvailable()
     finally:
         stream.stop()
-    assert tally(read_target(spark, target, SITE_INVENTORY_TABLE), "job_id") == {"20141201": 2, "20141120": 2}
+    assert tally(table.read(), "job_id") == {"20141201": 2, "20141120": 2}
 
 
-def test_a_message_counts_once_but_equal_payloads_and_events_stay(spark, feeds, target, run):
-    time, request = "2014-11-20 00:00", event("2014-11-20 00:00")
+def test_a_message_counts_once_but_equal_payloads_and_events_stay(feeds, warehouse, run):
+    table, time, request = warehouse.table(loads.UNIQUE_REQUESTS_TABLE), "2014-11-20 00:00", event("2014-11-20 00:00")
     feeds.message("2014-11-20 23:59:59", CACHE_MESSAGES, request, message_id=1)
     for message_ids in ((1, 1), (1, 2)):
         for message_id in message_ids:
             feeds.message(time, ACCESS_MESSAGES, [request, None, request], message_id=message_id)
-        loads.stream_unique_requests(feeds.land(), target, run)
-    assert tally(read_target(spark, target, loads.UNIQUE_REQUESTS_TABLE), "feed", "message_id", "element_index") == {
+        loads.stream_unique_requests(feeds.land(), table, run)
+    assert tally(table.read(), "feed", "message_id", "element_index") == {
         ("cache_messages", 1, 0): 1,
         **{("access_messages", message_id, index): 1 for message_id in (1, 2) for index in (0, 2)},
     }
 
 
-def test_messages_from_days_ago_are_reported_as_dropped(feeds, target, run):
-    dropped = []
-    for day in (20, 21, 10):
-        for feed in (ACCESS_MESSAGES, CACHE_MESSAGES):
-            feeds.message(f"2014-11-{day} 12:00", feed, event(f"2014-11-{day} 12:00"))
-        dropped.append(rows_dropped_as_late(loads.stream_unique_requests(feeds.land(), target, run)))
-    assert dropped == [0, 0, 2]
+def test_deliveries_from_days_ago_are_stored_once(feeds, warehouse, run, stopping_after):
+    table = warehouse.table(loads.UNIQUE_REQUESTS_TABLE)
+
+    def deliver(*days: int) -> None:
+        for day in days:
+            feeds.message(f"2014-11-{day} 12:00", CACHE_MESSAGES, event(f"2014-11-{day} 12:00"), message_id=day)
+        loads.stream_unique_requests(feeds.land(), table, run)
+
+    with stopping_after(table, "append"):
+        deliver(11, 28)
+    deliver(10, 11)
+    assert tally(table.read(), "message_id") == {10: 1, 11: 1, 28: 1}
 
 
-def test_a_late_request_bridges_two_sessions(spark, feeds, target, run):
+def test_a_request_that_is_days_late_bridges_two_sessions(feeds, warehouse, run, stopping_after):
+    table = warehouse.table(sessions.SESSIONS_TABLE)
+
     def deliver(*times: str) -> None:
         for time in times:
             feeds.cached(f"2014-11-{time}", dl="http://a.example/", uip="192.0.2.7", res_size=10)
-        sessions.stream_sessions(feeds.land(), target, run)
+        sessions.stream_sessions(feeds.land(), table, run)
 
-    deliver("20 00:00", "20 01:00", "20 01:30:00.001", "20 23:59")
-    deliver("20 00:30", "21 12:00")
+    deliver("20 00:00", "20 01:00", "20 01:30:00.001", "25 23:59")
+    recent = files_of(table, "2014112523")
+    with stopping_after(table, "overwrite"):
+        deliver("20 00:30")
+    deliver()
     finished = {
         (local("2014-11-20 00:00"), local("2014-11-20 01:00"), 3, 30): 1,
         (local("2014-11-20 01:30:00.001"), local("2014-11-20 01:30:00.001"), 1, 10): 1,
     }
-    still_open = {(local(time), local(time), 1, 10): 1 for time in ("2014-11-20 23:59", "2014-11-21 12:00")}
+    still_open = {(local("2014-11-25 23:59"), local("2014-11-25 23:59"), 1, 10): 1}
     columns = ("session_start", "session_end", "requests", "total_bytes")
-    assert tally(read_target(spark, target, sessions.FINISHED_SESSIONS_TABLE), *columns) == finished
-    assert tally(sessions.all_sessions(spark, target, run), *columns) == finished | still_open
+    assert tally(table.read(), *columns) == finished | still_open
+    assert tally(sessions.open_sessions(table), *columns) == still_open
+    assert files_of(table, "2014112523") == recent
 
 
-def test_a_batch_that_is_replayed_counts_nothing_twice(feeds, warehouse, run, monkeypatch):
+def test_a_trailing_feed_counts_once_even_if_its_batch_is_replayed(feeds, warehouse, run, stopping_after):
     table = warehouse.table(monitors.HOST_WINDOWS_TABLE)
-    upsert = table.upsert
-
-    def store_and_stop(rows, keys):
-        upsert(rows, keys)
-        raise InterruptedError("stopped before the commit")
-
     feeds.log("2014-11-20 00:04:59", server_name="web", status=200)
+    feeds.log("2014-11-23 12:30", server_name="ahead")
     feeds.log("2030-01-01 00:00", folder=(2014, 11, 20, 0), server_name="wrong clock")
     monitors.stream_host_windows(feeds.land(), table, run)
-    feeds.cached("2014-11-20 00:05", fqdn="web", res_code=503)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the commit"):
-        patch.setattr(table, "upsert", store_and_stop)
+    other_hours = files_of(table) - files_of(table, "2014112000")
+    feeds.log("2014-11-20 00:05", IIS7_LOG, server_name="web", status=503)
+    with stopping_after(table, "apply"):
         monitors.stream_host_windows(feeds.land(), table, run)
     monitors.stream_host_windows(feeds.land(), table, run)
 
-    assert tally(table.read(), "window_start", "requests", "error_rate") == {
+    assert other_hours < files_of(table)
+    assert tally(table.read().where("hostname != 'ahead'"), "window_start", "requests", "error_rate") == {
         (local("2014-11-19 23:55"), 1, 0.0): 1,
         (local("2014-11-20 00:00"), 2, 0.5): 1,
         (local("2014-11-20 00:05"), 1, 1.0): 1,
@@ -130,17 +177,21 @@ def test_hour_windows_follow_the_local_clock_at_a_half_hour_offset(spark):
         assert tally(rows.select(clock_window(HOUR, HOUR)), "window.start") == {local("2014-11-20 12:30"): 1}
 
 
-def test_login_attempts_add_up_across_batches_sites_and_feeds(feeds, warehouse, run):
-    blocklist = warehouse.versioned_table(monitors.BLOCKLIST_TABLE)
+def test_login_attempts_add_up_across_batches_sites_and_feeds(feeds, warehouse, run, stopping_after):
+    login_hours, blocklist = map(warehouse.table, (monitors.LOGIN_HOURS_TABLE, monitors.BLOCKLIST_TABLE))
     logged = {"uri_stem": "b.example/wp-login.php", "uri_query": "", "method": "POST", "client_ip": "192.0.2.7"}
 
     def deliver(*times: str) -> set:
         for time in times:
-            feeds.cached(f"2014-11-20 {time}", dl="http://a.example/wp-login.php", http_method="POST", uip="192.0.2.7")
-            feeds.log(f"2014-11-20 {time}", **logged)
-        monitors.stream_blocklist(feeds.land(), warehouse.table(monitors.HOSTILE_HOURS_TABLE), blocklist, run)
-        return set(tally(blocklist.read()))
+            feeds.cached(f"2014-11-{time}", dl="http://a.example/wp-login.php", http_method="POST", uip="192.0.2.7")
+            feeds.log(f"2014-11-{time}", **logged)
+        monitors.stream_blocklist(feeds.land(), login_hours, blocklist, run)
+        return set(tally(blocklist.read().drop("shard")))
 
     entry = ("192.0.2.7", local("2014-11-20 15:00"), 1, 10, local("2014-11-21 16:00"))
-    assert deliver(*["09:59:59"] * 4, *["15:00"] * 5) == {entry}
-    assert deliver("09:00", "10:00", "15:30") == {("192.0.2.7", local("2014-11-20 09:00"), 2, 22, entry[-1])}
+    assert deliver(*["20 09:59:59"] * 4, *["20 15:00"] * 5) == {entry}
+    listed = files_of(blocklist)
+    assert deliver("24 12:00") == {entry} and files_of(blocklist) == listed
+    with stopping_after(blocklist, "apply"):
+        deliver("20 09:00", "20 10:00", "20 15:30")
+    assert deliver() == {("192.0.2.7", local("2014-11-20 09:00"), 2, 22, entry[-1])}

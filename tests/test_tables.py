@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from logweir.scratch import CHECKPOINT_SETTING, materialize_as_table, shared_folder
+from logweir.files import SharedPath
+from logweir.scratch import CHECKPOINT_SETTING, materialize_as_table, shared_folder, working_tables
 from logweir.sinks.table import SchemaMismatchError, TableSpec
 from logweir.sinks.warehouse import Warehouse
 from tests.building import files_of, frame, tally
@@ -117,6 +118,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark, items):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in [*stored, spark.sparkContext.getCheckpointDir()])
 
 
+def test_working_tables_go_with_their_block_and_nothing_else_does(spark, items):
+    with working_tables(spark) as store:
+        passing = store(items((1, "x", "01")))
+        files, lasting = passing.inputFiles(), materialize_as_table(passing)
+    assert files and not any(SharedPath(spark, path).exists() for path in files)
+    assert lasting.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

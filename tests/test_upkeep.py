@@ -218,9 +218,12 @@ def test_the_latest_report_wins_in_whatever_order_batches_come(warehouse, batche
 
 
 def test_a_late_report_splits_the_period_it_falls_into(warehouse, batches):
-    history = warehouse.versioned_table(installs.VERSION_HISTORY_TABLE)
-    for batch in (*batches, batches[1]):
-        installs.update_version_history(history, warehouse.table(installs.SIGHTINGS_TABLE), batch)
+    history, sightings = map(warehouse.table, (installs.VERSION_HISTORY_TABLE, installs.SIGHTINGS_TABLE))
+    for batch in batches:
+        installs.update_version_history(history, sightings, batch)
+    written = files_of(history) | files_of(sightings)
+    installs.update_version_history(history, sightings, batches[0])
+    assert files_of(history) | files_of(sightings) == written
     nights = [local(f"2014-11-{day} 01:00") for day in (20, 21, 22)]
     assert tally(history.read(), "url", "version", "valid_from", "valid_to", "reports") == {
         ("a", "1", nights[0], nights[1], 1): 1,
@@ -228,3 +231,22 @@ def test_a_late_report_splits_the_period_it_falls_into(warehouse, batches):
         ("a", "1", nights[2], None, 1): 1,
         ("b", "7", nights[2], None, 1): 1,
     }
+
+
+def test_reports_in_order_continue_the_open_period_without_older_partitions(feeds, warehouse, monkeypatch):
+    history, sightings = map(warehouse.table, (installs.VERSION_HISTORY_TABLE, installs.SIGHTINGS_TABLE))
+    for day, version in zip(range(20, 25), "12223"):
+        feeds.report(f"2014-11-{day} 01:00", (2014, 12, 1 if day < 23 else 2), url="a", version=version)
+    first, second = (site_reports(feeds.tables().read_days(SITE_MESSAGES, [date(2014, 12, day)])) for day in (1, 2))
+    with monkeypatch.context() as patch:
+        # No sighting is stored, so the second batch can build on nothing but the open period.
+        patch.setattr(sightings, "upsert", lambda rows, keys: None)
+        installs.update_version_history(history, sightings, first)
+    closed = files_of(history, "20141121")
+    installs.update_version_history(history, sightings, second)
+    assert files_of(history, "20141121") == closed
+    assert set(tally(history.read(), "version", "reports", "end_day")) == {
+        ("1", 1, "20141121"),
+        ("2", 3, "20141124"),
+        ("3", 1, "open"),
+    }
