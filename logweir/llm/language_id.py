@@ -7,6 +7,7 @@ They are taken from the lower-cased text, with every run of other characters tha
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import HashIndex, changes, members_of, mix, run_bounds, sort_order
+from logweir.llm.arrays import HashIndex, changes, members_of, mix, run_bounds, sort_order, sum_by_key
 from logweir.llm.frames import Columns, add_columns, map_slices, text
 from logweir.llm.words import texts_as_bytes
 from logweir.scratch import working_tables
@@ -26,7 +27,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 
 _CODE_POINT_BITS = 21
-_TRAINING_SLICE_BYTES = 1 << 20
+_STRETCH = 1 << 16
+_TRAINING_SLICE_BYTES = 2 << 20
 
 
 class LanguageProfiles:
@@ -43,7 +45,7 @@ class LanguageProfiles:
 
     def closest(self, content: str) -> tuple[str, float]:
         """The language at the least out-of-place distance from ``content``, and 1 less its share of the greatest."""
-        grams, counts = np.unique(_grams(content), return_counts=True)
+        grams, counts = _gram_counts(content)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         profile = self._grams.find(mix(grams[sort_order(counts.max() - counts)[: self.size]]))
@@ -92,22 +94,31 @@ def _decoded(texts: pa.Array) -> list[str]:
     return [data.decode(errors="replace") for data in texts_as_bytes(texts)]
 
 
-def _grams(content: str) -> np.ndarray:
-    """Every n-gram, as its code points side by side in one number."""
-    points = np.frombuffer(f" {content.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
+def _grams(content: str) -> Iterator[np.ndarray]:
+    """Every n-gram, as its code points side by side in one number. A long text gives them a stretch at a time."""
+    points = np.frombuffer(f" {content.lower()} ".encode("utf-32-le"), "<i4")
     is_letter = _is_letter().take(points)
-    if not is_letter.any():
-        return points[:0]
     kept = np.ones(len(points), bool)
     np.logical_or(is_letter[1:], is_letter[:-1], out=kept[1:])
-    singles = ((points - ord(" ")) * is_letter + ord(" "))[kept]
-    pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
-    return np.concatenate([singles, pairs, pairs[:-1] << _CODE_POINT_BITS | singles[2:]])
+    characters = ((points - ord(" ")) * is_letter + ord(" "))[kept]
+    for start in range(0, len(characters) if is_letter.any() else 0, _STRETCH):
+        singles = characters[start : start + _STRETCH + 2].astype(np.int64)
+        pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
+        yield np.concatenate([singles[:_STRETCH], pairs[:_STRETCH], pairs[:-1] << _CODE_POINT_BITS | singles[2:]])
+
+
+def _gram_counts(*contents: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of some texts, ascending, and how often each occurs."""
+    parts = [np.unique(grams, return_counts=True) for content in contents for grams in _grams(content)]
+    if len(parts) < 2:
+        return parts[0] if parts else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    grams, counts = map(np.concatenate, zip(*parts))
+    order = sort_order(grams)
+    return sum_by_key(grams[order], counts[order])
 
 
 def _count_grams(texts: pa.Array, languages: pa.Array) -> Columns:
     names = languages.unique()
-    own_texts = (_decoded(texts.filter(pc.equal(languages, name))) for name in names)
-    grams, counts = zip(*(np.unique(np.concatenate([*map(_grams, own)]), return_counts=True) for own in own_texts))
+    grams, counts = zip(*(_gram_counts(*_decoded(texts.filter(pc.equal(languages, name)))) for name in names))
     owners = np.repeat(np.arange(len(names)), [len(own) for own in grams])
     return names.take(owners), np.concatenate(grams), np.concatenate(counts)
