@@ -48,7 +48,7 @@ def parsed(data):
 
 
 def table(spark, records):
-    return spark.createDataFrame([(own, "mine", "mine") for own in records], "record binary, text string, status string")
+    return spark.createDataFrame([(own, "mine", 7) for own in records], "record binary, text string, status int")
 
 
 def test_derivatives_refer_to_their_response_and_keep_its_headers(spark):

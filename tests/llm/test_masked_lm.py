@@ -40,9 +40,10 @@ def log_probabilities(model, *texts):
 
 
 def test_the_gradient_matches_finite_differences():
-    network, random_ = WindowNetwork(reach=1, embedded_words=3, embedding=2, hidden=4, classes=3), np.random.default_rng(1)
-    parameters = random_.normal(size=len(network.initial_parameters(random_)))
-    examples = random_.integers(network.padding + 1, size=(30, 2)), random_.integers(3, size=30)
+    network = WindowNetwork(reach=1, embedded_words=3, embedding=2, hidden=4, classes=3)
+    generator = np.random.default_rng(1)
+    parameters = generator.normal(size=len(network.initial_parameters(generator)))
+    examples = generator.integers(network.padding + 1, size=(30, 2)), generator.integers(3, size=30)
 
     def loss(at):
         return -network.log_probabilities(at, *examples).sum()

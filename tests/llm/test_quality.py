@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import random
 from collections import Counter, defaultdict
 
@@ -20,9 +19,9 @@ from tests.llm.corpora import ODD_DOCS, Doc, frame, prose, rows_of, runs, sample
 EDGE = None
 
 
-def zipf_text(seed, length, vocabulary=150, prefix="w"):
+def zipf_text(seed, length, vocabulary=150):
     ranks = range(1, vocabulary + 1)
-    return " ".join(f"{prefix}{rank}" for rank in random.Random(seed).choices(ranks, [r**-1.2 for r in ranks], k=length))
+    return " ".join(f"w{rank}" for rank in random.Random(seed).choices(ranks, [r**-1.2 for r in ranks], k=length))
 
 
 class TextbookModel:
@@ -53,7 +52,8 @@ class TextbookModel:
 
     def log_perplexity(self, text):
         words = (EDGE, *spaced_words(text), EDGE)
-        return -np.mean([math.log(self.probability(words[max(at - 2, 0) : at], words[at])) for at in range(1, len(words))])
+        chances = [self.probability(words[max(at - 2, 0) : at], words[at]) for at in range(1, len(words))]
+        return -np.mean(np.log(chances))
 
 
 def test_an_unpruned_model_follows_the_textbook_in_each_language(spark):

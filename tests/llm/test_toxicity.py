@@ -41,7 +41,8 @@ def test_held_out_texts_get_their_grade_however_long_they_are(spark):
     assert len(rows) == len(fresh) + len(ODD_DOCS)
     for row in rows:
         grade = row["doc_id"] if row["doc_id"] in range(4) else 0
-        assert (row["grade"], row["toxic"], row["expected_severity"]) == (grade, grade > 0, pytest.approx(grade, abs=0.2))
+        assert (row["grade"], row["toxic"]) == (grade, grade > 0)
+        assert row["expected_severity"] == pytest.approx(grade, abs=0.2)
 
 
 @pytest.mark.parametrize("marks, grade", [([], 0), ([(9001, 0), (9005, 0)], 0), ([(9005, 1)], 1)])
