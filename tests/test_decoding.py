@@ -98,7 +98,8 @@ def test_quoting_a_number_changes_nothing(spark, feeds):
     assert set(tally(requests, "uri_request", "response_size", "request_duration")) == expected
 
     outcomes = tally(number_cast_audit(spark, feeds.write_tables()), "json_key", "outcome", "occurrences")
-    assert {row[1:] for row in outcomes if row[0] == "res_size"} == {row[1:] for row in outcomes if row[0] == "duration"}
+    bare, quoted = ({row[1:] for row in outcomes if row[0] == key} for key in ("res_size", "duration"))
+    assert bare == quoted
 
 
 def test_a_stray_element_changes_no_value_of_its_neighbours(spark, feeds):
@@ -127,7 +128,7 @@ def test_a_string_that_looks_like_a_plugin_list_is_none(feeds):
     feeds.report(NOON, plugins=json.dumps({"0": "seo"}))
     feeds.report(NOON, plugins=[json.dumps({"0": "seo"}), {"1": '{"pname":"x"}', "2": "1.5", "3": 1.5, "4": "true"}])
     entries = plugin_entries(site_reports(feeds.tables().read(SITE_MESSAGES)))
-    assert set(tally(entries, "plugin_key", "pname")) == {("1", '{"pname":"x"}'), ("2", "1.5"), ("3", None), ("4", "true")}
+    assert sorted(tally(entries, "plugin_key", "pname")) == list(zip("1234", ['{"pname":"x"}', "1.5", None, "true"]))
 
 
 def damaged_payloads() -> list[str]:

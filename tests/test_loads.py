@@ -88,7 +88,7 @@ def test_a_refused_load_stores_nothing(feeds, access_logs):
 
 
 def test_feeds_without_a_readable_record_load_as_empty(feeds, access_logs):
-    assert load_hour(feeds.land(), access_logs, ONE_PM) == rebuild(feeds.land(), access_logs) == LoadReport(0, 0)
+    assert rebuild(feeds.land(), access_logs) == load_hour(feeds.land(), access_logs, ONE_PM) == LoadReport(0, 0)
     feeds.message("2014-11-20 13:30", CACHE_MESSAGES, "oops")
     hours = hours_between("2014-11-20 12:00", "2014-11-20 15:00")
     assert load_hours(feeds.land(), access_logs, hours) == LoadReport(rows_stored=0, unreadable_records=1)

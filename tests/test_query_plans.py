@@ -75,7 +75,7 @@ def test_a_range_is_shuffled_only_to_gather_its_files(feeds, written_by, gather,
     feeds.log("2014-11-20 13:10")
     feeds.cached("2014-11-20 14:10")
     source, hours = feeds.land(), hours_between("2014-11-20 13:00", "2014-11-20 15:00")
-    for load, arguments in ((load_hours, [hours]), (rebuild, [])):
+    for load, arguments in ((rebuild, []), (load_hours, [hours])):
         rows = written_by(partial(load, gather=gather), source, ACCESS_LOGS_TABLE, *arguments)
         assert operators_of(rows).count("Exchange") == shuffles
         assert tally(rows, "job_id") == {"2014112013": 1, "2014112014": 1}
