@@ -22,6 +22,7 @@ from logweir.llm.ordinal import SparseColumns, fit_ordinal, sigmoid
 from logweir.llm.words import LOWER_AT_PUNCTUATION, Words
 from logweir.scratch import Store, working_tables
 
+# Rarer words are not even tested for a link with the grade.
 _MIN_EXAMPLES_PER_WORD = 3
 
 
