@@ -15,6 +15,7 @@ from logweir.functions import http
 from logweir.functions.urls import url_site
 from logweir.inputs import installs_in, requests_in
 from logweir.models import anomalies, forecast, queries, recommendations, robots, segments, templates
+from logweir.periods import HOUR, hour_job_id
 from logweir.scratch import materialize_as_table
 from tests.building import frame, local, tally
 from tests.comparing import assert_matches_sql
@@ -79,16 +80,21 @@ def test_the_forecast_beats_the_mean(requests):
     assert error <= baseline_error
 
 
-def test_the_forecast_clearly_beats_the_mean_for_a_large_fleet(requests):
-    # A fleet that is made up for the test: eight copies of the sample, in each of which every account has its traffic
-    # moved within the working days or within the weekends. The days before and after the split are never mixed.
-    alike = [(18, 19, 20, 21, 24, 25, 26, 27, 28), (22, 23), (29, 30), (31,)]
-    day = F.floor((F.unix_seconds("event_time") - int(FIRST_HOUR.timestamp())) / 86_400) + FIRST_HOUR.day
-    choices = F.coalesce(*(F.when(day.isin(*days), F.lit(list(days))) for days in alike))
-    place = F.pmod(F.hash("copy", "account_id") + F.array_position(choices, day), F.size(choices)).cast("int")
-    moved = F.timestamp_seconds(F.unix_seconds("event_time") + 86_400 * (F.get(choices, place) - day))
-    copies = requests.withColumn("copy", F.explode(F.lit(list(range(8)))))
-    fleet = copies.select("product", moved.alias("event_time"))
+def test_the_forecast_clearly_beats_the_mean_for_a_large_fleet(spark, requests):
+    # A fleet that is made up for the test, of eight like the sample. They share its smooth daily and weekly rhythm, and
+    # each has the sample's noise and bursts at other hours, as sites that have nothing to do with each other would.
+    hours, generator, rows = np.arange(14 * 24), np.random.default_rng(0), []
+    times = [FIRST_HOUR + hour * HOUR for hour in hours.tolist()]
+    weekend = [time.weekday() >= 5 for time in times]
+    terms = np.column_stack([np.ones(len(hours)), np.sin(hours * np.pi / 12), np.cos(hours * np.pi / 12), weekend])
+    counts = tally(requests.dropna(subset="product"), "product", "job_id")
+    for product in sorted({product for product, _ in counts}):
+        sample = np.array([counts[product, hour_job_id(time)] for time in times])
+        rhythm = terms @ np.linalg.lstsq(terms, sample)[0]
+        total = sum(rhythm + np.roll(sample - rhythm, shift) for shift in generator.integers(len(hours), size=8))
+        rows += [(product, time, round(count)) for time, count in zip(times, total)]
+    hourly = frame(spark, rows, "product string, event_time timestamp, count int")
+    fleet = hourly.withColumn("event_time", F.explode(F.array_repeat("event_time", F.col("count"))))
 
     assert fleet.where(F.col("event_time") < FORECAST_SPLIT).count() >= 500_000
     result = forecast.forecast_requests(fleet, FIRST_HOUR, FORECAST_SPLIT)
