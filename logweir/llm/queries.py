@@ -46,8 +46,8 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality and its perplexity under a model of the corpus, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    verdict = "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"
-    return judge_quality(docs, train_kneser_ney(docs)).select("doc_id", *measures, *verdict)
+    decision = "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"
+    return judge_quality(docs, train_kneser_ney(docs)).select("doc_id", *measures, *decision)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

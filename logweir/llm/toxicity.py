@@ -1,13 +1,13 @@
 """Grading the toxicity of documents by ordinal regression on the words that they hold.
 
-A feature is a lower-cased word, split at punctuation, with the value ``log2(1 + occurrences)``. Values are not divided
-by the text's length, so abuse counts in full however much harmless text surrounds it.
+A *term* is a lower-cased word, split at punctuation, or the first few bytes of one, which stand for its inflections.
+Each term is a feature with the value ``log2(1 + occurrences)``. Values are not divided by the text's length, so abuse
+counts in full however much harmless text surrounds it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,13 +22,14 @@ from logweir.llm.ordinal import SparseColumns, fit_ordinal, sigmoid
 from logweir.llm.words import LOWER_AT_PUNCTUATION, Words
 from logweir.scratch import Store, working_tables
 
-# Rarer words are not even tested for a link with the grade.
-_MIN_EXAMPLES_PER_WORD = 3
+_STEM_BYTES = (4, 5, 6, 7)
+# Rarer terms are not even tested for a link with the grade.
+_MIN_EXAMPLES_PER_TERM = 3
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Graded texts, as counts of the words in ``vocabulary``."""
+    """Graded texts, as counts of the terms in ``vocabulary``."""
 
     vocabulary: HashIndex
     counts: SparseColumns
@@ -37,7 +38,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A weight for each word of ``vocabulary``, and a threshold between each two of the ascending ``grades``."""
+    """A weight for each term of ``vocabulary``, and a threshold between each two of the ascending ``grades``."""
 
     vocabulary: HashIndex
     weights: np.ndarray
@@ -46,20 +47,20 @@ class SeverityModel:
 
     def grade_probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row for each text with the probability of each grade."""
-        owners, features, counts = _word_counts(self.vocabulary, texts)
+        owners, features, counts = _term_counts(self.vocabulary, texts)
         scores = np.bincount(owners, self.weights[features] * np.log2(1 + counts), len(texts))
         exceeds = sigmoid(scores[:, None] - self.thresholds)
         return -np.diff(exceeds, axis=1, prepend=1.0, append=0.0)
 
 
 def gather_examples(
-    docs: DataFrame, labels: DataFrame, grade: str, max_examples: int = 20_000, max_words: int = 2_048
+    docs: DataFrame, labels: DataFrame, grade: str, max_examples: int = 20_000, max_terms: int = 2_048
 ) -> Examples:
     """Training examples from the documents whose ``doc_id`` has a non-null integer ``grade`` in ``labels``.
 
     Grade 0 is harmless. At most ``max_examples`` documents are used, chosen by a hash of their id. Copies of one text
     count once, at their rounded mean grade, and of several labels for one id the highest holds. Spark screens all their
-    words for a link with the grade, and only the counts of the ``max_words`` strongest reach the fit.
+    terms for a link with the grade, and only the counts of the ``max_terms`` strongest reach the fit.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     present = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "semi")
@@ -68,15 +69,15 @@ def gather_examples(
     with working_tables(docs.sparkSession) as store:
         texts = docs.select("doc_id", text().alias("text")).join(F.broadcast(store(sample)), "doc_id")
         examples = store(texts.groupBy("text").agg(F.round(F.avg("grade")).cast("int").alias("grade")))
-        vocabulary = _telling_words(examples, max_words, store)
+        vocabulary = _telling_terms(examples, max_terms, store)
         count = partial(_count_lists, vocabulary)
-        counted = add_columns(examples, count, "words array<int>, counts array<int>", "text")
-        table = counted.select(F.xxhash64("text").alias("order"), "grade", "words", "counts").toArrow().sort_by("order")
+        counted = add_columns(examples, count, "terms array<int>, counts array<int>", "text")
+        table = counted.select(F.xxhash64("text").alias("order"), "grade", "terms", "counts").toArrow().sort_by("order")
 
-    (words, bounds), (counts, _) = (flat_lists(table[name].combine_chunks()) for name in ("words", "counts"))
-    by_word = np.argsort(words.to_numpy(), kind="stable")
-    word_bounds = np.searchsorted(words.to_numpy()[by_word], np.arange(vocabulary.size + 1))
-    matrix = SparseColumns(owners_of(bounds)[by_word], counts.to_numpy()[by_word], word_bounds)
+    (terms, bounds), (counts, _) = (flat_lists(table[name].combine_chunks()) for name in ("terms", "counts"))
+    by_term = np.argsort(terms.to_numpy(), kind="stable")
+    term_bounds = np.searchsorted(terms.to_numpy()[by_term], np.arange(vocabulary.size + 1))
+    matrix = SparseColumns(owners_of(bounds)[by_term], counts.to_numpy()[by_term], term_bounds)
     return Examples(vocabulary, matrix, table["grade"].to_numpy())
 
 
@@ -89,26 +90,26 @@ def fit_severity(examples: Examples) -> SeverityModel:
     return SeverityModel(examples.vocabulary, weights, thresholds, grades)
 
 
-def grade_flagged(examples: Examples, worse_from: Sequence[int] = (2, 5)) -> Examples:
+def grade_flagged(examples: Examples, toxic_grades: int = 3) -> Examples:
     """Turn labels that only say harmless or toxic into grades of severity.
 
-    A word is abusive if, by a fit to those labels, it alone makes a text more likely toxic than not. A toxic example
-    has grade 1, and one more for each number in ``worse_from`` that its count of abusive words reaches.
+    A fit to those labels weighs the abuse in each example. By that weight the toxic ones are cut into ``toxic_grades``
+    equal parts, numbered from 1. Examples of equal weight get the same, lower grade.
     """
-    flagged = examples.grades > 0
-    model = fit_severity(replace(examples, grades=flagged.astype(int)))
-    if not len(model.thresholds):
+    flagged, counts = examples.grades > 0, examples.counts
+    if not flagged.any():
         return examples
-    counts, abusive = examples.counts, model.weights > max(model.thresholds[0], 0)
-    abuse = np.bincount(counts.rows, counts.values * abusive[owners_of(counts.bounds)], len(flagged))
-    return replace(examples, grades=flagged * (1 + np.searchsorted(worse_from, abuse, "right")))
+    weights = fit_severity(replace(examples, grades=flagged.astype(int))).weights
+    abuse = np.bincount(counts.rows, weights[owners_of(counts.bounds)] * np.log2(1 + counts.values), len(flagged))
+    cuts = np.quantile(abuse[flagged], np.arange(1, toxic_grades) / toxic_grades)
+    return replace(examples, grades=flagged * (1 + np.searchsorted(cuts, abuse)))
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_above: float = 0.5) -> DataFrame:
     """``docs`` with ``expected_severity``, the likeliest ``grade``, ``p_toxic`` and ``toxic``.
 
     ``p_toxic`` is the probability of a grade above 0, and a document is ``toxic`` if that exceeds ``reject_above``. Of
-    equally likely grades the lowest wins. A null or empty text is graded like any text without a weighted word.
+    equally likely grades the lowest wins. A null or empty text is graded like any text without a weighted term.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -120,46 +121,56 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, reject_above: float =
     return add_columns(docs, score, "expected_severity double, grade int, p_toxic double, toxic boolean", text())
 
 
-def _telling_words(examples: DataFrame, max_words: int, store: Store) -> HashIndex:
-    """The words whose examples differ most, by likelihood ratio, in how often they are above the lowest grade.
+def _telling_terms(examples: DataFrame, max_terms: int, store: Store) -> HashIndex:
+    """The terms whose examples differ most, by likelihood ratio, in how often they are above the lowest grade.
 
-    By Chernoff's bound, chance gives about one of ``n`` words a ratio above ``n``. So that is what a word must reach,
-    which keeps out the rare words that only happen to be in a few wrongly labelled texts. Ties go by hash.
+    By Chernoff's bound, chance gives about one of ``n`` terms a ratio above ``n``. So that is what a term must reach,
+    which keeps out the rare words that only happen to be in a few toxic texts. Ties go by hash.
     """
     by_grade = dict(examples.groupBy("grade").count().collect())
     if len(by_grade) < 2:
         return HashIndex(np.zeros(0, np.uint64))
     lowest_share = by_grade[min(by_grade)] / sum(by_grade.values())
-    listed = add_columns(examples, _distinct_words, "words array<long>", "text")
+    listed = add_columns(examples, _distinct_terms, "terms array<long>", "text")
     counts = F.count("*").alias("holders"), F.count_if(F.col("grade") == min(by_grade)).alias("lowest")
-    words = listed.select(F.explode("words").alias("word"), "grade").groupBy("word").agg(*counts)
-    tested = store(words.where(F.col("holders") >= _MIN_EXAMPLES_PER_WORD))
+    terms = listed.select(F.explode("terms").alias("term"), "grade").groupBy("term").agg(*counts)
+    tested = store(terms.where(F.col("holders") >= _MIN_EXAMPLES_PER_TERM))
 
     def evidence(seen: Column, usual_share: float) -> Column:
         return seen * F.log(F.greatest(seen, F.lit(1)) / (F.col("holders") * usual_share))
 
     log_ratio = evidence(F.col("lowest"), lowest_share) + evidence(F.col("holders") - F.col("lowest"), 1 - lowest_share)
     telling = tested.where(log_ratio > math.log1p(tested.count()))
-    strongest = telling.orderBy(F.desc(log_ratio), "word").limit(max_words).toArrow()
-    return HashIndex(np.sort(strongest["word"].to_numpy().view(np.uint64)))
+    strongest = telling.orderBy(F.desc(log_ratio), "term").limit(max_terms).toArrow()
+    return HashIndex(np.sort(strongest["term"].to_numpy().view(np.uint64)))
 
 
-def _distinct_words(texts: pa.Array) -> Columns:
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all terms, and their bounds by text. A word that is shorter than a stem is only one term."""
     words = Words(texts, LOWER_AT_PUNCTUATION)
-    return [arrow_lists(*distinct_within(words.hashes.view(np.int64), words.bounds))]
+    by_word = np.column_stack([words.hashes, *map(words.beginnings, _STEM_BYTES)])
+    is_own = by_word != words.hashes[:, None]
+    is_own[:, 0] = True
+    kept = np.flatnonzero(is_own)
+    return by_word.ravel()[kept], np.searchsorted(kept, words.bounds * by_word.shape[1])
 
 
-def _word_counts(vocabulary: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Triples of a text, a word of the vocabulary and its count there, in the order of the texts."""
-    words = Words(texts, LOWER_AT_PUNCTUATION)
-    features = vocabulary.find(words.hashes)
+def _distinct_terms(texts: pa.Array) -> Columns:
+    hashes, bounds = _terms(texts)
+    return [arrow_lists(*distinct_within(hashes.view(np.int64), bounds))]
+
+
+def _term_counts(vocabulary: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Triples of a text, a term of the vocabulary and its count there, in the order of the texts."""
+    hashes, bounds = _terms(texts)
+    features = vocabulary.find(hashes)
     known = np.flatnonzero(features >= 0)
-    owners = np.searchsorted(words.bounds, known, "right") - 1
+    owners = np.searchsorted(bounds, known, "right") - 1
     cells, counts = np.unique(owners << 32 | features[known], return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, counts
 
 
 def _count_lists(vocabulary: HashIndex, texts: pa.Array) -> Columns:
-    owners, features, counts = _word_counts(vocabulary, texts)
+    owners, features, counts = _term_counts(vocabulary, texts)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     return arrow_lists(features, bounds), arrow_lists(counts, bounds)

@@ -65,6 +65,11 @@ class Words:
         hashes[long_words] += np.add.reduceat(tails, bounds_of(chunks)[:-1])
         return hashes
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """A hash of each word's first ``length`` bytes, at most 7, or of the whole word if it is shorter."""
+        leading = eight_bytes_at(self.data)[self.starts] << (64 - 8 * length)
+        return np.where(self.ends - self.starts >= length, mix(leading + length), self.hashes)
+
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``length`` consecutive words within one text."""
         count = max(len(self) - length + 1, 0)

@@ -61,6 +61,5 @@ def test_flags_give_a_graded_model_that_holds_on_unseen_samples(spark, samples):
     graded = graded_by_flags(read_table(spark, folder, "documents"), seen).select("doc_id", "toxic", "grade").collect()
     truth = {doc_id: flag for doc_id, flag in sample_labels(folder, "toxic").items() if doc_id % 2}
     rejected = [truth[row.doc_id] for row in graded if row.toxic and row.doc_id in truth]
-    # Over a quarter of the flags in the samples are noise, which no model can find.
-    assert sum(rejected) > 0.97 * len(rejected) and sum(rejected) > 0.65 * sum(truth.values())
+    assert sum(rejected) > 0.97 * len(rejected) and sum(rejected) > 0.9 * sum(truth.values())
     assert {row.grade for row in graded} == {0, 1, 2, 3}
