@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import HashIndex, arrow_lists, distinct_within, flat_lists, owners_of
-from logweir.llm.frames import Columns, add_columns, text
+from logweir.llm.frames import Columns, add_columns, map_slices, text
 from logweir.llm.ordinal import SparseColumns, fit_ordinal, sigmoid
 from logweir.llm.words import LOWER_AT_PUNCTUATION, Words
 from logweir.scratch import Store, working_tables
@@ -25,6 +25,7 @@ from logweir.scratch import Store, working_tables
 _STEM_BYTES = (4, 5, 6, 7)
 # Rarer terms are not even tested for a link with the grade.
 _MIN_EXAMPLES_PER_TERM = 3
+_SCREENING_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -131,9 +132,9 @@ def _telling_terms(examples: DataFrame, max_terms: int, store: Store) -> HashInd
     if len(by_grade) < 2:
         return HashIndex(np.zeros(0, np.uint64))
     lowest_share = by_grade[min(by_grade)] / sum(by_grade.values())
-    listed = add_columns(examples, _distinct_terms, "terms array<long>", "text")
-    counts = F.count("*").alias("holders"), F.count_if(F.col("grade") == min(by_grade)).alias("lowest")
-    terms = listed.select(F.explode("terms").alias("term"), "grade").groupBy("term").agg(*counts)
+    marked = examples.select("text", (F.col("grade") > min(by_grade)).alias("is_above"))
+    counts = map_slices(marked, _count_holders, "term long, holders long, lowest long", _SCREENING_SLICE_BYTES)
+    terms = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("lowest").alias("lowest"))
     tested = store(terms.where(F.col("holders") >= _MIN_EXAMPLES_PER_TERM))
 
     def evidence(seen: Column, usual_share: float) -> Column:
@@ -155,9 +156,12 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return by_word.ravel()[kept], np.searchsorted(kept, words.bounds * by_word.shape[1])
 
 
-def _distinct_terms(texts: pa.Array) -> Columns:
-    hashes, bounds = _terms(texts)
-    return [arrow_lists(*distinct_within(hashes.view(np.int64), bounds))]
+def _count_holders(texts: pa.Array, is_above: pa.Array) -> Columns:
+    """Each term, the number of texts that hold it, and how many of those have the lowest grade."""
+    hashes, bounds = distinct_within(*_terms(texts))
+    terms, holders = np.unique(hashes, return_counts=True)
+    above = np.searchsorted(terms, hashes[np.repeat(is_above.to_numpy(zero_copy_only=False), np.diff(bounds))])
+    return terms.view(np.int64), holders, holders - np.bincount(above, minlength=len(terms))
 
 
 def _term_counts(vocabulary: HashIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
