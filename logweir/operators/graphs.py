@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from logweir.operators.columns import union_all
 from logweir.scratch import materialize, materialize_as_table, working_tables
 
+# A search rewrites its remaining links once for so many levels.
+_LEVELS_PER_PASS = 4
+
 
 def _numbered_nodes(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``out_weight``, its ``in_degree`` and an ``id``, which is cheaper to shuffle."""
@@ -82,18 +85,34 @@ def link_depths(links: DataFrame, start: str) -> DataFrame:
     """Least number of links from ``start`` to each other node that it reaches, in many separate graphs.
 
     ``links`` has distinct rows of ``graph``, ``source`` and ``target``; the result has ``graph``, ``node`` and
-    ``depth``. All graphs are searched together, level by level. A level stores only its new nodes, and drops the links
-    that lead to them and those of graphs that are finished, so each pass has less to do than the one before.
+    ``depth``. All graphs are searched together, a few levels in each pass. A pass stores only its new nodes, and drops
+    the links that lead to them and those of graphs that are finished, so each has less to do than the one before.
     """
     leads_on = (F.col("target") != start) & (F.col("target") != F.col("source"))
     with working_tables(links.sparkSession) as store:
         untried = store(links.where(leads_on).select("graph", "source", "target"))
-        levels, followed = [], untried.where(F.col("source") == start)
+        passes, followed = [], untried.where(F.col("source") == start)
         while True:
-            frontier = materialize_as_table(followed.select("graph", "target").distinct())
-            levels.append(frontier.toDF("graph", "node").withColumn("depth", F.lit(len(levels) + 1)))
+            reached = materialize_as_table(_next_levels(untried, followed))
+            depth = F.col("level") + len(passes) * _LEVELS_PER_PASS
+            passes.append(reached.select("graph", F.col("target").alias("node"), depth.alias("depth")))
+            frontier = reached.where(F.col("level") == _LEVELS_PER_PASS)
             if frontier.isEmpty():
-                return union_all(levels)
+                return union_all(passes)
             unfinished = untried.join(frontier.select("graph").distinct(), "graph", "left_semi")
-            untried = store(unfinished.join(frontier, ["graph", "target"], "left_anti"))
-            followed = untried.join(frontier.toDF("graph", "source"), ["graph", "source"], "left_semi")
+            untried = store(unfinished.join(reached, ["graph", "target"], "left_anti"))
+            followed = _leaving(untried, frontier)
+
+
+def _next_levels(links: DataFrame, followed: DataFrame) -> DataFrame:
+    """Each ``target`` that one pass reaches, with its least ``level``. Those of the links ``followed`` have level 1."""
+    levels = []
+    for level in range(1, _LEVELS_PER_PASS + 1):
+        targets = followed.select("graph", "target").distinct()
+        levels.append(targets.withColumn("level", F.lit(level)))
+        followed = _leaving(links, targets)
+    return union_all(levels).groupBy("graph", "target").agg(F.min("level").alias("level"))
+
+
+def _leaving(links: DataFrame, targets: DataFrame) -> DataFrame:
+    return links.join(targets.select("graph", "target").toDF("graph", "source"), ["graph", "source"], "left_semi")

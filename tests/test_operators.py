@@ -129,6 +129,14 @@ def test_a_depth_is_the_shortest_way_within_its_own_graph(spark):
     assert tally(found) == Counter([*zip(["large"] * 4, "abcd", (1, 2, 2, 3)), ("small", "d", 1)])
 
 
+def test_depths_stay_least_over_many_passes_with_links_back_and_a_shortcut(spark):
+    chain = [(page, page + 1) for page in range(12)]
+    links = [("site", str(one), str(other)) for one, other in (*chain, *map(reversed, chain), (3, 8))]
+    found = graphs.link_depths(frame(spark, links, "graph string, source string, target string"), "0")
+    depths = (1, 2, 3, 4, 5, 6, 5, 4, 5, 6, 7, 8)
+    assert tally(found, "node", "depth") == Counter((str(page), depth) for page, depth in enumerate(depths, 1))
+
+
 def test_frequent_sets_equal_a_count_of_all_combinations(spark):
     random = Random(11)
     baskets = [sorted(random.sample("abcdefghij", random.randrange(7))) for _ in range(80)] + [list("abcde")] * 40
