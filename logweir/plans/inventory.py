@@ -12,6 +12,7 @@ from logweir.operators.site_reports import inventory_rows, site_records
 from logweir.operators.windows import WindowMode, assign_days, in_day_window, with_served_day
 from logweir.periods import DAY, day_job_id, parse_process_time
 from logweir.plans.loading import LoadReport, run_load
+from logweir.plans.rules import TableRules
 from logweir.schemas import SITE_INVENTORY
 from logweir.sinks.table import Table, TableSpec
 from logweir.sources import FeedSource, LandedFeeds
@@ -27,7 +28,7 @@ SITE_INVENTORY_TABLE = TableSpec(
 
 @dataclass(frozen=True)
 class InventoryRules:
-    """Which reports a day takes. Use the same rules for every load into one table.
+    """Which reports a day takes. A table keeps the window and lag of its first load, and refuses others.
 
     The scan for a day starts in the last hour of the day before. A truncated window takes that hour along, so one
     folder is enough. An exact window leaves it to its own day, which therefore reads every folder up to its own date.
@@ -50,6 +51,10 @@ class InventoryRules:
         later = range(self.lag_days) if WindowMode(self.window) is WindowMode.EXACT else ()
         return [self.lag_days, *later]
 
+    def keep_with(self, table: Table, source: FeedSource, filled_by: str = "loads") -> None:
+        """Make these the rules of a table. Raises ``RuleMismatchError`` if it was filled by others."""
+        TableRules.of(table).settled(source, self.window, filled_by=filled_by, feeds=[self.feed]).save(table)
+
     def rows_of_every_day(self, records: DataFrame) -> DataFrame:
         """The rows that daily loads at midnight take from site records, whichever days these cover."""
         by_reading_day = records.withColumn("lag_days", F.explode(F.lit(self.lags)))
@@ -73,6 +78,7 @@ def load_day(
 
     folders = [start + (rules.lag_days - lag) * DAY for lag in rules.lags]
     records = site_records(source.read(rules.feed, folders), feed=rules.feed)
+    rules.keep_with(table, source)
     return run_load(table, records, rows_of, [job_id], strict)
 
 
@@ -96,4 +102,5 @@ def load_every_day(
     gather = not isinstance(source, LandedFeeds)
     days = _days_served(messages, rules.feed)
     is_spared = F.col("job_id").isin({job_id for (job_id,) in table.partitions()}.difference(days))
+    rules.keep_with(table, source)
     return run_load(table, records, lambda read: rules.rows_of_every_day(read).where(~is_spared), days, strict, gather)

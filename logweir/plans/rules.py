@@ -1,8 +1,8 @@
-"""The rules of a request table. They are kept in its folder, so that every job obeys them and none undoes another."""
+"""The rules of a loaded table. They are kept in its folder, so that every job obeys them and none undoes another."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ from logweir.periods import fleet_zone
 from logweir.plans.erasure import without_erased
 from logweir.sinks.table import Table
 from logweir.sources import FeedSource
+from logweir.sources.feeds import Feed
 
 Value = TypeVar("Value")
 
@@ -25,7 +26,7 @@ class RuleMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class TableRules:
-    """Which requests a table holds. ``None`` marks a rule that no load has settled yet."""
+    """Which records a table holds. ``None`` marks a rule that no load has settled yet."""
 
     window: str | None = None
     utc_offset: str | None = None
@@ -56,11 +57,15 @@ class TableRules:
         window: WindowMode | None = None,
         default_window: WindowMode = WindowMode.TRUNCATED,
         filled_by: str | None = "loads",
+        feeds: Sequence[Feed] | None = None,
     ) -> TableRules:
-        """These rules with the open ones taken from a job. Raises ``RuleMismatchError`` if it breaks the others."""
+        """These rules with the open ones taken from a job. Raises ``RuleMismatchError`` if it breaks the others.
+
+        The job reads ``feeds``, which are the source's request feeds unless given.
+        """
         lags = {
             feed.name: _agreed(f"the lag of {feed.name}", self.lag_days.get(feed.name), feed.lag_days)
-            for feed in source.request_feeds
+            for feed in feeds or source.request_feeds
         }
         return replace(
             self,

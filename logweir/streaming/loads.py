@@ -85,6 +85,7 @@ def stream_site_inventory(
 ) -> StreamingQuery:
     """Append inventory rows to ``table`` as report files land."""
     rows = rules.rows_of_every_day(site_records(source.stream(rules.feed, max_files), feed=rules.feed))
+    rules.keep_with(table, source, filled_by="a stream")
     return run.start(rows, partial(append_once, table), table)
 
 

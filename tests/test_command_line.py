@@ -50,7 +50,8 @@ def test_loading_an_hour_and_a_day(run):
     assert run("load-hour {feeds} {warehouse} --table other --feed-lag iis6_log=0 --time " + ONE_PM)["rows_stored"] == 2
     assert run("rebuild {feeds} {warehouse} --new-rules --feed-root cache_messages={tmp}/elsewhere")["rows_stored"] == 0
     assert run("load-inventory {feeds} {warehouse} --time '2014-11-20 00:00'")["rows_stored"] == 1
-    assert run("backfill-inventory {feeds} {warehouse} --lag-days 0")["rows_stored"] == 0
+    run("backfill-inventory {feeds} {warehouse} --lag-days 0", status=1)
+    assert run("backfill-inventory {feeds} {warehouse} --table unlagged --lag-days 0")["rows_stored"] == 0
 
 
 def test_failures_end_with_a_status_other_than_zero(run):

@@ -1,4 +1,4 @@
-"""A request table keeps its rules, so that loads, merges, retention, erasure and conversion never undo each other."""
+"""A table keeps its rules, so that loads, merges, retention, erasure and conversion never undo each other."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from logweir.operators.windows import WindowMode
 from logweir.periods import ZONE_SETTING
 from logweir.plans import archive, erasure
 from logweir.plans.access_logs import ACCESS_LOGS_TABLE, catch_up, load_hour, load_hours, rebuild
+from logweir.plans.inventory import SITE_INVENTORY_TABLE, InventoryRules, load_day, load_every_day
 from logweir.plans.late_requests import merge_late_requests
 from logweir.plans.maintenance import DAILY_ACCESS_LOGS_TABLE, apply_retention, compact
 from logweir.plans.migration import convert_to_exact_hours
@@ -20,6 +21,8 @@ from logweir.session import temporary_settings
 from logweir.sinks.warehouse import Warehouse
 from logweir.sources import FeedTables
 from logweir.sources.feeds import CACHE_MESSAGES, IIS6_LOG
+from logweir.streaming.loads import stream_site_inventory
+from logweir.streaming.running import StreamRun
 from tests.building import files_of, frame, hours_between, local, tally
 
 ONE_PM = "2014-11-20 13:00"
@@ -76,6 +79,20 @@ def test_a_job_with_other_rules_is_refused_even_in_a_new_catalog(spark, feeds, t
     assert tally(table.read(), "job_id") == {"2014112013": 1, "2014112014": 1}
 
 
+def test_an_inventory_refuses_another_window_lag_or_way_of_filling(feeds, warehouse, tmp_path):
+    feeds.report("2014-11-30 23:30", (2014, 11, 30), plugins=["seo"])
+    source, table, midnight = feeds.land(), warehouse.table(SITE_INVENTORY_TABLE), "2014-12-01 00:00"
+    assert load_day(source, table, midnight).rows_stored == 1
+    loaded = files_of(table)
+    with pytest.raises(RuleMismatchError, match="window"):
+        load_every_day(source, table, InventoryRules(window=WindowMode.EXACT))
+    with pytest.raises(RuleMismatchError, match="lag of site_messages"):
+        load_day(source, table, "2014-11-30 00:00", InventoryRules(lag_days=0))
+    with pytest.raises(RuleMismatchError, match="way of filling"):
+        stream_site_inventory(source, table, StreamRun(str(tmp_path / "progress")))
+    assert files_of(table) == loaded
+
+
 def test_a_conversion_to_exact_hours_survives_a_stop(feeds, access_logs, monkeypatch):
     feeds.cached("2014-11-20 21:59:30")
     feeds.repeat_last(CACHE_MESSAGES)
