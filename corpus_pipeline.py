@@ -1,7 +1,8 @@
 """Turns a raw corpus into a training mix: no toxic text, boilerplate, near duplicates or benchmark passages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns of the documents.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns of the documents, extra ones of any
+name included, and change only ``text`` and ``n_chars``. Texts are read whole, and an empty table stays empty.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -23,30 +24,46 @@ from logweir.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a severity model, fitted to the labelled ones among them, does not reject."""
+    """Keep the documents that a severity model, fitted to the labelled ones among them, does not reject.
+
+    A null or empty text is graded like one without abuse, and repeated rows share their verdict. Without a labelled
+    document, all are kept.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return keeping_columns(docs, lambda rows: graded_by_flags(rows, labels).where(~F.col("toxic")))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that consist of nothing else."""
+    """Remove the lines that many sources share, and the documents that consist of nothing else.
+
+    A text that was null or blank to begin with stays. Neither a null source nor a repeated row adds to a line's spread.
+    """
     has_own_text = (F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")
     return keeping_columns(docs, lambda rows: remove_boilerplate(rows).where(has_own_text))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Rows that tie for that id all stay, and a null id loses to any other. A null or blank text is in no group and stays.
+    """
     return keeping_columns(docs, drop_near_duplicates)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut the benchmark's passages out of those that only quote a little."""
+    """Drop the contaminated documents, and cut the benchmark's passages out of those that only quote a little.
+
+    A null or empty text is clean, and repeated rows share their verdict. With an empty benchmark, all are kept.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: decontaminate(rows, benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The text of the standard mix, shard by shard in training order."""
+    """The text of the standard mix, shard by shard in training order.
+
+    A null source is a source like any other, a null or blank text is never taken, and repeated rows are one document.
+    """
     return standard_mix(docs).texts()
 
 
