@@ -23,6 +23,7 @@ _WRAPPER_KEY = f"w{secrets.token_hex(8)}"
 
 _STRING_MARK = "'"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_LIKE_A_CONTAINER = r'"[\[{\\]'
 _NOT_AN_INTEGER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
 # The first character of a tagged value. All others begin a number.
 _JSON_TYPES = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
@@ -118,6 +119,17 @@ def member_of(parsed: ColumnOrName, key: str) -> Column:
     return F.try_element_at(F.transform(matches, _plain_entry), F.lit(-1))["value"]
 
 
+def tagged_member(payload: ColumnOrName, key: str, value: Column) -> Column:
+    """The tagged form of a ``value`` that has already been read, as text, under a key of a payload.
+
+    Text that opens like an array or object is one, unless some string of the payload may open so too. Only in that
+    case, and for scalars, is the whole payload tagged and parsed again.
+    """
+    payload = as_column(payload)
+    is_container = F.left(value, F.lit(1)).isin("[", "{") & ~payload.rlike(_STRING_LIKE_A_CONTAINER)
+    return F.when(is_container, tagged(value)).otherwise(member_of(object_of(tagged(payload)), key))
+
+
 def fields_of(value: Column, *keys: str) -> Column:
     """A struct of the tagged values under some keys of a tagged object, with null for JSON's null as well."""
     marked, plain = (", ".join(f"`{mark}{key}` string" for key in keys) for mark in (_STRING_MARK, ""))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from logweir.functions import ColumnOrName
-from logweir.functions.json import member_of, object_of, parse_batch, parse_document, tagged, with_exact_numbers
+from logweir.functions.json import parse_batch, parse_document, tagged_member, with_exact_numbers
 from logweir.functions.numbers import whole_number
 from logweir.functions.times import parse_iso_timestamp
 from logweir.operators.columns import evaluated_once
@@ -102,10 +102,10 @@ def raw_records(messages: DataFrame, feed: MessageFeed, columns: Collection[str]
     keys = {column: key for column, key in feed.keys.items() if column in columns and column != "event_time"}
     nested = {column: keys.pop(column) for column in feed.nested if column in keys}
     numbers = [keys[f.name] for f in feed.record if f.name in keys and isinstance(f.dataType, IntegralType)]
-    object_type = event_type(feed, ["event_time", *keys])
+    object_type = event_type(feed, ["event_time", *keys, *nested])
     events = decode_events(messages, feed, object_type, with_exact_numbers("json", numbers), keep_json)
     for column, key in nested.items():
-        events = events.withColumn(column, evaluated_once(member_of(object_of(tagged("json")), key)))
+        events = events.withColumn(column, evaluated_once(tagged_member("json", key, F.col("event")[key])))
     return events.select(
         F.lit(feed.name).alias("feed"),
         F.lit(feed.lag_days).alias("lag_days"),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.audits.queries import json_key_census, number_cast_audit
-from logweir.functions.plugins import plugin_set
+from logweir.functions.plugins import lists_plugins, plugin_set
 from logweir.operators import queries
 from logweir.operators.columns import union_all
 from logweir.operators.requests import normalized_requests, request_records
@@ -131,6 +131,14 @@ def test_a_string_that_looks_like_a_plugin_list_is_none(feeds):
     assert sorted(tally(entries, "plugin_key", "pname")) == list(zip("1234", ['{"pname":"x"}', "1.5", None, "true"]))
 
 
+def test_an_empty_plugin_list_is_told_from_a_string_however_that_is_spelled(feeds):
+    is_list = {"[]": True, "{}": True, '["[]"]': True, '"[]"': False, '"{}"': False, r'"\u005b]"': False, "7": False}
+    for plugins in is_list:
+        feeds.message(NOON, SITE_MESSAGES, f'{json.dumps(event(NOON))[:-1]},"plugins":{plugins}}}')
+    judged = tally(site_reports(feeds.tables().read(SITE_MESSAGES)), "message_id", lists_plugins("plugins"))
+    assert [listed for _, listed in sorted(judged)] == list(is_list.values())
+
+
 def damaged_payloads() -> list[str]:
     """Every stretch of a batch, and the batch and one of its events with a character changed."""
     batch = '[{"dl":"a","x":[1,{}]},"",{"res_size":-1.5e1},[{}],{"dl":"b"},{"dl":"c"}]'
