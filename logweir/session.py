@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 # Split a hot key of a join even where that costs another shuffle, and do not leave it to one task.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # The jobs run in any session. These settings make them faster, tidier or more forgiving.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,9 +17,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     **SPLIT_HOT_KEYS,
-    # A day of message ids or open sessions does not fit into the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
