@@ -6,7 +6,8 @@ the size of the corpus, so they are dealt out in a way that keeps equal windows
 1. A window's *anchor* is its minimizer, a position that depends on the window's bytes alone. Consecutive windows with
    one anchor form a *piece*, and the bytes that they all hold, from the anchor on, are its *core*.
 2. Equal windows have equal cores, so a piece whose core occurs once is dropped. Until then only hashes are shuffled.
-3. Identical pieces are merged into their first, however many copies there are.
+3. Identical pieces are merged into their first, however many copies there are. A slice of text shuffles only its own
+   first two of them, since it can tell by itself that the others are later copies.
 4. The pieces of each core go into a suffix array in corpus order. A window is a later copy if its longest previous
    factor is the whole window.
 5. A core with too many different pieces for that has them cut into narrower ones, with longer cores, which go back to
@@ -16,7 +17,7 @@ the size of the corpus, so they are dealt out in a way that keeps equal windows
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -75,9 +76,11 @@ def find_repeats(
     crowded = F.col("variants") > min(pieces_per_core, MAX_BYTES // 2 // (min_length + width))
 
     with working_tables(docs.sparkSession) as store:
-        pieces = map_slices(texts, partial(_pieces, min_length, width), f"{_PIECE}, content long")
-        firsts, copies = _merge_copies(store(pieces), store)
-        firsts, marks, sortable = store(_with_bytes(firsts, texts, min_length)), [copies], []
+        cut = partial(_pieces, min_length, width)
+        pieces = store(map_slices(texts, cut, f"{_PIECE}, content long, settled boolean"))
+        settled = pieces.where("settled").select(*DOCUMENT_KEY, "start", "windows", F.lit(True).alias("is_later"))
+        firsts, copies = _merge_copies(pieces.where("NOT settled").drop("settled"), store)
+        firsts, marks, sortable = store(_with_bytes(firsts, texts, min_length)), [settled, copies], []
         while width > 1 and not firsts.where(crowded).isEmpty():
             sortable.append(firsts.where(~crowded))
             width = math.ceil(width / _NARROWING)
@@ -135,8 +138,19 @@ def _pieces(min_length: int, width: int, texts: pa.Array, docs: pa.Array, text_h
         digests = [xxhash.xxh3_64_digest(raw[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
         return np.frombuffer(b"".join(digests), np.int64)
 
-    place = docs.take(owners), text_hashes.take(owners), starts - bounds[owners], windows, anchors - starts
-    return *place, hashes(anchors, anchors + core_length), hashes(starts, starts + windows + min_length - 1)
+    place = docs.to_numpy()[owners], text_hashes.to_numpy()[owners], starts - bounds[owners]
+    identity = hashes(anchors, anchors + core_length), hashes(starts, starts + windows + min_length - 1)
+    kept, earlier_copies = _rank_copies(identity, place)
+    return *(column[kept] for column in (*place, windows, anchors - starts, *identity)), earlier_copies > 1
+
+
+def _rank_copies(identity: Sequence[np.ndarray], place: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the pieces, less those of repeated rows, and how many identical pieces precede each."""
+    order = np.lexsort((*identity, *place)[::-1])
+    is_first, has_moved = (np.any([changes(key[order]) for key in keys], axis=0) for keys in (identity, place))
+    kept, bounds = order[is_first | has_moved], run_bounds(is_first[is_first | has_moved])
+    ranks, in_text_order = np.arange(len(kept)) - bounds[owners_of(bounds)], np.argsort(kept)
+    return kept[in_text_order], ranks[in_text_order]
 
 
 def _merge_copies(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logweir.llm import repeats
 from logweir.llm.queries import repeated_passages
 from logweir.llm.repeats import find_repeats, remove_repeats
 from logweir.llm.suffix_arrays import SuffixArray
@@ -86,6 +87,21 @@ def test_narrowing_crowded_cores_changes_nothing(spark, length, keep_first):
     assert_spans_match(spark, docs, length, keep_first, pieces_per_core=2)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_flood_of_copies_is_marked_without_being_shuffled(spark, monkeypatch, keep_first):
+    shuffled, merge = [], repeats._merge_copies
+
+    def counting(pieces, store):
+        shuffled.append(pieces.count())
+        return merge(pieces, store)
+
+    monkeypatch.setattr(repeats, "_merge_copies", counting)
+    copies = [Doc(doc_id, prose(1, 100)) for doc_id in range(1000, 0, -1)]
+    docs = [*copies, *copies[-1:] * 9, Doc(2000, "ha " * 5000), *[Doc(2001, prose(2, 100))] * 9]
+    assert_spans_match(spark, docs, 400, keep_first)
+    assert sum(shuffled) < len(copies) / 10
+
+
 def test_later_copies_are_cut_without_leaving_half_a_character(spark):
     docs = [Doc(1, "ä shared passage ä"), Doc(2, "A Ĥ shared passage ö Z"), Doc(3, None)]
     left = {row["doc_id"]: row["text"] for row in rows_of(remove_repeats(frame(spark, docs), 10))}
