@@ -1,8 +1,12 @@
-"""A trigram model per language with modified Kneser-Ney smoothing (Chen and Goodman, 1998), counted by Spark.
+"""A trigram model per language with modified Kneser-Ney smoothing (Chen and Goodman, 1998), estimated by Spark.
 
-Every trigram of the corpus is counted, and the discounts and continuation counts come from all of them. Only then are
-the n-grams below the vocabulary's cutoff pruned, and their probability goes to the lower order. So each distribution
-still sums to 1, and each order has at most ``capacity`` entries, which is what allows the model to be broadcast.
+Every trigram of the corpus is counted, and the discounts and continuation counts come from all of them. The model keeps
+each n-gram that occurs ``min_count`` times, whatever the size of the corpus. The probability of the others goes to the
+lower order, so each distribution still sums to 1.
+
+A word's log-probability is the sum of the ``gain`` of each n-gram that ends in it and the ``backoff`` of each that ends
+just before it. A text's is therefore a plain sum over its n-grams: the frequent ones are looked up in a broadcast, and
+a join adds the others.
 """
 
 from __future__ import annotations
@@ -17,110 +21,100 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import HashIndex, bounds_of, mix, owners_of, sort_order, sum_by_key
-from logweir.llm.blocks import BLOCKS, TEXT_BYTES_PER_SET, KeySpace, map_blocks, reduce_shards
-from logweir.llm.frames import Columns, map_slices, text
+from logweir.llm.arrays import GOLDEN, HashIndex, bounds_of, changes, distinct, mix, owners_of, sort_order, sum_by_key
+from logweir.llm.blocks import BLOCKS, TEXT_BYTES_PER_SET, KeySpace, reduce_shards
+from logweir.llm.frames import Columns, add_columns, map_slices
+from logweir.llm.tails import Tail, in_head, stable_sum
 from logweir.llm.vocabulary import Vocabulary, count_vocabulary, language_numbers
 from logweir.llm.words import AT_WHITESPACE, Words
 from logweir.operators.columns import union_all
-from logweir.scratch import working_tables
-
-# With this many words and the special tokens, three tokens still fit into one 64-bit number.
-MAX_CAPACITY = 2_000_000
+from logweir.scratch import Store, materialize_as_table, working_tables
 
 # Discounts for counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-_STATISTICS = "statistic int, key long, value long"
+_FIELDS = ("statistic", "language", "context", "ending", "count", "continuations", "total")
+_STATISTICS = ", ".join(f"{name} long" for name in _FIELDS)
+_KEY_LIMIT = 2**63 - 1
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class _Statistic(IntEnum):
-    """What the model is estimated from. A spectrum says how many of a language's n-grams have each count up to 4."""
-
-    TRIGRAM_COUNT = 0
-    TRIGRAM_SPECTRUM = 1
-    BIGRAM_COUNT = 2
-    BIGRAM_CONTINUATIONS = 3
-    BIGRAM_SPECTRUM = 4
-    CONTEXT_TOTAL = 5
-    WORD_CONTINUATIONS = 6
-
-
-class _Table:
-    """Numbers for n-grams, stored in the order of the n-grams' hashes."""
+    """What the model is estimated from. A spectrum says how many of a language's n-grams have each count up to 4.
 
-    def __init__(self, grams: np.ndarray, values: np.ndarray, default: float):
-        hashes = mix(grams)
-        order = np.argsort(hashes)
-        self._index, self._values = HashIndex(hashes[order]), np.append(values[order], default)
-
-    def __len__(self) -> int:
-        return self._index.size
+    An n-gram's ``context`` lacks its last token and its ``ending`` its first; a word is its own ending. Its ``total``
+    is the sum of the ``continuations`` of all n-grams whose context it is.
+    """
 
-    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
-        return self._values[self._index.find(mix(grams))]
+    WORD = 1
+    BIGRAM = 2
+    TRIGRAM = 3
+    BIGRAM_SPECTRUM = 4
+    TRIGRAM_SPECTRUM = 5
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """For each order, the discounted probability of an n-gram and the weight that a context leaves to the one below."""
+    """Each n-gram's ``weight``, the sum of its gain and its backoff: in memory for the ``head``, else in ``tail``."""
 
     vocabulary: Vocabulary
-    unigrams: np.ndarray
-    unigram_backoffs: np.ndarray
-    bigrams: _Table
-    bigram_backoffs: _Table
-    trigrams: _Table
-
-    def probabilities(self, first: np.ndarray, second: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """The probability of each ``token`` after the tokens ``first`` and ``second``."""
-        size = self.vocabulary.size
-        context = first * size + second
-        after_second = self.bigrams[second * size + token] + self.unigram_backoffs[second] * self.unigrams[token]
-        return self.trigrams[context * size + token] + self.bigram_backoffs[context] * after_second
+    head: HashIndex
+    weights: np.ndarray
+    tail: Tail
 
-    def log_perplexities(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """The mean negative log-probability of each text's words and its end, or NaN for a text without words.
+    def look_up(self, words: Words, languages: np.ndarray, tail_words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The head's part of the log-probability of each text's words and its end, and the keys to ask the tail for.
 
         The rare words of a language share the probability of their token equally.
         """
-        first, second, token, bounds = _trigrams(self.vocabulary, words, languages)
-        surprise = np.log(self.vocabulary.words_per_token[token] / self.probabilities(first, second, token))
-        totals = np.bincount(owners_of(bounds), surprise, len(languages))
-        return np.where(words.counts > 0, totals / (words.counts + 1), np.nan)
+        size = self.vocabulary.size
+        first, second, token, bounds = _trigrams(self.vocabulary, words, languages, tail_words)
+        orders = (np.zeros_like(token), token), (second, token), (first * size + second, second * size + token)
+        keys = np.stack([_gram_keys(order, *parts) for order, parts in enumerate(orders, 1)], axis=1).ravel()
+        places = self.head.find(keys)
+        sums = np.bincount(owners_of(3 * bounds), self.weights[places], len(languages)).astype(float)
+        return sums, self.tail.candidates(keys, places < 0, 3 * bounds)
 
 
-def train_kneser_ney(
-    docs: DataFrame, capacity: int = MAX_CAPACITY, min_count: int = 5, passes: int = 2
-) -> KneserNeyModel:
+def train_kneser_ney(docs: DataFrame, capacity: int = 2_000_000, min_count: int = 5, passes: int = 2) -> KneserNeyModel:
     """Estimate a model for each ``lang`` from all rows of ``docs``. Each text that has words is one sequence.
 
-    Each of ``passes`` over the corpus counts its own part of the trigrams. More need less disk, for the same model.
+    At most ``capacity`` words and as many n-grams are broadcast, which changes no probability. Each of ``passes`` over
+    the corpus counts its own part of the trigrams. More need less disk, for the same model.
     """
-    if capacity > MAX_CAPACITY:
-        raise ValueError(f"capacity must not exceed {MAX_CAPACITY}")
     vocabulary = count_vocabulary(docs, F.col("lang"), capacity, min_count)
-    counter = _Counter(docs.sparkSession.sparkContext.broadcast(vocabulary))
-    texts = docs.select(text(), F.col("lang").cast("string"))
     with working_tables(docs.sparkSession) as store:
-        readers = (partial(counter.trigram_blocks, part, passes) for part in range(passes))
-        seen = (map_slices(texts, reader, BLOCKS, TEXT_BYTES_PER_SET) for reader in readers)
-        trigrams = union_all(store(reduce_shards(blocks, counter.merged_trigrams, BLOCKS)) for blocks in seen)
-        bigrams = map_blocks(trigrams, counter.bigram_blocks, BLOCKS)
-        parts = map_blocks(trigrams, counter.trigram_statistics, _STATISTICS).union(
-            reduce_shards(bigrams, counter.bigram_statistics, _STATISTICS)
-        )
-        table = store(parts.groupBy("statistic", "key").agg(F.sum("value").alias("value"))).toArrow().sort_by("key")
-    kinds, keys, values = (column.to_numpy() for column in table.columns)
-    return _estimate(vocabulary, {kind: (keys[kinds == kind], values[kinds == kind]) for kind in _Statistic})
-
-
-def _trigrams(vocabulary: Vocabulary, words: Words, languages: np.ndarray) -> tuple[np.ndarray, ...]:
+        statistics = _count(docs, vocabulary, min_count, passes, store)
+        grams = materialize_as_table(_estimate(vocabulary, statistics, store))
+    frequent = in_head(grams, capacity)
+    keys, weights = (column.to_numpy() for column in grams.where(frequent).select("key", "weight").toArrow().columns)
+    order = np.argsort(keys.view(np.uint64))
+    head = HashIndex(keys[order].view(np.uint64))
+    return KneserNeyModel(vocabulary, head, np.append(weights[order], 0.0), Tail(grams.where(~frequent)))
+
+
+def _count(docs: DataFrame, vocabulary: Vocabulary, min_count: int, passes: int, keep: Store) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counter, statistics = _Counter(shared, min_count, passes), []
+    texts = vocabulary.with_tail_words(docs, keep).select("text", "lang", "tail_words")
+    for part in range(passes):
+        with working_tables(docs.sparkSession) as store:
+            trigrams = map_slices(texts, partial(counter.trigram_blocks, part), BLOCKS, TEXT_BYTES_PER_SET)
+            summary = store(reduce_shards(trigrams, counter.trigram_summary, f"{BLOCKS}, {_STATISTICS}"))
+            bigrams = summary.dropna(subset="shard").drop(*_FIELDS)
+            of_trigrams = summary.dropna(subset="statistic").select(*_FIELDS)
+            statistics.append(keep(reduce_shards(bigrams, counter.bigram_statistics, _STATISTICS).union(of_trigrams)))
+    shared.destroy()
+    return union_all(statistics)
+
+
+def _trigrams(
+    vocabulary: Vocabulary, words: Words, languages: np.ndarray, tail_words: pa.Array
+) -> tuple[np.ndarray, ...]:
     """Each token to predict, the end of a text included, after the two before it; and their bounds by text."""
     has_words = words.counts > 0
     boundaries = vocabulary.first_boundary + languages[has_words]
-    token = np.insert(vocabulary.tokens(words, languages), words.bounds[1:][has_words], boundaries)
+    token = np.insert(vocabulary.tokens(words, languages, tail_words), words.bounds[1:][has_words], boundaries)
     bounds = bounds_of(words.counts + has_words)
     openings = bounds[:-1][has_words]
     second = np.roll(token, 1)
@@ -130,87 +124,131 @@ def _trigrams(vocabulary: Vocabulary, words: Words, languages: np.ndarray) -> tu
     return first, second, token, bounds
 
 
+def _gram_keys(order: int, contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts.astype(np.uint64) + order * GOLDEN % 2**64) + endings.astype(np.uint64))
+
+
 class _Counter:
     """The steps of the count that run in tasks. An n-gram is one number, with its tokens as digits.
 
+    Where three tokens are too many for one number, the first is split into a page and a place on that page. The place
+    goes into the key, and the page travels as the lowest digit of the count. Trigrams with the same last two tokens are
+    counted in the same pass, so a pass leaves nothing on disk but its statistics.
+
     The first word of a text has only the boundary before it. It counts as a bigram, with its plain count in place of
     a continuation count, and as no trigram.
     """
 
-    def __init__(self, vocabulary: Broadcast[Vocabulary]):
+    def __init__(self, vocabulary: Broadcast[Vocabulary], min_count: int, passes: int):
         self._vocabulary, self._size = vocabulary, vocabulary.value.size
-        self._first_boundary = vocabulary.value.first_boundary
-        tokens = int(vocabulary.value.token_counts.sum())
-        self._trigrams = KeySpace((self._size**3).bit_length(), tokens)
-        self._bigrams = KeySpace((self._size**2).bit_length(), tokens // 4)
-
-    def trigram_blocks(self, part: int, parts: int, texts: pa.Array, names: pa.Array) -> Columns:
+        self._min_count, self._passes = min_count, passes
+        if (self._size + 1) * max(self._size, int(vocabulary.value.token_counts.max())) >= 2**63:
+            raise ValueError("the corpus is too large for its bigrams to be counted in 64 bits")
+        self._page_size = min(_KEY_LIMIT // self._size**2, self._size)
+        self._pages = -(-self._size // self._page_size)
+        tokens = (int(vocabulary.value.token_counts.sum()) + vocabulary.value.tail_count) // passes
+        self._trigrams = KeySpace((self._page_size * self._size**2).bit_length(), tokens)
+        self._bigrams = KeySpace((self._size**2).bit_length(), tokens // 2)
+
+    def trigram_blocks(self, part: int, texts: pa.Array, names: pa.Array, tail_words: pa.Array) -> Columns:
         vocabulary = self._vocabulary.value
         languages = language_numbers(names, vocabulary.languages)
-        first, second, token, _ = _trigrams(vocabulary, Words(texts, AT_WHITESPACE), languages)
-        keys = self._trigrams.spread((first * self._size + second) * self._size + token)
-        in_part = keys // (2**self._trigrams.bits // parts + 1) == part
-        return self._trigrams.blocks(*np.unique(keys[in_part], return_counts=True))
-
-    def merged_trigrams(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        return self._trigrams.blocks(*sum_by_key(keys, counts))
-
-    def bigram_blocks(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        first, second, token, _ = _trigrams(vocabulary, Words(texts, AT_WHITESPACE), languages, tail_words)
+        keys = self._trigrams.spread((first % self._page_size * self._size + second) * self._size + token)
+        in_part = mix(second * self._size + token) % self._passes == part
+        keys, pages = keys[in_part], first[in_part] // self._page_size
+        order = np.argsort(keys)
+        return self._trigrams.blocks(*self._merged(keys[order], self._pages + pages[order]))
+
+    def trigram_summary(self, keys: np.ndarray, values: np.ndarray) -> Columns:
+        """A shard's blocks of bigrams and, beside them, its statistics. Nulls fill up the shorter of the two."""
+        merged = self._merged(keys, values)
+        columns = [pa.array(column) for column in (*self._bigram_blocks(*merged), *self._trigram_statistics(*merged))]
+        rows = max(map(len, columns))
+        return [pa.concat_arrays([column, pa.nulls(rows - len(column), column.type)]) for column in columns]
+
+    def _merged(self, keys: np.ndarray, values: np.ndarray) -> Pairs:
+        counts, pages = np.divmod(values, self._pages)
+        grams = np.cumsum(changes(keys)) * self._pages + pages
+        order = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(changes(grams[order]))
+        sums = np.add.reduceat(counts[order], firsts)
+        return keys[firsts], sums * self._pages + pages[order[firsts]]
+
+    def _bigram_blocks(self, keys: np.ndarray, values: np.ndarray) -> Columns:
         """The last two tokens of distinct trigrams. At most ``size`` tokens precede any, so one sum has both counts."""
         endings = self._bigrams.spread(self._trigrams.unspread(keys) % self._size**2)
         order = sort_order(endings)
-        return self._bigrams.blocks(*sum_by_key(endings[order], counts[order] * (self._size + 1) + 1))
-
-    def trigram_statistics(self, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        grams = self._trigrams.unspread(keys)
-        inner = grams // self._size % self._size < self._first_boundary
-        grams, counts = grams[inner], counts[inner]
-        languages, kept = self._languages_and_kept(grams, counts)
-        return _rows(
-            {
-                _Statistic.TRIGRAM_COUNT: (grams[kept], counts[kept]),
-                _Statistic.TRIGRAM_SPECTRUM: _spectrum(languages, counts),
-            }
+        repeats = values[order] // self._pages - 1
+        return self._bigrams.blocks(*sum_by_key(endings[order], repeats * (self._size + 1) + 1))
+
+    def _trigram_statistics(self, keys: np.ndarray, values: np.ndarray) -> Columns:
+        vocabulary, grams = self._vocabulary.value, self._trigrams.unspread(keys)
+        inner = ~vocabulary.is_boundary(grams // self._size % self._size)
+        grams, (counts, pages) = grams[inner], np.divmod(values[inner], self._pages)
+        languages, kept = vocabulary.languages_of(grams % self._size), counts >= self._min_count
+        trigrams = _rows(
+            _Statistic.TRIGRAM,
+            language=languages[kept],
+            context=pages[kept] * self._page_size * self._size + grams[kept] // self._size,
+            ending=grams[kept] % self._size**2,
+            count=counts[kept],
+            continuations=counts[kept],
         )
+        return list(np.hstack([trigrams, _spectrum(_Statistic.TRIGRAM_SPECTRUM, languages, counts)]))
 
     def bigram_statistics(self, keys: np.ndarray, sums: np.ndarray) -> Columns:
-        keys, sums = sum_by_key(keys, sums)
-        grams, (counts, preceders) = self._bigrams.unspread(keys), np.divmod(sums, self._size + 1)
-        context, token = np.divmod(grams, self._size)
-        continuations = np.where(context < self._first_boundary, preceders, counts)
-        languages, kept = self._languages_and_kept(grams, counts)
-        return _rows(
-            {
-                _Statistic.BIGRAM_COUNT: (grams[kept], counts[kept]),
-                _Statistic.BIGRAM_CONTINUATIONS: (grams[kept], continuations[kept]),
-                _Statistic.BIGRAM_SPECTRUM: _spectrum(languages, continuations),
-                _Statistic.CONTEXT_TOTAL: _tally(context, continuations),
-                _Statistic.WORD_CONTINUATIONS: _tally(token),
-            }
+        vocabulary, (keys, sums) = self._vocabulary.value, sum_by_key(keys, sums)
+        context, token = np.divmod(self._bigrams.unspread(keys), self._size)
+        counts, preceders = np.divmod(sums, self._size + 1)
+        counts += preceders
+        continuations = np.where(vocabulary.is_boundary(context), counts, preceders)
+        languages, kept = vocabulary.languages_of(token), counts >= self._min_count
+        bigrams = _rows(
+            _Statistic.BIGRAM,
+            language=languages[kept],
+            context=context[kept],
+            ending=token[kept],
+            count=counts[kept],
+            continuations=continuations[kept],
+            total=counts[kept],
         )
-
-    def _languages_and_kept(self, grams: np.ndarray, counts: np.ndarray) -> Pairs:
-        languages = self._vocabulary.value.token_languages[grams % self._size]
-        return languages, counts >= self._vocabulary.value.cutoffs[languages]
+        tallies = {
+            "count": _tally(token, counts),
+            "continuations": np.unique(token, return_counts=True),
+            "total": _tally(context, continuations),
+        }
+        tokens = distinct(np.concatenate([own for own, _ in tallies.values()]))
+        words = _rows(_Statistic.WORD, language=vocabulary.languages_of(tokens), ending=tokens)
+        for name, (own, values) in tallies.items():
+            words[_FIELDS.index(name), np.searchsorted(tokens, own)] = values
+        return list(np.hstack([words, bigrams, _spectrum(_Statistic.BIGRAM_SPECTRUM, languages, continuations)]))
 
 
-def _tally(keys: np.ndarray, weights: np.ndarray | None = None) -> Pairs:
-    sums = np.bincount(keys, weights).astype(np.int64)
-    return np.flatnonzero(sums), sums[sums > 0]
+def _tally(keys: np.ndarray, weights: np.ndarray) -> Pairs:
+    order = sort_order(keys)
+    return sum_by_key(keys[order], weights[order])
 
 
-def _spectrum(languages: np.ndarray, counts: np.ndarray) -> Pairs:
-    return _tally((4 * languages + counts - 1)[counts <= 4])
+def _spectrum(statistic: _Statistic, languages: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    having = np.bincount((4 * languages + counts - 1)[counts <= 4])
+    cells = np.flatnonzero(having)
+    return _rows(statistic, language=cells // 4, continuations=cells % 4 + 1, count=having[cells])
 
 
-def _rows(statistics: dict[_Statistic, Pairs]) -> Columns:
-    keys, values = zip(*statistics.values())
-    return np.repeat(list(statistics), [len(own) for own in keys]), np.concatenate(keys), np.concatenate(values)
+def _rows(statistic: _Statistic, **fields: np.ndarray) -> np.ndarray:
+    """The columns of ``_STATISTICS``, with zeros in those that are not given."""
+    columns = np.zeros((len(_FIELDS), len(fields["language"])), np.int64)
+    for name, values in {"statistic": statistic, **fields}.items():
+        columns[_FIELDS.index(name)] = values
+    return columns
 
 
-def _discounts(spectrum: Pairs, language_count: int) -> np.ndarray:
+def _discounts(spectrum: DataFrame, language_count: int) -> np.ndarray:
     """A row per language with its discounts for counts of 0, 1, 2 and more."""
-    having = np.bincount(*spectrum, minlength=4 * language_count).reshape(-1, 4)
+    having = np.zeros((language_count, 4))
+    for language, count, grams in spectrum.groupBy("language", "continuations").sum("count").collect():
+        having[language, count - 1] = grams
     safe, counts = np.maximum(having, 1), np.arange(1, 4)
     base = safe[:, :1] / (safe[:, :1] + 2 * safe[:, 1:2])
     estimates = counts - (counts + 1) * base * safe[:, 1:] / safe[:, :-1]
@@ -218,33 +256,70 @@ def _discounts(spectrum: Pairs, language_count: int) -> np.ndarray:
     return np.where(usable[:, None], np.pad(estimates, ((0, 0), (1, 0))), _FALLBACK_DISCOUNTS)
 
 
-def _estimate(vocabulary: Vocabulary, statistics: dict[_Statistic, Pairs]) -> KneserNeyModel:
-    size, languages = vocabulary.size, vocabulary.token_languages
-
-    def discounted(grams: np.ndarray, counts: np.ndarray, spectrum: Pairs) -> np.ndarray:
-        discounts = _discounts(spectrum, len(vocabulary.cutoffs))
-        return counts - discounts[languages[grams % size], np.minimum(counts, 3)]
-
-    tokens, counts = statistics[_Statistic.WORD_CONTINUATIONS]
-    unigrams = np.zeros(size)
-    unigrams[tokens] = discounted(tokens, counts, _spectrum(languages[tokens], counts))
-    unigrams[tokens] /= np.bincount(languages[tokens], counts)[languages[tokens]]
-    unigrams += ((1 - np.bincount(languages, unigrams)) / np.bincount(languages))[languages]
-
-    pairs, counts = statistics[_Statistic.BIGRAM_CONTINUATIONS]
-    context_totals = np.bincount(*statistics[_Statistic.CONTEXT_TOTAL], minlength=size)
-    bigrams = discounted(pairs, counts, statistics[_Statistic.BIGRAM_SPECTRUM]) / context_totals[pairs // size]
-
-    triples, counts = statistics[_Statistic.TRIGRAM_COUNT]
-    contexts = np.searchsorted(pairs, triples // size)
-    _, pair_counts = statistics[_Statistic.BIGRAM_COUNT]
-    trigrams = discounted(triples, counts, statistics[_Statistic.TRIGRAM_SPECTRUM]) / pair_counts[contexts]
-
-    return KneserNeyModel(
-        vocabulary,
-        unigrams,
-        unigram_backoffs=1.0 - np.bincount(pairs // size, bigrams, size),
-        bigrams=_Table(pairs, bigrams, 0.0),
-        bigram_backoffs=_Table(pairs, 1.0 - np.bincount(contexts, trigrams, len(pairs)), 1.0),
-        trigrams=_Table(triples, trigrams, 0.0),
-    )
+def _estimate(vocabulary: Vocabulary, statistics: DataFrame, store: Store) -> DataFrame:
+    """A row for every n-gram of the model."""
+
+    def only(statistic: _Statistic) -> DataFrame:
+        return statistics.where(F.col("statistic") == statistic.value)
+
+    def discounted(grams: DataFrame, spectrum: DataFrame) -> DataFrame:
+        discounts = F.lit(_discounts(spectrum, len(vocabulary.languages) + 1).ravel())
+        place = 4 * F.col("language") + F.least("continuations", F.lit(3))
+        return grams.withColumn("discounted", F.col("continuations") - F.get(discounts, place.cast("int")))
+
+    def with_left_over(grams: DataFrame, longer: DataFrame) -> DataFrame:
+        taken = longer.groupBy(F.col("context").alias("gram")).agg(stable_sum(F.col("discounted")).alias("taken"))
+        numbered = grams.withColumn("gram", F.col("context") * vocabulary.size + F.col("ending"))
+        left_over = 1 - F.zeroifnull(F.try_divide("taken", "total"))
+        return store(numbered.join(taken, "gram", "left").withColumn("left_over", left_over).drop("taken"))
+
+    words = store(_word_statistics(vocabulary, only(_Statistic.WORD)))
+    words = discounted(words, words.where(F.col("continuations").between(1, 4)).withColumn("count", F.lit(1)))
+    pairs = discounted(only(_Statistic.BIGRAM), only(_Statistic.BIGRAM_SPECTRUM))
+    triples = discounted(only(_Statistic.TRIGRAM), only(_Statistic.TRIGRAM_SPECTRUM))
+    unigrams = with_left_over(_unigrams(words), pairs)
+    bigrams = with_left_over(_interpolated(pairs, unigrams), triples)
+    trigrams = _interpolated(triples, bigrams).withColumn("left_over", F.lit(1.0))
+    return union_all(_weighted(order, grams) for order, grams in enumerate((unigrams, bigrams, trigrams), 1))
+
+
+def _word_statistics(vocabulary: Vocabulary, parts: DataFrame) -> DataFrame:
+    """A row per token, with the number of ``words`` that share it. Special tokens have one even if they never occur."""
+    tokens = np.arange(vocabulary.words.size, len(vocabulary.token_counts))
+    columns = [tokens, vocabulary.languages_of(tokens), vocabulary.words_per_token[tokens]]
+    special = parts.sparkSession.createDataFrame(pa.table(columns, names=["ending", "language", "words"]))
+    rows = parts.unionByName(special, allowMissingColumns=True)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("count", "continuations", "total"))
+    return rows.groupBy("language", "ending").agg(*sums, F.coalesce(F.max("words"), F.lit(1)).alias("words"))
+
+
+def _unigrams(words: DataFrame) -> DataFrame:
+    whole = F.greatest(F.sum("continuations"), F.lit(1))
+    floor = (1 - stable_sum(F.col("discounted")) / whole) / F.count("*")
+    # A vocabulary has at most 4,096 languages.
+    languages = F.broadcast(words.groupBy("language").agg(whole.alias("whole"), floor.alias("floor")))
+    probability = F.col("discounted") / F.col("whole") + F.col("floor")
+    estimates = probability.alias("probability"), F.log(probability / F.col("words")).alias("gain")
+    context = F.lit(0).cast("long").alias("context")
+    return words.join(languages, "language").select(context, "ending", "count", "total", *estimates)
+
+
+def _interpolated(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each n-gram's ``probability``, and as ``gain`` the log of its ratio to what the lower order alone would give."""
+    contexts = shorter.select("gram", "total", "left_over").toDF("context", "context_total", "left_over")
+    endings = shorter.select("gram", "probability").toDF("ending", "lower")
+    inherited = F.col("left_over") * F.col("lower")
+    probability = F.col("discounted") / F.col("context_total") + inherited
+    estimates = probability.alias("probability"), F.log(probability / inherited).alias("gain")
+    joined = grams.join(contexts, "context").join(endings, "ending")
+    return joined.select("context", "ending", "count", "total", *estimates)
+
+
+def _weighted(order: int, grams: DataFrame) -> DataFrame:
+    def keys(parts: pa.Array) -> Columns:
+        return [_gram_keys(order, *parts.flatten().to_numpy().reshape(-1, 2).T).view(np.int64)]
+
+    backoff = F.log("left_over")
+    weights = backoff.alias("backoff"), (F.col("gain") + backoff).alias("weight")
+    hashed = add_columns(grams, keys, "key long", F.array("context", "ending"))
+    return hashed.select("key", F.lit(order).alias("order"), "context", "ending", "count", *weights)

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import GOLDEN, HashIndex, changes, distinct
-from logweir.llm.frames import DOCUMENT_KEY, Columns, add_columns, document_key, join_back, keyed
+from logweir.llm.frames import DOCUMENT_KEY, Columns, add_columns, document_key, join_back
 from logweir.llm.kneser_ney import KneserNeyModel
+from logweir.llm.tails import stable_sum
 from logweir.llm.vocabulary import language_numbers
 from logweir.llm.words import AT_WHITESPACE, Words, texts_as_bytes
-from logweir.scratch import materialize_as_table
+from logweir.scratch import Store, materialize_as_table, working_tables
 
 _SYMBOLS = b"#*$%&|<>"
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -50,12 +51,9 @@ def judge_quality(
     its own. A null or blank text has measures of 0 and no perplexity, and is not kept.
     """
     lang = F.col("lang").cast("string")
-    measure = partial(_measure, docs.sparkSession.sparkContext.broadcast(model))
-    texts = keyed(docs, lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
-    measured = add_columns(texts, measure, f"{_MEASURES}, language long, perplexity double", "text", "lang")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    unique = measured.drop("text", "lang").dropDuplicates([*DOCUMENT_KEY, "lang_hash"])
-    scores = materialize_as_table(unique.withColumn("base_failed", failed))
+    with working_tables(docs.sparkSession) as store:
+        scores = materialize_as_table(_scores(docs, model, store).withColumn("base_failed", failed))
 
     # A model has at most 4,096 languages.
     bands = F.broadcast(_bands(scores.where(~F.col("base_failed")), reach_below, reach_above))
@@ -65,6 +63,18 @@ def judge_quality(
     return join_back(docs, verdicts, {**document_key(), "lang_hash": F.xxhash64(lang)})
 
 
+def _scores(docs: DataFrame, model: KneserNeyModel, store: Store) -> DataFrame:
+    owner, texts = [*DOCUMENT_KEY, "lang_hash"], model.vocabulary.with_tail_words(docs, store)
+    measure = partial(_measure, docs.sparkSession.sparkContext.broadcast(model))
+    inputs = "text", "lang", "tail_words"
+    schema = f"{_MEASURES}, language long, from_head double, candidates array<long>"
+    measured = store(add_columns(texts, measure, schema, *inputs).drop(*inputs).dropDuplicates(owner))
+    rest = model.tail.gather(measured.select(*owner, "candidates"), stable_sum(F.col("weight")).alias("from_tail"))
+    surprise = -(F.col("from_head") + F.zeroifnull("from_tail")) / (F.col("n_words") + 1)
+    scored = measured.join(rest, owner, "left").withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(surprise)))
+    return scored.drop("candidates", "from_head", "from_tail")
+
+
 def _bands(scores: DataFrame, below: float, above: float) -> DataFrame:
     histogram = scores.groupBy("language", F.round(F.log("perplexity"), _DECIMALS).alias("level")).count()
     quartiles = histogram.groupBy("language").agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("at"))
@@ -77,7 +87,7 @@ def _bands(scores: DataFrame, below: float, above: float) -> DataFrame:
     )
 
 
-def _measure(model: Broadcast[KneserNeyModel], texts: pa.Array, names: pa.Array) -> Columns:
+def _measure(model: Broadcast[KneserNeyModel], texts: pa.Array, names: pa.Array, tail_words: pa.Array) -> Columns:
     words, raw = Words(texts, AT_WHITESPACE), texts_as_bytes(texts)
     continuation_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
     languages = language_numbers(names, model.value.vocabulary.languages)
@@ -88,7 +98,7 @@ def _measure(model: Broadcast[KneserNeyModel], texts: pa.Array, names: pa.Array)
         [_duplicate_lines(data) for data in raw],
         _repeated_words(words),
         languages,
-        np.exp(model.value.log_perplexities(words, languages)),
+        *model.value.look_up(words, languages, tail_words),
     )
 
 

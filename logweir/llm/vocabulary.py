@@ -1,7 +1,7 @@
-"""The vocabulary of a language model: the frequent words of each language, counted over a whole corpus.
+"""The vocabulary of a language model: every word that reaches a fixed count in its language, over a whole corpus.
 
-Words are split at white space. How often a word must occur rises in step with its language's text, so the cut is one
-of relative frequency, and the vocabulary has a proven bound however large the corpus is.
+Words are split at white space. The most frequent ones, the head, are held in memory. The others, the tail, stay in a
+table on shared storage, so the vocabulary can grow with the corpus while its broadcast has a bound.
 """
 
 from __future__ import annotations
@@ -11,14 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import HashIndex, sum_by_key
+from logweir.llm.arrays import HashIndex, bounds_of, sum_by_key
 from logweir.llm.blocks import BLOCKS, TEXT_BYTES_PER_SET, KeySpace, reduce_shards
-from logweir.llm.frames import Columns, map_slices, text
+from logweir.llm.frames import DOCUMENT_KEY, Columns, add_columns, join_back, keyed, map_slices, text
+from logweir.llm.tails import Tail, in_head
 from logweir.llm.words import AT_WHITESPACE, Words
-from logweir.scratch import working_tables
+from logweir.scratch import Store, materialize_as_table, working_tables
 
 # A word's key is its hash, with the number of its language in these low bits.
 _LANGUAGE_MASK = 0xFFF
@@ -27,33 +28,80 @@ _USUAL_BYTES_PER_WORD = 6
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by number: the frequent words, then a token per language for its other words, then one for a text's ends.
+    """Tokens by number: the head, a token per language for its rare words, one for a text's ends, and then the tail.
 
     ``languages`` names the 4,095 languages with the most text. They are numbered from 1; null and any others share 0.
+    The arrays by token end before the tail, whose rows have a word's ``key``, ``count`` and ``token``. Its words occur
+    ``tail_count`` times in all, and ``tail_bounds`` gives each language's range of tokens, in which some are unused.
     """
 
     languages: pa.Array
-    cutoffs: np.ndarray
     words: HashIndex
     token_languages: np.ndarray
     token_counts: np.ndarray
     words_per_token: np.ndarray
+    tail: Tail
+    tail_bounds: np.ndarray
+    tail_count: int
 
     @property
     def size(self) -> int:
-        """The number of tokens."""
-        return len(self.token_counts)
+        """The number that all tokens are below."""
+        return int(self.tail_bounds[-1])
 
     @property
     def first_boundary(self) -> int:
         """The token for the ends of a text in language 0. Those of the other languages follow it."""
-        return self.size - len(self.cutoffs)
+        return self.words.size + len(self.languages) + 1
 
-    def tokens(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """The token of each word, given the number of each text's language."""
+    def is_boundary(self, tokens: np.ndarray) -> np.ndarray:
+        """Whether each token stands for the ends of a text."""
+        return (tokens >= self.first_boundary) & (tokens < self.tail_bounds[0])
+
+    def languages_of(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of each token's language."""
+        languages, in_tail = self.token_languages.take(tokens, mode="clip"), tokens >= self.tail_bounds[0]
+        languages[in_tail] = np.searchsorted(self.tail_bounds, tokens[in_tail], "right") - 1
+        return languages
+
+    def tokens(self, words: Words, languages: np.ndarray, tail_words: pa.Array | None = None) -> np.ndarray:
+        """The token of each word, given the number of each text's language and its ``tail_words``.
+
+        Without those, a word of the tail gets the token of the rare words.
+        """
         per_word = np.repeat(languages, words.counts)
-        places = self.words.find(_keys(words, per_word))
-        return np.where(places >= 0, places, self.words.size + per_word)
+        keys = _keys(words, per_word)
+        places = self.words.find(keys)
+        tokens = np.where(places >= 0, places, self.words.size + per_word)
+        if tail_words is not None:
+            known, numbers = tail_words.flatten().to_numpy().reshape(-1, 2).T
+            known, firsts = np.unique(known.astype(np.uint64), return_index=True)
+            missing = np.flatnonzero(places < 0)
+            found = HashIndex(known).find(keys[missing])
+            tokens[missing[found >= 0]] = numbers[firsts[found[found >= 0]]]
+        return tokens
+
+    def tail_candidates(self, words: Words, languages: np.ndarray) -> pa.Array:
+        """For each text, the key of every occurrence of a word that may be in the tail."""
+        keys = _keys(words, np.repeat(languages, words.counts))
+        return self.tail.candidates(keys, self.words.find(keys) < 0, words.bounds)
+
+    def with_tail_words(self, docs: DataFrame, store: Store) -> DataFrame:
+        """The document key, ``text``, ``lang``, ``lang_hash``, and ``tail_words``: keys and tokens in turn."""
+        lang = F.col("lang").cast("string")
+        texts = keyed(docs, lang.alias("lang"), F.xxhash64(lang).alias("lang_hash"))
+        if not self.tail.size:
+            # Not a literal: Spark would fold that into a generator's input, and then prune the wrong columns.
+            return texts.withColumn("tail_words", F.array_repeat("lang_hash", 0))
+        shared, owner = docs.sparkSession.sparkContext.broadcast(self), [*DOCUMENT_KEY, "lang_hash"]
+
+        def candidates(part: pa.Array, names: pa.Array) -> Columns:
+            languages = language_numbers(names, shared.value.languages)
+            return [shared.value.tail_candidates(Words(part, AT_WHITESPACE), languages)]
+
+        asked = add_columns(texts, candidates, "candidates array<long>", "text", "lang").select(*owner, "candidates")
+        found = self.tail.gather(asked, F.flatten(F.collect_set(F.array("key", "token"))).alias("tail_words"))
+        return join_back(texts, store(found), {name: F.col(name) for name in owner})
 
 
 def language_numbers(names: pa.Array, languages: pa.Array) -> np.ndarray:
@@ -62,19 +110,13 @@ def language_numbers(names: pa.Array, languages: pa.Array) -> np.ndarray:
 
 
 def count_vocabulary(docs: DataFrame, language: Column, capacity: int, min_count: int) -> Vocabulary:
-    """Count every word of ``docs``, and keep those that reach their language's cutoff.
-
-    Languages share ``capacity`` by the square root of their size. A language's cutoff is the least count, from
-    ``min_count`` up, that no more of its words could reach than it has room for, even if all were one byte long.
-    """
+    """Count every word of ``docs``, and keep all that occur ``min_count`` times. The head takes up to ``capacity``."""
     texts = docs.select(text().alias("text"), language.cast("string").alias("lang"))
     with working_tables(docs.sparkSession) as store:
         sizes = store(texts.groupBy("lang").agg(F.sum(F.zeroifnull(F.octet_length("text")) + 3).alias("bytes")))
         named = sizes.dropna().orderBy(F.desc("bytes"), "lang").limit(_LANGUAGE_MASK).toArrow()
         total = sizes.agg(F.sum("bytes")).first()[0] or 0
-        languages, named_bytes = named["lang"].combine_chunks(), named["bytes"].to_numpy()
-        roots = np.sqrt(np.append(total - named_bytes.sum(), named_bytes) / 2)
-        cutoffs = np.maximum(np.ceil(roots * roots.sum() / capacity).astype(np.int64), min_count)
+        languages = named["lang"].combine_chunks()
         space = KeySpace(64, total // _USUAL_BYTES_PER_WORD // 2)
 
         def count(part: pa.Array, names: pa.Array) -> Columns:
@@ -84,7 +126,7 @@ def count_vocabulary(docs: DataFrame, language: Column, capacity: int, min_count
 
         def fold_rare_words(keys: np.ndarray, counts: np.ndarray) -> Columns:
             keys, counts = sum_by_key(keys.view(np.int64), counts)
-            rare = counts < cutoffs[keys & _LANGUAGE_MASK]
+            rare = counts < min_count
             kinds, rare_counts = (np.bincount(keys[rare] & _LANGUAGE_MASK, weights) for weights in (None, counts[rare]))
             folded, frequent = np.flatnonzero(kinds), np.flatnonzero(~rare)
             return (
@@ -94,9 +136,13 @@ def count_vocabulary(docs: DataFrame, language: Column, capacity: int, min_count
             )
 
         blocks = map_slices(texts, count, BLOCKS, TEXT_BYTES_PER_SET)
-        parts = reduce_shards(blocks, fold_rare_words, "key long, count long, rare_words long")
-        entries = store(parts.groupBy("key").agg(F.sum("count"), F.sum("rare_words")).toDF(*parts.columns)).toArrow()
-    return _assemble(languages, cutoffs, *(column.to_numpy() for column in entries.columns))
+        entries = store(reduce_shards(blocks, fold_rare_words, "key long, count long, rare_words long"))
+        words, folded = entries.where("rare_words = 0"), entries.where("rare_words > 0")
+        frequent = in_head(words, capacity)
+        head = words.where(frequent).union(folded.groupBy("key").agg(F.sum("count"), F.sum("rare_words"))).toArrow()
+        index, *by_token = _assemble(len(languages) + 1, *(column.to_numpy() for column in head.columns))
+        tail = _number_tail(words.where(~frequent), len(languages) + 1, len(by_token[0]))
+    return Vocabulary(languages, index, *by_token, *tail)
 
 
 def _keys(words: Words, languages: np.ndarray) -> np.ndarray:
@@ -104,14 +150,27 @@ def _keys(words: Words, languages: np.ndarray) -> np.ndarray:
 
 
 def _assemble(
-    languages: pa.Array, cutoffs: np.ndarray, keys: np.ndarray, counts: np.ndarray, rare_words: np.ndarray
-) -> Vocabulary:
-    folded, every_language = rare_words > 0, np.arange(len(cutoffs))
+    language_count: int, keys: np.ndarray, counts: np.ndarray, rare_words: np.ndarray
+) -> tuple[HashIndex, np.ndarray, np.ndarray, np.ndarray]:
+    folded, every_language = rare_words > 0, np.arange(language_count)
     frequent = np.flatnonzero(~folded)[np.argsort(keys[~folded].view(np.uint64))]
     token_languages = np.concatenate([keys[frequent] & _LANGUAGE_MASK, every_language, every_language])
     token_counts, words_per_token = np.zeros_like(token_languages), np.ones_like(token_languages)
     token_counts[: len(frequent)] = counts[frequent]
     token_counts[len(frequent) + keys[folded]] = counts[folded]
     words_per_token[len(frequent) + keys[folded]] = rare_words[folded]
-    index = HashIndex(keys[frequent].view(np.uint64))
-    return Vocabulary(languages, cutoffs, index, token_languages, token_counts, words_per_token)
+    return HashIndex(keys[frequent].view(np.uint64)), token_languages.astype(np.int16), token_counts, words_per_token
+
+
+def _number_tail(words: DataFrame, language_count: int, first_token: int) -> tuple[Tail, np.ndarray, int]:
+    """A language's words are dealt into lanes that take numbers in turn, so that no task has to sort them all."""
+    lanes = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    language, lane = F.col("key").bitwiseAND(_LANGUAGE_MASK).cast("int"), F.pmod(F.xxhash64("key"), F.lit(lanes))
+    place = F.row_number().over(Window.partitionBy(language, lane).orderBy("key")).cast("long") - 1
+    numbered = materialize_as_table(words.select("key", "count", (place * lanes + lane).alias("number")))
+    widths, total = np.zeros(language_count, np.int64), 0
+    for own, last, count in numbered.groupBy(language).agg(F.max("number"), F.sum("count")).collect():
+        widths[own], total = last + 1, total + count
+    bounds = first_token + bounds_of(widths)
+    token = F.get(F.lit(bounds), language) + F.col("number")
+    return Tail(numbered.select("key", "count", token.alias("token"))), bounds, total

@@ -6,14 +6,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from logweir.llm import kneser_ney
 from logweir.llm.kneser_ney import train_kneser_ney
 from logweir.llm.quality import judge_quality
 from logweir.llm.queries import perplexity_quality
-from logweir.llm.vocabulary import language_numbers
-from logweir.llm.words import AT_WHITESPACE, Words
 from tests.llm.corpora import ODD_DOCS, Doc, frame, prose, rows_of, runs, sample_docs, sample_labels, spaced_words
 
 EDGE = None
@@ -56,25 +54,45 @@ class TextbookModel:
         return -np.mean(np.log(chances))
 
 
-def test_an_unpruned_model_follows_the_textbook_in_each_language(spark):
+@pytest.mark.parametrize(("capacity", "key_limit"), [(2_000_000, 2**63 - 1), (40, 2**22)], ids=["broadcast", "joined"])
+def test_an_unpruned_model_follows_the_textbook_in_each_language(spark, monkeypatch, capacity, key_limit):
+    """Short keys make a small vocabulary overflow them, as millions of words do with 64 bits."""
+    monkeypatch.setattr(kneser_ney, "_KEY_LIMIT", key_limit)
     docs = [Doc(seed, zipf_text(seed, 40), "en" if seed % 2 else None) for seed in range(60)]
-    model = train_kneser_ney(frame(spark, [*docs, *ODD_DOCS[:3]]), min_count=1)
+    model = train_kneser_ney(frame(spark, [*docs, *ODD_DOCS[:3]]), capacity, min_count=1)
+    assert 0 < model.head.size <= capacity and 0 < model.vocabulary.words.size <= capacity
     texts = [docs[0].text, docs[1].text, zipf_text(99, 50), "w1", "w1 unseen w2"]
-    for lang in ("en", None):
-        textbook = TextbookModel(doc.text for doc in docs if doc.lang == lang)
-        languages = language_numbers(pa.array([lang] * len(texts), pa.string()), model.vocabulary.languages)
-        found = model.log_perplexities(Words(pa.array(texts), AT_WHITESPACE), languages)
-        assert found == pytest.approx([textbook.log_perplexity(text) for text in texts])
+    asked = [Doc(at, text, lang) for at, text in enumerate(texts) for lang in ("en", None)] * 2
+    rows = rows_of(judge_quality(frame(spark, asked), model))
+    textbooks = {lang: TextbookModel(doc.text for doc in docs if doc.lang == lang) for lang in ("en", None)}
+    expected = [textbooks[row["lang"]].log_perplexity(row["text"]) for row in rows]
+    assert len(rows) == len(asked) and np.log([row["perplexity"] for row in rows]) == pytest.approx(expected)
 
 
 def test_a_pruned_model_keeps_to_its_capacity_and_still_sums_to_one(spark):
     docs = [Doc(seed, zipf_text(seed, 200), "en" if seed % 4 else "de") for seed in range(60)]
-    model = train_kneser_ney(frame(spark, docs), capacity=2000, min_count=1)
-    assert 0 < len(model.trigrams) <= 2000 and 0 < len(model.bigrams) <= 2000
-    assert model.vocabulary.token_counts.sum() == 60 * 200
-    tokens = np.flatnonzero(model.vocabulary.token_languages == 1)
-    first, second, token = (axis.ravel() for axis in np.meshgrid(tokens, tokens, tokens, indexing="ij"))
-    assert np.allclose(model.probabilities(first, second, token).reshape(-1, len(tokens)).sum(axis=1), 1)
+    model = train_kneser_ney(frame(spark, docs), capacity=0)
+    vocabulary, grams = model.vocabulary, model.tail.rows.collect()
+    assert model.head.size == 0 and {gram.order for gram in grams} == {1, 2, 3}
+    assert vocabulary.token_counts.sum() + vocabulary.tail_count == 60 * 200
+    tokens = np.array([gram.ending for gram in grams if gram.order == 1])
+    places = {token: at for at, token in enumerate(tokens[vocabulary.languages_of(tokens) == 1])}
+    logs, rare = np.zeros((len(places),) * 3), vocabulary.words.size + 1
+    logs[..., places[rare]] = np.log(vocabulary.words_per_token[rare])
+    for gram in grams:
+        own = (*divmod(gram.context, vocabulary.size), gram.ending % vocabulary.size)[-gram.order :]
+        if own[-1] in places:
+            at = [places[token] for token in own]
+            logs[..., *at] += gram.weight - gram.backoff
+            logs[..., *at[-2:], :] += gram.backoff
+    assert np.allclose(np.exp(logs).sum(axis=2), 1)
+
+
+def test_a_template_is_rejected_however_small_the_broadcast_is_beside_the_corpus(spark):
+    template = " ".join(f"form{number}" for number in range(80))
+    corpus = frame(spark, [Doc(at, template if at < 10 else zipf_text(at, 120, 3000)) for at in range(210)])
+    rows = rows_of(judge_quality(corpus, train_kneser_ney(corpus, capacity=100)))
+    assert {row["doc_id"] for row in rows if row["perplexity"] < row["min_perplexity"]} == set(range(10))
 
 
 def measures(text):
