@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
 Each word is hidden in turn and predicted from both sides, in two factors: a :class:`WindowNetwork` gives the
-probability of the word's frequency class, and the corpus counts give that of the word within its class.
+probability of the word's frequency class, and the corpus counts give that of the word within its class. The words
+of the vocabulary's tail are in the class of the rare words, and a join gives each its share by its own count.
 
 The network learns from every word of the corpus. The documents are dealt to replicas of bounded size, each of which
 trains a copy of the network in one task, and the copies are averaged in a tree.
@@ -10,6 +11,7 @@ trains a copy of the network in one task, and the copies are averaged in a tree.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -21,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import arrow_lists
-from logweir.llm.frames import DOCUMENT_KEY, Columns, add_columns, keyed, map_groups, text
+from logweir.llm.frames import DOCUMENT_KEY, Columns, add_columns, join_back, keyed, map_groups, text, unused_name
+from logweir.llm.tails import stable_sum
 from logweir.llm.vocabulary import Vocabulary, count_vocabulary
 from logweir.llm.window_network import WindowNetwork
 from logweir.llm.words import AT_WHITESPACE, Words
+from logweir.scratch import materialize_as_table
 
 # An epoch deals the documents into lots, and averages the copies when so many are done. Copies of an untrained
 # network drift apart fastest, so the first steps are short.
@@ -49,7 +53,7 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network and, for each token of the vocabulary, its input, its class and a word's log-share of that class."""
+    """A network and, for each token before the tail, its input, its class and a word's log-share of that class."""
 
     network: WindowNetwork
     parameters: np.ndarray
@@ -60,7 +64,7 @@ class MaskedModel:
     log_shares: np.ndarray
 
     def word_log_probabilities(self, words: Words) -> np.ndarray:
-        """The log-probability of each word, given its neighbours in its own text."""
+        """The log-probability of each word, given its neighbours in its own text, with the tail's words as rare."""
         examples = _Examples(self, words)
         result = self.log_shares[examples.tokens]
         for start in range(0, len(words), _SCORING_BATCH):
@@ -96,20 +100,24 @@ def train_masked_model(
     """
     vocabulary = count_vocabulary(docs, F.lit(None), training.capacity, training.min_count)
     model = _untrained(vocabulary, network, np.random.default_rng(training.seed))
-    replicas_per_lot = vocabulary.token_counts.sum() / training.words_per_replica / _LOTS_DONE[-1]
+    word_count = vocabulary.token_counts.sum() + vocabulary.tail_count
+    replicas_per_lot = word_count / training.words_per_replica / _LOTS_DONE[-1]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    train = partial(_train_copy, shared, training)
     for epoch in range(training.epochs):
         ticket = F.xxhash64(F.lit(training.seed), F.lit(epoch), *DOCUMENT_KEY).alias("ticket")
         tickets = keyed(docs).select(ticket, "text")
         for first, last in pairwise(_LOTS_DONE):
             lots = tickets.where(F.pmod(F.hash("ticket"), F.lit(_LOTS_DONE[-1])).between(first, last - 1))
-            model = _train_on(lots, model, training, max(math.ceil(replicas_per_lot * (last - first)), 1))
+            model = _train_on(lots, model, train, max(math.ceil(replicas_per_lot * (last - first)), 1))
+    shared.destroy()
     return model
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``docs`` with ``n_tokens``, their summed ``pseudo_log_likelihood`` in nats, and ``pseudo_perplexity``.
 
-    Tokens are words split at white space, and every one is scored. Words too rare for the vocabulary share one token's
+    Tokens are words split at white space, and every one is scored. Words seen under ``min_count`` times share their
     probability equally. A null or blank text has no tokens, a log-likelihood of 0 and no perplexity.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -117,14 +125,38 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     def score(texts: pa.Array) -> Columns:
         words = Words(texts, AT_WHITESPACE)
         sums = np.bincount(words.owners, shared.value.word_log_probabilities(words), len(texts)).astype(float)
-        return words.counts, sums, np.where(words.counts > 0, np.exp(-sums / np.maximum(words.counts, 1)), np.nan)
+        return words.counts, sums
+
+    scored = add_columns(docs, score, "n_tokens long, pseudo_log_likelihood double", text())
+    total, rest = F.col("pseudo_log_likelihood"), unused_name()
+    if model.vocabulary.tail.size:
+        joined = join_back(scored, _tail_gains(docs, model.vocabulary, shared, rest))
+        scored = joined.withColumn("pseudo_log_likelihood", total + F.zeroifnull(rest)).drop(rest)
+    return scored.withColumn("pseudo_perplexity", F.exp(F.try_divide(-total, "n_tokens")))
+
+
+def _tail_gains(docs: DataFrame, vocabulary: Vocabulary, shared: Broadcast[MaskedModel], name: str) -> DataFrame:
+    """What each document's log-likelihood gains when the tail's words get their own shares for that of a rare word."""
+
+    def candidates(texts: pa.Array) -> Columns:
+        words = Words(texts, AT_WHITESPACE)
+        return [shared.value.vocabulary.tail_candidates(words, np.zeros_like(words.counts))]
+
+    asked = add_columns(keyed(docs), candidates, "candidates array<long>", "text").drop("text")
+    gain = stable_sum(F.log(F.col("count") / _rare_word_count(vocabulary))).alias(name)
+    return materialize_as_table(vocabulary.tail.gather(asked.dropDuplicates(list(DOCUMENT_KEY)), gain))
+
 
-    return add_columns(docs, score, "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double", text())
+def _rare_word_count(vocabulary: Vocabulary) -> float:
+    rare = vocabulary.words.size
+    return float(max(vocabulary.token_counts[rare], 1) / vocabulary.words_per_token[rare])
 
 
 def _untrained(vocabulary: Vocabulary, network: WindowNetwork, random: np.random.Generator) -> MaskedModel:
     """A model that gives each word its share of the corpus, whatever its neighbours."""
     counts = np.maximum(vocabulary.token_counts[: vocabulary.first_boundary], 1)
+    word_counts = counts / vocabulary.words_per_token[: len(counts)]
+    counts[vocabulary.words.size] += vocabulary.tail_count
     by_frequency = np.argsort(-counts, kind="stable")
     ranks = np.argsort(by_frequency)
     classes = _frequency_classes(counts[by_frequency], network.classes)[ranks]
@@ -133,7 +165,7 @@ def _untrained(vocabulary: Vocabulary, network: WindowNetwork, random: np.random
     parameters = network.initial_parameters(random)
     network.layers(parameters)[-1][:, 0] = np.log(class_counts / class_counts.sum())
     inputs = np.where(ranks < network.embedded_words, ranks, network.embedded_words + classes)
-    log_shares = np.log(counts / class_counts[classes] / vocabulary.words_per_token[: len(counts)])
+    log_shares = np.log(word_counts / class_counts[classes])
     return MaskedModel(network, parameters, np.ones_like(parameters), vocabulary, inputs, classes, log_shares)
 
 
@@ -147,10 +179,10 @@ def _frequency_classes(descending_counts: np.ndarray, classes: int) -> np.ndarra
     return np.repeat(np.arange(len(ends) - 1), np.diff(ends))
 
 
-def _train_on(tickets: DataFrame, model: MaskedModel, training: Training, replicas: int) -> MaskedModel:
-    shared = tickets.sparkSession.sparkContext.broadcast(model)
+def _train_on(tickets: DataFrame, model: MaskedModel, train: Callable[..., Columns], replicas: int) -> MaskedModel:
+    shared = tickets.sparkSession.sparkContext.broadcast(np.stack([model.parameters, model.squared_gradients]))
     dealt = tickets.withColumn("replica", F.pmod("ticket", F.lit(replicas)))
-    copies = map_groups(dealt, "replica", partial(_train_copy, shared, training), _COPY)
+    copies = map_groups(dealt, "replica", partial(train, shared), _COPY)
     while replicas > 1:
         replicas = math.ceil(replicas / _COPIES_PER_AVERAGE)
         copies = map_groups(copies.withColumn("parent", F.col("replica") % replicas), "parent", _average, _COPY)
@@ -162,12 +194,14 @@ def _train_on(tickets: DataFrame, model: MaskedModel, training: Training, replic
     return replace(model, parameters=parameters, squared_gradients=squared_gradients)
 
 
-def _train_copy(shared: Broadcast[MaskedModel], training: Training, docs: pa.Table) -> Columns:
+def _train_copy(
+    shared: Broadcast[MaskedModel], training: Training, earlier: Broadcast[np.ndarray], docs: pa.Table
+) -> Columns:
     model, replica = shared.value, docs["replica"][0].as_py()
     tickets, in_order = np.unique(docs["ticket"].to_numpy().view(np.uint64), return_index=True)
     words = Words(docs["text"].take(in_order).combine_chunks(), AT_WHITESPACE)
     examples, order = _Examples(model, words), np.random.default_rng(tickets[0]).permutation(len(words))
-    parameters, squared_gradients = state = np.stack([model.parameters, model.squared_gradients])
+    parameters, squared_gradients = state = earlier.value.copy()
     for start in range(0, len(order), training.batch):
         gradient = model.network.gradient(parameters, *examples[order[start : start + training.batch]])
         squared_gradients += gradient * gradient

@@ -78,6 +78,19 @@ def test_a_score_is_the_sum_over_every_word(spark, model):
         assert row["pseudo_perplexity"] == (pytest.approx(math.exp(-total / count), rel=1e-3) if count else None)
 
 
+def test_words_beyond_the_broadcast_get_shares_by_their_own_counts(spark):
+    counts = {"top": 300, "next": 200, "often": 40, "seldom": 8, "twice": 2, "once": 1, "single": 1}
+    corpus = frame(spark, [Doc(at, f"{word} " * count) for at, (word, count) in enumerate(counts.items())])
+    small = train_masked_model(corpus, training=Training(capacity=2))
+    docs = [Doc(at, word) for at, word in enumerate(counts)] * 2 + [Doc(20, "often often"), Doc(21, "once once")]
+    rows = rows_of(score_pseudo_likelihood(frame(spark, [*docs, *ODD_DOCS[:3]]), small))
+    chances = {row["text"]: math.exp(row["pseudo_log_likelihood"]) for row in rows}
+    assert [chances[word] / chances["once"] for word in ("often", "seldom", "twice")] == pytest.approx([40, 8, 2], 1e-4)
+    assert chances["often often"] / chances["once once"] == pytest.approx(40**2, rel=1e-4)
+    assert sum(chances[word] for word in counts) == pytest.approx(1, abs=1e-4)
+    assert len(rows) == len(docs) + 3 and chances[None] == 1 and small.vocabulary.words.size == 2
+
+
 @pytest.mark.parametrize("docs", [(), ODD_DOCS[:3], ODD_DOCS], ids=["empty", "wordless", "odd"])
 def test_odd_corpora_can_be_trained_on(spark, docs):
     rows = rows_of(score_pseudo_likelihood(frame(spark, docs), train_masked_model(frame(spark, docs))))
