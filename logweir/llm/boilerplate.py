@@ -1,6 +1,7 @@
 """Removing lines that are spread over many sites, such as licence notices and cookie banners.
 
-It is the number of sites that marks such a line, not the number of documents. Everything here runs in the JVM.
+It is the number of sites that marks such a line, not the number of documents. Copying one text to many sites does not
+make its lines boilerplate. Everything here runs in the JVM.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ _STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = 10, sketch_bits: int = 12
+    docs: DataFrame, site: Column | str = "source", min_sites: int = 4, sketch_bits: int = 12
 ) -> DataFrame:
     """``docs`` without the lines that occur on ``min_sites`` or more sites, with ``n_lines`` and ``n_removed_lines``.
 
+    Such a line must also occur in as many different texts, so the copies of a text count once, on however many sites
+    they are. Texts are copies if they have the same lines in the same order, blank ones aside.
+
     Lines end at ``\\n``, and are compared by a 64-bit hash without the white space around them. Every copy of such a
     line goes, and the other lines keep their order. Blank lines stay. A row with a null ``site`` loses its boilerplate
     too, but adds to no line's spread, and nor does a repeated row. A null text stays null and has no lines. A text
@@ -31,7 +35,10 @@ def remove_boilerplate(
     removed, lines = unused_name(), unused_name()
     with working_tables(docs.sparkSession) as store:
         occurrences = store(_line_hashes(docs, F.col(site) if isinstance(site, str) else site))
-        widespread = store(widespread_lines(occurrences, min_sites, sketch_bits, store))
+        on_many_sites = store(widespread_lines(occurrences, min_sites, sketch_bits, store))
+        sited = occurrences.where(F.col("site").isNotNull()).join(on_many_sites, "line", "left_semi")
+        by_text = sited.select("line", F.col("content").alias("site"))
+        widespread = store(widespread_lines(by_text, min_sites, sketch_bits, store))
         hits = occurrences.join(widespread, "line", "left_semi")
         numbers = materialize_as_table(hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("number").alias(removed)))
 
@@ -68,5 +75,7 @@ def _line_hashes(docs: DataFrame, site: Column) -> DataFrame:
         return F.xxhash64(F.btrim(line, F.lit(string.whitespace)))
 
     sited = keyed(docs, F.when(site.isNotNull(), F.xxhash64(site)).alias("site"))
-    hashes = F.posexplode(F.transform(F.split("text", "\n"), line_hash)).alias("number", "line")
-    return sited.select(*DOCUMENT_KEY, "site", hashes).where(F.col("line") != line_hash(F.lit("")))
+    hashed, blank = sited.withColumn("lines", F.transform(F.split("text", "\n"), line_hash)), line_hash(F.lit(""))
+    texts = hashed.withColumn("content", F.xxhash64(F.array_remove("lines", blank)))
+    lines = texts.select(*DOCUMENT_KEY, "site", "content", F.posexplode_outer("lines").alias("number", "line"))
+    return lines.where(F.col("line") != blank)

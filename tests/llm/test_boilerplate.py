@@ -35,6 +35,16 @@ def test_a_line_goes_by_the_number_of_its_sites(spark):
     assert len(rows) == len(docs) and {row["text"] for row in rows} >= {doc.text for doc in ODD_DOCS}
 
 
+def test_a_notice_on_a_few_sites_goes_and_a_text_copied_to_many_stays(spark):
+    copies = [Doc(at, "a story\nits end" + " \n" * (at % 6), source=f"site{at}") for at in range(12)]
+    pages = [Doc(20 + at, f"page {at}\nnotice", source=f"site{at}") for at in range(4)]
+    mirrored = [page._replace(doc_id=page.doc_id + 10, source="mirror") for page in pages]
+    siteless = [Doc(40 + at, f"a story\nquoted {at}", source=None) for at in range(4)]
+    rows = rows_of(remove_boilerplate(frame(spark, [*copies, *pages, *mirrored, *siteless])))
+    expected = {doc.doc_id: doc.text.removesuffix("\nnotice") for doc in (*copies, *pages, *mirrored, *siteless)}
+    assert {row["doc_id"]: row["text"] for row in rows} == expected
+
+
 def test_exact_counts_settle_what_coarse_sketches_get_wrong(spark):
     lines = spark.range(1, 900).select(F.col("id").alias("line"))
     occurrences = lines.withColumn("site", F.explode(F.sequence(F.col("line") * 1000 + 1, F.col("line") * 1001)))
