@@ -133,8 +133,13 @@ class HashIndex:
         self._hashes = np.append(sorted_hashes, np.uint64(2**64 - 1))
         bits = max(self.size.bit_length() + 2, 16)
         self._shift = 64 - bits
-        per_slot = np.bincount((sorted_hashes >> self._shift).view(np.int64), minlength=1 << bits)
-        self._directory = bounds_of(per_slot).astype(np.int32)
+        self._directory = np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(self._directory[1:], (sorted_hashes >> self._shift).view(np.int64), np.int32(1))
+        np.cumsum(self._directory, dtype=np.int32, out=self._directory)
+
+    def __reduce__(self) -> tuple:
+        """Only the hashes are pickled. The directory is larger, and every executor keeps a broadcast on its disk."""
+        return HashIndex, (self._hashes[:-1],)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash in the sorted array, or -1."""

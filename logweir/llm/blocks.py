@@ -7,15 +7,17 @@ Keys must be spread evenly, like hashes, and a task must merge its repeats, so t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.llm.arrays import GOLDEN, arrow_bytes, bounds_of, changes, flat_bytes, run_bounds, sort_order
-from logweir.llm.frames import Columns, map_groups, map_slices
+from logweir.llm.frames import Columns, map_groups, map_partitions, map_slices
 
 BLOCKS = "gaps binary, amounts binary, least_amount long, shard long"
 
@@ -23,6 +25,7 @@ BLOCKS = "gaps binary, amounts binary, least_amount long, shard long"
 TEXT_BYTES_PER_SET = 4 << 20
 
 _PAIRS_PER_SHARD = 1 << 19
+_BYTES_PER_RUN = 2 << 20
 _VARINT_LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
 
 PairFunction = Callable[[np.ndarray, np.ndarray], Columns]
@@ -71,6 +74,40 @@ def map_blocks(blocks: DataFrame, function: PairFunction, schema: str) -> DataFr
     return map_slices(blocks.drop("shard"), lambda *columns: function(*_pairs(*columns)), schema, 2 << 20)
 
 
+def join_shards(table: DataFrame, asked: DataFrame, function: PairFunction, schema: str) -> DataFrame:
+    """The rows that ``function`` makes of some values of ``asked`` at a time, and of those of their keys in ``table``.
+
+    Both are blocks of one key space. ``table`` has no key twice, and keys that it lacks are left out. A task holds one
+    shard of it while ``asked`` streams by, so a key that is asked for very often needs no more memory than any other.
+    """
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, runs in groupby(_runs(batches), lambda run: run["shard"][0].as_py()):
+            known, answers = np.empty(0, np.uint64), np.empty(0, np.int64)
+            for run in runs:
+                keys, values = _pairs(*run.columns[:3])
+                if not run["asks"][0].as_py():
+                    known = np.append(known, keys)
+                    order = np.argsort(known)
+                    known, answers = known[order], np.append(answers, values)[order]
+                elif len(known):
+                    places = np.searchsorted(known[:-1], keys)
+                    found = known[places] == keys
+                    yield function(values[found], answers[places[found]])
+
+    both = table.withColumn("asks", F.lit(False)).union(asked.withColumn("asks", F.lit(True)))
+    return map_partitions(both.repartition("shard").sortWithinPartitions("shard", "asks"), join, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few blocks at a time, all of one shard and one side of a join."""
+    for batch in batches:
+        shards, sides = (batch[name].to_numpy(zero_copy_only=False) for name in ("shard", "asks"))
+        portions = flat_bytes(batch["gaps"])[1][:-1] // _BYTES_PER_RUN
+        bounds = run_bounds(changes(shards) | changes(sides) | changes(portions))
+        yield from (batch[start:end] for start, end in pairwise(bounds))
+
+
 def _pairs(gaps: pa.Array, values: pa.Array, least_values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     steps, bounds = _unpack(gaps)
     totals, lengths, firsts = np.cumsum(steps), np.diff(bounds), bounds[:-1]

@@ -18,10 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import GOLDEN, HashIndex, bounds_of, changes, distinct, mix, owners_of, sort_order, sum_by_key
+from logweir.llm.arrays import GOLDEN, HashIndex, bounds_of, changes, mix, owners_of, sort_order, sum_by_key
 from logweir.llm.blocks import BLOCKS, TEXT_BYTES_PER_SET, KeySpace, reduce_shards
 from logweir.llm.frames import Columns, add_columns, map_slices
 from logweir.llm.tails import Tail, in_head, stable_sum
@@ -34,6 +34,8 @@ from logweir.scratch import Store, materialize_as_table, working_tables
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _FIELDS = ("statistic", "language", "context", "ending", "count", "continuations", "total")
 _STATISTICS = ", ".join(f"{name} long" for name in _FIELDS)
+_SUMMARY = f"{BLOCKS}, {_STATISTICS}"
+_TALLIES = ("count", "continuations", "total")
 _KEY_LIMIT = 2**63 - 1
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -55,25 +57,47 @@ class _Statistic(IntEnum):
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Each n-gram's ``weight``, the sum of its gain and its backoff: in memory for the ``head``, else in ``tail``."""
+    """Each n-gram's ``weight``, the sum of its gain and its backoff: in memory for the ``head``, else in ``tail``.
+
+    The words of the vocabulary's own head are in neither: ``word_weights`` has them by token, and then a zero.
+    ``asks_per_word`` is about the most keys that the tail is asked for, by text like the model's own corpus.
+    """
 
     vocabulary: Vocabulary
+    word_weights: np.ndarray
     head: HashIndex
     weights: np.ndarray
     tail: Tail
+    asks_per_word: float
 
     def look_up(self, words: Words, languages: np.ndarray, tail_words: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The head's part of the log-probability of each text's words and its end, and the keys to ask the tail for.
 
-        The rare words of a language share the probability of their token equally.
+        The rare words of a language share the probability of their token equally. The model has no trigram without both
+        of its bigrams, so one that lacks either is neither looked up nor asked for.
         """
         size = self.vocabulary.size
         first, second, token, bounds = _trigrams(self.vocabulary, words, languages, tail_words)
-        orders = (np.zeros_like(token), token), (second, token), (first * size + second, second * size + token)
-        keys = np.stack([_gram_keys(order, *parts) for order, parts in enumerate(orders, 1)], axis=1).ravel()
-        places = self.head.find(keys)
-        sums = np.bincount(owners_of(3 * bounds), self.weights[places], len(languages)).astype(float)
-        return sums, self.tail.candidates(keys, places < 0, 3 * bounds)
+        keys, asked = np.empty((len(token), 3), np.uint64), np.zeros((len(token), 3), bool)
+        weights = self.word_weights.take(token, mode="clip")
+
+        def add(order: int, at: slice | np.ndarray, contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
+            """Take in the n-grams that end ``at`` these tokens, and tell which of them the model may have."""
+            keys[at, order - 1] = own = _gram_keys(order, contexts, endings)
+            places, in_tail = self.head.find(own), np.zeros(len(own), bool)
+            missing = np.flatnonzero(places < 0)
+            in_tail[missing] = self.tail.may_hold(own[missing])
+            weights[at] += self.weights.take(places)
+            asked[at, order - 1] = in_tail
+            return in_tail | (places >= 0)
+
+        at = np.flatnonzero(token >= self.vocabulary.words.size)
+        add(1, at, np.zeros_like(at), token[at])
+        known = add(2, slice(None), second, token)
+        at = np.flatnonzero(known[:-1] & known[1:]) + 1
+        add(3, at, first[at] * size + second[at], second[at] * size + token[at])
+        sums = np.bincount(owners_of(bounds), weights, len(languages)).astype(float)
+        return sums, self.tail.candidates(keys.ravel(), asked.ravel(), 3 * bounds)
 
 
 def train_kneser_ney(docs: DataFrame, capacity: int = 2_000_000, min_count: int = 5, passes: int = 2) -> KneserNeyModel:
@@ -86,28 +110,57 @@ def train_kneser_ney(docs: DataFrame, capacity: int = 2_000_000, min_count: int
     with working_tables(docs.sparkSession) as store:
         statistics = _count(docs, vocabulary, min_count, passes, store)
         grams = materialize_as_table(_estimate(vocabulary, statistics, store))
-    frequent = in_head(grams, capacity)
-    keys, weights = (column.to_numpy() for column in grams.where(frequent).select("key", "weight").toArrow().columns)
+    by_token = (F.col("order") == 1) & (F.col("ending") < vocabulary.words.size)
+    tokens, weights = _weights(grams.where(by_token), "ending")
+    word_weights = np.zeros(vocabulary.words.size + 1)
+    word_weights[tokens] = weights
+
+    others = grams.where(~by_token)
+    frequent = in_head(others, capacity)
+    keys, weights = _weights(others.where(frequent), "key")
     order = np.argsort(keys.view(np.uint64))
-    head = HashIndex(keys[order].view(np.uint64))
-    return KneserNeyModel(vocabulary, head, np.append(weights[order], 0.0), Tail(grams.where(~frequent)))
+    head, tail = HashIndex(keys[order].view(np.uint64)), Tail(others.where(~frequent))
+    asks = _asks_per_word(grams, by_token | frequent, tail.false_positive_rate) if tail.size else 0.0
+    return KneserNeyModel(vocabulary, word_weights, head, np.append(weights[order], 0.0), tail, asks)
+
+
+def _weights(grams: DataFrame, by: str) -> list[np.ndarray]:
+    return [column.to_numpy() for column in grams.select(by, "weight").toArrow().columns]
+
+
+def _asks_per_word(grams: DataFrame, frequent: Column, false_positive_rate: float) -> float:
+    """Of the three n-grams that end in a word, those of the tail are asked for, and some that the model lacks."""
+    kinds = F.col("order") == 1, frequent, ~frequent
+    words, of_head, of_tail = grams.agg(*(F.sum(F.when(kind, F.col("count")).otherwise(0)) for kind in kinds)).first()
+    return (of_tail + false_positive_rate * (3 * words - of_head - of_tail)) / max(words, 1)
 
 
 def _count(docs: DataFrame, vocabulary: Vocabulary, min_count: int, passes: int, keep: Store) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    counter, statistics = _Counter(shared, min_count, passes), []
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.without_counts())
+    counter, statistics = _Counter(vocabulary, shared, min_count, passes), []
     texts = vocabulary.with_tail_words(docs, keep).select("text", "lang", "tail_words")
     for part in range(passes):
         with working_tables(docs.sparkSession) as store:
             trigrams = map_slices(texts, partial(counter.trigram_blocks, part), BLOCKS, TEXT_BYTES_PER_SET)
-            summary = store(reduce_shards(trigrams, counter.trigram_summary, f"{BLOCKS}, {_STATISTICS}"))
-            bigrams = summary.dropna(subset="shard").drop(*_FIELDS)
-            of_trigrams = summary.dropna(subset="statistic").select(*_FIELDS)
-            statistics.append(keep(reduce_shards(bigrams, counter.bigram_statistics, _STATISTICS).union(of_trigrams)))
+            bigrams, of_trigrams = _apart(store(reduce_shards(trigrams, counter.trigram_summary, _SUMMARY)))
+            tallies, of_bigrams = _apart(store(reduce_shards(bigrams, counter.bigram_summary, _SUMMARY)))
+            of_words = reduce_shards(tallies, counter.word_statistics, _STATISTICS)
+            statistics.append(keep(union_all([of_words, of_bigrams, of_trigrams])))
     shared.destroy()
     return union_all(statistics)
 
 
+def _summary(blocks: Columns, statistics: Columns) -> Columns:
+    """A shard's blocks for the next lower order and, beside them, its statistics. Nulls fill up the shorter."""
+    columns = [pa.array(column) for column in (*blocks, *statistics)]
+    rows = max(map(len, columns))
+    return [pa.concat_arrays([column, pa.nulls(rows - len(column), column.type)]) for column in columns]
+
+
+def _apart(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return summary.dropna(subset="shard").drop(*_FIELDS), summary.dropna(subset="statistic").select(*_FIELDS)
+
+
 def _trigrams(
     vocabulary: Vocabulary, words: Words, languages: np.ndarray, tail_words: pa.Array
 ) -> tuple[np.ndarray, ...]:
@@ -139,35 +192,37 @@ class _Counter:
     a continuation count, and as no trigram.
     """
 
-    def __init__(self, vocabulary: Broadcast[Vocabulary], min_count: int, passes: int):
-        self._vocabulary, self._size = vocabulary, vocabulary.value.size
+    def __init__(self, vocabulary: Vocabulary, shared: Broadcast[Vocabulary], min_count: int, passes: int):
+        self._vocabulary, self._size = shared, vocabulary.size
         self._min_count, self._passes = min_count, passes
-        if (self._size + 1) * max(self._size, int(vocabulary.value.token_counts.max())) >= 2**63:
+        if (self._size + 1) * max(self._size, int(vocabulary.token_counts.max())) >= 2**63:
             raise ValueError("the corpus is too large for its bigrams to be counted in 64 bits")
         self._page_size = min(_KEY_LIMIT // self._size**2, self._size)
         self._pages = -(-self._size // self._page_size)
-        tokens = (int(vocabulary.value.token_counts.sum()) + vocabulary.value.tail_count) // passes
+        tokens = (int(vocabulary.token_counts.sum()) + vocabulary.tail_count) // passes
         self._trigrams = KeySpace((self._page_size * self._size**2).bit_length(), tokens)
         self._bigrams = KeySpace((self._size**2).bit_length(), tokens // 2)
+        self._tallies = KeySpace((4 * self._size).bit_length(), tokens // 2)
 
     def trigram_blocks(self, part: int, texts: pa.Array, names: pa.Array, tail_words: pa.Array) -> Columns:
         vocabulary = self._vocabulary.value
         languages = language_numbers(names, vocabulary.languages)
         first, second, token, _ = _trigrams(vocabulary, Words(texts, AT_WHITESPACE), languages, tail_words)
-        keys = self._trigrams.spread((first % self._page_size * self._size + second) * self._size + token)
-        in_part = mix(second * self._size + token) % self._passes == part
-        keys, pages = keys[in_part], first[in_part] // self._page_size
-        order = np.argsort(keys)
-        return self._trigrams.blocks(*self._merged(keys[order], self._pages + pages[order]))
+        endings = second * self._size + token
+        in_part = np.flatnonzero(mix(endings) % self._passes == part)
+        pages = first[in_part] // self._page_size
+        keys = self._trigrams.spread((first[in_part] - pages * self._page_size) * self._size**2 + endings[in_part])
+        if self._pages > 1:
+            pages = pages[np.argsort(keys)]
+        return self._trigrams.blocks(*self._merged(np.sort(keys), self._pages + pages))
 
     def trigram_summary(self, keys: np.ndarray, values: np.ndarray) -> Columns:
-        """A shard's blocks of bigrams and, beside them, its statistics. Nulls fill up the shorter of the two."""
         merged = self._merged(keys, values)
-        columns = [pa.array(column) for column in (*self._bigram_blocks(*merged), *self._trigram_statistics(*merged))]
-        rows = max(map(len, columns))
-        return [pa.concat_arrays([column, pa.nulls(rows - len(column), column.type)]) for column in columns]
+        return _summary(self._bigram_blocks(*merged), self._trigram_statistics(*merged))
 
     def _merged(self, keys: np.ndarray, values: np.ndarray) -> Pairs:
+        if self._pages == 1:
+            return sum_by_key(keys, values)
         counts, pages = np.divmod(values, self._pages)
         grams = np.cumsum(changes(keys)) * self._pages + pages
         order = np.argsort(grams, kind="stable")
@@ -197,7 +252,7 @@ class _Counter:
         )
         return list(np.hstack([trigrams, _spectrum(_Statistic.TRIGRAM_SPECTRUM, languages, counts)]))
 
-    def bigram_statistics(self, keys: np.ndarray, sums: np.ndarray) -> Columns:
+    def bigram_summary(self, keys: np.ndarray, sums: np.ndarray) -> Columns:
         vocabulary, (keys, sums) = self._vocabulary.value, sum_by_key(keys, sums)
         context, token = np.divmod(self._bigrams.unspread(keys), self._size)
         counts, preceders = np.divmod(sums, self._size + 1)
@@ -213,16 +268,20 @@ class _Counter:
             continuations=continuations[kept],
             total=counts[kept],
         )
-        tallies = {
-            "count": _tally(token, counts),
-            "continuations": np.unique(token, return_counts=True),
-            "total": _tally(context, continuations),
-        }
-        tokens = distinct(np.concatenate([own for own, _ in tallies.values()]))
-        words = _rows(_Statistic.WORD, language=vocabulary.languages_of(tokens), ending=tokens)
-        for name, (own, values) in tallies.items():
-            words[_FIELDS.index(name), np.searchsorted(tokens, own)] = values
-        return list(np.hstack([words, bigrams, _spectrum(_Statistic.BIGRAM_SPECTRUM, languages, continuations)]))
+        statistics = np.hstack([bigrams, _spectrum(_Statistic.BIGRAM_SPECTRUM, languages, continuations)])
+        # A multiple of 4 stays one when it is spread, which leaves two bits for the place in ``_TALLIES``.
+        as_ending, as_context = self._tallies.spread(4 * token), self._tallies.spread(4 * context)
+        slots = np.concatenate([as_ending, as_ending + 1, as_context + 2])
+        tallies = _tally(slots, np.concatenate([counts, np.ones_like(counts), continuations]))
+        return _summary(self._tallies.blocks(*tallies), list(statistics))
+
+    def word_statistics(self, slots: np.ndarray, tallies: np.ndarray) -> Columns:
+        slots, tallies = sum_by_key(slots, tallies)
+        tokens, places = np.unique(self._tallies.unspread(slots - slots % 4) // 4, return_inverse=True)
+        columns = np.zeros((len(_TALLIES), len(tokens)), np.int64)
+        columns[slots % 4, places] = tallies
+        languages = self._vocabulary.value.languages_of(tokens)
+        return list(_rows(_Statistic.WORD, language=languages, ending=tokens, **dict(zip(_TALLIES, columns))))
 
 
 def _tally(keys: np.ndarray, weights: np.ndarray) -> Pairs:
@@ -289,7 +348,7 @@ def _word_statistics(vocabulary: Vocabulary, parts: DataFrame) -> DataFrame:
     columns = [tokens, vocabulary.languages_of(tokens), vocabulary.words_per_token[tokens]]
     special = parts.sparkSession.createDataFrame(pa.table(columns, names=["ending", "language", "words"]))
     rows = parts.unionByName(special, allowMissingColumns=True)
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("count", "continuations", "total"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _TALLIES)
     return rows.groupBy("language", "ending").agg(*sums, F.coalesce(F.max("words"), F.lit(1)).alias("words"))
 
 

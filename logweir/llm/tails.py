@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import arrow_lists
+from logweir.llm.arrays import arrow_lists, flat_lists, sort_order, sum_by_key
+from logweir.llm.blocks import BLOCKS, KeySpace, join_shards, reduce_shards
+from logweir.llm.frames import Columns, map_partitions, map_slices
 
 # The filter has at most 2**22 cells of 64 bits. A key's top bits choose its cell, and these three groups its marks.
 _MAX_FILTER_BITS = 22
 _MARK_SHIFTS = (12, 18, 24)
 
+# Values are added as whole multiples of this, so that their sum does not depend on their order.
+_UNIT = 2.0**-32
+
+# Either is about half a million keys, which a task turns into one set of blocks.
+_KEY_BYTES_PER_SET = 4 << 20
+_BATCHES_PER_SET = 50
+
 
 def in_head(rows: DataFrame, capacity: int) -> Column:
     """True for at most ``capacity`` rows, those with the highest ``count``. Rows of equal count stay together."""
@@ -44,14 +57,22 @@ class Tail:
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "rows"}
 
+    @property
+    def false_positive_rate(self) -> float:
+        """The share of the keys without a row that the filter lets through."""
+        return float(np.mean((np.bitwise_count(self._cells) / 64) ** len(_MARK_SHIFTS)))
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        """Whether the filter lets each key through."""
+        cells, marked = self._cells.take((keys >> self._shift).view(np.int64)), np.ones_like(keys)
+        for at in _MARK_SHIFTS:
+            marked &= cells >> (keys >> at & 63)
+        return marked > 0
+
     def candidates(self, keys: np.ndarray, missing: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Of each list of ``keys``, those that are ``missing`` from the head and may have a row here."""
         places = np.flatnonzero(missing)
-        asked = keys[places]
-        cells, marked = self._cells.take((asked >> self._shift).view(np.int64)), np.ones_like(asked)
-        for at in _MARK_SHIFTS:
-            marked &= cells >> (asked >> at & 63)
-        places = places[marked > 0]
+        places = places[self.may_hold(keys[places])]
         return arrow_lists(keys[places].view(np.int64), np.searchsorted(places, bounds))
 
     def gather(self, asked: DataFrame, aggregate: Column) -> DataFrame:
@@ -59,3 +80,45 @@ class Tail:
         owner = [name for name in asked.columns if name != "candidates"]
         keys = asked.select(*owner, F.explode("candidates").alias("key"))
         return keys.join(self.rows, "key").groupBy(*owner).agg(aggregate)
+
+    def sums(self, asked: DataFrame, column: str) -> DataFrame:
+        """For each number in ``asker``, the ``sum`` of ``column`` over the rows that its ``candidates`` name, if any.
+
+        Unlike in :meth:`gather`, keys and values travel in blocks, at a few bytes each; the fewest if the askers count
+        up from 0 without gaps. None may be negative. ``asked`` is read twice.
+        """
+        count, last = (value or 0 for value in asked.agg(F.sum(F.array_size("candidates")), F.max("asker")).first())
+        by_key, by_asker = KeySpace(64, count + self.size), KeySpace(last.bit_length(), count)
+        table = map_partitions(self.rows.select("key", column), partial(_value_blocks, by_key), BLOCKS)
+        lists = asked.select("candidates", "asker")
+        questions = map_slices(lists, partial(_question_blocks, by_key), BLOCKS, _KEY_BYTES_PER_SET)
+        answers = join_shards(table, questions, partial(_answer_blocks, by_asker), BLOCKS)
+        return reduce_shards(answers, partial(_totals, by_asker), "asker long, sum double")
+
+
+def _value_blocks(space: KeySpace, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_PER_SET)):
+        keys, values = (column.to_numpy() for column in pa.concat_batches(some).columns)
+        yield _sorted_blocks(space, keys.view(np.uint64), np.rint(values / _UNIT).astype(np.int64))
+
+
+def _question_blocks(space: KeySpace, candidates: pa.Array, askers: pa.Array) -> Columns:
+    keys, bounds = flat_lists(candidates)
+    return _sorted_blocks(space, keys.to_numpy().view(np.uint64), np.repeat(askers.to_numpy(), np.diff(bounds)))
+
+
+def _answer_blocks(space: KeySpace, askers: np.ndarray, units: np.ndarray) -> Columns:
+    order = sort_order(askers)
+    askers, units = sum_by_key(askers[order], units[order])
+    return _sorted_blocks(space, space.spread(askers), units)
+
+
+def _totals(space: KeySpace, keys: np.ndarray, units: np.ndarray) -> Columns:
+    keys, units = sum_by_key(keys, units)
+    return space.unspread(keys), units * _UNIT
+
+
+def _sorted_blocks(space: KeySpace, keys: np.ndarray, values: np.ndarray) -> Columns:
+    order = np.argsort(keys)
+    return space.blocks(keys[order], values[order])

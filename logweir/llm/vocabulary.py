@@ -6,7 +6,7 @@ table on shared storage, so the vocabulary can grow with the corpus while its br
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,10 @@ class Vocabulary:
         """The token for the ends of a text in language 0. Those of the other languages follow it."""
         return self.words.size + len(self.languages) + 1
 
+    def without_counts(self) -> Vocabulary:
+        """A smaller copy, for tasks that only turn words into tokens."""
+        return replace(self, token_counts=self.token_counts[:0], words_per_token=self.words_per_token[:0])
+
     def is_boundary(self, tokens: np.ndarray) -> np.ndarray:
         """Whether each token stands for the ends of a text."""
         return (tokens >= self.first_boundary) & (tokens < self.tail_bounds[0])

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
+from logweir import scratch
 from logweir.llm import kneser_ney
+from logweir.llm.arrays import HashIndex, mix
 from logweir.llm.kneser_ney import train_kneser_ney
 from logweir.llm.quality import judge_quality
 from logweir.llm.queries import perplexity_quality
+from logweir.llm.tails import Tail
 from tests.llm.corpora import ODD_DOCS, Doc, frame, prose, rows_of, runs, sample_docs, sample_labels, spaced_words
 
 EDGE = None
@@ -95,6 +100,67 @@ def test_a_template_is_rejected_however_small_the_broadcast_is_beside_the_corpus
     assert {row["doc_id"] for row in rows if row["perplexity"] < row["min_perplexity"]} == set(range(10))
 
 
+def shuffled_by_step(spark, monkeypatch):
+    """A list that gets, for each table stored from now on, the bytes of the shuffle files that led to it."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    sizes, stored_at = [], scratch._stored_at
+
+    def files():
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    def measuring(rows, folder):
+        earlier, table = files(), stored_at(rows, folder)
+        sizes.append(sum(path.stat().st_size for path in files() - earlier))
+        return table
+
+    monkeypatch.setattr(scratch, "_RELEASE_SHUFFLES", dict.fromkeys(scratch._RELEASE_SHUFFLES, "false"))
+    monkeypatch.setattr(scratch, "_stored_at", measuring)
+    return sizes
+
+
+def test_scoring_by_the_tail_shuffles_less_at_once_than_the_text_and_changes_no_row(spark, monkeypatch):
+    monkeypatch.setattr("logweir.llm.quality._LEAST_PART_BYTES", 400_000, raising=False)
+    docs = [*(Doc(seed, zipf_text(seed, 1000)) for seed in range(300)), *ODD_DOCS[:8]]
+    corpus = frame(spark, docs)
+    broadcast, joined = train_kneser_ney(corpus), train_kneser_ney(corpus, capacity=200)
+    expected = {row["doc_id"]: row for row in rows_of(judge_quality(corpus, broadcast))}
+    shuffled = shuffled_by_step(spark, monkeypatch)
+    rows = rows_of(judge_quality(corpus, joined))
+    assert broadcast.tail.size == 0 and 0 < max(shuffled) < sum(len(doc.text or "") for doc in docs)
+    assert Counter(row["doc_id"] for row in rows) == Counter(doc.doc_id for doc in docs)
+    for row in rows:
+        near = {name: pytest.approx(value, rel=1e-9) for name, value in row.items() if isinstance(value, float)}
+        assert row | near == expected[row["doc_id"]]
+
+
+def test_the_tail_sums_every_key_asked_for_however_often_and_skips_those_it_lacks(spark):
+    keys = mix(np.arange(1, 1001)).view(np.int64).tolist()
+    tail = Tail(spark.createDataFrame([(key, at / 4 - 50) for at, key in enumerate(keys[:900])], "key long, w double"))
+    lists = [(0, keys, 1), (1, keys[900:], 1), (2, [], 1), (2**40, keys[:1], 1_200_000), (4, keys[899:], 3)]
+    asked = spark.createDataFrame(lists, "asker long, keys array<long>, times int")
+    sums = tail.sums(asked.selectExpr("asker", "flatten(array_repeat(keys, times)) AS candidates"), "w")
+    assert sorted(sums.collect()) == [(0, 56_137.5), (4, 524.25), (2**40, -60_000_000)]
+
+
+def test_a_counting_pass_leaves_one_row_for_each_word(spark, monkeypatch):
+    rows_per_word, estimate = Counter(), kneser_ney._estimate
+
+    def counting(vocabulary, statistics, store):
+        rows_per_word.update(row.ending for row in statistics.collect() if row.statistic == kneser_ney._Statistic.WORD)
+        return estimate(vocabulary, statistics, store)
+
+    monkeypatch.setattr(kneser_ney, "_estimate", counting)
+    train_kneser_ney(frame(spark, [Doc(seed, zipf_text(seed, 200)) for seed in range(20)]), passes=1)
+    assert set(rows_per_word.values()) == {1}
+
+
+def test_an_index_is_broadcast_as_its_hashes_alone():
+    hashes = np.sort(mix(np.arange(50_000)))
+    pickled = pickle.dumps(HashIndex(hashes[1:]))
+    assert len(pickled) < 1.01 * hashes.nbytes
+    assert pickle.loads(pickled).find(hashes).tolist() == list(range(-1, len(hashes) - 1))
+
+
 def measures(text):
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
