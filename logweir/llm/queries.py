@@ -51,15 +51,22 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without any copy, even the first, of a 400-byte string that occurs twice."""
-    repeats = find_repeats(read_table(spark, data_dir, "documents"), keep_first=False)
+    """What is left of each document without any copy, even the first, of a 400-byte string that occurs twice.
+
+    A passage of over 50 words can be shorter than that, and then stays. ``n_repeated_words`` counts the words of all
+    such passages that occur twice, removed or not, and ``has_repeats`` says whether there is a repeat of either kind.
+    """
+    repeats = find_repeats(read_table(spark, data_dir, "documents"), keep_first=False, min_words=51)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    n_words = F.aggregate("word_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return with_remaining_bytes(repeats, "repeat_spans", "kept").select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("repeat_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
+        (F.size("repeat_spans") + F.size("word_spans") > 0).alias("has_repeats"),
     )
 
 

@@ -12,19 +12,22 @@ the size of the corpus, so they are dealt out in a way that keeps equal windows
    factor is the whole window.
 5. A core with too many different pieces for that has them cut into narrower ones, with longer cores, which go back to
    step 2. A piece of one window is its own core, so this ends.
+
+Repeated runs of words are found in the same way, with the hash of each word as a *symbol* in the place of a byte.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import (
@@ -40,8 +43,8 @@ from logweir.llm.arrays import (
 )
 from logweir.llm.frames import DOCUMENT_KEY, Columns, join_back, keyed, map_partitions, map_slices
 from logweir.llm.spans import SPANS, cut_spans
-from logweir.llm.suffix_arrays import MAX_BYTES, SuffixArray
-from logweir.llm.words import texts_as_bytes
+from logweir.llm.suffix_arrays import MAX_SYMBOLS, SuffixArray
+from logweir.llm.words import AT_WHITESPACE, Words
 from logweir.scratch import Store, materialize_as_table, working_tables
 
 MAX_MIN_LENGTH = 100_000
@@ -49,7 +52,7 @@ MAX_MIN_LENGTH = 100_000
 # An anchor is one of a window's first so many positions, so a piece has at most so many windows.
 _MAX_PIECE_WIDTH = 256
 _NARROWING = 16
-_BYTES_PER_SUFFIX_ARRAY = 50_000
+_SYMBOLS_PER_SUFFIX_ARRAY = 50_000
 _POSITION_BITS = 16
 
 # ``anchor`` counts from the piece's ``start``, and ``core`` is a hash.
@@ -57,8 +60,28 @@ _PIECE = "doc long, text_hash long, start int, windows int, anchor int, core lon
 _MARKS = "doc long, text_hash long, start int, windows int, is_later boolean"
 
 
+class _Symbols(NamedTuple):
+    """What windows are made of. ``split`` gives the symbols of some texts, of ``size`` bytes each, and their bounds."""
+
+    split: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    size: int
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = Words(texts, AT_WHITESPACE)
+    return words.hashes, words.bounds
+
+
+_BYTES = _Symbols(flat_bytes, 1)
+_WORDS = _Symbols(_word_hashes, 8)
+
+
 def find_repeats(
-    docs: DataFrame, min_length: int = 400, keep_first: bool = True, pieces_per_core: int = 256
+    docs: DataFrame,
+    min_length: int = 400,
+    keep_first: bool = True,
+    pieces_per_core: int = 256,
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs`` with ``repeat_spans``: the maximal runs of bytes that repeated strings of ``min_length`` bytes cover.
 
@@ -67,37 +90,54 @@ def find_repeats(
     position covers nothing. A null text, or one that is too short, has no spans. Rows that agree in ``doc_id`` and
     ``text`` are one document, and do not repeat each other. Pieces are taken as identical if two 64-bit hashes agree.
 
+    With ``min_words`` there is also ``word_spans``: the same for repeated runs of so many words, however few bytes they
+    have and whatever white space parts them. Its positions count words, which are compared by 64-bit hashes.
+
     ``pieces_per_core`` bounds the work of a task, and has no effect on the result.
     """
     if not 1 <= min_length <= MAX_MIN_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_MIN_LENGTH}")
+    if min_words is not None and not 1 <= min_words <= MAX_MIN_LENGTH:
+        raise ValueError(f"min_words must be from 1 to {MAX_MIN_LENGTH}")
+    search = partial(_repeated_spans, docs, keep_first, pieces_per_core)
+    spans = search(_BYTES, min_length).withColumnRenamed("spans", "repeat_spans")
+    if min_words is not None:
+        word_spans = search(_WORDS, min_words).withColumnRenamed("spans", "word_spans")
+        spans = spans.join(word_spans, list(DOCUMENT_KEY), "full")
+    never_null = {name: F.coalesce(name, F.array().cast(SPANS)) for name in spans.drop(*DOCUMENT_KEY).columns}
+    return join_back(docs, spans).withColumns(never_null)
+
+
+def remove_repeats(docs: DataFrame, min_length: int = 400, keep_first: bool = True) -> DataFrame:
+    """The rows of :func:`find_repeats`, with the spans cut out of ``text``."""
+    return cut_spans(find_repeats(docs, min_length, keep_first), "repeat_spans")
+
+
+def _repeated_spans(
+    docs: DataFrame, keep_first: bool, pieces_per_core: int, symbols: _Symbols, min_length: int
+) -> DataFrame:
+    """The key and the ``spans``, counted in symbols, of each document that has any."""
     texts = keyed(docs).select("text", *DOCUMENT_KEY).where(F.octet_length("text") >= min_length)
     width = min(math.ceil(2 * min_length / 3), _MAX_PIECE_WIDTH)
-    crowded = F.col("variants") > min(pieces_per_core, MAX_BYTES // 2 // (min_length + width))
+    crowded = F.col("variants") > min(pieces_per_core, MAX_SYMBOLS // 2 // (min_length + width))
 
     with working_tables(docs.sparkSession) as store:
-        cut = partial(_pieces, min_length, width)
+        cut = partial(_pieces, symbols, min_length, width)
         pieces = store(map_slices(texts, cut, f"{_PIECE}, content long, settled boolean"))
         settled = pieces.where("settled").select(*DOCUMENT_KEY, "start", "windows", F.lit(True).alias("is_later"))
         firsts, copies = _merge_copies(pieces.where("NOT settled").drop("settled"), store)
-        firsts, marks, sortable = store(_with_bytes(firsts, texts, min_length)), [settled, copies], []
+        firsts, marks, sortable = store(_with_bytes(firsts, texts, symbols, min_length)), [settled, copies], []
         while width > 1 and not firsts.where(crowded).isEmpty():
             sortable.append(firsts.where(~crowded))
             width = math.ceil(width / _NARROWING)
-            firsts, copies = _merge_copies(_narrowed(firsts.where(crowded), min_length, width), store)
+            firsts, copies = _merge_copies(_narrowed(firsts.where(crowded), symbols, min_length, width), store)
             firsts = store(firsts)
             marks.append(copies)
         by_core = reduce(DataFrame.unionByName, sortable, firsts).select("core", *DOCUMENT_KEY, "start", "bytes")
         in_order = by_core.repartition("core").sortWithinPartitions("core", *DOCUMENT_KEY, "start")
-        matches = map_partitions(in_order, partial(_suffix_matches, min_length), _MARKS)
+        matches = map_partitions(in_order, partial(_suffix_matches, symbols, min_length), _MARKS)
         marked = reduce(DataFrame.unionByName, marks, matches).where(F.col("is_later") | F.lit(not keep_first))
-        spans = materialize_as_table(_merged_spans(marked, min_length))
-    return join_back(docs, spans).withColumn("repeat_spans", F.coalesce("repeat_spans", F.array().cast(SPANS)))
-
-
-def remove_repeats(docs: DataFrame, min_length: int = 400, keep_first: bool = True) -> DataFrame:
-    """The rows of :func:`find_repeats`, with the spans cut out of ``text``."""
-    return cut_spans(find_repeats(docs, min_length, keep_first), "repeat_spans")
+        return materialize_as_table(_merged_spans(marked, min_length))
 
 
 def _anchor_offsets(data: np.ndarray, width: int, core_length: int) -> np.ndarray:
@@ -106,8 +146,8 @@ def _anchor_offsets(data: np.ndarray, width: int, core_length: int) -> np.ndarra
     Only a core's first bytes are hashed. A 16-bit hash and the position in a slab make one number, whose sliding
     minimum takes a logarithmic number of passes.
     """
-    chunks = eight_bytes_at(np.pad(data, (0, width)))
-    multiplier = (GOLDEN << 8 * max(8 - core_length, 0)) % 2**64
+    chunks = eight_bytes_at(np.pad(data, (0, width)).view(np.uint8))[:: data.itemsize]
+    multiplier = (GOLDEN << 8 * max(8 - core_length * data.itemsize, 0)) % 2**64
     offsets, step = np.empty(len(data), np.uint8), 2**_POSITION_BITS - width
     positions = np.arange(2**_POSITION_BITS, dtype=np.uint32)
     for start in range(0, len(data), step):
@@ -121,9 +161,11 @@ def _anchor_offsets(data: np.ndarray, width: int, core_length: int) -> np.ndarra
     return offsets
 
 
-def _pieces(min_length: int, width: int, texts: pa.Array, docs: pa.Array, text_hashes: pa.Array) -> Columns:
-    data, bounds = flat_bytes(texts)
-    core_length, after_last_window = min_length - width + 1, bounds[1:] - min_length + 1
+def _pieces(
+    symbols: _Symbols, min_length: int, width: int, texts: pa.Array, docs: pa.Array, text_hashes: pa.Array
+) -> Columns:
+    data, bounds = symbols.split(texts)
+    core_length, after_last_window = min_length - width + 1, np.maximum(bounds[1:] - min_length + 1, bounds[:-1])
     offsets = _anchor_offsets(data, width, core_length)
     begins = np.ones(len(data) + 1, bool)
     begins[1:-1] = (offsets[1:] != offsets[:-1] - 1) | (offsets[:-1] == 0)
@@ -135,7 +177,8 @@ def _pieces(min_length: int, width: int, texts: pa.Array, docs: pa.Array, text_h
     anchors, raw = starts + offsets[starts], data.tobytes()
 
     def hashes(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        digests = [xxhash.xxh3_64_digest(raw[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
+        extents = zip((firsts * symbols.size).tolist(), (ends * symbols.size).tolist())
+        digests = [xxhash.xxh3_64_digest(raw[first:end]) for first, end in extents]
         return np.frombuffer(b"".join(digests), np.int64)
 
     place = docs.to_numpy()[owners], text_hashes.to_numpy()[owners], starts - bounds[owners]
@@ -168,13 +211,12 @@ def _merge_copies(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame
     return merged.join(variants, "core").select("place.*", "*").drop("place", "content", "copied"), marks
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame, symbols: _Symbols, min_length: int) -> DataFrame:
     def cut(contents: pa.Array, wanted: pa.Array) -> Columns:
-        (flat, bounds), raw = flat_lists(wanted), texts_as_bytes(contents)
-        starts = flat.field("start").to_numpy()
+        (flat, bounds), (data, text_bounds) = flat_lists(wanted), symbols.split(contents)
+        starts = text_bounds[owners_of(bounds)] + flat.field("start").to_numpy()
         ends = starts + flat.field("windows").to_numpy() + (min_length - 1)
-        extents = zip(owners_of(bounds).tolist(), starts.tolist(), ends.tolist())
-        return *flat.flatten(), [raw[owner][start:end] for owner, start, end in extents]
+        return *flat.flatten(), [data[start:end].tobytes() for start, end in zip(starts.tolist(), ends.tolist())]
 
     piece = F.struct(*DOCUMENT_KEY, "start", "windows", "anchor", "core", "variants")
     by_document = pieces.groupBy(*DOCUMENT_KEY).agg(F.collect_list(piece).alias("pieces"))
@@ -182,8 +224,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame, min_length: int) -> DataFra
     return map_slices(joined.select("text", F.sort_array("pieces")), cut, f"{_PIECE}, variants long, bytes binary")
 
 
-def _narrowed(pieces: DataFrame, min_length: int, width: int) -> DataFrame:
+def _narrowed(pieces: DataFrame, symbols: _Symbols, min_length: int, width: int) -> DataFrame:
     """Cut pieces wherever a window's distance to its anchor passes a multiple of ``width``."""
+
+    def part(start: Column, length: Column) -> Column:
+        return F.col("bytes").substr(start * symbols.size + 1, length * symbols.size)
+
     anchor, last_window = F.col("anchor"), F.col("windows") - 1
     least_distance = anchor - last_window
     nearest = F.sequence(least_distance - least_distance % width, anchor, F.lit(width))
@@ -191,22 +237,23 @@ def _narrowed(pieces: DataFrame, min_length: int, width: int) -> DataFrame:
     core_start = anchor - F.col("nearest")
     first = F.greatest(core_start - (width - 1), F.lit(0))
     windows = F.least(core_start, last_window) - first + 1
-    own_bytes = F.col("bytes").substr(first + 1, windows + (min_length - 1))
+    own_bytes = part(first, windows + (min_length - 1))
     return cells.select(
         *DOCUMENT_KEY,
         (F.col("start") + first).alias("start"),
         windows.alias("windows"),
         (anchor - first).alias("anchor"),
-        F.xxhash64("nearest", F.col("bytes").substr(core_start + 1, F.lit(min_length - width + 1))).alias("core"),
+        F.xxhash64("nearest", part(core_start, F.lit(min_length - width + 1))).alias("core"),
         F.xxhash64(own_bytes).alias("content"),
         own_bytes.alias("bytes"),
     )
 
 
-def _suffix_matches(min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _suffix_matches(symbols: _Symbols, min_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Marks for the runs of windows that have an earlier copy, and for those that are one."""
-    for pieces in _whole_cores(batches):
-        data, bounds = flat_bytes(pieces["bytes"])
+    for pieces in _whole_cores(batches, _SYMBOLS_PER_SUFFIX_ARRAY * symbols.size):
+        raw, byte_bounds = flat_bytes(pieces["bytes"])
+        data, bounds = raw.view(f"u{symbols.size}"), byte_bounds // symbols.size
         suffixes = SuffixArray(data, ranges(bounds[:-1], np.diff(bounds) - min_length + 1), min_length)
         lengths, sources = suffixes.longest_previous_factors()
         whole = lengths == min_length
@@ -220,13 +267,13 @@ def _suffix_matches(min_length: int, batches: Iterable[pa.RecordBatch]) -> Itera
             yield *keys, starts, np.diff(runs), np.full(len(owners), is_later)
 
 
-def _whole_cores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_cores(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup pieces that are sorted by core into small batches, of which no two share a core."""
     rest = []
     for batch in batches:
         batch = pa.concat_batches([*rest, batch])
         core_starts = np.flatnonzero(changes(batch["core"].to_numpy()))
-        cuts = core_starts[changes(flat_bytes(batch["bytes"])[1][core_starts] // _BYTES_PER_SUFFIX_ARRAY)]
+        cuts = core_starts[changes(flat_bytes(batch["bytes"])[1][core_starts] // batch_bytes)]
         yield from (batch[start:end] for start, end in pairwise(cuts))
         rest = [batch[cuts[-1] :]]
     yield from rest
@@ -241,4 +288,4 @@ def _merged_spans(marks: DataFrame, min_length: int) -> DataFrame:
     )
     opening = F.filter("starts", lambda at, number: F.coalesce(at > F.get("ends", number - 1), F.lit(True)))
     closing = F.filter("ends", lambda at, number: F.coalesce(at < F.get("starts", number + 1), F.lit(True)))
-    return edges.select(*DOCUMENT_KEY, F.arrays_zip(opening, closing).cast(SPANS).alias("repeat_spans"))
+    return edges.select(*DOCUMENT_KEY, F.arrays_zip(opening, closing).cast(SPANS).alias("spans"))

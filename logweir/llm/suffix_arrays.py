@@ -1,4 +1,4 @@
-"""Suffix arrays and longest-previous-factor arrays of the bytes that one task holds.
+"""Suffix arrays and longest-previous-factor arrays of the symbols that one task holds: bytes, or hashes of words.
 
 By Crochemore and Ilie, "Computing Longest Previous Factor in linear time and applications" (2008), the longest earlier
 match of a suffix is one of two: its nearest neighbours in suffix order, on either side, that have a smaller position.
@@ -11,24 +11,26 @@ import numpy as np
 from logweir.llm.arrays import changes, eight_bytes_at, sort_order
 
 # Three ranks must fit into one 64-bit sorting key.
-MAX_BYTES = 2**21 - 1
+MAX_SYMBOLS = 2**21 - 1
 
 _FIRST_SPAN = 6
 
 
 class SuffixArray:
-    """The suffixes of ``data`` at the ascending ``starts``, ordered by their first ``depth`` bytes, then by position.
+    """The suffixes of ``data`` at the ascending ``starts``, ordered by their first ``depth`` symbols, then position.
 
-    Each must have ``depth`` bytes. Prefixes are ranked, and three ranks in a row make the key of a longer prefix.
+    Each must have ``depth`` symbols. Prefixes are ranked, and three ranks in a row make the key of a longer prefix.
     """
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, depth: int):
-        if len(data) > MAX_BYTES:
-            raise ValueError(f"a suffix array holds at most {MAX_BYTES} bytes")
+        if len(data) > MAX_SYMBOLS:
+            raise ValueError(f"a suffix array holds at most {MAX_SYMBOLS} symbols")
         self._depth = depth
         self._ranks_by_span = {1: data}
-        span, bits = min(_FIRST_SPAN, depth), len(data).bit_length()
-        keys = (eight_bytes_at(data).copy().byteswap() >> (64 - 8 * span)).view(np.int64)
+        span, keys, bits = 1, data, len(data).bit_length()
+        if data.itemsize == 1:
+            span = min(_FIRST_SPAN, depth)
+            keys = (eight_bytes_at(data).copy().byteswap() >> (64 - 8 * span)).view(np.int64)
         while span < depth:
             order = sort_order(keys)
             ranks = self._ranks_by_span[span] = np.zeros(len(data) + depth, np.int64)
@@ -40,7 +42,7 @@ class SuffixArray:
         self.positions = starts[sort_order(keys[starts])]
 
     def common_prefixes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """How many bytes, up to the depth, the suffixes at these positions have in common."""
+        """How many symbols, up to the depth, the suffixes at these positions have in common."""
         lengths = np.zeros(len(one), np.int64)
         for span, ranks in reversed(self._ranks_by_span.items()):
             growing = np.flatnonzero(lengths + span <= self._depth)

@@ -17,12 +17,12 @@ from logweir.llm import repeats
 from logweir.llm.queries import repeated_passages
 from logweir.llm.repeats import find_repeats, remove_repeats
 from logweir.llm.suffix_arrays import SuffixArray
-from tests.llm.corpora import ODD_DOCS, Doc, frame, prose, rows_of, sample_docs
+from tests.llm.corpora import ODD_DOCS, Doc, frame, prose, rows_of, sample_docs, spaced_words
 
 
-def spans_by_table(docs, length, keep_first):
+def spans_by_table(docs, length, keep_first, split=str.encode):
     in_order = sorted({(doc.doc_id, doc.text) for doc in docs}, key=lambda doc: (doc[0] is None, doc[0] or 0))
-    encoded = [(text or "").encode() for _, text in in_order]
+    encoded = [split(text or "") for _, text in in_order]
     windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
     counts, seen, spans = Counter(window for own in windows for window in own), set(), {}
     for doc, data, own in zip(in_order, encoded, windows):
@@ -35,6 +35,10 @@ def spans_by_table(docs, length, keep_first):
     return spans
 
 
+def word_spans_by_table(docs, length, keep_first):
+    return spans_by_table(docs, length, keep_first, lambda text: tuple(spaced_words(text)))
+
+
 def assert_spans_match(spark, docs, length, keep_first, **options):
     rows = rows_of(find_repeats(frame(spark, docs, ["repeat_spans"]), length, keep_first, **options))
     found = {(row["doc_id"], row["text"]): [tuple(span.values()) for span in row["repeat_spans"]] for row in rows}
@@ -102,6 +106,44 @@ def test_a_flood_of_copies_is_marked_without_being_shuffled(spark, monkeypatch,
     assert sum(shuffled) < len(copies) / 10
 
 
+@pytest.mark.parametrize("length, keep_first, pieces_per_core", [(51, False, 256), (51, True, 2), (1, True, 256)])
+def test_word_spans_are_exact_to_the_word(spark, length, keep_first, pieces_per_core):
+    choose, passage = random.Random(length), prose(1, 150).split()
+
+    def excerpt():
+        start = choose.randrange(50)
+        words = prose(choose.randrange(9), 3).split() + passage[start : start + choose.randrange(10, 100)]
+        return choose.choice([" ", "\n", " \t"]).join(words)
+
+    docs = [*(Doc(doc_id, f"{excerpt()} {excerpt()}") for doc_id in range(60)), Doc(60, "ha " * 52), *ODD_DOCS]
+    rows = rows_of(find_repeats(frame(spark, docs, ["word_spans"]), 400, keep_first, pieces_per_core, length))
+    assert len(rows) == len(docs)
+    by_bytes, by_words = spans_by_table(docs, 400, keep_first), word_spans_by_table(docs, length, keep_first)
+    for column, expected in (("repeat_spans", by_bytes), ("word_spans", by_words)):
+        found = {(row["doc_id"], row["text"]): [tuple(span.values()) for span in row[column]] for row in rows}
+        assert found == expected
+
+
+def test_texts_with_too_few_words_have_no_word_spans(spark):
+    docs = [Doc(1, " " * 500), Doc(2, "x" * 500), Doc(3, None)]
+    assert [row["word_spans"] for row in rows_of(find_repeats(frame(spark, docs), min_words=51))] == [[], [], []]
+
+
+def test_the_job_reports_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path):
+    over_fifty, fifty, long_words = prose(1, 51), prose(2, 50), prose(3, 40).replace("w", "longword")
+    assert len(over_fifty) < 400 < len(long_words)
+    passages = [over_fifty, over_fifty.replace(" ", "\n"), fifty, fifty, long_words, long_words, prose(4, 200)]
+    docs = [Doc(at, f"{prose(10 + at, 30)}{at} {own} {at}{prose(20 + at, 30)}") for at, own in enumerate(passages)]
+    frame(spark, [*docs, Doc(7, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_passages(spark, str(tmp_path)).sort("doc_id")
+    assert found.select("n_removed", "n_repeated_words", "has_repeats").collect() == [
+        *[(0, 51, True)] * 2,
+        *[(0, 0, False)] * 2,
+        *[(len(long_words) + 2, 0, True)] * 2,
+        *[(0, 0, False)] * 2,
+    ]
+
+
 def test_later_copies_are_cut_without_leaving_half_a_character(spark):
     docs = [Doc(1, "ä shared passage ä"), Doc(2, "A Ĥ shared passage ö Z"), Doc(3, None)]
     left = {row["doc_id"]: row["text"] for row in rows_of(remove_repeats(frame(spark, docs), 10))}
@@ -114,9 +156,12 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_matches_a_table_of_every_window(spark, samples):
     folder, expected = str(samples / "sf0.001"), []
+    word_spans = word_spans_by_table(sample_docs(folder), 51, keep_first=False)
     for (doc_id, text), spans in spans_by_table(sample_docs(folder), 400, keep_first=False).items():
         kept = bytearray(data := text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        removal = len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        words = sum(end - start for start, end in word_spans[doc_id, text])
+        expected.append((doc_id, *removal, words, bool(spans or words)))
     assert sorted(repeated_passages(spark, folder).collect()) == expected
